@@ -98,7 +98,7 @@ def parse_matches(routed: DataFrame) -> DataFrame:
 
 def _event_line() -> Column:
     fields = named(
-        id="source_no",
+        id="event_no",
         eventId="event_type",
         subEventId="sub_type",
         tags="tags",
@@ -140,34 +140,33 @@ def sequence_feed(recorded_events: DataFrame, matches: DataFrame) -> DataFrame:
     has one. Runs are found on three narrow columns, and event lines are rendered only
     after the last shuffle.
     """
-    events = recorded_events.withColumnRenamed("event_no", "source_no")
-    census = take_census(events, ["feed_id"])
+    census = take_census(recorded_events, ["feed_id"])
     run_starts = materialize(
         along_timelines(
-            events.select("feed_id", "source_no", "match_id"),
+            recorded_events.select("feed_id", "event_no", "match_id"),
             census,
             lambda rows, timeline: timeline.earlier(
-                rows, ["source_no"], previous=latest("struct(match_id)")
+                rows, ["event_no"], previous=latest("struct(match_id)")
             ),
         )
         .where("match_id IS NOT NULL AND match_id IS DISTINCT FROM previous.match_id")
         .drop("previous")
     )
-    records = matches.select("match_id", *named(line=_match_line()))
+    records = matches.select("match_id", "record_no", *named(line=_match_line()))
     leaders = lookup(run_starts, records, ["match_id"], "inner")
-    lines = events.withColumn("is_event", F.lit(True)).unionByName(
-        leaders.withColumn("is_event", F.lit(False)), allowMissingColumns=True
-    )
+    lines = recorded_events.unionByName(leaders, allowMissingColumns=True)
     numbered = along_timelines(
-        lines,
+        lines.withColumn("is_event", F.isnull("record_no")),
         census,
-        lambda rows, timeline: timeline.numbered(rows, ["source_no", "is_event"], "position"),
+        lambda rows, timeline: timeline.numbered(rows, ["event_no", "is_event"], "position"),
     )
     return numbered.select(
         "feed_id",
         "position",
-        *named(kind="if(is_event, 'event', 'match')"),
-        "match_id",
-        "source_no",
-        *named(line=F.coalesce("line", _event_line())),
+        *named(
+            kind="if(is_event, 'event', 'match')",
+            match_id="match_id",
+            source_no="coalesce(record_no, event_no)",
+            line=F.coalesce("line", _event_line()),
+        ),
     )

@@ -1,7 +1,8 @@
 """What the queries return, stated independently in DuckDB SQL for the tests to compare with.
 
 Each file is one ``SELECT`` over the input tables. A line ``-- uses: a, b`` lets it read
-the results of other files under their names.
+the results of other files under their names. ``-- uses: c AS a, b`` makes everything
+after it read ``c`` in place of ``a``, so one chain of rules serves several inputs.
 """
 
 from pathlib import Path
@@ -15,18 +16,21 @@ def names() -> list[str]:
     return sorted(path.stem for path in _FOLDER.glob("*.sql"))
 
 
-def parts(name: str) -> dict[str, str]:
-    """A statement's text, after the texts of everything that it uses."""
+def _add_step(name: str, steps: dict[str, str]) -> None:
     text = (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
-    found = {}
-    for line in text.splitlines():
-        if line.startswith(_USES):
-            for used in line.removeprefix(_USES).split(","):
-                found |= parts(used.strip())
-    return found | {name: text}
+    lists = (line.removeprefix(_USES) for line in text.splitlines() if line.startswith(_USES))
+    for entry in (entry.strip() for entries in lists for entry in entries.split(",")):
+        used, _, alias = entry.partition(" AS ")
+        if alias:
+            steps[alias] = statement(used)
+        elif used not in steps:
+            _add_step(used, steps)
+    steps[name] = text
 
 
 def statement(name: str) -> str:
     """One self-contained statement."""
-    steps = ",\n".join(f"{part} AS (\n{text})" for part, text in parts(name).items())
-    return f"WITH {steps}\nSELECT * FROM {name}"
+    steps = {}
+    _add_step(name, steps)
+    definitions = ",\n".join(f"{step} AS (\n{text})" for step, text in steps.items())
+    return f"WITH {definitions}\nSELECT * FROM {name}"
