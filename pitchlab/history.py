@@ -4,6 +4,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pitchlab.operators.age_model import rating_by_age
 from pitchlab.operators.matches import listed_players, match_store, time_on_pitch
 from pitchlab.operators.metrics import player_match_counters, player_match_metrics
 from pitchlab.operators.ratings import match_performance, metrics_with_minutes, rating_history
@@ -63,6 +64,12 @@ class History:
         """The performances with the rating after each."""
         return rating_history(self.scored, self.census, self.rules)
 
+    @cached_property
+    def age_points(self) -> DataFrame:
+        """The profiles whose player's age on match day is known."""
+        listings = listed_players(self.tables.records)
+        return rating_by_age(self.profiles, self.tables.players, count_on=listings)
+
     def saved_profiles(self, *columns: str) -> DataFrame:
         """The profiles as a table to read several times: these columns and those for pairing."""
         return materialize(self.profiles.select(*dict.fromkeys([*_PAIRING, *columns])))

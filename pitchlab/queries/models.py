@@ -5,7 +5,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pitchlab.functions import named
 from pitchlab.history import History
 from pitchlab.operators import age_model, clustering, estimates, prediction
-from pitchlab.operators.matches import listed_players
 from pitchlab.operators.ratings import player_state
 from pitchlab.plans.scratch import materialize
 from pitchlab.rules import CORRECTED
@@ -19,16 +18,9 @@ def feature_columns() -> list[Column]:
     return named(**{name: f"features[{index}]" for index, name in enumerate(_FEATURES)})
 
 
-def age_points(spark: SparkSession, data: str) -> DataFrame:
-    """The profiles that have an age."""
-    history = History(spark, data)
-    listings = listed_players(history.tables.records)
-    return age_model.rating_by_age(history.profiles, history.tables.players, listings)
-
-
 def rating_by_age(spark: SparkSession, data: str) -> DataFrame:
     """Every rating with the player's age on match day."""
-    return age_points(spark, data).select("player_id", "match_id", "role", "age", "rating")
+    return History(spark, data).age_points.select("player_id", "match_id", "role", "age", "rating")
 
 
 def split_ratings(spark: SparkSession, data: str) -> DataFrame:
@@ -38,7 +30,7 @@ def split_ratings(spark: SparkSession, data: str) -> DataFrame:
 
 def fit_age_model(spark: SparkSession, data: str) -> DataFrame:
     """The line of rating on age."""
-    return age_model.fit_age_model(age_points(spark, data))
+    return age_model.fit_age_model(History(spark, data).age_points)
 
 
 def evaluate_age_model(spark: SparkSession, data: str) -> DataFrame:
@@ -49,12 +41,12 @@ def evaluate_age_model(spark: SparkSession, data: str) -> DataFrame:
 
 def age_lines_by_role(spark: SparkSession, data: str) -> DataFrame:
     """The line of rating on age for each competition and role."""
-    return age_model.age_lines_by_role(age_points(spark, data))
+    return age_model.age_lines_by_role(History(spark, data).age_points)
 
 
 def approx_rating_quantiles(spark: SparkSession, data: str) -> DataFrame:
     """The spread of ratings for each role and age."""
-    return estimates.approx_rating_quantiles(age_points(spark, data))
+    return estimates.approx_rating_quantiles(History(spark, data).age_points)
 
 
 def _clustered_players(spark: SparkSession, data: str) -> DataFrame:

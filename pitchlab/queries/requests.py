@@ -9,7 +9,7 @@ from pitchlab.operators.chemistry import PAIR
 from pitchlab.operators.registers import PLAYER_COLUMNS
 from pitchlab.operators.requests import ROLE_COUNTS, SIDE
 from pitchlab.plans.scratch import materialize
-from pitchlab.queries.models import age_points, feature_columns
+from pitchlab.queries.models import feature_columns
 from pitchlab.rules import CLASSIC, CORRECTED, Rules
 from pitchlab.sources.tables import Tables
 
@@ -95,7 +95,7 @@ def cluster_chemistry(spark: SparkSession, data: str) -> DataFrame:
 
 def predict_ratings(spark: SparkSession, data: str) -> DataFrame:
     """Each requested player's rating as the age model predicts it for the day."""
-    line = age_model.train_age_line(age_points(spark, data))
+    line = age_model.train_age_line(History(spark, data).age_points)
     predicted = age_model.predict_ratings(requests.valid_members(_sides(spark, data)), line)
     return predicted.select(*SIDE, "player_id", "age", "predicted_rating")
 

@@ -14,6 +14,10 @@ def rows_of(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
 
 
+def plan_of(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def by_key(rows: list[dict], *key: str) -> dict:
     """Rows by their key, which must be unique."""
     keyed = {row[key[0]] if len(key) == 1 else tuple(row[k] for k in key): row for row in rows}
