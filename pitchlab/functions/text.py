@@ -10,6 +10,7 @@ from pitchlab.functions import Expr, column
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 KEEP_NULLS = {"ignoreNullFields": "false"}
+FLAW = "_flaw"
 
 _DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"[0-9]{2}:[0-9]{2}:[0-9]{2}"
@@ -56,6 +57,12 @@ def csv_fields(line: Expr) -> Column:
     return F.transform(F.regexp_extract_all(terminated, F.lit(_CSV_FIELD)), unquoted)
 
 
+def read_json(text: Expr, schema: str) -> Column:
+    """Parse strict JSON. The extra field ``FLAW`` is set for broken text or a mistyped field."""
+    options = STRICT_JSON | {"columnNameOfCorruptRecord": FLAW}
+    return F.from_json(column(text), f"{schema}, {FLAW} string", options)
+
+
 def json_keys(text: Expr) -> Column:
     """The top-level keys of a JSON object; null for broken JSON and other JSON values."""
     return F.map_keys(F.from_json(column(text), "map<string, string>", STRICT_JSON))

@@ -5,6 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchlab.operators.age_model import rating_by_age
+from pitchlab.operators.chemistry import LISTING
 from pitchlab.operators.matches import listed_players, match_store, time_on_pitch
 from pitchlab.operators.metrics import player_match_counters, player_match_metrics
 from pitchlab.operators.ratings import match_performance, metrics_with_minutes, rating_history
@@ -13,9 +14,6 @@ from pitchlab.plans.skew import Census, take_census
 from pitchlab.rules import CLASSIC, Rules
 from pitchlab.sources.tables import Tables
 
-# The profile columns that pairing players needs.
-_PAIRING = ("player_id", "match_id", "team_id", "sheet_size", "change")
-
 
 class History:
     """Lazy DataFrames for each step of the recorded history under one set of rules."""
@@ -67,9 +65,8 @@ class History:
     @cached_property
     def age_points(self) -> DataFrame:
         """The profiles whose player's age on match day is known."""
-        listings = listed_players(self.tables.records)
-        return rating_by_age(self.profiles, self.tables.players, count_on=listings)
+        return rating_by_age(self.profiles, self.tables.players, self.census)
 
     def saved_profiles(self, *columns: str) -> DataFrame:
         """The profiles as a table to read several times: these columns and those for pairing."""
-        return materialize(self.profiles.select(*dict.fromkeys([*_PAIRING, *columns])))
+        return materialize(self.profiles.select(*dict.fromkeys([*LISTING, "change", *columns])))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pitchlab.functions import Expr, column, named
 from pitchlab.functions.dates import age_on
 from pitchlab.functions.text import to_day
-from pitchlab.plans.skew import lookup
+from pitchlab.plans.skew import Census, lookup
 from pitchlab.rules import RETIREMENT_RATING, TRAINING_TENTHS
 
 SPLITS = {"train": "training", "test": "NOT training"}
@@ -27,17 +27,19 @@ class AgeLine:
 
 
 def rating_by_age(
-    profiles: DataFrame, players: DataFrame, count_on: DataFrame | None = None
+    profiles: DataFrame, players: DataFrame, census: Census | None = None
 ) -> DataFrame:
-    """Add ``role`` and the ``age`` on match day, dropping profiles that lack either date.
+    """Each rating with the player's ``role`` and ``age`` on match day, where both dates are known.
 
     Args:
-        count_on: A cheaper frame than ``profiles`` in which to look for hot players.
+        census: A count of appearances per player, if one has been taken.
     """
     births = players.select("player_id", "role", *named(born=to_day("birth_date")))
-    dated = profiles.where("match_date IS NOT NULL")
+    dated = profiles.where("match_date IS NOT NULL").select(
+        "player_id", "match_id", "competition_id", "match_date", "rating"
+    )
     return (
-        lookup(dated, births.where("born IS NOT NULL"), ["player_id"], "inner", count_on)
+        lookup(dated, births.where("born IS NOT NULL"), ["player_id"], "inner", count_on=census)
         .withColumn("age", age_on("match_date", "born"))
         .drop("born")
     )

@@ -59,7 +59,7 @@ def best_partners(team_mates: DataFrame, players: DataFrame, places: int = 3) ->
     order = [F.round("chemistry", 6).desc(), "partner_id"]
     best = top_per_key(partners(team_mates), ["player_id"], order, places)
     names = players.selectExpr("player_id AS partner_id", "name AS partner_name")
-    return lookup(best, names, ["partner_id"]).select(
+    return lookup(best, names, ["partner_id"], costly=True).select(
         "player_id", "place", "partner_id", "partner_name", "matches_together", "chemistry"
     )
 

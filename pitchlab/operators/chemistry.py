@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from pitchlab.functions import named
 from pitchlab.functions.scores import changes_agree, chemistry_delta
-from pitchlab.operators.metrics import PLAYER_MATCH
 from pitchlab.plans.groups import member_pairs
-from pitchlab.plans.skew import lookup, shuffle_width
+from pitchlab.plans.sizes import shuffle_width
+from pitchlab.plans.skew import lookup
 from pitchlab.rules import CLASSIC, START_CHEMISTRY, Rules
 
 PAIR = ["player_a", "player_b"]
+# The profile columns that say where a player was listed.
+LISTING = ("competition_id", "match_id", "sheet_size", "team_id", "player_id")
 
 # A real team sheet lists about 36 players, so it is a single tile.
 TILE_PLAYERS = 64
@@ -29,7 +31,7 @@ def player_pairs(profiles: DataFrame, carry: Sequence[str], distinct: bool) -> D
         distinct: Leave out the pair of a player with themself.
     """
     tiles = f"int(ceil(sheet_size / {TILE_PLAYERS}))"
-    group = ["match_id", "low_tile", "high_tile"]
+    group = ["competition_id", "match_id", "low_tile", "high_tile"]
     member = F.struct("player_id", "team_id", "tile", *carry)
     groups = (
         profiles.selectExpr(
@@ -38,8 +40,9 @@ def player_pairs(profiles: DataFrame, carry: Sequence[str], distinct: bool) -> D
             f"explode(sequence(0, {tiles} - 1)) AS other",
         )
         .select("*", *named(low_tile="least(tile, other)", high_tile="greatest(tile, other)"))
-        # A fixed width, because these few rows stand for many pairs.
-        .repartition(shuffle_width(profiles.sparkSession), *group)
+        # Ranges keep a league's matches together, so its pairs are summed before the next
+        # shuffle. The width is fixed because these few rows stand for many pairs.
+        .repartitionByRange(shuffle_width(profiles.sparkSession), *group)
         .groupBy(*group)
         .agg(*named(members=F.sort_array(F.collect_list(member))))
     )
@@ -76,7 +79,7 @@ def chemistry_deltas(
     else:
         mask = "bit_or(shiftleft(1L, pmod(hash(circle), 64)))"
         masks = among.groupBy("player_id").agg(*named(circles=mask))
-        wanted = lookup(profiles, masks, ["player_id"], "inner")
+        wanted = lookup(profiles.select(*LISTING, "change", *carry), masks, ["player_id"], "inner")
         pairs = player_pairs(wanted, ["change", "circles", *carry], rules.distinct_pairs)
         pairs = pairs.where("(a.circles & b.circles) <> 0")
     return pairs.withColumns(
@@ -128,11 +131,10 @@ def chemistry_corrections(stored: DataFrame, revised: DataFrame, rules: Rules) -
         stored: All earlier profiles of the matches in ``revised``.
         revised: Profiles that are new or replace one in ``stored``.
     """
-    listing = [*PLAYER_MATCH, "team_id", "sheet_size"]
     changes = (
-        stored.selectExpr(*listing, "change AS old")
-        .unionByName(revised.selectExpr(*listing, "change AS new"), allowMissingColumns=True)
-        .groupBy(*listing)
+        stored.selectExpr(*LISTING, "change AS old")
+        .unionByName(revised.selectExpr(*LISTING, "change AS new"), allowMissingColumns=True)
+        .groupBy(*LISTING)
         .agg(*named(old="max(old)", new="coalesce(max(new), max(old))"))
     )
     return (

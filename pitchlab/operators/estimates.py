@@ -32,7 +32,7 @@ def approx_active_players(events: DataFrame, matches: DataFrame) -> DataFrame:
         "match_id", "competition_id", *named(month=month_of("match_date"))
     )
     return (
-        lookup(activity, calendar, ["match_id"], "inner")
+        lookup(activity, calendar, ["match_id"], "inner", costly=True)
         .groupBy("competition_id", "month")
         .agg(*named(events="sum(events)", sketch=f"hll_sketch_agg(player_id, {SKETCH_BITS})"))
         .cube("competition_id", "month")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pitchlab import schemas
 from pitchlab.functions import evaluated_once, named
-from pitchlab.functions.text import KEEP_NULLS, STRICT_JSON, json_integer, json_keys
+from pitchlab.functions.text import FLAW, KEEP_NULLS, json_integer, json_keys, read_json
 from pitchlab.operators.matches import match_store
 from pitchlab.plans.scratch import materialize
 from pitchlab.plans.skew import lookup, take_census
@@ -17,7 +17,7 @@ EVENT_FIELDS = ("event_no", "match_id", "team_id", "player_id", "event_type", "s
 
 def _tag_ids_one_by_one() -> Column:
     """Tag ids read entry by entry, for a list in which some entries are not objects."""
-    entries = F.from_json("line", "tags array<variant>", STRICT_JSON)["tags"]
+    entries = read_json("line", "tags array<variant>")["tags"]
     return F.transform(entries, lambda tag: json_integer(F.try_variant_get(tag, "$.id", "variant")))
 
 
@@ -28,9 +28,7 @@ def route_feed(lines: DataFrame) -> DataFrame:
     an event. A sound line is parsed once; only a flawed one is read again, to tell a
     mistyped field from broken JSON. Works on tables and on streams.
     """
-    options = STRICT_JSON | {"columnNameOfCorruptRecord": "_flaw"}
-    parsed = F.from_json("line", f"{schemas.EVENT_LINE}, _flaw string", options)
-    flawed = F.expr("json._flaw IS NOT NULL")
+    flawed = F.expr(f"json.{FLAW} IS NOT NULL")
     not_object = json_keys("line").isNull()
     kind = (
         F.when(flawed & not_object, "reject")
@@ -45,7 +43,7 @@ def route_feed(lines: DataFrame) -> DataFrame:
         .otherwise("unknown_record")
     )
     return (
-        lines.withColumn("json", evaluated_once(parsed))
+        lines.withColumn("json", evaluated_once(read_json("line", schemas.EVENT_LINE)))
         .withColumn("kind", kind)
         .select(
             *lines.columns,
@@ -74,7 +72,7 @@ def parse_matches(routed: DataFrame) -> DataFrame:
 
     Lines without a match id, such as notices that happen to have a status, are left out.
     """
-    parsed = evaluated_once(F.from_json("line", schemas.MATCH_LINE, STRICT_JSON))
+    parsed = evaluated_once(read_json("line", schemas.MATCH_LINE))
     records = (
         routed.where("kind = 'match'")
         .select("line_id", *named(json=parsed))

@@ -1,26 +1,24 @@
 """The strength of line-ups: those that were fielded, and the best that a club could field."""
 
-import sys
+from dataclasses import replace
 from functools import reduce
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from pitchlab.functions import named
+from pitchlab.functions.exchanges import ELEVEN, improve_eleven, least_gain, strength
 from pitchlab.operators.chemistry import PAIR, chemistry_deltas, pair_chemistry, team_circles
 from pitchlab.operators.ratings import latest_state
 from pitchlab.plans.groups import first_per_key, top_per_key
 from pitchlab.plans.scratch import materialize
-from pitchlab.plans.skew import Census, lookup, take_census
+from pitchlab.plans.skew import lookup, take_census
 from pitchlab.plans.timelines import along_timelines, total
 from pitchlab.rules import (
     CLASSIC,
     CORRECTED,
     ESTABLISHED_MATCHES,
-    LINEUP_SIZE,
     ROLE_MINIMUMS,
     ROLES,
     START_CHEMISTRY,
@@ -28,18 +26,8 @@ from pitchlab.rules import (
     Rules,
 )
 
-# Ships the search with the tasks, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-LINEUP_PAIRS = LINEUP_SIZE * (LINEUP_SIZE - 1) // 2
 # Players of each role that one search holds in memory.
 SHORTLIST_PER_ROLE = 16
-# An exchange must gain this much strength to count.
-MIN_GAIN = 1e-10
-
-_ELEVEN = """
-    team_id bigint, first_rating double, ratings double, chemistries double,
-    eleven array<struct<id: bigint, role: int, rating: double, bonds: double, spare: boolean>>"""
 
 
 def lineup_strength_before_match(
@@ -67,7 +55,7 @@ def lineup_strength_before_match(
             "same_team AND a.starter AND b.starter AS starter",
         ),
         # A pair has no more matches than either of its players.
-        Census(("player_a",), census.largest, census.hot_hashes),
+        replace(census, keys=("player_a",)),
         lambda rows, timeline: timeline.earlier(rows, ["seq"], gained=total("delta")),
         keys=PAIR,
     )
@@ -95,57 +83,16 @@ def lineup_strength_before_match(
     )
 
 
-def _improve_eleven(shortlist: pd.DataFrame, bonds: pd.DataFrame) -> pd.DataFrame:
-    """Make the best exchange within one team's shortlist until none helps.
-
-    Starts from the players marked ``chosen``, or else from the best-rated valid eleven.
-    """
-    shortlist = shortlist.sort_values(["rating", "player_id"], ascending=[False, True])
-    ids, roles, ratings = (shortlist[name].to_numpy() for name in ("player_id", "role", "rating"))
-    minimums = np.array([0, *ROLE_MINIMUMS.values()])
-    chosen = shortlist["chosen"].to_numpy(copy=True)
-    if not chosen.any():
-        chosen = shortlist.groupby("role").cumcount().to_numpy() < minimums[roles]
-        if chosen.sum() < minimums.sum() or len(ids) < LINEUP_SIZE:
-            return pd.DataFrame()
-        chosen[np.flatnonzero(~chosen)[: LINEUP_SIZE - chosen.sum()]] = True
-    first_rating = ratings[chosen].mean()
-
-    chemistry = START_CHEMISTRY * (1 - np.eye(len(ids)))
-    a, b = (pd.Index(ids).get_indexer(bonds[end]) for end in PAIR)
-    chemistry[a, b] = chemistry[b, a] = bonds["chemistry"]
-    while True:
-        on, off = np.flatnonzero(chosen), np.flatnonzero(~chosen)
-        with_eleven = chemistry[:, on].sum(axis=1)
-        rating_sum, chemistry_sum = ratings[on].sum(), with_eleven[on].sum() / 2
-        spare = (np.bincount(roles[on], minlength=len(minimums)) > minimums)[roles]
-        out, into = np.ix_(on, off)
-        exchanged = (rating_sum - ratings[out] + ratings[into]) * (
-            chemistry_sum - with_eleven[out] + with_eleven[into] - chemistry[out, into]
-        )
-        gains = (exchanged - rating_sum * chemistry_sum) / (LINEUP_SIZE * LINEUP_PAIRS)
-        gains = np.where(spare[out] | (roles[out] == roles[into]), gains.round(13), 0)
-        if gains.max(initial=0) <= MIN_GAIN:
-            break
-        leaving, joining = np.unravel_index(gains.argmax(), gains.shape)
-        chosen[on[leaving]], chosen[off[joining]] = False, True
-
-    members = {"id": ids, "role": roles, "rating": ratings, "bonds": with_eleven, "spare": spare}
-    eleven = pd.DataFrame(members)[chosen].to_dict("records")
-    team = shortlist["team_id"].iloc[0]
-    return pd.DataFrame([(team, first_rating, rating_sum, chemistry_sum, eleven)])
-
-
 def _search(shortlist: DataFrame, chemistry: DataFrame) -> DataFrame:
-    """Run ``_improve_eleven`` on every team's shortlist."""
+    """Run ``improve_eleven`` on every team's shortlist."""
     shortlist = materialize(shortlist)
-    first = shortlist.selectExpr("player_id AS player_a", "team_id AS team")
-    second = shortlist.selectExpr("player_id AS player_b", "team_id AS team_b")
-    bonds = lookup(
-        lookup(chemistry, first, ["player_a"], "inner"), second, ["player_b"], "inner", chemistry
-    ).where("team = team_b")
-    teams = shortlist.groupBy("team_id").cogroup(bonds.groupBy("team"))
-    return materialize(teams.applyInPandas(_improve_eleven, _ELEVEN))
+    pairs = chemistry
+    for end in PAIR:
+        listed = shortlist.selectExpr(f"player_id AS {end}", f"team_id AS team_of_{end}")
+        pairs = lookup(pairs, listed, [end], "inner", count_on=chemistry)
+    inside = pairs.where("team_of_player_a = team_of_player_b").groupBy("team_of_player_a")
+    teams = shortlist.groupBy("team_id").cogroup(inside)
+    return materialize(teams.applyInArrow(improve_eleven, from_arrow_schema(ELEVEN)))
 
 
 def _challengers(pool: DataFrame, elevens: DataFrame, chemistry: DataFrame) -> DataFrame:
@@ -161,12 +108,17 @@ def _challengers(pool: DataFrame, elevens: DataFrame, chemistry: DataFrame) -> D
         .fillna({"chemistry": START_CHEMISTRY})
         .withColumn("bonds", F.sum("chemistry").over(Window.partitionBy("player_id")))
     )
-    exchanged = "(ratings - member.rating + rating) * (chemistries - member.bonds + bonds - chemistry)"
+    current = strength(F.col("ratings"), F.col("chemistries"))
+    exchanged = strength(
+        F.expr("ratings - member.rating + rating"),
+        F.expr("chemistries - member.bonds + bonds - chemistry"),
+    )
+    # Twice the search's own margin, so that it never turns a challenger down.
     return (
         exchanges.where("member.spare OR member.role = role")
+        .where(exchanged - current > 2 * least_gain(F.abs(current)))
         .groupBy(*pool.columns)
-        .agg(*named(gain=f"max({exchanged} - ratings * chemistries) / {LINEUP_SIZE * LINEUP_PAIRS}"))
-        .where(F.col("gain") > 2 * MIN_GAIN)
+        .agg(*named(gain=F.max(exchanged - current)))
     )
 
 
@@ -211,8 +163,9 @@ def search_lineups(pool: DataFrame, chemistry: DataFrame) -> DataFrame:
         unproven = _search(defenders.unionByName(challengers), chemistry)
         searches.append(unproven)
 
-    strength = F.expr(f"ratings / {LINEUP_SIZE} * (chemistries / {LINEUP_PAIRS})")
-    found = reduce(DataFrame.unionByName, searches).withColumn("strength", strength)
+    found = reduce(DataFrame.unionByName, searches).withColumn(
+        "strength", strength(F.col("ratings"), F.col("chemistries"))
+    )
     return (
         first_per_key(found, ["team_id"], [F.desc("strength")])
         .selectExpr("team_id", "sort_array(eleven.id) AS player_ids", "strength")

@@ -39,10 +39,10 @@ def regular_ties(team_mates: DataFrame) -> DataFrame:
     )
 
 
-def _replaced(rows: DataFrame, name: str, leaders: DataFrame, count_on: DataFrame) -> DataFrame:
+def _replaced(rows: DataFrame, name: str, leaders: DataFrame, **hints) -> DataFrame:
     """Replace the ids in one column by their leaders, where they have one."""
     table = leaders.selectExpr(f"player_id AS {name}", "leader AS _leader")
-    found = lookup(rows, table, [name], count_on=count_on)
+    found = lookup(rows, table, [name], **hints)
     return found.withColumn(name, F.coalesce("_leader", name)).drop("_leader")
 
 
@@ -53,20 +53,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     shrinks by a constant factor on average, so even a chain takes O(log n) steps.
     """
     links = links.select("player_id", "partner_id")
-    merges = []
+    members = None
     for step in count():
-        own, best = f"xxhash64(player_id, {step})", f"xxhash64(partner_id, {step})"
-        leader = f"if({own} < min({best}), player_id, min_by(partner_id, {best}))"
+        own, other = f"xxhash64(player_id, {step})", f"xxhash64(partner_id, {step})"
+        leader = f"if({own} < min({other}), player_id, min_by(partner_id, {other}))"
         leaders = links.groupBy("player_id").agg(*named(leader=leader))
-        merges.append(leaders)
-        merged = _replaced(_replaced(links, "player_id", leaders, links), "partner_id", leaders, links)
+        members = leaders if members is None else _replaced(members, "leader", leaders, costly=True)
+        merged = links
+        for end in links.columns:
+            merged = _replaced(merged, end, leaders, count_on=links)
         links = materialize(merged.where("player_id <> partner_id").distinct())
         if links.isEmpty():
-            break
-    final = merges.pop()
-    for leaders in reversed(merges):
-        final = materialize(_replaced(leaders, "leader", final, leaders))
-    return final
+            return members
 
 
 def _components(players: DataFrame, links: DataFrame, name: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pitchlab.operators.chemistry import PAIR, pair_chemistry
 from pitchlab.operators.clustering import member_features, request_clusters
 from pitchlab.operators.matches import decided_matches
 from pitchlab.operators.ratings import rating_history
-from pitchlab.operators.requests import SIDE, valid_members, validate_squads
+from pitchlab.operators.requests import SIDE, squad_facts, valid_members, validate_squads
 from pitchlab.plans.groups import member_pairs
 from pitchlab.plans.scratch import materialize
 from pitchlab.plans.skew import lookup, salted_join, take_census
@@ -239,7 +239,7 @@ def backtest_win_chances(
     seasons = fixtures.agg(F.collect_set("season")).first()[0] or [0]
     scored = materialize(scored.where(f"season < {max(seasons)}"))
     census = take_census(scored, ["player_id"])
-    register = players.selectExpr("player_id AS listed_id", "player_id", "role", "birth_date")
+    register = squad_facts(players).selectExpr("*", "player_id AS listed_id")
 
     def predict_season(season: int) -> DataFrame:
         slots = (

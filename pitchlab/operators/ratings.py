@@ -77,8 +77,10 @@ def career_form(metrics: DataFrame, matches: DataFrame) -> DataFrame:
     """Each player's running form and totals after every match in which they had an event.
 
     A form moves half way to each match's score, so recent matches weigh most.
+
+    Args:
+        metrics: A stored or materialized ``player_match_metrics``; it is read several times.
     """
-    metrics = materialize(metrics)
     dated = lookup(metrics, matches.select(*MATCH_ORDER), ["match_id"])
 
     def follow(rows: DataFrame, timeline: Timeline) -> DataFrame:

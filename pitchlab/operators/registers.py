@@ -137,12 +137,13 @@ def players_by_name(players: DataFrame) -> DataFrame:
 
 def with_player_name(rows: DataFrame, players: DataFrame, name: str = "name") -> DataFrame:
     """Add the name of each row's ``player_id``; null if the register lacks it."""
-    return lookup(rows, players.select("player_id", *named(**{name: "name"})), ["player_id"])
+    names = players.selectExpr("player_id", f"name AS {name}")
+    return lookup(rows, names, ["player_id"], costly=True)
 
 
 def with_team_name(rows: DataFrame, teams: DataFrame, name: str = "team_name") -> DataFrame:
     """Add the name of each row's ``team_id``; null if the register lacks it."""
-    return lookup(rows, teams.select("team_id", *named(**{name: "name"})), ["team_id"])
+    return lookup(rows, teams.selectExpr("team_id", f"name AS {name}"), ["team_id"], costly=True)
 
 
 def named_events(events: DataFrame, players: DataFrame, teams: DataFrame) -> DataFrame:

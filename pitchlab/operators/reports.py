@@ -45,7 +45,7 @@ def player_profile(
     figures = {name: F.expr(value) for name, value in profile_figures(rules).items()}
     known = player_state(players_by_name(players), profiles).withColumns(figures)
     asked = requests.where("kind = 'profile'").select("request_id", "name")
-    return lookup(asked, known, ["name"]).withColumns(
+    return lookup(asked, known, ["name"], costly=True).withColumns(
         {
             "status": F.expr("if(player_id IS NULL, 'unknown_player', 'ok')"),
             "name": F.expr("if(player_id IS NULL, NULL, name)"),
@@ -94,7 +94,7 @@ def match_report(
     Args:
         requests: The result of ``read_requests``.
     """
-    asked = requests.where("kind = 'match'").select("request_id", "date", "label")
+    asked = materialize(requests.where("kind = 'match'").select("request_id", "date", "label"))
     found = materialize(find_matches(asked, matches))
     incident = "struct(position, kind, struct(name, team, number_of_goals) AS who)"
     incidents = (

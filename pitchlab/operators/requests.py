@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pitchlab import schemas
 from pitchlab.functions import evaluated_once, named
-from pitchlab.functions.text import STRICT_JSON, json_keys, to_day
+from pitchlab.functions.text import FLAW, json_keys, read_json, to_day
 from pitchlab.operators.registers import players_by_name
 from pitchlab.plans.skew import lookup
 from pitchlab.rules import LINEUP_SIZE, ROLE_MINIMUMS
@@ -14,27 +14,35 @@ from pitchlab.rules import LINEUP_SIZE, ROLE_MINIMUMS
 WIN_REQUEST = 1
 PROFILE_REQUEST = 2
 
+# Applied in this order to every body before it is parsed.
+_REPAIRS = {"\t": "", "\n": "", ",}": "}", ",]": "]"}
+
 SIDE = ["request_id", "side"]
 ROLE_COUNTS = {"GK": "goalkeepers", "DF": "defenders", "MD": "midfielders", "FW": "forwards"}
 
 
 def _tidied(body: str) -> Column:
     """A hand-written body without its tabs, line feeds and trailing commas."""
-    return F.expr(rf"replace(replace(replace(replace({body}, '\t'), '\n'), ',}}', '}}'), ',]', ']')")
+    text = F.col(body)
+    for found, replacement in _REPAIRS.items():
+        text = F.replace(text, F.lit(found), F.lit(replacement))
+    return text
 
 
 def read_requests(requests: DataFrame) -> DataFrame:
     """Parse request bodies and decide their ``kind``.
 
     The kinds are ``win``, ``profile``, ``match``, ``unsupported`` and ``malformed``.
-    ``squad1`` and ``squad2`` map each team's keys other than ``name`` to player names.
+    ``squad1`` and ``squad2`` list each team's keys other than ``name`` with their values.
     """
-    text = _tidied("body")
-    document = F.struct(
-        *named(keys=json_keys(text), json=F.from_json(text, schemas.REQUEST_BODY, STRICT_JSON))
-    )
-    parsed = requests.select("request_id", *named(document=evaluated_once(document))).selectExpr(
-        "request_id", "document.keys", "if(document.keys IS NOT NULL, document.json, NULL) AS json"
+    # Only a flawed body, or one without a usable type, is read again for its keys.
+    is_plain = F.expr(f"json.{FLAW} IS NULL AND json.req_type IS NOT NULL")
+    keys = F.when(is_plain, F.array(F.lit("req_type"))).otherwise(json_keys("text"))
+    parsed = (
+        requests.select("request_id", *named(text=_tidied("body")))
+        .withColumn("json", evaluated_once(read_json("text", schemas.REQUEST_BODY)))
+        .withColumn("keys", evaluated_once(keys))
+        .withColumn("json", F.expr("if(keys IS NULL, NULL, json)"))
     )
 
     def squad(team: str) -> str:
@@ -64,9 +72,16 @@ def read_requests(requests: DataFrame) -> DataFrame:
     )
 
 
+def squad_facts(players: DataFrame) -> DataFrame:
+    """What judging a line-up needs to know of each player; ``born`` is the birth date, read."""
+    return players.select(
+        "player_id", "name", "role", "birth_date", *named(born=to_day("birth_date"))
+    )
+
+
 def resolve_players(rows: DataFrame, players: DataFrame) -> DataFrame:
-    """Add the register entry with exactly each row's ``name``; nulls without one."""
-    return lookup(rows, players_by_name(players), ["name"])
+    """Add the ``squad_facts`` of the player with exactly each row's ``name``; nulls without one."""
+    return lookup(rows, players_by_name(squad_facts(players)), ["name"], costly=True)
 
 
 def request_squads(requests: DataFrame, players: DataFrame) -> DataFrame:
@@ -87,7 +102,7 @@ def request_squads(requests: DataFrame, players: DataFrame) -> DataFrame:
         )
         .selectExpr(*SIDE, "day", "team", "inline_outer(squad) AS (slot, name)")
     )
-    return resolve_players(slots, players.select("player_id", "name", "role", "birth_date"))
+    return resolve_players(slots, players)
 
 
 def validate_squads(slots: DataFrame) -> DataFrame:
@@ -97,7 +112,7 @@ def validate_squads(slots: DataFrame) -> DataFrame:
     ``born``. ``valid`` is true when both sides of the request are ok.
     """
     enough = " AND ".join(f"{ROLE_COUNTS[role]} >= {n}" for role, n in ROLE_MINIMUMS.items())
-    member = F.struct("player_id", *named(born=to_day("birth_date")))
+    known = "collect_set(struct(player_id, born)) FILTER (WHERE player_id IS NOT NULL)"
     sides = (
         slots.repartition("request_id")
         .groupBy(*SIDE, "day", "team")
@@ -105,7 +120,7 @@ def validate_squads(slots: DataFrame) -> DataFrame:
             *named(
                 slots="count(slot)",
                 unknown="count(slot) - count(player_id)",
-                members=F.sort_array(F.collect_set(F.when(F.expr("player_id IS NOT NULL"), member))),
+                members=f"sort_array({known})",
                 **{name: f"count_if(role = '{role}')" for role, name in ROLE_COUNTS.items()},
             )
         )

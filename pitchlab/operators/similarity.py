@@ -1,6 +1,6 @@
 """Exact nearest neighbours among players' forms, without comparing all pairs."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchlab.functions import named
@@ -23,15 +23,20 @@ _CURVE_STEPS = 2**13
 _SMALLEST_RADIUS = 2.0**-20
 
 
+def _z_order() -> Column:
+    """The bits of the four forms, interleaved: points that are near mostly get near numbers."""
+    bits = (
+        f"shiftleft(bigint({axis} * {_CURVE_STEPS}) & {2**bit}, {bit * (len(RATIOS) - 1) + place})"
+        for place, axis in enumerate(RATIOS)
+        for bit in range(_CURVE_BITS)
+    )
+    return F.expr(" | ".join(bits))
+
+
 def _with_radius(probes: DataFrame, candidates: DataFrame, neighbours: int) -> DataFrame:
     """Bound each probe's search by the candidates next to it on a Z-order curve."""
-    axes = len(RATIOS)
-    steps = f"array({', '.join(f'int({axis} * {_CURVE_STEPS})' for axis in RATIOS)})"
-    curve = f"""aggregate(
-        sequence({axes * _CURVE_BITS - 1}, 0), 0L,
-        (z, bit) -> 2 * z + getbit({steps}[bit % {axes}], int(bit div {axes})))"""
     points = materialize(
-        probes.unionByName(candidates, allowMissingColumns=True).withColumn("z", F.expr(curve))
+        probes.unionByName(candidates, allowMissingColumns=True).withColumn("z", _z_order())
     )
     placed = materialize(
         along_timelines(

@@ -62,9 +62,9 @@ def top_scorers(squads: DataFrame, players: DataFrame, places: int = 10) -> Data
     return with_player_name(best, players)
 
 
-def _with_role(rows: DataFrame, players: DataFrame, count_on: DataFrame | None) -> DataFrame:
+def _with_role(rows: DataFrame, players: DataFrame) -> DataFrame:
     known = players.where(f"role IN {ROLES}").select("player_id", "name", "role")
-    return lookup(rows, known, ["player_id"], "inner", count_on)
+    return lookup(rows, known, ["player_id"], "inner", costly=True)
 
 
 def rating_leaderboard(profiles: DataFrame, players: DataFrame, places: int = 10) -> DataFrame:
@@ -81,7 +81,7 @@ def rating_leaderboard(profiles: DataFrame, players: DataFrame, places: int = 10
         .where(f"matches_played >= {ESTABLISHED_MATCHES}")
     )
     order = [F.round("rating", 9).desc(), "player_id"]
-    return top_per_key(_with_role(regulars, players, None), [*SEASON, "role"], order, places)
+    return top_per_key(_with_role(regulars, players), [*SEASON, "role"], order, places)
 
 
 def team_of_the_week(performances: DataFrame, players: DataFrame) -> DataFrame:
@@ -95,7 +95,7 @@ def team_of_the_week(performances: DataFrame, players: DataFrame) -> DataFrame:
     played = performances.where("played AND gameweek IS NOT NULL").select(
         *week, *PLAYER_MATCH, "team_id", "contribution", *named(merit="round(contribution, 9)")
     )
-    candidates = _with_role(first_per_key(played, ["player_id", *week], order), players, None)
+    candidates = _with_role(first_per_key(played, ["player_id", *week], order), players)
     # From here on a gameweek has at most seven rows per role.
     contenders = top_per_key(
         candidates, [*week, "role"], order, max(ROLE_MINIMUMS.values()) + open_places

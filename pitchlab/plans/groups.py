@@ -56,9 +56,11 @@ def member_pairs(groups: DataFrame, distinct: bool) -> DataFrame:
     Args:
         distinct: Leave out the pair of a member with itself.
     """
-    first_partner = "_index + 2" if distinct else "_index + 1"
+    partners = f"sequence(_first + {int(distinct)}, size(members) - 1)"
     return (
-        groups.selectExpr("*", "posexplode(members) AS (_index, a)")
-        .selectExpr("*", f"explode(slice(members, {first_partner}, size(members))) AS b")
-        .drop("members", "_index")
+        groups.selectExpr("*", "posexplode(members) AS (_first, a)")
+        .where(f"_first + {int(distinct)} < size(members)")
+        .selectExpr("*", f"explode({partners}) AS _second")
+        .withColumn("b", F.expr("members[_second]"))
+        .drop("members", "_first", "_second")
     )

@@ -1,27 +1,26 @@
 """Finding hot keys, and joins that spread them over many tasks."""
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitchlab.plans.scratch import materialize
+from pitchlab.plans.sizes import fits_broadcast, fits_one_task, shuffle_width
+
 HOT_ROWS_SETTING = "spark.pitchlab.hotKeyRows"
 DEFAULT_HOT_ROWS = 100_000
 
 
-def shuffle_width(spark: SparkSession) -> int:
-    """The number of tasks that the session gives a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 @dataclass(frozen=True)
 class Census:
-    """The size of a table's largest group, and which groups are too large for one task."""
+    """A bound on the size of a table's groups, and which groups are too large for one task."""
 
     keys: tuple[str, ...]
-    largest: int
-    hot_hashes: tuple[int, ...]
+    largest: float = math.inf
+    hot_hashes: tuple[int, ...] = ()
 
     def is_hot(self) -> Column:
         """Whether a row has a hot key. A hash collision only makes another key take care too."""
@@ -29,11 +28,13 @@ class Census:
 
 
 def take_census(rows: DataFrame, keys: Sequence[str]) -> Census:
-    """Count the rows of each key, now.
+    """Count the rows of each key now, unless the input is too small for any key to be hot.
 
     Only as many groups are fetched as a shuffle has tasks: any group after those
     holds less than one task's fair share of the rows.
     """
+    if fits_one_task(rows):
+        return Census(tuple(keys))
     spark = rows.sparkSession
     hot_rows = int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
     sizes = rows.groupBy(F.xxhash64(*keys)).count()
@@ -45,24 +46,18 @@ def take_census(rows: DataFrame, keys: Sequence[str]) -> Census:
     )
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the planner's size of a table is within the session's broadcast threshold."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= limit
-
-
 def salted_join(rows: DataFrame, table: DataFrame, census: Census, how: str = "left") -> DataFrame:
     """Shuffle-join ``rows`` to a table on the keys of a census of ``rows``.
 
-    The table's rows for hot keys are copied to every task, and each input partition
-    sends its hot rows to a different copy.
+    The table's rows for hot keys are copied once per task. A hot row picks its copy by
+    its ids and its input partition, so a retried task sends it to the same place.
     """
     keys = list(census.keys)
     if not census.hot_hashes:
         return rows.join(table.hint("merge"), keys, how)
+    ids = [name for name, data_type in rows.dtypes if data_type in ("int", "bigint")]
     salts = F.when(census.is_hot(), shuffle_width(rows.sparkSession)).otherwise(1)
-    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *ids), salts))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
@@ -72,7 +67,9 @@ def lookup(
     table: DataFrame,
     on: Sequence[str],
     how: str = "left",
-    count_on: DataFrame | None = None,
+    *,
+    count_on: DataFrame | Census | None = None,
+    costly: bool = False,
 ) -> DataFrame:
     """Join ``rows`` to a table with one row per key: by broadcast if it fits, else salted.
 
@@ -80,11 +77,17 @@ def lookup(
     table first, or use ``salted_join``.
 
     Args:
-        count_on: A frame with the keys of ``rows`` that is cheaper to count.
+        count_on: A frame with the keys of ``rows`` in which hot keys are cheaper to find,
+            or a census of them that has been taken already.
+        costly: Materialize ``rows`` rather than compute them again to find hot keys.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
-    return salted_join(rows, table, take_census(rows if count_on is None else count_on, on), how)
+    if costly and not fits_one_task(rows):
+        rows = materialize(rows)
+    counted = rows if count_on is None else count_on
+    census = counted if isinstance(counted, Census) else take_census(counted, on)
+    return salted_join(rows, table, census, how)
 
 
 def matching(table: DataFrame, on: Sequence[str]) -> Callable[[DataFrame], DataFrame]:

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from pitchlab.functions import Expr, column, named
 from pitchlab.plans.scratch import materialize
-from pitchlab.plans.skew import Census, shuffle_width
+from pitchlab.plans.sizes import shuffle_width
+from pitchlab.plans.skew import Census
 
 # A halving mean scales the rows of a chunk by up to 2**CHUNK, which a double holds.
 # After MEMORY more chunks a value has been halved past the smallest double.
@@ -20,6 +21,8 @@ CHUNK = 512
 MEMORY = 3
 # Chunks of a hot key that one task handles.
 SPAN = 64
+# Ranges are dealt to tasks by hash, which evens out when each task gets several.
+RANGES_PER_TASK = 4
 
 
 @dataclass(frozen=True)
@@ -66,7 +69,7 @@ def _before(group: Sequence[str], order: Sequence[str]) -> WindowSpec:
 class Timeline:
     """Ordered computations for keys whose rows fit one task. Nulls sort first."""
 
-    def __init__(self, keys: Sequence[str], longest: int):
+    def __init__(self, keys: Sequence[str], longest: float):
         self._keys = list(keys)
         self._longest = longest
 
@@ -97,13 +100,8 @@ class _SplitTimeline(Timeline):
     """The same computations for hot keys."""
 
     def earlier(self, rows: DataFrame, order: Sequence[str], **running: Running) -> DataFrame:
-        # The input partition breaks ties, so even copies of one row are spread. Range
-        # bounds differ from run to run, so they are fixed by writing the result.
-        ranged = materialize(
-            rows.withColumn("_range", F.spark_partition_id())
-            .repartitionByRange(shuffle_width(rows.sparkSession), *self._keys, *order, "_range")
-            .withColumn("_range", F.spark_partition_id())
-        ).withColumn("_key", F.struct(*self._keys))
+        ranged = _cut_into_ranges(rows, [*self._keys, *order])
+        ranged = ranged.withColumn("_key", F.struct(*self._keys))
         place = F.struct(*order)
         summaries = ranged.groupBy("_key", "_range").agg(
             *named(**{name: r.summarize(r.value, place) for name, r in running.items()})
@@ -128,8 +126,22 @@ class _SplitTimeline(Timeline):
         return means.where(f"_span = {own_span}").drop("_span")
 
 
+def _cut_into_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Number consecutive ranges of about equal size. Bounds vary by run, so they are written.
+
+    A row's place in its input partition breaks ties, which spreads even copies of one
+    row. The local sort gives a retried task the same places.
+    """
+    return materialize(
+        rows.sortWithinPartitions(F.xxhash64(*rows.columns))
+        .withColumn("_range", F.monotonically_increasing_id())
+        .repartitionByRange(RANGES_PER_TASK * shuffle_width(rows.sparkSession), *order, "_range")
+        .withColumn("_range", F.spark_partition_id())
+    )
+
+
 def _halving_means(
-    rows: DataFrame, group: Sequence[str], values: Mapping[str, str], start: float, longest: int
+    rows: DataFrame, group: Sequence[str], values: Mapping[str, str], start: float, longest: float
 ) -> DataFrame:
     """Unroll the recurrence into running sums, one chunk of rows at a time.
 

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitchlab.history import History
 from pitchlab.operators import careers, ratings, similarity
+from pitchlab.operators.matches import time_on_pitch
 from pitchlab.operators.metrics import TALLIES, career_counters
-from pitchlab.rules import CORRECTED
+from pitchlab.plans.scratch import materialize
+from pitchlab.rules import CLASSIC, CORRECTED, Rules
 from pitchlab.sources.tables import Tables
 
 
@@ -33,7 +35,7 @@ def rating_history_corrected(spark: SparkSession, data: str) -> DataFrame:
 def career_form(spark: SparkSession, data: str) -> DataFrame:
     """Each player's running form and totals after every match."""
     history = History(spark, data)
-    return ratings.career_form(history.metrics, history.matches)
+    return ratings.career_form(materialize(history.metrics), history.matches)
 
 
 def player_state(spark: SparkSession, data: str) -> DataFrame:
@@ -48,8 +50,14 @@ def player_state(spark: SparkSession, data: str) -> DataFrame:
 
 def rule_change_impact(spark: SparkSession, data: str) -> DataFrame:
     """How each player's rating and place move from the classic to the corrected rules."""
-    corrected = History(spark, data, CORRECTED)
-    return careers.rule_change_impact(History(spark, data).profiles, corrected.profiles)
+    history = History(spark, data)
+    metrics = materialize(history.metrics)
+
+    def profiles(rules: Rules) -> DataFrame:
+        scored = ratings.metrics_with_minutes(time_on_pitch(history.matches, rules), metrics)
+        return ratings.rating_history(scored, history.census, rules)
+
+    return careers.rule_change_impact(profiles(CLASSIC), profiles(CORRECTED))
 
 
 def player_team_spells(spark: SparkSession, data: str) -> DataFrame:
@@ -67,6 +75,8 @@ def metric_percentiles_by_role(spark: SparkSession, data: str) -> DataFrame:
 def similar_players(spark: SparkSession, data: str) -> DataFrame:
     """The five established players whose form is nearest to each little-known player's."""
     history = History(spark, data)
-    forms = ratings.current_form(ratings.career_form(history.metrics, history.matches))
-    state = ratings.player_state(history.tables.players, history.profiles)
-    return similarity.similar_players(state, forms)
+    metrics = materialize(history.metrics)
+    scored = ratings.metrics_with_minutes(history.appearances, metrics)
+    profiles = ratings.rating_history(scored, history.census)
+    forms = ratings.current_form(ratings.career_form(metrics, history.matches))
+    return similarity.similar_players(ratings.player_state(history.tables.players, profiles), forms)

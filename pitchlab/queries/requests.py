@@ -75,7 +75,7 @@ def request_clusters(spark: SparkSession, data: str) -> DataFrame:
 def squad_pairs(spark: SparkSession, data: str) -> DataFrame:
     """The chemistry of every pair inside each valid requested line-up."""
     sides = _valid_sides(spark, data)
-    chemistry = prediction.requested_chemistry(sides, History(spark, data).profiles)
+    chemistry = prediction.requested_chemistry(sides, History(spark, data).saved_profiles())
     return prediction.squad_pairs(sides, chemistry).select(*SIDE, *PAIR, "known", "chemistry")
 
 

@@ -35,7 +35,7 @@ def stream_career_form(
 
     def revise(draft: Draft, changed_metrics: DataFrame) -> None:
         players = draft.write(LIVE_METRICS, changed_metrics).select("player_id").distinct()
-        careers = draft.read(LIVE_METRICS, matching(players, ["player_id"]))
+        careers = materialize(draft.read(LIVE_METRICS, matching(players, ["player_id"])))
         draft.write(CURRENT_FORM, current_form(career_form(careers, kickoffs)))
 
     return sink.start(player_match_metrics(player_match_counters(events, rules)), revise)

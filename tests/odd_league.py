@@ -79,7 +79,7 @@ def _record(rng: random.Random, match_id: int, season: int, week: int) -> dict:
 
 def _events(rng: random.Random, match_id: int | None, players: list, number: int) -> list[dict]:
     def tags():
-        chosen = rng.choices([101, 102, 302, 701, 702, 1801, 1801, 1801, 5, None], k=rng.randrange(4))
+        chosen = rng.choices([101, 102, 302, 702, 5, None] + [701, 1801] * 5, k=rng.randrange(5))
         return rng.choice([chosen] * 15 + [None])
 
     return [

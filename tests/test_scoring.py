@@ -136,7 +136,8 @@ def test_a_settled_rating_has_no_change_and_an_idle_one_keeps_falling(spark, tmp
 
 def rated(spark, players):
     schema = "match_id bigint, player_id bigint, team_id bigint, sheet_size int, change double"
-    return frame(spark, schema, [(1, n, n % 2, players, n % 7 - 3.0) for n in range(players)])
+    rows = [(1, n, n % 2, players, n % 7 - 3.0) for n in range(players)]
+    return frame(spark, schema, rows).selectExpr("*", "1L AS competition_id")
 
 
 @pytest.mark.parametrize("players", [1, 36, 4 * TILE_PLAYERS + 1])
