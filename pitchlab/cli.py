@@ -5,23 +5,36 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from pitchlab.jobs import answers, feeds, league, registers
+from pitchlab.jobs import answers, feeds, league, monthly, registers
 from pitchlab.operators.matches import match_store
 from pitchlab.queries.catalog import QUERIES
 from pitchlab.rules import PRESETS
 from pitchlab.session import get_session
 from pitchlab.sources.files import read_players_csv, read_request_files, read_teams_csv
+from pitchlab.sources.store import Store
 from pitchlab.sources.tables import Tables
-from pitchlab.streaming.ingest import FEED_FORMATS, ingest_feed
-from pitchlab.streaming.sink import BATCH_SECONDS
+from pitchlab.streaming import events, monitors
+from pitchlab.streaming.ingest import FEED_FORMATS, ingest_feed, read_feed
+from pitchlab.streaming.sink import BATCH_SECONDS, Sink
 
 _LOCATIONS = {
     "data": "folder of input tables",
-    "store": "folder of the league store",
+    "store": "folder of the store",
     "output": "folder to write to; existing results are never overwritten",
     "feed": "folder that receives feed files, or host:port",
     "checkpoint": "folder for the stream's progress",
 }
+_VIEWS = {
+    "counters": events.stream_counters,
+    "unique-events": events.stream_unique_events,
+    "events-with-match": events.stream_events_with_match,
+    "bursts": monitors.stream_match_bursts,
+    "health": monitors.stream_feed_health,
+}
+
+
+def _batch_seconds(args: argparse.Namespace) -> float | None:
+    return None if args.once else args.batch_seconds
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -36,12 +49,25 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep the league store up to date from the live feed."""
-    seconds = None if args.once else args.batch_seconds
-    rules = PRESETS.get(args.rules)
+    seconds, rules = _batch_seconds(args), PRESETS.get(args.rules)
     query = ingest_feed(spark, args.feed, args.store, args.checkpoint, args.format, seconds, rules)
     query.awaitTermination()
 
 
+def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep one live view of a Parquet feed up to date, in a store of its own."""
+    sink = Sink(Store(spark, args.store), args.checkpoint, _batch_seconds(args))
+    _VIEWS[args.view](read_feed(spark, args.feed), sink).awaitTermination()
+
+
+def _snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Save monthly snapshots of the league store's profiles and chemistry."""
+    version = league.open_existing(spark, args.store).current
+    profiles = version.read(league.PROFILES)
+    monthly.save_profiles(profiles, f"{args.output}/profiles")
+    monthly.save_chemistry(profiles, f"{args.output}/chemistry", league.stored_rules(version))
+
+
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite the league store for fast reads, and list the folders that it no longer needs."""
     for folder in league.compact(spark, args.store).unused_folders():
@@ -107,9 +133,14 @@ def _parser() -> argparse.ArgumentParser:
     ingest = command("ingest", _ingest, "feed", "store", "checkpoint")
     ingest.add_argument("--format", choices=FEED_FORMATS, default="parquet")
     ingest.add_argument("--rules", choices=PRESETS, help="for a new store; default: classic")
-    ingest.add_argument("--batch-seconds", type=float, default=BATCH_SECONDS)
-    ingest.add_argument("--once", action="store_true", help="take what has arrived, then stop")
+    watch = command("watch", _watch, "feed", "store", "checkpoint")
+    watch.add_argument("view", choices=_VIEWS)
+    for stream in ingest, watch:
+        stream.add_argument("--batch-seconds", type=float, default=BATCH_SECONDS)
+        stream.add_argument("--once", action="store_true", help="take what has arrived, then stop")
+
     command("compact", _compact, "store")
+    command("snapshot", _snapshot, "store", "output")
 
     answer = command("answer", _answer, "store", "output")
     answer.add_argument("--data", help=_LOCATIONS["data"])

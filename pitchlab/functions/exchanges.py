@@ -104,6 +104,7 @@ def improve_eleven(shortlist: pa.Table, pairs: pa.Table) -> pa.Table:
         leaving, joining = np.unravel_index(gains.argmax(), gains.shape)
         chosen[on[leaving]], chosen[off[joining]] = False, True
 
-    members = zip(*(facts[on].tolist() for facts in (ids, roles, ratings, bonds, spare)), strict=True)
-    row = shortlist["team_id"][0].as_py(), first_rating, rating_sum, chemistry_sum, list(members)
+    facts = (values[on].tolist() for values in (ids, roles, ratings, bonds, spare))
+    members = list(zip(*facts, strict=True))
+    row = shortlist["team_id"][0].as_py(), first_rating, rating_sum, chemistry_sum, members
     return pa.table([[value] for value in row], schema=ELEVEN)

@@ -2,12 +2,12 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlab.functions import named
 from pitchlab.functions.text import KEEP_NULLS
-from pitchlab.jobs.league import CHEMISTRY, MATCHES, PROFILES, stored_rules
+from pitchlab.jobs.league import CHEMISTRY, MATCHES, PROFILES, open_existing, stored_rules
 from pitchlab.operators.prediction import predict_win
 from pitchlab.operators.reports import PROFILE_FIGURES, REPORT_FIELDS, match_report, player_profile
 from pitchlab.operators.requests import read_requests, request_squads, validate_squads
@@ -18,6 +18,10 @@ ANSWERED_KINDS = ("win", "profile", "match")
 UNANSWERED = "unanswered"
 
 
+def _nested(results: DataFrame, *fields: Column | str) -> DataFrame:
+    return results.select("request_id", "status", *named(answer=F.struct(*fields)))
+
+
 def _results(
     requests: DataFrame, players: DataFrame, teams: DataFrame, store: Store
 ) -> dict[str, DataFrame]:
@@ -25,22 +29,17 @@ def _results(
     rules = stored_rules(store.current)
     profiles = store.read(PROFILES)
     sides = validate_squads(request_squads(requests, players))
-    chances = {f"team{n}": f"struct(team{n} AS name, chance{n} AS `winning chance`)" for n in (1, 2)}
-    found = {
-        "win": predict_win(sides, players, profiles, rules, store.read(CHEMISTRY)),
-        "profile": player_profile(requests, players, profiles, rules),
-        "match": match_report(requests, store.read(MATCHES), players, teams),
-    }
-    fields = {
-        "win": named(**chances),
-        "profile": [*(f"`{name}`" for name in players.columns), *PROFILE_FIGURES],
-        "match": REPORT_FIELDS,
-    }
+    wins = predict_win(sides, players, profiles, rules, store.read(CHEMISTRY))
+    people = player_profile(requests, players, profiles, rules)
+    matches = match_report(requests, store.read(MATCHES), players, teams)
+    chances = named(
+        team1="struct(team1 AS name, chance1 AS `winning chance`)",
+        team2="struct(team2 AS name, chance2 AS `winning chance`)",
+    )
     return {
-        kind: found[kind].select(
-            "request_id", *named(kind=F.lit(kind), status="status", answer=F.struct(*fields[kind]))
-        )
-        for kind in ANSWERED_KINDS
+        "win": _nested(wins, *chances),
+        "profile": _nested(people, *(f"`{name}`" for name in players.columns), *PROFILE_FIGURES),
+        "match": _nested(matches, *REPORT_FIELDS),
     }
 
 
@@ -55,9 +54,7 @@ def answer_requests(
         requests: Rows of ``request_id`` and JSON ``body``.
         location: The league store.
     """
-    store = Store(requests.sparkSession, location)
-    if not store.current.number:
-        raise FileNotFoundError(f"there is no store at {location}")
+    store = open_existing(requests.sparkSession, location)
     parsed = materialize(read_requests(requests))
     unanswered = [
         parsed.where(f"kind NOT IN {ANSWERED_KINDS}").selectExpr(
@@ -65,7 +62,7 @@ def answer_requests(
         )
     ]
     for kind, results in _results(parsed, players, teams, store).items():
-        results = materialize(results)
+        results = materialize(results).withColumn("kind", F.lit(kind))
         results.where("status = 'ok'").write.options(**KEEP_NULLS).json(f"{output}/{kind}")
         unanswered.append(results.where("status <> 'ok'").drop("answer"))
     reduce(DataFrame.unionByName, unanswered).write.json(f"{output}/{UNANSWERED}")

@@ -23,7 +23,6 @@ from pitchlab.operators.metrics import (
     sum_counters,
 )
 from pitchlab.operators.ratings import metrics_with_minutes, rating_history
-from pitchlab.plans.scratch import materialize
 from pitchlab.plans.skew import matching, take_census
 from pitchlab.rules import CLASSIC, Codes, Rules
 from pitchlab.sources.store import Draft, Store, Table, Version
@@ -58,6 +57,14 @@ CHEMISTRY = Table(
 TABLES = (LINES, MATCHES, APPEARANCES, COUNTERS, PROFILES, CHEMISTRY)
 
 
+def open_existing(spark: SparkSession, location: str) -> Store:
+    """A store to read from; a mistyped location must not pass for an empty league."""
+    store = Store(spark, location)
+    if not store.current.number:
+        raise FileNotFoundError(f"there is no store at {location}")
+    return store
+
+
 def stored_rules(version: Version, wanted: Rules | None = None) -> Rules:
     """The rules that a store was built with; ``wanted`` chooses them for a new store."""
     noted = version.notes.get("rules")
@@ -80,15 +87,23 @@ def _rate(appearances: DataFrame, counters: DataFrame, rules: Rules) -> DataFram
     return rating_history(scored, take_census(appearances, ["player_id"]), rules)
 
 
-def _revise_profiles(draft: Draft, players: DataFrame, rules: Rules) -> DataFrame:
+def _revised_profiles(draft: Draft, players: DataFrame, rules: Rules) -> DataFrame:
     """Rate some players again over their whole history, and return the rows that differ."""
-    theirs = matching(players, ["player_id"])
+    theirs = matching(players, "player_id")
     counters = sum_counters(draft.read(COUNTERS, theirs), PLAYER_MATCH)
     stored = draft.read(PROFILES, theirs)
     rated = _rate(draft.read(APPEARANCES, theirs), counters, rules)
     return rated.select(*stored.columns).subtract(stored)
 
 
+def _revised_chemistry(before: Version, revised: DataFrame, rules: Rules) -> DataFrame:
+    """The pairs whose chemistry the revised profiles change, with their new values."""
+    same_matches = before.read(PROFILES, matching(revised, "match_id"))
+    paired = same_matches.unionByName(revised).selectExpr("player_id AS player_a")
+    stored = before.read(CHEMISTRY, matching(paired, "player_a"))
+    return corrected_chemistry(chemistry_corrections(same_matches, revised, rules), stored)
+
+
 def _add(draft: Draft, matches: DataFrame, events: DataFrame, rules: Rules) -> None:
     """Add new matches and events, and revise the ratings and chemistry that they affect.
 
@@ -104,16 +119,10 @@ def _add(draft: Draft, matches: DataFrame, events: DataFrame, rules: Rules) -> N
         return
 
     before = draft.so_far()
-    with_new_events = draft.read(APPEARANCES, matching(counted, PLAYER_MATCH))
-    touched = materialize(listed.unionByName(with_new_events).select("player_id").distinct())
-    revised = draft.write(PROFILES, _revise_profiles(draft, touched, rules))
-
-    same_matches = matching(revised.select("match_id").distinct(), ["match_id"])
-    corrections = materialize(
-        chemistry_corrections(before.read(PROFILES, same_matches), revised, rules)
-    )
-    stored = before.read(CHEMISTRY, matching(corrections, PAIR))
-    draft.write(CHEMISTRY, corrected_chemistry(corrections, stored))
+    with_new_events = draft.read(APPEARANCES, matching(counted, "match_id"))
+    touched = listed.unionByName(with_new_events)
+    revised = draft.write(PROFILES, _revised_profiles(draft, touched, rules))
+    draft.write(CHEMISTRY, _revised_chemistry(before, revised, rules))
 
 
 def merge_lines(draft: Draft, lines: DataFrame, rules: Rules | None = None) -> None:

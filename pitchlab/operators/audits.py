@@ -20,7 +20,9 @@ def reconcile_goals(squads: DataFrame, counters: DataFrame) -> DataFrame:
     sheets = squads.groupBy(*PLAYER_MATCH).agg(
         *named(sheet_goals="bigint(max(goals))", sheet_own_goals="bigint(max(own_goals))")
     )
-    events = counters.select(*PLAYER_MATCH, *named(event_goals="goals", event_own_goals="own_goals"))
+    events = counters.selectExpr(
+        *PLAYER_MATCH, "goals AS event_goals", "own_goals AS event_own_goals"
+    )
     compared = materialize(sheets.join(events, PLAYER_MATCH, "full"))
     covered = (
         compared.groupBy("match_id")
@@ -35,7 +37,8 @@ def reconcile_goals(squads: DataFrame, counters: DataFrame) -> DataFrame:
         WHEN sheet_goals IS NULL THEN 'not_on_sheet'
         WHEN event_goals IS NULL THEN 'no_events'
         ELSE 'counts_differ' END"""
-    return lookup(differing, covered, ["match_id"], "left_semi").select("*", *named(problem=problem))
+    comparable = lookup(differing, covered, ["match_id"], "left_semi")
+    return comparable.withColumn("problem", F.expr(problem))
 
 
 def audit_events(

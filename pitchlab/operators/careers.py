@@ -8,7 +8,7 @@ from pitchlab.functions.scores import RATIOS, ratios
 from pitchlab.operators.chemistry import partners
 from pitchlab.operators.matches import MATCH_ORDER
 from pitchlab.operators.ratings import latest_state
-from pitchlab.plans.groups import rows_below, top_per_key, with_group_totals
+from pitchlab.plans.groups import rows_below, top_per_key
 from pitchlab.plans.scratch import materialize
 from pitchlab.plans.skew import Census, lookup
 from pitchlab.plans.timelines import Timeline, along_timelines, latest, total
@@ -76,13 +76,10 @@ def metric_percentiles_by_role(careers: DataFrame, players: DataFrame) -> DataFr
         )
         .where("attempts > 0")
     )
-    ranked = lookup(
-        with_group_totals(scores, peer_group, peers="count(*)"),
-        rows_below(scores, peer_group, "score"),
-        [*peer_group, "score"],
-        count_on=scores,
-    )
-    return ranked.select(
+    ranked = lookup(scores, rows_below(scores, peer_group, "score"), [*peer_group, "score"])
+    # Four roles times four metrics.
+    peers = F.broadcast(scores.groupBy(*peer_group).agg(*named(peers="count(*)")))
+    return ranked.join(peers, peer_group).select(
         "player_id",
         "metric",
         "role",

@@ -36,12 +36,10 @@ def approx_active_players(events: DataFrame, matches: DataFrame) -> DataFrame:
         .groupBy("competition_id", "month")
         .agg(*named(events="sum(events)", sketch=f"hll_sketch_agg(player_id, {SKETCH_BITS})"))
         .cube("competition_id", "month")
-        .agg(
-            *named(
-                event_count="sum(events)",
-                active_players="hll_sketch_estimate(hll_union_agg(sketch))",
-            )
-        )
+        .agg(*named(event_count="sum(events)", sketch="hll_union_agg(sketch)"))
+        # United with itself, a sketch forgets the order of its input, so reruns agree.
+        .withColumn("active_players", F.expr("hll_sketch_estimate(hll_union(sketch, sketch))"))
+        .drop("sketch")
     )
 
 
@@ -50,7 +48,9 @@ def approx_rating_quantiles(points: DataFrame) -> DataFrame:
     quantiles = F.percentile_approx("rating", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
         points.groupBy("role", "age")
-        .agg(*named(row_count="count(*)", lowest="min(rating)", at=quantiles, highest="max(rating)"))
+        .agg(
+            *named(row_count="count(*)", lowest="min(rating)", highest="max(rating)", at=quantiles)
+        )
         .select(
             "role",
             "age",

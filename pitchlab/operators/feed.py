@@ -8,7 +8,7 @@ from pitchlab.functions import evaluated_once, named
 from pitchlab.functions.text import FLAW, KEEP_NULLS, json_integer, json_keys, read_json
 from pitchlab.operators.matches import match_store
 from pitchlab.plans.scratch import materialize
-from pitchlab.plans.skew import lookup, take_census
+from pitchlab.plans.skew import salted_join, take_census
 from pitchlab.plans.timelines import along_timelines, latest
 
 ARRIVAL = ("line_id", "feed_id", "sent_at")
@@ -150,8 +150,9 @@ def sequence_feed(recorded_events: DataFrame, matches: DataFrame) -> DataFrame:
         .where("match_id IS NOT NULL AND match_id IS DISTINCT FROM previous.match_id")
         .drop("previous")
     )
+    # Never broadcast: as text, the records are far larger than the planner expects.
     records = matches.select("match_id", "record_no", *named(line=_match_line()))
-    leaders = lookup(run_starts, records, ["match_id"], "inner")
+    leaders = salted_join(run_starts, records, take_census(run_starts, ["match_id"]), "inner")
     lines = recorded_events.unionByName(leaders, allowMissingColumns=True)
     numbered = along_timelines(
         lines.withColumn("is_event", F.isnull("record_no")),

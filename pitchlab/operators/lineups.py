@@ -19,7 +19,6 @@ from pitchlab.rules import (
     CLASSIC,
     CORRECTED,
     ESTABLISHED_MATCHES,
-    ROLE_MINIMUMS,
     ROLES,
     START_CHEMISTRY,
     START_RATING,
@@ -68,7 +67,7 @@ def lineup_strength_before_match(
     starters = "count(listed)"
     newcomers = f"{starters} - count(previous_rating)"
     ratings = f"coalesce(sum(previous_rating), 0D) + {START_RATING}D * ({newcomers})"
-    pairs = f"{starters} * ({starters} - 1) / 2"
+    mean_gain = f"try_divide(coalesce(sum(gained), 0D), {starters} * ({starters} - 1) / 2)"
     return (
         reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
         .groupBy(*lineup)
@@ -77,7 +76,7 @@ def lineup_strength_before_match(
                 starters=starters,
                 cold_starters=f"{starters} - count_if(experience >= {ESTABLISHED_MATCHES})",
                 mean_rating=f"({ratings}) / {starters}",
-                mean_chemistry=f"{START_CHEMISTRY}D + try_divide(coalesce(sum(gained), 0D), {pairs})",
+                mean_chemistry=f"{START_CHEMISTRY}D + {mean_gain}",
             )
         )
     )

@@ -55,8 +55,10 @@ def squad_rows(matches: DataFrame) -> DataFrame:
             p -> struct(t.team_id, t.side, {part == "lineup"} AS starter, p AS player))"""
 
     sheet = f"flatten(transform(teams_data, t -> concat({entries('bench')}, {entries('lineup')})))"
-    return matches.selectExpr(*MATCH_CONTEXT, f"posexplode({sheet}) AS (index, entry)").select(
-        *MATCH_CONTEXT,
+    return matches.selectExpr("*", f"posexplode({sheet}) AS (index, entry)").select(
+        "competition_id",
+        "season",
+        "match_id",
         *named(
             position="index + 1",
             team_id="entry.team_id",

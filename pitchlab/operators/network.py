@@ -17,8 +17,11 @@ from pitchlab.plans.skew import lookup, salted_join, take_census
 from pitchlab.rules import ESTABLISHED_MATCHES, START_CHEMISTRY
 
 DAMPING = 0.85
+# Steps of an iteration that run as one plan.
 STEPS_PER_TABLE = 6
-MAX_COMMUNITY_STEPS = 60
+# Circles are settled when at most this share of the players still wants to move.
+RESTLESS_SHARE = 1e-4
+MAX_COMMUNITY_STEPS = 120
 
 
 def regular_ties(team_mates: DataFrame) -> DataFrame:
@@ -142,8 +145,8 @@ def chemistry_influence(players: DataFrame, ties: DataFrame, tolerance: float =
 def _settled_labels(ties: DataFrame) -> DataFrame:
     """Signed label propagation: each player moves to the label that they are tied to best.
 
-    A player whom every label repels starts a new one. Only a pseudo-random half of
-    the players may move in one step, or neighbours would keep trading labels.
+    A player whom every label repels starts a new one. In each step a pseudo-random
+    quarter of the players must wait, or neighbours would keep trading labels.
     """
     members = ties.select("player_id").distinct()
     edges = materialize(
@@ -153,7 +156,7 @@ def _settled_labels(ties: DataFrame) -> DataFrame:
     )
     census = take_census(edges, ["player_id"])
     # Whole millionths, so that the order of summing never decides between labels.
-    pull = named(pull="sum(bigint(rint(weight * 1e6)))", own="bool_or(player_id = partner_id)")
+    pull = named(pull="sum(rint(weight * 1e6))", own="bool_or(player_id = partner_id)")
     choose = named(
         label="max(label) FILTER (WHERE own)",
         own_pull="max(pull) FILTER (WHERE own)",
@@ -173,14 +176,15 @@ def _settled_labels(ties: DataFrame) -> DataFrame:
                 "partner_id AS player_id",
                 f"{restless} AS restless",
                 f"""CASE
-                    WHEN NOT {restless} OR {fresh} % 2 = 0 THEN label
+                    WHEN NOT {restless} OR {fresh} % 4 = 0 THEN label
                     WHEN best.pull > 0 THEN best.label
                     ELSE {fresh} END AS label""",
             )
         )
         if step % STEPS_PER_TABLE == 0:
             state = materialize(state)
-            if state.where("restless").isEmpty():
+            moving, players = state.agg(F.count_if("restless"), F.count("*")).first()
+            if moving <= RESTLESS_SHARE * players:
                 break
     return state.select("player_id", "label")
 

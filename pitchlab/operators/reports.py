@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pitchlab.functions import named
 from pitchlab.functions.text import to_number
 from pitchlab.operators.matches import squad_rows
+from pitchlab.operators.metrics import METRICS
 from pitchlab.operators.ratings import player_state
 from pitchlab.operators.registers import players_by_name, with_player_name, with_team_name
 from pitchlab.plans.groups import first_per_key
@@ -34,6 +35,17 @@ def profile_figures(rules: Rules) -> dict[str, str]:
     return dict(zip(PROFILE_FIGURES, values, strict=True))
 
 
+def _answer_by_name(requests: DataFrame, known: DataFrame, rules: Rules) -> DataFrame:
+    figures = {name: F.expr(value) for name, value in profile_figures(rules).items()}
+    asked = requests.where("kind = 'profile'").select("request_id", "name")
+    return lookup(asked, known.withColumns(figures), ["name"], costly=True).withColumns(
+        {
+            "status": F.expr("if(player_id IS NULL, 'unknown_player', 'ok')"),
+            "name": F.expr("if(player_id IS NULL, NULL, name)"),
+        }
+    )
+
+
 def player_profile(
     requests: DataFrame, players: DataFrame, profiles: DataFrame, rules: Rules = CLASSIC
 ) -> DataFrame:
@@ -42,15 +54,14 @@ def player_profile(
     Args:
         requests: The result of ``read_requests``.
     """
-    figures = {name: F.expr(value) for name, value in profile_figures(rules).items()}
-    known = player_state(players_by_name(players), profiles).withColumns(figures)
-    asked = requests.where("kind = 'profile'").select("request_id", "name")
-    return lookup(asked, known, ["name"], costly=True).withColumns(
-        {
-            "status": F.expr("if(player_id IS NULL, 'unknown_player', 'ok')"),
-            "name": F.expr("if(player_id IS NULL, NULL, name)"),
-        }
-    )
+    return _answer_by_name(requests, player_state(players_by_name(players), profiles), rules)
+
+
+def career_profile(requests: DataFrame, players: DataFrame, forms: DataFrame) -> DataFrame:
+    """Answer each profile request with figures from ``current_form`` instead of the last match."""
+    known = players_by_name(players).join(forms, "player_id", "left")
+    aligned = Rules(aligned_profile=True)
+    return _answer_by_name(requests, known.fillna(0, ["matches", *METRICS]), aligned)
 
 
 def match_incidents(matches: DataFrame, players: DataFrame, teams: DataFrame) -> DataFrame:

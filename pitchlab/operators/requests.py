@@ -73,7 +73,7 @@ def read_requests(requests: DataFrame) -> DataFrame:
 
 
 def squad_facts(players: DataFrame) -> DataFrame:
-    """What judging a line-up needs to know of each player; ``born`` is the birth date, read."""
+    """What checking a line-up needs to know of each player; ``born`` is the birth date, read."""
     return players.select(
         "player_id", "name", "role", "birth_date", *named(born=to_day("birth_date"))
     )
@@ -87,7 +87,7 @@ def resolve_players(rows: DataFrame, players: DataFrame) -> DataFrame:
 def request_squads(requests: DataFrame, players: DataFrame) -> DataFrame:
     """One row per ``slot`` of each win request, with the player it names.
 
-    A side without any slot keeps one row with a null ``slot``, so that it is still judged.
+    A side without any slot keeps one row with a null ``slot``, so that it is still checked.
 
     Args:
         requests: The result of ``read_requests``.
@@ -106,7 +106,7 @@ def request_squads(requests: DataFrame, players: DataFrame) -> DataFrame:
 
 
 def validate_squads(slots: DataFrame) -> DataFrame:
-    """Judge each side of ``request_squads``: ``ok``, ``unknown_player`` or ``invalid_team``.
+    """Check each side of ``request_squads``: ``ok``, ``unknown_player`` or ``invalid_team``.
 
     ``members`` lists the side's different known players by id, with the day they were
     ``born``. ``valid`` is true when both sides of the request are ok.

@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 from weakref import WeakKeyDictionary
 
@@ -13,6 +16,7 @@ from pitchlab.sources.folders import Folder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _run_folders: WeakKeyDictionary[SparkContext, dict[str, str]] = WeakKeyDictionary()
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -26,13 +30,28 @@ def shared_folder(spark: SparkSession) -> str:
     raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
 
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path inside this application's own subfolder of the shared folder."""
+def _run_folder(spark: SparkSession) -> str:
     shared = shared_folder(spark)
     run_folders = _run_folders.setdefault(spark.sparkContext, {})
     if shared not in run_folders:
-        run_folders[shared] = Folder(spark, shared).make_temporary("pitchlab")
-    return f"{run_folders[shared]}/{purpose}-{uuid.uuid4().hex}"
+        run_folders[shared] = Folder(spark, shared).subfolder_until_exit("pitchlab")
+    return run_folders[shared]
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path inside this application's own subfolder of the shared folder."""
+    return f"{_scope_folder.get() or _run_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Discard the scratch tables made inside the block when it ends, not with the application."""
+    with Folder(spark, _run_folder(spark)).temporary_subfolder("scope") as folder:
+        outer = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

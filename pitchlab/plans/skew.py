@@ -12,6 +12,7 @@ from pitchlab.plans.sizes import fits_broadcast, fits_one_task, shuffle_width
 
 HOT_ROWS_SETTING = "spark.pitchlab.hotKeyRows"
 DEFAULT_HOT_ROWS = 100_000
+MAX_FILTER_IDS = 1_000
 
 
 @dataclass(frozen=True)
@@ -90,6 +91,14 @@ def lookup(
     return salted_join(rows, table, census, how)
 
 
-def matching(table: DataFrame, on: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
-    """A step that keeps the rows whose key is in a table with one row per key."""
-    return lambda rows: lookup(rows, table.select(*on), on, "left_semi")
+def matching(wanted: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """A step that keeps the rows whose integer ``key`` occurs in ``wanted``.
+
+    A few ids become a filter, which Parquet uses to skip row groups; more become a semi-join.
+    """
+    ids = wanted.select(key).dropna().distinct()
+    few = [str(row[key]) for row in ids.take(MAX_FILTER_IDS + 1)]
+    if len(few) <= MAX_FILTER_IDS:
+        return lambda rows: rows.where(f"{key} IN ({', '.join(few) or 'NULL'})")
+    ids = materialize(ids)
+    return lambda rows: lookup(rows, ids, [key], "left_semi")

@@ -8,11 +8,22 @@ from pitchlab.operators import matches, metrics, registers, reports
 from pitchlab.rules import CORRECTED
 from pitchlab.sources.tables import Tables
 
-MATCH_COLUMNS = (
-    "match_id record_no competition_id season gameweek status kickoff date_text match_date label"
-    " duration winner venue"
-).split()
-_TIME_COLUMNS = "match_id player_id team_id starter on_minute off_minute minutes".split()
+MATCH_COLUMNS = [
+    "match_id",
+    "record_no",
+    "competition_id",
+    "season",
+    "gameweek",
+    "status",
+    "kickoff",
+    "date_text",
+    "match_date",
+    "label",
+    "duration",
+    "winner",
+    "venue",
+]
+_TIMES = ["match_id", "player_id", "team_id", "starter", "on_minute", "off_minute", "minutes"]
 
 
 def event_flags(spark: SparkSession, data: str) -> DataFrame:
@@ -50,7 +61,8 @@ def match_store(spark: SparkSession, data: str) -> DataFrame:
 
 def squad_rows(spark: SparkSession, data: str) -> DataFrame:
     """The team sheets, one row per listed player."""
-    return matches.squad_rows(History(spark, data).matches).drop(*matches.MATCH_CONTEXT[1:])
+    rows = matches.squad_rows(History(spark, data).matches)
+    return rows.drop("competition_id", "season")
 
 
 def substitution_minutes(spark: SparkSession, data: str) -> DataFrame:
@@ -64,12 +76,12 @@ def substitution_minutes(spark: SparkSession, data: str) -> DataFrame:
 
 def time_on_pitch(spark: SparkSession, data: str) -> DataFrame:
     """How long each listed player was on the pitch."""
-    return History(spark, data).appearances.select(_TIME_COLUMNS)
+    return History(spark, data).appearances.select(_TIMES)
 
 
 def time_on_pitch_corrected(spark: SparkSession, data: str) -> DataFrame:
     """How long each listed player was on the pitch, under the corrected rules."""
-    return History(spark, data, CORRECTED).appearances.select(_TIME_COLUMNS)
+    return History(spark, data, CORRECTED).appearances.select(_TIMES)
 
 
 def match_incidents(spark: SparkSession, data: str) -> DataFrame:

@@ -14,7 +14,14 @@ from pitchlab.sources.tables import Tables
 def match_performance(spark: SparkSession, data: str) -> DataFrame:
     """Each squad member's metrics and minutes in a match, as one performance value."""
     return History(spark, data).performances.select(
-        *"match_id player_id team_id minutes played contribution".split(), *TALLIES, "performance"
+        "match_id",
+        "player_id",
+        "team_id",
+        "minutes",
+        "played",
+        "contribution",
+        *TALLIES,
+        "performance",
     )
 
 
@@ -42,8 +49,15 @@ def player_state(spark: SparkSession, data: str) -> DataFrame:
     """Every registered player's current rating, experience and last-match figures."""
     history = History(spark, data)
     return ratings.player_state(history.tables.players, history.profiles).select(
-        *"player_id matches_rated matches_played last_match_id team_id rating".split(),
-        *"pass_accuracy shot_effectiveness contribution".split(),
+        "player_id",
+        "matches_rated",
+        "matches_played",
+        "last_match_id",
+        "team_id",
+        "rating",
+        "pass_accuracy",
+        "shot_effectiveness",
+        "contribution",
         *TALLIES,
     )
 

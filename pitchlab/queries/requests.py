@@ -114,16 +114,33 @@ def _predictions(spark: SparkSession, data: str, rules: Rules) -> DataFrame:
 def predict_win(spark: SparkSession, data: str) -> DataFrame:
     """The winning chances of each two requested line-ups."""
     return _predictions(spark, data, CLASSIC).selectExpr(
-        *"request_id team1 team2 status rating1 rating2".split(),
+        "request_id",
+        "team1",
+        "team2",
+        "status",
+        "rating1",
+        "rating2",
         "coefficient1 AS coefficient",
-        *"strength1 strength2 chance1 chance2".split(),
+        "strength1",
+        "strength2",
+        "chance1",
+        "chance2",
     )
 
 
 def predict_win_corrected(spark: SparkSession, data: str) -> DataFrame:
     """The winning chances of each two requested line-ups, under the corrected rules."""
     return _predictions(spark, data, CORRECTED).select(
-        "request_id status rating1 rating2 core1 core2 strength1 strength2 chance1 chance2".split()
+        "request_id",
+        "status",
+        "rating1",
+        "rating2",
+        "core1",
+        "core2",
+        "strength1",
+        "strength2",
+        "chance1",
+        "chance2",
     )
 
 
@@ -142,7 +159,11 @@ def player_profile(spark: SparkSession, data: str) -> DataFrame:
 def player_profile_corrected(spark: SparkSession, data: str) -> DataFrame:
     """Each requested player's last-match figures and career totals, under the corrected rules."""
     return _profile_answers(spark, data, CORRECTED).select(
-        *"request_id status player_id name matches_played".split(),
+        "request_id",
+        "status",
+        "player_id",
+        "name",
+        "matches_played",
         *reports.PROFILE_FIGURES,
         "rating",
         "career_fouls",
@@ -151,6 +172,15 @@ def player_profile_corrected(spark: SparkSession, data: str) -> DataFrame:
     )
 
 
+def career_profile(spark: SparkSession, data: str) -> DataFrame:
+    """Each requested player's profile figures as career totals and running form."""
+    history = History(spark, data)
+    forms = ratings.current_form(ratings.career_form(materialize(history.metrics), history.matches))
+    return reports.career_profile(_parsed(spark, data), history.tables.players, forms).select(
+        "request_id", "status", "player_id", "name", "matches", *reports.PROFILE_FIGURES
+    )
+
+
 def match_report(spark: SparkSession, data: str) -> DataFrame:
     """The result, venue, scorers and carded players of each requested match."""
     history = History(spark, data)

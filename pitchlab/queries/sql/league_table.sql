@@ -1,6 +1,7 @@
 -- uses: decided_matches
 WITH results AS (
-    SELECT competition_id, season, unnest(teams_data) AS us, unnest(list_reverse(teams_data)) AS them
+    SELECT
+        competition_id, season, unnest(teams_data) AS us, unnest(list_reverse(teams_data)) AS them
     FROM decided_matches
 ), totals AS (
     SELECT

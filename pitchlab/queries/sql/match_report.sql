@@ -16,7 +16,8 @@ SELECT
     duration, t.name AS winner, venue, gameweek, goals, own_goals, yellow_cards, red_cards
 FROM read_requests r
 LEFT JOIN first_records m ON m.date_text = r.date AND m.label = r.label
-LEFT JOIN teams t ON t.team_id = if(m.winner SIMILAR TO '[0-9]+', try_cast(m.winner AS BIGINT), NULL)
+LEFT JOIN teams t
+    ON t.team_id = if(m.winner SIMILAR TO '[0-9]+', try_cast(m.winner AS BIGINT), NULL)
 LEFT JOIN lists USING (match_id)
 WHERE r.kind = 'match'
 QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY record_no) = 1

@@ -10,7 +10,8 @@ WITH ordered AS (
 ), folded AS (
     SELECT
         *,
-        list_reduce([0.5e0] || performances[:seq - 1], lambda rating, p: (p + rating) / 2) AS before,
+        list_reduce([0.5e0] || performances[:seq - 1], lambda rating, p: (p + rating) / 2)
+            AS before,
         (performance + before) / 2 AS rating
     FROM ordered
 )

@@ -2,11 +2,12 @@
 WITH typed AS (
     SELECT
         file_id, line_no,
-        try_cast(max(cell) FILTER (title = 'Id' AND cell SIMILAR TO '[0-9]+') AS BIGINT) AS player_id,
+        try_cast(max(cell) FILTER (title = 'Id' AND cell SIMILAR TO '[0-9]+') AS BIGINT)
+            AS player_id,
         max(cell) FILTER (title = 'name') AS name,
         max(cell) FILTER (title = 'role') AS role,
-        try_cast(max(cell) FILTER (title = 'birthDate' AND cell SIMILAR TO '\d{4}-\d\d-\d\d') AS DATE)
-            AS birth_date,
+        try_cast(max(cell) FILTER (title = 'birthDate' AND cell SIMILAR TO '\d{4}-\d\d-\d\d')
+            AS DATE) AS birth_date,
         max(cell) FILTER (title = 'birthArea') AS birth_area,
         max(cell) FILTER (title = 'foot') AS foot,
         try_cast(max(cell) FILTER (title = 'height' AND cell SIMILAR TO '[0-9]+') AS INT) AS height,

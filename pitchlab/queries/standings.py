@@ -13,7 +13,16 @@ def league_table(spark: SparkSession, data: str) -> DataFrame:
     history = History(spark, data)
     return standings.league_table(history.matches, history.tables.teams).select(
         *SEASON,
-        *"team_id team_name played won drawn lost goals_for goals_against points place".split(),
+        "team_id",
+        "team_name",
+        "played",
+        "won",
+        "drawn",
+        "lost",
+        "goals_for",
+        "goals_against",
+        "points",
+        "place",
     )
 
 
@@ -43,7 +52,15 @@ def player_season_totals(spark: SparkSession, data: str) -> DataFrame:
     history = History(spark, data)
     return standings.player_season_totals(history.appearances, history.counters).select(
         *SEASON,
-        *"player_id listed starts appearances minutes passes shots goals fouls".split(),
+        "player_id",
+        "listed",
+        "starts",
+        "appearances",
+        "minutes",
+        "passes",
+        "shots",
+        "goals",
+        "fouls",
         "pass_accuracy",
         "goals_per_90",
     )

@@ -28,9 +28,16 @@ def backfill_stores(spark: SparkSession, data: str) -> DataFrame:
     labelled = lookup(profiles, store.read(MATCHES).select("match_id", "label"), ["match_id"])
     partners = partner_summary(store.read(CHEMISTRY))
     return lookup(labelled, partners, ["player_id"], count_on=profiles).select(
-        *"player_id match_id label team_id minutes".split(),
+        "player_id",
+        "match_id",
+        "label",
+        "team_id",
+        "minutes",
         *RATIOS,
-        *"contribution performance rating mean_chemistry".split(),
+        "contribution",
+        "performance",
+        "rating",
+        "mean_chemistry",
     )
 
 
@@ -62,7 +69,14 @@ def profile_store(spark: SparkSession, data: str) -> DataFrame:
     location = scratch_path(spark, "profiles")
     monthly.save_profiles(History(spark, data).profiles, location)
     return monthly.load_profiles(spark, location).select(
-        *"player_id batch versions match_id team_id minutes contribution rating".split(),
+        "player_id",
+        "batch",
+        "versions",
+        "match_id",
+        "team_id",
+        "minutes",
+        "contribution",
+        "rating",
         "match_ids",
         "played",
     )

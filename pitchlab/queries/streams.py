@@ -24,8 +24,15 @@ def _feed(spark: SparkSession, data: str) -> list[DataFrame]:
 def ingest_feed(spark: SparkSession, data: str) -> DataFrame:
     """Each player's rating and chemistry after the live feed has been ingested."""
     return rated_players(replay(_feed(spark, data), ingest)).select(
-        *"player_id matches_rated matches_played last_match_id team_id contribution".split(),
-        *"rating partners mean_chemistry".split(),
+        "player_id",
+        "matches_rated",
+        "matches_played",
+        "last_match_id",
+        "team_id",
+        "contribution",
+        "rating",
+        "partners",
+        "mean_chemistry",
     )
 
 
@@ -115,7 +122,12 @@ def stream_match_reports(spark: SparkSession, data: str) -> DataFrame:
         lambda stream, sink: reports.stream_match_reports(stream, sink, *fixed),
     )
     return store.read(reports.MATCH_REPORTS).select(
-        *"request_id status match_id winner venue gameweek".split(),
+        "request_id",
+        "status",
+        "match_id",
+        "winner",
+        "venue",
+        "gameweek",
         *named(
             scorers="array_size(goals)",
             own_goal_scorers="array_size(own_goals)",

@@ -36,5 +36,7 @@ def read_request_files(spark: SparkSession, path: str) -> DataFrame:
     """One request per JSON file. Its id is a hash of its ``file``."""
     documents = spark.read.text(path, wholetext=True)
     return documents.selectExpr(
-        "xxhash64(_metadata.file_path) AS request_id", "value AS body", "_metadata.file_path AS file"
+        "xxhash64(_metadata.file_path) AS request_id",
+        "value AS body",
+        "_metadata.file_path AS file",
     )

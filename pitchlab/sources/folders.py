@@ -1,6 +1,8 @@
 """Small bookkeeping files on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -48,9 +50,22 @@ class Folder:
         if not self._files.rename(draft, self._path(name)):
             raise OSError(f"could not create {self._path(name).toString()}")
 
-    def make_temporary(self, prefix: str) -> str:
-        """Make a new subfolder that lasts until the application ends, and return its path."""
+    def _make_subfolder(self, prefix: str):
         subfolder = self._path(f"{prefix}-{uuid.uuid4().hex}")
         self._files.mkdirs(subfolder)
+        return subfolder
+
+    def subfolder_until_exit(self, prefix: str) -> str:
+        """Make a new subfolder that lasts until the application ends, and return its path."""
+        subfolder = self._make_subfolder(prefix)
         self._files.deleteOnExit(subfolder)
         return subfolder.toString()
+
+    @contextmanager
+    def temporary_subfolder(self, prefix: str) -> Iterator[str]:
+        """Make a new subfolder that lasts for a ``with`` block."""
+        subfolder = self._make_subfolder(prefix)
+        try:
+            yield subfolder.toString()
+        finally:
+            self._files.delete(subfolder, True)

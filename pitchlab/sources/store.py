@@ -23,6 +23,8 @@ from pitchlab.sources.folders import Folder
 # Beyond this many folders, all of a table's folders but the first are folded into one.
 MAX_FOLDERS = 24
 
+Narrowing = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Table:
@@ -44,17 +46,20 @@ class Version:
     folders: dict[str, list[str]] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
 
-    def read(self, table: Table, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    def read(self, table: Table, only: Narrowing | None = None) -> DataFrame:
         """The table's rows.
 
         Args:
             only: Narrows the rows by key columns, before replaced rows are weeded out.
         """
-        return self._read(table, self.folders.get(table.name, []), only)
-
-    def _read(
-        self, table: Table, folders: list[str], only: Callable[[DataFrame], DataFrame] | None = None
-    ) -> DataFrame:
+        folders = self.folders.get(table.name, [])
+        if only or not table.key or len(folders) < 2:
+            return self._read(table, folders, only)
+        # The first folder is by far the largest, so it is filtered instead of ranked.
+        first, later = self._read(table, folders[:1]), self._read(table, folders[1:])
+        return first.join(later, list(table.key), "left_anti").select(later.columns).union(later)
+
+    def _read(self, table: Table, folders: list[str], only: Narrowing | None = None) -> DataFrame:
         if not folders:
             return self.spark.createDataFrame([], table.schema).limit(0)
         paths = [f"{self.location}/{table.name}/{folder}" for folder in folders]

@@ -74,7 +74,7 @@ def _attach_matches(draft: Draft, lines: DataFrame) -> None:
     # A match arrives only once, so its waiting events are released only once.
     released = lookup(draft.read(WAITING_EVENTS), arrived, ["match_id"], "inner")
     events = parse_events(routed).where("match_id IS NOT NULL")
-    known = draft.read(KNOWN_MATCHES, matching(events.select("match_id").distinct(), ["match_id"]))
+    known = draft.read(KNOWN_MATCHES, matching(events, "match_id"))
     ready = lookup(events, known, ["match_id"], "inner").select(*released.columns)
     flags = named(waited="record_no > line_id", in_squad="array_contains(squad, player_id) IS TRUE")
     draft.write(EVENTS_WITH_MATCH, released.unionByName(ready).select("*", *flags))

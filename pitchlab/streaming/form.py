@@ -34,8 +34,8 @@ def stream_career_form(
     kickoffs = materialize(matches.select(*MATCH_ORDER))
 
     def revise(draft: Draft, changed_metrics: DataFrame) -> None:
-        players = draft.write(LIVE_METRICS, changed_metrics).select("player_id").distinct()
-        careers = materialize(draft.read(LIVE_METRICS, matching(players, ["player_id"])))
+        same_players = matching(draft.write(LIVE_METRICS, changed_metrics), "player_id")
+        careers = materialize(draft.read(LIVE_METRICS, same_players))
         draft.write(CURRENT_FORM, current_form(career_form(careers, kickoffs)))
 
     return sink.start(player_match_metrics(player_match_counters(events, rules)), revise)

@@ -52,7 +52,9 @@ def _with_line_ids(lines: DataFrame, last_id: int) -> DataFrame:
         take_census(lines, ["feed_id"]),
         lambda rows, timeline: timeline.numbered(rows, ["sent_at", "origin", "row"]),
     )
-    return materialize(numbered.selectExpr(f"seq + {last_id} line_id", "feed_id", "sent_at", "line"))
+    return materialize(
+        numbered.selectExpr(f"seq + {last_id} AS line_id", "feed_id", "sent_at", "line")
+    )
 
 
 def ingest(lines: DataFrame, sink: Sink, rules: Rules | None = None) -> StreamingQuery:

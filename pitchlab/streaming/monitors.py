@@ -33,10 +33,8 @@ SLOTS = Table("burst_slots", f"{BURSTS.schema}, slot timestamp_ntz", key=("match
 
 def _slot_start(minutes: int) -> Column:
     """The start of the part of the hour that holds ``sent_at``, in any session time zone."""
-    minute = f"minute(sent_at) - minute(sent_at) % {minutes}"
-    return F.expr(
-        f"make_timestamp_ntz(year(sent_at), month(sent_at), day(sent_at), hour(sent_at), {minute}, 0)"
-    )
+    hour = "year(sent_at), month(sent_at), day(sent_at), hour(sent_at)"
+    return F.expr(f"make_timestamp_ntz({hour}, minute(sent_at) - minute(sent_at) % {minutes}, 0)")
 
 
 def stream_feed_health(lines: DataFrame, sink: Sink) -> StreamingQuery:
@@ -77,8 +75,8 @@ def _merge_slots(slots: DataFrame) -> DataFrame:
 
 
 def _revise_bursts(draft: Draft, changed_slots: DataFrame) -> None:
-    matches = draft.write(SLOTS, changed_slots).select("match_id").distinct()
-    draft.write(BURSTS, _merge_slots(draft.read(SLOTS, matching(matches, ["match_id"]))))
+    same_matches = matching(draft.write(SLOTS, changed_slots), "match_id")
+    draft.write(BURSTS, _merge_slots(draft.read(SLOTS, same_matches)))
 
 
 def stream_match_bursts(lines: DataFrame, sink: Sink, rules: Rules = CLASSIC) -> StreamingQuery:

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from pitchlab.plans.scratch import scratch_scope
 from pitchlab.sources.store import Draft, Store, Table
 
 BATCH_SECONDS = 5
@@ -38,7 +39,7 @@ class Sink:
                 # Spark saves a batch's streaming state only while its rows are read.
                 batch.write.format("noop").mode("append").save()
                 return
-            with self.store.update() as draft:
+            with scratch_scope(self.store.spark), self.store.update() as draft:
                 apply(draft, batch)
                 draft.notes[note] = batch_id
 

@@ -1,4 +1,4 @@
-"""Small, made-up rows in the shape of the input tables."""
+"""Small, made-up rows in the shape of the input tables, and a session to strain them with."""
 
 import json
 from datetime import datetime, timedelta
@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pitchlab import schemas
+from pitchlab.plans.skew import HOT_ROWS_SETTING
 
 SCHEMAS = {
     "match_events": schemas.MATCH_EVENTS,
@@ -25,6 +26,21 @@ FEED_START = datetime(2024, 3, 10, 1, 30)
 DUEL, FOUL, FREE_KICK, PASS, SHOT = 1, 2, 3, 8, 10
 
 
+def strained_session(spark: SparkSession) -> SparkSession:
+    """A session that treats tiny tables as a cluster treats huge ones, and has summer time."""
+    session = spark.newSession()
+    for setting, value in {
+        HOT_ROWS_SETTING: "40",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.files.openCostInBytes": "0",
+        "spark.sql.files.minPartitionNum": "1",
+        "spark.sql.shuffle.partitions": "3",
+        "spark.sql.session.timeZone": "America/New_York",
+    }.items():
+        session.conf.set(setting, value)
+    return session
+
+
 def _arrow(rows: list[dict], schema: str) -> pa.Table:
     return pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(schema)))
 

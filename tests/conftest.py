@@ -7,22 +7,12 @@ import pytest
 from pyspark.sql import SparkSession
 
 from pitchlab.plans.scratch import SHARED_FOLDER_SETTING
-from pitchlab.plans.skew import HOT_ROWS_SETTING
 from pitchlab.queries.catalog import QUERIES
 from pitchlab.session import get_session
+from tests.builders import strained_session
 from tests.compare import expected, rows_of
 from tests.odd_league import write_odd_league
 
-# Treats tiny tables the way a cluster treats huge ones, in a time zone with summer time.
-STRAINED = {
-    HOT_ROWS_SETTING: "40",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.files.openCostInBytes": "0",
-    "spark.sql.files.minPartitionNum": "1",
-    "spark.sql.shuffle.partitions": "3",
-    "spark.sql.session.timeZone": "America/New_York",
-}
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -30,6 +20,7 @@ def spark(tmp_path_factory) -> SparkSession:
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.crossJoin.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g",
@@ -43,10 +34,7 @@ def spark(tmp_path_factory) -> SparkSession:
 @pytest.fixture(scope="session")
 def strained(spark) -> SparkSession:
     """A session that never broadcasts and takes a few dozen rows for a hot key."""
-    session = spark.newSession()
-    for setting, value in STRAINED.items():
-        session.conf.set(setting, value)
-    return session
+    return strained_session(spark)
 
 
 @pytest.fixture(scope="session")

@@ -159,7 +159,9 @@ def _players(rng: random.Random) -> list[dict]:
         return rng.choice([day] * 5 + ["1996-02-29"])
 
     squads = [*CLUBS.values(), NEWCOMERS]
-    people = [player(id_, ROLES[n], birth_date=born()) for ids in squads for n, id_ in enumerate(ids)]
+    people = [
+        player(id_, ROLES[n], birth_date=born()) for ids in squads for n, id_ in enumerate(ids)
+    ]
     odd_days = [None, "", "1999-02-30", "11/01/1999", "1999-1-1", "2031-01-01"]
     people += [
         player(id_, rng.choice([*ROLES, "md", None]), birth_date=rng.choice([born(), *odd_days]))
@@ -179,7 +181,7 @@ def _requests(rng: random.Random, records: list[dict]) -> list[dict]:
     bodies = [win_request(eleven(), eleven(), rng.choice(dates)) for _ in range(60)]
     side = CLUBS[1]
     bodies += [win_request(side[:11], CLUBS[2][:11])] * 45
-    odd_sides = side[:10], side[:12], side[:10] + [100], side[:10] + [424242], side[:10] + [1001], []
+    odd_sides = [[], side[:10], side[:12], *(side[:10] + [last] for last in (100, 424242, 1001))]
     bodies += [win_request(side[:11], odd) for odd in odd_sides]
     bodies += [{"req_type": 1}, {"req_type": 1, "team1": 4, "team2": {"x": None, "y": 5}}]
     names = [f"Player {id_}" for id_ in [*side, *CROWD[:9], 4242]] + ["Same"] * 45 + [None]
@@ -195,9 +197,11 @@ def _register_lines(rng: random.Random) -> list[dict]:
         f"{rng.choice([100, 101, 9000, 9001])},{rng.choice(['Ann', 'Bo', ''])},,1990-01-0{n % 3},7"
         for n in range(60)
     ]
+    header = "Id,name,role,birthDate,shirt"
+    uneven = ['"Doe, ""J""",1.8,102,2001-02-03,x', " A ,9999999999"]
     files = [
-        ("players", ["Id,name,role,birthDate,shirt", *changes, "", None, "Id,name,role,birthDate,shirt"]),
-        ("players", ["name,height,Id,birthDate", '"Doe, ""J""",1.8,102,2001-02-03,x', " A ,9999999999"]),
+        ("players", [header, *changes, "", None, header]),
+        ("players", ["name,height,Id,birthDate", *uneven]),
         ("players", [None, "1,No Header"]),
         ("players", ["Id,name,birthDate", "103,Player 103,2001-2-3", f"{2**63},Big,2001-02-03"]),
         ("teams", ["name,Id", "New,77", '"A, B & C",1', ",2", "Twice,77", "Bad,x"]),

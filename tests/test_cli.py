@@ -6,8 +6,12 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from pitchlab.cli import main
+from pitchlab.jobs.monthly import load_chemistry
+from pitchlab.sources.store import Store
 from pitchlab.sources.tables import Tables
-from tests.builders import event, listed, record, team, win_request, write_tables
+from pitchlab.streaming.monitors import FEED_HEALTH
+from tests.builders import event, feed, frame, listed, record, team, win_request, write_tables
+from tests.compare import assert_same, expected
 
 ROLES = ["GK", "DF", "DF", "DF", "MD", "MD", "FW", "FW", "FW", "FW", "FW"]
 
@@ -90,7 +94,7 @@ def test_updated_registers_can_be_merged_again_without_a_change(spark, data_root
 def test_a_split_feed_keeps_every_line_and_is_never_overwritten(spark, data_root, tmp_path):
     data, output = f"{data_root}/sf0.001", tmp_path / "routed"
     run("split-feed", data=data, output=output)
-    assert {path.name for path in output.glob("kind=*")} == {"kind=match", "kind=event", "kind=reject"}
+    assert all((output / f"kind={kind}").is_dir() for kind in ("match", "event", "reject"))
     lines = Tables(spark, data).feed_lines
     assert lines.exceptAll(spark.read.parquet(str(output)).select(*lines.columns)).isEmpty()
     with pytest.raises(AnalysisException, match="already exists"):
@@ -100,3 +104,28 @@ def test_a_split_feed_keeps_every_line_and_is_never_overwritten(spark, data_root
 def test_a_query_is_written_as_parquet(spark, data_root, tmp_path):
     run("query match_store", data=f"{data_root}/sf0.001", output=tmp_path / "matches")
     assert not spark.read.parquet(str(tmp_path / "matches")).isEmpty()
+
+
+def test_a_live_view_is_kept_from_the_command_line(spark, tmp_path):
+    frame(spark, "feed_lines", feed([event(1, 0), "", event(1, 2)])).write.save(f"{tmp_path}/feed")
+    folders = {name: tmp_path / name for name in ("feed", "store", "checkpoint")}
+    run("watch health --once", **folders)
+    health = Store(spark, str(folders["store"])).read(FEED_HEALTH)
+    assert health.select("line_count", "rejects", "unidentified").collect() == [(3, 1, 1)]
+
+
+def test_an_exported_history_can_be_merged_and_snapshotted(spark, tmp_path):
+    events = [event(1, 1, event_no=1), event(40, 1, event_no=2), event(1, 2, event_no=3)]
+    records = [record(match_id, team(1, [1, 2])) for match_id in (1, 40)]
+    data = write_tables(tmp_path / "data", match_events=events, match_records=records)
+    run("export-feeds", data=data, output=tmp_path / "feeds")
+    exported = sorted(json_lines(tmp_path / "feeds" / "feed_id=1"), key=lambda row: row["position"])
+    assert [row["kind"] for row in exported] == ["match", "event"] * 3
+
+    received = write_tables(tmp_path / "received", feed_lines=feed([r["line"] for r in exported]))
+    run("merge", data=received, store=tmp_path / "store")
+    run("snapshot", store=tmp_path / "store", output=tmp_path / "monthly")
+    months = sorted(path.name for path in tmp_path.glob("monthly/profiles/*/batch=*"))
+    assert months == ["batch=2023-08", "batch=2023-09"]
+    saved = load_chemistry(spark, f"{tmp_path}/monthly/chemistry")
+    assert_same(saved, expected(data, "chemistry_store"))

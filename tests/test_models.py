@@ -45,7 +45,8 @@ def test_the_age_line_is_flat_for_one_age_and_absent_without_training_rows(spark
 def states(spark, ratings):
     schema = f"matches_played bigint, {PROFILES.schema}"
     blank = dict.fromkeys(["matches_played", *METRICS], 0)
-    return frame(spark, schema, [blank | {"player_id": n, "rating": r} for n, r in enumerate(ratings)])
+    rows = [blank | {"player_id": n, "rating": rating} for n, rating in enumerate(ratings)]
+    return frame(spark, schema, rows)
 
 
 @pytest.mark.parametrize(
@@ -104,7 +105,8 @@ def test_chances_of_two_established_sides(spark, sides, rules, first, swapped):
     ]
     rated = rate_sides(sides, AgeLine(0.0, 1.0)).drop("rating")
     rated = rated.selectExpr("*", "if(members[0].player_id = 0, 0.6D, 0.4D) AS rating")
-    profiles, chemistry = frame(spark, PROFILES.schema, played), frame(spark, CHEMISTRY.schema, pairs)
+    profiles = frame(spark, PROFILES.schema, played)
+    chemistry = frame(spark, CHEMISTRY.schema, pairs)
     answers = team_strength(rated, chemistry_terms(rated, profiles, chemistry, rules), rules)
     found = by_key(rows_of(answers), "request_id")
     for request_id, wanted in (1, first), (2, swapped):

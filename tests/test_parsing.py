@@ -1,5 +1,7 @@
 """Feed lines and requests. All broken JSON here is made up for the tests."""
 
+import json
+
 from pitchlab.operators.feed import EVENT_FIELDS, parse_events, parse_matches, route_feed
 from pitchlab.operators.matches import match_store
 from pitchlab.operators.requests import read_requests, request_squads
@@ -56,12 +58,14 @@ def test_one_bad_field_never_spoils_the_others(spark):
 def test_the_first_line_of_a_match_gives_the_same_row_as_its_record(spark):
     first = record(1, team(2, [1], [2], [(2, 1, 60)], "away", 3), team(1, [3]), winner="2")
     lines = [first, first | {"label": "Amended"}, '{"status": "maintenance"}']
-    assert_same(parse_matches(routed(spark, lines)), match_store(frame(spark, "match_records", [first])))
+    recorded = match_store(frame(spark, "match_records", [first]))
+    assert_same(parse_matches(routed(spark, lines)), recorded)
 
 
 def test_a_mistyped_list_leaves_the_rest_of_a_team_sheet(spark):
-    formation = '{"substitutions": "null", "lineup": [{"playerId": 5, "goals": 1}]}'
-    line = f'{{"status": 1, "wyId": 9, "winner": 4, "teamsData": {{"4": {{"formation": {formation}}}}}}}'
+    formation = {"substitutions": "null", "lineup": [{"playerId": 5, "goals": 1}]}
+    teams = {"4": {"formation": formation}}
+    line = json.dumps({"status": 1, "wyId": 9, "winner": 4, "teamsData": teams})
     match = parse_matches(routed(spark, [line])).first()
     assert match["winner"] == "4"
     assert match["teams_data"][0]["formation"]["lineup"][0][:2] == (5, "1")
@@ -89,7 +93,8 @@ def test_requests_are_told_apart(spark):
 
 def test_namesakes_and_repeated_keys_never_multiply_slots(spark):
     body = '{"req_type": 1, "team1": {"name": "A", "x": "Jo", "x": "Jo", "y": "jo", "z": null}}'
-    players = frame(spark, "players", [player(9, name="Jo"), player(4, name="Jo"), player(1, name=None)])
+    names = {9: "Jo", 4: "Jo", 1: None}
+    players = frame(spark, "players", [player(id_, name=name) for id_, name in names.items()])
     slots = request_squads(read_requests(frame(spark, "requests", requests([body]))), players)
     found = slots.where("side = 1").orderBy("slot").select("slot", "player_id").collect()
     assert found == [("x", 4), ("y", None), ("z", None)]

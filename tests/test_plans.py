@@ -3,16 +3,18 @@
 import random
 from collections import Counter
 from itertools import accumulate
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from pitchlab.plans.groups import first_per_key, rows_below
-from pitchlab.plans.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder
-from pitchlab.plans.skew import lookup, take_census
+from pitchlab.plans.scratch import SHARED_FOLDER_SETTING, materialize, scratch_scope, shared_folder
+from pitchlab.plans.skew import MAX_FILTER_IDS, lookup, matching, take_census
 from pitchlab.plans.timelines import CHUNK, SPAN, along_timelines, highest, latest, total
-from tests.builders import frame
+from tests.builders import frame, strained_session
 from tests.compare import assert_same, by_key, plan_of, rows_of
 
 
@@ -63,17 +65,17 @@ def test_halving_means_equal_the_recurrence_however_long_the_history(session, le
 
 
 def test_copies_of_one_row_are_numbered_in_several_tasks(strained):
-    copies = strained.range(0, 6000, 1, 12).selectExpr("1 AS key", "7 AS n")
+    copies = strained.range(0, 6000, 1, 1).selectExpr("1 AS key", "7 AS n")
     numbered = along_timelines(
         copies, take_census(copies, ["key"]), lambda part, line: line.numbered(part, ["n"])
     )
     assert sorted(row["seq"] for row in rows_of(numbered)) == list(range(1, 6001))
     ranges = strained.read.parquet(*numbered.inputFiles()).groupBy("_range").count()
-    assert max(row["count"] for row in ranges.collect()) <= 3000
+    assert max(row["count"] for row in ranges.collect()) <= 1000
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
-def test_a_salted_lookup_equals_a_join_and_spreads_the_hot_keys(strained, how):
+def test_a_salted_lookup_equals_a_plain_join(strained, how):
     key = "CASE WHEN id % 10 < 4 THEN 1 WHEN id % 10 < 8 THEN NULL ELSE id % 700 END AS key"
     rows = strained.range(0, 6000, 1, 24).selectExpr("id", key)
     table = strained.range(400).selectExpr("id AS key", "-id AS value")
@@ -82,14 +84,11 @@ def test_a_salted_lookup_equals_a_join_and_spreads_the_hot_keys(strained, how):
     assert_same(found, rows.join(table, "key", how))
 
 
-def test_a_hot_key_does_not_land_in_one_task(strained):
-    session = strained.newSession()
-    for setting, value in strained.conf.getAll.items():
-        if session.conf.isModifiable(setting) or setting.startswith("spark.pitchlab"):
-            session.conf.set(setting, value)
+def test_a_hot_key_does_not_land_in_one_task(spark):
+    session = strained_session(spark)
     session.conf.set("spark.sql.adaptive.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", "16")
-    rows = session.range(0, 6400, 1, 16).selectExpr("id", "1L AS key")
+    rows = session.range(0, 6400, 1, 1).selectExpr("id", "1L AS key")
     table = session.range(9).selectExpr("id AS key", "-id AS value")
     assert largest_task_share(lookup(rows, table, ["key"])) <= 0.25
 
@@ -101,6 +100,14 @@ def test_only_a_table_within_the_threshold_is_broadcast(spark):
         assert ("Broadcast" in plan_of(lookup(rows, table, ["key"]))) == is_broadcast
 
 
+@pytest.mark.parametrize("ids", [0, 3, MAX_FILTER_IDS + 1])
+def test_matching_keeps_the_wanted_keys_however_many(session, ids):
+    stored = materialize(session.range(-5, 2000))
+    kept = matching(session.range(2 * ids).selectExpr("id div 2 - 1 AS id"), "id")(stored)
+    assert sorted(row["id"] for row in kept.collect()) == list(range(-1, ids - 1))
+    assert ("PushedFilters: [In(id" in plan_of(kept)) == (ids == 3)
+
+
 def test_the_first_row_per_key_is_chosen_before_the_shuffle(spark):
     firsts = first_per_key(spark.range(100).selectExpr("id % 3 AS key", "id"), ["key"], ["id"])
     below_shuffle = plan_of(firsts).split("Exchange")[1]
@@ -119,6 +126,15 @@ def test_tables_are_materialized_in_the_shared_folder(spark):
     assert files and all(spark.conf.get(SHARED_FOLDER_SETTING) in path for path in files)
 
 
+def test_a_scope_removes_only_the_tables_made_inside_it(spark):
+    outside = materialize(spark.range(5))
+    with scratch_scope(spark):
+        inside = Path(urlparse(materialize(outside).inputFiles()[0]).path)
+        assert inside.exists()
+    assert not inside.exists()
+    assert materialize(outside).count() == 5
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):

@@ -61,14 +61,16 @@ def test_similar_players_are_exact_among_clumps_copies_and_outliers(spark):
         spread = rng.choice([0, 1e-7, 0.01, 0.3, 0.3])
         return [0.3 + rng.uniform(-spread, spread) for _ in RATIOS]
 
-    people = [(n, rng.choice(["MD", "MD", "GK"]), rng.choice([2, 5, 9]), form()) for n in range(900)]
+    roles = ["MD", "MD", "GK"]
+    people = [(n, rng.choice(roles), rng.choice([2, 5, 9]), form()) for n in range(900)]
     people += [(900, "MD", 1, [1.0, 0.0, 2.0, 1.0]), (901, "MD", 0, form()), (902, None, 1, form())]
     people += [(903, "FW", 4, form()), (904, "FW", 5, form()), (905, "DF", 1, form())]
     schema = f"player_id bigint, role string, matches_played int, {' double, '.join(RATIOS)} double"
     table = frame(spark, schema, [(*person[:3], *person[3]) for person in people])
     wanted = []
     for id_, role, _, vector in (p for p in people if 0 < p[2] < 5 and p[1]):
-        nearest = sorted((math.dist(vector, p[3]), p[0]) for p in people if p[1] == role and p[2] > 4)
+        candidates = (p for p in people if p[1] == role and p[2] >= 5)
+        nearest = sorted((math.dist(vector, p[3]), p[0]) for p in candidates)
         wanted += [
             {"player_id": id_, "place": place, "role": role, "similar_id": other, "distance": gap}
             for place, (gap, other) in enumerate(nearest[:5], 1)

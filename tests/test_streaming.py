@@ -40,7 +40,8 @@ def parts(spark, *cuts):
 def history(spark, tmp_path_factory):
     events = [item for item in FEED if "event_no" in item]
     records = [OLD, MIDDLE, NEW, STRANGERS]
-    return write_tables(tmp_path_factory.mktemp("history"), match_events=events, match_records=records)
+    folder = tmp_path_factory.mktemp("history")
+    return write_tables(folder, match_events=events, match_records=records)
 
 
 @pytest.fixture(scope="module")
@@ -106,7 +107,8 @@ def test_a_timed_stream_reads_text_files_in_order_of_arrival(spark, backfilled,
     store = Store(spark, str(location))
     assert_same_league(store, backfilled)
 
-    ingest_feed(spark, str(landing), str(location), str(checkpoint), "text", None).awaitTermination()
+    restarted = ingest_feed(spark, str(landing), str(location), str(checkpoint), "text", None)
+    restarted.awaitTermination()
     assert Store(spark, str(location)).current == store.current
 
 
