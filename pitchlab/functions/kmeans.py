@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 # Ships this module with the tasks, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Far more than a few dozen points need; it only rules out an endless loop.
+MAX_ITERATIONS = 1_000
+
 
 def _distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.square(points[:, :, None] - centres[:, None]).sum(axis=3)
@@ -37,7 +40,9 @@ def _fit(points: np.ndarray, present: np.ndarray, k: int, seed: int) -> np.ndarr
     """Lloyd's iterations until no point moves, for sets with more than k different points."""
     labels = _distances(points, _seed_centres(points, present, k, seed)).argmin(axis=2)
     active = np.arange(len(points))
-    while len(active):
+    for _ in range(MAX_ITERATIONS):
+        if not len(active):
+            break
         own, own_points, own_present = labels[active], points[active], present[active]
         member = (own[:, :, None] == np.arange(k)) & own_present[:, :, None]
         sizes = member.sum(axis=1)

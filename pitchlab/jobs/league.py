@@ -10,13 +10,14 @@ from pitchlab.functions.events import COUNTERS as COUNTER_NAMES
 from pitchlab.history import History
 from pitchlab.operators.chemistry import (
     PAIR,
+    apply_corrections,
     chemistry_corrections,
-    corrected_chemistry,
     pair_chemistry,
 )
 from pitchlab.operators.feed import parse_events, parse_matches, route_feed
 from pitchlab.operators.matches import time_on_pitch
 from pitchlab.operators.metrics import (
+    METRICS,
     PLAYER_MATCH,
     player_match_counters,
     player_match_metrics,
@@ -91,9 +92,10 @@ def _revised_profiles(draft: Draft, players: DataFrame, rules: Rules) -> DataFra
     """Rate some players again over their whole history, and return the rows that differ."""
     theirs = matching(players, "player_id")
     counters = sum_counters(draft.read(COUNTERS, theirs), PLAYER_MATCH)
-    stored = draft.read(PROFILES, theirs)
     rated = _rate(draft.read(APPEARANCES, theirs), counters, rules)
-    return rated.select(*stored.columns).subtract(stored)
+    # An appearance never changes, so these columns settle the rest of a profile.
+    deciding = [*PLAYER_MATCH, "seq", "previous_rating", *METRICS]
+    return rated.join(draft.read(PROFILES, theirs), deciding, "left_anti")
 
 
 def _revised_chemistry(before: Version, revised: DataFrame, rules: Rules) -> DataFrame:
@@ -101,7 +103,7 @@ def _revised_chemistry(before: Version, revised: DataFrame, rules: Rules) -> Dat
     same_matches = before.read(PROFILES, matching(revised, "match_id"))
     paired = same_matches.unionByName(revised).selectExpr("player_id AS player_a")
     stored = before.read(CHEMISTRY, matching(paired, "player_a"))
-    return corrected_chemistry(chemistry_corrections(same_matches, revised, rules), stored)
+    return apply_corrections(chemistry_corrections(same_matches, revised, rules), stored)
 
 
 def _add(draft: Draft, matches: DataFrame, events: DataFrame, rules: Rules) -> None:

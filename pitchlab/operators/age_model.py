@@ -51,12 +51,16 @@ def split_ratings(points: DataFrame) -> DataFrame:
     return points.withColumn("training", F.expr(f"{tenth} < {TRAINING_TENTHS}"))
 
 
-def _line(rating: str) -> list[Column]:
-    """Aggregates for the line through the rows where ``rating`` is set; flat if age is constant."""
-    mean = f"avg({rating})"
+def _line(rows: str = "true") -> list[Column]:
+    """Aggregates for the line through some rows; it is flat if their age never varies.
+
+    The extremes decide that, since a merged variance of equal ages is not always exactly 0.
+    """
+    only = f"FILTER (WHERE {rows})"
+    one_age = f"min(age) {only} = max(age) {only}"
     return named(
-        slope=f"coalesce(regr_slope({rating}, age), if({mean} IS NULL, NULL, 0D))",
-        intercept=f"coalesce(regr_intercept({rating}, age), {mean})",
+        slope=f"if({one_age}, 0D, regr_slope(rating, age) {only})",
+        intercept=f"if({one_age}, avg(rating) {only}, regr_intercept(rating, age) {only})",
     )
 
 
@@ -64,7 +68,7 @@ def fit_age_model(points: DataFrame) -> DataFrame:
     """One row: the sizes of both splits of ``rating_by_age`` and the training rows' line."""
     return split_ratings(points).agg(
         *named(**{f"{name}_rows": f"count_if({rows})" for name, rows in SPLITS.items()}),
-        *_line("if(training, rating, NULL)"),
+        *_line("training"),
     )
 
 
@@ -100,7 +104,7 @@ def age_lines_by_role(points: DataFrame) -> DataFrame:
     """A separate line for each competition and role, on all rows."""
     return points.groupBy("competition_id", "role").agg(
         *named(row_count="count(*)", player_count="count(DISTINCT player_id)"),
-        *_line("rating"),
+        *_line(),
         *named(youngest="min(age)", oldest="max(age)"),
     )
 

@@ -157,7 +157,7 @@ def chemistry_corrections(stored: DataFrame, revised: DataFrame, rules: Rules) -
     )
 
 
-def corrected_chemistry(corrections: DataFrame, chemistry: DataFrame) -> DataFrame:
+def apply_corrections(corrections: DataFrame, chemistry: DataFrame) -> DataFrame:
     """The new ``pair_chemistry`` rows of the pairs in ``chemistry_corrections``."""
     return corrections.join(chemistry, PAIR, "left").select(
         *PAIR,

@@ -6,7 +6,12 @@ import pytest
 
 from pitchlab import CLASSIC, CORRECTED
 from pitchlab.jobs.league import CHEMISTRY, PROFILES
-from pitchlab.operators.age_model import AgeLine, evaluate_age_model, train_age_line
+from pitchlab.operators.age_model import (
+    AgeLine,
+    age_lines_by_role,
+    evaluate_age_model,
+    train_age_line,
+)
 from pitchlab.operators.clustering import cluster_players, cluster_quality
 from pitchlab.operators.metrics import METRICS
 from pitchlab.operators.prediction import chemistry_terms, rate_sides, team_strength
@@ -42,6 +47,15 @@ def test_the_age_line_is_flat_for_one_age_and_absent_without_training_rows(spark
     ]
 
 
+@pytest.mark.parametrize("rows_per_task", [5, 11, 49])
+def test_a_constant_age_stays_constant_when_partial_fits_are_merged(spark, rows_per_task):
+    points = spark.range(0, 3 * 60 * rows_per_task, 1, 3).selectExpr(
+        "0L AS player_id", "id % 60 AS competition_id", "'MD' AS role", "sqrt(id) AS rating"
+    )
+    lines = age_lines_by_role(points.selectExpr("*", "int(competition_id) AS age"))
+    assert {row["slope"] for row in lines.collect()} == {0}
+
+
 def states(spark, ratings):
     schema = f"matches_played bigint, {PROFILES.schema}"
     blank = dict.fromkeys(["matches_played", *METRICS], 0)
