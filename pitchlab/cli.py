@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 from pitchlab.jobs import answers, feeds, league, monthly, registers
 from pitchlab.operators.matches import match_store
-from pitchlab.queries.catalog import QUERIES
+from pitchlab.queries.catalog import QUERIES, summary
 from pitchlab.rules import PRESETS
 from pitchlab.session import get_session
 from pitchlab.sources.files import read_players_csv, read_request_files, read_teams_csv
@@ -156,7 +156,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=QUERIES, metavar="name", help="one of those listed below")
     query.add_argument("--output", help=_LOCATIONS["output"])
     query.formatter_class = argparse.RawDescriptionHelpFormatter
-    query.epilog = "\n".join(f"{name:30}{run.__doc__}" for name, run in sorted(QUERIES.items()))
+    query.epilog = "\n".join(f"{name:30}{summary(name)}" for name in sorted(QUERIES))
     return parser
 
 

@@ -14,6 +14,8 @@ from pitchlab.plans.scratch import materialize
 from pitchlab.plans.skew import lookup
 from pitchlab.rules import CLASSIC, Rules
 
+_MATCH_KEY = ["date", "label"]
+
 GOAL_KINDS = ("goals", "own_goals")
 CARD_KINDS = ("yellow_cards", "red_cards")
 REPORT_FIELDS = ("date", "duration", "winner", "venue", "gameweek", *GOAL_KINDS, *CARD_KINDS)
@@ -86,27 +88,17 @@ def match_incidents(matches: DataFrame, players: DataFrame, teams: DataFrame) ->
     )
 
 
-def find_matches(asked: DataFrame, matches: DataFrame) -> DataFrame:
-    """The first delivered match for each ``date`` and ``label`` that is asked for."""
-    key = ["date", "label"]
-    candidates = matches.withColumnRenamed("date_text", "date").join(
-        asked.select(*key).distinct(), key, "left_semi"
-    )
-    return first_per_key(candidates, key, ["record_no", "match_id"])
-
-
-def match_report(
-    requests: DataFrame, matches: DataFrame, players: DataFrame, teams: DataFrame
-) -> DataFrame:
-    """Answer each match request with the result, the venue and the incidents in sheet order.
+def find_matches(matches: DataFrame, asked: DataFrame | None = None) -> DataFrame:
+    """The first delivered match of each ``date`` and ``label``, or of those ``asked`` for only."""
+    candidates = matches.withColumnRenamed("date_text", "date").dropna(subset=_MATCH_KEY)
+    if asked is not None:
+        candidates = candidates.join(asked.select(_MATCH_KEY).distinct(), _MATCH_KEY, "left_semi")
+    return first_per_key(candidates, _MATCH_KEY, ["record_no", "match_id"])
 
-    Only matches that are asked for get a report, and each gets it once.
 
-    Args:
-        requests: The result of ``read_requests``.
-    """
-    asked = materialize(requests.where("kind = 'match'").select("request_id", "date", "label"))
-    found = materialize(find_matches(asked, matches))
+def build_reports(found: DataFrame, players: DataFrame, teams: DataFrame) -> DataFrame:
+    """The result, the venue and the incidents in sheet order, for each of ``find_matches``."""
+    found = materialize(found)
     incident = "struct(position, kind, struct(name, team, number_of_goals) AS who)"
     incidents = (
         match_incidents(found, players, teams)
@@ -117,12 +109,11 @@ def match_report(
     def listed(kind: str) -> str:
         return f"filter(coalesce(incidents, array()), incident -> incident.kind = '{kind}').who"
 
-    reports = (
-        with_team_name(found.withColumn("team_id", to_number("winner")), teams)
+    return (
+        with_team_name(found.withColumn("team_id", to_number("winner")).drop("teams_data"), teams)
         .join(incidents, "match_id", "left")
         .select(
-            "date",
-            "label",
+            *_MATCH_KEY,
             "match_id",
             "duration",
             "venue",
@@ -132,10 +123,27 @@ def match_report(
             *named(**{kind: f"{listed(kind)}.name" for kind in CARD_KINDS}),
         )
     )
-    answered = lookup(asked, reports, ["date", "label"]).withColumns(
+
+
+def match_requests(requests: DataFrame) -> DataFrame:
+    """The match requests among ``read_requests``, as a table."""
+    return materialize(requests.where("kind = 'match'").select("request_id", *_MATCH_KEY))
+
+
+def serve_reports(asked: DataFrame, reports: DataFrame) -> DataFrame:
+    """Give each of ``match_requests`` its row of ``build_reports``, or the status ``not_found``."""
+    answered = lookup(asked, reports, _MATCH_KEY).withColumns(
         {
             "status": F.expr("if(match_id IS NULL, 'not_found', 'ok')"),
             "date": F.expr("if(match_id IS NULL, NULL, date)"),
         }
     )
     return answered.select("request_id", "status", "match_id", *REPORT_FIELDS)
+
+
+def match_report(
+    requests: DataFrame, matches: DataFrame, players: DataFrame, teams: DataFrame
+) -> DataFrame:
+    """Answer the match requests among ``read_requests``, building each report needed once."""
+    asked = match_requests(requests)
+    return serve_reports(asked, build_reports(find_matches(matches, asked), players, teams))

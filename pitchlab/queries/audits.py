@@ -9,33 +9,52 @@ from pitchlab.sources.tables import Tables
 
 
 def reconcile_goals(spark: SparkSession, data: str) -> DataFrame:
-    """Players whose goals on the team sheet disagree with the events."""
+    """Players whose goals on the team sheet disagree with the events.
+
+    Reports use the one and ratings the other, so each row is a place where they tell different
+    stories.
+    """
     history = History(spark, data)
     return audits.reconcile_goals(squad_rows(history.matches), history.counters)
 
 
 def audit_events(spark: SparkSession, data: str) -> DataFrame:
-    """Each feed's events that are repeated, incomplete or can never reach a rating."""
+    """Each feed's events that are repeated, incomplete or can never reach a rating.
+
+    Every event falls in exactly one class, so the columns add up to the feed's rows.
+    """
     history = History(spark, data)
     tables = history.tables
     return audits.audit_events(tables.events, history.matches, history.appearances, tables.players)
 
 
 def audit_team_sheets(spark: SparkSession, data: str) -> DataFrame:
-    """Which match records were amended or contradict themselves."""
+    """Which match records were amended or contradict themselves.
+
+    Only a match's first record is used, so an amended or unsound one deserves a look.
+    """
     return audits.audit_team_sheets(Tables(spark, data).records)
 
 
 def ambiguous_names(spark: SparkSession, data: str) -> DataFrame:
-    """Players whom a request by name cannot reach or could confuse."""
+    """Players whom a request by name cannot reach or could confuse.
+
+    Lists namesakes, and names that differ only in case, spaces or Unicode form.
+    """
     return registers.ambiguous_names(Tables(spark, data).players)
 
 
 def feed_lateness(spark: SparkSession, data: str) -> DataFrame:
-    """How far out of order each feed delivers its lines."""
+    """How far out of order each feed delivers its lines.
+
+    Shows how long live ratings stay provisional, and what any watermark would throw away.
+    """
     return audits.feed_lateness(Tables(spark, data).feed_lines)
 
 
 def approx_busiest_players(spark: SparkSession, data: str) -> DataFrame:
-    """The players who hold at least half a percent of their feed's events."""
+    """The players who hold at least half a percent of their feed's events.
+
+    A placeholder id or a stuck sender shows up here first. The estimates are exact counts.
+    """
     return estimates.busiest_players(Tables(spark, data).events)

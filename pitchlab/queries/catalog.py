@@ -30,3 +30,8 @@ QUERIES: dict[str, Query] = {
     and not name.startswith("_")
     and list(inspect.signature(function).parameters) == ["spark", "data"]
 }
+
+
+def summary(name: str) -> str:
+    """What a query returns, in one line."""
+    return inspect.getdoc(QUERIES[name]).splitlines()[0]

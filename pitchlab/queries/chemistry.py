@@ -9,22 +9,35 @@ from pitchlab.rules import CORRECTED
 
 
 def chemistry_deltas(spark: SparkSession, data: str) -> DataFrame:
-    """How each match moves the chemistry of each pair rated in it."""
+    """How each match moves the chemistry of each pair rated in it.
+
+    Explains a pair's chemistry match by match. Opponents are paired too, and so is each player
+    with themself.
+    """
     return chemistry.chemistry_deltas(History(spark, data).profiles).drop("a", "b")
 
 
 def pair_chemistry(spark: SparkSession, data: str) -> DataFrame:
-    """The chemistry of every two players who have shared a match."""
+    """The chemistry of every two players who have shared a match.
+
+    It is 0.5 plus all of the pair's deltas, without bounds. A pair without a row counts as 0.5.
+    """
     return chemistry.pair_chemistry(History(spark, data).profiles)
 
 
 def pair_chemistry_corrected(spark: SparkSession, data: str) -> DataFrame:
-    """The chemistry of every two players who have played in a match, under the corrected rules."""
+    """The chemistry of every two players who have played in a match, under the corrected rules.
+
+    Unused substitutes and the pair of a player with themself are left out.
+    """
     return chemistry.pair_chemistry(History(spark, data, CORRECTED).profiles, CORRECTED)
 
 
 def best_partners(spark: SparkSession, data: str) -> DataFrame:
-    """The three team-mates with whom each player has the best chemistry."""
+    """The three team-mates with whom each player has the best chemistry.
+
+    A partner must have been a team-mate at least once; the chemistry covers all shared matches.
+    """
     history = History(spark, data)
     team_mates = chemistry.team_mate_chemistry(history.saved_profiles())
     return careers.best_partners(team_mates, history.tables.players)
@@ -37,28 +50,46 @@ def _players_and_ties(spark: SparkSession, data: str) -> tuple[DataFrame, DataFr
 
 
 def chemistry_groups(spark: SparkSession, data: str) -> DataFrame:
-    """The groups of players connected by good chemistry with regular team-mates."""
+    """The groups of players connected by good chemistry with regular team-mates.
+
+    A link needs five matches together and a chemistry above its start. Transfers chain clubs
+    into one group, which is named by its lowest player id.
+    """
     return network.chemistry_groups(*_players_and_ties(spark, data))
 
 
 def chemistry_influence(spark: SparkSession, data: str) -> DataFrame:
-    """How central each player is in the network of good chemistry."""
+    """How central each player is in the network of good chemistry.
+
+    Weighted PageRank: 1 is the average within a group, and a player without links has 0.15.
+    """
     return network.chemistry_influence(*_players_and_ties(spark, data))
 
 
 def chemistry_communities(spark: SparkSession, data: str) -> DataFrame:
-    """The close-knit circles inside the chemistry groups."""
+    """The close-knit circles inside the chemistry groups.
+
+    Bad chemistry pushes players apart here, so a group that spans a league falls into circles
+    of at most a squad or so.
+    """
     return network.chemistry_communities(*_players_and_ties(spark, data))
 
 
 def lineup_strength_before_match(spark: SparkSession, data: str) -> DataFrame:
-    """The rating and chemistry of every starting line-up as they stood before its match."""
+    """The rating and chemistry of every starting line-up as they stood before its match.
+
+    Nothing from the match itself or later leaks in, so the rows can train or test a predictor.
+    """
     history = History(spark, data)
     profiles = history.saved_profiles("seq", "starter", "played", "previous_rating")
     return lineups.lineup_strength_before_match(history.appearances, profiles)
 
 
 def best_lineup(spark: SparkSession, data: str) -> DataFrame:
-    """A strong valid eleven from each club's current players, under the corrected rules."""
+    """A strong valid eleven from each club's current players, under the corrected rules.
+
+    Strength is mean rating times mean chemistry. The eleven is at least as strong as the
+    best-rated one, and no single exchange improves it.
+    """
     history = History(spark, data, CORRECTED)
     return lineups.best_lineup(history.saved_profiles(*STATE_INPUTS), history.tables.players)

@@ -12,40 +12,65 @@ from pitchlab.sources.tables import Tables
 
 
 def route_feed(spark: SparkSession, data: str) -> DataFrame:
-    """The feed split into match lines, event lines and rejects."""
+    """The feed split into match lines, event lines and rejects.
+
+    Each kind is written to its own folder with its original text, and every reject has a
+    reason.
+    """
     routed = split_feed(Tables(spark, data).feed_lines, scratch_path(spark, "routed"))
     return routed.select("line_id", "feed_id", "kind", "reason")
 
 
 def parse_events(spark: SparkSession, data: str) -> DataFrame:
-    """The feed's event lines as typed rows."""
+    """The feed's event lines as typed rows.
+
+    Repeats are kept. A field that is missing or mistyped is null and spoils no other.
+    """
     return feed.parse_events(feed.route_feed(Tables(spark, data).feed_lines))
 
 
 def parse_matches(spark: SparkSession, data: str) -> DataFrame:
-    """The feed's first line for each match, as a typed row."""
+    """The feed's first line for each match, as a typed row.
+
+    It has the columns of ``match_store``, with the line id as the record number.
+    """
     return feed.parse_matches(feed.route_feed(Tables(spark, data).feed_lines)).select(MATCH_COLUMNS)
 
 
 def sequence_feed(spark: SparkSession, data: str) -> DataFrame:
-    """The recorded history exported as ordered feeds."""
+    """The recorded history exported as ordered feeds.
+
+    Each run of a match's events follows that match's record, as on the live feed, so consumers
+    of the feed can be run on the past.
+    """
     history = History(spark, data)
     output = scratch_path(spark, "feeds")
     return export_feeds(history.tables.recorded_events, history.matches, output)
 
 
 def read_players(spark: SparkSession, data: str) -> DataFrame:
-    """The delivered player CSV lines, typed and validated."""
+    """The delivered player CSV lines, typed and validated.
+
+    Each file is read by its own header, unknown columns are kept, and ``problem`` says why a
+    line cannot be merged.
+    """
     return registers.read_players(Tables(spark, data).register_lines).drop("line")
 
 
 def merge_player_register(spark: SparkSession, data: str) -> DataFrame:
-    """The player register after the delivered CSV files are merged in."""
+    """The player register after the delivered CSV files are merged in.
+
+    The newest file wins, empty fields keep stored values, and nobody is deleted. ``action``
+    tells what happened to each player.
+    """
     tables = Tables(spark, data)
     return update_players(tables.players, tables.register_lines, scratch_path(spark, "registers"))
 
 
 def read_teams(spark: SparkSession, data: str) -> DataFrame:
-    """The club register after the delivered CSV files are merged in."""
+    """The club register after the delivered CSV files are merged in.
+
+    The newest file wins. ``action`` and ``old_name`` tell what happened to each club.
+    """
     tables = Tables(spark, data)
     return update_teams(tables.teams, tables.register_lines, scratch_path(spark, "registers"))

@@ -27,46 +27,73 @@ _TIMES = ["match_id", "player_id", "team_id", "starter", "on_minute", "off_minut
 
 
 def event_flags(spark: SparkSession, data: str) -> DataFrame:
-    """Which counters each event adds to."""
+    """Which counters each event adds to.
+
+    One row per event, repeats included. Use it to trace a surprising counter back to its
+    events.
+    """
     flagged = metrics.flag_events(Tables(spark, data).events)
     return flagged.select("event_no", "match_id", "player_id", *COUNTERS)
 
 
 def named_events(spark: SparkSession, data: str) -> DataFrame:
-    """Every event with the names of its player and club."""
+    """Every event with the names of its player and club.
+
+    For export and inspection: no event is lost or multiplied, and unknown ids get null names.
+    """
     tables = Tables(spark, data)
     events = tables.events.select("event_no", "match_id", "team_id", "player_id", "event_type")
     return registers.named_events(events, tables.players, tables.teams)
 
 
 def player_match_counters(spark: SparkSession, data: str) -> DataFrame:
-    """Each player's passes, duels, free kicks, shots, fouls and goals in each match."""
+    """Each player's passes, duels, free kicks, shots, fouls and goals in each match.
+
+    The raw material of every score. Repeated events count again, events without a match or
+    player id are skipped, and no match record is needed.
+    """
     return History(spark, data).counters
 
 
 def player_match_metrics(spark: SparkSession, data: str) -> DataFrame:
-    """How well each player played in each match."""
+    """How well each player played in each match.
+
+    Four ratios, each 0 without attempts, and their mean as the player's contribution.
+    """
     return History(spark, data).metrics
 
 
 def team_match_metrics(spark: SparkSession, data: str) -> DataFrame:
-    """How well each team played in each match, and its share of the passes."""
+    """How well each team played in each match, and its share of the passes.
+
+    The ratios come from the team's pooled events, so events of unidentified players count too.
+    """
     return metrics.team_match_metrics(Tables(spark, data).events)
 
 
 def match_store(spark: SparkSession, data: str) -> DataFrame:
-    """The first delivered record of each match, with its date read."""
+    """The first delivered record of each match, with its date read.
+
+    Later deliveries of a match are ignored everywhere, so results do not shift when a record is
+    sent again. Kickoff and match id give the order of matches.
+    """
     return History(spark, data).matches.select(MATCH_COLUMNS)
 
 
 def squad_rows(spark: SparkSession, data: str) -> DataFrame:
-    """The team sheets, one row per listed player."""
+    """The team sheets, one row per listed player.
+
+    A player who is listed twice gets two rows. Unreadable goal and card counts are taken as 0.
+    """
     rows = matches.squad_rows(History(spark, data).matches)
     return rows.drop("competition_id", "season")
 
 
 def substitution_minutes(spark: SparkSession, data: str) -> DataFrame:
-    """When each listed player who was part of a substitution came on or went off."""
+    """When each listed player who was part of a substitution came on or went off.
+
+    Shows which substitution each player's time on the pitch was taken from.
+    """
     return (
         matches.substitution_minutes(History(spark, data).matches)
         .where("last_minute IS NOT NULL")
@@ -75,16 +102,26 @@ def substitution_minutes(spark: SparkSession, data: str) -> DataFrame:
 
 
 def time_on_pitch(spark: SparkSession, data: str) -> DataFrame:
-    """How long each listed player was on the pitch."""
+    """How long each listed player was on the pitch.
+
+    Minutes weigh a performance. They can exceed 90 or be negative, since a substitution in
+    added time is taken as it is.
+    """
     return History(spark, data).appearances.select(_TIMES)
 
 
 def time_on_pitch_corrected(spark: SparkSession, data: str) -> DataFrame:
-    """How long each listed player was on the pitch, under the corrected rules."""
+    """How long each listed player was on the pitch, under the corrected rules.
+
+    A substitute who is taken off again is timed from on to off, and minutes are never negative.
+    """
     return History(spark, data, CORRECTED).appearances.select(_TIMES)
 
 
 def match_incidents(spark: SparkSession, data: str) -> DataFrame:
-    """The scorers, own-goal scorers and carded players of every match."""
+    """The scorers, own-goal scorers and carded players of every match.
+
+    Taken from the team sheets, not from events. These rows fill the lists of a match report.
+    """
     history = History(spark, data)
     return reports.match_incidents(history.matches, history.tables.players, history.tables.teams)

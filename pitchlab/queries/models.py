@@ -19,33 +19,52 @@ def feature_columns() -> list[Column]:
 
 
 def rating_by_age(spark: SparkSession, data: str) -> DataFrame:
-    """Every rating with the player's age on match day."""
+    """Every rating with the player's age on match day.
+
+    The input of the age model. Ratings whose match day or birth date is unreadable drop out.
+    """
     return History(spark, data).age_points.select("player_id", "match_id", "role", "age", "rating")
 
 
 def split_ratings(spark: SparkSession, data: str) -> DataFrame:
-    """Which ratings train the age model and which test it."""
+    """Which ratings train the age model and which test it.
+
+    The 70/30 split depends on the ids alone, so every run trains on the same rows.
+    """
     return age_model.split_ratings(rating_by_age(spark, data))
 
 
 def fit_age_model(spark: SparkSession, data: str) -> DataFrame:
-    """The line of rating on age."""
+    """The line of rating on age.
+
+    One row. Win predictions use this line in place of each player's own rating.
+    """
     return age_model.fit_age_model(History(spark, data).age_points)
 
 
 def evaluate_age_model(spark: SparkSession, data: str) -> DataFrame:
-    """How well the age line fits its training rows and predicts its test rows."""
+    """How well the age line fits its training rows and predicts its test rows.
+
+    Tells how far the ratings behind a winning chance can be trusted. Always one row per split.
+    """
     points = materialize(rating_by_age(spark, data))
     return age_model.evaluate_age_model(points, age_model.train_age_line(points))
 
 
 def age_lines_by_role(spark: SparkSession, data: str) -> DataFrame:
-    """The line of rating on age for each competition and role."""
+    """The line of rating on age for each competition and role.
+
+    Shows where ratings fall fastest with age. All rows are used, without a split.
+    """
     return age_model.age_lines_by_role(History(spark, data).age_points)
 
 
 def approx_rating_quantiles(spark: SparkSession, data: str) -> DataFrame:
-    """The spread of ratings for each role and age."""
+    """The spread of ratings for each role and age.
+
+    Shows what the age line hides. The extremes are exact and the deciles within 0.05 percent in
+    rank.
+    """
     return estimates.approx_rating_quantiles(History(spark, data).age_points)
 
 
@@ -55,16 +74,26 @@ def _clustered_players(spark: SparkSession, data: str) -> DataFrame:
 
 
 def cluster_players(spark: SparkSession, data: str) -> DataFrame:
-    """All cold-start players of the register, in five clusters."""
+    """All cold-start players of the register, in five clusters.
+
+    One k-means model gives an overview of the players who have fewer than five matches.
+    """
     return _clustered_players(spark, data).select("player_id", *feature_columns(), "cluster")
 
 
 def cluster_quality(spark: SparkSession, data: str) -> DataFrame:
-    """The centres, sizes and silhouettes of the cold-start clusters."""
+    """The centres, sizes and silhouettes of the cold-start clusters.
+
+    Tells whether those clusters are really apart. With a single cluster there is no silhouette.
+    """
     return clustering.cluster_quality(_clustered_players(spark, data))
 
 
 def backtest_win_chances(spark: SparkSession, data: str) -> DataFrame:
-    """The corrected predictor's chances, from earlier seasons only, against real results."""
+    """The corrected predictor's chances, from earlier seasons only, against real results.
+
+    Each match is predicted from its real starters, so the mean squared error is an honest score
+    of the predictor. The first season has no model.
+    """
     history = History(spark, data, CORRECTED)
     return prediction.backtest_win_chances(history.matches, history.scored, history.tables.players)

@@ -12,7 +12,11 @@ from pitchlab.sources.tables import Tables
 
 
 def match_performance(spark: SparkSession, data: str) -> DataFrame:
-    """Each squad member's metrics and minutes in a match, as one performance value."""
+    """Each squad member's metrics and minutes in a match, as one performance value.
+
+    This is what moves a rating. A player counts from their first listed match with an event
+    onwards, including later matches spent on the bench.
+    """
     return History(spark, data).performances.select(
         "match_id",
         "player_id",
@@ -26,27 +30,42 @@ def match_performance(spark: SparkSession, data: str) -> DataFrame:
 
 
 def rating_history(spark: SparkSession, data: str) -> DataFrame:
-    """Each player's rating after every match."""
+    """Each player's rating after every match.
+
+    A rating starts at 0.5 and moves half way to each performance, in order of kickoff and
+    across clubs and seasons, so it reflects recent matches most.
+    """
     return History(spark, data).profiles.select(
         "player_id", "match_id", "seq", "kickoff", "team_id", "played", "rating", "change"
     )
 
 
 def rating_history_corrected(spark: SparkSession, data: str) -> DataFrame:
-    """Each player's rating after every match that they played, under the corrected rules."""
+    """Each player's rating after every match that they played, under the corrected rules.
+
+    Ratings stay on the scale of their starting value, and a match on the bench leaves them
+    alone.
+    """
     return History(spark, data, CORRECTED).profiles.select(
         "player_id", "match_id", "seq", "team_id", "minutes", "performance", "rating", "change"
     )
 
 
 def career_form(spark: SparkSession, data: str) -> DataFrame:
-    """Each player's running form and totals after every match."""
+    """Each player's running form and totals after every match.
+
+    Smooths each ratio the way ratings are smoothed, but needs no team sheet, so it covers every
+    player with an event.
+    """
     history = History(spark, data)
     return ratings.career_form(materialize(history.metrics), history.matches)
 
 
 def player_state(spark: SparkSession, data: str) -> DataFrame:
-    """Every registered player's current rating, experience and last-match figures."""
+    """Every registered player's current rating, experience and last-match figures.
+
+    Profiles and cold-start features are read from here. A newcomer has rating 0.5 and zeros.
+    """
     history = History(spark, data)
     return ratings.player_state(history.tables.players, history.profiles).select(
         "player_id",
@@ -63,7 +82,11 @@ def player_state(spark: SparkSession, data: str) -> DataFrame:
 
 
 def rule_change_impact(spark: SparkSession, data: str) -> DataFrame:
-    """How each player's rating and place move from the classic to the corrected rules."""
+    """How each player's rating and place move from the classic to the corrected rules.
+
+    Shows who would gain or lose before a store is switched to the other rules. Ties share a
+    place.
+    """
     history = History(spark, data)
     metrics = materialize(history.metrics)
 
@@ -75,19 +98,31 @@ def rule_change_impact(spark: SparkSession, data: str) -> DataFrame:
 
 
 def player_team_spells(spark: SparkSession, data: str) -> DataFrame:
-    """Each player's club history."""
+    """Each player's club history.
+
+    One row per unbroken stretch at a club, valid from its first kickoff to that of the next
+    spell.
+    """
     history = History(spark, data)
     return careers.player_team_spells(history.appearances, history.census)
 
 
 def metric_percentiles_by_role(spark: SparkSession, data: str) -> DataFrame:
-    """Each player's career ratios as percentiles within their role."""
+    """Each player's career ratios as percentiles within their role.
+
+    Makes a keeper's passing comparable with other keepers'. Players without attempts are left
+    out.
+    """
     tables = Tables(spark, data)
     return careers.metric_percentiles_by_role(career_counters(tables.events), tables.players)
 
 
 def similar_players(spark: SparkSession, data: str) -> DataFrame:
-    """The five established players whose form is nearest to each little-known player's."""
+    """The five established players whose form is nearest to each little-known player's.
+
+    Gives a scout known players to compare a newcomer with. Neighbours share the role, and are
+    exact.
+    """
     history = History(spark, data)
     metrics = materialize(history.metrics)
     scored = ratings.metrics_with_minutes(history.appearances, metrics)

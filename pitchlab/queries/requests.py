@@ -31,26 +31,38 @@ def _valid_sides(spark: SparkSession, data: str) -> DataFrame:
 
 
 def read_requests(spark: SparkSession, data: str) -> DataFrame:
-    """What each request asks."""
+    """What each request asks.
+
+    Bodies are often written by hand, so tabs, line feeds and trailing commas are forgiven.
+    """
     sizes = named(size1="size(squad1)", size2="size(squad2)")
     return _parsed(spark, data).select("*", *sizes).drop("squad1", "squad2")
 
 
 def request_squads(spark: SparkSession, data: str) -> DataFrame:
-    """The registered player behind each name in a win request."""
+    """The registered player behind each name in a win request.
+
+    Names must match exactly, and the lowest id wins among namesakes.
+    """
     slots = _slots(spark, data).where("slot IS NOT NULL")
     return slots.select(*SIDE, "slot", "name", "player_id", "role", "birth_date")
 
 
 def validate_squad(spark: SparkSession, data: str) -> DataFrame:
-    """Whether each requested line-up has eleven known players and enough of each role."""
+    """Whether each requested line-up has eleven known players and enough of each role.
+
+    Tells a user why a line-up was refused. Always two rows per win request.
+    """
     return _sides(spark, data).select(
         *SIDE, "slots", "unknown", "distinct_players", *ROLE_COUNTS.values(), "status"
     )
 
 
 def ratings_as_of_request(spark: SparkSession, data: str) -> DataFrame:
-    """Each requested player's rating before the day of the request."""
+    """Each requested player's rating before the day of the request.
+
+    Shows what was known at the time, whereas a prediction uses all history whatever its date.
+    """
     probes = _slots(spark, data).select(*SIDE, "slot", "player_id", "day").dropna()
     return ratings.ratings_as_of(probes, History(spark, data).profiles).drop("day")
 
@@ -61,31 +73,47 @@ def _member_features(spark: SparkSession, data: str) -> DataFrame:
 
 
 def cold_start_players(spark: SparkSession, data: str) -> DataFrame:
-    """The requested players with fewer than five matches, and their clustering features."""
+    """The requested players with fewer than five matches, and their clustering features.
+
+    They have too little history for a chemistry of their own. Only valid requests are covered.
+    """
     cold = _member_features(spark, data).where("cold_start")
     return cold.select(*SIDE, "player_id", "matches_played", *feature_columns(), "clustered")
 
 
 def request_clusters(spark: SparkSession, data: str) -> DataFrame:
-    """The clusters among each win request's cold-start players."""
+    """The clusters among each win request's cold-start players.
+
+    Each request gets its own k-means model with up to five clusters, named by their lowest
+    player id. The same players always get the same grouping.
+    """
     members = _member_features(spark, data).where("clustered")
     return clustering.request_clusters(members).drop("cold_start")
 
 
 def squad_pairs(spark: SparkSession, data: str) -> DataFrame:
-    """The chemistry of every pair inside each valid requested line-up."""
+    """The chemistry of every pair inside each valid requested line-up.
+
+    Shows which pairs lift or drag a line-up. Two players who never met count as 0.5.
+    """
     sides = _valid_sides(spark, data)
     chemistry = prediction.requested_chemistry(sides, History(spark, data).saved_profiles())
     return prediction.squad_pairs(sides, chemistry).select(*SIDE, *PAIR, "known", "chemistry")
 
 
 def squad_chemistry(spark: SparkSession, data: str) -> DataFrame:
-    """The mean chemistry inside each valid requested line-up."""
+    """The mean chemistry inside each valid requested line-up.
+
+    One half of a side's chemistry coefficient: the mean of its 66 ``squad_pairs``.
+    """
     return prediction.squad_chemistry(squad_pairs(spark, data))
 
 
 def cluster_chemistry(spark: SparkSession, data: str) -> DataFrame:
-    """Each side's chemistry among its cold-start players, cluster by cluster."""
+    """Each side's chemistry among its cold-start players, cluster by cluster.
+
+    The other half of a side's chemistry coefficient; 0 for a side without such players.
+    """
     sides = _valid_sides(spark, data)
     profiles = History(spark, data).saved_profiles(*ratings.STATE_INPUTS)
     chemistry = prediction.requested_chemistry(sides, profiles)
@@ -94,14 +122,20 @@ def cluster_chemistry(spark: SparkSession, data: str) -> DataFrame:
 
 
 def predict_ratings(spark: SparkSession, data: str) -> DataFrame:
-    """Each requested player's rating as the age model predicts it for the day."""
+    """Each requested player's rating as the age model predicts it for the day.
+
+    The player's own rating plays no part, so equal ages get equal predictions.
+    """
     line = age_model.train_age_line(History(spark, data).age_points)
     predicted = age_model.predict_ratings(requests.valid_members(_sides(spark, data)), line)
     return predicted.select(*SIDE, "player_id", "age", "predicted_rating")
 
 
 def retired_players(spark: SparkSession, data: str) -> DataFrame:
-    """The requested players whom the age model takes as retired."""
+    """The requested players whom the age model takes as retired.
+
+    A predicted rating below 0.2 cancels a request, so this shows whose names cost answers.
+    """
     return age_model.retired_players(predict_ratings(spark, data), Tables(spark, data).players)
 
 
@@ -112,7 +146,12 @@ def _predictions(spark: SparkSession, data: str, rules: Rules) -> DataFrame:
 
 
 def predict_win(spark: SparkSession, data: str) -> DataFrame:
-    """The winning chances of each two requested line-ups."""
+    """The winning chances of each two requested line-ups.
+
+    One row per win request. A side's strength is a chemistry coefficient times its mean
+    predicted rating, and the chance is 50 percent plus half the difference. Numbers are null
+    unless the status is ``ok``.
+    """
     return _predictions(spark, data, CLASSIC).selectExpr(
         "request_id",
         "team1",
@@ -129,7 +168,10 @@ def predict_win(spark: SparkSession, data: str) -> DataFrame:
 
 
 def predict_win_corrected(spark: SparkSession, data: str) -> DataFrame:
-    """The winning chances of each two requested line-ups, under the corrected rules."""
+    """The winning chances of each two requested line-ups, under the corrected rules.
+
+    Each side uses its own chemistry, so swapping the sides swaps the answer.
+    """
     return _predictions(spark, data, CORRECTED).select(
         "request_id",
         "status",
@@ -151,13 +193,20 @@ def _profile_answers(spark: SparkSession, data: str, rules: Rules) -> DataFrame:
 
 
 def player_profile(spark: SparkSession, data: str) -> DataFrame:
-    """The register entry and last-match figures of each requested player."""
+    """The register entry and last-match figures of each requested player.
+
+    Under the classic rules ``fouls`` holds own goals, ``goals`` the contribution, ``own_goals``
+    goals and ``percent_shots_on_target`` 100 times the fouls.
+    """
     answers = _profile_answers(spark, data, CLASSIC)
     return answers.select("request_id", "status", *PLAYER_COLUMNS, *reports.PROFILE_FIGURES)
 
 
 def player_profile_corrected(spark: SparkSession, data: str) -> DataFrame:
-    """Each requested player's last-match figures and career totals, under the corrected rules."""
+    """Each requested player's last-match figures and career totals, under the corrected rules.
+
+    Every figure means what its name says, and comes from matches in which the player played.
+    """
     return _profile_answers(spark, data, CORRECTED).select(
         "request_id",
         "status",
@@ -173,7 +222,11 @@ def player_profile_corrected(spark: SparkSession, data: str) -> DataFrame:
 
 
 def career_profile(spark: SparkSession, data: str) -> DataFrame:
-    """Each requested player's profile figures as career totals and running form."""
+    """Each requested player's profile figures as career totals and running form.
+
+    A steadier picture than the last match alone. It covers every match in which they had an
+    event.
+    """
     history = History(spark, data)
     forms = ratings.current_form(ratings.career_form(materialize(history.metrics), history.matches))
     return reports.career_profile(_parsed(spark, data), history.tables.players, forms).select(
@@ -182,7 +235,11 @@ def career_profile(spark: SparkSession, data: str) -> DataFrame:
 
 
 def match_report(spark: SparkSession, data: str) -> DataFrame:
-    """The result, venue, scorers and carded players of each requested match."""
+    """The result, venue, scorers and carded players of each requested match.
+
+    A match is asked for by its exact date and label. Lists without incidents are empty, not
+    null.
+    """
     history = History(spark, data)
     tables = history.tables
     return reports.match_report(_parsed(spark, data), history.matches, tables.players, tables.teams)

@@ -9,7 +9,10 @@ from pitchlab.operators.standings import SEASON
 
 
 def league_table(spark: SparkSession, data: str) -> DataFrame:
-    """Each competition's table per season."""
+    """Each competition's table per season.
+
+    Three points for a win and one for a draw, from the scores of matches that were played.
+    """
     history = History(spark, data)
     return standings.league_table(history.matches, history.tables.teams).select(
         *SEASON,
@@ -27,14 +30,21 @@ def league_table(spark: SparkSession, data: str) -> DataFrame:
 
 
 def top_scorers(spark: SparkSession, data: str) -> DataFrame:
-    """The ten best scorers per competition and season, ties included."""
+    """The ten best scorers per competition and season, ties included.
+
+    Goals come from the team sheets; own goals do not count.
+    """
     history = History(spark, data)
     scorers = standings.top_scorers(squad_rows(history.matches), history.tables.players)
     return scorers.select(*SEASON, "player_id", "name", "goals", "scoring_matches", "place")
 
 
 def rating_leaderboard(spark: SparkSession, data: str) -> DataFrame:
-    """The ten best-rated regular players per competition, season and role."""
+    """The ten best-rated regular players per competition, season and role.
+
+    A regular has played five matches there, and is ranked by the rating after the last one
+    listed.
+    """
     history = History(spark, data)
     return standings.rating_leaderboard(history.profiles, history.tables.players).select(
         *SEASON, "role", "place", "player_id", "name", "team_id", "matches_played", "rating"
@@ -42,13 +52,19 @@ def rating_leaderboard(spark: SparkSession, data: str) -> DataFrame:
 
 
 def team_of_the_week(spark: SparkSession, data: str) -> DataFrame:
-    """Each gameweek's best valid eleven."""
+    """Each gameweek's best valid eleven.
+
+    Chosen by contribution. A gameweek that cannot fill every role has no rows.
+    """
     history = History(spark, data)
     return standings.team_of_the_week(history.performances, history.tables.players)
 
 
 def player_season_totals(spark: SparkSession, data: str) -> DataFrame:
-    """Each player's appearances, minutes, actions and scoring rate per season."""
+    """Each player's appearances, minutes, actions and scoring rate per season.
+
+    Only matches whose team sheet lists the player count.
+    """
     history = History(spark, data)
     return standings.player_season_totals(history.appearances, history.counters).select(
         *SEASON,
@@ -67,13 +83,21 @@ def player_season_totals(spark: SparkSession, data: str) -> DataFrame:
 
 
 def discipline_rollup(spark: SparkSession, data: str) -> DataFrame:
-    """Cards and fouls by team, season and competition, with subtotals."""
+    """Cards and fouls by team, season and competition, with subtotals.
+
+    ``level`` tells a subtotal from a team without an id. Cards come from sheets, fouls from
+    events.
+    """
     history = History(spark, data)
     squads = squad_rows(history.matches)
     return standings.discipline_rollup(history.appearances, squads, history.counters)
 
 
 def approx_active_players(spark: SparkSession, data: str) -> DataFrame:
-    """How many different players had events, per competition and month and in total."""
+    """How many different players had events, per competition and month and in total.
+
+    Tracks the coverage of the data. Event counts are exact; player counts are within about 2
+    percent.
+    """
     history = History(spark, data)
     return estimates.approx_active_players(history.tables.events, history.matches)

@@ -22,7 +22,10 @@ def rated_players(store: Store) -> DataFrame:
 
 
 def backfill_stores(spark: SparkSession, data: str) -> DataFrame:
-    """The profiles in a store that was built from the recorded history."""
+    """The profiles in a store that was built from the recorded history.
+
+    A backfill starts a new store, or rebuilds one under other rules.
+    """
     store = league.backfill(spark, data, scratch_path(spark, "league"))
     profiles = store.read(PROFILES)
     labelled = lookup(profiles, store.read(MATCHES).select("match_id", "label"), ["match_id"])
@@ -42,7 +45,10 @@ def backfill_stores(spark: SparkSession, data: str) -> DataFrame:
 
 
 def merge_feed_into_stores(spark: SparkSession, data: str) -> DataFrame:
-    """Each player before and after the live feed is merged into a backfilled store."""
+    """Each player before and after the live feed is merged into a backfilled store.
+
+    Feed events for an old match revise every later rating and chemistry of its players.
+    """
     location = scratch_path(spark, "league")
     before = latest_state(league.backfill(spark, data, location).read(PROFILES)).selectExpr(
         "player_id", "matches_rated AS matches_before", "rating AS rating_before"
@@ -56,7 +62,11 @@ def merge_feed_into_stores(spark: SparkSession, data: str) -> DataFrame:
 
 
 def answer_requests(spark: SparkSession, data: str) -> DataFrame:
-    """The JSON answer, or the reason for none, of every request."""
+    """The JSON answer, or the reason for none, of every request.
+
+    The whole service in one run: a backfill, then all three kinds of request answered from the
+    store.
+    """
     tables = Tables(spark, data)
     location, output = scratch_path(spark, "league"), scratch_path(spark, "answers")
     league.backfill(spark, data, location)
@@ -65,7 +75,10 @@ def answer_requests(spark: SparkSession, data: str) -> DataFrame:
 
 
 def profile_store(spark: SparkSession, data: str) -> DataFrame:
-    """Each player's newest profile, after saving and reloading all monthly snapshots."""
+    """Each player's newest profile, after saving and reloading all monthly snapshots.
+
+    A snapshot holds only the players rated in its month, each with their history so far.
+    """
     location = scratch_path(spark, "profiles")
     monthly.save_profiles(History(spark, data).profiles, location)
     return monthly.load_profiles(spark, location).select(
@@ -83,7 +96,10 @@ def profile_store(spark: SparkSession, data: str) -> DataFrame:
 
 
 def chemistry_store(spark: SparkSession, data: str) -> DataFrame:
-    """Each pair's newest chemistry, after saving and reloading all monthly snapshots."""
+    """Each pair's newest chemistry, after saving and reloading all monthly snapshots.
+
+    A snapshot holds only the pairs that met in its month; ``previous`` shows the last move.
+    """
     location = scratch_path(spark, "chemistry")
     monthly.save_chemistry(History(spark, data).profiles, location)
     saved = monthly.load_chemistry(spark, location)

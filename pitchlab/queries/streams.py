@@ -7,6 +7,8 @@ from pitchlab.history import History
 from pitchlab.jobs.league import CHEMISTRY, COUNTERS, MATCHES, PROFILES
 from pitchlab.operators.chemistry import PAIR, player_pairs
 from pitchlab.operators.metrics import PLAYER_MATCH
+from pitchlab.operators.reports import build_reports, find_matches
+from pitchlab.plans.scratch import materialize
 from pitchlab.plans.skew import salted_join, take_census
 from pitchlab.queries.stores import rated_players
 from pitchlab.sources.store import Store
@@ -22,7 +24,10 @@ def _feed(spark: SparkSession, data: str) -> list[DataFrame]:
 
 
 def ingest_feed(spark: SparkSession, data: str) -> DataFrame:
-    """Each player's rating and chemistry after the live feed has been ingested."""
+    """Each player's rating and chemistry after the live feed has been ingested.
+
+    No line is dropped for lateness, and the outcome equals that of one batch run over the feed.
+    """
     return rated_players(replay(_feed(spark, data), ingest)).select(
         "player_id",
         "matches_rated",
@@ -59,67 +64,99 @@ def _stored_matches(store: Store) -> DataFrame:
 
 
 def resume_ingest(spark: SparkSession, data: str) -> DataFrame:
-    """Each stored match after an ingest that was stopped inside a batch and restarted."""
+    """Each stored match after an ingest that was stopped inside a batch and restarted.
+
+    A recovery drill: a lost or doubled line would show in ``copies``, ``passes`` or the means.
+    """
     return _stored_matches(ingest_with_interruption(_feed(spark, data))).select(
         "match_id", "copies", "label", "rated_players", "passes", "mean_rating", "mean_chemistry"
     )
 
 
 def stream_ratings(spark: SparkSession, data: str) -> DataFrame:
-    """The rating history that the ingest keeps."""
+    """The rating history that the ingest keeps.
+
+    Only the final version of each row, after all late lines have revised it.
+    """
     profiles = replay(_feed(spark, data), ingest).read(PROFILES)
     return profiles.select("player_id", "match_id", "seq", "team_id", "played", "rating", "change")
 
 
 def stream_chemistry(spark: SparkSession, data: str) -> DataFrame:
-    """The pair chemistry that the ingest keeps."""
+    """The pair chemistry that the ingest keeps.
+
+    A revised rating replaces the deltas that it gave before, so each match counts once per
+    pair.
+    """
     return replay(_feed(spark, data), ingest).read(CHEMISTRY)
 
 
 def stream_counters(spark: SparkSession, data: str) -> DataFrame:
-    """Each player's match counters, kept up to date from the feed."""
+    """Each player's match counters, kept up to date from the feed.
+
+    They are available at once, before or without the match's record.
+    """
     return replay(_feed(spark, data), events.stream_counters).read(events.LIVE_COUNTERS)
 
 
 def stream_unique_events(spark: SparkSession, data: str) -> DataFrame:
-    """The feed's events without repeated deliveries."""
+    """The feed's events without repeated deliveries.
+
+    For consumers that must not count a delivery twice, however late its copy arrives.
+    """
     return replay(_feed(spark, data), events.stream_unique_events).read(events.UNIQUE_EVENTS)
 
 
 def stream_events_with_match(spark: SparkSession, data: str) -> DataFrame:
-    """The feed's events, each with its match record."""
+    """The feed's events, each with its match record.
+
+    An event waits until its match line has come; ``waited`` marks those that had to.
+    """
     store = replay(_feed(spark, data), events.stream_events_with_match)
     return store.read(events.EVENTS_WITH_MATCH)
 
 
 def stream_match_bursts(spark: SparkSession, data: str) -> DataFrame:
-    """Each match's bursts of events, separated by ten minutes of silence."""
+    """Each match's bursts of events, separated by ten minutes of silence.
+
+    The feed never says that a match is over, so the end of a burst is the best sign of it.
+    """
     return replay(_feed(spark, data), monitors.stream_match_bursts).read(monitors.BURSTS)
 
 
 def stream_feed_health(spark: SparkSession, data: str) -> DataFrame:
-    """Each feed's hourly volume and rejects."""
+    """Each feed's hourly volume and rejects.
+
+    A line counts in the hour in which it was sent, however late it arrives.
+    """
     return replay(_feed(spark, data), monitors.stream_feed_health).read(monitors.FEED_HEALTH)
 
 
 def stream_career_form(spark: SparkSession, data: str) -> DataFrame:
-    """Each player's current form, kept up to date from the recorded events as a stream."""
+    """Each player's current form, kept up to date from the recorded events as a stream.
+
+    It ends with each player's last row of ``career_form``, in whatever order the events arrive.
+    """
     history = History(spark, data)
+    kickoffs = materialize(history.matches.select("match_id", "kickoff"))
     store = replay(
         deliveries(history.tables.recorded_events, "event_no"),
-        lambda stream, sink: form.stream_career_form(with_tag_ids(stream), sink, history.matches),
+        lambda stream, sink: form.stream_career_form(with_tag_ids(stream), sink, kickoffs),
     )
     return store.read(form.CURRENT_FORM)
 
 
 def stream_match_reports(spark: SparkSession, data: str) -> DataFrame:
-    """A summary of each report that was written as the requests streamed in."""
+    """A summary of each report that was written as the requests streamed in.
+
+    Every match request is answered exactly once, with the full report appended as JSON.
+    """
     history = History(spark, data)
     tables = history.tables
-    fixed = history.matches, tables.players, tables.teams
+    built = materialize(build_reports(find_matches(history.matches), tables.players, tables.teams))
     store = replay(
         deliveries(tables.requests, "request_id"),
-        lambda stream, sink: reports.stream_match_reports(stream, sink, *fixed),
+        lambda stream, sink: reports.stream_match_reports(stream, sink, built),
     )
     return store.read(reports.MATCH_REPORTS).select(
         "request_id",

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from pitchlab import schemas
-from pitchlab.operators.matches import MATCH_ORDER
 from pitchlab.operators.metrics import PLAYER_MATCH, player_match_counters, player_match_metrics
 from pitchlab.operators.ratings import career_form, current_form
 from pitchlab.plans.scratch import materialize
@@ -30,12 +29,14 @@ def stream_career_form(
 
     Counters live in streaming state, so a match that spans batches stays one step of
     the form, and a late event revises the form from its own match onwards.
+
+    Args:
+        matches: A stored or materialized table with each match's ``kickoff``.
     """
-    kickoffs = materialize(matches.select(*MATCH_ORDER))
 
     def revise(draft: Draft, changed_metrics: DataFrame) -> None:
         same_players = matching(draft.write(LIVE_METRICS, changed_metrics), "player_id")
         careers = materialize(draft.read(LIVE_METRICS, same_players))
-        draft.write(CURRENT_FORM, current_form(career_form(careers, kickoffs)))
+        draft.write(CURRENT_FORM, current_form(career_form(careers, matches)))
 
     return sink.start(player_match_metrics(player_match_counters(events, rules)), revise)

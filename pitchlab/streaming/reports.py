@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from pitchlab.operators.reports import match_report
+from pitchlab.operators.reports import match_requests, serve_reports
 from pitchlab.operators.requests import read_requests
 from pitchlab.sources.store import Draft, Table
 from pitchlab.streaming.sink import Sink
@@ -18,12 +18,14 @@ MATCH_REPORTS = Table(
 )
 
 
-def stream_match_reports(
-    requests: DataFrame, sink: Sink, matches: DataFrame, players: DataFrame, teams: DataFrame
-) -> StreamingQuery:
-    """Append one JSON report for each match request; other kinds of request are passed over."""
+def stream_match_reports(requests: DataFrame, sink: Sink, reports: DataFrame) -> StreamingQuery:
+    """Append one JSON report for each match request; other kinds of request are passed over.
+
+    Args:
+        reports: A stored or materialized ``build_reports``, so that a batch is only a lookup.
+    """
 
     def answer(draft: Draft, batch: DataFrame) -> None:
-        draft.write(MATCH_REPORTS, match_report(read_requests(batch), matches, players, teams))
+        draft.write(MATCH_REPORTS, serve_reports(match_requests(read_requests(batch)), reports))
 
     return sink.start(requests, answer)
