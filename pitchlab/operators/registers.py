@@ -8,6 +8,7 @@ from pitchlab.functions import evaluated_once, named
 from pitchlab.functions.text import csv_fields, to_day, to_number
 from pitchlab.plans.groups import first_per_key, with_group_totals
 from pitchlab.plans.scratch import materialize
+from pitchlab.plans.sizes import fits_broadcast
 from pitchlab.plans.skew import lookup
 
 # The CSV header of each register column.
@@ -146,13 +147,26 @@ def with_team_name(rows: DataFrame, teams: DataFrame, name: str = "team_name") -
     return lookup(rows, teams.selectExpr("team_id", f"name AS {name}"), ["team_id"], costly=True)
 
 
+def _with_names(rows: DataFrame, people: DataFrame, clubs: DataFrame) -> DataFrame:
+    return lookup(lookup(rows, people, ["player_id"]), clubs, ["team_id"], count_on=rows)
+
+
 def named_events(events: DataFrame, players: DataFrame, teams: DataFrame) -> DataFrame:
-    """Add ``player_name``, ``role`` and ``team_name`` to every event."""
+    """Add ``player_name``, ``role`` and ``team_name`` to every event, in at most one shuffle.
+
+    When neither register can be broadcast, the names are first put on the combinations
+    of player and club that occur.
+    """
     people = players.selectExpr("player_id", "name AS player_name", "role")
     clubs = teams.selectExpr("team_id", "name AS team_name")
-    with_people = lookup(events, people, ["player_id"])
-    with_clubs = lookup(with_people, clubs, ["team_id"], count_on=events)
-    return with_clubs.select(*events.columns, "player_name", "role", "team_name")
+    if fits_broadcast(people) or fits_broadcast(clubs):
+        joined = _with_names(events, people, clubs)
+    else:
+        ids = "player_id", "team_id"
+        names = _with_names(materialize(events.select(*ids).distinct()), people, clubs)
+        both = {"_ids": F.struct(*ids)}
+        joined = lookup(events.withColumns(both), names.withColumns(both).drop(*ids), ["_ids"])
+    return joined.select(*events.columns, "player_name", "role", "team_name")
 
 
 def ambiguous_names(players: DataFrame) -> DataFrame:

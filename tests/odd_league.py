@@ -167,7 +167,7 @@ def _players(rng: random.Random) -> list[dict]:
         player(id_, rng.choice([*ROLES, "md", None]), birth_date=rng.choice([born(), *odd_days]))
         for id_ in CROWD
     ]
-    spellings = ["René Roe", "René Roe", " rené  ROE ", "Rene Roe", None, ""]
+    spellings = ["René Roe", "Rene\u0301 Roe", " rené  ROE ", "Rene Roe", None, ""]
     people += [player(3000 + n, name=name) for n, name in enumerate(spellings + ["Same"] * 50)]
     return [*people, player(EVERYWHERE), player(4000, "GK", name="Player 101")]
 

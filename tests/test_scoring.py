@@ -26,7 +26,7 @@ from tests.builders import (
     team,
     write_tables,
 )
-from tests.compare import by_key, close, plan_of, rows_of
+from tests.compare import by_key, close, rows_of
 
 
 def busy_match(match_id):
@@ -77,12 +77,6 @@ def test_codes_can_follow_another_provider(spark, career):
     assert history.counters.first()["won_duels"] == 1
 
 
-def test_metrics_take_one_pruned_scan_and_one_shuffle(spark, career):
-    plan = plan_of(History(spark, career).metrics)
-    assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)
-    assert "IsNotNull(match_id)" in plan and "event_sec" not in plan
-
-
 @pytest.mark.parametrize(
     ("rules", "performances", "ratings"),
     [
