@@ -1,7 +1,5 @@
 """Clusters of cold-start players, who have too few matches for a chemistry of their own."""
 
-import math
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
@@ -24,6 +22,11 @@ from pitchlab.rules import (
 )
 
 DIMENSIONS = len(PROFILE_FIGURES) + 1
+# Features are compared at nine decimals, so floating-point noise makes no new vector.
+_VECTOR = "transform(features, value -> round(value, 9))"
+
+# How the model for all players is fitted.
+MIN_TASKS = 4
 VECTORS_PER_TASK = 500_000
 MAX_ITERATIONS = 300
 SEEDS_TO_TRY = 10
@@ -57,12 +60,11 @@ def request_clusters(members: DataFrame) -> DataFrame:
 
     Returns every row of ``member_features``. ``cluster`` is the lowest player id in the
     row's cluster, and null for a player who is not clustered. ``vectors`` counts the
-    request's different feature vectors, compared at nine decimals.
+    request's different feature vectors.
     """
     # Sorting by vector makes the grouping independent of sides and slots.
-    member = """struct(
-        NOT clustered AS left_out,
-        if(clustered, transform(features, value -> round(value, 9)), NULL) AS vector,
+    member = f"""struct(
+        NOT clustered AS left_out, if(clustered, {_VECTOR}, NULL) AS vector,
         player_id, side, cold_start)"""
     labels = kmeans_labels(F.col("points"), DIMENSIONS, 2 * LINEUP_SIZE, CLUSTERS, CLUSTER_SEED)
     labelled = (
@@ -90,13 +92,13 @@ def _squared_distance(centre: list[float]) -> Column:
 
 def _fit_centres(population: DataFrame) -> list[list[float]]:
     """The centres of one k-means model over the different vectors, weighted by their copies."""
-    vectors = materialize(population.groupBy("features").count())
+    vectors = materialize(population.groupBy(*named(features=_VECTOR)).count())
     different = vectors.count()
     if different <= CLUSTERS:
         return sorted(row["features"] for row in vectors.take(CLUSTERS))
     # Seeding depends on the layout of the rows, so the layout depends on the rows alone.
     training = (
-        vectors.repartition(math.ceil(different / VECTORS_PER_TASK), "features")
+        vectors.repartition(max(MIN_TASKS, different // VECTORS_PER_TASK), "features")
         .sortWithinPartitions("features")
         .withColumn("features", array_to_vector("features"))
     )
@@ -139,16 +141,15 @@ def cluster_quality(clustered: DataFrame) -> DataFrame:
         variance=" + ".join(f"var_pop({axis})" for axis in axes),
     )
     clusters = clustered.groupBy("cluster").agg(*shape).take(CLUSTERS)
-    reach = F.array(
-        *(
-            F.struct(
-                F.lit(found["cluster"]),
-                F.lit(found["members"]).cast("bigint"),
-                _squared_distance(found["centre"]) + found["variance"],
-            ).cast("struct<id: int, size: bigint, mean: double>")
-            for found in clusters
+    entries = (
+        F.struct(
+            F.lit(found["cluster"]),
+            F.lit(found["members"]),
+            _squared_distance(found["centre"]) + found["variance"],
         )
-    ).cast("array<struct<id: int, size: bigint, mean: double>>")
+        for found in clusters
+    )
+    reach = F.array(*entries).cast("array<struct<id: int, size: bigint, mean: double>>")
     scored = (
         clustered.withColumn("reach", reach)
         .select(

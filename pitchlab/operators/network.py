@@ -4,6 +4,7 @@ Every step of these iterations is a join and a grouping over the ties. Lineage i
 by tables in the shared folder, so a lost executor costs at most a few steps.
 """
 
+from collections.abc import Callable
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -13,15 +14,19 @@ from pitchlab.functions import named
 from pitchlab.operators.chemistry import partners
 from pitchlab.plans.groups import with_group_totals
 from pitchlab.plans.scratch import materialize
-from pitchlab.plans.skew import lookup, salted_join, take_census
+from pitchlab.plans.skew import Census, lookup, salted_join, take_census
 from pitchlab.rules import ESTABLISHED_MATCHES, START_CHEMISTRY
 
+# The influence that every player has, and the share that they pass on.
+BASE_INFLUENCE = 0.15
 DAMPING = 0.85
-# Steps of an iteration that run as one plan.
+# Steps of an iteration that run as one plan, and about ten times the steps that one needs.
 STEPS_PER_TABLE = 6
+MAX_STEPS = 300
 # Circles are settled when at most this share of the players still wants to move.
 RESTLESS_SHARE = 1e-4
-MAX_COMMUNITY_STEPS = 120
+
+_IS_LOOP = "player_id = partner_id"
 
 
 def regular_ties(team_mates: DataFrame) -> DataFrame:
@@ -92,6 +97,40 @@ def chemistry_groups(players: DataFrame, ties: DataFrame) -> DataFrame:
     )
 
 
+def _iterate(
+    state: DataFrame,
+    advance: Callable[[DataFrame, int], DataFrame],
+    is_settled: Callable[[DataFrame], bool],
+) -> DataFrame:
+    """Advance a state step by step, writing and checking it after every few steps."""
+    for step in range(1, MAX_STEPS + 1):
+        state = advance(state, step)
+        if step % STEPS_PER_TABLE == 0:
+            state = materialize(state)
+            if is_settled(state):
+                return state
+    raise RuntimeError(f"the iteration has not settled after {MAX_STEPS} steps")
+
+
+def _with_loops(ties: DataFrame) -> tuple[DataFrame, Census]:
+    """The ties plus a weightless one from each player to themself, and their census.
+
+    The loop carries a player's own state along, so a step reads the state only once.
+    """
+    players = ties.select("player_id").distinct()
+    loops = players.selectExpr("player_id", "player_id AS partner_id", "0D AS weight")
+    edges = materialize(ties.select(loops.columns).union(loops))
+    return edges, take_census(edges, ["player_id"])
+
+
+def _chebyshev_factor(step: int) -> float:
+    """How far a step overshoots the plain update."""
+    factor = 1.0
+    for earlier in range(1, step):
+        factor = 1 / (1 - DAMPING**2 * (2 if earlier == 1 else factor) / 4)
+    return factor
+
+
 def chemistry_influence(players: DataFrame, ties: DataFrame, tolerance: float = 5e-4) -> DataFrame:
     """Weighted PageRank over the good ties, scaled to average 1 in each group.
 
@@ -99,26 +138,18 @@ def chemistry_influence(players: DataFrame, ties: DataFrame, tolerance: float =
     of plain iteration. It stops once no residual exceeds ``tolerance`` times the base
     influence, which bounds every player's relative error by ``tolerance``.
     """
-    base = round(1 - DAMPING, 12)
     links = ties.where("good")
-    weights = links.groupBy("player_id").agg(*named(link_weight="sum(weight)"))
-    # A flow from each player to themself carries their state, so a step reads it only once.
-    flows = materialize(
-        lookup(links, weights, ["player_id"])
-        .selectExpr("player_id", "partner_id", "weight / link_weight AS share")
-        .unionByName(weights.selectExpr("player_id", "player_id AS partner_id", "0D AS share"))
-    )
-    census = take_census(flows, ["player_id"])
-    own = "FILTER (WHERE player_id = partner_id)"
+    totals = links.groupBy("player_id").agg(*named(link_weight="sum(weight)"))
+    share = F.expr("weight / link_weight")
+    flows, census = _with_loops(lookup(links, totals, ["player_id"]).withColumn("weight", share))
     gather = named(
-        received=f"{base}D + {DAMPING}D * sum(share * influence)",
-        influence=f"max(influence) {own}",
-        previous=f"max(previous) {own}",
+        received=f"{BASE_INFLUENCE}D + {DAMPING}D * sum(weight * influence)",
+        influence=f"max(influence) FILTER (WHERE {_IS_LOOP})",
+        previous=f"max(previous) FILTER (WHERE {_IS_LOOP})",
     )
-    state = weights.selectExpr("player_id", "1D AS influence", "1D AS previous")
-    push = 1.0
-    for step in count(1):
-        state = (
+
+    def advance(state: DataFrame, step: int) -> DataFrame:
+        return (
             salted_join(flows, state, census, "inner")
             .groupBy("partner_id")
             .agg(*gather)
@@ -126,19 +157,21 @@ def chemistry_influence(players: DataFrame, ties: DataFrame, tolerance: float =
                 "partner_id AS player_id",
                 "abs(received - influence) AS residual",
                 "influence AS previous",
-                f"previous + {push!r}D * (received - previous) AS influence",
+                f"previous + {_chebyshev_factor(step)}D * (received - previous) AS influence",
             )
         )
-        push = 1 / (1 - DAMPING**2 * (2 if step == 1 else push) / 4)
-        if step % STEPS_PER_TABLE == 0:
-            state = materialize(state)
-            if state.where(F.col("residual") > tolerance * base).isEmpty():
-                break
+
+    settled = _iterate(
+        totals.selectExpr("player_id", "1D AS influence", "1D AS previous"),
+        advance,
+        lambda state: state.where(F.col("residual") > tolerance * BASE_INFLUENCE).isEmpty(),
+    )
+    # The residuals vouch for the values before the last step.
     return (
-        players.join(weights, "player_id", "left")
-        .join(state, "player_id", "left")
+        players.join(totals, "player_id", "left")
+        .join(settled, "player_id", "left")
         .selectExpr("player_id", "link_weight", "previous AS influence")
-        .fillna({"link_weight": 0.0, "influence": base})
+        .fillna({"link_weight": 0.0, "influence": BASE_INFLUENCE})
     )
 
 
@@ -148,30 +181,27 @@ def _settled_labels(ties: DataFrame) -> DataFrame:
     A player whom every label repels starts a new one. In each step a pseudo-random
     quarter of the players must wait, or neighbours would keep trading labels.
     """
-    members = ties.select("player_id").distinct()
-    edges = materialize(
-        ties.select("player_id", "partner_id", "weight").unionByName(
-            members.selectExpr("player_id", "player_id AS partner_id", "0D AS weight")
-        )
-    )
-    census = take_census(edges, ["player_id"])
+    edges, census = _with_loops(ties)
     # Whole millionths, so that the order of summing never decides between labels.
-    pull = named(pull="sum(rint(weight * 1e6))", own="bool_or(player_id = partner_id)")
-    choose = named(
+    pulls = named(pull="sum(rint(weight * 1e6))", own=f"bool_or({_IS_LOOP})")
+    choice = named(
         label="max(label) FILTER (WHERE own)",
         own_pull="max(pull) FILTER (WHERE own)",
         best="max(struct(pull, label))",
     )
     restless = "greatest(best.pull, 0) > own_pull"
-    state = members.selectExpr("player_id", "xxhash64(player_id, 0) AS label")
-    for step in range(1, MAX_COMMUNITY_STEPS + 1):
+
+    def advance(state: DataFrame, step: int) -> DataFrame:
+        offers = salted_join(edges, state.select("player_id", "label"), census, "inner")
+        if not census.hot_hashes:
+            # Without a hub whose offers must be summed first, one shuffle serves both groupings.
+            offers = offers.repartition("partner_id")
         fresh = f"xxhash64(partner_id, {step})"
-        state = (
-            salted_join(edges, state.select("player_id", "label"), census, "inner")
-            .groupBy("partner_id", "label")
-            .agg(*pull)
+        return (
+            offers.groupBy("partner_id", "label")
+            .agg(*pulls)
             .groupBy("partner_id")
-            .agg(*choose)
+            .agg(*choice)
             .selectExpr(
                 "partner_id AS player_id",
                 f"{restless} AS restless",
@@ -181,12 +211,13 @@ def _settled_labels(ties: DataFrame) -> DataFrame:
                     ELSE {fresh} END AS label""",
             )
         )
-        if step % STEPS_PER_TABLE == 0:
-            state = materialize(state)
-            moving, players = state.agg(F.count_if("restless"), F.count("*")).first()
-            if moving <= RESTLESS_SHARE * players:
-                break
-    return state.select("player_id", "label")
+
+    def is_settled(state: DataFrame) -> bool:
+        moving, players = state.agg(F.count_if("restless"), F.count("*")).first()
+        return moving <= RESTLESS_SHARE * players
+
+    alone = edges.where(_IS_LOOP).selectExpr("player_id", "xxhash64(player_id, 0) AS label")
+    return _iterate(alone, advance, is_settled)
 
 
 def _with_both_ends(ties: DataFrame, players: DataFrame, name: str) -> DataFrame:

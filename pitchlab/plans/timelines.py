@@ -27,7 +27,14 @@ RANGES_PER_TASK = 4
 
 @dataclass(frozen=True)
 class Running:
-    """An aggregate over earlier rows that can be computed range by range."""
+    """An aggregate over earlier rows that can be computed range by range.
+
+    Attributes:
+        value: What is aggregated.
+        scan: The aggregate as a window function, over rows or over range summaries.
+        summarize: The aggregate of a whole range, from its values and their places.
+        merge: Combines the result within a range with that of the ranges before it.
+    """
 
     value: Column
     scan: Callable[[Column], Column]
@@ -108,11 +115,15 @@ class _SplitTimeline(Timeline):
         )
         ranges_before = _before(["_key"], ["_range"])
         far = {f"_far_{n}": r.scan(F.col(n)).over(ranges_before) for n, r in running.items()}
-        # At most one row per range plus one per hot key.
-        carries = F.broadcast(summaries.select("_key", "_range", *named(**far)))
+        # Only the first key of a range can have begun earlier: one row per range at most.
+        carries = (
+            summaries.withColumns({**far, "_continues": F.count("*").over(ranges_before) > 0})
+            .where("_continues")
+            .select("_key", "_range", *far)
+        )
         near = Timeline(["_key", "_range"], self._longest).earlier(ranged, order, **running)
         return (
-            near.join(carries, ["_key", "_range"])
+            near.join(F.broadcast(carries), ["_key", "_range"], "left")
             .withColumns({n: r.merge(F.col(n), F.col(f"_far_{n}")) for n, r in running.items()})
             .drop("_key", "_range", *far)
         )
@@ -146,9 +157,9 @@ def _halving_means(
     """Unroll the recurrence into running sums, one chunk of rows at a time.
 
     The mean before the j-th row of a chunk is (opening + sum of 2**i * value[i] for
-    i < j) / 2**j. Scaling by powers of two is exact, so this gives the same bits as
-    applying the recurrence row by row. A first pass opens later chunks with 0; where
-    those chunks end gives the true openings for a second pass.
+    i < j) / 2**j. Scaling by powers of two is exact, so a chunk gets the same bits as
+    from applying the recurrence row by row. A first pass opens later chunks with 0;
+    where those chunks end gives the true openings for a second pass.
     """
     in_chunk = _before([*group, "_chunk"], ["seq"])
     in_group = Window.partitionBy(*group).orderBy("_chunk", "seq")

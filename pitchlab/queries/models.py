@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from pitchlab.functions import named
 from pitchlab.history import History
-from pitchlab.operators import age_model, clustering, estimates, prediction
+from pitchlab.operators import age_model, backtest, clustering, estimates
 from pitchlab.operators.ratings import player_state
 from pitchlab.plans.scratch import materialize
 from pitchlab.rules import CORRECTED
@@ -96,4 +96,4 @@ def backtest_win_chances(spark: SparkSession, data: str) -> DataFrame:
     of the predictor. The first season has no model.
     """
     history = History(spark, data, CORRECTED)
-    return prediction.backtest_win_chances(history.matches, history.scored, history.tables.players)
+    return backtest.backtest_win_chances(history.matches, history.scored, history.tables.players)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pitchlab.functions import named
 from pitchlab.history import History
 from pitchlab.jobs.league import CHEMISTRY, COUNTERS, MATCHES, PROFILES
-from pitchlab.operators.chemistry import PAIR, player_pairs
+from pitchlab.operators.chemistry import LISTING, PAIR, player_pairs
 from pitchlab.operators.metrics import PLAYER_MATCH
 from pitchlab.operators.reports import build_reports, find_matches
 from pitchlab.plans.scratch import materialize
@@ -43,24 +43,22 @@ def ingest_feed(spark: SparkSession, data: str) -> DataFrame:
 
 def _stored_matches(store: Store) -> DataFrame:
     """Figures per match from every table of a league store; a double write would show in them."""
-    profiles = store.read(PROFILES)
+    profiles = materialize(store.read(PROFILES).select(*LISTING, "rating"))
     pairs = player_pairs(profiles, [], distinct=True)
-    per_match = {
-        "copies": (store.read(MATCHES), named(copies="count(*)", label="max(label)")),
-        "ratings": (profiles, named(rated_players="count(*)", mean_rating="avg(rating)")),
-        "passes": (
-            store.read(COUNTERS).join(profiles, PLAYER_MATCH, "left_semi"),
-            named(passes="sum(passes)"),
-        ),
-        "chemistry": (
-            salted_join(pairs, store.read(CHEMISTRY), take_census(pairs, PAIR)),
-            named(mean_chemistry="avg(chemistry)"),
-        ),
-    }
-    summary, *others = (rows.groupBy("match_id").agg(*sums) for rows, sums in per_match.values())
-    for figures in others:
-        summary = summary.join(figures, "match_id", "left")
-    return summary.fillna({"rated_players": 0, "passes": 0})
+
+    def per_match(rows: DataFrame, **figures: str) -> DataFrame:
+        return rows.groupBy("match_id").agg(*named(**figures))
+
+    counters = store.read(COUNTERS).join(profiles, PLAYER_MATCH, "left_semi")
+    chemistry = salted_join(pairs, store.read(CHEMISTRY), take_census(pairs, PAIR))
+    ratings = per_match(profiles, rated_players="count(*)", mean_rating="avg(rating)")
+    return (
+        per_match(store.read(MATCHES), copies="count(*)", label="max(label)")
+        .join(ratings, "match_id", "left")
+        .join(per_match(counters, passes="sum(passes)"), "match_id", "left")
+        .join(per_match(chemistry, mean_chemistry="avg(chemistry)"), "match_id", "left")
+        .fillna({"rated_players": 0, "passes": 0})
+    )
 
 
 def resume_ingest(spark: SparkSession, data: str) -> DataFrame:
