@@ -45,7 +45,9 @@ class History:
     @cached_property
     def scored(self) -> DataFrame:
         """The appearances with their metrics."""
-        return metrics_with_minutes(self.appearances, self.metrics)
+        # Hot and ordinary players are rated apart, which must not read the events twice.
+        metrics = materialize(self.metrics) if self.census.hot_hashes else self.metrics
+        return metrics_with_minutes(self.appearances, metrics)
 
     @cached_property
     def census(self) -> Census:

@@ -11,6 +11,7 @@ from pitchlab.jobs.league import CHEMISTRY, MATCHES, PROFILES, open_existing, st
 from pitchlab.operators.prediction import predict_win
 from pitchlab.operators.reports import PROFILE_FIGURES, REPORT_FIELDS, match_report, player_profile
 from pitchlab.operators.requests import read_requests, request_squads, validate_squads
+from pitchlab.plans.actions import side_by_side
 from pitchlab.plans.scratch import materialize
 from pitchlab.sources.store import Store
 
@@ -22,25 +23,33 @@ def _nested(results: DataFrame, *fields: Column | str) -> DataFrame:
     return results.select("request_id", "status", *named(answer=F.struct(*fields)))
 
 
-def _results(
-    requests: DataFrame, players: DataFrame, teams: DataFrame, store: Store
-) -> dict[str, DataFrame]:
-    """For each kind of request, its rows of ``request_id``, ``status`` and nested ``answer``."""
-    rules = stored_rules(store.current)
-    profiles = store.read(PROFILES)
+def _win_answers(requests: DataFrame, players: DataFrame, store: Store) -> DataFrame:
     sides = validate_squads(request_squads(requests, players))
-    wins = predict_win(sides, players, profiles, rules, store.read(CHEMISTRY))
-    people = player_profile(requests, players, profiles, rules)
-    matches = match_report(requests, store.read(MATCHES), players, teams)
+    rules = stored_rules(store.current)
+    wins = predict_win(sides, players, store.read(PROFILES), rules, store.read(CHEMISTRY))
     chances = named(
         team1="struct(team1 AS name, chance1 AS `winning chance`)",
         team2="struct(team2 AS name, chance2 AS `winning chance`)",
     )
-    return {
-        "win": _nested(wins, *chances),
-        "profile": _nested(people, *(f"`{name}`" for name in players.columns), *PROFILE_FIGURES),
-        "match": _nested(matches, *REPORT_FIELDS),
-    }
+    return _nested(wins, *chances)
+
+
+def _profile_answers(requests: DataFrame, players: DataFrame, store: Store) -> DataFrame:
+    people = player_profile(requests, players, store.read(PROFILES), stored_rules(store.current))
+    return _nested(people, *(f"`{name}`" for name in players.columns), *PROFILE_FIGURES)
+
+
+def _match_answers(
+    requests: DataFrame, players: DataFrame, teams: DataFrame, store: Store
+) -> DataFrame:
+    return _nested(match_report(requests, store.read(MATCHES), players, teams), *REPORT_FIELDS)
+
+
+def _write_answered(results: DataFrame, kind: str, output: str) -> DataFrame:
+    """Write the answers to one kind of request, and return the requests that got none."""
+    results = materialize(results).withColumn("kind", F.lit(kind))
+    results.where("status = 'ok'").write.options(**KEEP_NULLS).json(f"{output}/{kind}")
+    return results.where("status <> 'ok'").drop("answer")
 
 
 def answer_requests(
@@ -56,16 +65,16 @@ def answer_requests(
     """
     store = open_existing(requests.sparkSession, location)
     parsed = materialize(read_requests(requests))
-    unanswered = [
-        parsed.where(f"kind NOT IN {ANSWERED_KINDS}").selectExpr(
-            "request_id", "kind", "'unsupported' AS status"
-        )
-    ]
-    for kind, results in _results(parsed, players, teams, store).items():
-        results = materialize(results).withColumn("kind", F.lit(kind))
-        results.where("status = 'ok'").write.options(**KEEP_NULLS).json(f"{output}/{kind}")
-        unanswered.append(results.where("status <> 'ok'").drop("answer"))
-    reduce(DataFrame.unionByName, unanswered).write.json(f"{output}/{UNANSWERED}")
+    unanswered = side_by_side(
+        store.spark,
+        lambda: _write_answered(_win_answers(parsed, players, store), "win", output),
+        lambda: _write_answered(_profile_answers(parsed, players, store), "profile", output),
+        lambda: _write_answered(_match_answers(parsed, players, teams, store), "match", output),
+    )
+    unsupported = parsed.where(f"kind NOT IN {ANSWERED_KINDS}").selectExpr(
+        "request_id", "kind", "'unsupported' AS status"
+    )
+    reduce(DataFrame.unionByName, unanswered, unsupported).write.json(f"{output}/{UNANSWERED}")
 
 
 def read_answers(spark: SparkSession, output: str) -> DataFrame:

@@ -1,10 +1,15 @@
 """Write feeds: split a received one by kind, or export recorded history as one."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pitchlab.functions.text import KEEP_NULLS
+from pitchlab.functions import named
 from pitchlab.operators.feed import ARRIVAL, route_feed, sequence_feed
 
+# An exported line opens with one key of its own, which readers of the feed pass over.
+# It lists the line's position, its kind, its match and its record or event number.
+_ORIGIN_START, _ORIGIN_END = '{"origin":[', "],"
+
 
 def split_feed(lines: DataFrame, output: str) -> DataFrame:
     """Write match lines, event lines and rejects to a folder each, and return them."""
@@ -13,8 +18,31 @@ def split_feed(lines: DataFrame, output: str) -> DataFrame:
     return lines.sparkSession.read.schema(routed.schema).parquet(output)
 
 
-def export_feeds(recorded_events: DataFrame, matches: DataFrame, output: str) -> DataFrame:
-    """Write each feed to a folder of JSON lines that ``position`` orders, and return them."""
-    lines = sequence_feed(recorded_events, matches)
-    lines.write.partitionBy("feed_id").options(**KEEP_NULLS).json(output)
-    return lines.sparkSession.read.schema(lines.schema).json(output).select(*lines.columns)
+def export_feeds(recorded_events: DataFrame, matches: DataFrame, output: str) -> None:
+    """Write each feed to a folder of JSON lines that the ingest can read as they are."""
+    origin = F.expr(
+        """concat(position, ',"', kind, '",', nvl(string(match_id), 'null'), ',', source_no)"""
+    )
+    line = F.concat(F.lit(_ORIGIN_START), origin, F.lit(_ORIGIN_END), F.expr("substr(line, 2)"))
+    lines = sequence_feed(recorded_events, matches).select("feed_id", *named(line=line))
+    lines.write.partitionBy("feed_id").text(output)
+
+
+def read_exported_feeds(spark: SparkSession, output: str) -> DataFrame:
+    """The ``sequence_feed`` rows of an export. Only the opening of each line is taken apart."""
+    opening = F.substring_index("value", _ORIGIN_END, 1)
+    return (
+        spark.read.schema("value string, feed_id bigint")
+        .text(output)
+        .withColumn("origin", F.split(F.substring_index(opening, "[", -1), ","))
+        .select(
+            "feed_id",
+            *named(
+                position="bigint(origin[0])",
+                kind="""btrim(origin[1], '"')""",
+                match_id="bigint(nullif(origin[2], 'null'))",
+                source_no="bigint(origin[3])",
+                line=F.overlay("value", F.lit("{"), 1, F.length(opening) + len(_ORIGIN_END)),
+            ),
+        )
+    )

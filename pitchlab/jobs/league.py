@@ -24,6 +24,7 @@ from pitchlab.operators.metrics import (
     sum_counters,
 )
 from pitchlab.operators.ratings import metrics_with_minutes, rating_history
+from pitchlab.plans.actions import side_by_side
 from pitchlab.plans.skew import matching, take_census
 from pitchlab.rules import CLASSIC, Codes, Rules
 from pitchlab.sources.store import Draft, Store, Table, Version
@@ -113,8 +114,11 @@ def _add(draft: Draft, matches: DataFrame, events: DataFrame, rules: Rules) -> N
     """
     is_new_store = not draft.folders.get(PROFILES.name)
     draft.notes["rules"] = asdict(rules)
-    listed = draft.write(APPEARANCES, time_on_pitch(draft.write(MATCHES, matches), rules))
-    counted = draft.write(COUNTERS, player_match_counters(events, rules))
+    listed, counted = side_by_side(
+        draft.spark,
+        lambda: draft.write(APPEARANCES, time_on_pitch(draft.write(MATCHES, matches), rules)),
+        lambda: draft.write(COUNTERS, player_match_counters(events, rules)),
+    )
     if is_new_store:
         profiles = draft.write(PROFILES, _rate(listed, counted, rules))
         draft.write(CHEMISTRY, pair_chemistry(profiles, rules))

@@ -1,6 +1,6 @@
 """Testing the win predictor on matches whose results are known."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from pitchlab.operators.matches import decided_matches
 from pitchlab.operators.prediction import predict_win
 from pitchlab.operators.ratings import rating_history
 from pitchlab.operators.requests import SIDE, squad_facts, validate_squads
+from pitchlab.plans.actions import side_by_side
 from pitchlab.plans.scratch import materialize
 from pitchlab.plans.skew import lookup, take_census
 from pitchlab.rules import CORRECTED, Rules
@@ -66,7 +67,8 @@ def backtest_win_chances(
         profiles = materialize(rating_history(scored.where(f"season < {season}"), census, rules))
         return predict_win(sides, players, profiles, rules)
 
-    predictions = reduce(DataFrame.unionByName, map(predict_season, seasons))
+    folds = (partial(predict_season, season) for season in seasons)
+    predictions = reduce(DataFrame.unionByName, side_by_side(matches.sparkSession, *folds))
     return fixtures.join(predictions, "request_id").selectExpr(
         "request_id AS match_id",
         "season",

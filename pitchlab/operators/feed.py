@@ -8,12 +8,16 @@ from pitchlab.functions import evaluated_once, named
 from pitchlab.functions.text import FLAW, KEEP_NULLS, json_integer, json_keys, read_json
 from pitchlab.operators.matches import match_store
 from pitchlab.plans.scratch import materialize
+from pitchlab.plans.sizes import spread_for_parsing
 from pitchlab.plans.skew import salted_join, take_census
 from pitchlab.plans.timelines import along_timelines, latest
 
 ARRIVAL = ("line_id", "feed_id", "sent_at")
 EVENT_FIELDS = ("event_no", "match_id", "team_id", "player_id", "event_type", "sub_type", "tags")
 
+# Neighbouring lines mostly belong to one match, so they move between tasks in blocks.
+BLOCK_LINES = 256
+
 
 def _tag_ids_one_by_one() -> Column:
     """Tag ids read entry by entry, for a list in which some entries are not objects."""
@@ -43,7 +47,8 @@ def route_feed(lines: DataFrame) -> DataFrame:
         .otherwise("unknown_record")
     )
     return (
-        lines.withColumn("json", evaluated_once(read_json("line", schemas.EVENT_LINE)))
+        spread_for_parsing(lines, F.expr(f"line_id div {BLOCK_LINES}"))
+        .withColumn("json", evaluated_once(read_json("line", schemas.EVENT_LINE)))
         .withColumn("kind", kind)
         .select(
             *lines.columns,
@@ -67,6 +72,11 @@ def parse_events(routed: DataFrame) -> DataFrame:
     return routed.where("kind = 'event'").select(*ARRIVAL, *EVENT_FIELDS)
 
 
+def possible_match_lines(lines: DataFrame) -> DataFrame:
+    """Leave out, without parsing them, the lines that cannot spell the key of a match line."""
+    return lines.where(F.col("line").contains('"status"') | F.col("line").contains(r"\u"))
+
+
 def parse_matches(routed: DataFrame) -> DataFrame:
     """The match lines of ``route_feed`` as ``match_store`` rows, numbered by ``line_id``.
 

@@ -1,6 +1,9 @@
 """What the planner knows about sizes before any job runs."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+
+# Stored text of this size takes longer to parse than a task takes to start.
+PARSED_BYTES_PER_TASK = 256 * 1024
 
 
 def shuffle_width(spark: SparkSession) -> int:
@@ -22,8 +25,25 @@ def fits_broadcast(table: DataFrame) -> bool:
     return size <= _settings(table).autoBroadcastJoinThreshold()
 
 
+def _input_bytes(rows: DataFrame) -> int:
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(_bytes(inputs.apply(index)) for index in range(inputs.size()))
+
+
 def fits_one_task(rows: DataFrame) -> bool:
     """Whether all inputs together are smaller than the least that Spark gives one scan task."""
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(_bytes(inputs.apply(index)) for index in range(inputs.size()))
-    return size <= _settings(rows).filesOpenCostInBytes()
+    return _input_bytes(rows) <= _settings(rows).filesOpenCostInBytes()
+
+
+def spread_for_parsing(rows: DataFrame, by: Column) -> DataFrame:
+    """Share out text that is too small for its scan to use every core, as a live batch is.
+
+    Larger tables and streams are left as they are read.
+    """
+    if rows.isStreaming:
+        return rows
+    size = _input_bytes(rows)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // PARSED_BYTES_PER_TASK)
+    scan_tasks = size // max(_settings(rows).filesOpenCostInBytes(), 1) + 1
+    return rows.repartition(tasks, by) if tasks > 2 * scan_tasks else rows

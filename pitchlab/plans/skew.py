@@ -12,6 +12,8 @@ from pitchlab.plans.sizes import fits_broadcast, fits_one_task, shuffle_width
 
 HOT_ROWS_SETTING = "spark.pitchlab.hotKeyRows"
 DEFAULT_HOT_ROWS = 100_000
+# Groups are dealt to tasks by hash, which evens out when each task gets several.
+GROUPS_PER_TASK = 4
 MAX_FILTER_IDS = 1_000
 
 
@@ -31,19 +33,23 @@ class Census:
 def take_census(rows: DataFrame, keys: Sequence[str]) -> Census:
     """Count the rows of each key now, unless the input is too small for any key to be hot.
 
+    A key is hot if it has many rows and also a sizeable part of one task's fair share.
     Only as many groups are fetched as a shuffle has tasks: any group after those
-    holds less than one task's fair share of the rows.
+    holds less than that share.
     """
     if fits_one_task(rows):
         return Census(tuple(keys))
     spark = rows.sparkSession
-    hot_rows = int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
-    sizes = rows.groupBy(F.xxhash64(*keys)).count()
-    largest = sizes.orderBy(F.desc("count")).take(shuffle_width(spark))
+    tasks = shuffle_width(spark)
+    counts = rows.select(F.xxhash64(*keys).alias("key_hash")).rollup("key_hash").count()
+    sizes = dict(counts.orderBy(F.desc("count")).take(1 + tasks))
+    fair_share = sizes.pop(None, 0) / tasks
+    many = int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+    hot_rows = max(many, fair_share / GROUPS_PER_TASK)
     return Census(
         keys=tuple(keys),
-        largest=max((size for _, size in largest), default=0),
-        hot_hashes=tuple(key_hash for key_hash, size in largest if size > hot_rows),
+        largest=max(sizes.values(), default=0),
+        hot_hashes=tuple(key_hash for key_hash, size in sizes.items() if size > hot_rows),
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pitchlab.functions import Expr, column, named
 from pitchlab.plans.scratch import materialize
 from pitchlab.plans.sizes import shuffle_width
-from pitchlab.plans.skew import Census
+from pitchlab.plans.skew import GROUPS_PER_TASK, Census
 
 # A halving mean scales the rows of a chunk by up to 2**CHUNK, which a double holds.
 # After MEMORY more chunks a value has been halved past the smallest double.
@@ -21,8 +21,6 @@ CHUNK = 512
 MEMORY = 3
 # Chunks of a hot key that one task handles.
 SPAN = 64
-# Ranges are dealt to tasks by hash, which evens out when each task gets several.
-RANGES_PER_TASK = 4
 
 
 @dataclass(frozen=True)
@@ -146,7 +144,7 @@ def _cut_into_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return materialize(
         rows.sortWithinPartitions(F.xxhash64(*rows.columns))
         .withColumn("_range", F.monotonically_increasing_id())
-        .repartitionByRange(RANGES_PER_TASK * shuffle_width(rows.sparkSession), *order, "_range")
+        .repartitionByRange(GROUPS_PER_TASK * shuffle_width(rows.sparkSession), *order, "_range")
         .withColumn("_range", F.spark_partition_id())
     )
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchlab.history import History
-from pitchlab.jobs.feeds import export_feeds, split_feed
+from pitchlab.jobs.feeds import export_feeds, read_exported_feeds, split_feed
 from pitchlab.jobs.registers import update_players, update_teams
 from pitchlab.operators import feed, registers
 from pitchlab.plans.scratch import scratch_path
@@ -34,7 +34,8 @@ def parse_matches(spark: SparkSession, data: str) -> DataFrame:
 
     It has the columns of ``match_store``, with the line id as the record number.
     """
-    return feed.parse_matches(feed.route_feed(Tables(spark, data).feed_lines)).select(MATCH_COLUMNS)
+    lines = feed.possible_match_lines(Tables(spark, data).feed_lines)
+    return feed.parse_matches(feed.route_feed(lines)).select(MATCH_COLUMNS)
 
 
 def sequence_feed(spark: SparkSession, data: str) -> DataFrame:
@@ -45,7 +46,8 @@ def sequence_feed(spark: SparkSession, data: str) -> DataFrame:
     """
     history = History(spark, data)
     output = scratch_path(spark, "feeds")
-    return export_feeds(history.tables.recorded_events, history.matches, output)
+    export_feeds(history.tables.recorded_events, history.matches, output)
+    return read_exported_feeds(spark, output)
 
 
 def read_players(spark: SparkSession, data: str) -> DataFrame:

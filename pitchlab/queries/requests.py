@@ -8,6 +8,7 @@ from pitchlab.operators import age_model, clustering, prediction, ratings, repor
 from pitchlab.operators.chemistry import PAIR
 from pitchlab.operators.registers import PLAYER_COLUMNS
 from pitchlab.operators.requests import ROLE_COUNTS, SIDE
+from pitchlab.plans.actions import side_by_side
 from pitchlab.plans.scratch import materialize
 from pitchlab.queries.models import feature_columns
 from pitchlab.rules import CLASSIC, CORRECTED, Rules
@@ -30,6 +31,14 @@ def _valid_sides(spark: SparkSession, data: str) -> DataFrame:
     return materialize(_sides(spark, data).where("valid"))
 
 
+def _sides_and_profiles(history: History, *columns: str) -> list[DataFrame]:
+    """The checked line-ups and ``saved_profiles`` as tables; neither waits for the other."""
+    spark, data = history.tables.spark, history.tables.folder
+    return side_by_side(
+        spark, lambda: materialize(_sides(spark, data)), lambda: history.saved_profiles(*columns)
+    )
+
+
 def read_requests(spark: SparkSession, data: str) -> DataFrame:
     """What each request asks.
 
@@ -96,8 +105,8 @@ def squad_pairs(spark: SparkSession, data: str) -> DataFrame:
 
     Shows which pairs lift or drag a line-up. Two players who never met count as 0.5.
     """
-    sides = _valid_sides(spark, data)
-    chemistry = prediction.requested_chemistry(sides, History(spark, data).saved_profiles())
+    sides, profiles = _sides_and_profiles(History(spark, data))
+    chemistry = prediction.requested_chemistry(sides, profiles)
     return prediction.squad_pairs(sides, chemistry).select(*SIDE, *PAIR, "known", "chemistry")
 
 
@@ -114,8 +123,7 @@ def cluster_chemistry(spark: SparkSession, data: str) -> DataFrame:
 
     The other half of a side's chemistry coefficient; 0 for a side without such players.
     """
-    sides = _valid_sides(spark, data)
-    profiles = History(spark, data).saved_profiles(*ratings.STATE_INPUTS)
+    sides, profiles = _sides_and_profiles(History(spark, data), *ratings.STATE_INPUTS)
     chemistry = prediction.requested_chemistry(sides, profiles)
     terms = prediction.chemistry_terms(sides, profiles, chemistry)
     return terms.select(*SIDE, "members", "clusters", "cluster_chemistry")
@@ -141,8 +149,8 @@ def retired_players(spark: SparkSession, data: str) -> DataFrame:
 
 def _predictions(spark: SparkSession, data: str, rules: Rules) -> DataFrame:
     history = History(spark, data, rules)
-    profiles = history.saved_profiles("match_date", *ratings.STATE_INPUTS)
-    return prediction.predict_win(_sides(spark, data), history.tables.players, profiles, rules)
+    sides, profiles = _sides_and_profiles(history, "match_date", *ratings.STATE_INPUTS)
+    return prediction.predict_win(sides, history.tables.players, profiles, rules)
 
 
 def predict_win(spark: SparkSession, data: str) -> DataFrame:

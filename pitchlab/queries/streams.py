@@ -16,11 +16,11 @@ from pitchlab.sources.tables import Tables, with_tag_ids
 from pitchlab.streaming import events, form, monitors, reports
 from pitchlab.streaming.ingest import ingest
 from pitchlab.streaming.recovery import ingest_with_interruption
-from pitchlab.streaming.replay import deliveries, replay
+from pitchlab.streaming.replay import StreamJob, deliveries, replay_table
 
 
-def _feed(spark: SparkSession, data: str) -> list[DataFrame]:
-    return deliveries(Tables(spark, data).feed_lines, "line_id")
+def _replay_feed(spark: SparkSession, data: str, job: StreamJob) -> Store:
+    return replay_table(Tables(spark, data), "feed_lines", job)
 
 
 def ingest_feed(spark: SparkSession, data: str) -> DataFrame:
@@ -28,7 +28,7 @@ def ingest_feed(spark: SparkSession, data: str) -> DataFrame:
 
     No line is dropped for lateness, and the outcome equals that of one batch run over the feed.
     """
-    return rated_players(replay(_feed(spark, data), ingest)).select(
+    return rated_players(_replay_feed(spark, data, ingest)).select(
         "player_id",
         "matches_rated",
         "matches_played",
@@ -64,9 +64,11 @@ def _stored_matches(store: Store) -> DataFrame:
 def resume_ingest(spark: SparkSession, data: str) -> DataFrame:
     """Each stored match after an ingest that was stopped inside a batch and restarted.
 
-    A recovery drill: a lost or doubled line would show in ``copies``, ``passes`` or the means.
+    A recovery drill in three batches: one finished, one interrupted and one still to come. A lost
+    or doubled line would show in ``copies``, ``passes`` or the means.
     """
-    return _stored_matches(ingest_with_interruption(_feed(spark, data))).select(
+    parts = deliveries(Tables(spark, data), "feed_lines", 3)
+    return _stored_matches(ingest_with_interruption(parts)).select(
         "match_id", "copies", "label", "rated_players", "passes", "mean_rating", "mean_chemistry"
     )
 
@@ -76,7 +78,7 @@ def stream_ratings(spark: SparkSession, data: str) -> DataFrame:
 
     Only the final version of each row, after all late lines have revised it.
     """
-    profiles = replay(_feed(spark, data), ingest).read(PROFILES)
+    profiles = _replay_feed(spark, data, ingest).read(PROFILES)
     return profiles.select("player_id", "match_id", "seq", "team_id", "played", "rating", "change")
 
 
@@ -86,7 +88,7 @@ def stream_chemistry(spark: SparkSession, data: str) -> DataFrame:
     A revised rating replaces the deltas that it gave before, so each match counts once per
     pair.
     """
-    return replay(_feed(spark, data), ingest).read(CHEMISTRY)
+    return _replay_feed(spark, data, ingest).read(CHEMISTRY)
 
 
 def stream_counters(spark: SparkSession, data: str) -> DataFrame:
@@ -94,7 +96,7 @@ def stream_counters(spark: SparkSession, data: str) -> DataFrame:
 
     They are available at once, before or without the match's record.
     """
-    return replay(_feed(spark, data), events.stream_counters).read(events.LIVE_COUNTERS)
+    return _replay_feed(spark, data, events.stream_counters).read(events.LIVE_COUNTERS)
 
 
 def stream_unique_events(spark: SparkSession, data: str) -> DataFrame:
@@ -102,7 +104,7 @@ def stream_unique_events(spark: SparkSession, data: str) -> DataFrame:
 
     For consumers that must not count a delivery twice, however late its copy arrives.
     """
-    return replay(_feed(spark, data), events.stream_unique_events).read(events.UNIQUE_EVENTS)
+    return _replay_feed(spark, data, events.stream_unique_events).read(events.UNIQUE_EVENTS)
 
 
 def stream_events_with_match(spark: SparkSession, data: str) -> DataFrame:
@@ -110,7 +112,7 @@ def stream_events_with_match(spark: SparkSession, data: str) -> DataFrame:
 
     An event waits until its match line has come; ``waited`` marks those that had to.
     """
-    store = replay(_feed(spark, data), events.stream_events_with_match)
+    store = _replay_feed(spark, data, events.stream_events_with_match)
     return store.read(events.EVENTS_WITH_MATCH)
 
 
@@ -119,7 +121,7 @@ def stream_match_bursts(spark: SparkSession, data: str) -> DataFrame:
 
     The feed never says that a match is over, so the end of a burst is the best sign of it.
     """
-    return replay(_feed(spark, data), monitors.stream_match_bursts).read(monitors.BURSTS)
+    return _replay_feed(spark, data, monitors.stream_match_bursts).read(monitors.BURSTS)
 
 
 def stream_feed_health(spark: SparkSession, data: str) -> DataFrame:
@@ -127,7 +129,7 @@ def stream_feed_health(spark: SparkSession, data: str) -> DataFrame:
 
     A line counts in the hour in which it was sent, however late it arrives.
     """
-    return replay(_feed(spark, data), monitors.stream_feed_health).read(monitors.FEED_HEALTH)
+    return _replay_feed(spark, data, monitors.stream_feed_health).read(monitors.FEED_HEALTH)
 
 
 def stream_career_form(spark: SparkSession, data: str) -> DataFrame:
@@ -137,8 +139,9 @@ def stream_career_form(spark: SparkSession, data: str) -> DataFrame:
     """
     history = History(spark, data)
     kickoffs = materialize(history.matches.select("match_id", "kickoff"))
-    store = replay(
-        deliveries(history.tables.recorded_events, "event_no"),
+    store = replay_table(
+        history.tables,
+        "match_events",
         lambda stream, sink: form.stream_career_form(with_tag_ids(stream), sink, kickoffs),
     )
     return store.read(form.CURRENT_FORM)
@@ -152,9 +155,8 @@ def stream_match_reports(spark: SparkSession, data: str) -> DataFrame:
     history = History(spark, data)
     tables = history.tables
     built = materialize(build_reports(find_matches(history.matches), tables.players, tables.teams))
-    store = replay(
-        deliveries(tables.requests, "request_id"),
-        lambda stream, sink: reports.stream_match_reports(stream, sink, built),
+    store = replay_table(
+        tables, "requests", lambda stream, sink: reports.stream_match_reports(stream, sink, built)
     )
     return store.read(reports.MATCH_REPORTS).select(
         "request_id",

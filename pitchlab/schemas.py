@@ -26,6 +26,15 @@ PLAYERS = """
 TEAMS = "team_id bigint, name string"
 REGISTER_LINES = "file_id bigint, line_no bigint, kind string, line string"
 REQUESTS = "request_id bigint, body string"
+INPUT_TABLES = {
+    "match_events": MATCH_EVENTS,
+    "match_records": MATCH_RECORDS,
+    "feed_lines": FEED_LINES,
+    "players": PLAYERS,
+    "teams": TEAMS,
+    "register_lines": REGISTER_LINES,
+    "requests": REQUESTS,
+}
 
 # Groups of columns that several stored tables share.
 EVENT_FIELDS = """

@@ -19,6 +19,10 @@ class Folder:
     def _path(self, name: str):
         return self._hadoop.fs.Path(self._root, name)
 
+    def is_file(self, name: str) -> bool:
+        """Whether the name stands for a file and not for a subfolder."""
+        return self._files.isFile(self._path(name))
+
     def find(self, pattern: str) -> list[str]:
         """The full paths that match a glob pattern, in order of name."""
         matches = self._files.globStatus(self._path(pattern)) or []

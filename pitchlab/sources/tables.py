@@ -5,7 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchlab import schemas
+from pitchlab.schemas import INPUT_TABLES
+from pitchlab.sources.folders import Folder
 
 
 def with_tag_ids(recorded_events: DataFrame) -> DataFrame:
@@ -20,13 +21,22 @@ class Tables:
     spark: SparkSession
     folder: str
 
-    def _read(self, name: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
+    def read(self, name: str) -> DataFrame:
+        """The table of this name."""
+        return self.spark.read.schema(INPUT_TABLES[name]).parquet(f"{self.folder}/{name}.parquet")
+
+    def stream(self, name: str) -> DataFrame:
+        """The table as a stream: its present files, then any that are added to its folder."""
+        entry = f"{name}.parquet"
+        if Folder(self.spark, self.folder).is_file(entry):
+            # A stream takes a single file only in the form of a pattern.
+            entry = "{" + entry + "}"
+        return self.spark.readStream.schema(INPUT_TABLES[name]).parquet(f"{self.folder}/{entry}")
 
     @property
     def recorded_events(self) -> DataFrame:
         """One row per action on the pitch, as the provider recorded it."""
-        return self._read("match_events", schemas.MATCH_EVENTS)
+        return self.read("match_events")
 
     @property
     def events(self) -> DataFrame:
@@ -36,29 +46,29 @@ class Tables:
     @property
     def records(self) -> DataFrame:
         """One row per delivery of a match record."""
-        return self._read("match_records", schemas.MATCH_RECORDS)
+        return self.read("match_records")
 
     @property
     def feed_lines(self) -> DataFrame:
         """One row per text line received from the live feed."""
-        return self._read("feed_lines", schemas.FEED_LINES)
+        return self.read("feed_lines")
 
     @property
     def players(self) -> DataFrame:
         """The player register."""
-        return self._read("players", schemas.PLAYERS)
+        return self.read("players")
 
     @property
     def teams(self) -> DataFrame:
         """The club register."""
-        return self._read("teams", schemas.TEAMS)
+        return self.read("teams")
 
     @property
     def register_lines(self) -> DataFrame:
         """One row per line of the CSV files that change the registers."""
-        return self._read("register_lines", schemas.REGISTER_LINES)
+        return self.read("register_lines")
 
     @property
     def requests(self) -> DataFrame:
         """One JSON body per user request."""
-        return self._read("requests", schemas.REQUESTS)
+        return self.read("requests")

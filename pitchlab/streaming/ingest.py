@@ -16,23 +16,30 @@ from pitchlab.streaming.sink import BATCH_SECONDS, Sink
 FEED_FORMATS = ("parquet", "text", "socket")
 
 
-def read_feed(spark: SparkSession, feed: str, feed_format: str = "parquet") -> DataFrame:
+def read_feed(
+    spark: SparkSession, feed: str, feed_format: str = "parquet", batch_bytes: int | None = None
+) -> DataFrame:
     """The feed as a stream of text lines.
 
     Args:
         feed: A folder that receives files, or ``host:port`` for a socket.
         feed_format: ``parquet`` for lines that come with ids, ``text`` for bare JSON lines,
             or ``socket``. A socket cannot be read again, so a failure may lose lines.
+        batch_bytes: The size of files that one batch takes, oldest first, so that a backlog
+            is worked off in steps. Without it a batch takes all that has arrived.
     """
+    reader = spark.readStream
+    if batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     if feed_format == "parquet":
-        return spark.readStream.schema(schemas.FEED_LINES).parquet(feed)
+        return reader.schema(schemas.FEED_LINES).parquet(feed)
     if feed_format == "text":
-        lines = spark.readStream.text(feed)
+        lines = reader.text(feed)
         received = "_metadata.file_modification_time"
         origin = "struct(_metadata.file_path, _metadata.file_block_start)"
     elif feed_format == "socket":
         host, port = feed.rsplit(":", 1)
-        lines = spark.readStream.load(format="socket", host=host, port=port, includeTimestamp=True)
+        lines = reader.load(format="socket", host=host, port=port, includeTimestamp=True)
         received, origin = "timestamp", "0"
     else:
         raise ValueError(f"the feed format must be one of {FEED_FORMATS}, not {feed_format!r}")
@@ -80,7 +87,8 @@ def ingest_feed(
     feed_format: str = "parquet",
     batch_seconds: float | None = BATCH_SECONDS,
     rules: Rules | None = None,
+    batch_bytes: int | None = None,
 ) -> StreamingQuery:
     """Start ``ingest`` from a feed, a store and a checkpoint location, or resume it."""
     sink = Sink(Store(spark, location), checkpoint, batch_seconds)
-    return ingest(read_feed(spark, feed, feed_format), sink, rules)
+    return ingest(read_feed(spark, feed, feed_format, batch_bytes), sink, rules)

@@ -9,24 +9,32 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pitchlab.plans.scratch import scratch_path
 from pitchlab.sources.store import Store
+from pitchlab.sources.tables import Tables
 from pitchlab.streaming.sink import Sink
 
 StreamJob = Callable[[DataFrame, Sink], StreamingQuery]
 
-DELIVERIES = 3
+PARTS_SETTING = "spark.pitchlab.replayParts"
+# The column that gives each table's order of arrival.
+ARRIVAL_ORDER = {"feed_lines": "line_id", "match_events": "event_no", "requests": "request_id"}
 
 
-def deliveries(rows: DataFrame, arrival: str, parts: int = DELIVERIES) -> list[DataFrame]:
-    """Cut a table into consecutive parts of about equal size, by an integer arrival column."""
+def deliveries(tables: Tables, name: str, parts: int) -> list[DataFrame]:
+    """Cut a table into parts of about equal size, in order of arrival."""
+    rows, order = tables.read(name), F.col(ARRIVAL_ORDER[name])
     shares = [part / parts for part in range(1, parts)]
-    cuts = rows.agg(F.percentile_approx(arrival, shares, 100)).first()[0] if shares else None
+    cuts = rows.agg(F.percentile_approx(order, shares, 100)).first()[0] if shares else None
     if not cuts:
         return [rows]
-    order = F.col(arrival)
     middle = [rows.where((order > low) & (order <= high)) for low, high in pairwise(cuts)]
     return [rows.where(order <= cuts[0]), *middle, rows.where(order > cuts[-1])]
 
 
+def _catch_up(job: StreamJob, stream: DataFrame, store: Store, checkpoint: str) -> Store:
+    job(stream, Sink(store, checkpoint, batch_seconds=None)).awaitTermination()
+    return store
+
+
 class Replay:
     """A landing folder, a store and a checkpoint in the shared scratch folder."""
 
@@ -44,8 +52,7 @@ class Replay:
         """Resume the job from its checkpoint and run it until it has read all deliveries."""
         store = store or Store(self._spark, self.store_location)
         stream = self._spark.readStream.schema(self._schema).parquet(f"{self._root}/landing")
-        job(stream, Sink(store, f"{self._root}/checkpoint", batch_seconds=None)).awaitTermination()
-        return store
+        return _catch_up(job, stream, store, f"{self._root}/checkpoint")
 
 
 def replay(parts: list[DataFrame], job: StreamJob) -> Store:
@@ -55,3 +62,18 @@ def replay(parts: list[DataFrame], job: StreamJob) -> Store:
         run.deliver(part)
         store = run.catch_up(job)
     return store
+
+
+def replay_table(tables: Tables, name: str, job: StreamJob) -> Store:
+    """Stream a whole table through a job, and return the job's store.
+
+    The table is read where it lies, as a backlog that has all arrived, so nothing is
+    copied. That is one batch, because a table's files are in no order of arrival. To
+    rehearse a live run, ``PARTS_SETTING`` delivers a copy in so many batches instead.
+    """
+    spark = tables.spark
+    parts = int(spark.conf.get(PARTS_SETTING, "1"))
+    if parts > 1:
+        return replay(deliveries(tables, name, parts), job)
+    root = scratch_path(spark, "replay")
+    return _catch_up(job, tables.stream(name), Store(spark, f"{root}/store"), f"{root}/checkpoint")
