@@ -49,15 +49,24 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep the league store up to date from the live feed."""
-    seconds, rules = _batch_seconds(args), PRESETS.get(args.rules)
-    query = ingest_feed(spark, args.feed, args.store, args.checkpoint, args.format, seconds, rules)
+    query = ingest_feed(
+        spark,
+        args.feed,
+        args.store,
+        args.checkpoint,
+        feed_format=args.format,
+        batch_seconds=_batch_seconds(args),
+        rules=PRESETS.get(args.rules),
+        batch_bytes=args.batch_bytes,
+    )
     query.awaitTermination()
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep one live view of a Parquet feed up to date, in a store of its own."""
     sink = Sink(Store(spark, args.store), args.checkpoint, _batch_seconds(args))
-    _VIEWS[args.view](read_feed(spark, args.feed), sink).awaitTermination()
+    lines = read_feed(spark, args.feed, batch_bytes=args.batch_bytes)
+    _VIEWS[args.view](lines, sink).awaitTermination()
 
 
 def _snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -137,6 +146,7 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("view", choices=_VIEWS)
     for stream in ingest, watch:
         stream.add_argument("--batch-seconds", type=float, default=BATCH_SECONDS)
+        stream.add_argument("--batch-bytes", type=int, help="work off a backlog in such steps")
         stream.add_argument("--once", action="store_true", help="take what has arrived, then stop")
 
     command("compact", _compact, "store")

@@ -10,27 +10,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from pitchlab import schemas
 from pitchlab.plans.skew import HOT_ROWS_SETTING
+from pitchlab.schemas import INPUT_TABLES
+from pitchlab.streaming.replay import PARTS_SETTING
 
-SCHEMAS = {
-    "match_events": schemas.MATCH_EVENTS,
-    "match_records": schemas.MATCH_RECORDS,
-    "feed_lines": schemas.FEED_LINES,
-    "players": schemas.PLAYERS,
-    "teams": schemas.TEAMS,
-    "register_lines": schemas.REGISTER_LINES,
-    "requests": schemas.REQUESTS,
-}
 FEED_START = datetime(2024, 3, 10, 1, 30)
 DUEL, FOUL, FREE_KICK, PASS, SHOT = 1, 2, 3, 8, 10
 
 
 def strained_session(spark: SparkSession) -> SparkSession:
-    """A session that treats tiny tables as a cluster treats huge ones, and has summer time."""
+    """A session that treats tiny tables as a cluster treats huge ones.
+
+    It also cuts every stream into three batches, and has summer time.
+    """
     session = spark.newSession()
     for setting, value in {
         HOT_ROWS_SETTING: "40",
+        PARTS_SETTING: "3",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.files.openCostInBytes": "0",
         "spark.sql.files.minPartitionNum": "1",
@@ -47,7 +43,7 @@ def _arrow(rows: list[dict], schema: str) -> pa.Table:
 
 def frame(spark: SparkSession, schema: str, rows: list) -> DataFrame:
     """A DataFrame of dicts or tuples, for a schema or the name of an input table."""
-    schema = SCHEMAS.get(schema, schema)
+    schema = INPUT_TABLES.get(schema, schema)
     fields = StructType.fromDDL(schema)
     dicts = [r if isinstance(r, dict) else dict(zip(fields.names, r, strict=True)) for r in rows]
     return spark.createDataFrame(_arrow(dicts, schema), fields)
@@ -56,7 +52,7 @@ def frame(spark: SparkSession, schema: str, rows: list) -> DataFrame:
 def write_tables(folder: Path, **tables: list[dict]) -> str:
     """Write all input tables to a folder; those not given are empty."""
     folder.mkdir(exist_ok=True)
-    for name, schema in SCHEMAS.items():
+    for name, schema in INPUT_TABLES.items():
         pq.write_table(_arrow(tables.get(name, []), schema), folder / f"{name}.parquet")
     return str(folder)
 

@@ -21,9 +21,12 @@ def run(command, **options):
     main([*command.split(), *flags])
 
 
+def text_lines(folder):
+    return [line for part in folder.glob("part-*") for line in part.read_text().splitlines()]
+
+
 def json_lines(folder):
-    texts = (part.read_text() for part in folder.glob("*.json"))
-    return [json.loads(line) for text in texts for line in text.splitlines()]
+    return [json.loads(line) for line in text_lines(folder)]
 
 
 def test_request_files_are_answered_from_a_backfilled_store(spark, tmp_path):
@@ -114,15 +117,27 @@ def test_a_live_view_is_kept_from_the_command_line(spark, tmp_path):
     assert health.select("line_count", "rejects", "unidentified").collect() == [(3, 1, 1)]
 
 
+def test_a_backlog_is_worked_off_in_steps(spark, tmp_path):
+    for line in feed([event(1, 1), event(1, 2), event(1, 3)]):
+        rows = frame(spark, "feed_lines", [line]).coalesce(1)
+        rows.write.mode("append").save(f"{tmp_path}/feed")
+    folders = {name: tmp_path / name for name in ("feed", "store", "checkpoint")}
+    run("watch health --once", batch_bytes=1, **folders)
+    store = Store(spark, str(folders["store"]))
+    assert store.current.number == 3
+    assert store.read(FEED_HEALTH).select("line_count").collect() == [(3,)]
+
+
 def test_an_exported_history_can_be_merged_and_snapshotted(spark, tmp_path):
     events = [event(1, 1, event_no=1), event(40, 1, event_no=2), event(1, 2, event_no=3)]
     records = [record(match_id, team(1, [1, 2])) for match_id in (1, 40)]
     data = write_tables(tmp_path / "data", match_events=events, match_records=records)
     run("export-feeds", data=data, output=tmp_path / "feeds")
-    exported = sorted(json_lines(tmp_path / "feeds" / "feed_id=1"), key=lambda row: row["position"])
-    assert [row["kind"] for row in exported] == ["match", "event"] * 3
+    exported = tmp_path / "feeds" / "feed_id=1"
+    origins = sorted(document["origin"] for document in json_lines(exported))
+    assert [kind for _, kind, *_ in origins] == ["match", "event"] * 3
 
-    received = write_tables(tmp_path / "received", feed_lines=feed([r["line"] for r in exported]))
+    received = write_tables(tmp_path / "received", feed_lines=feed(text_lines(exported)))
     run("merge", data=received, store=tmp_path / "store")
     run("snapshot", store=tmp_path / "store", output=tmp_path / "monthly")
     months = sorted(path.name for path in tmp_path.glob("monthly/profiles/*/batch=*"))

@@ -4,12 +4,14 @@ import random
 from collections import Counter
 from itertools import accumulate
 from pathlib import Path
+from threading import Barrier
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
+from pitchlab.plans.actions import side_by_side
 from pitchlab.plans.groups import first_per_key, rows_below
 from pitchlab.plans.scratch import SHARED_FOLDER_SETTING, materialize, scratch_scope, shared_folder
 from pitchlab.plans.skew import MAX_FILTER_IDS, lookup, matching, take_census
@@ -135,6 +137,22 @@ def test_a_scope_removes_only_the_tables_made_inside_it(spark):
     assert materialize(outside).count() == 5
 
 
+def test_actions_run_together_and_all_end_before_an_error_is_raised(spark):
+    meeting, ended = Barrier(2, timeout=30), []
+
+    def failing():
+        meeting.wait()
+        raise InterruptedError
+
+    def slow():
+        meeting.wait()
+        ended.append(spark.range(5).count())
+
+    with pytest.raises(InterruptedError):
+        side_by_side(spark, failing, slow)
+    assert ended == [5]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
