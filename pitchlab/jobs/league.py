@@ -35,26 +35,36 @@ _APPEARANCE = """
     on_minute int, off_minute int, minutes bigint"""
 
 # Every feed line merged so far. Event lines are kept as typed fields, all others as text.
-LINES = Table("lines", f"{schemas.FEED_LINES}, kind string, reason string, {schemas.EVENT_FIELDS}")
+LINES = Table(
+    "lines",
+    f"{schemas.FEED_LINES}, kind string, reason string, {schemas.EVENT_FIELDS}",
+    sought_by="line_id",
+)
 MATCHES = Table(
-    "matches", f"{schemas.MATCH_RECORDS}, kickoff timestamp_ntz, date_text string, match_date date"
+    "matches",
+    f"{schemas.MATCH_RECORDS}, kickoff timestamp_ntz, date_text string, match_date date",
+    sought_by="match_id",
 )
-APPEARANCES = Table("appearances", _APPEARANCE)
+APPEARANCES = Table("appearances", _APPEARANCE, sought_by="player_id")
 # Each update appends what it counted; a player's counters for a match are the sum.
 COUNTERS = Table(
-    "counters", ", ".join(f"{name} bigint" for name in (*PLAYER_MATCH, *COUNTER_NAMES))
+    "counters",
+    ", ".join(f"{name} bigint" for name in (*PLAYER_MATCH, *COUNTER_NAMES)),
+    sought_by="player_id",
 )
 PROFILES = Table(
     "profiles",
     f"""{_APPEARANCE}, played boolean, {schemas.METRICS}, performance double, seq bigint,
     previous_rating double, rating double, change double""",
     key=("player_id", "match_id"),
+    sought_by="player_id",
 )
 CHEMISTRY = Table(
     "chemistry",
     """player_a bigint, player_b bigint, matches_together bigint, matches_against bigint,
     chemistry double""",
     key=tuple(PAIR),
+    sought_by="player_a",
 )
 TABLES = (LINES, MATCHES, APPEARANCES, COUNTERS, PROFILES, CHEMISTRY)
 
@@ -125,8 +135,9 @@ def _add(draft: Draft, matches: DataFrame, events: DataFrame, rules: Rules) -> N
         return
 
     before = draft.so_far()
-    with_new_events = draft.read(APPEARANCES, matching(counted, "match_id"))
-    touched = listed.unionByName(with_new_events)
+    # Events rate only listed players, which spares the long history of the unidentified one.
+    earlier = before.read(APPEARANCES, matching(counted, "player_id"))
+    touched = listed.unionByName(earlier.join(counted, PLAYER_MATCH, "left_semi"))
     revised = draft.write(PROFILES, _revised_profiles(draft, touched, rules))
     draft.write(CHEMISTRY, _revised_chemistry(before, revised, rules))
 
@@ -167,8 +178,8 @@ def merge_feed(lines: DataFrame, location: str) -> Store:
 
 
 def compact(spark: SparkSession, location: str) -> Store:
-    """Rewrite every table as one folder, so that reads no longer weed out replaced rows."""
-    store = Store(spark, location)
+    """Rewrite every table without replaced rows, sorted so that a live batch reads little."""
+    store = open_existing(spark, location)
     with store.update() as draft:
         for table in TABLES:
             draft.compact(table)

@@ -28,11 +28,18 @@ Narrowing = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. New rows replace the older rows of their ``key``, or append without one."""
+    """A stored table.
+
+    Attributes:
+        key: New rows replace the older rows of their key, or append without one.
+        sought_by: The column by which updates look rows up. Compaction sorts by it, so
+            that Parquet's statistics rule out most of the table.
+    """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
+    sought_by: str | None = None
     format: str = "parquet"
 
 
@@ -88,9 +95,15 @@ class Draft(Version):
         return Version(self.spark, self.location, self.number, dict(self.folders), dict(self.notes))
 
     def compact(self, table: Table) -> None:
-        """Rewrite a table as one folder without replaced rows."""
-        if len(self.folders.get(table.name, [])) > 1:
-            self.folders[table.name] = [self._save(table, self.read(table))]
+        """Rewrite a table as one sorted folder without replaced rows."""
+        if table.name not in self.folders:
+            return
+        rows = self.read(table)
+        if table.sought_by:
+            # The second column lets the rows of one hot value span several files.
+            order = table.sought_by, F.xxhash64(*(table.key or rows.columns))
+            rows = rows.repartitionByRange(*order).sortWithinPartitions(table.sought_by, *table.key)
+        self.folders[table.name] = [self._save(table, rows)]
 
     def _save(self, table: Table, rows: DataFrame) -> str:
         folder = f"{self.number:010d}-{uuid.uuid4().hex[:8]}"

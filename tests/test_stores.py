@@ -1,11 +1,14 @@
 """Versions, upserts and monthly snapshots."""
 
+from itertools import chain
+
 import pytest
 
 from pitchlab.sources import store as store_module
 from pitchlab.sources.snapshots import load_batches, save_batches
 from pitchlab.sources.store import Store, Table
-from tests.builders import frame
+from tests.builders import frame, strained_session
+from tests.compare import assert_same
 
 SCHEMA = "id bigint, value string"
 LOG = Table("log", SCHEMA)
@@ -78,6 +81,21 @@ def test_folders_are_folded_and_compacted_without_changing_the_content(store, mo
     assert content(store, LATEST) == rows[2:]
 
 
+def test_compaction_gives_each_file_its_own_ids_and_splits_a_hot_one(spark, tmp_path):
+    session = strained_session(spark)
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    table, store = Table("sorted", SCHEMA, sought_by="id"), Store(session, str(tmp_path))
+    rows = session.range(3000).selectExpr("if(id % 2 = 0, 0, id % 100) AS id", "string(id) AS value")
+    with store.update() as draft:
+        draft.write(table, rows)
+        draft.compact(table)
+    assert_same(store.read(table), rows)
+    files = (session.read.parquet(path) for path in sorted(store.read(table).inputFiles()))
+    ids = [[row["id"] for row in file.collect()] for file in files]
+    assert list(chain(*ids)) == sorted(chain(*ids))
+    assert sum(0 in of_file for of_file in ids) == 2
+
+
 def test_saving_a_batch_again_replaces_only_that_batch(spark, tmp_path):
     schema, location = "id bigint, batch string", str(tmp_path)
     assert load_batches(spark, location, schema).isEmpty()
