@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchlab.functions import named
-from pitchlab.functions.text import KEEP_NULLS
+from pitchlab.functions.text import KEEP_NULLS, read_json
 from pitchlab.operators.matches import listed_ids, sheet_ids
 from pitchlab.operators.metrics import PLAYER_MATCH
+from pitchlab.plans.groups import with_group_totals
 from pitchlab.plans.scratch import materialize
 from pitchlab.plans.skew import lookup, take_census
 from pitchlab.plans.timelines import along_timelines, highest
@@ -124,6 +125,59 @@ def audit_team_sheets(records: DataFrame) -> DataFrame:
     )
 
 
+def duplicate_matches(matches: DataFrame, events: DataFrame) -> DataFrame:
+    """Matches that share their day and both teams with another, and so are probably one match."""
+    fixtures = materialize(
+        matches.select(
+            "match_id",
+            "record_no",
+            "match_date",
+            *named(team_ids="sort_array(array_distinct(array_compact(teams_data.team_id)))"),
+        ).where("match_date IS NOT NULL AND size(team_ids) = 2")
+    )
+    repeated = with_group_totals(
+        fixtures,
+        ["match_date", "team_ids"],
+        first_match_id="min_by(match_id, record_no)",
+        copies="count(*)",
+    ).where("copies > 1")
+    activity = events.groupBy("match_id").agg(*named(event_count="count(*)"))
+    return (
+        repeated.join(activity, "match_id", "left")
+        .fillna({"event_count": 0})
+        .select("match_id", "match_date", "team_ids", "first_match_id", "copies", "event_count")
+    )
+
+
+def audit_feed_matches(routed: DataFrame, records: DataFrame) -> DataFrame:
+    """What the lines of ``route_feed`` hold of each match, and what a merge would do with them."""
+    own_id = read_json("line", "wyId bigint")["wyId"]
+    match_id = F.when(F.expr("kind = 'match'"), own_id).otherwise(F.col("match_id"))
+    delivered = (
+        routed.where("kind <> 'reject'")
+        .groupBy(*named(match_id=match_id))
+        .agg(
+            *named(
+                match_lines="count_if(kind = 'match')",
+                event_lines="count_if(kind = 'event')",
+                events_came_first="min_by(kind = 'event', line_id)",
+                first_sent="min(sent_at)",
+                last_sent="max(sent_at)",
+            )
+        )
+        .where("match_id IS NOT NULL")
+    )
+    effect = """CASE
+        WHEN recorded THEN if(event_lines > 0, 'revises_history', 'ignored')
+        WHEN match_lines = 0 THEN 'stranded_events'
+        WHEN event_lines = 0 THEN 'no_events'
+        ELSE 'new_match' END"""
+    recorded = records.selectExpr("match_id", "true AS recorded").distinct()
+    return delivered.join(recorded, "match_id", "left").select(
+        *delivered.columns, *named(effect=effect)
+    )
+
+
 def feed_lateness(lines: DataFrame) -> DataFrame:
     """How far each feed's lines lag behind the latest ``sent_at`` that arrived before them."""
     arrivals = lines.select("feed_id", "line_id", "sent_at")

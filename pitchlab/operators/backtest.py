@@ -77,3 +77,25 @@ def backtest_win_chances(
         "outcome",
         "pow(chance1 / 100 - outcome, 2) AS squared_error",
     )
+
+
+def calibration(backtest: DataFrame, band_points: int = 5) -> DataFrame:
+    """Compare ``backtest_win_chances`` with the results, per band of chances and in total.
+
+    ``brier`` is the mean squared error. ``skill`` is the share by which that lies below the
+    error of always saying 50 percent.
+    """
+    return (
+        backtest.where("status = 'ok'")
+        .withColumn("band", F.expr(f"home_chance - pmod(home_chance, {band_points})"))
+        .rollup("band")
+        .agg(
+            *named(
+                matches="count(*)",
+                mean_chance="avg(home_chance)",
+                mean_outcome="100 * avg(outcome)",
+                brier="avg(squared_error)",
+                skill="1 - try_divide(sum(squared_error), sum(pow(0.5D - outcome, 2)))",
+            )
+        )
+    )

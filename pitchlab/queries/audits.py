@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchlab.history import History
-from pitchlab.operators import audits, estimates, registers
+from pitchlab.operators import audits, estimates, names
+from pitchlab.operators.feed import route_feed
 from pitchlab.operators.matches import squad_rows
+from pitchlab.operators.requests import read_requests
 from pitchlab.sources.tables import Tables
 
 
@@ -41,7 +43,37 @@ def ambiguous_names(spark: SparkSession, data: str) -> DataFrame:
 
     Lists namesakes, and names that differ only in case, spaces or Unicode form.
     """
-    return registers.ambiguous_names(Tables(spark, data).players)
+    return names.ambiguous_names(Tables(spark, data).players)
+
+
+def suggest_names(spark: SparkSession, data: str) -> DataFrame:
+    """The player who was probably meant by each requested name that the register lacks.
+
+    One unknown name costs a whole answer, and ``requests`` says how many it cost. The
+    suggestion has the fewest ``slips``, then the lowest id, and is null if no name is close.
+    """
+    tables = Tables(spark, data)
+    return names.suggest_names(read_requests(tables.requests), tables.players)
+
+
+def duplicate_matches(spark: SparkSession, data: str) -> DataFrame:
+    """Matches that were recorded under more than one id.
+
+    Each id is rated as a match of its own, so a copy without events halves the rating of
+    everyone on its sheet. ``first_match_id`` was delivered first.
+    """
+    history = History(spark, data)
+    return audits.duplicate_matches(history.matches, history.tables.events)
+
+
+def audit_feed_matches(spark: SparkSession, data: str) -> DataFrame:
+    """What the live feed holds of each match, and what merging it would do.
+
+    A dry run of the merge: its ``effect`` is ``new_match``, ``revises_history``, ``ignored`` for
+    a record sent again, ``no_events``, or ``stranded_events`` where no record ever came.
+    """
+    tables = Tables(spark, data)
+    return audits.audit_feed_matches(route_feed(tables.feed_lines), tables.records)
 
 
 def feed_lateness(spark: SparkSession, data: str) -> DataFrame:

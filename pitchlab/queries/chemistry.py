@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchlab.history import History
-from pitchlab.operators import careers, chemistry, lineups, network
+from pitchlab.operators import careers, chemistry, lineups, network, play
 from pitchlab.operators.ratings import STATE_INPUTS
 from pitchlab.rules import CORRECTED
+from pitchlab.sources.tables import Tables
 
 
 def chemistry_deltas(spark: SparkSession, data: str) -> DataFrame:
@@ -43,6 +44,14 @@ def best_partners(spark: SparkSession, data: str) -> DataFrame:
     return careers.best_partners(team_mates, history.tables.players)
 
 
+def passing_links(spark: SparkSession, data: str) -> DataFrame:
+    """How often each player's passes reached each team-mate.
+
+    Chemistry is inferred from ratings alone; this shows which pairs really combine on the pitch.
+    """
+    return play.passing_links(Tables(spark, data).events)
+
+
 def _players_and_ties(spark: SparkSession, data: str) -> tuple[DataFrame, DataFrame]:
     profiles = History(spark, data).saved_profiles()
     ties = network.regular_ties(chemistry.team_mate_chemistry(profiles))

@@ -97,3 +97,12 @@ def backtest_win_chances(spark: SparkSession, data: str) -> DataFrame:
     """
     history = History(spark, data, CORRECTED)
     return backtest.backtest_win_chances(history.matches, history.scored, history.tables.players)
+
+
+def win_chance_calibration(spark: SparkSession, data: str) -> DataFrame:
+    """How often home sides really won, for each five-point band of their backtested chance.
+
+    Tells whether a stated chance can be taken at face value. A draw is half a win, and the row
+    without a ``band`` scores the predictor as a whole.
+    """
+    return backtest.calibration(backtest_win_chances(spark, data))
