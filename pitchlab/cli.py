@@ -3,7 +3,7 @@
 import argparse
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from pitchlab.jobs import answers, feeds, league, monthly, registers
 from pitchlab.operators.matches import match_store
@@ -13,7 +13,7 @@ from pitchlab.session import get_session
 from pitchlab.sources.files import read_players_csv, read_request_files, read_teams_csv
 from pitchlab.sources.store import Store
 from pitchlab.sources.tables import Tables
-from pitchlab.streaming import events, monitors
+from pitchlab.streaming import events, monitors, reports
 from pitchlab.streaming.ingest import FEED_FORMATS, ingest_feed, read_feed
 from pitchlab.streaming.sink import BATCH_SECONDS, Sink
 
@@ -83,20 +83,34 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
         print(folder)
 
 
-def _answer(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Answer requests from the league store."""
-    tables = Tables(spark, args.data)
+def _registers(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, DataFrame]:
     if not (args.data or (args.request_files and args.players_csv and args.teams_csv)):
         raise SystemExit("give --data, or all of --request-files, --players-csv and --teams-csv")
-    answers.answer_requests(
-        read_request_files(spark, args.request_files) if args.request_files else tables.requests,
+    tables = Tables(spark, args.data)
+    return (
         read_players_csv(spark, args.players_csv) if args.players_csv else tables.players,
         read_teams_csv(spark, args.teams_csv) if args.teams_csv else tables.teams,
-        args.store,
-        args.output,
     )
 
 
+def _answer(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Answer requests from the league store."""
+    registers, files = _registers(spark, args), args.request_files
+    requests = read_request_files(spark, files) if files else Tables(spark, args.data).requests
+    answers.answer_requests(requests, *registers, args.store, args.output)
+
+
+def _respond(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep answering requests from the league store as they arrive, into a store of answers."""
+    registers = _registers(spark, args)
+    if args.request_files:
+        requests = read_request_files(spark, args.request_files, as_stream=True)
+    else:
+        requests = Tables(spark, args.data).stream("requests")
+    sink = Sink(Store(spark, args.output), args.checkpoint, _batch_seconds(args))
+    reports.stream_answers(requests, sink, args.store, *registers).awaitTermination()
+
+
 def _update_registers(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the delivered CSV lines into both registers."""
     tables = Tables(spark, args.data)
@@ -144,7 +158,8 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--rules", choices=PRESETS, help="for a new store; default: classic")
     watch = command("watch", _watch, "feed", "store", "checkpoint")
     watch.add_argument("view", choices=_VIEWS)
-    for stream in ingest, watch:
+    respond = command("respond", _respond, "store", "output", "checkpoint")
+    for stream in ingest, watch, respond:
         stream.add_argument("--batch-seconds", type=float, default=BATCH_SECONDS)
         stream.add_argument("--batch-bytes", type=int, help="work off a backlog in such steps")
         stream.add_argument("--once", action="store_true", help="take what has arrived, then stop")
@@ -152,11 +167,11 @@ def _parser() -> argparse.ArgumentParser:
     command("compact", _compact, "store")
     command("snapshot", _snapshot, "store", "output")
 
-    answer = command("answer", _answer, "store", "output")
-    answer.add_argument("--data", help=_LOCATIONS["data"])
-    answer.add_argument("--request-files", help="JSON files, in place of the requests table")
-    answer.add_argument("--players-csv", help="a CSV file, in place of the players table")
-    answer.add_argument("--teams-csv", help="a CSV file, in place of the teams table")
+    for asking in command("answer", _answer, "store", "output"), respond:
+        asking.add_argument("--data", help=_LOCATIONS["data"])
+        asking.add_argument("--request-files", help="JSON files, in place of the requests table")
+        asking.add_argument("--players-csv", help="a CSV file, in place of the players table")
+        asking.add_argument("--teams-csv", help="a CSV file, in place of the teams table")
 
     command("update-registers", _update_registers, "data", "output")
     command("split-feed", _split_feed, "data", "output")

@@ -27,10 +27,20 @@ class History:
         """One row per match."""
         return match_store(self.tables.records)
 
+    @cached_property
+    def rosters(self) -> DataFrame:
+        """The matches without the players' goals and cards."""
+        return match_store(self.tables.rosters)
+
+    @cached_property
+    def scores(self) -> DataFrame:
+        """The matches without team sheets."""
+        return match_store(self.tables.scores)
+
     @cached_property
     def appearances(self) -> DataFrame:
         """One row per match and listed player, with their time on the pitch."""
-        return time_on_pitch(self.matches, self.rules)
+        return time_on_pitch(self.rosters, self.rules)
 
     @cached_property
     def counters(self) -> DataFrame:
@@ -52,7 +62,7 @@ class History:
     @cached_property
     def census(self) -> Census:
         """Listings per player, counted without reading any event."""
-        return take_census(listed_players(self.tables.records), ["player_id"])
+        return take_census(listed_players(self.tables.rosters), ["player_id"])
 
     @cached_property
     def performances(self) -> DataFrame:

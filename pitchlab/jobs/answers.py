@@ -1,6 +1,7 @@
 """Answer a table of requests from the league store and write the answers as JSON."""
 
-from functools import reduce
+from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,48 +9,89 @@ from pyspark.sql import functions as F
 from pitchlab.functions import named
 from pitchlab.functions.text import KEEP_NULLS
 from pitchlab.jobs.league import CHEMISTRY, MATCHES, PROFILES, open_existing, stored_rules
+from pitchlab.operators.age_model import NO_MODEL, AgeLine, rating_by_age, train_age_line
 from pitchlab.operators.prediction import predict_win
 from pitchlab.operators.reports import PROFILE_FIGURES, REPORT_FIELDS, match_report, player_profile
-from pitchlab.operators.requests import read_requests, request_squads, validate_squads
+from pitchlab.operators.requests import (
+    read_requests,
+    request_squads,
+    resolve_players,
+    valid_members,
+    validate_squads,
+)
 from pitchlab.plans.actions import side_by_side
 from pitchlab.plans.scratch import materialize
-from pitchlab.sources.store import Store
+from pitchlab.plans.skew import matching
+from pitchlab.sources.store import Version
 
 ANSWERED_KINDS = ("win", "profile", "match")
 UNANSWERED = "unanswered"
 
 
-def _nested(results: DataFrame, *fields: Column | str) -> DataFrame:
-    return results.select("request_id", "status", *named(answer=F.struct(*fields)))
+def _nested(results: DataFrame, kind: str, *fields: Column | str) -> DataFrame:
+    columns = named(kind=F.lit(kind), answer=F.struct(*fields))
+    return materialize(results.select("request_id", "status", *columns))
 
 
-def _win_answers(requests: DataFrame, players: DataFrame, store: Store) -> DataFrame:
-    sides = validate_squads(request_squads(requests, players))
-    rules = stored_rules(store.current)
-    wins = predict_win(sides, players, store.read(PROFILES), rules, store.read(CHEMISTRY))
-    chances = named(
-        team1="struct(team1 AS name, chance1 AS `winning chance`)",
-        team2="struct(team2 AS name, chance2 AS `winning chance`)",
-    )
-    return _nested(wins, *chances)
-
-
-def _profile_answers(requests: DataFrame, players: DataFrame, store: Store) -> DataFrame:
-    people = player_profile(requests, players, store.read(PROFILES), stored_rules(store.current))
-    return _nested(people, *(f"`{name}`" for name in players.columns), *PROFILE_FIGURES)
-
-
-def _match_answers(
-    requests: DataFrame, players: DataFrame, teams: DataFrame, store: Store
-) -> DataFrame:
-    return _nested(match_report(requests, store.read(MATCHES), players, teams), *REPORT_FIELDS)
+@dataclass
+class Answerer:
+    """Answers requests from a version of the league store, reading only the players asked about.
 
+    Attributes:
+        age_line: Fitted on all profiles when a win request first needs it, and then kept.
+    """
 
-def _write_answered(results: DataFrame, kind: str, output: str) -> DataFrame:
-    """Write the answers to one kind of request, and return the requests that got none."""
-    results = materialize(results).withColumn("kind", F.lit(kind))
-    results.where("status = 'ok'").write.options(**KEEP_NULLS).json(f"{output}/{kind}")
-    return results.where("status <> 'ok'").drop("answer")
+    league: Version
+    players: DataFrame
+    teams: DataFrame
+    age_line: AgeLine = NO_MODEL
+
+    def answer(self, requests: DataFrame) -> dict[str, DataFrame]:
+        """The nested answers of each kind, and as ``UNANSWERED`` the status of all other requests.
+
+        Args:
+            requests: Rows of ``request_id`` and JSON ``body``.
+        """
+        parsed = materialize(read_requests(requests))
+        steps = (partial(step, parsed) for step in (self._wins, self._profiles, self._matches))
+        results = dict(zip(ANSWERED_KINDS, side_by_side(self.league.spark, *steps), strict=True))
+        unsupported = parsed.where(f"kind NOT IN {ANSWERED_KINDS}").selectExpr(
+            "request_id", "kind", "'unsupported' AS status"
+        )
+        refused = (rows.where("status <> 'ok'").drop("answer") for rows in results.values())
+        answered = {kind: rows.where("status = 'ok'") for kind, rows in results.items()}
+        return answered | {UNANSWERED: reduce(DataFrame.unionByName, refused, unsupported)}
+
+    def _wins(self, requests: DataFrame) -> DataFrame:
+        sides = materialize(validate_squads(request_squads(requests, self.players)))
+        members = valid_members(sides)
+        if self.age_line == NO_MODEL and not members.isEmpty():
+            self.age_line = train_age_line(rating_by_age(self.league.read(PROFILES), self.players))
+        theirs = matching(members, "player_id", loosely=True)
+        wins = predict_win(
+            sides,
+            self.players,
+            self.league.read(PROFILES, theirs),
+            stored_rules(self.league),
+            self.league.read(CHEMISTRY, partial(theirs, by="player_a")),
+            self.age_line,
+        )
+        chances = named(
+            team1="struct(team1 AS name, chance1 AS `winning chance`)",
+            team2="struct(team2 AS name, chance2 AS `winning chance`)",
+        )
+        return _nested(wins, "win", *chances)
+
+    def _profiles(self, requests: DataFrame) -> DataFrame:
+        asked = resolve_players(requests.where("kind = 'profile'").select("name"), self.players)
+        profiles = self.league.read(PROFILES, matching(asked, "player_id", loosely=True))
+        people = player_profile(requests, self.players, profiles, stored_rules(self.league))
+        register = (f"`{name}`" for name in self.players.columns)
+        return _nested(people, "profile", *register, *PROFILE_FIGURES)
+
+    def _matches(self, requests: DataFrame) -> DataFrame:
+        reports = match_report(requests, self.league.read(MATCHES), self.players, self.teams)
+        return _nested(reports, "match", *REPORT_FIELDS)
 
 
 def answer_requests(
@@ -63,18 +105,10 @@ def answer_requests(
         requests: Rows of ``request_id`` and JSON ``body``.
         location: The league store.
     """
-    store = open_existing(requests.sparkSession, location)
-    parsed = materialize(read_requests(requests))
-    unanswered = side_by_side(
-        store.spark,
-        lambda: _write_answered(_win_answers(parsed, players, store), "win", output),
-        lambda: _write_answered(_profile_answers(parsed, players, store), "profile", output),
-        lambda: _write_answered(_match_answers(parsed, players, teams, store), "match", output),
-    )
-    unsupported = parsed.where(f"kind NOT IN {ANSWERED_KINDS}").selectExpr(
-        "request_id", "kind", "'unsupported' AS status"
-    )
-    reduce(DataFrame.unionByName, unanswered, unsupported).write.json(f"{output}/{UNANSWERED}")
+    spark = requests.sparkSession
+    outcomes = Answerer(open_existing(spark, location).current, players, teams).answer(requests)
+    for name, rows in outcomes.items():
+        rows.write.options(**KEEP_NULLS).json(f"{output}/{name}")
 
 
 def read_answers(spark: SparkSession, output: str) -> DataFrame:

@@ -9,6 +9,8 @@ from pitchlab.operators.feed import ARRIVAL, route_feed, sequence_feed
 # An exported line opens with one key of its own, which readers of the feed pass over.
 # It lists the line's position, its kind, its match and its record or event number.
 _ORIGIN_START, _ORIGIN_END = '{"origin":[', "],"
+# As plain text, a feed would be thirty times the size of its Parquet tables.
+_FAST_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 
 def split_feed(lines: DataFrame, output: str) -> DataFrame:
@@ -19,13 +21,13 @@ def split_feed(lines: DataFrame, output: str) -> DataFrame:
 
 
 def export_feeds(recorded_events: DataFrame, matches: DataFrame, output: str) -> None:
-    """Write each feed to a folder of JSON lines that the ingest can read as they are."""
+    """Write each feed to a folder of gzipped JSON lines that the ingest can read as they are."""
     origin = F.expr(
         """concat(position, ',"', kind, '",', nvl(string(match_id), 'null'), ',', source_no)"""
     )
     line = F.concat(F.lit(_ORIGIN_START), origin, F.lit(_ORIGIN_END), F.expr("substr(line, 2)"))
     lines = sequence_feed(recorded_events, matches).select("feed_id", *named(line=line))
-    lines.write.partitionBy("feed_id").text(output)
+    lines.write.partitionBy("feed_id").options(**_FAST_GZIP).text(output)
 
 
 def read_exported_feeds(spark: SparkSession, output: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The league store of matches, player profiles and pair chemistry, and the jobs that fill it."""
 
-from dataclasses import asdict
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from pitchlab.operators.chemistry import (
     pair_chemistry,
 )
 from pitchlab.operators.feed import parse_events, parse_matches, route_feed
-from pitchlab.operators.matches import time_on_pitch
+from pitchlab.operators.matches import listed_players, time_on_pitch
 from pitchlab.operators.metrics import (
     METRICS,
     PLAYER_MATCH,
@@ -45,6 +45,7 @@ MATCHES = Table(
     f"{schemas.MATCH_RECORDS}, kickoff timestamp_ntz, date_text string, match_date date",
     sought_by="match_id",
 )
+_ROSTERS = replace(MATCHES, schema=schemas.MATCH_ROSTERS)
 APPEARANCES = Table("appearances", _APPEARANCE, sought_by="player_id")
 # Each update appends what it counted; a player's counters for a match are the sum.
 COUNTERS = Table(
@@ -111,9 +112,10 @@ def _revised_profiles(draft: Draft, players: DataFrame, rules: Rules) -> DataFra
 
 def _revised_chemistry(before: Version, revised: DataFrame, rules: Rules) -> DataFrame:
     """The pairs whose chemistry the revised profiles change, with their new values."""
-    same_matches = before.read(PROFILES, matching(revised, "match_id"))
-    paired = same_matches.unionByName(revised).selectExpr("player_id AS player_a")
-    stored = before.read(CHEMISTRY, matching(paired, "player_a"))
+    in_matches = matching(revised, "match_id")
+    theirs = matching(listed_players(before.read(_ROSTERS, in_matches)), "player_id", loosely=True)
+    same_matches = before.read(PROFILES, lambda rows: in_matches(theirs(rows)))
+    stored = before.read(CHEMISTRY, lambda rows: theirs(rows, by="player_a"))
     return apply_corrections(chemistry_corrections(same_matches, revised, rules), stored)
 
 
@@ -142,21 +144,29 @@ def _add(draft: Draft, matches: DataFrame, events: DataFrame, rules: Rules) -> N
     draft.write(CHEMISTRY, _revised_chemistry(before, revised, rules))
 
 
+def _unmerged(draft: Draft, lines: DataFrame) -> DataFrame:
+    """The lines whose id the store lacks. Ids mostly rise, so this rarely takes a join."""
+    if "last_line_id" not in draft.notes:
+        return lines
+    lowest, highest = lines.agg(F.min("line_id"), F.max("line_id")).first()
+    if lowest is None or lowest > draft.notes["last_line_id"]:
+        return lines
+    merged = draft.read(LINES).where(F.col("line_id").between(lowest, highest))
+    return lines.join(merged, "line_id", "left_anti")
+
+
 def merge_lines(draft: Draft, lines: DataFrame, rules: Rules | None = None) -> None:
     """Add the feed lines whose ``line_id`` is new to the store. A stored match keeps its record."""
     rules = stored_rules(draft, rules)
-    lowest, highest = lines.agg(F.min("line_id"), F.max("line_id")).first()
-    if lowest is None:
+    text = F.expr("if(kind = 'event', NULL, line)")
+    routed = draft.write(LINES, route_feed(_unmerged(draft, lines)).withColumn("line", text))
+    highest = routed.agg(F.max("line_id")).first()[0]
+    if highest is None:
         return
-    last_merged = draft.notes.get("last_line_id", lowest - 1)
-    if lowest <= last_merged:
-        merged = draft.read(LINES).where(F.col("line_id").between(lowest, highest))
-        lines = lines.join(merged, "line_id", "left_anti")
-    draft.notes["last_line_id"] = max(last_merged, highest)
+    draft.notes["last_line_id"] = max(draft.notes.get("last_line_id", highest), highest)
 
-    text = F.expr("if(kind = 'event', NULL, line)")
-    routed = draft.write(LINES, route_feed(lines).withColumn("line", text))
-    matches = parse_matches(routed).join(draft.read(MATCHES), "match_id", "left_anti")
+    known = draft.read(MATCHES, matching(routed.where("kind = 'match'"), "match_id", loosely=True))
+    matches = parse_matches(routed).join(known, "match_id", "left_anti")
     _add(draft, matches, parse_events(routed), rules)
 
 

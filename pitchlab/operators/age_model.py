@@ -26,6 +26,9 @@ class AgeLine:
         return column(age).cast("double") * self.slope + self.intercept
 
 
+NO_MODEL = AgeLine(None, None)
+
+
 def rating_by_age(
     profiles: DataFrame, players: DataFrame, census: Census | None = None
 ) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchlab.functions import named
-from pitchlab.functions.text import KEEP_NULLS, read_json
+from pitchlab.functions.text import KEEP_NULLS
 from pitchlab.operators.matches import listed_ids, sheet_ids
 from pitchlab.operators.metrics import PLAYER_MATCH
 from pitchlab.plans.groups import with_group_totals
@@ -60,12 +60,13 @@ def audit_events(
         "clean": "true",
     }
     alike = ["feed_id", *PLAYER_MATCH, "counted"]
+    # One bit per event number finds the repeats, and neighbouring events share a shuffled row.
     groups = materialize(
         events.withColumn("counted", F.expr(f"event_type IN {rules.codes.counted_types}"))
-        .groupBy("event_no", *alike)
-        .agg(*named(copies="count(*)"))
+        .groupBy(F.shiftright("event_no", 6), *alike)
+        .agg(*named(seen="bit_or(shiftleft(1L, int(event_no & 63)))", copies="count(*)"))
         .groupBy(*alike)
-        .agg(*named(events="count(*)", copies="sum(copies)"))
+        .agg(*named(events="sum(bit_count(seen))", copies="sum(copies)"))
     )
     recorded = matches.selectExpr("match_id", "true AS recorded")
     registered = players.selectExpr("player_id", "true AS registered")
@@ -151,11 +152,9 @@ def duplicate_matches(matches: DataFrame, events: DataFrame) -> DataFrame:
 
 def audit_feed_matches(routed: DataFrame, records: DataFrame) -> DataFrame:
     """What the lines of ``route_feed`` hold of each match, and what a merge would do with them."""
-    own_id = read_json("line", "wyId bigint")["wyId"]
-    match_id = F.when(F.expr("kind = 'match'"), own_id).otherwise(F.col("match_id"))
     delivered = (
-        routed.where("kind <> 'reject'")
-        .groupBy(*named(match_id=match_id))
+        routed.where("kind <> 'reject' AND match_id IS NOT NULL")
+        .groupBy("match_id")
         .agg(
             *named(
                 match_lines="count_if(kind = 'match')",
@@ -165,7 +164,6 @@ def audit_feed_matches(routed: DataFrame, records: DataFrame) -> DataFrame:
                 last_sent="max(sent_at)",
             )
         )
-        .where("match_id IS NOT NULL")
     )
     effect = """CASE
         WHEN recorded THEN if(event_lines > 0, 'revises_history', 'ignored')

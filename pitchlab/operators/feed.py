@@ -26,7 +26,7 @@ def _tag_ids_one_by_one() -> Column:
 
 
 def route_feed(lines: DataFrame) -> DataFrame:
-    """Add each line's ``kind``, the ``reason`` for a reject, and its typed event fields.
+    """Add each line's ``kind``, the ``reason`` for a reject, its match and its event fields.
 
     A JSON object with a top-level ``status`` key is a match, and one with ``eventId``
     an event. A sound line is parsed once; only a flawed one is read again, to tell a
@@ -48,7 +48,7 @@ def route_feed(lines: DataFrame) -> DataFrame:
     )
     return (
         spread_for_parsing(lines, F.expr(f"line_id div {BLOCK_LINES}"))
-        .withColumn("json", evaluated_once(read_json("line", schemas.EVENT_LINE)))
+        .withColumn("json", evaluated_once(read_json("line", schemas.ANY_LINE)))
         .withColumn("kind", kind)
         .select(
             *lines.columns,
@@ -56,7 +56,7 @@ def route_feed(lines: DataFrame) -> DataFrame:
             *named(
                 reason=reason,
                 event_no="json.id",
-                match_id="json.matchId",
+                match_id="if(kind = 'match', json.wyId, json.matchId)",
                 team_id="json.teamId",
                 player_id="json.playerId",
                 event_type=json_integer("json.eventId"),

@@ -1,7 +1,6 @@
 """What the order and timing of events show, as evidence beside ratings and chemistry."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pitchlab.functions import named
 from pitchlab.functions.events import goal_flags, pass_flags
@@ -93,5 +92,5 @@ def goals_on_pitch(appearances: DataFrame, events: DataFrame, rules: Rules = CLA
                 goals_against=f"{witnessed('of_match', 'g.goals')} - {own_balance}",
             )
         )
-        .withColumn("balance_per_90", F.expr(f"{FULL_TIME} * (goals_for - goals_against) / minutes"))
+        .select("*", *named(balance_per_90=f"{FULL_TIME} * (goals_for - goals_against) / minutes"))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pitchlab.functions import named
 from pitchlab.functions.dates import age_on
 from pitchlab.functions.scores import win_chance
-from pitchlab.operators.age_model import AgeLine, rating_by_age, train_age_line
+from pitchlab.operators.age_model import NO_MODEL, AgeLine, rating_by_age, train_age_line
 from pitchlab.operators.chemistry import PAIR, pair_chemistry
 from pitchlab.operators.clustering import member_features, request_clusters
 from pitchlab.operators.requests import SIDE, valid_members
@@ -176,6 +176,7 @@ def predict_win(
     profiles: DataFrame,
     rules: Rules = CLASSIC,
     chemistry: DataFrame | None = None,
+    line: AgeLine | None = None,
 ) -> DataFrame:
     """Answer all win requests with one age model and a fixed number of jobs.
 
@@ -183,10 +184,11 @@ def predict_win(
         sides: The result of ``validate_squads``.
         profiles: A stored or materialized ``rating_history``; it is read several times.
         chemistry: The stored ``pair_chemistry``. Without it, the pairs needed are computed.
+        line: A fitted age model. With it, only the requested players' profiles are needed.
     """
-    line = train_age_line(rating_by_age(profiles, players))
+    line = line or train_age_line(rating_by_age(profiles, players))
     rated = materialize(rate_sides(sides, line))
-    answerable = rated if line.slope is not None else rated.limit(0)
+    answerable = rated.limit(0) if line == NO_MODEL else rated
     if chemistry is None:
         chemistry = requested_chemistry(answerable, profiles, rules)
     return team_strength(rated, chemistry_terms(answerable, profiles, chemistry, rules), rules)

@@ -7,6 +7,7 @@ from pitchlab import schemas
 from pitchlab.functions import evaluated_once, named
 from pitchlab.functions.text import FLAW, json_keys, read_json, to_day
 from pitchlab.operators.registers import players_by_name
+from pitchlab.plans.sizes import spread_for_parsing
 from pitchlab.plans.skew import lookup
 from pitchlab.rules import LINEUP_SIZE, ROLE_MINIMUMS
 
@@ -39,7 +40,8 @@ def read_requests(requests: DataFrame) -> DataFrame:
     is_plain = F.expr(f"json.{FLAW} IS NULL AND json.req_type IS NOT NULL")
     keys = F.when(is_plain, F.array(F.lit("req_type"))).otherwise(json_keys("text"))
     parsed = (
-        requests.select("request_id", *named(text=_tidied("body")))
+        spread_for_parsing(requests, F.col("request_id"))
+        .select("request_id", *named(text=_tidied("body")))
         .withColumn("json", evaluated_once(read_json("text", schemas.REQUEST_BODY)))
         .withColumn("keys", evaluated_once(keys))
         .withColumn("json", F.expr("if(keys IS NULL, NULL, json)"))

@@ -46,4 +46,4 @@ def spread_for_parsing(rows: DataFrame, by: Column) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size // PARSED_BYTES_PER_TASK)
     scan_tasks = size // max(_settings(rows).filesOpenCostInBytes(), 1) + 1
-    return rows.repartition(tasks, by) if tasks > 2 * scan_tasks else rows
+    return rows.repartition(tasks, by) if tasks >= 2 * scan_tasks else rows

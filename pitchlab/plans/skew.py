@@ -3,6 +3,7 @@
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,10 +20,10 @@ MAX_FILTER_IDS = 1_000
 
 @dataclass(frozen=True)
 class Census:
-    """A bound on the size of a table's groups, and which groups are too large for one task."""
+    """Which groups of a table are too large for one task, and a bound on the size of the others."""
 
     keys: tuple[str, ...]
-    largest: float = math.inf
+    largest_ordinary: float = math.inf
     hot_hashes: tuple[int, ...] = ()
 
     def is_hot(self) -> Column:
@@ -48,7 +49,7 @@ def take_census(rows: DataFrame, keys: Sequence[str]) -> Census:
     hot_rows = max(many, fair_share / GROUPS_PER_TASK)
     return Census(
         keys=tuple(keys),
-        largest=max(sizes.values(), default=0),
+        largest_ordinary=max((n for n in sizes.values() if n <= hot_rows), default=math.inf),
         hot_hashes=tuple(key_hash for key_hash, size in sizes.items() if size > hot_rows),
     )
 
@@ -97,14 +98,27 @@ def lookup(
     return salted_join(rows, table, census, how)
 
 
-def matching(wanted: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
-    """A step that keeps the rows whose integer ``key`` occurs in ``wanted``.
+def matching(wanted: DataFrame, key: str, loosely: bool = False) -> Callable[..., DataFrame]:
+    """A step that keeps the rows whose integer ``key``, or column ``by``, occurs in ``wanted``.
 
     A few ids become a filter, which Parquet uses to skip row groups; more become a semi-join.
+    The ids are found when the step is first taken.
+
+    Args:
+        loosely: Keep all rows rather than shuffle them, where further rows do no harm.
     """
-    ids = wanted.select(key).dropna().distinct()
-    few = [str(row[key]) for row in ids.take(MAX_FILTER_IDS + 1)]
-    if len(few) <= MAX_FILTER_IDS:
-        return lambda rows: rows.where(f"{key} IN ({', '.join(few) or 'NULL'})")
-    ids = materialize(ids)
-    return lambda rows: lookup(rows, ids, [key], "left_semi")
+
+    @cache
+    def ids() -> list[str] | DataFrame:
+        different = wanted.select(key).dropna().distinct()
+        few = [str(row[key]) for row in different.take(MAX_FILTER_IDS + 1)]
+        return few if len(few) <= MAX_FILTER_IDS else materialize(different)
+
+    def keep(rows: DataFrame, by: str = key) -> DataFrame:
+        if isinstance(ids(), list):
+            return rows.where(f"{by} IN ({', '.join(ids()) or 'NULL'})")
+        if loosely and not fits_broadcast(ids()):
+            return rows
+        return lookup(rows, ids().toDF(by), [by], "left_semi")
+
+    return keep

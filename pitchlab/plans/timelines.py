@@ -4,6 +4,7 @@ An ordinary key is one window partition. A hot key is cut into ranges that are
 scanned side by side, and each range then receives the summary of those before it.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -74,7 +75,7 @@ def _before(group: Sequence[str], order: Sequence[str]) -> WindowSpec:
 class Timeline:
     """Ordered computations for keys whose rows fit one task. Nulls sort first."""
 
-    def __init__(self, keys: Sequence[str], longest: float):
+    def __init__(self, keys: Sequence[str], longest: float = math.inf):
         self._keys = list(keys)
         self._longest = longest
 
@@ -119,7 +120,7 @@ class _SplitTimeline(Timeline):
             .where("_continues")
             .select("_key", "_range", *far)
         )
-        near = Timeline(["_key", "_range"], self._longest).earlier(ranged, order, **running)
+        near = Timeline(["_key", "_range"]).earlier(ranged, order, **running)
         return (
             near.join(F.broadcast(carries), ["_key", "_range"], "left")
             .withColumns({n: r.merge(F.col(n), F.col(f"_far_{n}")) for n, r in running.items()})
@@ -203,7 +204,7 @@ def along_timelines(
     """
     keys = keys or census.keys
     if not census.hot_hashes:
-        return compute(rows, Timeline(keys, census.largest))
-    ordinary = compute(rows.where(~census.is_hot()), Timeline(keys, census.largest))
-    hot = compute(rows.where(census.is_hot()), _SplitTimeline(keys, census.largest))
+        return compute(rows, Timeline(keys, census.largest_ordinary))
+    ordinary = compute(rows.where(~census.is_hot()), Timeline(keys, census.largest_ordinary))
+    hot = compute(rows.where(census.is_hot()), _SplitTimeline(keys))
     return ordinary.unionByName(hot)

@@ -63,7 +63,7 @@ def duplicate_matches(spark: SparkSession, data: str) -> DataFrame:
     everyone on its sheet. ``first_match_id`` was delivered first.
     """
     history = History(spark, data)
-    return audits.duplicate_matches(history.matches, history.tables.events)
+    return audits.duplicate_matches(history.scores, history.tables.events)
 
 
 def audit_feed_matches(spark: SparkSession, data: str) -> DataFrame:

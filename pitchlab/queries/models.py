@@ -96,7 +96,7 @@ def backtest_win_chances(spark: SparkSession, data: str) -> DataFrame:
     of the predictor. The first season has no model.
     """
     history = History(spark, data, CORRECTED)
-    return backtest.backtest_win_chances(history.matches, history.scored, history.tables.players)
+    return backtest.backtest_win_chances(history.rosters, history.scored, history.tables.players)
 
 
 def win_chance_calibration(spark: SparkSession, data: str) -> DataFrame:

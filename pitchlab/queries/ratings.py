@@ -91,7 +91,7 @@ def rule_change_impact(spark: SparkSession, data: str) -> DataFrame:
     metrics = materialize(history.metrics)
 
     def profiles(rules: Rules) -> DataFrame:
-        scored = ratings.metrics_with_minutes(time_on_pitch(history.matches, rules), metrics)
+        scored = ratings.metrics_with_minutes(time_on_pitch(history.rosters, rules), metrics)
         return ratings.rating_history(scored, history.census, rules)
 
     return careers.rule_change_impact(profiles(CLASSIC), profiles(CORRECTED))

@@ -15,7 +15,7 @@ def league_table(spark: SparkSession, data: str) -> DataFrame:
     Three points for a win and one for a draw, from the scores of matches that were played.
     """
     history = History(spark, data)
-    return standings.league_table(history.matches, history.tables.teams).select(
+    return standings.league_table(history.scores, history.tables.teams).select(
         *SEASON,
         "team_id",
         "team_name",

@@ -1,5 +1,7 @@
 """Queries that replay a whole table through a streaming job and report its final output."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchlab.functions import named
@@ -172,3 +174,15 @@ def stream_match_reports(spark: SparkSession, data: str) -> DataFrame:
             sent_off="array_size(red_cards)",
         ),
     )
+
+
+def stream_answers(spark: SparkSession, data: str) -> DataFrame:
+    """The outcome of every request as it streams in, from the store that the ingest keeps.
+
+    The live service from end to end. The store starts empty, so it knows only the feed's matches.
+    """
+    tables = Tables(spark, data)
+    league = _replay_feed(spark, data, ingest).location
+    registers = {"players": tables.players, "teams": tables.teams}
+    job = partial(reports.stream_answers, location=league, **registers)
+    return replay_table(tables, "requests", job).read(reports.ANSWERS).drop("league_version")

@@ -1,24 +1,30 @@
 """Fixed schemas of the input tables and of the JSON documents inside them."""
 
-_LISTED = (
-    "array<struct<player_id: bigint, goals: string, own_goals: string,"
-    " yellow_cards: string, red_cards: string>>"
-)
-TEAMS_DATA = f"""array<struct<
-    team_id: bigint, side: string, score: int,
-    formation: struct<
-        lineup: {_LISTED},
-        bench: {_LISTED},
-        substitutions: array<struct<player_in: bigint, player_out: bigint, minute: int>>>>>"""
 
+def _teams(player_fields: str) -> str:
+    return f"""array<struct<
+        team_id: bigint, side: string, score: int,
+        formation: struct<
+            lineup: array<struct<{player_fields}>>,
+            bench: array<struct<{player_fields}>>,
+            substitutions: array<struct<player_in: bigint, player_out: bigint, minute: int>>>>>"""
+
+
+def _records(teams: str) -> str:
+    return f"""
+        record_no bigint, match_id bigint, competition_id bigint, season int, gameweek int,
+        status string, date_utc string, label string, duration string, winner string, venue string,
+        teams_data {teams}"""
+
+
+TEAMS_DATA = _teams(
+    "player_id: bigint, goals: string, own_goals: string, yellow_cards: string, red_cards: string"
+)
 MATCH_EVENTS = """
     event_no bigint, feed_id bigint, match_id bigint, team_id bigint, player_id bigint,
     event_type int, sub_type int, tags array<struct<id: int>>, match_period string,
     event_sec double"""
-MATCH_RECORDS = f"""
-    record_no bigint, match_id bigint, competition_id bigint, season int, gameweek int,
-    status string, date_utc string, label string, duration string, winner string, venue string,
-    teams_data {TEAMS_DATA}"""
+MATCH_RECORDS = _records(TEAMS_DATA)
 FEED_LINES = "line_id bigint, feed_id bigint, sent_at timestamp_ntz, line string"
 PLAYERS = """
     player_id bigint, name string, role string, birth_date string, birth_area string,
@@ -36,6 +42,10 @@ INPUT_TABLES = {
     "requests": REQUESTS,
 }
 
+# Spark prunes no fields inside arrays of arrays, so readers of records name the part they need.
+MATCH_ROSTERS = _records(_teams("player_id: bigint"))
+MATCH_SCORES = _records("array<struct<team_id: bigint, score: int>>")
+
 # Groups of columns that several stored tables share.
 EVENT_FIELDS = """
     event_no bigint, match_id bigint, team_id bigint, player_id bigint, event_type int,
@@ -63,9 +73,9 @@ MATCH_LINE = f"""
 
 # Keys whose mere presence matters are variants: a JSON null is then a value, and
 # only a missing key is a SQL null.
-EVENT_LINE = """
-    status variant, eventId variant, id bigint, matchId bigint, teamId bigint, playerId bigint,
-    subEventId int, tags array<struct<id: int>>"""
+ANY_LINE = """
+    status variant, wyId bigint, eventId variant, id bigint, matchId bigint, teamId bigint,
+    playerId bigint, subEventId int, tags array<struct<id: int>>"""
 REQUEST_BODY = """
     req_type bigint, date string, label string, name string,
     team1 map<string, string>, team2 map<string, string>"""

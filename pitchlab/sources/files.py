@@ -32,9 +32,9 @@ def read_teams_csv(spark: SparkSession, path: str) -> DataFrame:
     return typed.where("team_id IS NOT NULL")
 
 
-def read_request_files(spark: SparkSession, path: str) -> DataFrame:
-    """One request per JSON file. Its id is a hash of its ``file``."""
-    documents = spark.read.text(path, wholetext=True)
+def read_request_files(spark: SparkSession, path: str, as_stream: bool = False) -> DataFrame:
+    """One request per JSON file. Its id is the ``xxhash64`` of its ``file``."""
+    documents = (spark.readStream if as_stream else spark.read).text(path, wholetext=True)
     return documents.selectExpr(
         "xxhash64(_metadata.file_path) AS request_id",
         "value AS body",

@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from itertools import count
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +21,9 @@ from pitchlab.functions.text import KEEP_NULLS
 from pitchlab.plans.groups import first_per_key
 from pitchlab.sources.folders import Folder
 
-# Beyond this many folders, all of a table's folders but the first are folded into one.
-MAX_FOLDERS = 24
+# This many small folders of a table are folded into one, as many of those again, and so on.
+# So the number of folders, and of rewrites of a row, grows with the logarithm of the updates.
+FOLDED_TOGETHER = 8
 
 Narrowing = Callable[[DataFrame], DataFrame]
 
@@ -32,8 +34,7 @@ class Table:
 
     Attributes:
         key: New rows replace the older rows of their key, or append without one.
-        sought_by: The column by which updates look rows up. Compaction sorts by it, so
-            that Parquet's statistics rule out most of the table.
+        sought_by: The id column by which updates look rows up.
     """
 
     name: str
@@ -42,6 +43,14 @@ class Table:
     sought_by: str | None = None
     format: str = "parquet"
 
+    def arranged(self, rows: DataFrame) -> DataFrame:
+        """Rows laid out for files of even size, in which Parquet's statistics find an id."""
+        if not self.sought_by:
+            return rows.hint("rebalance")
+        # The hash lets the rows of one hot id span several files.
+        ranges = rows.repartitionByRange(self.sought_by, F.xxhash64(*(self.key or rows.columns)))
+        return ranges.sortWithinPartitions(self.sought_by, *self.key)
+
 
 @dataclass
 class Version:
@@ -84,10 +93,14 @@ class Draft(Version):
     def write(self, table: Table, rows: DataFrame) -> DataFrame:
         """Upsert or append rows, once per table and version, and return them as written."""
         written = self._save(table, rows)
-        first, *later = folders = [*self.folders.get(table.name, []), written]
-        if len(folders) > MAX_FOLDERS:
-            folders = [first, self._save(table, self._read(table, later))]
-        self.folders[table.name] = folders
+        first, *later = [*self.folders.get(table.name, []), written]
+        for folds in count():
+            alike = [folder for folder in later if folder.endswith(f"-{folds}")]
+            if len(alike) < FOLDED_TOGETHER:
+                break
+            folded = table.arranged(self._read(table, alike))
+            later[-len(alike) :] = [self._save(table, folded, folds + 1)]
+        self.folders[table.name] = [first, *later]
         return self._read(table, [written])
 
     def so_far(self) -> Version:
@@ -96,17 +109,11 @@ class Draft(Version):
 
     def compact(self, table: Table) -> None:
         """Rewrite a table as one sorted folder without replaced rows."""
-        if table.name not in self.folders:
-            return
-        rows = self.read(table)
-        if table.sought_by:
-            # The second column lets the rows of one hot value span several files.
-            order = table.sought_by, F.xxhash64(*(table.key or rows.columns))
-            rows = rows.repartitionByRange(*order).sortWithinPartitions(table.sought_by, *table.key)
-        self.folders[table.name] = [self._save(table, rows)]
-
-    def _save(self, table: Table, rows: DataFrame) -> str:
-        folder = f"{self.number:010d}-{uuid.uuid4().hex[:8]}"
+        if table.name in self.folders:
+            self.folders[table.name] = [self._save(table, table.arranged(self.read(table)))]
+
+    def _save(self, table: Table, rows: DataFrame, folds: int = 0) -> str:
+        folder = f"{self.number:010d}-{uuid.uuid4().hex[:8]}-{folds}"
         columns = StructType.fromDDL(table.schema).fieldNames()
         stamped = rows.selectExpr(*columns, f"{self.number}L AS _version")
         stamped.write.save(f"{self.location}/{table.name}/{folder}", table.format, **KEEP_NULLS)

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchlab.schemas import INPUT_TABLES
+from pitchlab.schemas import INPUT_TABLES, MATCH_ROSTERS, MATCH_SCORES
 from pitchlab.sources.folders import Folder
 
 
@@ -21,9 +21,10 @@ class Tables:
     spark: SparkSession
     folder: str
 
-    def read(self, name: str) -> DataFrame:
-        """The table of this name."""
-        return self.spark.read.schema(INPUT_TABLES[name]).parquet(f"{self.folder}/{name}.parquet")
+    def read(self, name: str, schema: str | None = None) -> DataFrame:
+        """The table of this name, or the part of it that a narrower schema names."""
+        reader = self.spark.read.schema(schema or INPUT_TABLES[name])
+        return reader.parquet(f"{self.folder}/{name}.parquet")
 
     def stream(self, name: str) -> DataFrame:
         """The table as a stream: its present files, then any that are added to its folder."""
@@ -48,6 +49,16 @@ class Tables:
         """One row per delivery of a match record."""
         return self.read("match_records")
 
+    @property
+    def rosters(self) -> DataFrame:
+        """The records without the players' goals and cards, which are most of their size."""
+        return self.read("match_records", MATCH_ROSTERS)
+
+    @property
+    def scores(self) -> DataFrame:
+        """The records with only the id and the score of each team."""
+        return self.read("match_records", MATCH_SCORES)
+
     @property
     def feed_lines(self) -> DataFrame:
         """One row per text line received from the live feed."""

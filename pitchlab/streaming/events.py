@@ -24,11 +24,14 @@ UNIQUE_EVENTS = Table(
     event_type int, sub_type int, tags array<int>""",
 )
 WAITING_EVENTS = Table(
-    "waiting_events", "line_id bigint, match_id bigint, player_id bigint, event_type int"
+    "waiting_events",
+    "line_id bigint, match_id bigint, player_id bigint, event_type int",
+    sought_by="match_id",
 )
 KNOWN_MATCHES = Table(
     "known_matches",
     "match_id bigint, record_no bigint, label string, kickoff timestamp_ntz, squad array<bigint>",
+    sought_by="match_id",
 )
 EVENTS_WITH_MATCH = Table(
     "events_with_match",
@@ -65,16 +68,17 @@ def stream_unique_events(lines: DataFrame, sink: Sink) -> StreamingQuery:
 def _attach_matches(draft: Draft, lines: DataFrame) -> None:
     text = F.expr("if(kind = 'match', line, NULL)")
     routed = materialize(route_feed(lines).withColumn("line", text))
+    in_batch = matching(routed, "match_id", loosely=True)
     arrived = draft.write(
         KNOWN_MATCHES,
         parse_matches(routed)
         .withColumn("squad", F.expr(sheet_ids()))
-        .join(draft.read(KNOWN_MATCHES), "match_id", "left_anti"),
+        .join(draft.read(KNOWN_MATCHES, in_batch), "match_id", "left_anti"),
     )
     # A match arrives only once, so its waiting events are released only once.
-    released = lookup(draft.read(WAITING_EVENTS), arrived, ["match_id"], "inner")
+    released = lookup(draft.read(WAITING_EVENTS, in_batch), arrived, ["match_id"], "inner")
     events = parse_events(routed).where("match_id IS NOT NULL")
-    known = draft.read(KNOWN_MATCHES, matching(events, "match_id"))
+    known = draft.read(KNOWN_MATCHES, in_batch)
     ready = lookup(events, known, ["match_id"], "inner").select(*released.columns)
     flags = named(waited="record_no > line_id", in_squad="array_contains(squad, player_id) IS TRUE")
     draft.write(EVENTS_WITH_MATCH, released.unionByName(ready).select("*", *flags))

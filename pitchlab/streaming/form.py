@@ -13,7 +13,10 @@ from pitchlab.sources.store import Draft, Table
 from pitchlab.streaming.sink import Sink
 
 LIVE_METRICS = Table(
-    "live_metrics", f"match_id bigint, player_id bigint, {schemas.METRICS}", tuple(PLAYER_MATCH)
+    "live_metrics",
+    f"match_id bigint, player_id bigint, {schemas.METRICS}",
+    key=tuple(PLAYER_MATCH),
+    sought_by="player_id",
 )
 CURRENT_FORM = Table(
     "current_form",

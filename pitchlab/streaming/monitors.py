@@ -28,7 +28,12 @@ BURSTS = Table(
     goals bigint""",
     key=("match_id",),
 )
-SLOTS = Table("burst_slots", f"{BURSTS.schema}, slot timestamp_ntz", key=("match_id", "slot"))
+SLOTS = Table(
+    "burst_slots",
+    f"{BURSTS.schema}, slot timestamp_ntz",
+    key=("match_id", "slot"),
+    sought_by="match_id",
+)
 
 
 def _slot_start(minutes: int) -> Column:

@@ -1,8 +1,14 @@
-"""Match reports for requests as they arrive."""
+"""Answers to requests as they arrive."""
+
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pitchlab.functions.text import KEEP_NULLS
+from pitchlab.jobs.answers import UNANSWERED, Answerer
+from pitchlab.jobs.league import open_existing
 from pitchlab.operators.reports import match_requests, serve_reports
 from pitchlab.operators.requests import read_requests
 from pitchlab.sources.store import Draft, Table
@@ -16,6 +22,9 @@ MATCH_REPORTS = Table(
     yellow_cards array<string>, red_cards array<string>""",
     format="json",
 )
+ANSWERS = Table(
+    "answers", "request_id bigint, kind string, status string, answer string, league_version bigint"
+)
 
 
 def stream_match_reports(requests: DataFrame, sink: Sink, reports: DataFrame) -> StreamingQuery:
@@ -29,3 +38,29 @@ def stream_match_reports(requests: DataFrame, sink: Sink, reports: DataFrame) ->
         draft.write(MATCH_REPORTS, serve_reports(match_requests(read_requests(batch)), reports))
 
     return sink.start(requests, answer)
+
+
+def stream_answers(
+    requests: DataFrame, sink: Sink, location: str, players: DataFrame, teams: DataFrame
+) -> StreamingQuery:
+    """Append the outcome of every request, from the league store as it stands at that moment.
+
+    The ingest may be writing to that store. Each batch reads one ``league_version`` of it
+    throughout. The age model hardly moves with one more match, so it is fitted once per start.
+
+    Args:
+        location: The league store.
+    """
+    spark = sink.store.spark
+    answerer = Answerer(open_existing(spark, location).current, players, teams)
+
+    def answer(draft: Draft, batch: DataFrame) -> None:
+        answerer.league = open_existing(spark, location).current
+        outcomes = answerer.answer(batch)
+        unanswered = outcomes.pop(UNANSWERED).withColumn("answer", F.lit(None).cast("string"))
+        as_text = F.to_json("answer", KEEP_NULLS)
+        answered = (rows.withColumn("answer", as_text) for rows in outcomes.values())
+        rows = reduce(DataFrame.unionByName, answered, unanswered)
+        draft.write(ANSWERS, rows.selectExpr("*", f"{answerer.league.number}L AS league_version"))
+
+    return sink.start(requests, answer)

@@ -13,6 +13,11 @@ from tests.builders import strained_session
 from tests.compare import expected, rows_of
 from tests.odd_league import write_odd_league
 
+JVM_OPTIONS = (
+    "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+    " -XX:ReservedCodeCacheSize=1g"
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -23,7 +28,7 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.sql.crossJoin.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             SHARED_FOLDER_SETTING: str(tmp_path_factory.mktemp("shared")),
         },
     )

@@ -185,7 +185,8 @@ def _requests(rng: random.Random, records: list[dict]) -> list[dict]:
     bodies += [win_request(side[:11], odd) for odd in odd_sides]
     bodies += [{"req_type": 1}, {"req_type": 1, "team1": 4, "team2": {"x": None, "y": 5}}]
     names = [f"Player {id_}" for id_ in [*side, *CROWD[:9], 4242]] + ["Same"] * 45 + [None]
-    names += ["RENE\u0301 ROE", "Reén Roe", "ené Roe", "Sme", "aSme", "Sames", "Smae ", "Sa", "x", " "]
+    names += ["RENE\u0301 ROE", "Reén Roe", "ené Roe"]
+    names += ["Sme", "aSme", "Sames", "Smae ", "Sa", "x", " "]
     bodies += [{"req_type": 2, "name": name} for name in names]
     bodies += [{"date": (r["date_utc"] or "")[:10], "label": r["label"]} for r in records]
     bodies += [{"req_type": kind, "date": "2023-01-01"} for kind in (None, "2", 3, 1.0, True)]

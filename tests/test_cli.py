@@ -2,15 +2,28 @@
 
 import json
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import AnalysisException
 
 from pitchlab.cli import main
+from pitchlab.jobs.league import PROFILES
 from pitchlab.jobs.monthly import load_chemistry
 from pitchlab.sources.store import Store
 from pitchlab.sources.tables import Tables
 from pitchlab.streaming.monitors import FEED_HEALTH
-from tests.builders import event, feed, frame, listed, record, team, win_request, write_tables
+from pitchlab.streaming.reports import ANSWERS
+from tests.builders import (
+    event,
+    feed,
+    frame,
+    listed,
+    player,
+    record,
+    team,
+    win_request,
+    write_tables,
+)
 from tests.compare import assert_same, expected
 
 ROLES = ["GK", "DF", "DF", "DF", "MD", "MD", "FW", "FW", "FW", "FW", "FW"]
@@ -22,7 +35,8 @@ def run(command, **options):
 
 
 def text_lines(folder):
-    return [line for part in folder.glob("part-*") for line in part.read_text().splitlines()]
+    texts = (pa.input_stream(part).read().decode() for part in folder.glob("part-*"))
+    return [line for text in texts for line in text.splitlines()]
 
 
 def json_lines(folder):
@@ -78,6 +92,20 @@ def test_request_files_are_answered_from_a_backfilled_store(spark, tmp_path):
     assert unanswered["status"] == "not_found"
 
 
+def test_each_request_is_answered_once_from_the_store_of_its_moment(spark, tmp_path):
+    lines = feed([record(1, team(1, [1])), event(1, 1), event(1, 1, tags=[])])
+    inbox, league = tmp_path / "inbox", tmp_path / "league"
+    inbox.mkdir()
+    for known in 2, 3:
+        data = write_tables(tmp_path / str(known), feed_lines=lines[:known], players=[player(1)])
+        run("merge", data=data, store=league)
+        (inbox / f"{known}.json").write_text('{"req_type": 2, "name": "Player 1"}')
+        folders = {name: tmp_path / name for name in ("output", "checkpoint")}
+        run("respond --once", data=data, store=league, request_files=inbox, **folders)
+    rows = Store(spark, str(tmp_path / "output")).read(ANSWERS).orderBy("league_version").collect()
+    assert [json.loads(row["answer"])["percent_pass_accuracy"] for row in rows] == [100, 50]
+
+
 def test_answering_needs_a_store(spark, data_root, tmp_path):
     with pytest.raises(FileNotFoundError):
         run("answer", data=f"{data_root}/sf0.001", store=tmp_path / "none", output=tmp_path / "out")
@@ -139,6 +167,10 @@ def test_an_exported_history_can_be_merged_and_snapshotted(spark, tmp_path):
 
     received = write_tables(tmp_path / "received", feed_lines=feed(text_lines(exported)))
     run("merge", data=received, store=tmp_path / "store")
+    folders = {"store": tmp_path / "live", "checkpoint": tmp_path / "checkpoint"}
+    run("ingest --once", feed=exported, format="text", **folders)
+    assert_same(*(Store(spark, f"{tmp_path}/{name}").read(PROFILES) for name in ("live", "store")))
+
     run("snapshot", store=tmp_path / "store", output=tmp_path / "monthly")
     months = sorted(path.name for path in tmp_path.glob("monthly/profiles/*/batch=*"))
     assert months == ["batch=2023-08", "batch=2023-09"]

@@ -110,6 +110,12 @@ def test_matching_keeps_the_wanted_keys_however_many(session, ids):
     assert ("PushedFilters: [In(id" in plan_of(kept)) == (ids == 3)
 
 
+def test_loose_matching_never_shuffles_the_rows(spark, strained):
+    for session, kept in (spark, 1500), (strained, 2000):
+        step = matching(session.range(1500), "id", loosely=True)
+        assert step(session.range(2000).toDF("other"), by="other").count() == kept
+
+
 def test_the_first_row_per_key_is_chosen_before_the_shuffle(spark):
     firsts = first_per_key(spark.range(100).selectExpr("id % 3 AS key", "id"), ["key"], ["id"])
     below_shuffle = plan_of(firsts).split("Exchange")[1]

@@ -34,6 +34,12 @@ def test_metrics_read_only_the_columns_and_rows_that_they_need(spark, data_root)
     assert not re.search("event_no|feed_id|team_id|match_period|event_sec", plan)
 
 
+def test_ratings_do_not_read_the_goals_and_cards_on_team_sheets(spark, data_root, capsys):
+    QUERIES["rating_history"](spark, f"{data_root}/sf0.001").explain("formatted")
+    read = " ".join(re.findall("ReadSchema: .*", capsys.readouterr().out))
+    assert "lineup:array<struct<player_id:bigint>>" in read and "yellow_cards" not in read
+
+
 def test_events_are_shuffled_once_for_their_names_when_nothing_is_broadcast(strained, data_root):
     plan = plan_of(QUERIES["named_events"](strained, f"{data_root}/sf0.001"))
     assert "Broadcast" not in plan

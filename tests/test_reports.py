@@ -6,6 +6,7 @@ import pytest
 
 from pitchlab.operators import audits, careers, registers, standings
 from pitchlab.operators.matches import match_store, squad_rows, time_on_pitch
+from pitchlab.operators.names import ambiguous_names
 from pitchlab.operators.ratings import ratings_as_of
 from pitchlab.plans.skew import take_census
 from tests.builders import FEED_START, frame, listed, player, record, team
@@ -43,7 +44,7 @@ def test_the_first_valid_line_of_the_newest_file_updates_a_player(spark):
 def test_names_are_folded_but_accents_still_matter(spark):
     names = ["René Roe", "Rene\u0301 Roe", " RENÉ  roe", "René Roe", "Rene Roe"]
     players = frame(spark, "players", [player(n, name=name) for n, name in enumerate(names)])
-    found = registers.ambiguous_names(players).orderBy("player_id")
+    found = ambiguous_names(players).orderBy("player_id")
     assert found.select("group_size", "resolves_to").collect() == [(4, 0), (4, 1), (4, 2), (4, 0)]
 
 

@@ -69,7 +69,7 @@ def test_a_second_writer_is_refused(store):
 
 
 def test_folders_are_folded_and_compacted_without_changing_the_content(store, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_FOLDERS", 3)
+    monkeypatch.setattr(store_module, "FOLDED_TOGETHER", 2)
     rows = [(0, "a"), (1, "b"), (0, "c"), (1, "d"), (2, "e")]
     for row in rows:
         put(store, [row])
@@ -81,11 +81,23 @@ def test_folders_are_folded_and_compacted_without_changing_the_content(store, mo
     assert content(store, LATEST) == rows[2:]
 
 
+def test_folding_leaves_older_and_larger_folders_alone(store, monkeypatch, tmp_path):
+    monkeypatch.setattr(store_module, "FOLDED_TOGETHER", 3)
+    for number in range(13):
+        with store.update() as draft:
+            draft.write(LOG, frame(store.spark, SCHEMA, [(number, "a")]))
+    assert content(store, LOG) == [(number, "a") for number in range(13)]
+    assert len(store.current.folders["log"]) == 3
+    ever_written = store.spark.read.parquet(*map(str, tmp_path.glob("store/log/*")))
+    writes = ever_written.groupBy("id").count().orderBy("id").collect()
+    assert [row["count"] for row in writes] == [1] + [3] * 9 + [2] * 3
+
+
 def test_compaction_gives_each_file_its_own_ids_and_splits_a_hot_one(spark, tmp_path):
     session = strained_session(spark)
     session.conf.set("spark.sql.adaptive.enabled", "false")
     table, store = Table("sorted", SCHEMA, sought_by="id"), Store(session, str(tmp_path))
-    rows = session.range(3000).selectExpr("if(id % 2 = 0, 0, id % 100) AS id", "string(id) AS value")
+    rows = session.range(3000).selectExpr("id % 2 * (id % 100) AS id", "string(id) AS value")
     with store.update() as draft:
         draft.write(table, rows)
         draft.compact(table)
