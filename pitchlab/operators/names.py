@@ -1,14 +1,14 @@
 """Names that are nearly the same: among registered players, and between requests and register."""
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchlab.functions import named
 from pitchlab.operators.registers import with_player_name
 from pitchlab.plans.groups import with_group_totals
 from pitchlab.plans.scratch import materialize
-from pitchlab.plans.skew import lookup
+from pitchlab.plans.skew import lookup, matching
 
 # The most letters that a name which was cut short may lack.
 MAX_CUT_OFF = 3
@@ -53,36 +53,31 @@ def ambiguous_names(players: DataFrame) -> DataFrame:
     )
 
 
-def _cut_everywhere(names: DataFrame) -> DataFrame:
-    """Every way to cut ``folded`` into a ``head`` and a ``tail``, either of which may be empty."""
-    cuts = names.withColumn("cut", F.expr("explode(sequence(0, length(folded)))"))
-    return cuts.selectExpr("*", "left(folded, cut) AS head", "substr(folded, cut + 1) AS tail")
+def _patterns(names: DataFrame, max_cut_off: int) -> DataFrame:
+    """Hashes that two names share if they are so many ``slips`` apart, for ``id`` and ``folded``.
 
-
-def _registered_patterns(spellings: DataFrame) -> DataFrame:
-    """The best player for each name as it is, with any one letter left open, and cut short."""
-    whole_or_open = "if(tail = '', xxhash64(head), xxhash64(head, substr(tail, 2)))"
-    beginning = f"if(length(tail) <= {MAX_CUT_OFF}, xxhash64(head, true), NULL)"
-    ways = f"stack(2, 0, {whole_or_open}, length(tail), {beginning})"
-    return (
-        _cut_everywhere(spellings)
-        .selectExpr("resolves_to AS player_id", f"{ways} AS (cut_off, pattern)")
-        .dropna()
-        .groupBy("pattern")
-        .agg(*named(found="min(struct(cut_off, player_id))"))
+    A name is cut at every place, and no letter, one letter or the order of two is left open
+    there. Heads and tails are hashed as running values, so the work is linear in its length.
+    """
+    forwards = Window.partitionBy("id").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    backwards = Window.partitionBy("id").orderBy(F.desc("place"))
+    cuts = (
+        names.repartition("id")
+        .selectExpr("id", "length(folded) AS size", "array_append(split(folded, ''), '') letters")
+        .selectExpr("id", "size", "posexplode(slice(letters, 1, size + 1)) AS (place, letter)")
+        .withColumn("head", F.expr("bit_xor(xxhash64(place, letter))").over(forwards))
+        .withColumn("tail", F.expr("bit_xor(xxhash64(size - place, letter))").over(backwards))
+        .fillna({"head": 0})
     )
-
-
-def _intended_patterns(unknown: DataFrame) -> DataFrame:
-    """The patterns of all names that a typist may have meant, with the number of ``slips``."""
-    beginning = "if(tail = '', xxhash64(head, true), NULL)"
-    left_out = "xxhash64(head, tail)"
-    mistyped = "xxhash64(head, substr(tail, 2))"
-    added = "xxhash64(head || substr(tail, 2))"
-    swapped = "xxhash64(head || reverse(left(tail, 2)) || substr(tail, 3))"
-    ways = f"stack(5, 0, {beginning}, 1, {left_out}, 1, {mistyped}, 1, {added}, 1, {swapped})"
-    cuts = _cut_everywhere(unknown.select("folded").distinct())
-    return cuts.selectExpr("xxhash64(folded) AS typed", f"{ways} AS (slips, pattern)").dropna()
+    two_letters = F.sort_array(F.array("letter", F.lag("letter").over(backwards)))
+    openings = named(
+        none_open="xxhash64(head, tail)",
+        one_open=F.xxhash64("head", F.lag("tail").over(backwards)),
+        order_open=F.xxhash64("head", two_letters, F.lag("tail", 2).over(backwards)),
+        end_open=f"if(size - place <= {max_cut_off}, head, NULL)",
+    )
+    ways = "stack(4, 1, none_open, 1, one_open, 1, order_open, size - place, end_open)"
+    return cuts.select("*", *openings).selectExpr("id", f"{ways} AS (slips, pattern)").dropna()
 
 
 def suggest_names(requests: DataFrame, players: DataFrame) -> DataFrame:
@@ -108,14 +103,16 @@ def suggest_names(requests: DataFrame, players: DataFrame) -> DataFrame:
         .join(spellings, "name", "left_anti")
         .withColumn("folded", _folded("name"))
     )
-    meant = materialize(
-        _intended_patterns(unknown)
-        .join(_registered_patterns(spellings).hint("merge"), "pattern")
-        .groupBy("typed")
-        .agg(*named(best="min(struct(slips + found.cut_off AS slips, found.player_id))"))
-        .select("typed", "best.*")
+    typed = unknown.withColumn("id", F.xxhash64("folded"))
+    tried = materialize(_patterns(typed.select("id", "folded").distinct(), 0).drop("slips"))
+    registered = _patterns(spellings.selectExpr("resolves_to AS id", "folded"), MAX_CUT_OFF)
+    best = (
+        matching(tried, "pattern", loosely=True)(registered)
+        .groupBy("pattern")
+        .agg(*named(best="min(struct(slips, id AS player_id))"))
     )
-    suggested = lookup(unknown.withColumn("typed", F.xxhash64("folded")), meant, ["typed"])
+    meant = tried.join(best.hint("merge"), "pattern").groupBy("id").agg(*named(best="min(best)"))
+    suggested = lookup(typed, materialize(meant.select("id", "best.*")), ["id"])
     return with_player_name(suggested, players, "suggestion").select(
         "name", "requests", "player_id", "suggestion", "slips"
     )

@@ -15,7 +15,7 @@ from tests.odd_league import write_odd_league
 
 JVM_OPTIONS = (
     "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages"
-    " -XX:ReservedCodeCacheSize=1g"
+    " -XX:ReservedCodeCacheSize=1g -XX:TieredStopAtLevel=1"
 )
 
 
@@ -28,6 +28,7 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.sql.crossJoin.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "6g",
+            "spark.buffer.pageSize": "2m",
             "spark.driver.extraJavaOptions": JVM_OPTIONS,
             SHARED_FOLDER_SETTING: str(tmp_path_factory.mktemp("shared")),
         },

@@ -4,12 +4,25 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
-from pitchlab.operators import audits, careers, registers, standings
+from pitchlab.operators import audits, careers, play, registers, standings
 from pitchlab.operators.matches import match_store, squad_rows, time_on_pitch
-from pitchlab.operators.names import ambiguous_names
+from pitchlab.operators.names import ambiguous_names, suggest_names
 from pitchlab.operators.ratings import ratings_as_of
+from pitchlab.operators.requests import read_requests
 from pitchlab.plans.skew import take_census
-from tests.builders import FEED_START, frame, listed, player, record, team
+from pitchlab.sources.tables import with_tag_ids
+from tests.builders import (
+    FEED_START,
+    PASS,
+    SHOT,
+    event,
+    frame,
+    listed,
+    player,
+    record,
+    requests,
+    team,
+)
 
 
 def matches(spark, *records):
@@ -48,6 +61,38 @@ def test_names_are_folded_but_accents_still_matter(spark):
     assert found.select("group_size", "resolves_to").collect() == [(4, 0), (4, 1), (4, 2), (4, 0)]
 
 
+def test_one_slip_is_forgiven_anywhere_in_a_name_of_any_length(spark):
+    # Names made up for the test, and misspelt on purpose.
+    padding = "na" * 20_000
+    people = [player(1, name=f"{padding}Zoë{padding}"), player(2, name="𠮷田 Io")]
+    cases = {
+        f"{padding}ZOË{padding}": (1, 0),
+        f"{padding}Zëo{padding}": (1, 1),
+        f"{padding}Zo{padding}": (1, 1),
+        f"{padding}Z{padding}": (None, None),
+        "吉田 Io": (2, 1),
+        "𠮷𠮷田 Io": (2, 1),
+        "𠮷田": (2, 3),
+        "𠮷": (None, None),
+    }
+    asked = frame(spark, "requests", requests([{"req_type": 2, "name": name} for name in cases]))
+    found = suggest_names(read_requests(asked), frame(spark, "players", people)).collect()
+    assert {row["name"]: (row["player_id"], row["slips"]) for row in found} == cases
+
+
+def test_a_goal_counts_for_those_on_the_pitch_in_its_minute(spark):
+    sheets = team(1, [1], [2, 3], [(2, 1, 45)]), team(2, [4], side="away")
+    appearances = time_on_pitch(match_store(frame(spark, "match_records", [record(1, *sheets)])))
+    goals = [
+        event(1, 1, SHOT, [101], team_id=1, match_period="1H", event_sec=47 * 60),
+        event(1, 2, PASS, [102], team_id=1, match_period="2H", event_sec=0),
+        event(1, 4, SHOT, [101], team_id=2, match_period="2H", event_sec=None),
+    ]
+    found = play.goals_on_pitch(appearances, with_tag_ids(frame(spark, "match_events", goals)))
+    balances = found.orderBy("player_id").select("player_id", "goals_for", "goals_against")
+    assert balances.collect() == [(1, 1, 0), (2, 0, 1), (4, 1, 1)]
+
+
 def test_a_table_ranks_by_points_then_difference_then_goals(spark):
     def result(match_id, home, away, score, **more):
         sides = team(home, [], score=score[0]), team(away, [], score=score[1])
