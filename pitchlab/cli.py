@@ -1,14 +1,17 @@
 """The command line: one subcommand per job."""
 
 import argparse
+import json
+import logging
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchlab.jobs import answers, feeds, league, monthly, registers
 from pitchlab.operators.matches import match_store
 from pitchlab.queries.catalog import QUERIES, summary
-from pitchlab.rules import PRESETS
+from pitchlab.rules import PRESETS, Rules
 from pitchlab.session import get_session
 from pitchlab.sources.files import read_players_csv, read_request_files, read_teams_csv
 from pitchlab.sources.store import Store
@@ -24,6 +27,7 @@ _LOCATIONS = {
     "feed": "folder that receives feed files, or host:port",
     "checkpoint": "folder for the stream's progress",
 }
+_RULES = f"{', '.join(PRESETS)} or a JSON file of switches and codes"
 _VIEWS = {
     "counters": events.stream_counters,
     "unique-events": events.stream_unique_events,
@@ -37,9 +41,18 @@ def _batch_seconds(args: argparse.Namespace) -> float | None:
     return None if args.once else args.batch_seconds
 
 
+def _rules(choice: str) -> Rules:
+    if choice in PRESETS:
+        return PRESETS[choice]
+    try:
+        return Rules.from_dict(json.loads(Path(choice).read_text(encoding="utf-8")))
+    except (OSError, TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(f"must be {_RULES}: {error}") from error
+
+
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build the league store from the recorded history."""
-    league.backfill(spark, args.data, args.store, PRESETS[args.rules])
+    league.backfill(spark, args.data, args.store, args.rules)
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -56,7 +69,7 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
         args.checkpoint,
         feed_format=args.format,
         batch_seconds=_batch_seconds(args),
-        rules=PRESETS.get(args.rules),
+        rules=args.rules,
         batch_bytes=args.batch_bytes,
     )
     query.awaitTermination()
@@ -77,6 +90,11 @@ def _snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
     monthly.save_chemistry(profiles, f"{args.output}/chemistry", league.stored_rules(version))
 
 
+def _status(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the league store's progress, rejects and rules as JSON."""
+    print(json.dumps(league.status(league.open_existing(spark, args.store)), indent=2))
+
+
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite the league store for fast reads, and list the folders that it no longer needs."""
     for folder in league.compact(spark, args.store).unused_folders():
@@ -150,20 +168,22 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     backfill = command("backfill", _backfill, "data", "store")
-    backfill.add_argument("--rules", choices=PRESETS, default="classic")
+    backfill.add_argument("--rules", type=_rules, default="classic", help=_RULES)
     command("merge", _merge, "data", "store")
 
     ingest = command("ingest", _ingest, "feed", "store", "checkpoint")
     ingest.add_argument("--format", choices=FEED_FORMATS, default="parquet")
-    ingest.add_argument("--rules", choices=PRESETS, help="for a new store; default: classic")
+    ingest.add_argument("--rules", type=_rules, help=f"for a new store: {_RULES}")
     watch = command("watch", _watch, "feed", "store", "checkpoint")
     watch.add_argument("view", choices=_VIEWS)
     respond = command("respond", _respond, "store", "output", "checkpoint")
     for stream in ingest, watch, respond:
         stream.add_argument("--batch-seconds", type=float, default=BATCH_SECONDS)
-        stream.add_argument("--batch-bytes", type=int, help="work off a backlog in such steps")
         stream.add_argument("--once", action="store_true", help="take what has arrived, then stop")
+    for stream in ingest, watch:
+        stream.add_argument("--batch-bytes", type=int, help="work off a backlog in such steps")
 
+    command("status", _status, "store")
     command("compact", _compact, "store")
     command("snapshot", _snapshot, "store", "output")
 
@@ -188,4 +208,6 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("pitchlab").setLevel(logging.INFO)
     args.run(get_session(), args)

@@ -32,19 +32,17 @@ def export_feeds(recorded_events: DataFrame, matches: DataFrame, output: str) ->
 
 def read_exported_feeds(spark: SparkSession, output: str) -> DataFrame:
     """The ``sequence_feed`` rows of an export. Only the opening of each line is taken apart."""
+    lines = spark.read.text(output)
+    # An export of no events has no folder from which to take this column.
+    feed_id = F.col("feed_id") if "feed_id" in lines.columns else F.lit(None)
     opening = F.substring_index("value", _ORIGIN_END, 1)
-    return (
-        spark.read.schema("value string, feed_id bigint")
-        .text(output)
-        .withColumn("origin", F.split(F.substring_index(opening, "[", -1), ","))
-        .select(
-            "feed_id",
-            *named(
-                position="bigint(origin[0])",
-                kind="""btrim(origin[1], '"')""",
-                match_id="bigint(nullif(origin[2], 'null'))",
-                source_no="bigint(origin[3])",
-                line=F.overlay("value", F.lit("{"), 1, F.length(opening) + len(_ORIGIN_END)),
-            ),
+    return lines.withColumn("origin", F.split(F.substring_index(opening, "[", -1), ",")).select(
+        *named(
+            feed_id=feed_id.cast("bigint"),
+            position="bigint(origin[0])",
+            kind="""btrim(origin[1], '"')""",
+            match_id="bigint(nullif(origin[2], 'null'))",
+            source_no="bigint(origin[3])",
+            line=F.overlay("value", F.lit("{"), 1, F.length(opening) + len(_ORIGIN_END)),
         )
     )

@@ -1,6 +1,7 @@
 """The league store of matches, player profiles and pair chemistry, and the jobs that fill it."""
 
 from dataclasses import asdict, replace
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pitchlab.operators.chemistry import (
     chemistry_corrections,
     pair_chemistry,
 )
-from pitchlab.operators.feed import parse_events, parse_matches, route_feed
+from pitchlab.operators.feed import REJECT_REASONS, parse_events, parse_matches, route_feed
 from pitchlab.operators.matches import listed_players, time_on_pitch
 from pitchlab.operators.metrics import (
     METRICS,
@@ -26,7 +27,7 @@ from pitchlab.operators.metrics import (
 from pitchlab.operators.ratings import metrics_with_minutes, rating_history
 from pitchlab.plans.actions import side_by_side
 from pitchlab.plans.skew import matching, take_census
-from pitchlab.rules import CLASSIC, Codes, Rules
+from pitchlab.rules import CLASSIC, Rules
 from pitchlab.sources.store import Draft, Store, Table, Version
 
 _APPEARANCE = """
@@ -83,7 +84,7 @@ def stored_rules(version: Version, wanted: Rules | None = None) -> Rules:
     noted = version.notes.get("rules")
     if noted is None:
         return wanted or CLASSIC
-    rules = Rules(**noted | {"codes": Codes(**noted["codes"])})
+    rules = Rules.from_dict(noted)
     if wanted not in (None, rules):
         raise ValueError(f"{version.location} was built with other rules; backfill it to switch")
     return rules
@@ -95,6 +96,22 @@ def rejected_lines(store: Store) -> DataFrame:
     return rejects.select("line_id", "feed_id", "sent_at", "line", "reason")
 
 
+def status(store: Store) -> dict[str, Any]:
+    """How far a store has got, what it has rejected, and how scattered its tables are."""
+    version = store.current
+    rejects = rejected_lines(store).groupBy("reason").count()
+    matches, day = store.read(MATCHES).selectExpr("count(*)", "string(max(match_date))").first()
+    return {
+        "version": version.number,
+        "matches": matches,
+        "last_match_day": day,
+        "last_line_id": version.notes.get("last_line_id"),
+        "rejected_lines": dict(rejects.take(len(REJECT_REASONS))),
+        "folders": {name: len(folders) for name, folders in version.folders.items()},
+        "rules": asdict(stored_rules(version)),
+    }
+
+
 def _rate(appearances: DataFrame, counters: DataFrame, rules: Rules) -> DataFrame:
     scored = metrics_with_minutes(appearances, player_match_metrics(counters))
     return rating_history(scored, take_census(appearances, ["player_id"]), rules)

@@ -14,6 +14,7 @@ from pitchlab.plans.timelines import along_timelines, latest
 
 ARRIVAL = ("line_id", "feed_id", "sent_at")
 EVENT_FIELDS = ("event_no", "match_id", "team_id", "player_id", "event_type", "sub_type", "tags")
+REJECT_REASONS = ("empty", "not_object", "unknown_record")
 
 # Neighbouring lines mostly belong to one match, so they move between tasks in blocks.
 BLOCK_LINES = 256
@@ -40,11 +41,12 @@ def route_feed(lines: DataFrame) -> DataFrame:
         .when(F.expr("json.eventId IS NOT NULL"), "event")
         .otherwise("reject")
     )
+    empty, broken, unknown = REJECT_REASONS
     reason = (
         F.when(F.expr("kind <> 'reject'"), None)
-        .when(F.expr("line IS NULL OR trim(line) = ''"), "empty")
-        .when(not_object, "not_object")
-        .otherwise("unknown_record")
+        .when(F.expr("line IS NULL OR trim(line) = ''"), empty)
+        .when(not_object, broken)
+        .otherwise(unknown)
     )
     return (
         spread_for_parsing(lines, F.expr(f"line_id div {BLOCK_LINES}"))

@@ -1,5 +1,6 @@
 """Finding hot keys, and joins that spread them over many tasks."""
 
+import logging
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -17,6 +18,8 @@ DEFAULT_HOT_ROWS = 100_000
 GROUPS_PER_TASK = 4
 MAX_FILTER_IDS = 1_000
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Census:
@@ -47,10 +50,13 @@ def take_census(rows: DataFrame, keys: Sequence[str]) -> Census:
     fair_share = sizes.pop(None, 0) / tasks
     many = int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
     hot_rows = max(many, fair_share / GROUPS_PER_TASK)
+    hot = {key_hash: size for key_hash, size in sizes.items() if size > hot_rows}
+    if hot:
+        log.info("%d values of %s are hot, with up to %d rows", len(hot), keys, max(hot.values()))
     return Census(
         keys=tuple(keys),
         largest_ordinary=max((n for n in sizes.values() if n <= hot_rows), default=math.inf),
-        hot_hashes=tuple(key_hash for key_hash, size in sizes.items() if size > hot_rows),
+        hot_hashes=tuple(hot),
     )
 
 

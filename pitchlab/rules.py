@@ -1,6 +1,8 @@
 """The scoring rules: event codes, model constants and the two presets."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import Any, Self
 
 # The player id that the provider gives to events whose player it could not identify.
 UNIDENTIFIED_PLAYER = 0
@@ -95,6 +97,11 @@ class Rules:
     own_coefficient: bool = False
     clamp_chances: bool = False
 
+    @classmethod
+    def from_dict(cls, fields: Mapping[str, Any]) -> Self:
+        """Rules from their JSON form. What it leaves out keeps its classic value."""
+        return cls(**{**fields, "codes": Codes(**fields.get("codes", {}))})
+
 
 CLASSIC = Rules()
 CORRECTED = Rules(

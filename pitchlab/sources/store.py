@@ -6,6 +6,8 @@ repeated, and nothing is ever overwritten or deleted. One writer at a time is as
 """
 
 import json
+import logging
+import time
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -27,6 +29,8 @@ FOLDED_TOGETHER = 8
 
 Narrowing = Callable[[DataFrame], DataFrame]
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Table:
@@ -144,6 +148,7 @@ class Store:
         Args:
             replace: Start from an empty store instead of the current version.
         """
+        start = time.monotonic()
         draft = self.draft_type(self.spark, self.location, self.current.number + 1)
         if not replace:
             draft.folders.update(self.current.folders)
@@ -152,6 +157,8 @@ class Store:
         listing = {"number": draft.number, "folders": draft.folders, "notes": draft.notes}
         self._versions.publish_text(f"{draft.number:010d}.json", json.dumps(listing))
         self.current = Version(self.spark, self.location, **listing)
+        seconds = time.monotonic() - start
+        log.info("published version %d of %s in %.1f s", draft.number, self.location, seconds)
 
     def unused_folders(self) -> list[str]:
         """Folders that only older versions or interrupted updates refer to."""

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from pitchlab.cli import main
+from pitchlab.jobs.feeds import read_exported_feeds
 from pitchlab.jobs.league import PROFILES
 from pitchlab.jobs.monthly import load_chemistry
 from pitchlab.sources.store import Store
@@ -14,6 +15,7 @@ from pitchlab.sources.tables import Tables
 from pitchlab.streaming.monitors import FEED_HEALTH
 from pitchlab.streaming.reports import ANSWERS
 from tests.builders import (
+    DUEL,
     event,
     feed,
     frame,
@@ -106,6 +108,29 @@ def test_each_request_is_answered_once_from_the_store_of_its_moment(spark, tmp_p
     assert [json.loads(row["answer"])["percent_pass_accuracy"] for row in rows] == [100, 50]
 
 
+def test_a_store_keeps_rules_from_a_file_and_reports_its_status(spark, tmp_path, capsys):
+    (tmp_path / "rules.json").write_text('{"codes": {"won_tag": 703}, "distinct_pairs": true}')
+    lines = feed([event(1, 1, DUEL, [703]), "", "[]", "[]"])
+    data = write_tables(tmp_path / "in", match_records=[record(1, team(1, [1]))], feed_lines=lines)
+    store = f"{tmp_path}/store"
+    run("backfill", data=data, store=store, rules=tmp_path / "rules.json")
+    run("merge", data=data, store=store)
+    assert Store(spark, store).read(PROFILES).select("duel_effectiveness").collect() == [(1,)]
+
+    run("status", store=store)
+    status = json.loads(capsys.readouterr().out)
+    assert (status["version"], status["last_line_id"], status["matches"]) == (2, 4, 1)
+    assert status["rejected_lines"] == {"empty": 1, "not_object": 2}
+    assert status["rules"]["distinct_pairs"] and not status["rules"]["clamp_chances"]
+
+
+def test_a_misspelt_switch_is_refused(tmp_path, capsys):
+    (tmp_path / "rules.json").write_text('{"distinct_pair": true}')
+    with pytest.raises(SystemExit):
+        run("backfill", data=tmp_path, store=tmp_path, rules=tmp_path / "rules.json")
+    assert "distinct_pair" in capsys.readouterr().err
+
+
 def test_answering_needs_a_store(spark, data_root, tmp_path):
     with pytest.raises(FileNotFoundError):
         run("answer", data=f"{data_root}/sf0.001", store=tmp_path / "none", output=tmp_path / "out")
@@ -156,6 +181,11 @@ def test_a_backlog_is_worked_off_in_steps(spark, tmp_path):
     assert store.read(FEED_HEALTH).select("line_count").collect() == [(3,)]
 
 
+def test_an_empty_history_gives_an_empty_export(spark, tmp_path):
+    run("export-feeds", data=write_tables(tmp_path / "data"), output=tmp_path / "feeds")
+    assert read_exported_feeds(spark, f"{tmp_path}/feeds").isEmpty()
+
+
 def test_an_exported_history_can_be_merged_and_snapshotted(spark, tmp_path):
     events = [event(1, 1, event_no=1), event(40, 1, event_no=2), event(1, 2, event_no=3)]
     records = [record(match_id, team(1, [1, 2])) for match_id in (1, 40)]
