@@ -23,54 +23,74 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Census:
-    """Which groups of a table are too large for one task, and a bound on the size of the others."""
+    """Which groups of a table are too large for one task, and a bound on the size of the others.
+
+    Attributes:
+        hot_hashes: Largest group first. A hash collision only makes another key take care too.
+    """
 
     keys: tuple[str, ...]
     largest_ordinary: float = math.inf
     hot_hashes: tuple[int, ...] = ()
 
+    def _is_among(self, hashes: Sequence[int]) -> Column:
+        return F.expr(f"xxhash64({', '.join(self.keys)}) IN ({', '.join(map(str, hashes))})")
+
     def is_hot(self) -> Column:
-        """Whether a row has a hot key. A hash collision only makes another key take care too."""
-        return F.xxhash64(*self.keys).isin(*self.hot_hashes)
+        """Whether a row has a hot key."""
+        return self._is_among(self.hot_hashes)
+
+    def parts(self, tasks: int) -> Column:
+        """Into how many parts to split a row's group, so that none overloads one of the tasks.
+
+        The n-th largest group holds at most 1/n of the rows, so each doubling of the rank
+        halves the parts. All groups together get O(tasks * log(tasks)) extra parts.
+        """
+        parts = F.lit(1)
+        for doublings in range(len(self.hot_hashes).bit_length()):
+            rank = 2**doublings
+            needed = min(tasks, math.ceil(GROUPS_PER_TASK * tasks / rank))
+            in_ranks = self._is_among(self.hot_hashes[rank - 1 : 2 * rank - 1])
+            parts = F.when(in_ranks, needed).otherwise(parts)
+        return parts
 
 
 def take_census(rows: DataFrame, keys: Sequence[str]) -> Census:
     """Count the rows of each key now, unless the input is too small for any key to be hot.
 
     A key is hot if it has many rows and also a sizeable part of one task's fair share.
-    Only as many groups are fetched as a shuffle has tasks: any group after those
-    holds less than that share.
+    So however large the table, fewer than ``GROUPS_PER_TASK`` keys per task are fetched.
     """
     if fits_one_task(rows):
         return Census(tuple(keys))
     spark = rows.sparkSession
-    tasks = shuffle_width(spark)
-    counts = rows.select(F.xxhash64(*keys).alias("key_hash")).rollup("key_hash").count()
-    sizes = dict(counts.orderBy(F.desc("count")).take(1 + tasks))
-    fair_share = sizes.pop(None, 0) / tasks
     many = int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
-    hot_rows = max(many, fair_share / GROUPS_PER_TASK)
-    hot = {key_hash: size for key_hash, size in sizes.items() if size > hot_rows}
-    if hot:
-        log.info("%d values of %s are hot, with up to %d rows", len(hot), keys, max(hot.values()))
-    return Census(
-        keys=tuple(keys),
-        largest_ordinary=max((n for n in sizes.values() if n <= hot_rows), default=math.inf),
-        hot_hashes=tuple(hot),
+    counts = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
+    sizeable = counts.agg(F.sum("count") / (GROUPS_PER_TASK * shuffle_width(spark))).scalar()
+    largest_ordinary, hot_hashes = (
+        counts.withColumn("hot", F.col("count") > F.greatest(sizeable, F.lit(many)))
+        .selectExpr(
+            "coalesce(max(count) FILTER (WHERE NOT hot), 0)",
+            "sort_array(collect_list(struct(count, key_hash)) FILTER (WHERE hot), false).key_hash",
+        )
+        .first()
     )
+    if hot_hashes:
+        log.info("splitting %d hot values of %s", len(hot_hashes), ", ".join(keys))
+    return Census(tuple(keys), largest_ordinary, tuple(hot_hashes))
 
 
 def salted_join(rows: DataFrame, table: DataFrame, census: Census, how: str = "left") -> DataFrame:
     """Shuffle-join ``rows`` to a table on the keys of a census of ``rows``.
 
-    The table's rows for hot keys are copied once per task. A hot row picks its copy by
+    The table's rows for a hot key are copied once per part. A hot row picks its copy by
     its ids and its input partition, so a retried task sends it to the same place.
     """
     keys = list(census.keys)
     if not census.hot_hashes:
         return rows.join(table.hint("merge"), keys, how)
     ids = [name for name, data_type in rows.dtypes if data_type in ("int", "bigint")]
-    salts = F.when(census.is_hot(), shuffle_width(rows.sparkSession)).otherwise(1)
+    salts = census.parts(shuffle_width(rows.sparkSession))
     salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *ids), salts))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pitchlab.plans.actions import side_by_side
 from pitchlab.plans.groups import first_per_key, rows_below
 from pitchlab.plans.scratch import SHARED_FOLDER_SETTING, materialize, scratch_scope, shared_folder
-from pitchlab.plans.skew import MAX_FILTER_IDS, lookup, matching, take_census
+from pitchlab.plans.skew import MAX_FILTER_IDS, Census, lookup, matching, take_census
 from pitchlab.plans.timelines import CHUNK, SPAN, along_timelines, highest, latest, total
 from tests.builders import frame, strained_session
 from tests.compare import assert_same, by_key, plan_of, rows_of
@@ -95,6 +95,24 @@ def test_a_hot_key_does_not_land_in_one_task(spark):
     assert largest_task_share(lookup(rows, table, ["key"])) <= 0.25
 
 
+def test_a_census_ranks_the_hot_keys_and_bounds_the_others(strained):
+    sizes = {1: 200, 2: 500, None: 300, 3: 60, 4: 7}
+    rows = frame(strained, "key bigint", [(key,) for key in Counter(sizes).elements()])
+    census = take_census(rows, ["key"])
+    keys = dict(rows.select(F.xxhash64("key"), "key").distinct().collect())
+    assert [keys[key_hash] for key_hash in census.hot_hashes] == [2, None, 1]
+    assert census.largest_ordinary == 60
+
+
+def test_many_hot_keys_on_a_wide_cluster_need_few_copies(spark):
+    tasks, keys = 2000, spark.range(1, 8001)
+    hashes = [row[0] for row in keys.select(F.xxhash64("id")).collect()]
+    census = Census(("id",), hot_hashes=tuple(hashes[:-1]))
+    parts = dict(keys.select("id", census.parts(tasks)).collect())
+    assert all(rank * number >= tasks for rank, number in parts.items())
+    assert parts[8000] == 1 and sum(parts.values()) < 60 * tasks
+
+
 def test_only_a_table_within_the_threshold_is_broadcast(spark):
     rows = spark.range(10).selectExpr("id AS key")
     for size, is_broadcast in (100, True), (10**9, False):
