@@ -20,7 +20,7 @@ class Folder:
         return self._hadoop.fs.Path(self._root, name)
 
     def is_file(self, name: str) -> bool:
-        """Whether the name stands for a file and not for a subfolder."""
+        """Whether there is a file, and not a subfolder, of this name."""
         return self._files.isFile(self._path(name))
 
     def find(self, pattern: str) -> list[str]:

@@ -124,6 +124,10 @@ class Draft(Version):
         return folder
 
 
+def _listing_name(number: int) -> str:
+    return f"{number:010d}.json"
+
+
 class Store:
     """A store at a location, which need not exist yet. ``current`` is its newest version."""
 
@@ -134,8 +138,16 @@ class Store:
         self.location = location
         self._versions = Folder(spark, f"{location}/_versions")
         newest = self._versions.find_last("*.json")
-        listing = json.loads(self._versions.read_text(newest)) if newest else {}
-        self.current = Version(spark, location, **listing)
+        self.current = self._load(newest) if newest else Version(spark, location)
+
+    def _load(self, name: str) -> Version:
+        return Version(self.spark, self.location, **json.loads(self._versions.read_text(name)))
+
+    def refresh(self) -> Version:
+        """Catch up with a writer elsewhere, without listing all older versions again."""
+        while self._versions.is_file(name := _listing_name(self.current.number + 1)):
+            self.current = self._load(name)
+        return self.current
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows in the current version."""
@@ -155,7 +167,7 @@ class Store:
             draft.notes.update(self.current.notes)
         yield draft
         listing = {"number": draft.number, "folders": draft.folders, "notes": draft.notes}
-        self._versions.publish_text(f"{draft.number:010d}.json", json.dumps(listing))
+        self._versions.publish_text(_listing_name(draft.number), json.dumps(listing))
         self.current = Version(self.spark, self.location, **listing)
         seconds = time.monotonic() - start
         log.info("published version %d of %s in %.1f s", draft.number, self.location, seconds)

@@ -51,11 +51,11 @@ def stream_answers(
     Args:
         location: The league store.
     """
-    spark = sink.store.spark
-    answerer = Answerer(open_existing(spark, location).current, players, teams)
+    league = open_existing(sink.store.spark, location)
+    answerer = Answerer(league.current, players, teams)
 
     def answer(draft: Draft, batch: DataFrame) -> None:
-        answerer.league = open_existing(spark, location).current
+        answerer.league = league.refresh()
         outcomes = answerer.answer(batch)
         unanswered = outcomes.pop(UNANSWERED).withColumn("answer", F.lit(None).cast("string"))
         as_text = F.to_json("answer", KEEP_NULLS)

@@ -17,8 +17,10 @@ def test_lines_are_routed_by_their_top_level_keys(spark):
     cases = {
         '{"status": null}': "match",
         '{"eventId": 1, "status": {}}': "match",
+        '{"eventId": 1, "status": null}': "match",
+        '{"eventId": 1, "st\\u0061tus": 1}': "match",
         '{"eventId": null}': "event",
-        ' {"event\\u0049d": 1, "note": "status", "review": {"status": 1}}': "event",
+        ' {"event\\u0049d": 1, "note": "status", "inner": {"status": 1}}': "event",
         None: "empty",
         "   ": "empty",
         "\t": "not_object",

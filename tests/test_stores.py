@@ -60,6 +60,15 @@ def test_replacing_the_content_deletes_no_file(store, tmp_path):
     assert files <= set(tmp_path.rglob("*"))
 
 
+def test_a_reader_keeps_its_version_until_it_refreshes(store):
+    put(store, [(1, "a")])
+    reader = Store(store.spark, store.location)
+    put(store, [(1, "b")])
+    put(store, [(1, "c")])
+    assert reader.read(LATEST).collect() == [(1, "a")]
+    assert reader.refresh().read(LATEST).collect() == [(1, "c")]
+
+
 def test_a_second_writer_is_refused(store):
     other = Store(store.spark, store.location)
     put(store, [(1, "a")])
