@@ -5,13 +5,13 @@ by tables in the shared folder, so a lost executor costs at most a few steps.
 """
 
 from collections.abc import Callable
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchlab.functions import named
 from pitchlab.operators.chemistry import partners
+from pitchlab.plans.components import connected_components
 from pitchlab.plans.groups import with_group_totals
 from pitchlab.plans.scratch import materialize
 from pitchlab.plans.skew import Census, lookup, salted_join, take_census
@@ -47,38 +47,11 @@ def regular_ties(team_mates: DataFrame) -> DataFrame:
     )
 
 
-def _replaced(rows: DataFrame, name: str, leaders: DataFrame, **hints) -> DataFrame:
-    """Replace the ids in one column by their leaders, where they have one."""
-    table = leaders.selectExpr(f"player_id AS {name}", "leader AS _leader")
-    found = lookup(rows, table, [name], **hints)
-    return found.withColumn(name, F.coalesce("_leader", name)).drop("_leader")
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """Give all players that links connect the same ``leader``. Links go both ways.
-
-    Each step merges every player into the neighbour with the lowest hash. The graph
-    shrinks by a constant factor on average, so even a chain takes O(log n) steps.
-    """
-    links = links.select("player_id", "partner_id")
-    members = None
-    for step in count():
-        own, other = f"xxhash64(player_id, {step})", f"xxhash64(partner_id, {step})"
-        leader = f"if({own} < min({other}), player_id, min_by(partner_id, {other}))"
-        leaders = links.groupBy("player_id").agg(*named(leader=leader))
-        members = leaders if members is None else _replaced(members, "leader", leaders, costly=True)
-        merged = links
-        for end in links.columns:
-            merged = _replaced(merged, end, leaders, count_on=links)
-        links = materialize(merged.where("player_id <> partner_id").distinct())
-        if links.isEmpty():
-            return members
-
-
 def _components(players: DataFrame, links: DataFrame, name: str) -> DataFrame:
     """Each player's component, named by its lowest id, and the component's size."""
+    leaders = connected_components(links.select("player_id", "partner_id"))
     labelled = materialize(
-        players.join(connected_components(links), "player_id", "left").selectExpr(
+        players.join(leaders, F.expr("player_id = node"), "left").selectExpr(
             "player_id", "coalesce(leader, player_id) AS leader"
         )
     )

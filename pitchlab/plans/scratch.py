@@ -11,9 +11,12 @@ from weakref import WeakKeyDictionary
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
+from pitchlab.session import settings_for_now
 from pitchlab.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+BULK_COMPRESSION = "zstd"
 
 _run_folders: WeakKeyDictionary[SparkContext, dict[str, str]] = WeakKeyDictionary()
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
@@ -25,7 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if context.master.startswith("local"):
+    if context.master.partition("[")[0] == "local":
         return Path(tempfile.gettempdir()).as_uri()
     raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
 
@@ -54,7 +57,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope_folder.reset(outer)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute rows now and return them as a Parquet table without lineage.
 
     Unlike a cache, the table survives lost executors, holds no memory, lets each
@@ -62,5 +65,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "table")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_bulk(rows: DataFrame) -> DataFrame:
+    """``materialize`` for steps that fill disks: compress harder and free their shuffle files."""
+    with settings_for_now(rows.sparkSession, {FREE_SHUFFLES_SETTING: "true"}):
+        return materialize(rows, BULK_COMPRESSION)
+
+
+def materialize_bucketed(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+    """``materialize`` into buckets, so that a join on ``key`` shuffles only its other side."""
+    spark = rows.sparkSession
+    name = f"scratch_{uuid.uuid4().hex}"
+    rows.write.bucketBy(buckets, key).saveAsTable(
+        name, "parquet", path=scratch_path(spark, "table"), compression=BULK_COMPRESSION
+    )
+    table = spark.table(name)
+    # The frame keeps the bucketing, and the files of an external table outlive its name.
+    spark.sql(f"DROP TABLE {name}")
+    return table

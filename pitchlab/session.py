@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit these jobs."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -38,3 +39,16 @@ def get_session(
         if spark.conf.get(setting, None) is None:
             spark.conf.set(setting, value)
     return spark
+
+
+@contextmanager
+def settings_for_now(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings during a ``with`` block, except those that the session has chosen itself."""
+    unchosen = [setting for setting in settings if spark.conf.get(setting, None) is None]
+    for setting in unchosen:
+        spark.conf.set(setting, settings[setting])
+    try:
+        yield
+    finally:
+        for setting in unchosen:
+            spark.conf.unset(setting)

@@ -19,6 +19,11 @@ class Folder:
     def _path(self, name: str):
         return self._hadoop.fs.Path(self._root, name)
 
+    @property
+    def uri(self) -> str:
+        """The folder's location with its file system named, as other libraries need it."""
+        return self._files.makeQualified(self._root).toUri().toASCIIString()
+
     def is_file(self, name: str) -> bool:
         """Whether there is a file, and not a subfolder, of this name."""
         return self._files.isFile(self._path(name))
