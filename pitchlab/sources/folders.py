@@ -20,9 +20,9 @@ class Folder:
         return self._hadoop.fs.Path(self._root, name)
 
     @property
-    def uri(self) -> str:
+    def full_path(self) -> str:
         """The folder's location with its file system named, as other libraries need it."""
-        return self._files.makeQualified(self._root).toUri().toASCIIString()
+        return self._files.makeQualified(self._root).toString()
 
     def is_file(self, name: str) -> bool:
         """Whether there is a file, and not a subfolder, of this name."""

@@ -25,10 +25,10 @@ def by_key(rows: list[dict], *key: str) -> dict:
     return keyed
 
 
-def duck(data: str, statement: str) -> list[dict]:
+def duck(data: str, statement: str, tables: list[str] = TABLES) -> list[dict]:
     """Run SQL in DuckDB over the tables in a folder."""
     with duckdb.connect() as connection:
-        for table in TABLES:
+        for table in tables:
             connection.sql(f"CREATE VIEW {table} AS FROM '{data}/{table}.parquet'")
         return connection.sql(statement).to_arrow_table().to_pylist()
 
