@@ -11,6 +11,7 @@ import zlib
 from collections.abc import Iterator
 from datetime import UTC, datetime
 from itertools import batched, chain
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -54,8 +55,9 @@ CHUNK = pa.schema(
 )
 
 
-def _locate(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+def _locate(location: str) -> tuple[FileSystem, str]:
+    """PyArrow's file system and path for a location as Spark spells it."""
+    return FileSystem.from_uri(quote(location.replace("s3a://", "s3://", 1), safe=":/@"))
 
 
 def _records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
@@ -117,10 +119,10 @@ def _fill(file: pa.NativeFile, chunks: Iterator[dict], date: str, file_bytes: in
 
 
 def _write_partition(
-    batches: Iterator[pa.RecordBatch], uri: str, date: str, file_bytes: int
+    batches: Iterator[pa.RecordBatch], location: str, date: str, file_bytes: int
 ) -> Iterator[pa.RecordBatch]:
     """Write hidden drafts, and at the end give them the names that any other attempt would."""
-    files, folder = _locate(uri)
+    files, folder = _locate(location)
     chunks = (
         chunk
         for batch in batches
@@ -133,7 +135,7 @@ def _write_partition(
         drafts[name] = f"{folder}/_draft-{uuid.uuid4().hex}"
         with files.open_output_stream(drafts[name], compression=None, buffer_size=1 << 20) as file:
             records = _fill(file, chain([first], chunks), date, file_bytes)
-            manifest.append({"path": f"{uri}/{name}", "records": records, "bytes": file.tell()})
+            manifest.append({"path": f"{location}/{name}", "records": records, "bytes": file.tell()})
     for name, draft in drafts.items():
         files.move(draft, f"{folder}/{name}")
     yield pa.RecordBatch.from_pylist(manifest, MANIFEST)
@@ -163,10 +165,10 @@ def write_archives(
     folder = Folder(spark, location)
     if folder.find("*"):
         raise FileExistsError(f"{location} is not empty")
-    uri = folder.uri
+    location = folder.full_path
     date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
     manifest = _chunks(_records(pages, min_revisit_bytes), chunk_bytes).mapInArrow(
-        lambda batches: _write_partition(batches, uri, date, file_bytes), from_arrow_schema(MANIFEST)
+        lambda batches: _write_partition(batches, location, date, file_bytes), from_arrow_schema(MANIFEST)
     )
     manifest.write.parquet(f"{location}/_manifest")
     return spark.read.schema(manifest.schema).parquet(f"{location}/_manifest")
@@ -186,15 +188,15 @@ def read_chunks(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFram
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for uri in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
-            files, path = _locate(uri)
+        for location in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
+            files, path = _locate(location)
             with files.open_input_stream(path) as file:
                 chunks = read_archive(io.BufferedReader(file, 1 << 20), chunk_bytes)
                 try:
                     for some in batched(chunks, CHUNKS_AT_ONCE):
-                        yield pa.RecordBatch.from_pylist([c | {"path": uri} for c in some], CHUNK)
+                        yield pa.RecordBatch.from_pylist([c | {"path": location} for c in some], CHUNK)
                 except (OSError, ValueError) as error:
-                    raise ValueError(f"cannot read {uri}: {error}") from error
+                    raise ValueError(f"cannot read {location}: {error}") from error
 
     paths = archives.select("path")
     tasks = max(min(paths.count(), shuffle_width(archives.sparkSession)), 1)
