@@ -1,6 +1,6 @@
 """Answer a table of requests from the league store and write the answers as JSON."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,8 +8,16 @@ from pyspark.sql import functions as F
 
 from pitchlab.functions import named
 from pitchlab.functions.text import KEEP_NULLS
-from pitchlab.jobs.league import CHEMISTRY, MATCHES, PROFILES, open_existing, stored_rules
-from pitchlab.operators.age_model import NO_MODEL, AgeLine, rating_by_age, train_age_line
+from pitchlab.jobs.league import (
+    CHEMISTRY,
+    FIXTURES,
+    MATCHES,
+    PROFILES,
+    fixture_key,
+    open_existing,
+    stored_rules,
+)
+from pitchlab.operators.age_model import NO_MODEL, AgeLine, AgeSums, rating_by_age
 from pitchlab.operators.prediction import predict_win
 from pitchlab.operators.reports import PROFILE_FIGURES, REPORT_FIELDS, match_report, player_profile
 from pitchlab.operators.requests import (
@@ -20,8 +28,8 @@ from pitchlab.operators.requests import (
     validate_squads,
 )
 from pitchlab.plans.actions import side_by_side
+from pitchlab.plans.narrowing import Matching
 from pitchlab.plans.scratch import materialize
-from pitchlab.plans.skew import matching
 from pitchlab.sources.store import Version
 
 ANSWERED_KINDS = ("win", "profile", "match")
@@ -38,19 +46,19 @@ class Answerer:
     """Answers requests from a version of the league store, reading only the players asked about.
 
     Attributes:
-        age_line: Fitted on all profiles when a win request first needs it, and then kept.
+        league: May be set to a later version between calls.
     """
 
     league: Version
     players: DataFrame
     teams: DataFrame
-    age_line: AgeLine = NO_MODEL
+    _fitted: tuple[Version, AgeSums] | None = field(default=None, init=False)
 
     def answer(self, requests: DataFrame) -> dict[str, DataFrame]:
         """The nested answers of each kind, and as ``UNANSWERED`` the status of all other requests.
 
         Args:
-            requests: Rows of ``request_id`` and JSON ``body``.
+            requests: Rows of ``request_id`` and JSON ``body``. Their ``file``, if any, is kept.
         """
         parsed = materialize(read_requests(requests))
         steps = (partial(step, parsed) for step in (self._wins, self._profiles, self._matches))
@@ -60,21 +68,42 @@ class Answerer:
         )
         refused = (rows.where("status <> 'ok'").drop("answer") for rows in results.values())
         answered = {kind: rows.where("status = 'ok'") for kind, rows in results.items()}
-        return answered | {UNANSWERED: reduce(DataFrame.unionByName, refused, unsupported)}
+        outcomes = answered | {UNANSWERED: reduce(DataFrame.unionByName, refused, unsupported)}
+        if "file" not in requests.columns:
+            return outcomes
+        files = materialize(requests.select("request_id", "file"))
+        return {name: rows.join(files, "request_id") for name, rows in outcomes.items()}
+
+    def age_line(self) -> AgeLine:
+        """The age model of all the league's profiles.
+
+        After the first call, only the players whose profiles have changed since are read.
+        """
+
+        def sums(version: Version, only: Matching | None = None) -> AgeSums:
+            players = only(self.players) if only else self.players
+            return AgeSums.of(rating_by_age(version.read(PROFILES, only), players))
+
+        older, totals = self._fitted or (None, None)
+        changes = older and self.league.changes_since(older, PROFILES)
+        if changes is None:
+            totals = sums(self.league)
+        elif older != self.league:
+            theirs = Matching(changes, "player_id")
+            totals = totals.replacing(sums(older, theirs), sums(self.league, theirs))
+        self._fitted = self.league, totals
+        return totals.line()
 
     def _wins(self, requests: DataFrame) -> DataFrame:
         sides = materialize(validate_squads(request_squads(requests, self.players)))
-        members = valid_members(sides)
-        if self.age_line == NO_MODEL and not members.isEmpty():
-            self.age_line = train_age_line(rating_by_age(self.league.read(PROFILES), self.players))
-        theirs = matching(members, "player_id", loosely=True)
+        theirs = Matching(valid_members(sides), "player_id")
         wins = predict_win(
             sides,
             self.players,
             self.league.read(PROFILES, theirs),
             stored_rules(self.league),
-            self.league.read(CHEMISTRY, partial(theirs, by="player_a")),
-            self.age_line,
+            self.league.read(CHEMISTRY, theirs),
+            NO_MODEL if theirs.listed == [] else self.age_line(),
         )
         chances = named(
             team1="struct(team1 AS name, chance1 AS `winning chance`)",
@@ -84,13 +113,16 @@ class Answerer:
 
     def _profiles(self, requests: DataFrame) -> DataFrame:
         asked = resolve_players(requests.where("kind = 'profile'").select("name"), self.players)
-        profiles = self.league.read(PROFILES, matching(asked, "player_id", loosely=True))
+        profiles = self.league.read(PROFILES, Matching(asked, "player_id"))
         people = player_profile(requests, self.players, profiles, stored_rules(self.league))
         register = (f"`{name}`" for name in self.players.columns)
         return _nested(people, "profile", *register, *PROFILE_FIGURES)
 
     def _matches(self, requests: DataFrame) -> DataFrame:
-        reports = match_report(requests, self.league.read(MATCHES), self.players, self.teams)
+        asked = requests.where("kind = 'match'").select(fixture_key("date"))
+        fixtures = self.league.read(FIXTURES, Matching(asked, "fixture_key"))
+        matches = self.league.read(MATCHES, Matching(fixtures, "match_id"))
+        reports = match_report(requests, matches, self.players, self.teams)
         return _nested(reports, "match", *REPORT_FIELDS)
 
 

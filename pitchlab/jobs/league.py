@@ -3,10 +3,11 @@
 from dataclasses import asdict, replace
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlab import schemas
+from pitchlab.functions import named
 from pitchlab.functions.events import COUNTERS as COUNTER_NAMES
 from pitchlab.history import History
 from pitchlab.operators.chemistry import (
@@ -16,9 +17,8 @@ from pitchlab.operators.chemistry import (
     pair_chemistry,
 )
 from pitchlab.operators.feed import REJECT_REASONS, parse_events, parse_matches, route_feed
-from pitchlab.operators.matches import listed_players, time_on_pitch
+from pitchlab.operators.matches import listed_players, sheet_ids, time_on_pitch
 from pitchlab.operators.metrics import (
-    METRICS,
     PLAYER_MATCH,
     player_match_counters,
     player_match_metrics,
@@ -26,9 +26,10 @@ from pitchlab.operators.metrics import (
 )
 from pitchlab.operators.ratings import metrics_with_minutes, rating_history
 from pitchlab.plans.actions import side_by_side
-from pitchlab.plans.skew import matching, take_census
+from pitchlab.plans.narrowing import Matching
+from pitchlab.plans.skew import take_census
 from pitchlab.rules import CLASSIC, Rules
-from pitchlab.sources.store import Draft, Store, Table, Version
+from pitchlab.sources.store import RETRACTED, Draft, Store, Table, Version
 
 _APPEARANCE = """
     match_id bigint, competition_id bigint, season int, gameweek int, kickoff timestamp_ntz,
@@ -40,14 +41,19 @@ LINES = Table(
     "lines",
     f"{schemas.FEED_LINES}, kind string, reason string, {schemas.EVENT_FIELDS}",
     sought_by="line_id",
+    bucketed=False,
 )
 MATCHES = Table(
     "matches",
-    f"{schemas.MATCH_RECORDS}, kickoff timestamp_ntz, date_text string, match_date date",
+    f"""{schemas.MATCH_RECORDS}, kickoff timestamp_ntz, date_text string, match_date date,
+    from_feed boolean""",
+    key=("match_id",),
     sought_by="match_id",
 )
 _ROSTERS = replace(MATCHES, schema=schemas.MATCH_ROSTERS)
-APPEARANCES = Table("appearances", _APPEARANCE, sought_by="player_id")
+# The matches that have, or once had, each ``fixture_key``; requests find them by it.
+FIXTURES = Table("fixtures", "fixture_key bigint, match_id bigint", sought_by="fixture_key")
+APPEARANCES = Table("appearances", _APPEARANCE, ("player_id", "match_id"), sought_by="player_id")
 # Each update appends what it counted; a player's counters for a match are the sum.
 COUNTERS = Table(
     "counters",
@@ -68,7 +74,12 @@ CHEMISTRY = Table(
     key=tuple(PAIR),
     sought_by="player_a",
 )
-TABLES = (LINES, MATCHES, APPEARANCES, COUNTERS, PROFILES, CHEMISTRY)
+TABLES = (LINES, MATCHES, FIXTURES, APPEARANCES, COUNTERS, PROFILES, CHEMISTRY)
+
+
+def fixture_key(day: str) -> Column:
+    """A hash of the two things by which a request names a match: its day as text and its label."""
+    return F.xxhash64(day, "label").alias("fixture_key")
 
 
 def open_existing(spark: SparkSession, location: str) -> Store:
@@ -84,6 +95,8 @@ def stored_rules(version: Version, wanted: Rules | None = None) -> Rules:
     noted = version.notes.get("rules")
     if noted is None:
         return wanted or CLASSIC
+    if FIXTURES.name not in version.folders:
+        raise ValueError(f"{version.location} has an older layout; backfill it again")
     rules = Rules.from_dict(noted)
     if wanted not in (None, rules):
         raise ValueError(f"{version.location} was built with other rules; backfill it to switch")
@@ -117,74 +130,117 @@ def _rate(appearances: DataFrame, counters: DataFrame, rules: Rules) -> DataFram
     return rating_history(scored, take_census(appearances, ["player_id"]), rules)
 
 
+def _appearances(matches: DataFrame, superseded: DataFrame | None, rules: Rules) -> DataFrame:
+    """The matches' appearances, and a retraction for each that only a superseded record had."""
+    listed = time_on_pitch(matches, rules).withColumn(RETRACTED, F.lit(False))
+    if superseded is None:
+        return listed
+    unlisted = (
+        superseded.selectExpr("match_id", f"explode({sheet_ids()}) AS player_id")
+        .dropna()
+        .subtract(listed.select("match_id", "player_id"))
+    )
+    return listed.unionByName(unlisted.withColumn(RETRACTED, F.lit(True)), allowMissingColumns=True)
+
+
 def _revised_profiles(draft: Draft, players: DataFrame, rules: Rules) -> DataFrame:
-    """Rate some players again over their whole history, and return the rows that differ."""
-    theirs = matching(players, "player_id")
+    """Rate some players again over their whole history; return the rows that differ or are gone."""
+    theirs = Matching(players, "player_id")
     counters = sum_counters(draft.read(COUNTERS, theirs), PLAYER_MATCH)
     rated = _rate(draft.read(APPEARANCES, theirs), counters, rules)
-    # An appearance never changes, so these columns settle the rest of a profile.
-    deciding = [*PLAYER_MATCH, "seq", "previous_rating", *METRICS]
-    return rated.join(draft.read(PROFILES, theirs), deciding, "left_anti")
+    stored = draft.read(PROFILES, theirs)
+    details = F.struct(*(name for name in stored.columns if name not in PLAYER_MATCH))
+    return (
+        rated.select(*PLAYER_MATCH, *named(new=details))
+        .join(stored.select(*PLAYER_MATCH, *named(old=details)), PLAYER_MATCH, "full")
+        .where("new IS DISTINCT FROM old")
+        .selectExpr(*PLAYER_MATCH, "new.*", f"new IS NULL AS {RETRACTED}")
+    )
 
 
 def _revised_chemistry(before: Version, revised: DataFrame, rules: Rules) -> DataFrame:
     """The pairs whose chemistry the revised profiles change, with their new values."""
-    in_matches = matching(revised, "match_id")
-    theirs = matching(listed_players(before.read(_ROSTERS, in_matches)), "player_id", loosely=True)
-    same_matches = before.read(PROFILES, lambda rows: in_matches(theirs(rows)))
-    stored = before.read(CHEMISTRY, lambda rows: theirs(rows, by="player_a"))
-    return apply_corrections(chemistry_corrections(same_matches, revised, rules), stored)
+    in_matches = Matching(revised, "match_id")
+    players = listed_players(before.read(_ROSTERS, in_matches)).union(revised.select("player_id"))
+    theirs = Matching(players, "player_id")
+    old = in_matches(before.read(PROFILES, theirs))
+    standing = revised.where(f"NOT {RETRACTED}").drop(RETRACTED)
+    new = standing.unionByName(old.join(revised, PLAYER_MATCH, "left_anti"))
+    pairs = apply_corrections(chemistry_corrections(old, new, rules), before.read(CHEMISTRY, theirs))
+    return pairs.withColumn(RETRACTED, F.expr("matches_together + matches_against = 0"))
 
 
-def _add(draft: Draft, matches: DataFrame, events: DataFrame, rules: Rules) -> None:
-    """Add new matches and events, and revise the ratings and chemistry that they affect.
+def _add(draft: Draft, matches: DataFrame, events: DataFrame, rules: Rules, late: bool) -> None:
+    """Add matches and events, and revise the ratings and chemistry that they affect.
 
-    More data can add or change a profile but never removes one, so upserts suffice.
+    Args:
+        late: Whether some of the matches may replace a stored record.
     """
-    is_new_store = not draft.folders.get(PROFILES.name)
+    before = draft.so_far()
     draft.notes["rules"] = asdict(rules)
-    listed, counted = side_by_side(
+
+    def list_players() -> tuple[DataFrame, DataFrame]:
+        written = draft.write(MATCHES, matches)
+        superseded = before.read(_ROSTERS, Matching(written, "match_id")) if late else None
+        return written, draft.write(APPEARANCES, _appearances(written, superseded, rules))
+
+    def rate_all() -> None:
+        profiles = draft.write(PROFILES, _rate(listed.drop(RETRACTED), counted, rules))
+        draft.write(CHEMISTRY, pair_chemistry(profiles, rules))
+
+    def rate_touched() -> None:
+        # Events rate only listed players, which spares the long history of the unidentified one.
+        earlier = before.read(APPEARANCES, Matching(counted, "player_id"))
+        recounted = earlier.join(counted, PLAYER_MATCH, "left_semi").select("player_id")
+        touched = listed.select("player_id").union(recounted)
+        revised = draft.write(PROFILES, _revised_profiles(draft, touched, rules))
+        draft.write(CHEMISTRY, _revised_chemistry(before, revised, rules))
+
+    (records, listed), counted = side_by_side(
         draft.spark,
-        lambda: draft.write(APPEARANCES, time_on_pitch(draft.write(MATCHES, matches), rules)),
+        list_players,
         lambda: draft.write(COUNTERS, player_match_counters(events, rules)),
     )
-    if is_new_store:
-        profiles = draft.write(PROFILES, _rate(listed, counted, rules))
-        draft.write(CHEMISTRY, pair_chemistry(profiles, rules))
-        return
-
-    before = draft.so_far()
-    # Events rate only listed players, which spares the long history of the unidentified one.
-    earlier = before.read(APPEARANCES, matching(counted, "player_id"))
-    touched = listed.unionByName(earlier.join(counted, PLAYER_MATCH, "left_semi"))
-    revised = draft.write(PROFILES, _revised_profiles(draft, touched, rules))
-    draft.write(CHEMISTRY, _revised_chemistry(before, revised, rules))
+    side_by_side(
+        draft.spark,
+        rate_touched if PROFILES.name in before.folders else rate_all,
+        lambda: draft.write(FIXTURES, records.select(fixture_key("date_text"), "match_id")),
+    )
 
 
-def _unmerged(draft: Draft, lines: DataFrame) -> DataFrame:
-    """The lines whose id the store lacks. Ids mostly rise, so this rarely takes a join."""
+def _late_lines(draft: Draft, lines: DataFrame) -> DataFrame | None:
+    """The stored lines among whose ids these fall, or ``None`` if, as usual, all ids are higher."""
     if "last_line_id" not in draft.notes:
-        return lines
+        return None
     lowest, highest = lines.agg(F.min("line_id"), F.max("line_id")).first()
     if lowest is None or lowest > draft.notes["last_line_id"]:
-        return lines
-    merged = draft.read(LINES).where(F.col("line_id").between(lowest, highest))
-    return lines.join(merged, "line_id", "left_anti")
+        return None
+    return draft.read(LINES).where(F.col("line_id").between(lowest, highest))
 
 
 def merge_lines(draft: Draft, lines: DataFrame, rules: Rules | None = None) -> None:
-    """Add the feed lines whose ``line_id`` is new to the store. A stored match keeps its record."""
+    """Add the feed lines whose ``line_id`` is new to the store, in whatever order they come.
+
+    A backfilled match keeps its record. Any other has that of its line with the lowest id.
+    """
     rules = stored_rules(draft, rules)
+    merged = _late_lines(draft, lines)
+    if merged is not None:
+        lines = lines.join(merged, "line_id", "left_anti")
     text = F.expr("if(kind = 'event', NULL, line)")
-    routed = draft.write(LINES, route_feed(_unmerged(draft, lines)).withColumn("line", text))
+    routed = draft.write(LINES, route_feed(lines).withColumn("line", text))
     highest = routed.agg(F.max("line_id")).first()[0]
     if highest is None:
         return
     draft.notes["last_line_id"] = max(draft.notes.get("last_line_id", highest), highest)
 
-    known = draft.read(MATCHES, matching(routed.where("kind = 'match'"), "match_id", loosely=True))
-    matches = parse_matches(routed).join(known, "match_id", "left_anti")
-    _add(draft, matches, parse_events(routed), rules)
+    known = draft.read(MATCHES, Matching(routed.where("kind = 'match'"), "match_id")).selectExpr(
+        "match_id AS known_id", "if(from_feed, record_no, NULL) AS known_line"
+    )
+    prevails = F.expr("match_id = known_id AND (known_line IS NULL OR known_line < record_no)")
+    matches = parse_matches(routed).join(known, prevails, "left_anti")
+    matches = matches.withColumn("from_feed", F.lit(True))
+    _add(draft, matches, parse_events(routed), rules, late=merged is not None)
 
 
 def backfill(spark: SparkSession, data: str, location: str, rules: Rules = CLASSIC) -> Store:
@@ -192,7 +248,8 @@ def backfill(spark: SparkSession, data: str, location: str, rules: Rules = CLASS
     history = History(spark, data, rules)
     store = Store(spark, location)
     with store.update(replace=True) as draft:
-        _add(draft, history.matches, history.tables.events, rules)
+        matches = history.matches.withColumn("from_feed", F.lit(False))
+        _add(draft, matches, history.tables.events, rules, late=False)
     return store
 
 
@@ -205,7 +262,7 @@ def merge_feed(lines: DataFrame, location: str) -> Store:
 
 
 def compact(spark: SparkSession, location: str) -> Store:
-    """Rewrite every table without replaced rows, sorted so that a live batch reads little."""
+    """Rewrite every table as one folder, without the rows that were replaced or retracted."""
     store = open_existing(spark, location)
     with store.update() as draft:
         for table in TABLES:

@@ -1,6 +1,9 @@
 """The age model: one least-squares line of rating on age."""
 
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
+from fractions import Fraction
+from operator import add, sub
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -81,6 +84,39 @@ def train_age_line(points: DataFrame) -> AgeLine:
     return AgeLine(fitted["slope"], fitted["intercept"])
 
 
+@dataclass(frozen=True)
+class AgeSums:
+    """The five sums that determine the line, so that it can follow changes without a refit.
+
+    They are exact decimals, so the line does not depend on the steps that led to them.
+    """
+
+    rows: Fraction
+    ages: Fraction
+    squared_ages: Fraction
+    ratings: Fraction
+    products: Fraction
+
+    @classmethod
+    def of(cls, points: DataFrame) -> Self:
+        """Sum the training rows of ``rating_by_age`` now."""
+        terms = "1", "age", "age * age", "rating", "age * rating"
+        sums = (f"coalesce(sum(cast({term} AS decimal(38, 14))), 0)" for term in terms)
+        return cls(*map(Fraction, split_ratings(points).where("training").selectExpr(*sums).first()))
+
+    def replacing(self, old: Self, new: Self) -> Self:
+        """The sums after some of the rows have been replaced by others."""
+        return type(self)(*map(add, astuple(self), map(sub, astuple(new), astuple(old))))
+
+    def line(self) -> AgeLine:
+        """The least-squares line; it is flat if the age never varies."""
+        if not self.rows:
+            return NO_MODEL
+        spread = self.rows * self.squared_ages - self.ages**2
+        slope = (self.rows * self.products - self.ages * self.ratings) / spread if spread else 0
+        return AgeLine(float(slope), float((self.ratings - slope * self.ages) / self.rows))
+
+
 def evaluate_age_model(points: DataFrame, line: AgeLine) -> DataFrame:
     """RMSE, MAE and R² of a line on each split; always two rows."""
 

@@ -122,21 +122,22 @@ def team_mate_chemistry(profiles: DataFrame, rules: Rules = CLASSIC) -> DataFram
     return pairs.where("player_a <> player_b AND matches_together > 0")
 
 
-def chemistry_corrections(stored: DataFrame, revised: DataFrame, rules: Rules) -> DataFrame:
-    """What new and revised profiles add to each pair's match counts and chemistry.
+def chemistry_corrections(before: DataFrame, after: DataFrame, rules: Rules) -> DataFrame:
+    """What a revision of some matches adds to each pair's match counts and chemistry.
 
-    A revised rating takes back the deltas it gave before, so a match counts once per pair.
+    A revised or withdrawn rating takes back the deltas it gave, so a match counts once per pair.
 
     Args:
-        stored: All earlier profiles of the matches in ``revised``.
-        revised: Profiles that are new or replace one in ``stored``.
+        before: All profiles that those matches had.
+        after: All profiles that they have now.
     """
     changes = (
-        stored.selectExpr(*LISTING, "change AS old")
-        .unionByName(revised.selectExpr(*LISTING, "change AS new"), allowMissingColumns=True)
+        before.selectExpr(*LISTING, "change AS old")
+        .unionByName(after.selectExpr(*LISTING, "change AS new"), allowMissingColumns=True)
         .groupBy(*LISTING)
-        .agg(*named(old="max(old)", new="coalesce(max(new), max(old))"))
+        .agg(*named(old="max(old)", new="max(new)"))
     )
+    more = "int(new_delta IS NOT NULL) - int(old_delta IS NOT NULL)"
     return (
         player_pairs(changes, ["old", "new"], rules.distinct_pairs)
         .where("a.old IS DISTINCT FROM a.new OR b.old IS DISTINCT FROM b.new")
@@ -146,12 +147,13 @@ def chemistry_corrections(stored: DataFrame, revised: DataFrame, rules: Rules) -
                 "new_delta": chemistry_delta("same_team", "a.new", "b.new"),
             }
         )
+        .where("coalesce(old_delta, new_delta) IS NOT NULL")
         .groupBy(*PAIR)
         .agg(
             *named(
-                more_together="count_if(old_delta IS NULL AND same_team)",
-                more_against="count_if(old_delta IS NULL AND NOT same_team)",
-                correction="sum(new_delta - coalesce(old_delta, 0D))",
+                more_together=f"sum(if(same_team, {more}, 0))",
+                more_against=f"sum(if(same_team, 0, {more}))",
+                correction="sum(coalesce(new_delta, 0D) - coalesce(old_delta, 0D))",
             )
         )
     )

@@ -8,7 +8,8 @@ from pitchlab.functions import named
 from pitchlab.operators.registers import with_player_name
 from pitchlab.plans.groups import with_group_totals
 from pitchlab.plans.scratch import materialize
-from pitchlab.plans.skew import lookup, matching
+from pitchlab.plans.sizes import fits_broadcast
+from pitchlab.plans.skew import lookup
 
 # The most letters that a name which was cut short may lack.
 MAX_CUT_OFF = 3
@@ -106,11 +107,9 @@ def suggest_names(requests: DataFrame, players: DataFrame) -> DataFrame:
     typed = unknown.withColumn("id", F.xxhash64("folded"))
     tried = materialize(_patterns(typed.select("id", "folded").distinct(), 0).drop("slips"))
     registered = _patterns(spellings.selectExpr("resolves_to AS id", "folded"), MAX_CUT_OFF)
-    best = (
-        matching(tried, "pattern", loosely=True)(registered)
-        .groupBy("pattern")
-        .agg(*named(best="min(struct(slips, id AS player_id))"))
-    )
+    if fits_broadcast(tried):
+        registered = registered.join(F.broadcast(tried), "pattern", "left_semi")
+    best = registered.groupBy("pattern").agg(*named(best="min(struct(slips, id AS player_id))"))
     meant = tried.join(best.hint("merge"), "pattern").groupBy("id").agg(*named(best="min(best)"))
     suggested = lookup(typed, materialize(meant.select("id", "best.*")), ["id"])
     return with_player_name(suggested, players, "suggestion").select(

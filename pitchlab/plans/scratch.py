@@ -12,13 +12,14 @@ from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchlab.session import settings_for_now
-from pitchlab.sources.folders import Folder
+from pitchlab.sources.folders import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 BULK_COMPRESSION = "zstd"
 
 _run_folders: WeakKeyDictionary[SparkContext, dict[str, str]] = WeakKeyDictionary()
+_table_folders: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
@@ -37,24 +38,31 @@ def _run_folder(spark: SparkSession) -> str:
     shared = shared_folder(spark)
     run_folders = _run_folders.setdefault(spark.sparkContext, {})
     if shared not in run_folders:
-        run_folders[shared] = Folder(spark, shared).subfolder_until_exit("pitchlab")
+        folder = OwnFolder(spark, shared, "pitchlab")
+        folder.keep_until_exit()
+        run_folders[shared] = folder.full_path
     return run_folders[shared]
 
 
+def _new_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    return OwnFolder(spark, _scope_folder.get() or _run_folder(spark), purpose)
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path inside this application's own subfolder of the shared folder."""
-    return f"{_scope_folder.get() or _run_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return _new_folder(spark, purpose).location
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Discard the scratch tables made inside the block when it ends, not with the application."""
-    with Folder(spark, _run_folder(spark)).temporary_subfolder("scope") as folder:
-        outer = _scope_folder.set(folder)
-        try:
-            yield
-        finally:
-            _scope_folder.reset(outer)
+    folder = _new_folder(spark, "scope")
+    outer = _scope_folder.set(folder.location)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(outer)
+        folder.remove()
 
 
 def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
@@ -64,9 +72,18 @@ def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     reader prune columns and tells the planner its true size.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark, "table")
-    rows.write.parquet(path, compression=compression)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = _new_folder(spark, "table")
+    rows.write.parquet(folder.location, compression=compression)
+    table = spark.read.schema(rows.schema).parquet(folder.location)
+    _table_folders[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the files of ``materialize`` results that nothing will read again; ignore others."""
+    for table in tables:
+        if folder := _table_folders.pop(table, None):
+            folder.remove()
 
 
 def materialize_bulk(rows: DataFrame) -> DataFrame:
@@ -76,12 +93,13 @@ def materialize_bulk(rows: DataFrame) -> DataFrame:
 
 
 def materialize_bucketed(rows: DataFrame, key: str, buckets: int) -> DataFrame:
-    """``materialize`` into buckets, so that a join on ``key`` shuffles only its other side."""
+    """``materialize_bulk`` into buckets, so that a join on ``key`` shuffles only its other side."""
     spark = rows.sparkSession
     name = f"scratch_{uuid.uuid4().hex}"
-    rows.write.bucketBy(buckets, key).saveAsTable(
-        name, "parquet", path=scratch_path(spark, "table"), compression=BULK_COMPRESSION
-    )
+    with settings_for_now(spark, {FREE_SHUFFLES_SETTING: "true"}):
+        rows.write.bucketBy(buckets, key).saveAsTable(
+            name, "parquet", path=scratch_path(spark, "table"), compression=BULK_COMPRESSION
+        )
     table = spark.table(name)
     # The frame keeps the bucketing, and the files of an external table outlive its name.
     spark.sql(f"DROP TABLE {name}")

@@ -140,7 +140,7 @@ def stream_career_form(spark: SparkSession, data: str) -> DataFrame:
     It ends with each player's last row of ``career_form``, in whatever order the events arrive.
     """
     history = History(spark, data)
-    kickoffs = materialize(history.matches.select("match_id", "kickoff"))
+    kickoffs = materialize(history.matches.select("match_id", "kickoff").orderBy("match_id"))
     store = replay_table(
         history.tables,
         "match_events",
@@ -185,4 +185,5 @@ def stream_answers(spark: SparkSession, data: str) -> DataFrame:
     league = _replay_feed(spark, data, ingest).location
     registers = {"players": tables.players, "teams": tables.teams}
     job = partial(reports.stream_answers, location=league, **registers)
-    return replay_table(tables, "requests", job).read(reports.ANSWERS).drop("league_version")
+    answers = replay_table(tables, "requests", job).read(reports.ANSWERS)
+    return answers.drop("file", "league_version")

@@ -20,7 +20,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # A shuffled record or request stands for dozens of rows, so even small shuffles are shared.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    # No late line is dropped, so streaming state only grows and must not live on the heap.
+}
+# No late line is dropped, so streaming state only grows and must not live on the heap.
+STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

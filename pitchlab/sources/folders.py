@@ -1,8 +1,6 @@
 """Small bookkeeping files on any file system that Spark can reach."""
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -59,22 +57,28 @@ class Folder:
         if not self._files.rename(draft, self._path(name)):
             raise OSError(f"could not create {self._path(name).toString()}")
 
-    def _make_subfolder(self, prefix: str):
-        subfolder = self._path(f"{prefix}-{uuid.uuid4().hex}")
-        self._files.mkdirs(subfolder)
-        return subfolder
-
-    def subfolder_until_exit(self, prefix: str) -> str:
-        """Make a new subfolder that lasts until the application ends, and return its path."""
-        subfolder = self._make_subfolder(prefix)
-        self._files.deleteOnExit(subfolder)
-        return subfolder.toString()
-
-    @contextmanager
-    def temporary_subfolder(self, prefix: str) -> Iterator[str]:
-        """Make a new subfolder that lasts for a ``with`` block."""
-        subfolder = self._make_subfolder(prefix)
-        try:
-            yield subfolder.toString()
-        finally:
-            self._files.delete(subfolder, True)
+    def size(self) -> int:
+        """The bytes of all files in and below the folder."""
+        return self._files.getContentSummary(self._root).getLength()
+
+    def make_subfolder(self, name: str) -> None:
+        """Make an empty subfolder, unless there is one."""
+        self._files.mkdirs(self._path(name))
+
+
+class OwnFolder(Folder):
+    """A subfolder with a new random name. Only this run can have filled it, so it may remove it."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str, suffix: str = ""):
+        self.name = f"{prefix}-{uuid.uuid4().hex}{suffix}"
+        self.location = f"{parent}/{self.name}"
+        super().__init__(spark, self.location)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._files.delete(self._root, True)
+
+    def keep_until_exit(self) -> None:
+        """Make the folder, and remove it when the application ends."""
+        self._files.mkdirs(self._root)
+        self._files.deleteOnExit(self._root)

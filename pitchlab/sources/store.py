@@ -2,14 +2,19 @@
 
 Every write goes to a new folder, and a small JSON file then lists the folders of the
 new version. So readers never see half an update, an interrupted update can simply be
-repeated, and nothing is ever overwritten or deleted. One writer at a time is assumed.
+repeated, and nothing published is ever overwritten or deleted. One writer at a time is assumed.
+
+Rows are sorted by the id that they are sought by, and a large folder is partitioned by a
+hash of it. Reading a few ids thus opens a few partitions and decodes a few pages of each,
+however large the table is.
 """
 
 import json
 import logging
+import re
 import time
-import uuid
-from collections.abc import Callable, Iterator
+import zlib
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from itertools import count
@@ -21,13 +26,18 @@ from pyspark.sql.types import StructType
 
 from pitchlab.functions.text import KEEP_NULLS
 from pitchlab.plans.groups import first_per_key
-from pitchlab.sources.folders import Folder
+from pitchlab.plans.narrowing import Matching
+from pitchlab.sources.folders import Folder, OwnFolder
 
 # This many small folders of a table are folded into one, as many of those again, and so on.
 # So the number of folders, and of rewrites of a row, grows with the logarithm of the updates.
 FOLDED_TOGETHER = 8
-
-Narrowing = Callable[[DataFrame], DataFrame]
+BUCKET_BYTES_SETTING = "spark.pitchlab.bucketBytes"
+DEFAULT_BUCKET_BYTES = 128 << 20
+# A page is the least that a read of one id decodes.
+_WRITE_OPTIONS = {"parquet.page.row.count.limit": "1000", **KEEP_NULLS}
+# In rows written to a table with a key, this column marks those that remove their key.
+RETRACTED = "retracted"
 
 log = logging.getLogger(__name__)
 
@@ -39,12 +49,14 @@ class Table:
     Attributes:
         key: New rows replace the older rows of their key, or append without one.
         sought_by: The id column by which updates look rows up.
+        bucketed: Whether to partition by a hash of that id, which does not suit ranges of ids.
     """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
     sought_by: str | None = None
+    bucketed: bool = True
     format: str = "parquet"
 
     def arranged(self, rows: DataFrame) -> DataFrame:
@@ -66,31 +78,52 @@ class Version:
     folders: dict[str, list[str]] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
 
-    def read(self, table: Table, only: Narrowing | None = None) -> DataFrame:
+    def read(self, table: Table, only: Matching | None = None) -> DataFrame:
         """The table's rows.
 
         Args:
-            only: Narrows the rows by key columns, before replaced rows are weeded out.
+            only: The wanted values of ``sought_by``. No other row is weeded for replacements.
         """
         folders = self.folders.get(table.name, [])
         if only or not table.key or len(folders) < 2:
-            return self._read(table, folders, only)
-        # The first folder is by far the largest, so it is filtered instead of ranked.
-        first, later = self._read(table, folders[:1]), self._read(table, folders[1:])
-        return first.join(later, list(table.key), "left_anti").select(later.columns).union(later)
-
-    def _read(self, table: Table, folders: list[str], only: Narrowing | None = None) -> DataFrame:
-        if not folders:
-            return self.spark.createDataFrame([], table.schema).limit(0)
-        paths = [f"{self.location}/{table.name}/{folder}" for folder in folders]
-        rows = self.spark.read.load(paths, table.format, f"{table.schema}, _version bigint")
+            rows = self._read(table, folders, only)
+        else:
+            # The first folder is by far the largest, so it is filtered instead of ranked.
+            first, later = self._read(table, folders[:1]), self._read(table, folders[1:])
+            rows = later.unionByName(first.join(later, list(table.key), "left_anti"))
+        return rows.where(f"{RETRACTED} IS NOT TRUE").drop(RETRACTED)
+
+    def changes_since(self, older: "Version", table: Table) -> DataFrame | None:
+        """At least the rows written or retracted after an older version; ``None`` if all were."""
+        before, now = (version.folders.get(table.name, []) for version in (older, self))
+        if not before or before[:1] != now[:1]:
+            return None
+        return self._read(table, [folder for folder in now if folder not in before])
+
+    def _read(self, table: Table, folders: list[str], only: Matching | None = None) -> DataFrame:
+        schema = f"{table.schema}, {RETRACTED} boolean"
+        parts = [part for folder in folders for part in _parts_holding(folder, only)]
+        if not parts:
+            return self.spark.createDataFrame([], schema).limit(0)
+        paths = [f"{self.location}/{table.name}/{part}" for part in parts]
+        reader = self.spark.read.option("recursiveFileLookup", True)
+        rows = reader.load(paths, table.format, f"{schema}, _version bigint")
         if only:
-            rows = only(rows)
+            rows = only(rows, table.sought_by)
         if table.key and len(folders) > 1:
             rows = first_per_key(rows, table.key, [F.desc("_version")], ties=True)
         return rows.drop("_version")
 
 
+def _parts_holding(folder: str, ids: Matching | None) -> list[str]:
+    """The folder, or those of its partitions in which the ids can be."""
+    buckets = re.search(r"-(\d+)buckets-", folder)
+    if not buckets or not ids or ids.listed is None:
+        return [folder]
+    wanted = {zlib.crc32(str(id_).encode()) % int(buckets[1]) for id_ in ids.listed}
+    return [f"{folder}/bucket={bucket}" for bucket in sorted(wanted)]
+
+
 class Draft(Version):
     """The next version while it is being written. Its reads include its own writes."""
 
@@ -105,7 +138,8 @@ class Draft(Version):
             folded = table.arranged(self._read(table, alike))
             later[-len(alike) :] = [self._save(table, folded, folds + 1)]
         self.folders[table.name] = [first, *later]
-        return self._read(table, [written])
+        as_written = self._read(table, [written])
+        return as_written if RETRACTED in rows.columns else as_written.drop(RETRACTED)
 
     def so_far(self) -> Version:
         """What has been written until now, unaffected by later writes."""
@@ -116,12 +150,42 @@ class Draft(Version):
         if table.name in self.folders:
             self.folders[table.name] = [self._save(table, table.arranged(self.read(table)))]
 
+    def _new_folder(self, table: Table, suffix: str) -> OwnFolder:
+        return OwnFolder(self.spark, f"{self.location}/{table.name}", f"{self.number:010d}", suffix)
+
     def _save(self, table: Table, rows: DataFrame, folds: int = 0) -> str:
-        folder = f"{self.number:010d}-{uuid.uuid4().hex[:8]}-{folds}"
-        columns = StructType.fromDDL(table.schema).fieldNames()
+        """Write a folder and return its name. Its size then tells whether to partition it."""
+        folder = self._new_folder(table, f"-{folds}")
+        columns = StructType.fromDDL(table.schema).names + [RETRACTED] * (RETRACTED in rows.columns)
         stamped = rows.selectExpr(*columns, f"{self.number}L AS _version")
-        stamped.write.save(f"{self.location}/{table.name}/{folder}", table.format, **KEEP_NULLS)
-        return folder
+        if table.sought_by:
+            stamped = stamped.sortWithinPartitions(table.sought_by)
+        stamped.write.save(folder.location, table.format, **_WRITE_OPTIONS)
+        if not (table.sought_by and table.bucketed):
+            return folder.name
+        bucket_bytes = int(self.spark.conf.get(BUCKET_BYTES_SETTING, str(DEFAULT_BUCKET_BYTES)))
+        buckets = folder.size() // bucket_bytes
+        if buckets < 2:
+            return folder.name
+        partitioned = self._new_folder(table, f"-{buckets}buckets-{folds}")
+        saved = self.spark.read.load(folder.location, table.format, stamped.schema)
+        _write_buckets(saved, table, buckets, partitioned)
+        folder.remove()
+        return partitioned.name
+
+
+def _write_buckets(rows: DataFrame, table: Table, buckets: int, folder: OwnFolder) -> None:
+    # Rebalancing lets several tasks share the bucket of a hot id.
+    (
+        rows.withColumn("bucket", F.expr(f"crc32(binary(string({table.sought_by}))) % {buckets}"))
+        .hint("rebalance", "bucket")
+        .sortWithinPartitions("bucket", table.sought_by)
+        .write.save(folder.location, table.format, partitionBy="bucket", **_WRITE_OPTIONS)
+    )
+    # Readers name partitions without listing them, so the empty ones must exist too.
+    filled = {path.rsplit("/", 1)[1] for path in folder.find("bucket=*")}
+    for name in {f"bucket={bucket}" for bucket in range(buckets)} - filled:
+        folder.make_subfolder(name)
 
 
 def _listing_name(number: int) -> str:

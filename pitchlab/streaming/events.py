@@ -11,8 +11,9 @@ from pitchlab.jobs.league import COUNTERS
 from pitchlab.operators.feed import parse_events, parse_matches, route_feed
 from pitchlab.operators.matches import sheet_ids
 from pitchlab.operators.metrics import PLAYER_MATCH, player_match_counters
+from pitchlab.plans.narrowing import Matching
 from pitchlab.plans.scratch import materialize
-from pitchlab.plans.skew import lookup, matching
+from pitchlab.plans.skew import lookup
 from pitchlab.rules import CLASSIC, Rules
 from pitchlab.sources.store import Draft, Table
 from pitchlab.streaming.sink import Sink
@@ -31,12 +32,15 @@ WAITING_EVENTS = Table(
 KNOWN_MATCHES = Table(
     "known_matches",
     "match_id bigint, record_no bigint, label string, kickoff timestamp_ntz, squad array<bigint>",
+    key=("match_id",),
     sought_by="match_id",
 )
 EVENTS_WITH_MATCH = Table(
     "events_with_match",
     f"""{WAITING_EVENTS.schema}, label string, kickoff timestamp_ntz, waited boolean,
     in_squad boolean""",
+    key=("line_id",),
+    sought_by="match_id",
 )
 
 
@@ -68,15 +72,19 @@ def stream_unique_events(lines: DataFrame, sink: Sink) -> StreamingQuery:
 def _attach_matches(draft: Draft, lines: DataFrame) -> None:
     text = F.expr("if(kind = 'match', line, NULL)")
     routed = materialize(route_feed(lines).withColumn("line", text))
-    in_batch = matching(routed, "match_id", loosely=True)
+    in_batch = Matching(routed, "match_id")
+    earlier = draft.read(KNOWN_MATCHES, in_batch).selectExpr("match_id AS id", "record_no AS first")
     arrived = draft.write(
         KNOWN_MATCHES,
         parse_matches(routed)
         .withColumn("squad", F.expr(sheet_ids()))
-        .join(draft.read(KNOWN_MATCHES, in_batch), "match_id", "left_anti"),
+        .join(earlier, F.expr("match_id = id AND first < record_no"), "left_anti"),
     )
-    # A match arrives only once, so its waiting events are released only once.
-    released = lookup(draft.read(WAITING_EVENTS, in_batch), arrived, ["match_id"], "inner")
+    # A record releases the events that waited for it, and revises those that had a later one.
+    theirs = Matching(arrived, "match_id")
+    waiting = draft.read(WAITING_EVENTS, theirs)
+    held = waiting.union(draft.read(EVENTS_WITH_MATCH, theirs).select(waiting.columns)).distinct()
+    released = lookup(held, arrived, ["match_id"], "inner")
     events = parse_events(routed).where("match_id IS NOT NULL")
     known = draft.read(KNOWN_MATCHES, in_batch)
     ready = lookup(events, known, ["match_id"], "inner").select(*released.columns)
@@ -86,7 +94,7 @@ def _attach_matches(draft: Draft, lines: DataFrame) -> None:
 
 
 def stream_events_with_match(lines: DataFrame, sink: Sink) -> StreamingQuery:
-    """Append each event with its match's first record, holding it back until that has come.
+    """Keep each event with its match's record of the lowest line id, once a record has come.
 
     Only events that really have to wait are kept, where a stream-stream join without a
     watermark would keep them all.

@@ -1,45 +1,104 @@
 """Each player's current form, kept up to date from a stream of events."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pitchlab import schemas
-from pitchlab.operators.metrics import PLAYER_MATCH, player_match_counters, player_match_metrics
-from pitchlab.operators.ratings import career_form, current_form
-from pitchlab.plans.scratch import materialize
-from pitchlab.plans.skew import matching
+from pitchlab.functions import named
+from pitchlab.operators.matches import MATCH_ORDER
+from pitchlab.operators.metrics import (
+    PLAYER_MATCH,
+    SCORES,
+    TALLIES,
+    player_match_counters,
+    player_match_metrics,
+)
+from pitchlab.operators.ratings import NOISE
+from pitchlab.plans.groups import top_per_key
+from pitchlab.plans.narrowing import Matching
+from pitchlab.plans.skew import lookup
 from pitchlab.rules import CLASSIC, Rules
-from pitchlab.sources.store import Draft, Table
+from pitchlab.sources.store import Draft, Table, Version
 from pitchlab.streaming.sink import Sink
 
+# Each later match halves a match's weight in the form. After so many, that weight lies far
+# below the last digit of any form above ``NOISE``.
+FORM_MEMORY = 128
+
 LIVE_METRICS = Table(
     "live_metrics",
     f"match_id bigint, player_id bigint, {schemas.METRICS}",
     key=tuple(PLAYER_MATCH),
+    sought_by="match_id",
+)
+# A player's latest matches, which are replaced together.
+RECENT_METRICS = Table(
+    "recent_metrics",
+    f"{LIVE_METRICS.schema}, kickoff timestamp_ntz",
+    key=("player_id",),
     sought_by="player_id",
 )
 CURRENT_FORM = Table(
     "current_form",
     f"player_id bigint, matches bigint, last_match_id bigint, {schemas.METRICS}",
     key=("player_id",),
+    sought_by="player_id",
 )
 
 
+def _totals(before: Version, changed: DataFrame, theirs: Matching) -> DataFrame:
+    """The players' stored totals, plus the changed metrics, less those that these replace."""
+    stored = before.read(LIVE_METRICS, Matching(changed, "match_id"))
+    replaced = stored.join(changed, PLAYER_MATCH, "left_semi")
+    return (
+        before.read(CURRENT_FORM, theirs)
+        .select("player_id", "matches", *TALLIES)
+        .union(changed.selectExpr("player_id", "1", *TALLIES))
+        .union(replaced.selectExpr("player_id", "-1", *(f"-{name}" for name in TALLIES)))
+        .groupBy("player_id")
+        .agg(*named(**{name: f"sum({name})" for name in ("matches", *TALLIES)}))
+    )
+
+
+def _forms(recent: DataFrame) -> DataFrame:
+    """Each player's form after the last of their recent matches."""
+    halving = f"0D, (form, score) -> (form + score) / 2, form -> if(form < {NOISE}, 0D, form)"
+    in_order = F.sort_array(F.collect_list(F.struct(*MATCH_ORDER, *SCORES)))
+    return (
+        recent.groupBy("player_id")
+        .agg(*named(recent=in_order))
+        .selectExpr(
+            "player_id",
+            "element_at(recent, -1).match_id AS last_match_id",
+            *(f"aggregate(recent.{name}, {halving}) AS {name}" for name in SCORES),
+        )
+    )
+
+
 def stream_career_form(
     events: DataFrame, sink: Sink, matches: DataFrame, rules: Rules = CLASSIC
 ) -> StreamingQuery:
     """Upsert the form of every player with a new event.
 
     Counters live in streaming state, so a match that spans batches stays one step of
-    the form, and a late event revises the form from its own match onwards.
+    the form, and a late event revises the form from its own match onwards. A batch reads
+    at most ``FORM_MEMORY`` earlier matches of a player, however long their career.
 
     Args:
         matches: A stored or materialized table with each match's ``kickoff``.
     """
+    newest_first = [F.desc(name) for name in MATCH_ORDER]
 
     def revise(draft: Draft, changed_metrics: DataFrame) -> None:
-        same_players = matching(draft.write(LIVE_METRICS, changed_metrics), "player_id")
-        careers = materialize(draft.read(LIVE_METRICS, same_players))
-        draft.write(CURRENT_FORM, current_form(career_form(careers, matches)))
+        before = draft.so_far()
+        changed = draft.write(LIVE_METRICS, changed_metrics)
+        theirs = Matching(changed, "player_id")
+        kickoffs = Matching(changed, "match_id")(matches.select(*MATCH_ORDER))
+        unchanged = before.read(RECENT_METRICS, theirs).join(changed, PLAYER_MATCH, "left_anti")
+        known = unchanged.unionByName(lookup(changed, kickoffs, ["match_id"]))
+        recent = top_per_key(known, ["player_id"], newest_first, FORM_MEMORY)
+        forms = _forms(draft.write(RECENT_METRICS, recent))
+        draft.write(CURRENT_FORM, forms.join(_totals(before, changed, theirs), "player_id"))
 
     return sink.start(player_match_metrics(player_match_counters(events, rules)), revise)

@@ -1,13 +1,13 @@
 """The live pipeline: from feed lines to stored matches, profiles and chemistry."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pitchlab import schemas
 from pitchlab.jobs.league import merge_lines
 from pitchlab.plans.scratch import materialize
-from pitchlab.plans.skew import take_census
+from pitchlab.plans.skew import lookup, take_census
 from pitchlab.plans.timelines import along_timelines
 from pitchlab.rules import Rules
 from pitchlab.sources.store import Draft, Store
@@ -22,7 +22,8 @@ def read_feed(
     """The feed as a stream of text lines.
 
     Args:
-        feed: A folder that receives files, or ``host:port`` for a socket.
+        feed: A folder that receives files, or ``host:port`` for a socket. Text files in
+            a subfolder ``feed_id=7`` belong to feed 7, and other bare lines to feed 0.
         feed_format: ``parquet`` for lines that come with ids, ``text`` for bare JSON lines,
             or ``socket``. A socket cannot be read again, so a failure may lose lines.
         batch_bytes: The size of files that one batch takes, oldest first, so that a backlog
@@ -34,17 +35,18 @@ def read_feed(
     if feed_format == "parquet":
         return reader.schema(schemas.FEED_LINES).parquet(feed)
     if feed_format == "text":
-        lines = reader.text(feed)
+        lines = reader.text(feed, recursiveFileLookup=True)
+        feed_id = "regexp_extract(_metadata.file_path, '/feed_id=(-?[0-9]+)/')"
         received = "_metadata.file_modification_time"
         origin = "struct(_metadata.file_path, _metadata.file_block_start)"
     elif feed_format == "socket":
         host, port = feed.rsplit(":", 1)
         lines = reader.load(format="socket", host=host, port=port, includeTimestamp=True)
-        received, origin = "timestamp", "0"
+        feed_id, received, origin = "0", "timestamp", "0"
     else:
         raise ValueError(f"the feed format must be one of {FEED_FORMATS}, not {feed_format!r}")
     return lines.selectExpr(
-        "0L AS feed_id",
+        f"coalesce(try_cast({feed_id} AS bigint), 0) AS feed_id",
         f"convert_timezone('UTC', {received}) AS sent_at",
         f"{origin} AS origin",
         "value AS line",
@@ -52,15 +54,17 @@ def read_feed(
 
 
 def _with_line_ids(lines: DataFrame, last_id: int) -> DataFrame:
-    """Number bare lines in order of arrival, continuing after ``last_id``."""
+    """Number bare lines feed by feed, in order of arrival, continuing after ``last_id``."""
     lines = materialize(lines.withColumn("row", F.monotonically_increasing_id()))
+    census = take_census(lines, ["feed_id"])
     numbered = along_timelines(
-        lines,
-        take_census(lines, ["feed_id"]),
-        lambda rows, timeline: timeline.numbered(rows, ["sent_at", "origin", "row"]),
+        lines, census, lambda rows, timeline: timeline.numbered(rows, ["sent_at", "origin", "row"])
     )
+    sizes = lines.groupBy("feed_id").count()
+    lines_before = F.sum("count").over(Window.orderBy("feed_id")) - F.col("count")
+    placed = lookup(numbered, sizes.withColumn("start", lines_before), ["feed_id"], count_on=census)
     return materialize(
-        numbered.selectExpr(f"seq + {last_id} AS line_id", "feed_id", "sent_at", "line")
+        placed.selectExpr(f"{last_id} + start + seq AS line_id", "feed_id", "sent_at", "line")
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pitchlab.functions import named
 from pitchlab.functions.events import goal_flags
 from pitchlab.operators.feed import parse_events, route_feed
-from pitchlab.plans.skew import matching
+from pitchlab.plans.narrowing import Matching
 from pitchlab.rules import CLASSIC, UNIDENTIFIED_PLAYER, Rules
 from pitchlab.sources.store import Draft, Table
 from pitchlab.streaming.sink import Sink
@@ -80,7 +80,7 @@ def _merge_slots(slots: DataFrame) -> DataFrame:
 
 
 def _revise_bursts(draft: Draft, changed_slots: DataFrame) -> None:
-    same_matches = matching(draft.write(SLOTS, changed_slots), "match_id")
+    same_matches = Matching(draft.write(SLOTS, changed_slots), "match_id")
     draft.write(BURSTS, _merge_slots(draft.read(SLOTS, same_matches)))
 
 

@@ -23,7 +23,9 @@ MATCH_REPORTS = Table(
     format="json",
 )
 ANSWERS = Table(
-    "answers", "request_id bigint, kind string, status string, answer string, league_version bigint"
+    "answers",
+    """request_id bigint, file string, kind string, status string, answer string,
+    league_version bigint""",
 )
 
 
@@ -46,7 +48,7 @@ def stream_answers(
     """Append the outcome of every request, from the league store as it stands at that moment.
 
     The ingest may be writing to that store. Each batch reads one ``league_version`` of it
-    throughout. The age model hardly moves with one more match, so it is fitted once per start.
+    throughout, the age model included, and so answers as ``answer_requests`` would on that version.
 
     Args:
         location: The league store.
@@ -61,6 +63,8 @@ def stream_answers(
         as_text = F.to_json("answer", KEEP_NULLS)
         answered = (rows.withColumn("answer", as_text) for rows in outcomes.values())
         rows = reduce(DataFrame.unionByName, answered, unanswered)
+        if "file" not in rows.columns:
+            rows = rows.selectExpr("*", "string(NULL) AS file")
         draft.write(ANSWERS, rows.selectExpr("*", f"{answerer.league.number}L AS league_version"))
 
     return sink.start(requests, answer)

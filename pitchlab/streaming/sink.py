@@ -2,15 +2,19 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from pitchlab.plans.scratch import scratch_scope
+from pitchlab.session import STATE_SETTINGS, settings_for_now
 from pitchlab.sources.store import Draft, Store, Table
 
 BATCH_SECONDS = 5
 
+_starting = Lock()
+
 
 @dataclass(frozen=True)
 class Sink:
@@ -29,7 +33,8 @@ class Sink:
         """Let ``apply`` turn each batch of new or changed rows into one version of the store.
 
         A version notes the batch that made it, so a batch that Spark repeats after a
-        failure is applied only if its version was never published.
+        failure is applied only if its version was never published. State is kept in
+        RocksDB unless the session has chosen another provider.
         """
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -48,7 +53,9 @@ class Sink:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{self.batch_seconds} seconds")
-        return writer.option("checkpointLocation", self.checkpoint).start()
+        # A stream copies the session's settings as it starts.
+        with _starting, settings_for_now(stream.sparkSession, STATE_SETTINGS):
+            return writer.option("checkpointLocation", self.checkpoint).start()
 
     def write(self, stream: DataFrame, table: Table) -> StreamingQuery:
         """Write each batch of new or changed rows to one table."""

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from pitchlab.plans.skew import HOT_ROWS_SETTING
 from pitchlab.schemas import INPUT_TABLES
+from pitchlab.sources.store import BUCKET_BYTES_SETTING
 from pitchlab.streaming.replay import PARTS_SETTING
 
 FEED_START = datetime(2024, 3, 10, 1, 30)
@@ -27,6 +28,7 @@ def strained_session(spark: SparkSession) -> SparkSession:
     for setting, value in {
         HOT_ROWS_SETTING: "40",
         PARTS_SETTING: "3",
+        BUCKET_BYTES_SETTING: "20000",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.files.openCostInBytes": "0",
         "spark.sql.files.minPartitionNum": "1",

@@ -4,9 +4,10 @@ from itertools import chain
 
 import pytest
 
+from pitchlab.plans.narrowing import Matching
 from pitchlab.sources import store as store_module
 from pitchlab.sources.snapshots import load_batches, save_batches
-from pitchlab.sources.store import Store, Table
+from pitchlab.sources.store import BUCKET_BYTES_SETTING, RETRACTED, Store, Table
 from tests.builders import frame, strained_session
 from tests.compare import assert_same
 
@@ -117,6 +118,42 @@ def test_compaction_gives_each_file_its_own_ids_and_splits_a_hot_one(spark, tmp_
     assert sum(0 in of_file for of_file in ids) == 2
 
 
+def test_a_retraction_outlasts_folding_until_the_key_is_written_again(store, monkeypatch):
+    monkeypatch.setattr(store_module, "FOLDED_TOGETHER", 2)
+    put(store, [(1, "a"), (2, "a")])
+    with store.update() as draft:
+        draft.write(LATEST, frame(store.spark, f"{SCHEMA}, {RETRACTED} boolean", [(1, None, True)]))
+    put(store, [(3, "b")])
+    assert content(store, LATEST) == [(2, "a"), (3, "b")]
+    put(store, [(1, "c")])
+    assert content(store, LATEST)[0] == (1, "c")
+
+
+def test_seeking_ids_reads_no_more_from_a_store_ten_times_as_large(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(BUCKET_BYTES_SETTING, "200000")
+    table = Table("large", SCHEMA, key=("id",), sought_by="id")
+    for size in 100_000, 1_000_000:
+        store = Store(session, f"{tmp_path}/{size}")
+        with store.update() as draft:
+            draft.write(table, session.range(size).selectExpr(f"id * 7919 % {size} id", "hex(id) value"))
+        found = store.current.read(table, Matching(session.range(5, size, size // 3 + 1), "id"))
+        assert len(found.collect()) == 3
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head().metrics()
+        assert scan.apply("numFiles").value() <= 3
+        assert scan.apply("numOutputRows").value() <= 9_000
+
+
+def test_ids_can_be_sought_in_an_empty_partition(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(BUCKET_BYTES_SETTING, "100")
+    table, store = Table("sparse", SCHEMA, sought_by="id"), Store(session, str(tmp_path))
+    with store.update() as draft:
+        draft.write(table, frame(session, SCHEMA, [(-7, "a"), (None, "b")]))
+    assert store.current.read(table, Matching(session.range(-9, 9), "id")).collect() == [(-7, "a")]
+    assert store.read(table).count() == 2 and store.unused_folders() == []
+
+
 def test_saving_a_batch_again_replaces_only_that_batch(spark, tmp_path):
     schema, location = "id bigint, batch string", str(tmp_path)
     assert load_batches(spark, location, schema).isEmpty()

@@ -6,16 +6,41 @@ from datetime import timedelta
 import pytest
 
 from pitchlab import CORRECTED
-from pitchlab.jobs import league
-from pitchlab.jobs.league import CHEMISTRY, LINES, MATCHES, PROFILES
+from pitchlab.jobs import answers, league
+from pitchlab.jobs.league import APPEARANCES, CHEMISTRY, LINES, MATCHES, PROFILES
+from pitchlab.operators.age_model import rating_by_age, train_age_line
+from pitchlab.operators.metrics import player_match_counters, player_match_metrics
+from pitchlab.operators.ratings import career_form, current_form
 from pitchlab.sources.store import Store
-from pitchlab.streaming.events import UNIQUE_EVENTS, stream_unique_events
+from pitchlab.sources.tables import with_tag_ids
+from pitchlab.streaming import form
+from pitchlab.streaming.events import (
+    EVENTS_WITH_MATCH,
+    UNIQUE_EVENTS,
+    stream_events_with_match,
+    stream_unique_events,
+)
 from pitchlab.streaming.ingest import ingest, ingest_feed, read_feed
 from pitchlab.streaming.monitors import BURSTS, stream_match_bursts
 from pitchlab.streaming.recovery import ingest_with_interruption
 from pitchlab.streaming.replay import replay
+from pitchlab.streaming.reports import ANSWERS, stream_answers
 from pitchlab.streaming.sink import Sink
-from tests.builders import DUEL, FEED_START, SHOT, event, feed, frame, record, team, write_tables
+from tests.builders import (
+    DUEL,
+    FEED_START,
+    FOUL,
+    SHOT,
+    event,
+    feed,
+    frame,
+    player,
+    record,
+    requests,
+    team,
+    win_request,
+    write_tables,
+)
 from tests.compare import assert_same
 
 OLD, MIDDLE, NEW = (
@@ -127,6 +152,8 @@ def test_a_published_batch_is_not_applied_again_when_spark_repeats_it(spark, tmp
     for note in (checkpoint / "commits").iterdir():
         note.unlink()
     assert deliver(first | {"line_id": 8}, second, unnumbered | {"line_id": 9}) == [0, 0, 1, 2]
+    assert "RocksDB" in (checkpoint / "offsets" / "0").read_text()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
 def test_a_late_event_joins_two_bursts(strained):
@@ -140,3 +167,89 @@ def test_a_late_event_joins_two_bursts(strained):
     bursts = store.read(BURSTS).orderBy("first_sent").collect()
     found = [(row["last_sent"] - row["first_sent"], row["goals"]) for row in bursts]
     assert found == [(timedelta(minutes=20), 4), (timedelta(0), 1)]
+
+
+@pytest.mark.parametrize("order", [(2, 1, 0), (1, 0, 2)])
+@pytest.mark.parametrize(
+    ("job", "tables"),
+    [
+        (ingest, [MATCHES, APPEARANCES, PROFILES, CHEMISTRY]),
+        (stream_events_with_match, [EVENTS_WITH_MATCH]),
+    ],
+)
+def test_the_record_with_the_lowest_line_id_prevails_in_any_order(spark, job, tables, order):
+    # The amendment drops player 2, adds 6, moves 3 to the other team and the match to last place.
+    amended = record(1, team(1, [1, 6]), team(2, [3, 4, 5]), label="New", date_utc=NEW["date_utc"])
+    lines = feed(
+        [OLD, event(1, 2), event(2, 1)]
+        + [amended, event(1, 6), event(1, 3)]
+        + [record(2, team(1, [1, 2, 6])), event(1, 1, DUEL, [701]), event(1, 4)]
+    )
+    thirds = [frame(spark, "feed_lines", lines[3 * n : 3 * n + 3]) for n in order]
+    shuffled, at_once = replay(thirds, job), replay([frame(spark, "feed_lines", lines)], job)
+    for table in tables:
+        assert_same(shuffled.read(table), at_once.read(table))
+
+
+def test_a_backfilled_record_outranks_any_feed_line(spark, history, backfilled, tmp_path):
+    league.backfill(spark, history, str(tmp_path))
+    amended = frame(spark, "feed_lines", feed([NEW | {"teams_data": []}], first_id=-5))
+    assert_same_league(league.merge_feed(amended, str(tmp_path)), backfilled)
+
+
+def test_text_feeds_keep_their_ids(spark, tmp_path):
+    for feed_id in 7, 8:
+        (tmp_path / "feed" / f"feed_id={feed_id}").mkdir(parents=True)
+        (tmp_path / "feed" / f"feed_id={feed_id}" / "lines").write_text("a\nb")
+    folders = [str(tmp_path / name) for name in ("feed", "store", "checkpoint")]
+    ingest_feed(spark, *folders, "text", None).awaitTermination()
+    lines = Store(spark, folders[1]).read(LINES).select("line_id", "feed_id", "line")
+    assert sorted(lines.collect()) == [(1, 7, "a"), (2, 7, "b"), (3, 8, "a"), (4, 8, "b")]
+
+
+def test_a_long_career_is_followed_from_its_recent_matches(spark):
+    career = [event(n, 0, tags=[1801] * (n % 3)) for n in range(2, 400)]
+    late = [event(1, 0, FOUL), event(5, 0, FOUL), event(398, 0, tags=[]), event(400, 0, DUEL, [701])]
+    kickoffs = frame(spark, "match_id bigint, kickoff timestamp_ntz", [(3, FEED_START)])
+    parts = [frame(spark, "match_events", events) for events in (career, late)]
+    store = replay(parts, lambda rows, sink: form.stream_career_form(with_tag_ids(rows), sink, kickoffs))
+    metrics = player_match_metrics(player_match_counters(with_tag_ids(parts[0].union(parts[1]))))
+    assert_same(store.read(form.CURRENT_FORM), current_form(career_form(metrics, kickoffs)))
+    assert store.read(form.RECENT_METRICS).count() == form.FORM_MEMORY
+
+
+def test_a_running_stream_answers_like_a_fresh_run_on_each_version(spark, tmp_path):
+    roles = ["GK", "DF", "DF", "DF", "MD", "MD", "FW", "FW", "FW", "FW", "FW"]
+    old, young = range(1, 12), range(12, 23)
+    people = [player(n, roles[n % 11], birth_date=f"{1980 + n}-01-01") for n in [*old, *young]]
+    registers = frame(spark, "players", people), frame(spark, "teams", [])
+    location, inbox = f"{tmp_path}/league", tmp_path / "inbox"
+    inbox.mkdir()
+
+    def play(match_id, stars):
+        actions = [event(match_id, n) for n in [*old, *young]]
+        actions += [event(match_id, n, DUEL, [701]) for n in stars]
+        lines = feed([record(match_id, team(1, old), team(2, young)), *actions], 100 * match_id)
+        return league.merge_feed(frame(spark, "feed_lines", lines), location)
+
+    follower = answers.Answerer(play(1, stars=old).current, *registers)
+    asked = frame(spark, "requests", requests([win_request(old, young)]))
+    sink = Sink(Store(spark, f"{tmp_path}/answers"), f"{tmp_path}/checkpoint", batch_seconds=0)
+    arriving = spark.readStream.schema(asked.schema).parquet(str(inbox))
+    query = stream_answers(arriving, sink, location, *registers)
+    try:
+        first_line = follower.age_line()
+        asked.write.mode("append").parquet(str(inbox))
+        query.processAllAvailable()
+        follower.league = play(2, stars=young).current
+        asked.write.mode("append").parquet(str(inbox))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+    answers.answer_requests(asked, *registers, location, f"{tmp_path}/fresh")
+    streamed = dict(sink.store.read(ANSWERS).select("league_version", "answer").collect())
+    assert streamed[1] != streamed[2] == answers.read_answers(spark, f"{tmp_path}/fresh").first().answer
+    refitted = train_age_line(rating_by_age(follower.league.read(PROFILES), registers[0]))
+    assert vars(follower.age_line()) == pytest.approx(vars(refitted))
+    assert refitted.slope < first_line.slope / 2
