@@ -42,7 +42,7 @@ def _fit(points: np.ndarray, present: np.ndarray, k: int, seed: int) -> np.ndarr
     active = np.arange(len(points))
     for _ in range(MAX_ITERATIONS):
         if not len(active):
-            break
+            return labels
         own, own_points, own_present = labels[active], points[active], present[active]
         member = (own[:, :, None] == np.arange(k)) & own_present[:, :, None]
         sizes = member.sum(axis=1)
@@ -55,7 +55,7 @@ def _fit(points: np.ndarray, present: np.ndarray, k: int, seed: int) -> np.ndarr
         moves = distances.min(axis=2) < current * (1 - 1e-12)
         labels[active] = np.where(moves, distances.argmin(axis=2), own)
         active = active[moves.any(axis=1)]
-    return labels
+    raise RuntimeError(f"k-means has not converged after {MAX_ITERATIONS} iterations")
 
 
 def cluster_point_sets(

@@ -28,7 +28,8 @@ _VECTOR = "transform(features, value -> round(value, 9))"
 # How the model for all players is fitted.
 MIN_TASKS = 4
 VECTORS_PER_TASK = 500_000
-MAX_ITERATIONS = 300
+MAX_ITERATIONS = 10_000
+SEEDING_ROUNDS = 2
 SEEDS_TO_TRY = 10
 
 
@@ -102,15 +103,17 @@ def _fit_centres(population: DataFrame) -> list[list[float]]:
         .sortWithinPartitions("features")
         .withColumn("features", array_to_vector("features"))
     )
-    for seed in range(CLUSTER_SEED, CLUSTER_SEED + SEEDS_TO_TRY):
+    for attempt in range(SEEDS_TO_TRY):
         model = KMeans(
             k=CLUSTERS,
-            seed=seed,
+            seed=CLUSTER_SEED + attempt,
             weightCol="count",
-            initSteps=CLUSTERS,
+            initSteps=SEEDING_ROUNDS + attempt,
             maxIter=MAX_ITERATIONS,
             tol=1e-9,
         ).fit(training)
+        if model.summary.numIter >= MAX_ITERATIONS:
+            raise RuntimeError(f"k-means has not converged after {MAX_ITERATIONS} iterations")
         if all(model.summary.clusterSizes):
             return sorted(centre.tolist() for centre in model.clusterCenters())
     raise RuntimeError(f"k-means left a cluster empty with each of {SEEDS_TO_TRY} seeds")

@@ -178,10 +178,13 @@ def _halving_means(
         ends = (F.lag(after, 1 + back * CHUNK, 0.0).over(in_group) for back in range(MEMORY))
         return sum((end * 2.0 ** (-back * CHUNK) for back, end in enumerate(ends)), F.col(mean))
 
+    chunk = f"(seq - 1) div {CHUNK}"
+    if longest <= CHUNK:
+        chunk = f"if(seq <= {CHUNK}, 0L, raise_error('a key has more rows than its census says'))"
     means = unroll(
         rows.select(
             "*",
-            *named(_chunk=f"(seq - 1) div {CHUNK}", _scale=f"pow(2, (seq - 1) % {CHUNK})"),
+            *named(_chunk=chunk, _scale=f"pow(2, (seq - 1) % {CHUNK})"),
             *named(**dict.fromkeys(values, f"if(seq = 1, {start}D, 0D)")),
         )
     )

@@ -9,12 +9,20 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from pitchlab.plans.actions import side_by_side
 from pitchlab.plans.groups import first_per_key, rows_below
-from pitchlab.plans.scratch import SHARED_FOLDER_SETTING, materialize, scratch_scope, shared_folder
-from pitchlab.plans.skew import MAX_FILTER_IDS, Census, lookup, matching, take_census
+from pitchlab.plans.narrowing import MAX_FILTER_IDS, MAX_LISTED_IDS, Matching, covering_ranges
+from pitchlab.plans.scratch import (
+    SHARED_FOLDER_SETTING,
+    materialize,
+    release,
+    scratch_scope,
+    shared_folder,
+)
+from pitchlab.plans.skew import Census, lookup, take_census
 from pitchlab.plans.timelines import CHUNK, SPAN, along_timelines, highest, latest, total
 from tests.builders import frame, strained_session
 from tests.compare import assert_same, by_key, plan_of, rows_of
@@ -120,18 +128,35 @@ def test_only_a_table_within_the_threshold_is_broadcast(spark):
         assert ("Broadcast" in plan_of(lookup(rows, table, ["key"]))) == is_broadcast
 
 
-@pytest.mark.parametrize("ids", [0, 3, MAX_FILTER_IDS + 1])
+@pytest.mark.parametrize("ids", [0, 3, MAX_FILTER_IDS + 1, MAX_LISTED_IDS + 1])
 def test_matching_keeps_the_wanted_keys_however_many(session, ids):
-    stored = materialize(session.range(-5, 2000))
-    kept = matching(session.range(2 * ids).selectExpr("id div 2 - 1 AS id"), "id")(stored)
-    assert sorted(row["id"] for row in kept.collect()) == list(range(-1, ids - 1))
-    assert ("PushedFilters: [In(id" in plan_of(kept)) == (ids == 3)
+    stored = materialize(session.range(-5, 2 * ids + 50).toDF("other"))
+    kept = Matching(session.range(2 * ids).selectExpr("id div 2 * 2 - 1 AS id"), "id")(stored, "other")
+    assert sorted(row["other"] for row in rows_of(kept)) == list(range(-1, 2 * ids - 1, 2))
+    assert ("PushedFilters: [Or(" in plan_of(kept)) == (0 < ids <= MAX_LISTED_IDS)
 
 
-def test_loose_matching_never_shuffles_the_rows(spark, strained):
-    for session, kept in (spark, 1500), (strained, 2000):
-        step = matching(session.range(1500), "id", loosely=True)
-        assert step(session.range(2000).toDF("other"), by="other").count() == kept
+def test_ranges_leave_out_the_widest_gaps():
+    assert covering_ranges([1, 2, 5, 90, 92, 200], 3) == [(1, 5), (90, 92), (200, 200)]
+    assert covering_ranges([1, 2, 3], 3) == [(1, 3)]
+
+
+def test_a_census_that_is_too_low_is_an_error(spark):
+    means = along_timelines(
+        spark.range(CHUNK + 1).selectExpr("1 AS key", "id", "1D AS value"),
+        Census(("key",), largest_ordinary=10),
+        lambda part, line: line.halving_means(line.numbered(part, ["id"]), {"mean": "value"}, 0.5),
+    )
+    with pytest.raises(PySparkException, match="census"):
+        means.collect()
+
+
+def test_only_scratch_tables_are_released(spark, tmp_path):
+    spark.range(5).write.parquet(f"{tmp_path}/own")
+    own, table = spark.read.parquet(f"{tmp_path}/own"), materialize(spark.range(5))
+    written = Path(urlparse(table.inputFiles()[0]).path)
+    release(own, table)
+    assert own.count() == 5 and not written.exists()
 
 
 def test_the_first_row_per_key_is_chosen_before_the_shuffle(spark):
