@@ -4,7 +4,8 @@ Every step of these iterations is a join and a grouping over the ties. Lineage i
 by tables in the shared folder, so a lost executor costs at most a few steps.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pitchlab.functions import named
 from pitchlab.operators.chemistry import partners
 from pitchlab.plans.components import connected_components
 from pitchlab.plans.groups import with_group_totals
-from pitchlab.plans.scratch import materialize
+from pitchlab.plans.scratch import materialize, release
 from pitchlab.plans.skew import Census, lookup, salted_join, take_census
 from pitchlab.rules import ESTABLISHED_MATCHES, START_CHEMISTRY
 
@@ -23,8 +24,8 @@ DAMPING = 0.85
 # Steps of an iteration that run as one plan, and about ten times the steps that one needs.
 STEPS_PER_TABLE = 6
 MAX_STEPS = 300
-# Circles are settled when at most this share of the players still wants to move.
-RESTLESS_SHARE = 1e-4
+# Steps in which circles form quickly, before they settle by steps that are sure to end.
+QUICK_STEPS = 2 * STEPS_PER_TABLE
 
 _IS_LOOP = "player_id = partner_id"
 
@@ -70,19 +71,18 @@ def chemistry_groups(players: DataFrame, ties: DataFrame) -> DataFrame:
     )
 
 
-def _iterate(
-    state: DataFrame,
-    advance: Callable[[DataFrame, int], DataFrame],
-    is_settled: Callable[[DataFrame], bool],
-) -> DataFrame:
-    """Advance a state step by step, writing and checking it after every few steps."""
-    for step in range(1, MAX_STEPS + 1):
+def _written_states(
+    state: DataFrame, advance: Callable[[DataFrame, int], DataFrame], steps: int
+) -> Iterator[DataFrame]:
+    """Advance a state, and after every few steps write it in place of the last one."""
+    written = state
+    for step in range(1, steps + 1):
         state = advance(state, step)
         if step % STEPS_PER_TABLE == 0:
             state = materialize(state)
-            if is_settled(state):
-                return state
-    raise RuntimeError(f"the iteration has not settled after {MAX_STEPS} steps")
+            release(written)
+            written = state
+            yield state
 
 
 def _with_loops(ties: DataFrame) -> tuple[DataFrame, Census]:
@@ -134,11 +134,13 @@ def chemistry_influence(players: DataFrame, ties: DataFrame, tolerance: float =
             )
         )
 
-    settled = _iterate(
-        totals.selectExpr("player_id", "1D AS influence", "1D AS previous"),
-        advance,
-        lambda state: state.where(F.col("residual") > tolerance * BASE_INFLUENCE).isEmpty(),
-    )
+    even = totals.selectExpr("player_id", "1D AS influence", "1D AS previous")
+    for settled in _written_states(even, advance, MAX_STEPS):
+        if settled.where(F.col("residual") > tolerance * BASE_INFLUENCE).isEmpty():
+            break
+    else:
+        raise RuntimeError(f"the influence has not settled after {MAX_STEPS} steps")
+    release(flows)
     # The residuals vouch for the values before the last step.
     return (
         players.join(totals, "player_id", "left")
@@ -148,13 +150,15 @@ def chemistry_influence(players: DataFrame, ties: DataFrame, tolerance: float =
     )
 
 
-def _settled_labels(ties: DataFrame) -> DataFrame:
-    """Signed label propagation: each player moves to the label that they are tied to best.
+def _wishes(edges: DataFrame, census: Census, labels: DataFrame, step: int) -> DataFrame:
+    """For the partners of some edges: their ``label``, and the ``wish`` of those who would move.
 
-    A player whom every label repels starts a new one. In each step a pseudo-random
-    quarter of the players must wait, or neighbours would keep trading labels.
+    A player wishes for the label that they are tied to best, or for a new one if all repel them.
     """
-    edges, census = _with_loops(ties)
+    offers = salted_join(edges, labels.select("player_id", "label"), census, "inner")
+    if not census.hot_hashes:
+        # Without a hub whose offers must be summed first, one shuffle serves both groupings.
+        offers = offers.repartition("partner_id")
     # Whole millionths, so that the order of summing never decides between labels.
     pulls = named(pull="sum(rint(weight * 1e6))", own=f"bool_or({_IS_LOOP})")
     choice = named(
@@ -162,35 +166,58 @@ def _settled_labels(ties: DataFrame) -> DataFrame:
         own_pull="max(pull) FILTER (WHERE own)",
         best="max(struct(pull, label))",
     )
-    restless = "greatest(best.pull, 0) > own_pull"
+    wish = f"""CASE
+        WHEN greatest(best.pull, 0) <= own_pull THEN NULL
+        WHEN best.pull > 0 THEN best.label
+        ELSE xxhash64(partner_id, {step}) END"""
+    return (
+        offers.groupBy("partner_id", "label")
+        .agg(*pulls)
+        .groupBy("partner_id")
+        .agg(*choice)
+        .selectExpr("partner_id AS player_id", "label", f"{wish} AS wish")
+    )
 
-    def advance(state: DataFrame, step: int) -> DataFrame:
-        offers = salted_join(edges, state.select("player_id", "label"), census, "inner")
-        if not census.hot_hashes:
-            # Without a hub whose offers must be summed first, one shuffle serves both groupings.
-            offers = offers.repartition("partner_id")
-        fresh = f"xxhash64(partner_id, {step})"
-        return (
-            offers.groupBy("partner_id", "label")
-            .agg(*pulls)
-            .groupBy("partner_id")
-            .agg(*choice)
-            .selectExpr(
-                "partner_id AS player_id",
-                f"{restless} AS restless",
-                f"""CASE
-                    WHEN NOT {restless} OR {fresh} % 4 = 0 THEN label
-                    WHEN best.pull > 0 THEN best.label
-                    ELSE {fresh} END AS label""",
-            )
-        )
 
-    def is_settled(state: DataFrame) -> bool:
-        moving, players = state.agg(F.count_if("restless"), F.count("*")).first()
-        return moving <= RESTLESS_SHARE * players
+def _unopposed(restless: DataFrame, edges: DataFrame, step: int) -> DataFrame:
+    """The restless players whose hash is lower than that of every restless neighbour."""
+    yields = edges.where(f"xxhash64(player_id, {step}) < xxhash64(partner_id, {step})")
+    waiting = yields.selectExpr("partner_id AS player_id").distinct()
+    return restless.join(waiting, "player_id", "left_anti").select("player_id", "wish")
+
+
+def _settled_labels(ties: DataFrame) -> DataFrame:
+    """Signed label propagation, until no player would rather have another label.
+
+    At first three in four restless players move at once, which is quick, but neighbours can
+    trade labels for ever. After that no two neighbours move together. Each such step raises
+    the weight inside the labels, so they come to an end, and asks only those near a change.
+    """
+    edges, census = _with_loops(ties)
+
+    def move_many(labels: DataFrame, step: int) -> DataFrame:
+        moved = f"if(xxhash64(player_id, {step}) % 4 = 0, label, coalesce(wish, label))"
+        return _wishes(edges, census, labels, step).withColumn("label", F.expr(moved))
+
+    def edges_of(players: DataFrame) -> DataFrame:
+        return lookup(edges, players.select("player_id"), ["player_id"], "left_semi", count_on=census)
 
     alone = edges.where(_IS_LOOP).selectExpr("player_id", "xxhash64(player_id, 0) AS label")
-    return _iterate(alone, advance, is_settled)
+    *_, labels = _written_states(alone, move_many, QUICK_STEPS)
+    stirred = edges_of(labels.where("wish IS NOT NULL"))
+    for step in count(QUICK_STEPS + 1):
+        near = materialize(stirred.selectExpr("partner_id AS player_id").distinct())
+        inbound = edges_of(near).selectExpr("partner_id player_id", "player_id partner_id", "weight")
+        restless = materialize(_wishes(inbound, census, labels, step).where("wish IS NOT NULL"))
+        release(stirred, near)
+        if restless.isEmpty():
+            release(edges, restless)
+            return labels
+        stirred = materialize(edges_of(restless))
+        moves = labels.drop("wish").join(_unopposed(restless, stirred, step), "player_id", "left")
+        moved = materialize(moves.selectExpr("player_id", "coalesce(wish, label) AS label"))
+        release(labels, restless)
+        labels = moved
 
 
 def _with_both_ends(ties: DataFrame, players: DataFrame, name: str) -> DataFrame:

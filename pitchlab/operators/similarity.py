@@ -1,107 +1,119 @@
-"""Exact nearest neighbours among players' forms, without comparing all pairs."""
+"""Exact nearest neighbours among players' forms, without comparing all pairs.
 
-from pyspark.sql import Column, DataFrame
+Candidates are filed in nested cells that know their bounding boxes. A search opens the nearest
+boxes first and never one that lies beyond the neighbours already found. So even a player whose
+form is far outside the crowd is compared with only a few hundred others.
+"""
+
+from collections.abc import Iterator
+from functools import reduce
+from itertools import count
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchlab.functions import named
 from pitchlab.functions.scores import RATIOS
 from pitchlab.plans.groups import top_per_key
-from pitchlab.plans.scratch import materialize
-from pitchlab.plans.skew import lookup, salted_join, take_census
-from pitchlab.plans.timelines import along_timelines, total
+from pitchlab.plans.scratch import materialize, release
+from pitchlab.plans.skew import lookup
 from pitchlab.rules import ESTABLISHED_MATCHES
 
+# A cell with more candidates is split at their mean on every axis.
+CELL_CANDIDATES = 32
+
 _POINT = ["role", *RATIOS]
-_OTHER = [f"{axis} AS other_{axis}" for axis in RATIOS]
-_DISTANCE = "sqrt({})".format(
-    " + ".join(f"({axis} - other_{axis}) * ({axis} - other_{axis})" for axis in RATIOS)
-)
-# Forms lie between 0 and 2, so steps of 2**-13 need 15 bits per axis.
-_CURVE_BITS = 15
-_CURVE_STEPS = 2**13
-# The finest grid; it keeps the number of grid levels small.
-_SMALLEST_RADIUS = 2.0**-20
-
-
-def _z_order() -> Column:
-    """The bits of the four forms, interleaved: points that are near mostly get near numbers."""
-    bits = (
-        f"shiftleft(bigint({axis} * {_CURVE_STEPS}) & {2**bit}, {bit * (len(RATIOS) - 1) + place})"
+_CELL = ["role", "cell"]
+_BOX = [f"{side}_{axis}" for axis in RATIOS for side in ("min", "max")]
+_GAPS = [f"greatest(e.min_{axis} - {axis}, {axis} - e.max_{axis}, 0D)" for axis in RATIOS]
+_DISTANCE_TO_BOX = f"sqrt({' + '.join(f'{gap} * {gap}' for gap in _GAPS)})"
+
+
+def _entries(candidates: DataFrame) -> Iterator[DataFrame]:
+    """Level by level, what each ``cell`` holds: the boxes of its ``part``s or of its candidates.
+
+    A cell is named by its path from the root, one hexadecimal digit per split.
+    """
+    summary = {f"{how}_{axis}": f"{how}({axis})" for axis in RATIOS for how in ("min", "max", "avg")}
+    has_extent = " OR ".join(f"min_{axis} < max_{axis}" for axis in RATIOS)
+    # The extremes fall on different sides even where rounding puts the mean beyond them.
+    corner = " + ".join(
+        f"{2**place} * int({axis} > min_{axis} AND {axis} >= least(avg_{axis}, max_{axis}))"
         for place, axis in enumerate(RATIOS)
-        for bit in range(_CURVE_BITS)
     )
-    return F.expr(" | ".join(bits))
+    own_box = [f"{name.partition('_')[2]} AS {name}" for name in _BOX]
+    unfiled = materialize(candidates.withColumn("cell", F.lit("")))
+    while not unfiled.isEmpty():
+        cells = materialize(
+            unfiled.groupBy(*_CELL)
+            .agg(*named(size="count(*)", **summary))
+            .withColumn("crowded", F.expr(f"size > {CELL_CANDIDATES} AND ({has_extent})"))
+        )
+        parts = cells.where("cell <> ''")
+        yield parts.selectExpr("role", "left(cell, length(cell) - 1) cell", "cell part", *_BOX)
+        placed = lookup(unfiled, cells.select(*_CELL, "crowded"), _CELL)
+        yield placed.where("NOT crowded").selectExpr(*_CELL, "similar_id", *own_box)
+        crowd = lookup(unfiled, cells.where("crowded"), _CELL, "inner")
+        unfiled = materialize(crowd.selectExpr(*_POINT, "similar_id", f"cell || hex({corner}) cell"))
 
 
-def _with_radius(probes: DataFrame, candidates: DataFrame, neighbours: int) -> DataFrame:
-    """Bound each probe's search by the candidates next to it on a Z-order curve."""
-    points = materialize(
-        probes.unionByName(candidates, allowMissingColumns=True).withColumn("z", _z_order())
-    )
-    placed = materialize(
-        along_timelines(
-            points,
-            take_census(points, ["role"]),
-            lambda rows, timeline: timeline.earlier(
-                rows, ["z", "similar_id"], slot=total("int(similar_id IS NOT NULL)")
-            ),
-        ).fillna({"slot": 0})
-    )
-    reach = 3 * neighbours
-    near = placed.where("similar_id IS NULL").selectExpr(
-        *_POINT, f"explode(sequence(slot - {reach}, slot + {reach - 1})) AS slot"
+def _index(candidates: DataFrame) -> DataFrame:
+    """A table with the ``entries`` of each cell."""
+    fields = ["part string", "similar_id bigint", *(f"{name} double" for name in _BOX)]
+    rows = candidates.sparkSession.createDataFrame([], ", ".join(["role string, cell string", *fields]))
+    rows = reduce(lambda a, b: a.unionByName(b, True), _entries(candidates), rows.limit(0))
+    entries = F.collect_list(F.struct("part", "similar_id", *_BOX))
+    return materialize(rows.groupBy(*_CELL).agg(*named(entries=entries)))
+
+
+def _advance(searches: DataFrame, index: DataFrame, neighbours: int, width: int) -> DataFrame:
+    """Let each search open the first of the cells that it has ``pending``, nearest first."""
+    opening = searches.selectExpr(*_POINT, f"explode(slice(pending.part, 1, {width})) AS cell")
+
+    def measured(name: str) -> str:
+        entries = f"filter(entries, e -> e.{name} IS NOT NULL)"
+        return f"transform({entries}, e -> struct({_DISTANCE_TO_BOX} AS distance, e.{name} {name}))"
+
+    opened = lookup(opening, index, _CELL, "inner").selectExpr(
+        *_POINT, measured("similar_id"), measured("part"), "size(entries)"
     )
-    slots = placed.where("similar_id IS NOT NULL").selectExpr("role", "slot", *_OTHER)
-    farthest_needed = f"array_max(slice(sort_array(collect_list({_DISTANCE})), 1, {neighbours}))"
-    return (
-        lookup(near, slots, ["role", "slot"], "inner")
+    postponed = searches.withColumn("pending", F.expr(f"slice(pending, {width + 1}, size(pending))"))
+    beyond = f"cell.distance > get(nearest, {neighbours - 1}).distance"
+    return materialize(
+        postponed.union(opened)
         .groupBy(*_POINT)
-        .agg(*named(radius=f"{farthest_needed} + {_SMALLEST_RADIUS}"))
+        .agg(
+            *named(
+                nearest=f"slice(sort_array(flatten(collect_list(nearest))), 1, {neighbours})",
+                pending="sort_array(flatten(collect_list(pending)))",
+                compared="sum(compared)",
+            )
+        )
+        .withColumn("pending", F.expr(f"filter(pending, cell -> ({beyond}) IS NOT TRUE)"))
     )
 
 
 def nearest_candidates(probes: DataFrame, candidates: DataFrame, neighbours: int) -> DataFrame:
-    """For each point of ``probes``, its ``nearest`` candidates of the same role, in order.
+    """For each distinct point of ``probes``, its ``nearest`` candidates of the same role, in order.
 
-    A probe looks into the cells around it, on a grid just coarse enough to cover its
-    radius, so crowded regions are searched on fine grids and empty ones on coarse grids.
+    ``compared`` counts the candidates and boxes whose distance that took.
     """
-    bounded = materialize(
-        _with_radius(probes, candidates, neighbours).withColumn(
-            "width", F.expr("pow(2, ceil(log2(radius)))")
-        )
-    )
-    # Powers of two between the smallest radius and the size of the space: about twenty.
-    widths = bounded.agg(F.collect_set("width")).first()[0]
-    cells = {f"cell_{axis}": axis for axis in RATIOS}
-    filed = (
-        candidates.withColumn("width", F.explode(F.lit(widths).cast("array<double>")))
-        .select("*", *named(**{cell: f"floor({axis} / width)" for cell, axis in cells.items()}))
-        .selectExpr("role", "width", *cells, "similar_id", *_OTHER)
-    )
-    searched = bounded
-    for cell, axis in cells.items():
-        span = f"sequence(floor(({axis} - radius) / width), floor(({axis} + radius) / width))"
-        searched = searched.withColumn(cell, F.explode(F.expr(span)))
-    gaps = " + ".join(
-        f"pow(greatest({cell} * width - {axis}, {axis} - ({cell} + 1) * width, 0D), 2)"
-        for cell, axis in cells.items()
-    )
-    found = (
-        salted_join(
-            filed,
-            searched.where(f"{gaps} <= radius * radius"),
-            take_census(filed, ["role", "width", *cells]),
-            "inner",
-        )
-        .withColumn("distance", F.expr(_DISTANCE))
-        .where("distance <= radius")
-    )
-    return (
-        top_per_key(found, _POINT, ["distance", "similar_id"], neighbours)
-        .groupBy(*_POINT)
-        .agg(*named(nearest="sort_array(collect_list(struct(place, similar_id, distance)))"))
+    index = _index(candidates)
+    searches = probes.selectExpr(
+        *_POINT,
+        "cast(array() AS array<struct<distance: double, similar_id: bigint>>) AS nearest",
+        "array(struct(0D AS distance, '' AS part)) AS pending",
+        "0L AS compared",
     )
+    finished = []
+    for step in count():
+        # Narrow steps find a tight bound cheaply, and wider ones then finish in few more.
+        advanced = _advance(searches, index, neighbours, width=2**step)
+        finished.append(advanced.where("size(pending) = 0").drop("pending"))
+        searches = advanced.where("size(pending) > 0")
+        if searches.isEmpty():
+            release(index)
+            return reduce(DataFrame.union, finished)
 
 
 def similar_players(state: DataFrame, forms: DataFrame, neighbours: int = 5) -> DataFrame:
@@ -125,6 +137,6 @@ def similar_players(state: DataFrame, forms: DataFrame, neighbours: int = 5) ->
     nearest = nearest_candidates(seekers.select(*_POINT).distinct(), candidates, neighbours)
     return (
         lookup(seekers, nearest, _POINT, "inner")
-        .selectExpr("player_id", "role", "inline(nearest)")
-        .select("player_id", "place", "role", "similar_id", "distance")
+        .selectExpr("player_id", "role", "posexplode(nearest) AS (index, found)")
+        .selectExpr("player_id", "index + 1 AS place", "role", "found.similar_id", "found.distance")
     )

@@ -4,12 +4,13 @@ import math
 import random
 from itertools import combinations, pairwise
 
+import numpy as np
 import pytest
 
 from pitchlab.functions.scores import RATIOS
 from pitchlab.operators import network
 from pitchlab.operators.lineups import search_lineups
-from pitchlab.operators.similarity import similar_players
+from pitchlab.operators.similarity import nearest_candidates, similar_players
 from tests.builders import frame
 from tests.compare import assert_same, by_key, rows_of
 
@@ -54,6 +55,35 @@ def test_planted_circles_are_recovered_from_one_connected_group(spark):
     assert circles == {n: n - n % 10 for n in range(40)} | {99: 99}
 
 
+def test_nobody_among_fifty_thousand_would_rather_be_in_another_circle(spark):
+    squads, size = 5000, 10
+    weights = np.triu(np.random.default_rng(6).uniform(-0.8, 1, (squads, size, size)), 1)
+    edges = [(q * size + a, q * size + b, weights[q, a, b]) for q, a, b in np.argwhere(weights)]
+    found = network.chemistry_communities(*graph(spark, edges)).toArrow().sort_by("player_id")
+    circles = found["community_id"].to_numpy().reshape(squads, size)
+    pulls = (weights + weights.transpose(0, 2, 1)) @ (circles[:, :, None] == circles[:, None, :])
+    own = pulls.diagonal(axis1=1, axis2=2)
+    assert (own >= np.maximum(pulls.max(axis=2), 0) - 1e-5).all()
+
+
+def test_ten_times_the_players_cost_about_ten_times_the_comparisons(spark):
+    rng, schema = np.random.default_rng(7), f"role string, {' double, '.join(RATIOS)} double"
+    # Forms start at 0, so those of little-known players tend to lie outside the crowd.
+    seekers = rng.uniform(0, 0.5, (300, len(RATIOS)))
+    probes = frame(spark, schema, [("MD", *seeker) for seeker in seekers])
+    compared = []
+    for size in 5_000, 50_000:
+        crowd = rng.normal(0.5, 0.1, (size, len(RATIOS)))
+        rows = [("MD", *point, n) for n, point in enumerate(crowd)]
+        found = rows_of(nearest_candidates(probes, frame(spark, f"{schema}, similar_id bigint", rows), 5))
+        assert len(found) == len(seekers)
+        for row in found:
+            distances = np.linalg.norm(crowd - [row[axis] for axis in RATIOS], axis=1)
+            assert [hit["similar_id"] for hit in row["nearest"]] == list(distances.argsort()[:5])
+        compared.append(sum(row["compared"] for row in found))
+    assert compared[1] < 1.5 * compared[0]
+
+
 def test_similar_players_are_exact_among_clumps_copies_and_outliers(spark):
     rng = random.Random(5)
 
