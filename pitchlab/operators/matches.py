@@ -141,6 +141,19 @@ def time_on_pitch(matches: DataFrame, rules: Rules = CLASSIC) -> DataFrame:
     )
 
 
+def sendings_off(matches: DataFrame) -> DataFrame:
+    """The minute at which each red-carded player was ``sent_off``."""
+    cards = to_count("player.red_cards")
+    return (
+        matches.selectExpr("match_id", "explode(teams_data.formation) AS formation")
+        .selectExpr("match_id", "explode(array(formation.lineup, formation.bench)) AS players")
+        .selectExpr("match_id", "explode(players) AS player")
+        .where(cards > 0)
+        .groupBy("match_id", "player.player_id")
+        .agg(*named(sent_off=F.min(cards)))
+    )
+
+
 def decided_matches(matches: DataFrame) -> DataFrame:
     """The played matches that have exactly two different teams, both with a score."""
     return matches.where(

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from pitchlab.functions import named
 from pitchlab.functions.events import goal_flags, pass_flags
+from pitchlab.operators.matches import sendings_off, substitution_minutes
 from pitchlab.operators.standings import SEASON
 from pitchlab.plans.scratch import materialize
 from pitchlab.plans.skew import take_census
@@ -46,23 +47,47 @@ def passing_links(events: DataFrame, rules: Rules = CLASSIC) -> DataFrame:
 
 
 def _goals_by_minute(events: DataFrame, rules: Rules) -> DataFrame:
-    """Each team's goals and own goals per minute. Added time is the last minute of its half."""
+    """Each team's goals and own goals per minute, with a repeated event counted once.
+
+    Time added to the first half counts as its last minute, before any half-time substitution.
+    """
     flags = goal_flags(rules.codes)
-    start = f"CASE match_period WHEN '1H' THEN 0 WHEN '2H' THEN {HALF_TIME} END"
-    minute = f"{start} + floor(least(greatest(event_sec / 60, 0), {HALF_TIME - 1}))"
+    elapsed = "int(least(greatest(event_sec / 60, 0), 1e9))"
+    minute = f"""CASE match_period
+        WHEN '1H' THEN least({elapsed}, {HALF_TIME - 1})
+        WHEN '2H' THEN {HALF_TIME} + {elapsed} END"""
     return (
         events.where(f"event_sec IS NOT NULL AND ({flags['goals']} OR {flags['own_goals']})")
-        .groupBy("match_id", "team_id", *named(minute=minute))
-        .agg(*named(**{name: f"count_if({flag})" for name, flag in flags.items()}))
+        .select("event_no", "match_id", "team_id", *named(minute=minute, **flags))
+        .distinct()
+        .groupBy("match_id", "team_id", "minute")
+        .agg(*named(**{name: f"count_if({name})" for name in flags}))
         .dropna()
     )
 
 
-def goals_on_pitch(appearances: DataFrame, events: DataFrame, rules: Rules = CLASSIC) -> DataFrame:
+def _spells(matches: DataFrame) -> DataFrame:
+    """When each player who took part came on and went off; never, if they saw the match out."""
+    return (
+        substitution_minutes(matches)
+        .join(sendings_off(matches), ["match_id", "player_id"], "left")
+        .selectExpr(
+            "*",
+            "if(starter, 0, minute_in) AS on_minute",
+            "least(minute_out, sent_off) AS off_minute",
+            f"greatest(bigint(coalesce(off_minute, {FULL_TIME})) - on_minute, 0) AS minutes",
+        )
+        .where("team_id IS NOT NULL AND on_minute IS NOT NULL")
+        .where("off_minute IS NULL OR off_minute > on_minute")
+    )
+
+
+def goals_on_pitch(matches: DataFrame, events: DataFrame, rules: Rules = CLASSIC) -> DataFrame:
     """The goals for and against each player's team while they were on the pitch, per season.
 
-    Goals are summed per minute first, so however many events a match has, an appearance
-    meets two lists of at most ninety entries.
+    A spell ends with a substitution or a red card. Otherwise it lasts through added time,
+    which adds no ``minutes``; without any, ``balance_per_90`` is null. Goals are summed per
+    minute first, so however many events a match has, a spell meets two short lists.
     """
     goals = materialize(_goals_by_minute(events, rules))
     minutes = "collect_list(struct(minute, goals, own_goals))"
@@ -75,13 +100,15 @@ def goals_on_pitch(appearances: DataFrame, events: DataFrame, rules: Rules = CLA
     )
 
     def witnessed(entries: str, amount: str) -> str:
-        during = f"filter({entries}, g -> g.minute >= on_minute AND g.minute < off_minute)"
+        is_on = "g.minute >= on_minute AND (off_minute IS NULL OR g.minute < off_minute)"
+        during = f"filter({entries}, g -> {is_on})"
         return f"sum(coalesce(aggregate({during}, 0L, (sum, g) -> sum + {amount}), 0))"
 
     # A team is credited with its own players' goals and with all other teams' own goals.
     own_balance = witnessed("of_team", "g.goals - g.own_goals")
+    balance = f"try_divide({FULL_TIME} * (goals_for - goals_against), minutes)"
     return (
-        appearances.where("minutes > 0 AND team_id IS NOT NULL")
+        _spells(matches)
         .join(of_match, "match_id", "left")
         .join(of_team, ["match_id", "team_id"], "left")
         .groupBy(*SEASON, "player_id")
@@ -92,5 +119,5 @@ def goals_on_pitch(appearances: DataFrame, events: DataFrame, rules: Rules = CLA
                 goals_against=f"{witnessed('of_match', 'g.goals')} - {own_balance}",
             )
         )
-        .select("*", *named(balance_per_90=f"{FULL_TIME} * (goals_for - goals_against) / minutes"))
+        .select("*", *named(balance_per_90=balance))
     )

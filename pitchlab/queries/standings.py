@@ -6,7 +6,6 @@ from pitchlab.history import History
 from pitchlab.operators import estimates, play, standings
 from pitchlab.operators.matches import squad_rows
 from pitchlab.operators.standings import SEASON
-from pitchlab.rules import CORRECTED
 
 
 def league_table(spark: SparkSession, data: str) -> DataFrame:
@@ -86,11 +85,11 @@ def player_season_totals(spark: SparkSession, data: str) -> DataFrame:
 def goals_on_pitch(spark: SparkSession, data: str) -> DataFrame:
     """The goals for and against each player's team while they were on the pitch, per season.
 
-    A check on ratings that needs none of the player's own actions. It takes the corrected times
-    on the pitch, and the goals whose event has a team, a half and a time.
+    A check on ratings that needs none of the player's own actions. It follows substitutions and
+    red cards, and counts once each goal whose event has a team, a half and a time.
     """
-    history = History(spark, data, CORRECTED)
-    return play.goals_on_pitch(history.appearances, history.tables.events)
+    history = History(spark, data)
+    return play.goals_on_pitch(history.matches, history.tables.events)
 
 
 def discipline_rollup(spark: SparkSession, data: str) -> DataFrame:
