@@ -106,7 +106,7 @@ def _registers(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame
         raise SystemExit("give --data, or all of --request-files, --players-csv and --teams-csv")
     tables = Tables(spark, args.data)
     return (
-        read_players_csv(spark, args.players_csv) if args.players_csv else tables.players,
+        read_players_csv(spark, args.players_csv) if args.players_csv else tables.players_in_full,
         read_teams_csv(spark, args.teams_csv) if args.teams_csv else tables.teams,
     )
 

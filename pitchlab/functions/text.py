@@ -63,6 +63,11 @@ def read_json(text: Expr, schema: str) -> Column:
     return F.from_json(column(text), f"{schema}, {FLAW} string", options)
 
 
+def json_object(text: Column, data_type: str) -> Column:
+    """Parse a strict JSON object; null for any other JSON value."""
+    return F.when(text.startswith("{"), F.from_json(text, data_type, STRICT_JSON))
+
+
 def json_keys(text: Expr) -> Column:
     """The top-level keys of a JSON object; null for broken JSON and other JSON values."""
     return F.map_keys(F.from_json(column(text), "map<string, string>", STRICT_JSON))

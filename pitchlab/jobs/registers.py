@@ -1,6 +1,7 @@
 """Merge delivered CSV lines into the registers and write the result."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -21,10 +22,9 @@ def _update(
 
 def update_players(players: DataFrame, lines: DataFrame, output: str) -> DataFrame:
     """Write ``players.parquet`` and ``invalid_players.parquet``, and return the former."""
-    delivered = read_players(lines).drop("other_fields")
-    return _update("players", delivered, lambda rows: merge_players(players, rows), output)
+    return _update("players", read_players(lines), partial(merge_players, players), output)
 
 
 def update_teams(teams: DataFrame, lines: DataFrame, output: str) -> DataFrame:
     """Write ``teams.parquet`` and ``invalid_teams.parquet``, and return the former."""
-    return _update("teams", read_teams(lines), lambda rows: merge_teams(teams, rows), output)
+    return _update("teams", read_teams(lines), partial(merge_teams, teams), output)

@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from pitchlab import schemas
 from pitchlab.functions import evaluated_once, named
-from pitchlab.functions.text import FLAW, KEEP_NULLS, json_integer, json_keys, read_json
+from pitchlab.functions.text import (
+    FLAW,
+    KEEP_NULLS,
+    json_integer,
+    json_keys,
+    json_object,
+    read_json,
+)
 from pitchlab.operators.matches import match_store
 from pitchlab.plans.scratch import materialize
 from pitchlab.plans.sizes import spread_for_parsing
@@ -79,15 +86,38 @@ def possible_match_lines(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("line").contains('"status"') | F.col("line").contains(r"\u"))
 
 
+def _teams_one_by_one() -> Column:
+    """A match line's teams read entry by entry, so that a mistyped entry loses only itself."""
+    entry_types = {
+        "lineup": schemas.FEED_PLAYER,
+        "bench": schemas.FEED_PLAYER,
+        "substitutions": schemas.FEED_SUBSTITUTION,
+    }
+
+    def each(texts: Column, data_type: str) -> Column:
+        return F.transform(texts, lambda text: json_object(text, data_type))
+
+    def with_entries_read(team: Column) -> Column:
+        formation = team["formation"]
+        lists = {name: each(formation[name], kind) for name, kind in entry_types.items()}
+        return team.withField("formation", F.when(formation.isNotNull(), F.struct(*named(**lists))))
+
+    texts = F.map_values(read_json("line", "teamsData map<string, string>")["teamsData"])
+    return F.transform(each(texts, schemas.feed_team("string", "string")), with_entries_read)
+
+
 def parse_matches(routed: DataFrame) -> DataFrame:
     """The match lines of ``route_feed`` as ``match_store`` rows, numbered by ``line_id``.
 
     Lines without a match id, such as notices that happen to have a status, are left out.
+    Only a flawed line is read again, to save the sound entries of its team sheets.
     """
     parsed = evaluated_once(read_json("line", schemas.MATCH_LINE))
+    teams = F.when(F.isnull(f"json.{FLAW}"), F.map_values("json.teamsData"))
     records = (
         routed.where("kind = 'match'")
-        .select("line_id", *named(json=parsed))
+        .select("line_id", "line", *named(json=parsed))
+        .withColumn("teams", teams.otherwise(_teams_one_by_one()))
         .selectExpr(
             "line_id AS record_no",
             "json.wyId AS match_id",
@@ -100,7 +130,7 @@ def parse_matches(routed: DataFrame) -> DataFrame:
             "json.duration",
             "json.winner",
             "json.venue",
-            f"cast(map_values(json.teamsData) AS {schemas.TEAMS_DATA}) AS teams_data",
+            f"cast(teams AS {schemas.TEAMS_DATA}) AS teams_data",
         )
     )
     return match_store(records.where("match_id IS NOT NULL"))

@@ -9,6 +9,7 @@ from pitchlab.plans.groups import first_per_key
 from pitchlab.plans.scratch import materialize
 from pitchlab.plans.sizes import fits_broadcast
 from pitchlab.plans.skew import lookup
+from pitchlab.schemas import OTHER_FIELDS
 
 # The CSV header of each register column.
 PLAYER_HEADERS = {
@@ -95,15 +96,21 @@ def merge_players(players: DataFrame, delivered: DataFrame) -> DataFrame:
     """Upsert the valid rows of ``read_players`` into the register.
 
     A player's first line in the newest file wins, and its empty fields keep the stored values.
+    That holds for the ``other_fields`` too, although they alone do not count as an update.
     """
+    if "other_fields" not in players.columns:
+        players = players.withColumn("other_fields", F.lit(None).cast(OTHER_FIELDS))
     winners = first_per_key(
         delivered.where("problem IS NULL"), ["player_id"], [F.desc("file_id"), "line_no"]
     ).withColumn("birth_date", F.expr("string(birth_date)"))
-    stored = players.select("player_id", *named(stored=F.struct(*_PLAYER_DETAILS)))
+    stored = players.select("player_id", *named(stored=F.struct(*_PLAYER_DETAILS, "other_fields")))
     merged = {name: f"coalesce({name}, stored.{name})" for name in _PLAYER_DETAILS}
     changed = " OR ".join(f"{new} IS DISTINCT FROM stored.{name}" for name, new in merged.items())
+    given = "filter(coalesce(other_fields, array()), new -> new.value IS NOT NULL)"
+    kept = f"""filter(
+        coalesce(stored.other_fields, array()), old -> NOT array_contains({given}.name, old.name))"""
     return stored.join(winners, "player_id", "full").select(
-        "player_id", *named(**merged, action=_action(changed))
+        "player_id", *named(**merged, other_fields=f"{given} || {kept}", action=_action(changed))
     )
 
 

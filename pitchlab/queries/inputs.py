@@ -66,7 +66,8 @@ def merge_player_register(spark: SparkSession, data: str) -> DataFrame:
     tells what happened to each player.
     """
     tables = Tables(spark, data)
-    return update_players(tables.players, tables.register_lines, scratch_path(spark, "registers"))
+    output = scratch_path(spark, "registers")
+    return update_players(tables.players, tables.register_lines, output).drop("other_fields")
 
 
 def read_teams(spark: SparkSession, data: str) -> DataFrame:

@@ -29,6 +29,8 @@ FEED_LINES = "line_id bigint, feed_id bigint, sent_at timestamp_ntz, line string
 PLAYERS = """
     player_id bigint, name string, role string, birth_date string, birth_area string,
     foot string, height int, weight int"""
+# The further CSV columns that an updated player register keeps.
+OTHER_FIELDS = "array<struct<name: string, value: string>>"
 TEAMS = "team_id bigint, name string"
 REGISTER_LINES = "file_id bigint, line_no bigint, kind string, line string"
 REQUESTS = "request_id bigint, body string"
@@ -56,16 +58,22 @@ METRICS = """
 
 # The feed's own spelling. A feed team has the fields of a TEAMS_DATA entry in the
 # same order, so a cast translates between the two.
-_FEED_LISTED = (
-    "array<struct<playerId: bigint, goals: string, ownGoals: string,"
-    " yellowCards: string, redCards: string>>"
+FEED_PLAYER = (
+    "struct<playerId: bigint, goals: string, ownGoals: string,"
+    " yellowCards: string, redCards: string>"
 )
-FEED_TEAM = f"""struct<
-    teamId: bigint, side: string, score: int,
-    formation: struct<
-        lineup: {_FEED_LISTED},
-        bench: {_FEED_LISTED},
-        substitutions: array<struct<playerIn: bigint, playerOut: bigint, minute: int>>>>"""
+FEED_SUBSTITUTION = "struct<playerIn: bigint, playerOut: bigint, minute: int>"
+
+
+def feed_team(player: str, substitution: str) -> str:
+    """The type of a team in the feed, given those of the entries of its lists."""
+    return f"""struct<
+        teamId: bigint, side: string, score: int,
+        formation: struct<
+            lineup: array<{player}>, bench: array<{player}>, substitutions: array<{substitution}>>>"""
+
+
+FEED_TEAM = feed_team(FEED_PLAYER, FEED_SUBSTITUTION)
 MATCH_LINE = f"""
     wyId bigint, competitionId bigint, season int, gameweek int, status string, dateutc string,
     label string, duration string, winner string, venue string,

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchlab.schemas import INPUT_TABLES, MATCH_ROSTERS, MATCH_SCORES
+from pitchlab.schemas import INPUT_TABLES, MATCH_ROSTERS, MATCH_SCORES, OTHER_FIELDS, PLAYERS
 from pitchlab.sources.folders import Folder
 
 
@@ -69,6 +69,14 @@ class Tables:
         """The player register."""
         return self.read("players")
 
+    @property
+    def players_in_full(self) -> DataFrame:
+        """The player register, with the ``other_fields`` that an update has added to it."""
+        stored = self.spark.read.parquet(f"{self.folder}/players.parquet")
+        if "other_fields" not in stored.columns:
+            return self.players
+        return self.read("players", f"{PLAYERS}, other_fields {OTHER_FIELDS}")
+
     @property
     def teams(self) -> DataFrame:
         """The club register."""

@@ -9,6 +9,7 @@ from pyspark.errors import AnalysisException
 from pitchlab.cli import main
 from pitchlab.jobs.feeds import read_exported_feeds
 from pitchlab.jobs.league import PROFILES
+from pitchlab.jobs.registers import update_players
 from pitchlab.jobs.monthly import load_chemistry
 from pitchlab.sources.store import Store
 from pitchlab.sources.tables import Tables
@@ -92,6 +93,27 @@ def test_request_files_are_answered_from_a_backfilled_store(spark, tmp_path):
         "red_cards": [None],
     }
     assert unanswered["status"] == "not_found"
+    files = [outcome["file"].rpartition("/")[2] for outcome in (win, profile, match, unanswered)]
+    assert files == [f"{name}.json" for name in bodies]
+
+
+def test_further_register_columns_outlast_updates_and_reach_the_profile(spark, tmp_path):
+    def delivery(*lines):
+        rows = [(1, number, "players", line) for number, line in enumerate(lines, 1)]
+        return frame(spark, "register_lines", rows)
+
+    players = frame(spark, "players", [player(1)])
+    for output, extras in {"first": "7,Tiny", "second": "9,"}.items():
+        lines = delivery("Id,name,birthDate,shirt,nickname", f"1,Player 1,2000-01-01,{extras}")
+        players = update_players(players, lines, f"{tmp_path}/{output}")
+    frame(spark, "teams", []).write.parquet(f"{tmp_path}/second/teams.parquet")
+    (tmp_path / "ask.json").write_text('{"req_type": 2, "name": "Player 1"}')
+    folders = {"store": tmp_path / "store", "output": tmp_path / "out"}
+    run("backfill", data=write_tables(tmp_path / "data"), store=folders["store"])
+    run("answer", data=tmp_path / "second", request_files=tmp_path / "ask.json", **folders)
+    (profile,) = json_lines(tmp_path / "out" / "profile")
+    others = {field["name"]: field["value"] for field in profile["answer"]["other_fields"]}
+    assert others == {"shirt": "9", "nickname": "Tiny"}
 
 
 def test_each_request_is_answered_once_from_the_store_of_its_moment(spark, tmp_path):

@@ -100,3 +100,16 @@ def test_namesakes_and_repeated_keys_never_multiply_slots(spark):
     slots = request_squads(read_requests(frame(spark, "requests", requests([body]))), players)
     found = slots.where("side = 1").orderBy("slot").select("slot", "player_id").collect()
     assert found == [("x", 4), ("y", None), ("z", None)]
+
+
+def test_a_mistyped_entry_of_a_match_line_loses_only_itself(spark):
+    line = """{"status": "Played", "wyId": 1, "teamsData": {"1": "null", "2": {"teamId": 2,
+        "score": "?", "formation": {"lineup": [{"playerId": 5}, "n/a", {"playerId": 6}],
+        "bench": "null", "substitutions": [7, {"playerIn": 7, "playerOut": 5, "minute": 60}]}}},
+        "label": "L"}"""
+    match = parse_matches(routed(spark, [line])).first()
+    lost, sound = match["teams_data"]
+    assert (match["label"], lost, sound["team_id"], sound["score"]) == ("L", None, 2, None)
+    lineup, bench, substitutions = sound["formation"]
+    assert [entry and entry["player_id"] for entry in lineup] == [5, None, 6]
+    assert (bench, substitutions) == (None, [None, (7, 5, 60)])
