@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pitchlab.functions import named
 from pitchlab.functions.dates import month_of
 from pitchlab.operators.chemistry import PAIR, chemistry_deltas
+from pitchlab.plans.scratch import materialize, release
 from pitchlab.rules import CLASSIC, START_CHEMISTRY, Rules
 from pitchlab.sources.snapshots import load_batches, save_batches
 
@@ -36,19 +37,32 @@ def _newest(saved: DataFrame, keys: list[str], **of_earlier: Column) -> DataFram
 
 
 def save_profiles(profiles: DataFrame, location: str) -> None:
-    """Save, for each month, the players rated in it: their last match and their history so far."""
-    so_far = Window.partitionBy("player_id").orderBy("batch")
-    months = (
+    """Save, for each month, the players rated in it: their last match and their history so far.
+
+    Each month sends its matches to the player's later months, and every history is put together
+    by a task of its own. Only the names of a player's months ever meet in one place.
+    """
+    month = ["player_id", "batch"]
+    months = materialize(
         profiles.withColumn("batch", _batch())
-        .groupBy("player_id", "batch")
+        .groupBy(*month)
         .agg(
             *named(**{name: f"max_by({name}, seq)" for name in _LAST_MATCH}),
             *named(matches="collect_list(struct(seq, match_id, played, rating))"),
         )
-        .withColumn("history", F.sort_array(F.flatten(F.collect_list("matches").over(so_far))))
     )
-    history = named(match_ids="history.match_id", played="history.played", ratings="history.rating")
-    save_batches(months.select("player_id", *_LAST_MATCH, *history, "batch"), location)
+    from_now_on = Window.partitionBy("player_id").orderBy(F.desc("batch"))
+    receivers = months.select(*month, *named(later=F.collect_list("batch").over(from_now_on)))
+    histories = (
+        months.join(receivers, month)
+        .selectExpr("player_id", "explode(later) AS batch", "matches")
+        .groupBy(*month)
+        .agg(*named(history="sort_array(flatten(collect_list(matches)))"))
+    )
+    lists = named(match_ids="history.match_id", played="history.played", ratings="history.rating")
+    saved = months.join(histories, month).select("player_id", *_LAST_MATCH, *lists, "batch")
+    save_batches(saved, location)
+    release(months)
 
 
 def load_profiles(spark: SparkSession, location: str) -> DataFrame:

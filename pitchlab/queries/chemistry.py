@@ -15,7 +15,7 @@ def chemistry_deltas(spark: SparkSession, data: str) -> DataFrame:
     Explains a pair's chemistry match by match. Opponents are paired too, and so is each player
     with themself.
     """
-    return chemistry.chemistry_deltas(History(spark, data).profiles).drop("a", "b")
+    return chemistry.chemistry_deltas(History(spark, data).saved_profiles()).drop("a", "b")
 
 
 def pair_chemistry(spark: SparkSession, data: str) -> DataFrame:
@@ -23,7 +23,7 @@ def pair_chemistry(spark: SparkSession, data: str) -> DataFrame:
 
     It is 0.5 plus all of the pair's deltas, without bounds. A pair without a row counts as 0.5.
     """
-    return chemistry.pair_chemistry(History(spark, data).profiles)
+    return chemistry.pair_chemistry(History(spark, data).saved_profiles())
 
 
 def pair_chemistry_corrected(spark: SparkSession, data: str) -> DataFrame:
@@ -31,7 +31,7 @@ def pair_chemistry_corrected(spark: SparkSession, data: str) -> DataFrame:
 
     Unused substitutes and the pair of a player with themself are left out.
     """
-    return chemistry.pair_chemistry(History(spark, data, CORRECTED).profiles, CORRECTED)
+    return chemistry.pair_chemistry(History(spark, data, CORRECTED).saved_profiles(), CORRECTED)
 
 
 def best_partners(spark: SparkSession, data: str) -> DataFrame:

@@ -150,7 +150,9 @@ def retired_players(spark: SparkSession, data: str) -> DataFrame:
 def _predictions(spark: SparkSession, data: str, rules: Rules) -> DataFrame:
     history = History(spark, data, rules)
     sides, profiles = _sides_and_profiles(history, "match_date", *ratings.STATE_INPUTS)
-    return prediction.predict_win(sides, history.tables.players, profiles, rules)
+    players = history.tables.players
+    line = age_model.train_age_line(age_model.rating_by_age(profiles, players, history.census))
+    return prediction.predict_win(sides, players, profiles, rules, line=line)
 
 
 def predict_win(spark: SparkSession, data: str) -> DataFrame:

@@ -101,6 +101,6 @@ def chemistry_store(spark: SparkSession, data: str) -> DataFrame:
     A snapshot holds only the pairs that met in its month; ``previous`` shows the last move.
     """
     location = scratch_path(spark, "chemistry")
-    monthly.save_chemistry(History(spark, data).profiles, location)
+    monthly.save_chemistry(History(spark, data).saved_profiles("kickoff"), location)
     saved = monthly.load_chemistry(spark, location)
     return saved.select(*PAIR, "batch", "versions", "chemistry", "previous")

@@ -16,8 +16,8 @@ from tests.compare import plan_of
         ("player_match_metrics", 1),
         ("time_on_pitch", 1),
         ("rating_history", 3),
-        ("chemistry_deltas", 4),
-        ("pair_chemistry", 5),
+        ("chemistry_deltas", 1),
+        ("pair_chemistry", 2),
     ],
 )
 def test_each_table_is_read_once_and_the_work_stays_in_the_jvm(spark, data_root, name, shuffles):
