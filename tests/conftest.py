@@ -45,6 +45,8 @@ def strained(spark) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def data_root() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds the test tables")
     return os.environ["TEST_DATA_DIR"]
 
 
