@@ -28,13 +28,16 @@ MAX_BYTES = 32 << 20
 SHORTEST_NGRAM, LONGEST_NGRAM = 3, 6
 BUCKET_BITS = 22
 CHARACTERS_AT_ONCE = 1 << 18
-# At most this many n-grams get a vector, if their G statistic has p < 0.001.
+# At most this many n-grams get a vector, if their G statistic has p < 0.001 and the log of
+# how much commoner they are in toxic texts is at least 1.
 MAX_SUBWORDS = 2048
 MIN_EVIDENCE = 10.8
+MIN_LEANING = 1.0
 DIMENSIONS = 16
 STEPS = 400
 RATE = 0.3
-PENALTY = 1e-6
+# The inverse variance of the Gaussian prior on every weight.
+PENALTY = 3e-3
 
 _MIXER = np.uint32(0x9E3779B1)
 # Symbols that stand in for letters stay inside words. Other ASCII marks separate them.
@@ -124,7 +127,7 @@ def _telling_buckets(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
             f"2 * ({apart} - {likelihood('(clean + toxic)', clean + toxic)}) AS evidence",
             f"ln(toxic / {toxic + 1} / ((clean + 1) / {clean + 1})) AS leaning",
         )
-        .where(f"evidence >= {MIN_EVIDENCE} AND leaning > 0")
+        .where(f"evidence >= {MIN_EVIDENCE} AND leaning >= {MIN_LEANING}")
         .orderBy(F.desc("evidence"), "bucket")
         .limit(MAX_SUBWORDS)
         .toArrow()
@@ -162,7 +165,7 @@ def _train(bags: pa.Table, buckets: np.ndarray, leaning: np.ndarray) -> Toxicity
 
     def gradients() -> tuple[np.ndarray, ...]:
         logits = through_bags(units * vectors @ weights, subwords, texts, len(bags)) + bias
-        errors = (_softmax(logits) - truth) / max(len(bags), 1)
+        errors = _softmax(logits) - truth
         blame = units * through_bags(errors, texts, subwords, len(buckets))
         return (
             blame @ weights.T + PENALTY * vectors,
