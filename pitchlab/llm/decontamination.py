@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchlab.functions import evaluated_once, named
-from pitchlab.llm.documents import TEXT, doc_key, without
+from pitchlab.llm.documents import TEXT, doc_key, packed, without
 from pitchlab.plans.scratch import materialize
 from pitchlab.plans.skew import lookup
 
@@ -137,7 +137,7 @@ def remove_contaminated_spans(docs: DataFrame, hits: DataFrame) -> DataFrame:
     clean = "transform(array_except(sequence(0, size(pieces) - 1), hit_words), i -> pieces[i])"
     rest = F.when(is_hit, F.concat(opening, F.array_join(F.expr(clean), ""))).otherwise(text)
     return (
-        lookup(docs.select(doc_key(), F.struct("*").alias("row")), hits, ["doc_key"])
+        lookup(packed(docs), hits, ["doc_key"])
         .withColumn("pieces", evaluated_once(F.when(is_hit, pieces)))
         .select(F.col("row").withField("text", rest).alias("row"))
         .select("row.*")

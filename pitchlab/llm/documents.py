@@ -12,10 +12,14 @@ from pyspark.sql import functions as F
 from pitchlab.functions import named
 from pitchlab.plans.groups import first_per_key
 from pitchlab.plans.scratch import materialize_bulk
+from pitchlab.plans.sizes import fits_broadcast
 from pitchlab.plans.skew import lookup
 
 TEXT = "coalesce(text, '')"
 TEXT_BYTES = f"cast({TEXT} AS binary)"
+# The Bloom filter of ``without`` has at most so many 64-bit words, and is of use for so many keys.
+FILTER_WORDS = 1 << 22
+FILTER_KEYS = 16 * FILTER_WORDS
 
 
 def doc_key() -> Column:
@@ -24,14 +28,34 @@ def doc_key() -> Column:
     return F.struct(*parts).alias("doc_key")
 
 
-def _joined(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    packed = docs.select(doc_key(), F.struct("*").alias("row"))
-    return lookup(packed, keys.select("doc_key"), ["doc_key"], how)
+def packed(docs: DataFrame) -> DataFrame:
+    """Each row's ``doc_key``, and all its columns in the struct ``row``."""
+    return docs.select(doc_key(), F.struct("*").alias("row"))
+
+
+def _sifted(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Mark as ``suspect`` the rows with one of the keys, and a few others, without a shuffle."""
+    word = F.expr(f"pmod(xxhash64(doc_key), {FILTER_WORDS})").alias("word")
+    mask = " | ".join(f"shiftleft(1L, shiftright(hash(doc_key), {bits}))" for bits in (0, 6, 12))
+    bloom_filter = keys.groupBy(word).agg(*named(bits=f"bit_or({mask})"))
+    return (
+        rows.select("*", word)
+        .join(F.broadcast(bloom_filter), "word", "left")
+        .select(*rows.columns, *named(suspect=f"(({mask}) & ~bits) <=> 0"))
+    )
 
 
 def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of ``docs``, unchanged, whose ``doc_key`` is not in a written table of keys."""
-    return _joined(docs, keys, "left_anti").select("row.*")
+    """The rows of ``docs``, unchanged, whose ``doc_key`` is not in a written table of keys.
+
+    Where the keys are too many to broadcast, a Bloom filter spares most texts the shuffle.
+    """
+    rows, keys = packed(docs), keys.select("doc_key")
+    if fits_broadcast(keys) or keys.count() > FILTER_KEYS:
+        return lookup(rows, keys, ["doc_key"], "left_anti").select("row.*")
+    sifted = _sifted(rows, keys)
+    cleared = lookup(sifted.where("suspect"), keys, ["doc_key"], "left_anti", costly=True)
+    return sifted.where("NOT suspect").unionByName(cleared).select("row.*")
 
 
 def kept_once(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -49,6 +73,6 @@ def kept_once(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     repeated = exceptions.where("kept")
     if repeated.isEmpty():
         return single
-    deliveries = _joined(docs, repeated, "left_semi")
+    deliveries = lookup(packed(docs), repeated, ["doc_key"], "left_semi")
     first = first_per_key(deliveries, ["doc_key"], [F.col("row").cast("string")])
     return single.union(first.select("row.*"))

@@ -56,3 +56,9 @@ def test_dropping_leaves_one_whole_row_per_text(odd):
 
 def test_no_rows(nothing):
     assert exact_duplicates(nothing).isEmpty()
+
+
+def test_a_crowded_bloom_filter_drops_no_other_row(strained, monkeypatch):
+    monkeypatch.setattr("pitchlab.llm.documents.FILTER_WORDS", 4)
+    kept = drop_exact_duplicates(documents(strained, [(n, str(n % 200)) for n in range(300)]))
+    assert sorted(counted(kept, "doc_id").elements()) == [(n,) for n in range(200)]
