@@ -19,7 +19,6 @@ from functools import reduce
 from itertools import groupby
 from operator import itemgetter
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,8 +27,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pitchlab.functions import named
 from pitchlab.llm.documents import TEXT_BYTES, doc_key
 from pitchlab.llm.suffix_arrays import anchored_runs, spared_edges
-from pitchlab.plans.scratch import materialize, materialize_bulk
-from pitchlab.plans.skew import lookup, take_census
+from pitchlab.plans.scratch import materialize, materialize_bucketed, materialize_bulk
+from pitchlab.plans.sizes import shuffle_width
+from pitchlab.plans.skew import lookup
 
 MIN_LENGTH = 400
 # The bytes of all windows that one suffix array may sort. A task needs up to five times this.
@@ -39,6 +39,12 @@ SHRINK = 8
 ROWS_AT_ONCE = 1024
 
 
+def _bucketed_texts(docs: DataFrame) -> DataFrame:
+    """Each document's ``bytes`` and ``copies``, shuffled once for all the joins that follow."""
+    texts = docs.groupBy(doc_key()).agg(*named(bytes=f"first({TEXT_BYTES})", copies="count(*)"))
+    return materialize_bucketed(texts, "doc_key", shuffle_width(docs.sparkSession))
+
+
 def _cut(pieces: DataFrame, window: int, anchor_length: int) -> DataFrame:
     """Add ``runs`` to rows of ``bytes``. A run ``recurs`` if it may repeat a window of its own."""
     run = pa.struct(
@@ -62,10 +68,10 @@ def _cut(pieces: DataFrame, window: int, anchor_length: int) -> DataFrame:
 def _suspects(texts: DataFrame, window: int, anchor_length: int) -> DataFrame:
     """Per ``doc_key``, the ``runs`` that may hold a repeat, as a table."""
     cut = _cut(texts.where(f"length(bytes) >= {window}"), window, anchor_length)
-    runs = materialize_bulk(cut.select("doc_key", F.inline_outer("runs")))
+    runs = materialize_bulk(cut.select("doc_key", "copies", F.inline_outer("runs")))
     shared = materialize_bulk(
         runs.groupBy("anchor")
-        .agg(*named(shared="count(*) > 1 OR bool_or(recurs)"))
+        .agg(*named(shared="sum(copies) > 1 OR bool_or(recurs)"))
         .where("shared")
         .select("anchor")
     )
@@ -187,18 +193,17 @@ def remove_repeats(
     if min_length < 1:
         raise ValueError("min_length must be positive")
     anchor_length, most = -(-min_length // 4), max(part_bytes // min_length, 1)
-    texts = docs.select(doc_key(), *named(bytes=TEXT_BYTES))
-    census = take_census(texts, ["doc_key"])
+    texts = _bucketed_texts(docs)
     suspects = _suspects(texts, min_length, anchor_length)
-    pieces = lookup(texts, suspects, ["doc_key"], "inner", count_on=census)
-    pieces = pieces.selectExpr("*", "0 AS start", "1L AS copies")
+    pieces = texts.join(suspects, "doc_key").withColumn("start", F.lit(0))
     segments = reduce(DataFrame.unionByName, _parts(pieces, min_length, anchor_length, most))
     spared = _spared(segments, min_length, keep_first, most)
     spans = materialize_bulk(_spans(suspects, spared, min_length))
     gaps = "array_prepend(spans.end, 0), array_append(spans.start, length(bytes))"
     remains = f"zip_with({gaps}, (a, b) -> string(substring(bytes, a + 1, b - a)))"
     return (
-        lookup(texts, spans, ["doc_key"], count_on=census)
+        texts.join(spans, "doc_key", "left")
+        .withColumn("copy", F.expr("explode(sequence(1, copies))"))
         .withColumn("spans", F.expr("coalesce(spans, array())"))
         .selectExpr(
             "doc_key.doc_id",
