@@ -80,6 +80,7 @@ def substitution_minutes(matches: DataFrame) -> DataFrame:
     substitution that brings the player on, takes them off, or does either. Of several
     listings of a player the first counts. ``sheet_size`` counts the match's listings.
     """
+    listed_before = sheet_ids("slice(teams_data, 1, team_index)")
     teams = matches.selectExpr(
         *MATCH_CONTEXT, "teams_data", "posexplode(teams_data) AS (team_index, team)"
     ).select(
@@ -87,17 +88,15 @@ def substitution_minutes(matches: DataFrame) -> DataFrame:
         *named(
             sheet_size=f"size({sheet_ids()})",
             team_id="team.team_id",
-            starters=f"size({listed_ids('team', 'lineup')})",
-            listed=listed_ids("team", "lineup", "bench"),
-            listed_before=sheet_ids("slice(teams_data, 1, team_index)"),
+            starters=f"size(array_except({listed_ids('team', 'lineup')}, {listed_before}))",
+            listed=f"array_except({listed_ids('team', 'lineup', 'bench')}, {listed_before})",
             newest_first="reverse(filter(team.formation.substitutions, s -> s.minute IS NOT NULL))",
         ),
     )
     players = (
         teams.select("*", *named(ins="newest_first.player_in", outs="newest_first.player_out"))
         .selectExpr("*", "posexplode_outer(listed) AS (index, player_id)")
-        .where("array_position(listed, player_id) = index + 1")
-        .where("array_position(listed_before, player_id) = 0")
+        .where("player_id IS NOT NULL")
     )
     came_on = "nullif(array_position(ins, player_id), 0)"
     went_off = "nullif(array_position(outs, player_id), 0)"
