@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchlab.functions import named
-from pitchlab.plans.scratch import materialize
+from pitchlab.plans.scratch import materialize, release
 from pitchlab.plans.skew import lookup
 
 
@@ -26,16 +26,23 @@ def connected_components(links: DataFrame) -> DataFrame:
     Args:
         links: Two columns of nodes, with every link listed from both ends.
     """
-    links = links.toDF("node", "neighbour")
-    members = None
+    links, merges = links.toDF("node", "neighbour"), []
     for step in count():
         own, other = f"xxhash64(node, {step})", f"xxhash64(neighbour, {step})"
         leader = f"if({own} < min({other}), node, min_by(neighbour, {other}))"
-        leaders = links.groupBy("node").agg(*named(leader=leader))
-        members = leaders if members is None else _replaced(members, "leader", leaders, costly=True)
+        merges.append(materialize(links.groupBy("node").agg(*named(leader=leader))))
         merged = links
         for end in links.columns:
-            merged = _replaced(merged, end, leaders, count_on=links)
-        links = materialize(merged.where("node <> neighbour").distinct())
+            merged = _replaced(merged, end, merges[-1], count_on=links)
+        merged = materialize(merged.where("node <> neighbour").distinct())
+        release(links)
+        links = merged
         if links.isEmpty():
-            return members
+            break
+    # Going back from the last step, each join is only as large as the graph then was.
+    members = merges.pop()
+    for leaders in reversed(merges):
+        followers = materialize(_replaced(leaders, "leader", members))
+        release(leaders, members)
+        members = followers
+    return members
