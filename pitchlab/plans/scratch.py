@@ -16,6 +16,7 @@ from pitchlab.sources.folders import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+MAX_BUCKETS_SETTING = "spark.sql.sources.bucketing.maxBuckets"
 BULK_COMPRESSION = "zstd"
 
 _run_folders: WeakKeyDictionary[SparkContext, dict[str, str]] = WeakKeyDictionary()
@@ -96,11 +97,12 @@ def materialize_bucketed(rows: DataFrame, key: str, buckets: int) -> DataFrame:
     """``materialize_bulk`` into buckets, so that a join on ``key`` shuffles only its other side."""
     spark = rows.sparkSession
     name = f"scratch_{uuid.uuid4().hex}"
-    with settings_for_now(spark, {FREE_SHUFFLES_SETTING: "true"}):
+    settings = {FREE_SHUFFLES_SETTING: "true", MAX_BUCKETS_SETTING: str(2**31 - 1)}
+    with settings_for_now(spark, settings):
         rows.write.bucketBy(buckets, key).saveAsTable(
             name, "parquet", path=scratch_path(spark, "table"), compression=BULK_COMPRESSION
         )
-    table = spark.table(name)
-    # The frame keeps the bucketing, and the files of an external table outlive its name.
-    spark.sql(f"DROP TABLE {name}")
+        table = spark.table(name)
+        # The frame keeps the bucketing, and the files of an external table outlive its name.
+        spark.sql(f"DROP TABLE {name}")
     return table
