@@ -99,7 +99,7 @@ def audit_team_sheets(records: DataFrame) -> DataFrame:
         "team_count": "size(teams)",
         "odd_lineups": f"size(filter(teams, t -> {starters} <> {LINEUP_SIZE}))",
         "repeated_players": """size(array_distinct(
-            filter(ids, (id, index) -> array_position(ids, id) <= index)))""",
+            filter(ids, (id, index) -> id = get(ids, index + 1))))""",
         "stray_substitutions": f"""size(flatten(transform(teams, t ->
             filter(coalesce(t.formation.substitutions, array()), s -> {stray}))))""",
     }
@@ -107,7 +107,7 @@ def audit_team_sheets(records: DataFrame) -> DataFrame:
         records.withColumns(
             {"digest": F.sha2(content, 256), "teams": F.expr("coalesce(teams_data, array())")}
         )
-        .withColumn("ids", F.expr(sheet_ids("teams")))
+        .withColumn("ids", F.sort_array(F.expr(sheet_ids("teams"))))
         .select("match_id", "record_no", "digest", *named(**checks))
     )
     return (
