@@ -36,6 +36,7 @@ from pitchlab.plans.skew import GROUPS_PER_TASK
 BLOCK_BYTES = 8 << 20
 # What a document adds to a block beside its text, so that empty texts fill one too.
 DOCUMENT_BYTES = 16
+DECODED_AT_ONCE = 256
 # No UTF-8 text holds this byte.
 WORD_SEPARATOR = b"\xff"
 
@@ -192,8 +193,12 @@ def decoded(ids: Column, tokenizer: Tokenizer) -> Column:
     def decode(documents: pa.Array) -> pa.Array:
         token_ids = pa.array(tokenizer.ranks.values(), pa.int32())
         token_bytes = pa.array(tokenizer.ranks.keys(), pa.binary())
-        tokens = token_bytes.take(pc.index_in(documents.values, token_ids))
-        by_document = pa.ListArray.from_arrays(documents.offsets, tokens, mask=documents.is_null())
-        return pc.binary_join(by_document, b"")
+        texts = [pa.array([], pa.binary())]
+        for start in range(0, len(documents), DECODED_AT_ONCE):
+            some = pa.concat_arrays([documents.slice(start, DECODED_AT_ONCE)])
+            tokens = token_bytes.take(pc.index_in(some.values, token_ids))
+            by_document = pa.ListArray.from_arrays(some.offsets, tokens, mask=some.is_null())
+            texts.append(pc.binary_join(by_document, b""))
+        return pa.concat_arrays(texts)
 
     return decode(ids.cast("array<int>"))
