@@ -135,7 +135,9 @@ def _encode_words(blocks: DataFrame, tokenizer: Tokenizer) -> DataFrame:
             yield batch.drop_columns("words").append_column("ids", ids)
 
     requests = blocks.select("block", F.inline("requests"))
-    return requests.groupBy("shard").applyInArrow(encode_shard, "block bigint, shard int, ids binary")
+    return requests.groupBy("shard").applyInArrow(
+        encode_shard, "block bigint, shard int, ids binary"
+    )
 
 
 def _reassemble(answered: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -183,7 +185,7 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, block_bytes: int = BLOCK_BYTES
 
 
 def decoded(ids: Column, tokenizer: Tokenizer) -> Column:
-    """The bytes that arrays of token ids stand for; null where an array or an id is null or unknown.
+    """The bytes that each array of token ids stands for; null if it or an id is null or unknown.
 
     The table of each token's bytes has a fixed size, so every task joins its ids to a copy
     of it. That keeps their order, which a shuffled join would have to restore.

@@ -47,7 +47,7 @@ class ChainCrf:
     Attributes:
         centre: Subtracted from the features.
         spread: What they are then divided by.
-        weights: One column each for the previous item's, the item's own and the next item's features.
+        weights: One column each for the features of the previous, the same and the next item.
         bias: The log-odds of label 1 for average features.
         transitions: The score of each label followed by each label.
     """
@@ -67,7 +67,9 @@ class ChainCrf:
         scores[later - 1] += as_next[later]
         return scores
 
-    def _messages(self, emissions: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _messages(
+        self, emissions: np.ndarray, lengths: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Forward-backward: the log-odds that the items before, and after, give each item."""
         forward, backward = np.zeros((2, len(emissions)))
         directions = (

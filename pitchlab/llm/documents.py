@@ -24,7 +24,9 @@ FILTER_KEYS = 16 * FILTER_WORDS
 
 def doc_key() -> Column:
     """The ``doc_key`` that identifies a document. It sorts by id, with null ids last."""
-    parts = named(unnumbered="doc_id IS NULL", doc_id="bigint(doc_id)", text_hash=f"xxhash64({TEXT})")
+    parts = named(
+        unnumbered="doc_id IS NULL", doc_id="bigint(doc_id)", text_hash=f"xxhash64({TEXT})"
+    )
     return F.struct(*parts).alias("doc_key")
 
 

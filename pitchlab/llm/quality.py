@@ -107,7 +107,9 @@ def fit_quality(
     )
     lists = sample["features"].combine_chunks()
     features = np.asarray(lists.flatten(), np.float64).reshape(-1, FEATURES)
-    line_labels = np.repeat(sample["label"].to_numpy(), lists.value_lengths().to_numpy() // FEATURES)
+    line_labels = np.repeat(
+        sample["label"].to_numpy(), lists.value_lengths().to_numpy() // FEATURES
+    )
     lengths = np.bincount(np.arange(len(features)) // TRAINING_CHAIN_LINES)
     return fit_crf(features, line_labels, lengths)
 
@@ -120,7 +122,9 @@ def _assessment(crf: ChainCrf) -> Column:
         text_of = np.repeat(np.arange(len(texts)), counts)
         good_bytes, all_bytes = (np.bincount(text_of, n, len(texts)) for n in (good * sizes, sizes))
         scores = pa.array(good_bytes / np.maximum(all_bytes, 1))
-        return pa.StructArray.from_arrays([scores, _per_text(good, counts)], ["score", "line_scores"])
+        return pa.StructArray.from_arrays(
+            [scores, _per_text(good, counts)], ["score", "line_scores"]
+        )
 
     return assess(F.expr(TEXT_BYTES))
 

@@ -45,7 +45,9 @@ def toxicity_model(spark: SparkSession, data: str) -> toxicity.ToxicityModel:
 
 def _predictions(scores: DataFrame, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int")
-    return scores.select("doc_id", *named(held_out=is_held_out()), "score", *named(predicted=predicted))
+    return scores.select(
+        "doc_id", *named(held_out=is_held_out()), "score", *named(predicted=predicted)
+    )
 
 
 def _ids_sha256(ids: Column) -> Column:
@@ -64,7 +66,8 @@ def token_length_histogram(spark: SparkSession, data: str) -> DataFrame:
 
 def near_duplicate_components(spark: SparkSession, data: str) -> DataFrame:
     """Each document's SimHash, and the smallest id that near fingerprints connect it to."""
-    components = near_duplicates(read_table(spark, data, "documents"), shingle_words=3, max_distance=3)
+    docs = read_table(spark, data, "documents")
+    components = near_duplicates(docs, shingle_words=3, max_distance=3)
     return components.selectExpr(
         "doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "component_id"
     )
@@ -111,7 +114,8 @@ def quality_predictions(spark: SparkSession, data: str) -> DataFrame:
 
 def warc_round_trip(spark: SparkSession, data: str) -> DataFrame:
     """Each page's record, as read back from archives that were written to the scratch folder."""
-    manifest = warc.write_archives(read_table(spark, data, "pages"), scratch_path(spark, "archives"))
+    pages = read_table(spark, data, "pages")
+    manifest = warc.write_archives(pages, scratch_path(spark, "archives"))
     return warc.record_summaries(warc.read_chunks(manifest)).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "intact"
     )
@@ -120,7 +124,8 @@ def warc_round_trip(spark: SparkSession, data: str) -> DataFrame:
 def toxicity_predictions(spark: SparkSession, data: str) -> DataFrame:
     """Each document's toxicity, by a model trained on the labelled ones that are not held out."""
     docs = read_table(spark, data, "documents")
-    return _predictions(toxicity.toxicity_scores(docs, toxicity_model(spark, data)), toxicity.THRESHOLD)
+    scores = toxicity.toxicity_scores(docs, toxicity_model(spark, data))
+    return _predictions(scores, toxicity.THRESHOLD)
 
 
 def benchmark_contamination(spark: SparkSession, data: str) -> DataFrame:

@@ -86,10 +86,9 @@ def _distinct_segments(pieces: DataFrame, window: int) -> DataFrame:
     """The distinct ``bytes`` of the pieces' runs, with their first place and their ``copies``."""
     segment = f"substring(bytes, r.skip + 1, r.windows + {window - 1})"
     segments = f"transform(runs, r -> struct(r.anchor, r.skip, r.windows, {segment}))"
+    one_each = f"inline_outer({segments}) AS (anchor, skip, windows, bytes)"
     return materialize_bulk(
-        pieces.selectExpr(
-            "doc_key", "start", "copies", f"inline_outer({segments}) AS (anchor, skip, windows, bytes)"
-        )
+        pieces.selectExpr("doc_key", "start", "copies", one_each)
         .groupBy("anchor", "windows", "bytes")
         .agg(*named(first="min(struct(doc_key, start + skip AS start))", copies="sum(copies)"))
         .select("anchor", "first.*", "copies", "windows", "bytes")

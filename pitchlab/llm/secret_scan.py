@@ -70,37 +70,43 @@ def find_candidates(docs: DataFrame, path: str | None = None) -> DataFrame:
     findings = (
         texts.where("size(values) > 0")
         .withColumn("gaps", evaluated_once(F.split("text", CANDIDATE)))
-        .selectExpr("doc_key", "path", f"posexplode_outer(transform(values, (value, i) -> {finding}))")
+        .selectExpr(
+            "doc_key", "path", f"posexplode_outer(transform(values, (value, i) -> {finding}))"
+        )
         .select("doc_key", "path", "pos", "col.*")
         .toDF("doc_key", "path", "place", "value", "gap", "before", "after")
         .distinct()
     )
     so_far = Window.partitionBy("doc_key", "path").orderBy("place")
     start = F.sum(F.col("gap") + F.length("value")).over(so_far) - F.length("value")
-    return findings.select("doc_key.doc_id", "path", *named(start=start), "value", "before", "after")
+    return findings.select(
+        "doc_key.doc_id", "path", *named(start=start), "value", "before", "after"
+    )
 
 
 def common_words(docs: DataFrame, how_many: int = DICTIONARY_WORDS) -> list[str]:
     """The dictionary: the short words of ASCII letters that occur in the most documents."""
     word = f"(?<![\\p{{L}}\\d])[a-zA-Z]{{{SHORTEST_WORD},{LONGEST_WORD}}}+(?![\\p{{L}}\\d])"
     words = F.array_distinct(F.regexp_extract_all(F.expr(TEXT), F.lit(word), 0))
-    counts = docs.select(F.explode_outer(words)).dropna().groupBy(F.lower("col").alias("word")).count()
+    mentions = docs.select(F.explode_outer(words)).dropna()
+    counts = mentions.groupBy(F.lower("col").alias("word")).count()
     return [row["word"] for row in counts.orderBy(F.desc("count"), "word").take(how_many)]
 
 
 def _coverage(dictionary: Sequence[str]) -> Column:
     """The share of the bytes of ``lowered`` that lie inside some dictionary word."""
-    plain = sorted((word for word in dictionary if re.fullmatch("[a-z]+", word)), key=len, reverse=True)
+    plain = (word for word in dictionary if re.fullmatch("[a-z]+", word))
     cases = "".join(
-        f"WHEN string(substring(lowered, i, {length})) IN ({', '.join(map(repr, words))}) THEN {length} "
-        for length, words in groupby(plain, len)
+        f"WHEN string(substring(lowered, i, {n})) IN ({', '.join(map(repr, words))}) THEN {n} "
+        for n, words in groupby(sorted(plain, key=len, reverse=True), len)
     )
     longest = f"CASE {cases} ELSE 0 END" if cases else "0"
     return F.expr(
         f"""aggregate(
             transform(sequence(1, length(lowered)), i -> {longest}),
             struct(0 AS ahead, 0 AS covered),
-            (s, n) -> struct(greatest(s.ahead, n, 1) - 1, s.covered + int(greatest(s.ahead, n) > 0)),
+            (s, n) -> struct(
+                greatest(s.ahead, n, 1) - 1, s.covered + int(greatest(s.ahead, n) > 0)),
             s -> s.covered / greatest(length(lowered), 1))"""
     )
 
@@ -187,7 +193,9 @@ def fit_secret_forest(
     if sample.isEmpty():
         return SecretForest(dictionary, ["1"])
     names = sample.columns[1:]
-    learner = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, featureSubsetStrategy="0.5", seed=1)
+    learner = RandomForestClassifier(
+        numTrees=TREES, maxDepth=DEPTH, featureSubsetStrategy="0.5", seed=1
+    )
     model = learner.fit(VectorAssembler(inputCols=names, outputCol="features").transform(sample))
     listings = (iter(tree.toDebugString.splitlines()[1:]) for tree in model.trees)
     return SecretForest(dictionary, [_tree_sql(listing, names) for listing in listings])

@@ -65,7 +65,7 @@ def fingerprint(text_bytes: Column, shingle_words: int = SHINGLE_WORDS) -> Colum
 
 
 def flips_to_anchors(radius: int) -> list[list[int]]:
-    """For each syndrome, the masks of at most ``radius`` bits that lead to an anchor, nearest first.
+    """Per syndrome, the masks of at most ``radius`` bits that lead to an anchor, nearest first.
 
     The syndrome of a half is the XOR of the places of its set bits. That of an anchor is 0.
     """
@@ -98,9 +98,8 @@ def _neighbours(points: DataFrame, max_distance: int, tile_size: int) -> DataFra
     """Rows of a ``fingerprint`` and smaller ones that are ``near`` it, which hold every link."""
     flips = flips_to_anchors(COVERING_RADIUS + max_distance // 2)
     homes = _at_anchors(points, [masks[:1] for masks in flips])
-    crowded = materialize(
-        homes.groupBy("anchor").agg(*named(tiles=f"ceil(count(*) / {tile_size})")).where("tiles > 1")
-    )
+    tiled = homes.groupBy("anchor").agg(*named(tiles=f"ceil(count(*) / {tile_size})"))
+    crowded = materialize(tiled.where("tiles > 1"))
 
     def in_cells(copies: DataFrame, cell: str) -> DataFrame:
         return (
@@ -138,7 +137,9 @@ def _spanning_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 root = root[root]
         leaves = np.flatnonzero(root != np.arange(len(nodes)))
         star = nodes[leaves], nodes[root[leaves]]
-        yield pa.record_batch({"node": np.concatenate(star), "neighbour": np.concatenate(star[::-1])})
+        yield pa.record_batch(
+            {"node": np.concatenate(star), "neighbour": np.concatenate(star[::-1])}
+        )
 
 
 def link_fingerprints(
@@ -153,7 +154,9 @@ def link_fingerprints(
         raise ValueError(f"max_distance must be between 0 and {LARGEST_DISTANCE}")
     points = materialize(prints.groupBy("fingerprint").agg(*named(least="min(doc_key)")))
     neighbours = _neighbours(points, max_distance, tile_size)
-    links = materialize_bulk(neighbours.mapInArrow(_spanning_links, "node bigint, neighbour bigint"))
+    links = materialize_bulk(
+        neighbours.mapInArrow(_spanning_links, "node bigint, neighbour bigint")
+    )
     labelled = materialize(
         points.join(connected_components(links), F.expr("fingerprint = node"), "left").selectExpr(
             "fingerprint", "least", "coalesce(leader, fingerprint) AS leader"

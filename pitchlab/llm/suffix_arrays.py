@@ -72,13 +72,16 @@ def _previous_smaller(order: np.ndarray, shared: np.ndarray) -> tuple[np.ndarray
     """
     pointer, common = np.arange(len(order)) - 1, shared.copy()
     seeking = np.arange(len(order))
-    while len(seeking := seeking[(common[seeking] > 0) & (order[pointer[seeking]] > order[seeking])]):
+    while len(seeking):
+        seeking = seeking[(common[seeking] > 0) & (order[pointer[seeking]] > order[seeking])]
         common[seeking] = np.minimum(common[seeking], common[pointer[seeking]])
         pointer[seeking] = pointer[pointer[seeking]]
     return order[pointer], common
 
 
-def longest_previous_factors(order: np.ndarray, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def longest_previous_factors(
+    order: np.ndarray, shared: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """For each suffix in text order, the length of its longest earlier match, and which that is.
 
     The best earlier match is the previous or the next smaller position in suffix order

@@ -114,7 +114,10 @@ def _telling_buckets(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     clean, toxic = sample.selectExpr("count_if(label = 0)", "count_if(label = 1)").first()
 
     def likelihood(hits: str, texts: int) -> str:
-        terms = (f"coalesce({n} * ln(try_divide({n}, {texts})), 0)" for n in (hits, f"({texts} - {hits})"))
+        terms = (
+            f"coalesce({n} * ln(try_divide({n}, {texts})), 0)"
+            for n in (hits, f"({texts} - {hits})")
+        )
         return f"({' + '.join(terms)})"
 
     apart = f"{likelihood('clean', clean)} + {likelihood('toxic', toxic)}"

@@ -76,7 +76,9 @@ def descend(
     squares = [np.zeros_like(parameter) for parameter in parameters]
     for step in range(1, steps + 1):
         pace = rate * (1 - (step - 1) / steps) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
-        for parameter, slope, mean, square in zip(parameters, gradients(), means, squares, strict=True):
+        for parameter, slope, mean, square in zip(
+            parameters, gradients(), means, squares, strict=True
+        ):
             mean += 0.1 * (slope - mean)
             square += 0.01 * (slope**2 - square)
             parameter -= pace * mean / (np.sqrt(square) + 1e-12)

@@ -10,6 +10,7 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from datetime import UTC, datetime
+from functools import partial
 from itertools import batched, chain
 from urllib.parse import quote
 
@@ -68,7 +69,9 @@ def _records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
         name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>"
     )
     payloads = (
-        pages.selectExpr("bigint(page_id) AS page_id", "url", "binary(coalesce(html, '')) AS payload")
+        pages.selectExpr(
+            "bigint(page_id) AS page_id", "url", "binary(coalesce(html, '')) AS payload"
+        )
         .selectExpr("*", "length(payload) AS payload_bytes", "unhex(sha2(payload, 256)) AS sha256")
         .withColumn("record_id", record_id)
     )
@@ -94,7 +97,8 @@ def _records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
 
 def _chunks(records: DataFrame, chunk_bytes: int) -> DataFrame:
     """One row per ``chunk_no`` of each record, in order. An empty payload is one empty chunk."""
-    pieces = f"transform(sequence(0, last), i -> substring(payload, i * {chunk_bytes} + 1, {chunk_bytes}))"
+    piece = f"substring(payload, i * {chunk_bytes} + 1, {chunk_bytes})"
+    pieces = f"transform(sequence(0, last), i -> {piece})"
     return (
         records.selectExpr("*", f"int(greatest(length(payload) - 1, 0) div {chunk_bytes}) AS last")
         .selectExpr("* EXCEPT (payload)", f"posexplode_outer({pieces}) AS (chunk_no, data)")
@@ -135,7 +139,9 @@ def _write_partition(
         drafts[name] = f"{folder}/_draft-{uuid.uuid4().hex}"
         with files.open_output_stream(drafts[name], compression=None, buffer_size=1 << 20) as file:
             records = _fill(file, chain([first], chunks), date, file_bytes)
-            manifest.append({"path": f"{location}/{name}", "records": records, "bytes": file.tell()})
+            manifest.append(
+                {"path": f"{location}/{name}", "records": records, "bytes": file.tell()}
+            )
     for name, draft in drafts.items():
         files.move(draft, f"{folder}/{name}")
     yield pa.RecordBatch.from_pylist(manifest, MANIFEST)
@@ -167,9 +173,9 @@ def write_archives(
         raise FileExistsError(f"{location} is not empty")
     location = folder.full_path
     date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
-    manifest = _chunks(_records(pages, min_revisit_bytes), chunk_bytes).mapInArrow(
-        lambda batches: _write_partition(batches, location, date, file_bytes), from_arrow_schema(MANIFEST)
-    )
+    write = partial(_write_partition, location=location, date=date, file_bytes=file_bytes)
+    chunks = _chunks(_records(pages, min_revisit_bytes), chunk_bytes)
+    manifest = chunks.mapInArrow(write, from_arrow_schema(MANIFEST))
     manifest.write.parquet(f"{location}/_manifest")
     return spark.read.schema(manifest.schema).parquet(f"{location}/_manifest")
 
@@ -194,7 +200,9 @@ def read_chunks(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFram
                 chunks = read_archive(io.BufferedReader(file, 1 << 20), chunk_bytes)
                 try:
                     for some in batched(chunks, CHUNKS_AT_ONCE):
-                        yield pa.RecordBatch.from_pylist([c | {"path": location} for c in some], CHUNK)
+                        yield pa.RecordBatch.from_pylist(
+                            [c | {"path": location} for c in some], CHUNK
+                        )
                 except (OSError, ValueError) as error:
                     raise ValueError(f"cannot read {location}: {error}") from error
 

@@ -31,7 +31,9 @@ def quality_model(spark):
     rng = random.Random(1)
     good = ["\n".join(prose(rng.random(), rng.randint(5, 40)) for _ in range(4)) for _ in range(60)]
     bad = ["\n".join(rng.choice(JUNK) * rng.randint(1, 5) for _ in range(4)) for _ in range(40)]
-    return quality.fit_quality(*labelled(spark, [(t, 1) for t in good] + [(t, 0) for t in [*bad, None]]))
+    return quality.fit_quality(
+        *labelled(spark, [(t, 1) for t in good] + [(t, 0) for t in [*bad, None]])
+    )
 
 
 @pytest.fixture(scope="module")
@@ -45,7 +47,9 @@ def toxicity_model(spark):
 def field():
     rng = np.random.default_rng(0)
     shapes = (2, 3), 1, (2, 2)
-    model = crf.ChainCrf(np.array([0.5, -1]), np.array([2, 0.5]), *(rng.normal(size=s) for s in shapes))
+    model = crf.ChainCrf(
+        np.array([0.5, -1]), np.array([2, 0.5]), *(rng.normal(size=s) for s in shapes)
+    )
     return model, rng.normal(size=(8, 2)), np.array([4, 0, 1, 3])
 
 
@@ -76,7 +80,9 @@ def test_gradients_equal_finite_differences(field):
     labels = (1, 0, 0, 1, 1, 0, 1, 1)
     slopes = model.gradients(features, np.array(labels), lengths)
     before = -np.log(all_labellings(*field)[labels])
-    for parameter, slope in zip((model.weights, model.bias, model.transitions), slopes, strict=True):
+    for parameter, slope in zip(
+        (model.weights, model.bias, model.transitions), slopes, strict=True
+    ):
         for place in np.ndindex(parameter.shape):
             parameter[place] += 1e-6
             rise = (-np.log(all_labellings(*field)[labels]) - before) / 1e-6
@@ -91,13 +97,17 @@ def test_lines_are_judged_one_by_one_and_weighted_by_length(spark, quality_model
     assert [score > 0.5 for score in mixed["line_scores"]] == [True, True, False, False, True]
     sizes = [len(line) for line in lines if line]
     assert mixed["score"] == pytest.approx(np.average(mixed["line_scores"], weights=sizes))
-    assert counted(quality.drop_low_quality(docs, quality_model), "doc_id", "score") == {(1, "extra"): 1}
+    assert counted(quality.drop_low_quality(docs, quality_model), "doc_id", "score") == {
+        (1, "extra"): 1
+    }
 
 
 def test_unseen_misspellings_are_toxic_too(spark, toxicity_model):
     words = ["Nincompooop", "BLOCKHEADS!", "dunderhed", "neighbour"]
     docs = documents(spark, [(n, f"{prose(n, 15)} {word}") for n, word in enumerate(words)])
-    assert counted(toxicity.drop_toxic(docs, toxicity_model), "doc_id", "score") == {(3, "extra"): 1}
+    assert counted(toxicity.drop_toxic(docs, toxicity_model), "doc_id", "score") == {
+        (3, "extra"): 1
+    }
 
 
 def test_a_long_text_has_the_same_subwords_in_pieces(monkeypatch):
@@ -128,7 +138,9 @@ def test_without_labels_no_text_is_rejected(spark):
 
 
 @pytest.mark.parametrize(("max_documents", "max_size", "taken"), [(7, 1000, 7), (50, 35, 11)])
-def test_the_sample_keeps_both_bounds_and_spares_held_out_rows(spark, max_documents, max_size, taken):
+def test_the_sample_keeps_both_bounds_and_spares_held_out_rows(
+    spark, max_documents, max_size, taken
+):
     docs, labels = labelled(spark, [(str(100 + n), n % 2) for n in range(90)])
     labels = training_labels(labels, "label")
     sample = rows_of(labelled_sample(docs, labels, max_documents, F.length("text"), max_size))
@@ -140,9 +152,13 @@ def test_the_sample_keeps_both_bounds_and_spares_held_out_rows(spark, max_docume
     ("query", "label", "least_share"),
     [(queries.quality_predictions, "quality", 0.97), (queries.toxicity_predictions, "toxic", 0.85)],
 )
-def test_held_out_documents_of_both_classes_are_recognised(spark, data_root, query, label, least_share):
+def test_held_out_documents_of_both_classes_are_recognised(
+    spark, data_root, query, label, least_share
+):
     data = f"{data_root}/sf0.1"
-    held_out = query(spark, data).where("held_out").join(queries.read_table(spark, data, "labels"), "doc_id")
+    held_out = query(spark, data).where("held_out").join(
+        queries.read_table(spark, data, "labels"), "doc_id"
+    )
     outcomes = counted(held_out, label, "predicted")
     for truth in 0, 1:
         assert outcomes[truth, truth] > least_share * (outcomes[truth, 0] + outcomes[truth, 1])

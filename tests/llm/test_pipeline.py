@@ -28,7 +28,9 @@ def data(spark, tmp_path_factory):
     texts = [(n, prose(n, 30) + f" {INSULT}" * (n % 4 == 0)) for n in range(500, 700)]
     tables = {
         "documents": documents(spark, texts),
-        "labels": frame(spark, "doc_id bigint, toxic int", [(n, int(n % 4 == 0)) for n, _ in texts]),
+        "labels": frame(
+            spark, "doc_id bigint, toxic int", [(n, int(n % 4 == 0)) for n, _ in texts]
+        ),
         "benchmark": frame(spark, "item_id bigint, text string", [(1, QUESTION)]),
     }
     for name, rows in tables.items():
@@ -45,7 +47,9 @@ def test_each_stage_drops_its_own_cases_among_odd_rows(spark, data):
         dropped.append(counted(docs, "doc_id", "text") - counted(kept, "doc_id", "text"))
         docs = kept
     exact_copies = [PLANTED[2], *(ODD_ROWS[n] for n in (0, 1, 4, 7, 9))]
-    assert dropped == [Counter(rows) for rows in ([PLANTED[0]], exact_copies, [PLANTED[3]], [PLANTED[4]])]
+    assert dropped == [
+        Counter(rows) for rows in ([PLANTED[0]], exact_copies, [PLANTED[3]], [PLANTED[4]])
+    ]
     assert counted(encode(spark, docs, data), "doc_id", "text") == counted(docs, "doc_id", "text")
 
 

@@ -35,7 +35,9 @@ def by_hand(rows, window, keep_first):
             seen[content] += keep_first
             if seen[content] > 1:
                 stays[start : start + window] = bytes(window)
-        yield doc_id, tuple(m.span() for m in re.finditer(b"\0+", stays)), bytes(compress(text, stays))
+        yield doc_id, tuple(m.span() for m in re.finditer(b"\0+", stays)), bytes(
+            compress(text, stays)
+        )
 
 
 def found(docs, *arguments, **options):
@@ -113,6 +115,8 @@ def test_the_query_on_the_given_documents(spark, data_root):
     wanted = Counter()
     for doc_id, spans, kept in by_hand(given_rows(data), 400, keep_first=False):
         removed = sum(end - start for start, end in spans)
-        wanted[doc_id, len(kept) + removed, removed, len(spans), hashlib.sha256(kept).hexdigest()] += 1
+        wanted[
+            doc_id, len(kept) + removed, removed, len(spans), hashlib.sha256(kept).hexdigest()
+        ] += 1
     result = queries.repeated_passages(spark, data)
     assert counted(result, *result.columns) == wanted

@@ -77,7 +77,14 @@ def test_held_out_findings_are_told_apart(spark, forest):
 
 def test_odd_rows_are_scanned_in_the_jvm(spark, forest):
     leak = f"token = {TOKEN} checksum = {TOKEN[::-1]}"
-    rows = [*ODD_ROWS, (None, leak), (8, leak), (8, leak), (9, f"{LONG_TEXT} {leak}"), (10, "z" * 99_999)]
+    rows = [
+        *ODD_ROWS,
+        (None, leak),
+        (8, leak),
+        (8, leak),
+        (9, f"{LONG_TEXT} {leak}"),
+        (10, "z" * 99_999),
+    ]
     secrets = secret_scan.scan_secrets(documents(spark, rows), forest, path="source")
     assert not re.search("Python|InPandas|InArrow", plan_of(secrets))
     assert counted(secrets, "doc_id", "start", "length", "hint") == {
@@ -88,6 +95,8 @@ def test_odd_rows_are_scanned_in_the_jvm(spark, forest):
 
 
 def test_no_rows_and_no_reviews(spark, nothing):
-    lenient = secret_scan.fit_secret_forest(frame(spark, FINDINGS, []), secret_scan.common_words(nothing))
+    lenient = secret_scan.fit_secret_forest(
+        frame(spark, FINDINGS, []), secret_scan.common_words(nothing)
+    )
     assert secret_scan.scan_secrets(nothing, lenient).isEmpty()
     assert secret_scan.scan_secrets(documents(spark, [(1, TOKEN)]), lenient).count() == 1

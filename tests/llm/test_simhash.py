@@ -62,7 +62,10 @@ def test_anchors_lose_no_link_and_invent_none(spark, distance, tile_size):
 
 def test_one_of_many_near_copies_stays(strained):
     base = prose(1, 2000)
-    rows = [(n, f"{base} edit{n % 30}") for n in range(10, 100)] + [(200, prose(2)), (9, base.upper())]
+    rows = [(n, f"{base} edit{n % 30}") for n in range(10, 100)] + [
+        (200, prose(2)),
+        (9, base.upper()),
+    ]
     kept = simhash.drop_near_duplicates(documents(strained, rows * 2))
     assert counted(kept, "doc_id", "doc_key") == Counter([(9, "extra"), (200, "extra")])
 

@@ -48,7 +48,14 @@ def test_odd_pages_make_the_round_trip(strained, tmp_path, min_bytes, refers):
     assert [row["records"] for row in rows_of(manifest)] == [1] * len(PAGES)
     payloads = [(page_id, (html or "").encode()) for page_id, _, html in PAGES]
     wanted = Counter(
-        (n, len(payload), sha1(payload), "revisit" if n in refers else "response", refers.get(n), True)
+        (
+            n,
+            len(payload),
+            sha1(payload),
+            "revisit" if n in refers else "response",
+            refers.get(n),
+            True,
+        )
         for n, payload in payloads
     )
     columns = "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "intact"
@@ -57,7 +64,9 @@ def test_odd_pages_make_the_round_trip(strained, tmp_path, min_bytes, refers):
 
 
 def test_chunks_carry_the_digest_so_far(spark, tmp_path):
-    manifest = warc.write_archives(pages(spark, [(1, "u", "abcdéfgh")]), str(tmp_path), chunk_bytes=5)
+    manifest = warc.write_archives(
+        pages(spark, [(1, "u", "abcdéfgh")]), str(tmp_path), chunk_bytes=5
+    )
     chunks = warc.read_chunks(manifest, 3)
     assert sorted(counted(chunks, "chunk_no", "data", "digest_so_far", "is_last")) == [
         (0, b"abc", sha1(b"abc"), False),
@@ -95,7 +104,9 @@ def test_foreign_archives_are_read_and_a_wrong_digest_shows(spark, tmp_path):
     assert sorted(found) == [("resource", 1, False), ("warcinfo", 2, True)]
 
 
-@pytest.mark.parametrize("broken", [b"<html>", b"WARC/1.1\r\nA", b"WARC/1.1\nContent-Length: 9\n\nab"])
+@pytest.mark.parametrize(
+    "broken", [b"<html>", b"WARC/1.1\r\nA", b"WARC/1.1\nContent-Length: 9\n\nab"]
+)
 def test_a_broken_archive_is_an_error(broken):
     with pytest.raises(ValueError, match="record"):
         list(read_archive(io.BytesIO(broken), 4))
