@@ -166,7 +166,8 @@ def _revised_chemistry(before: Version, revised: DataFrame, rules: Rules) -> Dat
     old = in_matches(before.read(PROFILES, theirs))
     standing = revised.where(f"NOT {RETRACTED}").drop(RETRACTED)
     new = standing.unionByName(old.join(revised, PLAYER_MATCH, "left_anti"))
-    pairs = apply_corrections(chemistry_corrections(old, new, rules), before.read(CHEMISTRY, theirs))
+    corrections = chemistry_corrections(old, new, rules)
+    pairs = apply_corrections(corrections, before.read(CHEMISTRY, theirs))
     return pairs.withColumn(RETRACTED, F.expr("matches_together + matches_against = 0"))
 
 

@@ -102,7 +102,8 @@ class AgeSums:
         """Sum the training rows of ``rating_by_age`` now."""
         terms = "1", "age", "age * age", "rating", "age * rating"
         sums = (f"coalesce(sum(cast({term} AS decimal(38, 14))), 0)" for term in terms)
-        return cls(*map(Fraction, split_ratings(points).where("training").selectExpr(*sums).first()))
+        training = split_ratings(points).where("training")
+        return cls(*map(Fraction, training.selectExpr(*sums).first()))
 
     def replacing(self, old: Self, new: Self) -> Self:
         """The sums after some of the rows have been replaced by others."""

@@ -200,14 +200,18 @@ def _settled_labels(ties: DataFrame) -> DataFrame:
         return _wishes(edges, census, labels, step).withColumn("label", F.expr(moved))
 
     def edges_of(players: DataFrame) -> DataFrame:
-        return lookup(edges, players.select("player_id"), ["player_id"], "left_semi", count_on=census)
+        return lookup(
+            edges, players.select("player_id"), ["player_id"], "left_semi", count_on=census
+        )
 
     alone = edges.where(_IS_LOOP).selectExpr("player_id", "xxhash64(player_id, 0) AS label")
     *_, labels = _written_states(alone, move_many, QUICK_STEPS)
     stirred = edges_of(labels.where("wish IS NOT NULL"))
     for step in count(QUICK_STEPS + 1):
         near = materialize(stirred.selectExpr("partner_id AS player_id").distinct())
-        inbound = edges_of(near).selectExpr("partner_id player_id", "player_id partner_id", "weight")
+        inbound = edges_of(near).selectExpr(
+            "partner_id player_id", "player_id partner_id", "weight"
+        )
         restless = materialize(_wishes(inbound, census, labels, step).where("wish IS NOT NULL"))
         release(stirred, near)
         if restless.isEmpty():

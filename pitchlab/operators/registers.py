@@ -107,8 +107,8 @@ def merge_players(players: DataFrame, delivered: DataFrame) -> DataFrame:
     merged = {name: f"coalesce({name}, stored.{name})" for name in _PLAYER_DETAILS}
     changed = " OR ".join(f"{new} IS DISTINCT FROM stored.{name}" for name, new in merged.items())
     given = "filter(coalesce(other_fields, array()), new -> new.value IS NOT NULL)"
-    kept = f"""filter(
-        coalesce(stored.other_fields, array()), old -> NOT array_contains({given}.name, old.name))"""
+    stays = f"old -> NOT array_contains({given}.name, old.name)"
+    kept = f"filter(coalesce(stored.other_fields, array()), {stays})"
     return stored.join(winners, "player_id", "full").select(
         "player_id", *named(**merged, other_fields=f"{given} || {kept}", action=_action(changed))
     )

@@ -34,7 +34,9 @@ def _entries(candidates: DataFrame) -> Iterator[DataFrame]:
 
     A cell is named by its path from the root, one hexadecimal digit per split.
     """
-    summary = {f"{how}_{axis}": f"{how}({axis})" for axis in RATIOS for how in ("min", "max", "avg")}
+    summary = {
+        f"{how}_{axis}": f"{how}({axis})" for axis in RATIOS for how in ("min", "max", "avg")
+    }
     has_extent = " OR ".join(f"min_{axis} < max_{axis}" for axis in RATIOS)
     # The extremes fall on different sides even where rounding puts the mean beyond them.
     corner = " + ".join(
@@ -54,14 +56,18 @@ def _entries(candidates: DataFrame) -> Iterator[DataFrame]:
         placed = lookup(unfiled, cells.select(*_CELL, "crowded"), _CELL)
         yield placed.where("NOT crowded").selectExpr(*_CELL, "similar_id", *own_box)
         crowd = lookup(unfiled, cells.where("crowded"), _CELL, "inner")
-        unfiled = materialize(crowd.selectExpr(*_POINT, "similar_id", f"cell || hex({corner}) cell"))
+        unfiled = materialize(
+            crowd.selectExpr(*_POINT, "similar_id", f"cell || hex({corner}) cell")
+        )
 
 
 def _index(candidates: DataFrame) -> DataFrame:
     """A table with the ``entries`` of each cell."""
-    fields = ["part string", "similar_id bigint", *(f"{name} double" for name in _BOX)]
-    rows = candidates.sparkSession.createDataFrame([], ", ".join(["role string, cell string", *fields]))
-    rows = reduce(lambda a, b: a.unionByName(b, True), _entries(candidates), rows.limit(0))
+    columns = "role string, cell string, part string, similar_id bigint"
+    schema = ", ".join([columns, *(f"{name} double" for name in _BOX)])
+    rows = candidates.sparkSession.createDataFrame([], schema).limit(0)
+    for more in _entries(candidates):
+        rows = rows.unionByName(more, allowMissingColumns=True)
     entries = F.collect_list(F.struct("part", "similar_id", *_BOX))
     return materialize(rows.groupBy(*_CELL).agg(*named(entries=entries)))
 
@@ -77,7 +83,9 @@ def _advance(searches: DataFrame, index: DataFrame, neighbours: int, width: int)
     opened = lookup(opening, index, _CELL, "inner").selectExpr(
         *_POINT, measured("similar_id"), measured("part"), "size(entries)"
     )
-    postponed = searches.withColumn("pending", F.expr(f"slice(pending, {width + 1}, size(pending))"))
+    postponed = searches.withColumn(
+        "pending", F.expr(f"slice(pending, {width + 1}, size(pending))")
+    )
     beyond = f"cell.distance > get(nearest, {neighbours - 1}).distance"
     return materialize(
         postponed.union(opened)

@@ -70,7 +70,9 @@ def feed_team(player: str, substitution: str) -> str:
     return f"""struct<
         teamId: bigint, side: string, score: int,
         formation: struct<
-            lineup: array<{player}>, bench: array<{player}>, substitutions: array<{substitution}>>>"""
+            lineup: array<{player}>,
+            bench: array<{player}>,
+            substitutions: array<{substitution}>>>"""
 
 
 FEED_TEAM = feed_team(FEED_PLAYER, FEED_SUBSTITUTION)

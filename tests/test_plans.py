@@ -131,7 +131,9 @@ def test_only_a_table_within_the_threshold_is_broadcast(spark):
 @pytest.mark.parametrize("ids", [0, 3, MAX_FILTER_IDS + 1, MAX_LISTED_IDS + 1])
 def test_matching_keeps_the_wanted_keys_however_many(session, ids):
     stored = materialize(session.range(-5, 2 * ids + 50).toDF("other"))
-    kept = Matching(session.range(2 * ids).selectExpr("id div 2 * 2 - 1 AS id"), "id")(stored, "other")
+    kept = Matching(session.range(2 * ids).selectExpr("id div 2 * 2 - 1 AS id"), "id")(
+        stored, "other"
+    )
     assert sorted(row["other"] for row in rows_of(kept)) == list(range(-1, 2 * ids - 1, 2))
     assert ("PushedFilters: [Or(" in plan_of(kept)) == (0 < ids <= MAX_LISTED_IDS)
 

@@ -75,7 +75,9 @@ def test_ten_times_the_players_cost_about_ten_times_the_comparisons(spark):
     for size in 5_000, 50_000:
         crowd = rng.normal(0.5, 0.1, (size, len(RATIOS)))
         rows = [("MD", *point, n) for n, point in enumerate(crowd)]
-        found = rows_of(nearest_candidates(probes, frame(spark, f"{schema}, similar_id bigint", rows), 5))
+        found = rows_of(
+            nearest_candidates(probes, frame(spark, f"{schema}, similar_id bigint", rows), 5)
+        )
         assert len(found) == len(seekers)
         for row in found:
             distances = np.linalg.norm(crowd - [row[axis] for axis in RATIOS], axis=1)

@@ -136,7 +136,9 @@ def test_seeking_ids_reads_no_more_from_a_store_ten_times_as_large(spark, tmp_pa
     for size in 100_000, 1_000_000:
         store = Store(session, f"{tmp_path}/{size}")
         with store.update() as draft:
-            draft.write(table, session.range(size).selectExpr(f"id * 7919 % {size} id", "hex(id) value"))
+            draft.write(
+                table, session.range(size).selectExpr(f"id * 7919 % {size} id", "hex(id) value")
+            )
         found = store.current.read(table, Matching(session.range(5, size, size // 3 + 1), "id"))
         assert len(found.collect()) == 3
         scan = found._jdf.queryExecution().executedPlan().collectLeaves().head().metrics()

@@ -209,10 +209,17 @@ def test_text_feeds_keep_their_ids(spark, tmp_path):
 
 def test_a_long_career_is_followed_from_its_recent_matches(spark):
     career = [event(n, 0, tags=[1801] * (n % 3)) for n in range(2, 400)]
-    late = [event(1, 0, FOUL), event(5, 0, FOUL), event(398, 0, tags=[]), event(400, 0, DUEL, [701])]
+    late = [
+        event(1, 0, FOUL),
+        event(5, 0, FOUL),
+        event(398, 0, tags=[]),
+        event(400, 0, DUEL, [701]),
+    ]
     kickoffs = frame(spark, "match_id bigint, kickoff timestamp_ntz", [(3, FEED_START)])
     parts = [frame(spark, "match_events", events) for events in (career, late)]
-    store = replay(parts, lambda rows, sink: form.stream_career_form(with_tag_ids(rows), sink, kickoffs))
+    store = replay(
+        parts, lambda rows, sink: form.stream_career_form(with_tag_ids(rows), sink, kickoffs)
+    )
     metrics = player_match_metrics(player_match_counters(with_tag_ids(parts[0].union(parts[1]))))
     assert_same(store.read(form.CURRENT_FORM), current_form(career_form(metrics, kickoffs)))
     assert store.read(form.RECENT_METRICS).count() == form.FORM_MEMORY
@@ -249,7 +256,9 @@ def test_a_running_stream_answers_like_a_fresh_run_on_each_version(spark, tmp_pa
 
     answers.answer_requests(asked, *registers, location, f"{tmp_path}/fresh")
     streamed = dict(sink.store.read(ANSWERS).select("league_version", "answer").collect())
-    assert streamed[1] != streamed[2] == answers.read_answers(spark, f"{tmp_path}/fresh").first().answer
+    assert streamed[1] != streamed[2] == answers.read_answers(
+        spark, f"{tmp_path}/fresh"
+    ).first().answer
     refitted = train_age_line(rating_by_age(follower.league.read(PROFILES), registers[0]))
     assert vars(follower.age_line()) == pytest.approx(vars(refitted))
     assert refitted.slope < first_line.slope / 2
