@@ -64,9 +64,11 @@ def find_candidates(docs: DataFrame, path: str | None = None) -> DataFrame:
             values=evaluated_once(F.regexp_extract_all(text, F.lit(CANDIDATE), 0)),
         ),
     )
+    # A long name is itself a candidate, so the context reaches back over the one before.
+    lead_in = "concat_ws('', get(values, i - 1), gaps[i])"
     finding = f"""struct(
         value, length(gaps[i]),
-        right(gaps[i], {CONTEXT_CHARACTERS}), left(gaps[i + 1], {CONTEXT_CHARACTERS}))"""
+        right({lead_in}, {CONTEXT_CHARACTERS}), left(gaps[i + 1], {CONTEXT_CHARACTERS}))"""
     findings = (
         texts.where("size(values) > 0")
         .withColumn("gaps", evaluated_once(F.split("text", CANDIDATE)))

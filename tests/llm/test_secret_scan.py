@@ -47,6 +47,11 @@ def test_candidates_are_found_where_they_are(spark):
     assert found[0]["before"] == "🙂 pwd: '" and found[-1]["start"] == len(text) - len(TOKEN)
 
 
+def test_a_long_name_still_introduces_its_value(spark, forest):
+    docs = documents(spark, [(1, f"default_account_token={TOKEN}")])
+    assert counted(secret_scan.scan_secrets(docs, forest), "start", "length")[22, 20] == 1
+
+
 def test_features_by_hand(spark):
     finding = frame(spark, FINDINGS, [("LoaDefault_9", "my api key: ", None, "x/.env", True)])
     features = rows_of(secret_scan.with_features(finding, WORDS))[0]["features"]
