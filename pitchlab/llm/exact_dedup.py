@@ -2,8 +2,9 @@
 
 Equal texts are combined three times: inside each input partition, inside each salted
 digest group, and among the winners of a digest's salts. So a text with billions of copies
-leaves each partition once and reaches its last task as one row per salt. Every stage
-groups by the full content beside the digest, so a digest collision never merges two texts.
+leaves each partition once and reaches its last task as one row per salt. Only the largest
+groups get several salts; any other is complete after one shuffle and leaves its text there.
+Rows merge only where their full content is equal, so a digest collision never joins two texts.
 """
 
 from collections.abc import Callable
@@ -19,6 +20,8 @@ from pitchlab.plans.skew import lookup
 
 WHITESPACE = " \t\n\v\f\r"
 SALTS = 64
+# The most groups that are salted. This bounds a broadcast, and any other group's share of the rows.
+SALTED_GROUPS = 10_000
 
 
 def sha256(content: Column) -> Column:
@@ -28,21 +31,34 @@ def sha256(content: Column) -> Column:
 
 def _contenders(docs: DataFrame, ignored: str, digest: Callable[[Column], Column]) -> DataFrame:
     """Each row's ``content``, its ``digest``, and a ``claim`` that is lowest for the winner."""
-    content = reduce(lambda text, character: F.replace(text, F.lit(character)), ignored, F.expr(TEXT))
+    content = reduce(F.replace, map(F.lit, ignored), F.expr(TEXT))
     claim = F.struct(*named(shortness=f"-char_length({TEXT})"), doc_key())
     rows = docs.select(*named(claim=claim, content=evaluated_once(content)))
     return rows.withColumn("digest", digest(F.col("content")))
 
 
-def _combine(contenders: DataFrame, salts: int) -> DataFrame:
-    """The ``winner`` and ``group_size`` of each distinct content."""
+def _combine(contenders: DataFrame, members: DataFrame, salts: int) -> DataFrame:
+    """Per salted digest group and distinct content: the best ``claim`` and the ``copies``."""
+    largest = (
+        members.groupBy("digest")
+        .count()
+        .where("count > 1")
+        .orderBy(F.desc("count"), "digest")
+        .limit(SALTED_GROUPS)
+    )
     # A partition has one salt, so the partial aggregate before the shuffle is the local stage.
-    salt_winners = (
-        contenders.withColumn("salt", F.spark_partition_id() % salts)
+    salt = F.when(F.isnotnull("count"), F.spark_partition_id() % salts)
+    return (
+        contenders.join(F.broadcast(largest), "digest", "left")
+        .withColumn("salt", salt)
         .groupBy("digest", "salt", "content")
         .agg(*named(claim="min(claim)", copies="count(*)"))
     )
-    return salt_winners.groupBy("digest", "content").agg(
+
+
+def _winners(salt_winners: DataFrame, *content: Column | str) -> DataFrame:
+    """The ``winner`` and ``group_size`` of each distinct content."""
+    return salt_winners.groupBy("digest", *content).agg(
         *named(winner="min(claim).doc_key", group_size="sum(copies)")
     )
 
@@ -64,18 +80,23 @@ def exact_duplicates(
         Per row: ``doc_key``, ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``digest``.
     """
     contenders = _contenders(docs, ignored, digest)
-    combined = _combine(contenders, salts)
-    groups = materialize_bulk(combined.drop("content"))
+    members = materialize(contenders.drop("content"))
+    # The winner of an unsalted group has no rival left, so its claim stands in for its content.
+    rivalry = named(
+        content="if(salt IS NULL, NULL, content)", alone="if(salt IS NULL, claim, NULL)"
+    )
+    combined = _winners(_combine(contenders, members, salts), *rivalry)
+    groups = materialize_bulk(combined.drop("content", "alone"))
     collisions = materialize(groups.groupBy("digest").count().where("count > 1").drop("count"))
     # A digest that proved to have one content stands for it, so verdicts return without texts.
-    members = materialize(contenders.drop("content"))
     if collisions.isEmpty():
         verdicts = lookup(members, groups, ["digest"])
     else:
         sound = materialize(lookup(groups, collisions, ["digest"], "left_anti"))
         colliding = materialize(lookup(contenders, collisions, ["digest"], "left_semi"))
-        by_content = lookup(colliding, _combine(colliding, salts), ["digest", "content"])
-        verdicts = lookup(members, sound, ["digest"], "inner").unionByName(by_content.drop("content"))
+        rivals = _winners(_combine(colliding, colliding, salts), "content")
+        by_content = lookup(colliding, rivals, ["digest", "content"]).drop("content")
+        verdicts = lookup(members, sound, ["digest"], "inner").unionByName(by_content)
     return verdicts.selectExpr(
         "claim.doc_key",
         "claim.doc_key.doc_id",
