@@ -36,7 +36,7 @@ HALF_BITS = 32
 COVERING_RADIUS = 1
 # Beyond this distance a fingerprint needs over ten thousand copies.
 LARGEST_DISTANCE = 7
-# An anchor with more residents is compared in tiles of about this many, by different tasks.
+# An anchor's residents and visitors are compared in tiles of about this many, by different tasks.
 TILE_SIZE = 1024
 SHINGLES_AT_ONCE = 1 << 16
 
@@ -77,7 +77,10 @@ def flips_to_anchors(radius: int) -> list[list[int]]:
 
 
 def _at_anchors(points: DataFrame, flips: list[list[int]]) -> DataFrame:
-    """Each fingerprint once for every ``anchor`` that the flips lead its halves to."""
+    """Each fingerprint once for every ``anchor`` that the flips lead its halves to.
+
+    The first flip of each half leads ``home``.
+    """
     syndrome = " + ".join(
         f"bit_count(half & {sum(1 << place for place in range(HALF_BITS) if place & bit)}L) % 2"
         f" * {bit}"
@@ -89,33 +92,37 @@ def _at_anchors(points: DataFrame, flips: list[list[int]]) -> DataFrame:
     high = f"shiftrightunsigned(fingerprint, {HALF_BITS}) | {2**HALF_BITS}L"
     return (
         points.selectExpr("fingerprint", f"explode(array({low}, {high})) AS half")
-        .selectExpr("*", f"explode_outer(array({table})[{syndrome}]) AS flip")
-        .selectExpr("fingerprint", "half ^ flip AS anchor")
+        .selectExpr("*", f"posexplode_outer(array({table})[{syndrome}]) AS (choice, flip)")
+        .selectExpr("fingerprint", "half ^ flip AS anchor", "choice = 0 AS home")
     )
 
 
 def _neighbours(points: DataFrame, max_distance: int, tile_size: int) -> DataFrame:
     """Rows of a ``fingerprint`` and smaller ones that are ``near`` it, which hold every link."""
     flips = flips_to_anchors(COVERING_RADIUS + max_distance // 2)
-    homes = _at_anchors(points, [masks[:1] for masks in flips])
-    tiled = homes.groupBy("anchor").agg(*named(tiles=f"ceil(count(*) / {tile_size})"))
-    crowded = materialize(tiled.where("tiles > 1"))
+    homes, visits = _at_anchors(points, [masks[:1] for masks in flips]), _at_anchors(points, flips)
+    # Each anchor is a grid, with a row per tile of residents and a column per tile of visitors.
+    grid = named(
+        rows=f"ceil(count_if(home) / {tile_size})", columns=f"ceil(count(*) / {tile_size})"
+    )
+    crowded = materialize_bulk(visits.groupBy("anchor").agg(*grid).where("columns > 1"))
 
-    def in_cells(copies: DataFrame, cell: str) -> DataFrame:
+    def in_cells(copies: DataFrame, own: str, other: str) -> DataFrame:
         return (
             lookup(copies, crowded, ["anchor"])
-            .fillna({"tiles": 1})
-            .selectExpr("*", "pmod(hash(fingerprint), tiles) AS own")
-            .selectExpr("*", "explode_outer(sequence(0, tiles - 1)) AS other")
-            .selectExpr("anchor", f"{cell} AS cell", "fingerprint")
+            .fillna({"rows": 1, "columns": 1})
+            .where("rows > 0")
+            .selectExpr("*", f"pmod(hash(fingerprint), {own}s) AS `{own}`")
+            .selectExpr("*", f"explode_outer(sequence(0, {other}s - 1)) AS `{other}`")
+            .selectExpr("anchor", "`row` * columns + `column` AS cell", "fingerprint")
         )
 
     residents = (
-        in_cells(homes, "own * tiles + other")
+        in_cells(homes, "row", "column")
         .groupBy("anchor", "cell")
         .agg(*named(residents="collect_list(fingerprint)"))
     )
-    visitors = in_cells(_at_anchors(points, flips), "other * tiles + own")
+    visitors = in_cells(visits, "column", "row")
     is_near = f"r -> r < fingerprint AND bit_count(r ^ fingerprint) <= {max_distance}"
     return (
         visitors.join(residents.hint("merge"), ["anchor", "cell"])
