@@ -22,8 +22,8 @@ from pitchlab.llm.training import descend, labelled_sample
 
 THRESHOLD = 0.5
 # The bounds of the training sample.
-MAX_DOCUMENTS = 10_000
-MAX_BYTES = 32 << 20
+MAX_DOCUMENTS = 20_000
+MAX_BYTES = 64 << 20
 
 SHORTEST_NGRAM, LONGEST_NGRAM = 3, 6
 BUCKET_BITS = 22
