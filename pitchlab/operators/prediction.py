@@ -12,7 +12,7 @@ from pitchlab.operators.clustering import member_features, request_clusters
 from pitchlab.operators.requests import SIDE, valid_members
 from pitchlab.plans.groups import member_pairs
 from pitchlab.plans.scratch import materialize
-from pitchlab.plans.skew import salted_join, take_census
+from pitchlab.plans.skew import Census, salted_join, take_census
 from pitchlab.rules import CLASSIC, CLUSTERS, LINEUP_SIZE, RETIREMENT_RATING, START_CHEMISTRY, Rules
 
 # A request gets the first of these that applies to either side.
@@ -48,7 +48,9 @@ def squad_pairs(
             should also hold each player's ``cluster`` and ``cold_start``.
     """
     pairs = _pairs(sides.where("valid"), rules)
-    census = take_census(pairs, PAIR)
+    # Only hot players can form a hot pair, and there are six times fewer of them to count.
+    has_hot_players = take_census(valid_members(sides), ["player_id"]).hot_hashes
+    census = take_census(pairs, PAIR) if has_hot_players else Census(tuple(PAIR))
     if clusters is not None:
         members = "sort_array(collect_list(struct(player_id, cluster, cold_start)))"
         pairs = _pairs(clusters.groupBy(*SIDE).agg(*named(members=members)), rules)
