@@ -56,7 +56,7 @@ def _cut(pieces: DataFrame, window: int, anchor_length: int) -> DataFrame:
             # All windows of a run hold this core, so two equal ones make it occur again later.
             core = text[skip + windows - 1 : skip + window]
             recurs = text.find(core, skip + windows, skip + windows + window - 1) >= 0
-            yield skip, windows, anchor, recurs or windows > window
+            yield skip, windows, anchor, recurs
 
     @F.arrow_udf("array<struct<skip: int, windows: int, anchor: bigint, recurs: boolean>>")
     def cut(texts: pa.Array) -> pa.Array:

@@ -8,9 +8,8 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-# Windows of a long text that are hashed at once, and the most that one segment holds.
+# Windows of a long text that are hashed at once.
 WINDOWS_AT_ONCE = 1 << 18
-LONGEST_RUN = 1024
 # The golden ratio times 2**64, a customary multiplier for mixing bits.
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -38,16 +37,18 @@ def anchored_runs(text: bytes, window: int, anchor_length: int) -> Iterator[tupl
 
     The anchor of a window is the least hash among its substrings of ``anchor_length``
     bytes. It depends on nothing outside the window, so equal windows have equal anchors.
+    Even in periodic text, a run has no more windows than one substring can be part of.
     """
+    longest = window - anchor_length + 1
     data = np.frombuffer(text, np.uint8)
     for offset in range(0, len(data) - window + 1, WINDOWS_AT_ONCE):
         piece = data[offset : offset + WINDOWS_AT_ONCE + window - 1].astype(np.uint64)
         hashes = _slide(piece, anchor_length, _mix).view(np.int64)
-        anchors = _slide(hashes, window - anchor_length + 1, np.minimum)
+        anchors = _slide(hashes, longest, np.minimum)
         changes = (np.flatnonzero(anchors[1:] != anchors[:-1]) + 1).tolist()
         for first, end in zip([0, *changes], [*changes, len(anchors)], strict=True):
-            for start in range(first, end, LONGEST_RUN):
-                yield offset + start, min(LONGEST_RUN, end - start), int(anchors[first])
+            for start in range(first, end, longest):
+                yield offset + start, min(longest, end - start), int(anchors[first])
 
 
 def suffix_array(text: bytes, starts: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:

@@ -97,6 +97,11 @@ def test_a_text_that_repeats_only_itself(spark):
     assert found(documents(spark, rows), keep_first=False) == Counter(by_hand(rows, 400, False))
 
 
+def test_rules_of_every_length_end_as_a_single_window(spark):
+    rows = [(n, "-" * n) for n in range(30, 130)]
+    assert found(documents(spark, rows), 40, part_bytes=40) == Counter(by_hand(rows, 40, True))
+
+
 def test_odd_rows(odd):
     assert found(odd, keep_first=False) == Counter(by_hand(ODD_ROWS, 400, False))
 
