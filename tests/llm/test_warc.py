@@ -7,7 +7,9 @@ import tracemalloc
 import zlib
 from collections import Counter
 from datetime import UTC, datetime
+from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 
 from pitchlab.llm import warc
@@ -122,6 +124,25 @@ def test_reading_never_holds_a_whole_record():
     assert read == size and peak < size / 8
 
 
+def test_lost_and_repeated_attempts_of_a_task_leave_one_archive(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc.TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 3))
+    batches = warc._chunks(warc._records(pages(spark, PAGES), 0), 1000).toArrow().to_batches(5)
+
+    def lost_half_way():
+        yield batches[0]
+        raise InterruptedError
+
+    def attempt(source):
+        return pa.Table.from_batches(warc._write_partition(source, str(tmp_path), "", 1 << 30))
+
+    with pytest.raises(InterruptedError):
+        attempt(lost_half_way())
+    assert warc.find_archives(spark, str(tmp_path)).isEmpty()
+    assert attempt(batches) == attempt(batches)
+    chunks = warc.read_chunks(warc.find_archives(spark, str(tmp_path)))
+    assert warc.record_summaries(chunks).where("intact").count() == len(PAGES)
+
+
 def test_no_pages_and_no_second_write(spark, tmp_path):
     assert warc.read_chunks(warc.write_archives(pages(spark, []), str(tmp_path))).isEmpty()
     with pytest.raises(FileExistsError):
