@@ -14,7 +14,7 @@ written into buckets and are never shuffled at all.
 import zlib
 from array import array
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from functools import cache
 from itertools import count
 
@@ -40,6 +40,9 @@ DECODED_AT_ONCE = 256
 # No UTF-8 text holds this byte.
 WORD_SEPARATOR = b"\xff"
 
+# Makes a column from a batch of id arrays.
+Derivation = Callable[[pa.Array], pa.Array]
+
 BLOCK = pa.schema(
     {
         "doc_ids": pa.list_(pa.int64()),
@@ -140,10 +143,16 @@ def _encode_words(blocks: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     )
 
 
-def _reassemble(answered: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+def _reassemble(
+    answered: DataFrame, tokenizer: Tokenizer, derived: Mapping[str, Derivation]
+) -> DataFrame:
     """The documents of blocks that have the ``answers`` of their shards, in order of shard."""
     id_type, end = _id_format(tokenizer)
 
+    def rows(doc_ids: pa.Array, ids: pa.Array) -> pa.RecordBatch:
+        further = {name: derive(ids) for name, derive in derived.items()}
+        return pa.record_batch({"doc_id": doc_ids, "ids": ids, **further})
+
     def documents_of(block: pa.StructScalar) -> pa.RecordBatch:
         marked = np.frombuffer(b"".join(block["answers"].as_py() or []), id_type)
         ends = np.flatnonzero(marked == end)
@@ -154,22 +163,29 @@ def _reassemble(answered: DataFrame, tokenizer: Tokenizer) -> DataFrame:
         in_order = word_ids.take(places[_from_planes(block["layout"])])
         doc_offsets = in_order.offsets.take(np.append(0, block["doc_ends"].values))
         ids = pa.ListArray.from_arrays(doc_offsets, in_order.values)
-        return pa.record_batch({"doc_id": block["doc_ids"].values, "ids": ids})
+        return rows(block["doc_ids"].values, ids)
 
     def reassemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from map(documents_of, batch.to_struct_array())
 
-    return answered.mapInArrow(reassemble, "doc_id bigint, ids array<int>")
+    no_rows = rows(pa.array([], pa.int64()), pa.array([], pa.list_(pa.int32())))
+    return answered.mapInArrow(reassemble, from_arrow_schema(no_rows.schema))
 
 
-def encode(docs: DataFrame, tokenizer: Tokenizer, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def encode(
+    docs: DataFrame, tokenizer: Tokenizer, block_bytes: int = BLOCK_BYTES, **derived: Derivation
+) -> DataFrame:
     """The ``doc_id`` and the token ``ids`` of every row, without special tokens.
 
     A null or empty text has no ids, and a text longer than a block makes its block longer.
     Null ids and repeated rows are encoded like any others, further columns are ignored,
     and no rows give no rows. A task holds one block, or the distinct words of one shard;
     the shards grow in number with the session's shuffle partitions.
+
+    Args:
+        derived: Further columns, such as a ``decoder``. They are made where the ids are, while
+            a UDF over the result would double the Python processes of every executor.
     """
     tasks = shuffle_width(docs.sparkSession)
     blocks = _split(docs, tokenizer, GROUPS_PER_TASK * tasks, block_bytes)
@@ -181,17 +197,16 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, block_bytes: int = BLOCK_BYTES
         .agg(*named(answers="sort_array(collect_list(struct(shard, ids))).ids"))
     )
     answered = blocks.drop("requests").join(answers.hint("merge"), "block", "left")
-    return _reassemble(answered, tokenizer)
+    return _reassemble(answered, tokenizer, derived)
 
 
-def decoded(ids: Column, tokenizer: Tokenizer) -> Column:
-    """The bytes that each array of token ids stands for; null if it or an id is null or unknown.
+def decoder(tokenizer: Tokenizer) -> Derivation:
+    """Gives the bytes that each array of ids stands for; null if it or an id is null or unknown.
 
     The table of each token's bytes has a fixed size, so every task joins its ids to a copy
     of it. That keeps their order, which a shuffled join would have to restore.
     """
 
-    @F.arrow_udf("binary")
     def decode(documents: pa.Array) -> pa.Array:
         token_ids = pa.array(tokenizer.ranks.values(), pa.int32())
         token_bytes = pa.array(tokenizer.ranks.keys(), pa.binary())
@@ -203,4 +218,9 @@ def decoded(ids: Column, tokenizer: Tokenizer) -> Column:
             texts.append(pc.binary_join(by_document, b""))
         return pa.concat_arrays(texts)
 
-    return decode(ids.cast("array<int>"))
+    return decode
+
+
+def decoded(ids: Column, tokenizer: Tokenizer) -> Column:
+    """The ``decoder`` applied to a column of ids."""
+    return F.arrow_udf(decoder(tokenizer), "binary")(ids.cast("array<int>"))

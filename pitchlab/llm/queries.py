@@ -10,7 +10,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlab.functions import named
@@ -50,13 +50,9 @@ def _predictions(scores: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _ids_sha256(ids: Column) -> Column:
-    @F.arrow_udf("string")
-    def digest(documents: pa.Array) -> pa.Array:
-        packed = (np.asarray(document.values).astype("<u4") for document in documents)
-        return pa.array((hashlib.sha256(numbers).hexdigest() for numbers in packed), pa.string())
-
-    return digest(ids)
+def _ids_sha256(documents: pa.Array) -> pa.Array:
+    packed = (np.asarray(document.values).astype("<u4") for document in documents)
+    return pa.array((hashlib.sha256(numbers).hexdigest() for numbers in packed), pa.string())
 
 
 def token_length_histogram(spark: SparkSession, data: str) -> DataFrame:
@@ -94,14 +90,13 @@ def exact_duplicate_groups(spark: SparkSession, data: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data: str) -> DataFrame:
     """Each document's token count, and digests of its ids and of what they decode to."""
-    tokenizer, ids = corpus_tokenizer(), F.col("ids")
-    return bpe.encode(read_table(spark, data, "documents"), tokenizer).select(
+    docs, tokenizer = read_table(spark, data, "documents"), corpus_tokenizer()
+    encoded = bpe.encode(docs, tokenizer, ids_sha256=_ids_sha256, decoded=bpe.decoder(tokenizer))
+    return encoded.selectExpr(
         "doc_id",
-        *named(
-            n_tokens="bigint(size(ids))",
-            ids_sha256=_ids_sha256(ids),
-            decoded_sha256=F.sha2(bpe.decoded(ids, tokenizer), 256),
-        ),
+        "bigint(size(ids)) AS n_tokens",
+        "ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
     )
 
 
