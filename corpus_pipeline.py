@@ -58,8 +58,8 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row's ``doc_id``, its token ``ids``, ``n_tokens`` and their decoded ``text``."""
     tokenizer = corpus_tokenizer()
-    encoded = bpe.encode(docs, tokenizer).selectExpr("*", "bigint(size(ids)) AS n_tokens")
-    return encoded.withColumn("text", bpe.decoded(encoded["ids"], tokenizer).cast("string"))
+    encoded = bpe.encode(docs, tokenizer, text=bpe.decoder(tokenizer))
+    return encoded.selectExpr("doc_id", "ids", "bigint(size(ids)) n_tokens", "string(text) text")
 
 
 STAGES = [
