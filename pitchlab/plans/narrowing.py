@@ -7,6 +7,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 
 from pitchlab.plans.scratch import materialize
+from pitchlab.plans.sizes import fits_one_task
 from pitchlab.plans.skew import lookup
 
 # So many ids are fetched to guide a scan, and so many are spelt out in its filter.
@@ -48,9 +49,10 @@ class Matching:
         by = by or self._key
         if self.listed == []:
             return rows.limit(0)
-        if self.listed:
+        # Ranges take longer to plan and compile than a tiny input takes to read.
+        if self.listed and not fits_one_task(rows):
             ranges = covering_ranges(self.listed, MAX_RANGES)
             rows = rows.where(" OR ".join(f"{by} >= {a}L AND {by} <= {b}L" for a, b in ranges))
-            if len(self.listed) <= MAX_FILTER_IDS:
-                return rows.where(f"{by} IN ({', '.join(map(str, self.listed))})")
+        if self.listed and len(self.listed) <= MAX_FILTER_IDS:
+            return rows.where(f"{by} IN ({', '.join(map(str, self.listed))})")
         return lookup(rows, self._table.toDF(by), [by], "left_semi").select(rows.columns)

@@ -129,7 +129,8 @@ def test_only_a_table_within_the_threshold_is_broadcast(spark):
 
 
 @pytest.mark.parametrize("ids", [0, 3, MAX_FILTER_IDS + 1, MAX_LISTED_IDS + 1])
-def test_matching_keeps_the_wanted_keys_however_many(session, ids):
+def test_matching_keeps_the_wanted_keys_however_many(session, ids, monkeypatch):
+    monkeypatch.setattr("pitchlab.plans.narrowing.fits_one_task", lambda rows: False)
     stored = materialize(session.range(-5, 2 * ids + 50).toDF("other"))
     kept = Matching(session.range(2 * ids).selectExpr("id div 2 * 2 - 1 AS id"), "id")(
         stored, "other"

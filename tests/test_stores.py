@@ -131,7 +131,9 @@ def test_a_retraction_outlasts_folding_until_the_key_is_written_again(store, mon
 
 def test_seeking_ids_reads_no_more_from_a_store_ten_times_as_large(spark, tmp_path):
     session = spark.newSession()
+    # These small partitions stand for large ones.
     session.conf.set(BUCKET_BYTES_SETTING, "200000")
+    session.conf.set("spark.sql.files.openCostInBytes", "100000")
     table = Table("large", SCHEMA, key=("id",), sought_by="id")
     for size in 100_000, 1_000_000:
         store = Store(session, f"{tmp_path}/{size}")
