@@ -82,13 +82,13 @@ def test_one_slip_is_forgiven_anywhere_in_a_name_of_any_length(spark):
 
 def test_a_goal_counts_for_those_on_the_pitch_in_its_minute(spark):
     sheets = team(1, [1], [2, 3], [(2, 1, 45)]), team(2, [4], side="away")
-    appearances = time_on_pitch(match_store(frame(spark, "match_records", [record(1, *sheets)])))
+    records = match_store(frame(spark, "match_records", [record(1, *sheets)]))
     goals = [
         event(1, 1, SHOT, [101], team_id=1, match_period="1H", event_sec=47 * 60),
         event(1, 2, PASS, [102], team_id=1, match_period="2H", event_sec=0),
         event(1, 4, SHOT, [101], team_id=2, match_period="2H", event_sec=None),
     ]
-    found = play.goals_on_pitch(appearances, with_tag_ids(frame(spark, "match_events", goals)))
+    found = play.goals_on_pitch(records, with_tag_ids(frame(spark, "match_events", goals)))
     balances = found.orderBy("player_id").select("player_id", "goals_for", "goals_against")
     assert balances.collect() == [(1, 1, 0), (2, 0, 1), (4, 1, 1)]
 
