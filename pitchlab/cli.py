@@ -8,12 +8,13 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitchlab.jobs import answers, feeds, league, monthly, registers
+from pitchlab.jobs import answers, feeds, league, monthly, outcomes, registers, restatement
 from pitchlab.operators.matches import match_store
 from pitchlab.queries.catalog import QUERIES, summary
 from pitchlab.rules import PRESETS, Rules
 from pitchlab.session import get_session
 from pitchlab.sources.files import read_players_csv, read_request_files, read_teams_csv
+from pitchlab.sources.folders import Folder
 from pitchlab.sources.store import Store
 from pitchlab.sources.tables import Tables
 from pitchlab.streaming import events, monitors, reports
@@ -60,6 +61,11 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     league.merge_feed(Tables(spark, args.data).feed_lines, args.store)
 
 
+def _restate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Correct the league store for amended records, repeated events and duplicate matches."""
+    restatement.restate(spark, args.data, args.store)
+
+
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep the league store up to date from the live feed."""
     query = ingest_feed(
@@ -114,6 +120,9 @@ def _registers(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame
 def _answer(spark: SparkSession, args: argparse.Namespace) -> None:
     """Answer requests from the league store."""
     registers, files = _registers(spark, args), args.request_files
+    if files and Folder(spark, files).exists():
+        answers.answer_request_files(files, *registers, args.store, args.output)
+        return
     requests = read_request_files(spark, files) if files else Tables(spark, args.data).requests
     answers.answer_requests(requests, *registers, args.store, args.output)
 
@@ -132,10 +141,15 @@ def _respond(spark: SparkSession, args: argparse.Namespace) -> None:
 def _update_registers(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the delivered CSV lines into both registers."""
     tables = Tables(spark, args.data)
-    registers.update_players(tables.players, tables.register_lines, args.output)
+    registers.update_players(tables.players_in_full, tables.register_lines, args.output)
     registers.update_teams(tables.teams, tables.register_lines, args.output)
 
 
+def _learn_outcomes(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Train and save the outcome model, with its predictions and its scores per split."""
+    outcomes.learn_outcomes(spark, args.data, args.output)
+
+
 def _split_feed(spark: SparkSession, args: argparse.Namespace) -> None:
     """Split the table of feed lines into matches, events and rejects."""
     feeds.split_feed(Tables(spark, args.data).feed_lines, args.output)
@@ -170,6 +184,7 @@ def _parser() -> argparse.ArgumentParser:
     backfill = command("backfill", _backfill, "data", "store")
     backfill.add_argument("--rules", type=_rules, default="classic", help=_RULES)
     command("merge", _merge, "data", "store")
+    command("restate", _restate, "data", "store")
 
     ingest = command("ingest", _ingest, "feed", "store", "checkpoint")
     ingest.add_argument("--format", choices=FEED_FORMATS, default="parquet")
@@ -194,6 +209,7 @@ def _parser() -> argparse.ArgumentParser:
         asking.add_argument("--teams-csv", help="a CSV file, in place of the teams table")
 
     command("update-registers", _update_registers, "data", "output")
+    command("learn-outcomes", _learn_outcomes, "data", "output")
     command("split-feed", _split_feed, "data", "output")
     command("export-feeds", _export_feeds, "data", "output")
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitchlab.operators.age_model import rating_by_age
 from pitchlab.operators.chemistry import LISTING
+from pitchlab.operators.lineups import lineup_strength_before_match
 from pitchlab.operators.matches import listed_players, match_store, time_on_pitch
 from pitchlab.operators.metrics import player_match_counters, player_match_metrics
 from pitchlab.operators.ratings import match_performance, metrics_with_minutes, rating_history
@@ -79,6 +80,12 @@ class History:
         """The profiles whose player's age on match day is known."""
         return rating_by_age(self.profiles, self.tables.players, self.census)
 
+    @cached_property
+    def lineup_strengths(self) -> DataFrame:
+        """One row per match and starting line-up, as it stood before the match."""
+        profiles = self.saved_profiles("seq", "starter", "played", "previous_rating")
+        return lineup_strength_before_match(self.appearances, profiles, self.rules)
+
     def saved_profiles(self, *columns: str) -> DataFrame:
         """The profiles as a table to read several times: these columns and those for pairing."""
         return materialize(self.profiles.select(*dict.fromkeys([*LISTING, "change", *columns])))

@@ -30,6 +30,7 @@ from pitchlab.operators.requests import (
 from pitchlab.plans.actions import side_by_side
 from pitchlab.plans.narrowing import Matching
 from pitchlab.plans.scratch import materialize
+from pitchlab.sources.files import read_request_folder
 from pitchlab.sources.store import Version
 
 ANSWERED_KINDS = ("win", "profile", "match")
@@ -143,7 +144,31 @@ def answer_requests(
         rows.write.options(**KEEP_NULLS).json(f"{output}/{name}")
 
 
-def read_answers(spark: SparkSession, output: str) -> DataFrame:
+def answer_request_files(
+    folder: str, players: DataFrame, teams: DataFrame, location: str, output: str
+) -> None:
+    """``answer_requests`` for every file in a folder; each outcome has the path of its ``file``."""
+    requests = read_request_folder(players.sparkSession, folder)
+    answer_requests(requests, players, teams, location, output)
+
+
+def answer_profiles(
+    requests: DataFrame, players: DataFrame, profiles: DataFrame, output: str
+) -> DataFrame:
+    """Write the profile requests' answers as JSON with every register column, and read them back.
+
+    Args:
+        profiles: A ``rating_history`` under the classic rules; no store is needed.
+    """
+    answers = player_profile(read_requests(requests), players, profiles).select(
+        "request_id", "status", *(f"`{name}`" for name in players.columns), *PROFILE_FIGURES
+    )
+    answers.write.options(**KEEP_NULLS).json(output)
+    return requests.sparkSession.read.json(output, answers.schema)
+
+
+def read_answers(spark: SparkSession, output: str, with_file: bool = False) -> DataFrame:
     """Everything that ``answer_requests`` wrote, with each ``answer`` as JSON text."""
     folders = [f"{output}/{name}" for name in (*ANSWERED_KINDS, UNANSWERED)]
-    return spark.read.json(folders, "request_id bigint, kind string, status string, answer string")
+    asker = "file string" if with_file else "request_id bigint"
+    return spark.read.json(folders, f"{asker}, kind string, status string, answer string")

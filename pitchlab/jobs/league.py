@@ -171,8 +171,10 @@ def _revised_chemistry(before: Version, revised: DataFrame, rules: Rules) -> Dat
     return pairs.withColumn(RETRACTED, F.expr("matches_together + matches_against = 0"))
 
 
-def _add(draft: Draft, matches: DataFrame, events: DataFrame, rules: Rules, late: bool) -> None:
-    """Add matches and events, and revise the ratings and chemistry that they affect.
+def apply_changes(
+    draft: Draft, matches: DataFrame, counters: DataFrame, rules: Rules, late: bool
+) -> None:
+    """Upsert or retract matches, add to the counters, and revise the ratings and chemistry.
 
     Args:
         late: Whether some of the matches may replace a stored record.
@@ -198,9 +200,7 @@ def _add(draft: Draft, matches: DataFrame, events: DataFrame, rules: Rules, late
         draft.write(CHEMISTRY, _revised_chemistry(before, revised, rules))
 
     (records, listed), counted = side_by_side(
-        draft.spark,
-        list_players,
-        lambda: draft.write(COUNTERS, player_match_counters(events, rules)),
+        draft.spark, list_players, lambda: draft.write(COUNTERS, counters)
     )
     side_by_side(
         draft.spark,
@@ -241,7 +241,8 @@ def merge_lines(draft: Draft, lines: DataFrame, rules: Rules | None = None) -> N
     prevails = F.expr("match_id = known_id AND (known_line IS NULL OR known_line < record_no)")
     matches = parse_matches(routed).join(known, prevails, "left_anti")
     matches = matches.withColumn("from_feed", F.lit(True))
-    _add(draft, matches, parse_events(routed), rules, late=merged is not None)
+    counters = player_match_counters(parse_events(routed), rules)
+    apply_changes(draft, matches, counters, rules, late=merged is not None)
 
 
 def backfill(spark: SparkSession, data: str, location: str, rules: Rules = CLASSIC) -> Store:
@@ -250,7 +251,7 @@ def backfill(spark: SparkSession, data: str, location: str, rules: Rules = CLASS
     store = Store(spark, location)
     with store.update(replace=True) as draft:
         matches = history.matches.withColumn("from_feed", F.lit(False))
-        _add(draft, matches, history.tables.events, rules, late=False)
+        apply_changes(draft, matches, history.counters, rules, late=False)
     return store
 
 

@@ -126,8 +126,11 @@ def audit_team_sheets(records: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_matches(matches: DataFrame, events: DataFrame) -> DataFrame:
-    """Matches that share their day and both teams with another, and so are probably one match."""
+def repeated_fixtures(matches: DataFrame) -> DataFrame:
+    """Matches that share their day and both teams with another, and so are probably one match.
+
+    Their ``original_id`` is the one delivered first, and each of the others ``is_duplicate``.
+    """
     fixtures = materialize(
         matches.select(
             "match_id",
@@ -139,15 +142,16 @@ def duplicate_matches(matches: DataFrame, events: DataFrame) -> DataFrame:
     repeated = with_group_totals(
         fixtures,
         ["match_date", "team_ids"],
-        first_match_id="min_by(match_id, record_no)",
+        original_id="min_by(match_id, record_no)",
         copies="count(*)",
     ).where("copies > 1")
+    return repeated.drop("record_no").selectExpr("*", "match_id <> original_id AS is_duplicate")
+
+
+def duplicate_matches(matches: DataFrame, events: DataFrame) -> DataFrame:
+    """The ``repeated_fixtures``, with the number of events that each id has."""
     activity = events.groupBy("match_id").agg(*named(event_count="count(*)"))
-    return (
-        repeated.join(activity, "match_id", "left")
-        .fillna({"event_count": 0})
-        .select("match_id", "match_date", "team_ids", "first_match_id", "copies", "event_count")
-    )
+    return repeated_fixtures(matches).join(activity, "match_id", "left").fillna({"event_count": 0})
 
 
 def audit_feed_matches(routed: DataFrame, records: DataFrame) -> DataFrame:

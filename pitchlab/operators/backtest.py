@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchlab.functions import named
-from pitchlab.operators.matches import decided_matches
+from pitchlab.operators.matches import decided_matches, home_and_away
 from pitchlab.operators.prediction import predict_win
 from pitchlab.operators.ratings import rating_history
 from pitchlab.operators.requests import SIDE, squad_facts, validate_squads
@@ -16,28 +16,28 @@ from pitchlab.plans.skew import lookup, take_census
 from pitchlab.rules import CORRECTED, Rules
 
 
-def _fixtures(matches: DataFrame) -> DataFrame:
-    """Decided home-and-away matches, with their outcome and their starters as two sides."""
+def as_requests(fixtures: DataFrame, *more: str) -> DataFrame:
+    """Matches of ``home_and_away`` as win requests for their starters, with home as side 1.
 
-    def team(side: str) -> str:
-        return f"get(filter(teams_data, team -> team.side = '{side}'), 0)"
+    Args:
+        more: SQL for further columns.
+    """
 
     def side(number: int, team: str) -> str:
         starters = f"array_compact({team}.formation.lineup.player_id)"
         return f"struct({number} AS side, string({team}.team_id) AS team, {starters} AS starters)"
 
-    return (
-        decided_matches(matches)
-        .select("*", *named(home=team("home"), away=team("away")))
-        .where("home IS NOT NULL AND away IS NOT NULL")
-        .selectExpr(
-            "match_id AS request_id",
-            "season",
-            "match_date AS day",
-            "(signum(bigint(home.score) - away.score) + 1) / 2 AS outcome",
-            f"array({side(1, 'home')}, {side(2, 'away')}) AS sides",
-        )
+    sides = f"array({side(1, 'home')}, {side(2, 'away')}) AS sides"
+    return fixtures.selectExpr("match_id AS request_id", "match_date AS day", sides, *more)
+
+
+def fielded_sides(fixtures: DataFrame, players: DataFrame) -> DataFrame:
+    """``validate_squads`` for the line-ups in ``as_requests``."""
+    slots = fixtures.selectExpr("request_id", "day", "inline(sides)").selectExpr(
+        *SIDE, "day", "team", "posexplode_outer(starters) AS (slot, listed_id)"
     )
+    register = squad_facts(players).selectExpr("*", "player_id AS listed_id")
+    return validate_squads(lookup(slots, register, ["listed_id"]))
 
 
 def backtest_win_chances(
@@ -50,20 +50,15 @@ def backtest_win_chances(
     Args:
         scored: The result of ``metrics_with_minutes``.
     """
-    fixtures = materialize(_fixtures(matches))
+    outcome = "(signum(bigint(home.score) - away.score) + 1) / 2 AS outcome"
+    fixtures = materialize(as_requests(home_and_away(decided_matches(matches)), "season", outcome))
     # One value per calendar year. Without fixtures, any season gives the empty result.
     seasons = fixtures.agg(F.collect_set("season")).first()[0] or [0]
     scored = materialize(scored.where(f"season < {max(seasons)}"))
     census = take_census(scored, ["player_id"])
-    register = squad_facts(players).selectExpr("*", "player_id AS listed_id")
 
     def predict_season(season: int) -> DataFrame:
-        slots = (
-            fixtures.where(f"season = {season}")
-            .selectExpr("request_id", "day", "inline(sides)")
-            .selectExpr(*SIDE, "day", "team", "posexplode_outer(starters) AS (slot, listed_id)")
-        )
-        sides = validate_squads(lookup(slots, register, ["listed_id"]))
+        sides = fielded_sides(fixtures.where(f"season = {season}"), players)
         profiles = materialize(rating_history(scored.where(f"season < {season}"), census, rules))
         return predict_win(sides, players, profiles, rules)
 

@@ -160,3 +160,24 @@ def decided_matches(matches: DataFrame) -> DataFrame:
         AND get(teams_data, 0).team_id <> get(teams_data, 1).team_id
         AND get(teams_data, 0).score IS NOT NULL AND get(teams_data, 1).score IS NOT NULL"""
     )
+
+
+def home_and_away(matches: DataFrame) -> DataFrame:
+    """The matches of exactly two different teams, with those as structs ``home`` and ``away``."""
+
+    def team(side: str) -> str:
+        return f"get(filter(teams_data, team -> team.side = '{side}'), 0)"
+
+    sided = matches.select("*", *named(home=team("home"), away=team("away")))
+    return sided.where("size(teams_data) = 2 AND home.team_id <> away.team_id")
+
+
+def goal_margins(matches: DataFrame) -> DataFrame:
+    """By how many goals the home side won each decided match; negative if it lost."""
+    return home_and_away(decided_matches(matches)).selectExpr(
+        "match_id",
+        "season",
+        "home.team_id AS home_id",
+        "away.team_id AS away_id",
+        "bigint(home.score) - away.score AS margin",
+    )

@@ -1,6 +1,7 @@
 """What the order and timing of events show, as evidence beside ratings and chemistry."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pitchlab.functions import named
 from pitchlab.functions.events import goal_flags, pass_flags
@@ -8,10 +9,11 @@ from pitchlab.operators.matches import sendings_off, substitution_minutes
 from pitchlab.operators.standings import SEASON
 from pitchlab.plans.scratch import materialize
 from pitchlab.plans.skew import take_census
-from pitchlab.plans.timelines import along_timelines, latest
+from pitchlab.plans.timelines import Timeline, along_timelines, latest, total
 from pitchlab.rules import CLASSIC, FULL_TIME, UNIDENTIFIED_PLAYER, Rules
 
 HALF_TIME = FULL_TIME // 2
+PERIOD = ["match_id", "match_period"]
 
 
 def passing_links(events: DataFrame, rules: Rules = CLASSIC) -> DataFrame:
@@ -46,6 +48,67 @@ def passing_links(events: DataFrame, rules: Rules = CLASSIC) -> DataFrame:
     )
 
 
+def _possessions(actions: DataFrame, timeline: Timeline) -> DataFrame:
+    order = ["event_sec", "event_no"]
+    opens = "before IS NULL OR before.team_id <> team_id OR before.ending IS NOT NULL"
+    marked = (
+        timeline.earlier(actions, order, before=latest("struct(event_no, team_id, ending)"))
+        .where("before.event_no IS DISTINCT FROM event_no")
+        .withColumn("opens", F.expr(f"int({opens})"))
+        .drop("before")
+    )
+    spells = (
+        timeline.earlier(marked, order, opened=total("opens"))
+        .groupBy(*PERIOD, *named(possession="coalesce(opened, 0) + opens"), "team_id")
+        .agg(
+            *named(
+                start_sec="min(event_sec)",
+                end_sec="max(event_sec)",
+                event_count="count(*)",
+                passes="count_if(is_pass)",
+                player_count="count(DISTINCT player_id)",
+                ending="max_by(ending, struct(event_sec, event_no))",
+            )
+        )
+        .withColumn("backwards", -F.col("possession"))
+    )
+    return (
+        timeline.earlier(spells, ["backwards"], later=total("1"))
+        .withColumn("ending", F.expr("coalesce(ending, if(later IS NULL, 'period_end', 'lost'))"))
+        .drop("backwards", "later")
+    )
+
+
+def possession_chains(events: DataFrame, rules: Rules = CLASSIC) -> DataFrame:
+    """Cut each period's free kicks, touches, passes and shots into spells of possession.
+
+    A spell's ``ending`` is an ``own_goal``, a ``goal``, a ``shot``, the ``period_end``, or the
+    ball being ``lost`` to another team. Events without a match, team, period or finite time are
+    left out. A repeated event follows its own copy, so it is dropped without a further shuffle.
+    """
+    codes = rules.codes
+    on_the_ball = codes.free_kick_type, codes.touch_type, codes.pass_type, codes.shot_type
+    actions = (
+        events.where(f"event_type IN {on_the_ball} AND abs(event_sec) < double('Infinity')")
+        .where("match_id IS NOT NULL AND match_period IS NOT NULL AND team_id IS NOT NULL")
+        .select(
+            *PERIOD,
+            "event_sec",
+            "event_no",
+            "team_id",
+            *named(
+                player_id=f"nullif(player_id, {UNIDENTIFIED_PLAYER})",
+                is_pass=f"event_type = {codes.pass_type}",
+                ending=f"""CASE
+                    WHEN array_contains(tags, {codes.own_goal_tag}) THEN 'own_goal'
+                    WHEN array_contains(tags, {codes.goal_tag}) THEN 'goal'
+                    WHEN event_type = {codes.shot_type} THEN 'shot' END""",
+            ),
+        )
+    )
+    return along_timelines(actions, take_census(events, PERIOD), _possessions)
+
+
 def _goals_by_minute(events: DataFrame, rules: Rules) -> DataFrame:
     """Each team's goals and own goals per minute, with a repeated event counted once.
 

@@ -8,12 +8,13 @@ from pitchlab.functions.scores import performance
 from pitchlab.operators.matches import MATCH_ORDER
 from pitchlab.operators.metrics import METRICS, PLAYER_MATCH, SCORES, TALLIES
 from pitchlab.plans.scratch import materialize
-from pitchlab.plans.skew import Census, lookup, take_census
-from pitchlab.plans.timelines import Timeline, along_timelines, highest, latest, total
+from pitchlab.plans.skew import Census, lookup, salted_join, take_census
+from pitchlab.plans.timelines import Running, Timeline, along_timelines, highest, latest, total
 from pitchlab.rules import CLASSIC, START_RATING, Rules
 
 # Relative size below which a floating-point result is taken as zero.
 NOISE = 1e-12
+BEFORE_ANY_DAY = -(2**31)
 
 # The profile columns that a player's state is made of, and the state of a newcomer.
 STATE_INPUTS = ("player_id", "match_id", "seq", "team_id", "played", "rating", *METRICS)
@@ -128,28 +129,79 @@ def player_state(players: DataFrame, profiles: DataFrame) -> DataFrame:
     return players.join(latest_state(profiles), "player_id", "left").fillna(NO_HISTORY | careers)
 
 
-def ratings_as_of(probes: DataFrame, profiles: DataFrame) -> DataFrame:
-    """As-of join: each probe's ``player_id`` as they stood before the start of its ``day``.
+def _before_day(
+    probes: DataFrame, dated: DataFrame, keys: list[str], **running: Running
+) -> DataFrame:
+    """As-of join: aggregate, in order of ``seq``, the rows dated before each probe's ``day``.
 
-    Probes and matches are merged into one timeline per player, so the work is the sum
-    of their numbers, not the product. Matches without a kickoff always count as before.
+    Probes and rows are merged into one timeline per key, so the work is the sum of their
+    numbers, not the product.
     """
-    asked = probes.selectExpr(
-        "player_id", "cast(day AS timestamp_ntz) AS kickoff", "0L AS seq", "struct(*) AS probe"
-    )
-    rated = profiles.selectExpr(
-        "player_id", "kickoff", "seq", "int(played) AS played", "struct(match_id, rating) AS rated"
-    )
-    merged = materialize(asked.unionByName(rated, allowMissingColumns=True))
+    asked = probes.selectExpr(*keys, "day AS match_date", "0L AS seq", "struct(*) AS probe")
+    merged = materialize(asked.unionByName(dated, allowMissingColumns=True))
     answered = along_timelines(
         merged,
-        take_census(merged, ["player_id"]),
-        lambda rows, timeline: timeline.earlier(
-            rows, ["kickoff", "seq"], known=latest("rated"), matches_played=total("played")
-        ),
+        take_census(merged, keys),
+        lambda rows, timeline: timeline.earlier(rows, ["match_date", "seq"], **running),
     )
-    return (
-        answered.where("probe IS NOT NULL")
-        .select("probe.*", "known.*", "matches_played")
-        .fillna({"rating": START_RATING, "matches_played": 0})
+    return answered.where("probe IS NOT NULL").select("probe.*", *running)
+
+
+def _with_opening(probes: DataFrame, untimed: DataFrame) -> DataFrame:
+    """Add the state after the earlier matches without a kickoff; null if none of them is rated.
+
+    These go by id and not by date, so they are rated once for each of their dates that is
+    the last before some probe.
+    """
+    version = ["player_id", "last_day"]
+    days = untimed.selectExpr("player_id", "match_date", "1L AS seq").dropna().distinct()
+    placed = _before_day(probes, days, ["player_id"], last_day=highest("unix_date(match_date)"))
+    placed = materialize(placed.fillna({"last_day": BEFORE_ANY_DAY}))
+    known = materialize(
+        salted_join(
+            untimed, placed.select(version).distinct(), take_census(untimed, ["player_id"]), "inner"
+        ).where("match_date IS NULL OR unix_date(match_date) <= last_day")
+    )
+    state = F.struct(*named(**_last("match_id", "rating"), played="count_if(played)"))
+    rated = rating_history(known, take_census(known, version))
+    return lookup(placed, materialize(rated.groupBy(version).agg(*named(opening=state))), version)
+
+
+def ratings_as_of(probes: DataFrame, scored: DataFrame) -> DataFrame:
+    """Each probe's ``player_id`` as the classic rules rate them without matches from ``day`` on.
+
+    A match goes by its date, and always counts if it has none. Matches without a kickoff open a
+    career, so which of them count moves all later ratings. The timed matches are therefore rated
+    twice: alone, and as ``resumed`` after an opening, whose effect each of them halves.
+
+    Args:
+        scored: The result of ``metrics_with_minutes``.
+    """
+    figures = "has_events", "played", "minutes", "contribution", *TALLIES
+    scored = materialize(scored.select("player_id", *MATCH_ORDER, "match_date", *figures))
+    career = ["player_id", "resumed"]
+    timed = (
+        scored.where("kickoff IS NOT NULL")
+        .withColumn("resumed", F.expr("explode(array(false, true))"))
+        .withColumn("has_events", F.expr("has_events OR resumed"))
+    )
+    rated = rating_history(timed, take_census(timed, career)).selectExpr(
+        *career, "match_date", "seq", "played", "struct(match_id, seq, rating) AS state"
+    )
+    opened = _with_opening(probes, scored.where("kickoff IS NULL"))
+    found = _before_day(
+        opened.withColumn("resumed", F.expr("opening IS NOT NULL")),
+        rated,
+        career,
+        timed=latest("state"),
+        timed_played=total("int(played)"),
+    )
+    carried = f"coalesce(opening.rating - {START_RATING}D, 0D) * pow(0.5D, timed.seq)"
+    return found.select(
+        *probes.columns,
+        *named(
+            match_id="coalesce(timed.match_id, opening.match_id)",
+            rating=f"coalesce(timed.rating + {carried}, opening.rating, {START_RATING}D)",
+            matches_played="coalesce(opening.played, 0) + coalesce(timed_played, 0)",
+        ),
     )

@@ -92,6 +92,19 @@ def _action(changed: str) -> Column:
     )
 
 
+def _merged_other_fields() -> str:
+    """SQL for the delivered fields in header order, then the stored ones that the header lacks.
+
+    Where a header repeats a title, the fields of that title correspond in order.
+    """
+    given, stored = "coalesce(other_fields, array())", "coalesce(stored.other_fields, array())"
+    repeats = f"size(filter(slice({given}, 1, i), earlier -> earlier.name = new.name))"
+    old = f"get(filter({stored}, old -> old.name = new.name), {repeats})"
+    field = f"named_struct('name', new.name, 'value', coalesce(new.value, {old}.value))"
+    kept = f"filter({stored}, old -> NOT array_contains({given}.name, old.name))"
+    return f"transform({given}, (new, i) -> {field}) || {kept}"
+
+
 def merge_players(players: DataFrame, delivered: DataFrame) -> DataFrame:
     """Upsert the valid rows of ``read_players`` into the register.
 
@@ -106,11 +119,8 @@ def merge_players(players: DataFrame, delivered: DataFrame) -> DataFrame:
     stored = players.select("player_id", *named(stored=F.struct(*_PLAYER_DETAILS, "other_fields")))
     merged = {name: f"coalesce({name}, stored.{name})" for name in _PLAYER_DETAILS}
     changed = " OR ".join(f"{new} IS DISTINCT FROM stored.{name}" for name, new in merged.items())
-    given = "filter(coalesce(other_fields, array()), new -> new.value IS NOT NULL)"
-    stays = f"old -> NOT array_contains({given}.name, old.name)"
-    kept = f"filter(coalesce(stored.other_fields, array()), {stays})"
     return stored.join(winners, "player_id", "full").select(
-        "player_id", *named(**merged, other_fields=f"{given} || {kept}", action=_action(changed))
+        "player_id", *named(**merged, other_fields=_merged_other_fields(), action=_action(changed))
     )
 
 

@@ -20,14 +20,14 @@ POINTS_FOR_WIN = 3
 POINTS_FOR_DRAW = 1
 
 
-def league_table(matches: DataFrame, teams: DataFrame) -> DataFrame:
-    """Rank teams by points, goal difference and goals scored. Scores decide, not ``winner``."""
+def team_totals(matches: DataFrame) -> DataFrame:
+    """Each team's results, goals and points per season. Scores decide, not ``winner``."""
     results = decided_matches(matches).selectExpr(
         *SEASON,
         """inline(transform(teams_data, (team, index) -> struct(
             team.team_id, team.score AS scored, teams_data[1 - index].score AS conceded)))""",
     )
-    totals = materialize(
+    return (
         results.groupBy(*SEASON, "team_id")
         .agg(
             *named(
@@ -41,6 +41,11 @@ def league_table(matches: DataFrame, teams: DataFrame) -> DataFrame:
         )
         .withColumn("points", F.expr(f"{POINTS_FOR_WIN} * won + {POINTS_FOR_DRAW} * drawn"))
     )
+
+
+def league_table(matches: DataFrame, teams: DataFrame) -> DataFrame:
+    """Rank the ``team_totals`` by points, goal difference and goals scored."""
+    totals = materialize(team_totals(matches))
     standing = F.expr("array(-points, goals_against - goals_for, -goals_for, team_id)")
     placed = along_timelines(
         with_team_name(totals, teams).withColumn("standing", standing),

@@ -60,7 +60,7 @@ def duplicate_matches(spark: SparkSession, data: str) -> DataFrame:
     """Matches that were recorded under more than one id.
 
     Each id is rated as a match of its own, so a copy without events halves the rating of
-    everyone on its sheet. ``first_match_id`` was delivered first.
+    everyone on its sheet. ``original_id`` was delivered first; any other ``is_duplicate``.
     """
     history = History(spark, data)
     return audits.duplicate_matches(history.scores, history.tables.events)

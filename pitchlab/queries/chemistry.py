@@ -89,9 +89,7 @@ def lineup_strength_before_match(spark: SparkSession, data: str) -> DataFrame:
 
     Nothing from the match itself or later leaks in, so the rows can train or test a predictor.
     """
-    history = History(spark, data)
-    profiles = history.saved_profiles("seq", "starter", "played", "previous_rating")
-    return lineups.lineup_strength_before_match(history.appearances, profiles)
+    return History(spark, data).lineup_strengths
 
 
 def best_lineup(spark: SparkSession, data: str) -> DataFrame:

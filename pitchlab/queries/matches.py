@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitchlab.functions.events import COUNTERS
 from pitchlab.history import History
-from pitchlab.operators import matches, metrics, registers, reports
+from pitchlab.operators import matches, metrics, play, registers, reports
 from pitchlab.rules import CORRECTED
 from pitchlab.sources.tables import Tables
 
@@ -125,3 +125,11 @@ def match_incidents(spark: SparkSession, data: str) -> DataFrame:
     """
     history = History(spark, data)
     return reports.match_incidents(history.matches, history.tables.players, history.tables.teams)
+
+
+def possession_chains(spark: SparkSession, data: str) -> DataFrame:
+    """Every match's spells of possession: who had the ball, for how long and how each ended.
+
+    Duels and fouls do not interrupt a spell. Spells are numbered from 1 in each period.
+    """
+    return play.possession_chains(Tables(spark, data).events)

@@ -1,12 +1,13 @@
-"""Queries on the two models that are fitted to all players: age and cold-start clusters."""
+"""Queries on the models of the whole history: age, cold-start clusters, outcomes and impact."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from pitchlab.functions import named
 from pitchlab.history import History
-from pitchlab.operators import age_model, backtest, clustering, estimates
+from pitchlab.jobs.outcomes import learn_outcomes
+from pitchlab.operators import age_model, backtest, clustering, estimates, impact
 from pitchlab.operators.ratings import player_state
-from pitchlab.plans.scratch import materialize
+from pitchlab.plans.scratch import materialize, scratch_path
 from pitchlab.rules import CORRECTED
 
 # What the six clustering features hold under the classic rules.
@@ -106,3 +107,21 @@ def win_chance_calibration(spark: SparkSession, data: str) -> DataFrame:
     without a ``band`` scores the predictor as a whole.
     """
     return backtest.calibration(backtest_win_chances(spark, data))
+
+
+def learn_match_outcomes(spark: SparkSession, data: str) -> DataFrame:
+    """Each match's learned probabilities of a home win, a draw and an away win.
+
+    A logistic regression on the gaps in rating, chemistry and cold starters before the match. It
+    is trained on all seasons but the latest, which is left to test it.
+    """
+    return learn_outcomes(spark, data, scratch_path(spark, "outcomes"))
+
+
+def player_impact(spark: SparkSession, data: str) -> DataFrame:
+    """What each player adds to the goal margin, allowing for team-mates, opponents and venue.
+
+    One ridge regression over all decided matches. It needs no events, so it is a second opinion
+    on the ratings; a player with few minutes stays near 0.
+    """
+    return impact.player_impact(History(spark, data).rosters)

@@ -71,9 +71,10 @@ def ratings_as_of_request(spark: SparkSession, data: str) -> DataFrame:
     """Each requested player's rating before the day of the request.
 
     Shows what was known at the time, whereas a prediction uses all history whatever its date.
+    A match without a kickoff time goes by its date, and one without a date always counts.
     """
     probes = _slots(spark, data).select(*SIDE, "slot", "player_id", "day").dropna()
-    return ratings.ratings_as_of(probes, History(spark, data).profiles).drop("day")
+    return ratings.ratings_as_of(probes, History(spark, data).scored).drop("day")
 
 
 def _member_features(spark: SparkSession, data: str) -> DataFrame:

@@ -5,7 +5,8 @@ WITH fixtures AS (
 )
 SELECT
     f.match_id, f.match_date, f.team_ids,
-    arg_min(other.match_id, other.record_no) AS first_match_id, count(*) AS copies,
+    arg_min(other.match_id, other.record_no) AS original_id, count(*) AS copies,
+    f.match_id <> original_id AS is_duplicate,
     (SELECT count(*) FROM match_events e WHERE e.match_id = f.match_id) AS event_count
 FROM fixtures f
 JOIN fixtures other USING (match_date, team_ids)

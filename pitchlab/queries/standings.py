@@ -3,9 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchlab.history import History
-from pitchlab.operators import estimates, play, standings
+from pitchlab.operators import estimates, feed, play, projection, standings
 from pitchlab.operators.matches import squad_rows
+from pitchlab.operators.ratings import STATE_INPUTS
 from pitchlab.operators.standings import SEASON
+from pitchlab.plans.actions import side_by_side
+from pitchlab.plans.scratch import materialize
+from pitchlab.rules import CORRECTED
 
 
 def league_table(spark: SparkSession, data: str) -> DataFrame:
@@ -29,6 +33,25 @@ def league_table(spark: SparkSession, data: str) -> DataFrame:
     )
 
 
+def project_season(spark: SparkSession, data: str) -> DataFrame:
+    """Each team's expected final points, and its chances of finishing first or last.
+
+    The open fixtures are the feed's matches that the history lacks. The corrected predictor gives
+    each a chance from its starters, and every table is played out 10,000 times.
+    """
+    history = History(spark, data, CORRECTED)
+    tables = history.tables
+    announced = feed.parse_matches(feed.route_feed(feed.possible_match_lines(tables.feed_lines)))
+    matches, table, profiles = side_by_side(
+        spark,
+        lambda: materialize(announced.join(tables.records, "match_id", "left_anti")),
+        lambda: materialize(standings.team_totals(history.scores)),
+        lambda: history.saved_profiles("match_date", *STATE_INPUTS),
+    )
+    fixtures = projection.predict_fixtures(matches, table, tables.players, profiles)
+    return projection.project_season(table, fixtures)
+
+
 def top_scorers(spark: SparkSession, data: str) -> DataFrame:
     """The ten best scorers per competition and season, ties included.
 

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pitchlab.functions import named
 from pitchlab.functions.scores import RATIOS
 from pitchlab.history import History
-from pitchlab.jobs import answers, league, monthly
+from pitchlab.jobs import answers, league, monthly, registers, restatement
 from pitchlab.jobs.league import CHEMISTRY, MATCHES, PROFILES
 from pitchlab.operators.chemistry import PAIR, partner_summary
 from pitchlab.operators.ratings import latest_state
@@ -61,6 +62,28 @@ def merge_feed_into_stores(spark: SparkSession, data: str) -> DataFrame:
     )
 
 
+def restate_stores(spark: SparkSession, data: str) -> DataFrame:
+    """Each rating before and after a backfilled store is corrected.
+
+    Amended records apply, repeated events count once, and matches recorded twice are withdrawn.
+    ``action`` says whether the rating was ``inserted``, ``deleted`` or ``kept``.
+    """
+    location, key = scratch_path(spark, "league"), ["player_id", "match_id"]
+    backfilled = league.backfill(spark, data, location).read(PROFILES)
+    store = restatement.restate(spark, data, location)
+    before = backfilled.selectExpr(*key, "minutes AS minutes_before", "rating AS rating_before")
+    after = store.read(PROFILES).select(*key, "minutes", "rating")
+    action = """CASE
+        WHEN rating_before IS NULL THEN 'inserted'
+        WHEN rating IS NULL THEN 'deleted'
+        ELSE 'kept' END"""
+    compared = before.join(after, key, "full").select(
+        *key, *named(action=action), "minutes_before", "rating_before", "minutes", "rating"
+    )
+    partners = partner_summary(store.read(CHEMISTRY))
+    return lookup(compared, partners, ["player_id"], count_on=before).fillna({"partners": 0})
+
+
 def answer_requests(spark: SparkSession, data: str) -> DataFrame:
     """The JSON answer, or the reason for none, of every request.
 
@@ -74,6 +97,19 @@ def answer_requests(spark: SparkSession, data: str) -> DataFrame:
     return answers.read_answers(spark, output)
 
 
+def profiles_from_merged_register(spark: SparkSession, data: str) -> DataFrame:
+    """Each requested player's profile from the updated register, with every CSV column.
+
+    New players are found, and renamed ones only by their new name. ``other_fields`` holds the
+    further columns of the player's winning line in header order, empty ones as null.
+    """
+    history, updated = History(spark, data), scratch_path(spark, "registers")
+    tables, output = history.tables, scratch_path(spark, "profiles")
+    registers.update_players(tables.players, tables.register_lines, updated)
+    players = Tables(spark, updated).players_in_full
+    return answers.answer_profiles(tables.requests, players, history.profiles, output)
+
+
 def profile_store(spark: SparkSession, data: str) -> DataFrame:
     """Each player's newest profile, after saving and reloading all monthly snapshots.
 

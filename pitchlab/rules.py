@@ -43,6 +43,7 @@ class Codes:
     duel_type: int = 1
     foul_type: int = 2
     free_kick_type: int = 3
+    touch_type: int = 7
     pass_type: int = 8
     shot_type: int = 10
     penalty_sub_type: int = 35

@@ -22,6 +22,10 @@ class Folder:
         """The folder's location with its file system named, as other libraries need it."""
         return self._files.makeQualified(self._root).toString()
 
+    def exists(self) -> bool:
+        """Whether the location is a folder, and not a file, a pattern or nothing at all."""
+        return self._files.isDirectory(self._root)
+
     def is_file(self, name: str) -> bool:
         """Whether there is a file, and not a subfolder, of this name."""
         return self._files.isFile(self._path(name))

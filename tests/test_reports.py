@@ -130,17 +130,44 @@ def test_returning_to_a_club_starts_a_new_spell(spark):
     assert [row["valid_to"] for row in spells] == [row["valid_from"] for row in spells[1:]] + [None]
 
 
-def test_a_match_counts_only_from_the_day_after_its_kickoff(spark):
-    kickoffs = [None, datetime(2024, 3, 8, 23, 59), datetime(2024, 3, 9)]
-    profiles = frame(
+def ratings_on(spark, appearances, probes):
+    """Rate player 1's (match_id, kickoff, day, minutes, contribution) on days in March 2024."""
+    scored = frame(
         spark,
-        "player_id bigint, match_id bigint, seq bigint, kickoff timestamp_ntz, rating double",
-        [(1, 10 + seq, seq, kickoff, float(seq)) for seq, kickoff in enumerate(kickoffs, 1)],
-    ).selectExpr("*", "seq <> 2 AS played")
-    days = [(1, date(2024, 3, day)) for day in (8, 9, 10)] + [(2, date(2024, 3, 10))]
-    found = ratings_as_of(frame(spark, "player_id bigint, day date", days), profiles)
-    figures = found.orderBy("player_id", "day").select("match_id", "rating", "matches_played")
-    assert figures.collect() == [(11, 1, 1), (12, 2, 1), (13, 3, 2), (None, 0.5, 0)]
+        "match_id bigint, kickoff timestamp_ntz, match_date date, minutes bigint, given double",
+        appearances,
+    ).selectExpr(
+        "*",
+        "1L AS player_id",
+        "minutes > 0 AS played",
+        "given IS NOT NULL AS has_events",
+        "coalesce(given, 0) AS contribution",
+        *(f"0L AS {name}" for name in ("fouls", "goals", "own_goals")),
+    )
+    days = [(player_id, date(2024, 3, day)) for player_id, day in probes]
+    found = ratings_as_of(frame(spark, "player_id bigint, day date", days), scored)
+    return found.orderBy("player_id", "day").drop("player_id", "day").collect()
+
+
+def test_a_match_counts_only_from_the_day_after_its_kickoff(spark):
+    appearances = [
+        (11, None, None, 2, 1.5),
+        (12, datetime(2024, 3, 8, 23, 59), date(2024, 3, 8), -2, -3.0),
+        (13, datetime(2024, 3, 9), date(2024, 3, 9), 2, 4.0),
+    ]
+    found = ratings_on(spark, appearances, [(1, 8), (1, 9), (1, 10), (2, 10)])
+    assert found == [(11, 1, 1), (12, 2, 1), (13, 3, 2), (None, 0.5, 0)]
+
+
+def test_a_match_without_a_time_counts_from_its_date_and_then_opens_the_career(spark):
+    appearances = [
+        (1, datetime(2024, 3, 1, 15), date(2024, 3, 1), 2, None),
+        (2, datetime(2024, 3, 2, 15), date(2024, 3, 2), 2, 1.5),
+        (3, None, date(2024, 3, 7), 2, 7.5),
+        (4, None, date(2024, 3, 5), 2, 3.5),
+    ]
+    found = ratings_on(spark, appearances, [(1, 2), (1, 5), (1, 6), (1, 8)])
+    assert found == [(None, 0.5, 0), (2, 1, 1), (2, 1.25, 3), (2, 1.6875, 4)]
 
 
 def test_lateness_ignores_summer_time_and_keeps_fractions(strained):
