@@ -2,7 +2,7 @@
 
 MLlib holds every coefficient in one vector, which cannot take one per player. Here they stay
 in a table and are found by conjugate gradients. Players mostly meet those of their own
-competition, so solving each competition on its own is a guide that needs only a few passes.
+competition, so each pass is guided by solving every competition on its own, in bounded blocks.
 """
 
 import math
