@@ -1,7 +1,8 @@
-"""Ready-made queries over a folder with ``documents``, ``labels``, ``benchmark`` and ``pages``.
+"""Ready-made queries over a folder of tables.
 
-Each applies one operator to a whole table. Where the operator returns texts or ids, the
-query reports their sizes and digests.
+These are ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings``. Each query
+applies one operator to a whole table. Where the operator returns texts or ids, the query mostly
+reports their sizes and digests.
 """
 
 import hashlib
@@ -10,21 +11,27 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchlab.functions import named
-from pitchlab.llm import bpe, quality, toxicity, warc
+from pitchlab.functions import evaluated_once, named
+from pitchlab.llm import alignment, bpe, quality, toxicity, warc, whitening
 from pitchlab.llm.decontamination import benchmark_hits, contamination_report
 from pitchlab.llm.exact_dedup import exact_duplicates
+from pitchlab.llm.labelled_pages import labelled_pages
+from pitchlab.llm.main_text import extract_main_text, fit_block_tree
 from pitchlab.llm.repeats import remove_repeats
 from pitchlab.llm.simhash import near_duplicates
 from pitchlab.llm.token_counts import length_histogram, token_counts
 from pitchlab.llm.tokenizer import Tokenizer, load_tokenizer
+from pitchlab.llm.tokenizer_pair import TokenizerPair, load_tokenizer_pair
 from pitchlab.llm.training import is_held_out, training_labels
-from pitchlab.plans.scratch import scratch_path
+from pitchlab.plans.scratch import materialize_bulk, scratch_path
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+ALIGNED_FILES = "byte_bpe_50k.json", "piece_bpe_32k.model"
+WHITENED_COMPONENTS = 16
 
 
 def read_table(spark: SparkSession, data: str, name: str) -> DataFrame:
@@ -37,6 +44,12 @@ def corpus_tokenizer(folder: str | None = None) -> Tokenizer:
     return load_tokenizer(Path(folder or os.environ["TOKENIZER_DIR"], RANK_FILE))
 
 
+def aligned_tokenizers(folder: str | None = None) -> TokenizerPair:
+    """The two vocabularies to align, by default from the folder that ``TOKENIZER_DIR`` names."""
+    folder = folder or os.environ["TOKENIZER_DIR"]
+    return load_tokenizer_pair(*(Path(folder, name) for name in ALIGNED_FILES))
+
+
 def toxicity_model(spark: SparkSession, data: str) -> toxicity.ToxicityModel:
     """The toxicity classifier, trained on the labelled documents that are not held out."""
     labels = training_labels(read_table(spark, data, "labels"), "toxic")
@@ -55,6 +68,18 @@ def _ids_sha256(documents: pa.Array) -> pa.Array:
     return pa.array((hashlib.sha256(numbers).hexdigest() for numbers in packed), pa.string())
 
 
+def _groups_sha256(aligned: pa.RecordBatch) -> pa.Array:
+    """The digest of each row's groups, spelt as ``a1,a2|b1;a3|b2,b3``; empty without any."""
+    sides = []
+    for ids, cuts in (aligned["a_ids"], aligned["a_cuts"]), (aligned["b_ids"], aligned["b_cuts"]):
+        ends = cuts.values.to_numpy() + np.repeat(ids.offsets[:-1], cuts.value_lengths())
+        groups = pa.ListArray.from_arrays(np.append(0, ends), ids.values.cast(pa.string()))
+        sides.append(pc.binary_join(groups, ","))
+    spelt = pa.ListArray.from_arrays(cuts.offsets, pc.binary_join_element_wise(*sides, "|"))
+    texts = (text.as_buffer() for text in pc.binary_join(spelt, ";"))
+    return pa.array((hashlib.sha256(t).hexdigest() if t.size else "" for t in texts), pa.string())
+
+
 def token_length_histogram(spark: SparkSession, data: str) -> DataFrame:
     """How many documents have each token count, and what every context limit would keep."""
     return length_histogram(token_counts(read_table(spark, data, "documents"), corpus_tokenizer()))
@@ -135,3 +160,59 @@ def benchmark_contamination(spark: SparkSession, data: str) -> DataFrame:
         "sha2(array_join(sort_array(cast(item_ids AS array<string>)), ','), 256) AS items_sha256",
         "contaminated",
     )
+
+
+def page_main_texts(spark: SparkSession, data: str) -> DataFrame:
+    """The article of every page, by a tree trained on the library's own labelled pages."""
+    tree = fit_block_tree(labelled_pages(spark))
+    articles = extract_main_text(read_table(spark, data, "pages"), tree)
+    return articles.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
+
+
+def tokenizer_alignment(spark: SparkSession, data: str) -> DataFrame:
+    """How each document's tokens align across two vocabularies, and how usual its links are."""
+    docs = read_table(spark, data, "documents")
+    size = "bigint(size({}))".format
+    sizes = named(n_a=size("a_ids"), n_b=size("b_ids"), n_groups=size("a_cuts"))
+    aligned = materialize_bulk(
+        alignment.align(docs, aligned_tokenizers(), groups_sha256=_groups_sha256).select(
+            "doc_id", *sizes, "groups_sha256", "links", *named(row=F.monotonically_increasing_id())
+        )
+    )
+    return alignment.link_support(aligned, alignment.link_counts(aligned), "row").select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data: str) -> DataFrame:
+    """Each embedding's leading whitened components, after its entries are put on an integer grid.
+
+    The grid has steps of 1/64 and lies around a million. An entry beyond its 64 bits counts as
+    not finite, and a ``deviation`` beyond them is null.
+    """
+    step = "if(abs(c) < 1e17, floor(64 * double(c)) + 1000000, NULL)"
+    on_grid = evaluated_once(F.expr(f"transform(embedding, c -> {step})"))
+    grid = read_table(spark, data, "embeddings").select("vec_id", on_grid.alias("embedding"))
+    model = whitening.fit_whitening(grid, WHITENED_COMPONENTS)
+    sums = f"try_cast(array({', '.join(f'{total:f}BD' for total in model.sums)}) AS array<bigint>)"
+    offsets = f"zip_with(embedding, {sums}, (x, s) -> try_subtract(try_multiply(n, x), s))"
+    shares = F.lit((model.variances / model.total_variance).tolist()).cast("array<double>")
+    return (
+        whitening.whiten(grid, model)
+        .withColumn("n", F.lit(model.count).cast("bigint"))
+        .select(
+            "vec_id",
+            "n",
+            "whitened",
+            *named(deviation=f"aggregate({offsets}, 0L, (t, d) -> try_add(t, try_multiply(d, d)))"),
+        )
+        .selectExpr("vec_id", "n", "deviation", "posexplode(whitened) AS (axis, whitened)")
+        .select(
+            "vec_id",
+            *named(component="axis + 1"),
+            "n",
+            "deviation",
+            "whitened",
+            *named(explained=F.get(shares, "axis"), identity_error=F.lit(model.identity_error)),
+        )
+    )
