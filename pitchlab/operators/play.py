@@ -14,6 +14,7 @@ from pitchlab.rules import CLASSIC, FULL_TIME, UNIDENTIFIED_PLAYER, Rules
 
 HALF_TIME = FULL_TIME // 2
 PERIOD = ["match_id", "match_period"]
+PLAY_ORDER = ["event_sec", "event_no"]
 
 
 def passing_links(events: DataFrame, rules: Rules = CLASSIC) -> DataFrame:
@@ -48,17 +49,43 @@ def passing_links(events: DataFrame, rules: Rules = CLASSIC) -> DataFrame:
     )
 
 
-def _possessions(actions: DataFrame, timeline: Timeline) -> DataFrame:
-    order = ["event_sec", "event_no"]
+def ball_actions(events: DataFrame, rules: Rules = CLASSIC) -> DataFrame:
+    """The free kicks, touches, passes and shots, with the ``ending`` that some give a possession.
+
+    Events without a match, team, period or finite time are left out.
+    """
+    codes = rules.codes
+    on_the_ball = codes.free_kick_type, codes.touch_type, codes.pass_type, codes.shot_type
+    ending = f"""CASE
+        WHEN array_contains(tags, {codes.own_goal_tag}) THEN 'own_goal'
+        WHEN array_contains(tags, {codes.goal_tag}) THEN 'goal'
+        WHEN event_type = {codes.shot_type} THEN 'shot' END"""
+    return (
+        events.where(f"event_type IN {on_the_ball} AND abs(event_sec) < double('Infinity')")
+        .where("match_id IS NOT NULL AND match_period IS NOT NULL AND team_id IS NOT NULL")
+        .select(*PERIOD, *PLAY_ORDER, "team_id", "player_id", "event_type", "sub_type", "tags")
+        .withColumn("ending", F.expr(ending))
+    )
+
+
+def follow_the_ball(actions: DataFrame, timeline: Timeline, *carry: str) -> DataFrame:
+    """Give ``ball_actions`` the one ``before``, and ``opens`` = 1 if they start a possession.
+
+    A repeated event follows its own copy, so it is dropped without a further shuffle.
+    """
+    before = latest(F.struct("event_no", "team_id", "ending", *carry))
     opens = "before IS NULL OR before.team_id <> team_id OR before.ending IS NOT NULL"
-    marked = (
-        timeline.earlier(actions, order, before=latest("struct(event_no, team_id, ending)"))
+    return (
+        timeline.earlier(actions, PLAY_ORDER, before=before)
         .where("before.event_no IS DISTINCT FROM event_no")
         .withColumn("opens", F.expr(f"int({opens})"))
-        .drop("before")
     )
+
+
+def _possessions(actions: DataFrame, timeline: Timeline) -> DataFrame:
+    marked = follow_the_ball(actions, timeline).drop("before")
     spells = (
-        timeline.earlier(marked, order, opened=total("opens"))
+        timeline.earlier(marked, PLAY_ORDER, opened=total("opens"))
         .groupBy(*PERIOD, *named(possession="coalesce(opened, 0) + opens"), "team_id")
         .agg(
             *named(
@@ -83,28 +110,17 @@ def possession_chains(events: DataFrame, rules: Rules = CLASSIC) -> DataFrame:
     """Cut each period's free kicks, touches, passes and shots into spells of possession.
 
     A spell's ``ending`` is an ``own_goal``, a ``goal``, a ``shot``, the ``period_end``, or the
-    ball being ``lost`` to another team. Events without a match, team, period or finite time are
-    left out. A repeated event follows its own copy, so it is dropped without a further shuffle.
+    ball being ``lost`` to another team.
     """
-    codes = rules.codes
-    on_the_ball = codes.free_kick_type, codes.touch_type, codes.pass_type, codes.shot_type
-    actions = (
-        events.where(f"event_type IN {on_the_ball} AND abs(event_sec) < double('Infinity')")
-        .where("match_id IS NOT NULL AND match_period IS NOT NULL AND team_id IS NOT NULL")
-        .select(
-            *PERIOD,
-            "event_sec",
-            "event_no",
-            "team_id",
-            *named(
-                player_id=f"nullif(player_id, {UNIDENTIFIED_PLAYER})",
-                is_pass=f"event_type = {codes.pass_type}",
-                ending=f"""CASE
-                    WHEN array_contains(tags, {codes.own_goal_tag}) THEN 'own_goal'
-                    WHEN array_contains(tags, {codes.goal_tag}) THEN 'goal'
-                    WHEN event_type = {codes.shot_type} THEN 'shot' END""",
-            ),
-        )
+    actions = ball_actions(events, rules).select(
+        *PERIOD,
+        *PLAY_ORDER,
+        "team_id",
+        "ending",
+        *named(
+            player_id=f"nullif(player_id, {UNIDENTIFIED_PLAYER})",
+            is_pass=f"event_type = {rules.codes.pass_type}",
+        ),
     )
     return along_timelines(actions, take_census(events, PERIOD), _possessions)
 

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchlab.history import History
-from pitchlab.operators import careers, chemistry, lineups, network, play
+from pitchlab.operators import careers, chemistry, lineups, network, play, units
 from pitchlab.operators.ratings import STATE_INPUTS
+from pitchlab.plans.actions import side_by_side
+from pitchlab.plans.scratch import materialize
 from pitchlab.rules import CORRECTED
 from pitchlab.sources.tables import Tables
 
@@ -100,3 +102,18 @@ def best_lineup(spark: SparkSession, data: str) -> DataFrame:
     """
     history = History(spark, data, CORRECTED)
     return lineups.best_lineup(history.saved_profiles(*STATE_INPUTS), history.tables.players)
+
+
+def starting_units(spark: SparkSession, data: str) -> DataFrame:
+    """The groups of players who often start together, with their results and mean chemistry.
+
+    A unit has three or more players and five or more matches. Units may overlap or contain each
+    other. Chemistry follows the corrected rules.
+    """
+    history = History(spark, data, CORRECTED)
+    found, pairs = side_by_side(
+        spark,
+        lambda: materialize(units.starting_units(history.rosters)),
+        lambda: materialize(chemistry.pair_chemistry(history.saved_profiles(), CORRECTED)),
+    )
+    return units.with_mean_chemistry(found, pairs)

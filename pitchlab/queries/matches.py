@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitchlab.functions.events import COUNTERS
 from pitchlab.history import History
+from pitchlab.jobs.valuation import value_actions
 from pitchlab.operators import matches, metrics, play, registers, reports
+from pitchlab.plans.scratch import scratch_path
 from pitchlab.rules import CORRECTED
 from pitchlab.sources.tables import Tables
 
@@ -133,3 +135,12 @@ def possession_chains(spark: SparkSession, data: str) -> DataFrame:
     Duels and fouls do not interrupt a spell. Spells are numbered from 1 in each period.
     """
     return play.possession_chains(Tables(spark, data).events)
+
+
+def action_values(spark: SparkSession, data: str) -> DataFrame:
+    """How many goals each player's actions on the ball were worth.
+
+    A kind of action is worth the goals that possessions go on to bring from there, and a player is
+    credited with each change of that worth. It rewards the build-up that the match metrics miss.
+    """
+    return value_actions(spark, data, scratch_path(spark, "values"))

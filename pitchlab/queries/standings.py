@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchlab.history import History
-from pitchlab.operators import estimates, feed, play, projection, standings
+from pitchlab.operators import elo, estimates, feed, play, projection, standings
 from pitchlab.operators.matches import squad_rows
 from pitchlab.operators.ratings import STATE_INPUTS
 from pitchlab.operators.standings import SEASON
@@ -134,3 +134,11 @@ def approx_active_players(spark: SparkSession, data: str) -> DataFrame:
     """
     history = History(spark, data)
     return estimates.approx_active_players(history.tables.events, history.matches)
+
+
+def club_elo_history(spark: SparkSession, data: str) -> DataFrame:
+    """Each club's Elo rating before and after every match.
+
+    It starts at 1500 and moves by up to 20 points, the more the less the result was expected.
+    """
+    return elo.elo_history(History(spark, data).rosters)
