@@ -25,17 +25,6 @@ def _batch() -> Column:
     return F.coalesce(month_of("kickoff"), F.lit(UNDATED))
 
 
-def _newest(saved: DataFrame, keys: list[str], **of_earlier: Column) -> DataFrame:
-    """Each key's row of its newest batch. A key has at most one row per month."""
-    in_order = Window.partitionBy(*keys).orderBy("batch")
-    facts = {"versions": F.count("*"), "next_batch": F.lead("batch"), **of_earlier}
-    return (
-        saved.withColumns({name: fact.over(in_order) for name, fact in facts.items()})
-        .where("next_batch IS NULL")
-        .drop("next_batch")
-    )
-
-
 def save_profiles(profiles: DataFrame, location: str) -> None:
     """Save, for each month, the players rated in it: their last match and their history so far.
 
@@ -61,13 +50,23 @@ def save_profiles(profiles: DataFrame, location: str) -> None:
     )
     lists = named(match_ids="history.match_id", played="history.played", ratings="history.rating")
     saved = months.join(histories, month).select("player_id", *_LAST_MATCH, *lists, "batch")
-    save_batches(saved, location)
+    save_batches(saved, location, ["player_id"])
     release(months)
 
 
 def load_profiles(spark: SparkSession, location: str) -> DataFrame:
-    """Each player's newest saved profile, with the number of ``versions`` saved."""
-    return _newest(load_batches(spark, location, _PROFILE), ["player_id"])
+    """Each player's newest saved profile, with the number of ``versions`` saved.
+
+    The newest batch is picked on the keys alone. The histories then stream past those picks
+    bucket by bucket, so none is shuffled or sorted.
+    """
+    saved = load_batches(spark, location, _PROFILE)
+    picks = saved.groupBy(*named(picked_id="player_id")).agg(
+        *named(newest="max(batch)", versions="count(*)")
+    )
+    # An equality would make the batch part of the join key, which the buckets do not match.
+    is_picked = F.expr("player_id = picked_id AND batch >= newest")
+    return saved.join(picks.hint("shuffle_hash"), is_picked).drop("picked_id", "newest")
 
 
 def save_chemistry(profiles: DataFrame, location: str, rules: Rules = CLASSIC) -> None:
@@ -79,10 +78,20 @@ def save_chemistry(profiles: DataFrame, location: str, rules: Rules = CLASSIC) -
         .agg(*named(gained="sum(delta)"))
         .withColumn("chemistry", START_CHEMISTRY + F.sum("gained").over(so_far))
     )
-    save_batches(months.drop("gained"), location)
+    save_batches(months.drop("gained"), location, PAIR)
 
 
 def load_chemistry(spark: SparkSession, location: str) -> DataFrame:
     """Each pair's newest saved chemistry, with the ``previous`` one and the number of versions."""
-    previous = F.lag("chemistry", default=START_CHEMISTRY)
-    return _newest(load_batches(spark, location, _CHEMISTRY), PAIR, previous=previous)
+    in_order = Window.partitionBy(*PAIR).orderBy("batch")
+    facts = {
+        "versions": F.count("*"),
+        "previous": F.lag("chemistry", default=START_CHEMISTRY),
+        "next_batch": F.lead("batch"),
+    }
+    return (
+        load_batches(spark, location, _CHEMISTRY)
+        .withColumns({name: fact.over(in_order) for name, fact in facts.items()})
+        .where("next_batch IS NULL")
+        .drop("next_batch")
+    )

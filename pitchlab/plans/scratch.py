@@ -93,16 +93,25 @@ def materialize_bulk(rows: DataFrame) -> DataFrame:
         return materialize(rows, BULK_COMPRESSION)
 
 
+@contextmanager
+def passing_table(spark: SparkSession) -> Iterator[str]:
+    """A name for an external table during a ``with`` block, since only tables can have buckets.
+
+    A frame keeps the bucketing, and the files of an external table outlive its name.
+    """
+    name = f"scratch_{uuid.uuid4().hex}"
+    try:
+        with settings_for_now(spark, {MAX_BUCKETS_SETTING: str(2**31 - 1)}):
+            yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def materialize_bucketed(rows: DataFrame, key: str, buckets: int) -> DataFrame:
     """``materialize_bulk`` into buckets, so that a join on ``key`` shuffles only its other side."""
     spark = rows.sparkSession
-    name = f"scratch_{uuid.uuid4().hex}"
-    settings = {FREE_SHUFFLES_SETTING: "true", MAX_BUCKETS_SETTING: str(2**31 - 1)}
-    with settings_for_now(spark, settings):
+    with passing_table(spark) as name, settings_for_now(spark, {FREE_SHUFFLES_SETTING: "true"}):
         rows.write.bucketBy(buckets, key).saveAsTable(
             name, "parquet", path=scratch_path(spark, "table"), compression=BULK_COMPRESSION
         )
-        table = spark.table(name)
-        # The frame keeps the bucketing, and the files of an external table outlive its name.
-        spark.sql(f"DROP TABLE {name}")
-    return table
+        return spark.table(name)

@@ -4,6 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 # Stored text of this size takes longer to parse than a task takes to start.
 PARSED_BYTES_PER_TASK = 256 * 1024
+UNKNOWN_BYTES = 1 << 56
+BUCKET_BYTES_SETTING = "spark.pitchlab.bucketBytes"
+DEFAULT_BUCKET_BYTES = 128 << 20
+# Spark lists every bucket of a table, so beyond so many they grow instead.
+MAX_BUCKETS = 1 << 16
 
 
 def shuffle_width(spark: SparkSession) -> int:
@@ -11,6 +16,12 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def buckets_for(spark: SparkSession, size: int) -> int:
+    """Into how many buckets to cut a stored table of so many bytes; one if that is not known."""
+    each = int(spark.conf.get(BUCKET_BYTES_SETTING, str(DEFAULT_BUCKET_BYTES)))
+    return min(size // each, MAX_BUCKETS) if each <= size < UNKNOWN_BYTES else 1
+
+
 def _settings(rows: DataFrame):
     return rows.sparkSession._jsparkSession.sessionState().conf()
 
@@ -25,14 +36,15 @@ def fits_broadcast(table: DataFrame) -> bool:
     return size <= _settings(table).autoBroadcastJoinThreshold()
 
 
-def _input_bytes(rows: DataFrame) -> int:
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all tables that rows are read from; ``UNKNOWN_BYTES`` or more if not known."""
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(_bytes(inputs.apply(index)) for index in range(inputs.size()))
 
 
 def fits_one_task(rows: DataFrame) -> bool:
     """Whether all inputs together are smaller than the least that Spark gives one scan task."""
-    return _input_bytes(rows) <= _settings(rows).filesOpenCostInBytes()
+    return input_bytes(rows) <= _settings(rows).filesOpenCostInBytes()
 
 
 def spread_for_parsing(rows: DataFrame, by: Column) -> DataFrame:
@@ -42,7 +54,7 @@ def spread_for_parsing(rows: DataFrame, by: Column) -> DataFrame:
     """
     if rows.isStreaming:
         return rows
-    size = _input_bytes(rows)
+    size = input_bytes(rows)
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size // PARSED_BYTES_PER_TASK)
     scan_tasks = size // max(_settings(rows).filesOpenCostInBytes(), 1) + 1

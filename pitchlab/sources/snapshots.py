@@ -1,25 +1,64 @@
-"""Snapshots that are saved batch by batch, one folder per batch."""
+"""Snapshots that are saved batch by batch, one folder per batch.
+
+All batches are bucketed alike by the key of their rows, so the versions of a key meet
+without a shuffle when they are loaded.
+"""
+
+import json
+import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from pitchlab.plans.scratch import passing_table
+from pitchlab.plans.sizes import buckets_for, input_bytes
 from pitchlab.sources.folders import Folder
 
+_COMPLETE = "_complete"
+
+
+def _complete_saves(spark: SparkSession, location: str) -> list[Folder]:
+    markers = Folder(spark, location).find(f"save=*/{_COMPLETE}")
+    return [Folder(spark, marker.removesuffix(_COMPLETE)) for marker in markers]
+
+
+def save_batches(rows: DataFrame, location: str, key: Sequence[str]) -> None:
+    """Write one folder per value of ``batch``, superseding earlier saves of those batches only.
 
-def save_batches(rows: DataFrame, location: str) -> None:
-    """Write one folder per value of ``batch``, superseding earlier saves of those batches only."""
-    last = Folder(rows.sparkSession, location).find_last("save=*")
-    number = int(last.removeprefix("save=")) + 1 if last else 1
-    rows.write.partitionBy("batch").parquet(f"{location}/save={number:06d}")
-    Folder(rows.sparkSession, f"{location}/save={number:06d}").publish_text("_complete", "")
+    The first save fixes the number of buckets, by the size of what its rows are made from.
+    """
+    spark = rows.sparkSession
+    if saves := _complete_saves(spark, location):
+        buckets = json.loads(saves[0].read_text(_COMPLETE))["buckets"]
+    else:
+        buckets = max(buckets_for(spark, input_bytes(rows)), spark.sparkContext.defaultParallelism)
+    last = Folder(spark, location).find_last("save=*")
+    path = f"{location}/save={int(last.removeprefix('save=')) + 1 if last else 1:06d}"
+    one_file_each = rows.withColumn("saved_batch", F.col("batch")).repartition(
+        "batch", F.pmod(F.hash(*key), buckets)
+    )
+    with passing_table(spark) as name:
+        writer = one_file_each.write.partitionBy("batch").bucketBy(buckets, *key)
+        writer.saveAsTable(name, "parquet", path=Folder(spark, path).full_path)
+    Folder(spark, path).publish_text(_COMPLETE, json.dumps({"key": list(key), "buckets": buckets}))
 
 
 def load_batches(spark: SparkSession, location: str, schema: str) -> DataFrame:
     """Read every batch from the last complete save that holds it."""
-    newest = {}
-    for marker in Folder(spark, location).find("save=*/_complete"):
-        for path in Folder(spark, marker.removesuffix("/_complete")).find("batch=*"):
-            newest[path.rsplit("/", 1)[1]] = path
+    saves, root = _complete_saves(spark, location), Folder(spark, location).full_path
+    found = (path.rsplit("/", 2)[1:] for save in saves for path in save.find("batch=*"))
+    newest = {batch: f"{save}/{batch}" for save, batch in found}
     if not newest:
         return spark.createDataFrame([], schema).limit(0)
-    reader = spark.read.schema(schema).option("basePath", location)
-    return reader.parquet(*newest.values()).drop("save")
+    layout = json.loads(saves[0].read_text(_COMPLETE))
+    columns = StructType([field for field in StructType.fromDDL(schema) if field.name != "batch"])
+    folders = re.sub(r"['\\]", r"\\\g<0>", f"{root}/{{{','.join(newest.values())}}}")
+    with passing_table(spark) as name:
+        spark.sql(
+            f"""CREATE TABLE {name} ({columns.toDDL()}, saved_batch string) USING parquet
+            CLUSTERED BY ({", ".join(layout["key"])}) INTO {layout["buckets"]} BUCKETS
+            LOCATION '{folders}'"""
+        )
+        return spark.table(name).withColumnRenamed("saved_batch", "batch")
