@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pitchlab.schemas import INPUT_TABLES, MATCH_ROSTERS, MATCH_SCORES, OTHER_FIELDS, PLAYERS
 from pitchlab.sources.folders import Folder
+from pitchlab.sources.streams import file_stream
 
 
 def with_tag_ids(recorded_events: DataFrame) -> DataFrame:
@@ -32,7 +33,7 @@ class Tables:
         if Folder(self.spark, self.folder).is_file(entry):
             # A stream takes a single file only in the form of a pattern.
             entry = "{" + entry + "}"
-        return self.spark.readStream.schema(INPUT_TABLES[name]).parquet(f"{self.folder}/{entry}")
+        return file_stream(self.spark).schema(INPUT_TABLES[name]).parquet(f"{self.folder}/{entry}")
 
     @property
     def recorded_events(self) -> DataFrame:

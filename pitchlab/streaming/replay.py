@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pitchlab.plans.scratch import scratch_path
 from pitchlab.sources.store import Store
+from pitchlab.sources.streams import file_stream
 from pitchlab.sources.tables import Tables
 from pitchlab.streaming.sink import Sink
 
@@ -51,7 +52,7 @@ class Replay:
     def catch_up(self, job: StreamJob, store: Store | None = None) -> Store:
         """Resume the job from its checkpoint and run it until it has read all deliveries."""
         store = store or Store(self._spark, self.store_location)
-        stream = self._spark.readStream.schema(self._schema).parquet(f"{self._root}/landing")
+        stream = file_stream(self._spark).schema(self._schema).parquet(f"{self._root}/landing")
         return _catch_up(job, stream, store, f"{self._root}/checkpoint")
 
 
