@@ -9,15 +9,16 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchlab.jobs import answers, feeds, league, monthly, outcomes, registers, restatement
+from pitchlab.jobs.valuation import value_actions
 from pitchlab.operators.matches import match_store
 from pitchlab.queries.catalog import QUERIES, summary
 from pitchlab.rules import PRESETS, Rules
 from pitchlab.session import get_session
-from pitchlab.sources.files import read_players_csv, read_request_files, read_teams_csv
-from pitchlab.sources.folders import Folder
+from pitchlab.sources.files import read_players_csv, read_teams_csv
+from pitchlab.sources.league import PROFILES
 from pitchlab.sources.store import Store
 from pitchlab.sources.tables import Tables
-from pitchlab.streaming import events, monitors, reports
+from pitchlab.streaming import chemistry, events, monitors, reports
 from pitchlab.streaming.ingest import FEED_FORMATS, ingest_feed, read_feed
 from pitchlab.streaming.sink import BATCH_SECONDS, Sink
 
@@ -77,10 +78,17 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
         batch_seconds=_batch_seconds(args),
         rules=args.rules,
         batch_bytes=args.batch_bytes,
+        chemistry_apart=args.chemistry_apart,
     )
     query.awaitTermination()
 
 
+def _sum_chemistry(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep a store of chemistry up to date from the changes that an ingest publishes."""
+    sink = Sink(Store(spark, args.output), args.checkpoint, _batch_seconds(args))
+    chemistry.stream_chemistry(args.store, sink).awaitTermination()
+
+
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep one live view of a Parquet feed up to date, in a store of its own."""
     sink = Sink(Store(spark, args.store), args.checkpoint, _batch_seconds(args))
@@ -91,7 +99,7 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
 def _snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
     """Save monthly snapshots of the league store's profiles and chemistry."""
     version = league.open_existing(spark, args.store).current
-    profiles = version.read(league.PROFILES)
+    profiles = version.read(PROFILES)
     monthly.save_profiles(profiles, f"{args.output}/profiles")
     monthly.save_chemistry(profiles, f"{args.output}/chemistry", league.stored_rules(version))
 
@@ -101,6 +109,11 @@ def _status(spark: SparkSession, args: argparse.Namespace) -> None:
     print(json.dumps(league.status(league.open_existing(spark, args.store)), indent=2))
 
 
+def _merged_files(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write, as JSON, the feed files that the league store has taken its lines from."""
+    league.merged_files(league.open_existing(spark, args.store)).write.json(args.output)
+
+
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite the league store for fast reads, and list the folders that it no longer needs."""
     for folder in league.compact(spark, args.store).unused_folders():
@@ -119,23 +132,24 @@ def _registers(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame
 
 def _answer(spark: SparkSession, args: argparse.Namespace) -> None:
     """Answer requests from the league store."""
-    registers, files = _registers(spark, args), args.request_files
-    if files and Folder(spark, files).exists():
-        answers.answer_request_files(files, *registers, args.store, args.output)
-        return
-    requests = read_request_files(spark, files) if files else Tables(spark, args.data).requests
-    answers.answer_requests(requests, *registers, args.store, args.output)
+    registers = _registers(spark, args)
+    if args.request_files:
+        answers.answer_request_files(args.request_files, *registers, args.store, args.output)
+    else:
+        requests = Tables(spark, args.data).requests
+        answers.answer_requests(requests, *registers, args.store, args.output)
 
 
 def _respond(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep answering requests from the league store as they arrive, into a store of answers."""
     registers = _registers(spark, args)
+    sink = Sink(Store(spark, args.output), args.checkpoint, _batch_seconds(args))
     if args.request_files:
-        requests = read_request_files(spark, args.request_files, as_stream=True)
+        query = reports.stream_file_answers(args.request_files, sink, args.store, *registers)
     else:
         requests = Tables(spark, args.data).stream("requests")
-    sink = Sink(Store(spark, args.output), args.checkpoint, _batch_seconds(args))
-    reports.stream_answers(requests, sink, args.store, *registers).awaitTermination()
+        query = reports.stream_answers(requests, sink, args.store, *registers)
+    query.awaitTermination()
 
 
 def _update_registers(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -150,6 +164,11 @@ def _learn_outcomes(spark: SparkSession, args: argparse.Namespace) -> None:
     outcomes.learn_outcomes(spark, args.data, args.output)
 
 
+def _value_actions(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Learn what each kind of action is worth in goals, and what each player's actions add."""
+    value_actions(spark, args.data, args.output)
+
+
 def _split_feed(spark: SparkSession, args: argparse.Namespace) -> None:
     """Split the table of feed lines into matches, events and rejects."""
     feeds.split_feed(Tables(spark, args.data).feed_lines, args.output)
@@ -189,16 +208,21 @@ def _parser() -> argparse.ArgumentParser:
     ingest = command("ingest", _ingest, "feed", "store", "checkpoint")
     ingest.add_argument("--format", choices=FEED_FORMATS, default="parquet")
     ingest.add_argument("--rules", type=_rules, help=f"for a new store: {_RULES}")
+    ingest.add_argument(
+        "--chemistry-apart", action="store_true", help="leave a new store's pairs to sum-chemistry"
+    )
+    summing = command("sum-chemistry", _sum_chemistry, "store", "output", "checkpoint")
     watch = command("watch", _watch, "feed", "store", "checkpoint")
     watch.add_argument("view", choices=_VIEWS)
     respond = command("respond", _respond, "store", "output", "checkpoint")
-    for stream in ingest, watch, respond:
+    for stream in ingest, summing, watch, respond:
         stream.add_argument("--batch-seconds", type=float, default=BATCH_SECONDS)
         stream.add_argument("--once", action="store_true", help="take what has arrived, then stop")
     for stream in ingest, watch:
         stream.add_argument("--batch-bytes", type=int, help="work off a backlog in such steps")
 
     command("status", _status, "store")
+    command("merged-files", _merged_files, "store", "output")
     command("compact", _compact, "store")
     command("snapshot", _snapshot, "store", "output")
 
@@ -210,6 +234,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command("update-registers", _update_registers, "data", "output")
     command("learn-outcomes", _learn_outcomes, "data", "output")
+    command("value-actions", _value_actions, "data", "output")
     command("split-feed", _split_feed, "data", "output")
     command("export-feeds", _export_feeds, "data", "output")
 

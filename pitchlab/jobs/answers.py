@@ -1,5 +1,6 @@
 """Answer a table of requests from the league store and write the answers as JSON."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from functools import partial, reduce
 
@@ -8,15 +9,8 @@ from pyspark.sql import functions as F
 
 from pitchlab.functions import named
 from pitchlab.functions.text import KEEP_NULLS
-from pitchlab.jobs.league import (
-    CHEMISTRY,
-    FIXTURES,
-    MATCHES,
-    PROFILES,
-    fixture_key,
-    open_existing,
-    stored_rules,
-)
+from pitchlab.jobs.league import fixture_key, open_existing, stored_rules
+from pitchlab.jobs.revisions import pairs_among
 from pitchlab.operators.age_model import NO_MODEL, AgeLine, AgeSums, rating_by_age
 from pitchlab.operators.prediction import predict_win
 from pitchlab.operators.reports import PROFILE_FIGURES, REPORT_FIELDS, match_report, player_profile
@@ -30,11 +24,16 @@ from pitchlab.operators.requests import (
 from pitchlab.plans.actions import side_by_side
 from pitchlab.plans.narrowing import Matching
 from pitchlab.plans.scratch import materialize
-from pitchlab.sources.files import read_request_folder
+from pitchlab.sources.exports import Export, fingerprint
+from pitchlab.sources.files import read_request_files
+from pitchlab.sources.folders import Folder
+from pitchlab.sources.league import FIXTURES, MATCHES, PAIR_CHANGES, PROFILES
 from pitchlab.sources.store import Version
 
 ANSWERED_KINDS = ("win", "profile", "match")
 UNANSWERED = "unanswered"
+# In an export, the requests of each kind that got no answer wait here for the other kinds.
+_REFUSED = "_refused"
 
 
 def _nested(results: DataFrame, kind: str, *fields: Column | str) -> DataFrame:
@@ -42,6 +41,23 @@ def _nested(results: DataFrame, kind: str, *fields: Column | str) -> DataFrame:
     return materialize(results.select("request_id", "status", *columns))
 
 
+def _parsed(requests: DataFrame) -> DataFrame:
+    """A table of ``read_requests``, with each request's ``file`` if they have one."""
+    parsed = read_requests(requests)
+    if "file" in requests.columns:
+        parsed = parsed.join(requests.select("request_id", "file"), "request_id")
+    return materialize(parsed)
+
+
+def _unanswered(parsed: DataFrame, refused: Iterable[DataFrame]) -> DataFrame:
+    """The status of the requests of no known kind, and of the refused ones."""
+    kept = [name for name in ("request_id", "kind", "file") if name in parsed.columns]
+    unsupported = parsed.where(f"kind NOT IN {ANSWERED_KINDS}").selectExpr(
+        *kept, "'unsupported' AS status"
+    )
+    return reduce(DataFrame.unionByName, refused, unsupported)
+
+
 @dataclass
 class Answerer:
     """Answers requests from a version of the league store, reading only the players asked about.
@@ -55,25 +71,28 @@ class Answerer:
     teams: DataFrame
     _fitted: tuple[Version, AgeSums] | None = field(default=None, init=False)
 
+    def __post_init__(self) -> None:
+        if PAIR_CHANGES.name in self.league.folders:
+            raise ValueError(f"{self.league.location} keeps no chemistry to answer from")
+
     def answer(self, requests: DataFrame) -> dict[str, DataFrame]:
         """The nested answers of each kind, and as ``UNANSWERED`` the status of all other requests.
 
         Args:
             requests: Rows of ``request_id`` and JSON ``body``. Their ``file``, if any, is kept.
         """
-        parsed = materialize(read_requests(requests))
-        steps = (partial(step, parsed) for step in (self._wins, self._profiles, self._matches))
-        results = dict(zip(ANSWERED_KINDS, side_by_side(self.league.spark, *steps), strict=True))
-        unsupported = parsed.where(f"kind NOT IN {ANSWERED_KINDS}").selectExpr(
-            "request_id", "kind", "'unsupported' AS status"
-        )
-        refused = (rows.where("status <> 'ok'").drop("answer") for rows in results.values())
-        answered = {kind: rows.where("status = 'ok'") for kind, rows in results.items()}
-        outcomes = answered | {UNANSWERED: reduce(DataFrame.unionByName, refused, unsupported)}
-        if "file" not in requests.columns:
-            return outcomes
-        files = materialize(requests.select("request_id", "file"))
-        return {name: rows.join(files, "request_id") for name, rows in outcomes.items()}
+        parsed = _parsed(requests)
+        steps = (partial(self.answer_kind, parsed, kind) for kind in ANSWERED_KINDS)
+        answered, refused = zip(*side_by_side(self.league.spark, *steps), strict=True)
+        return {**dict(zip(ANSWERED_KINDS, answered)), UNANSWERED: _unanswered(parsed, refused)}
+
+    def answer_kind(self, parsed: DataFrame, kind: str) -> tuple[DataFrame, DataFrame]:
+        """The answered and the refused requests of one kind, from a table of ``read_requests``."""
+        steps = {"win": self._wins, "profile": self._profiles, "match": self._matches}
+        results = steps[kind](parsed.drop("file"))
+        if "file" in parsed.columns:
+            results = results.join(parsed.select("request_id", "file"), "request_id")
+        return results.where("status = 'ok'"), results.where("status <> 'ok'").drop("answer")
 
     def age_line(self) -> AgeLine:
         """The age model of all the league's profiles.
@@ -103,7 +122,7 @@ class Answerer:
             self.players,
             self.league.read(PROFILES, theirs),
             stored_rules(self.league),
-            self.league.read(CHEMISTRY, theirs),
+            pairs_among(self.league, theirs),
             NO_MODEL if theirs.listed == [] else self.age_line(),
         )
         chances = named(
@@ -132,23 +151,40 @@ def answer_requests(
 ) -> None:
     """Write the folders ``win``, ``profile``, ``match`` and ``unanswered`` under ``output``.
 
-    Every request lands in exactly one of them, and a bad request never affects another.
+    Every request lands in exactly one of them, and a bad request never affects another. After
+    a stop, the same call writes only the missing folders, from the store as the first call saw it.
 
     Args:
         requests: Rows of ``request_id`` and JSON ``body``.
         location: The league store.
     """
     spark = requests.sparkSession
-    outcomes = Answerer(open_existing(spark, location).current, players, teams).answer(requests)
-    for name, rows in outcomes.items():
-        rows.write.options(**KEEP_NULLS).json(f"{output}/{name}")
+    store = open_existing(spark, location)
+    tables = {"requests": requests, "players": players, "teams": teams}
+    digests = side_by_side(spark, *(partial(fingerprint, rows) for rows in tables.values()))
+    inputs = dict(zip(tables, digests, strict=True), store=Folder(spark, location).full_path)
+    export = Export(spark, output, inputs, league_version=store.current.number)
+    if export.has(UNANSWERED):
+        return
+    answerer = Answerer(store.version(export.choices["league_version"]), players, teams)
+    parsed = _parsed(requests)
+
+    def write_kind(kind: str) -> DataFrame:
+        if not export.has(kind):
+            answered, refused = answerer.answer_kind(parsed, kind)
+            export.write(f"{_REFUSED}/{kind}", refused.write.format("parquet"))
+            export.write(kind, answered.write.format("json").options(**KEEP_NULLS))
+        return spark.read.parquet(f"{output}/{_REFUSED}/{kind}")
+
+    refusals = side_by_side(spark, *(partial(write_kind, kind) for kind in ANSWERED_KINDS))
+    export.write(UNANSWERED, _unanswered(parsed, refusals).write.format("json"))
 
 
 def answer_request_files(
     folder: str, players: DataFrame, teams: DataFrame, location: str, output: str
 ) -> None:
-    """``answer_requests`` for every file in a folder; each outcome has the path of its ``file``."""
-    requests = read_request_folder(players.sparkSession, folder)
+    """``answer_requests`` for the files of a folder or pattern; each outcome has its ``file``."""
+    requests = read_request_files(players.sparkSession, folder)
     answer_requests(requests, players, teams, location, output)
 
 

@@ -1,80 +1,32 @@
 """The league store of matches, player profiles and pair chemistry, and the jobs that fill it."""
 
-from dataclasses import asdict, replace
+from dataclasses import asdict
+from functools import partial
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from pitchlab import schemas
 from pitchlab.functions import named
-from pitchlab.functions.events import COUNTERS as COUNTER_NAMES
 from pitchlab.history import History
-from pitchlab.operators.chemistry import (
-    PAIR,
-    apply_corrections,
-    chemistry_corrections,
-    pair_chemistry,
-)
+from pitchlab.jobs.revisions import rate_all, rate_changes
 from pitchlab.operators.feed import REJECT_REASONS, parse_events, parse_matches, route_feed
-from pitchlab.operators.matches import listed_players, sheet_ids, time_on_pitch
-from pitchlab.operators.metrics import (
-    PLAYER_MATCH,
-    player_match_counters,
-    player_match_metrics,
-    sum_counters,
-)
-from pitchlab.operators.ratings import metrics_with_minutes, rating_history
+from pitchlab.operators.matches import sheet_ids, time_on_pitch
+from pitchlab.operators.metrics import player_match_counters
 from pitchlab.plans.actions import side_by_side
 from pitchlab.plans.narrowing import Matching
-from pitchlab.plans.skew import take_census
 from pitchlab.rules import CLASSIC, Rules
-from pitchlab.sources.store import RETRACTED, Draft, Store, Table, Version
-
-_APPEARANCE = """
-    match_id bigint, competition_id bigint, season int, gameweek int, kickoff timestamp_ntz,
-    match_date date, sheet_size int, player_id bigint, team_id bigint, starter boolean,
-    on_minute int, off_minute int, minutes bigint"""
-
-# Every feed line merged so far. Event lines are kept as typed fields, all others as text.
-LINES = Table(
-    "lines",
-    f"{schemas.FEED_LINES}, kind string, reason string, {schemas.EVENT_FIELDS}",
-    sought_by="line_id",
-    bucketed=False,
-)
-MATCHES = Table(
-    "matches",
-    f"""{schemas.MATCH_RECORDS}, kickoff timestamp_ntz, date_text string, match_date date,
-    from_feed boolean""",
-    key=("match_id",),
-    sought_by="match_id",
-)
-_ROSTERS = replace(MATCHES, schema=schemas.MATCH_ROSTERS)
-# The matches that have, or once had, each ``fixture_key``; requests find them by it.
-FIXTURES = Table("fixtures", "fixture_key bigint, match_id bigint", sought_by="fixture_key")
-APPEARANCES = Table("appearances", _APPEARANCE, ("player_id", "match_id"), sought_by="player_id")
-# Each update appends what it counted; a player's counters for a match are the sum.
-COUNTERS = Table(
-    "counters",
-    ", ".join(f"{name} bigint" for name in (*PLAYER_MATCH, *COUNTER_NAMES)),
-    sought_by="player_id",
-)
-PROFILES = Table(
-    "profiles",
-    f"""{_APPEARANCE}, played boolean, {schemas.METRICS}, performance double, seq bigint,
-    previous_rating double, rating double, change double""",
-    key=("player_id", "match_id"),
-    sought_by="player_id",
+from pitchlab.sources.league import (
+    APPEARANCES,
+    CAREERS,
+    COUNTERS,
+    FIXTURES,
+    LINES,
+    MATCHES,
+    ROSTERS,
+    TABLES,
 )
-CHEMISTRY = Table(
-    "chemistry",
-    """player_a bigint, player_b bigint, matches_together bigint, matches_against bigint,
-    chemistry double""",
-    key=tuple(PAIR),
-    sought_by="player_a",
-)
-TABLES = (LINES, MATCHES, FIXTURES, APPEARANCES, COUNTERS, PROFILES, CHEMISTRY)
+from pitchlab.sources.store import RETRACTED, Draft, Store, Version
 
 
 def fixture_key(day: str) -> Column:
@@ -95,7 +47,7 @@ def stored_rules(version: Version, wanted: Rules | None = None) -> Rules:
     noted = version.notes.get("rules")
     if noted is None:
         return wanted or CLASSIC
-    if FIXTURES.name not in version.folders:
+    if CAREERS.name not in version.folders:
         raise ValueError(f"{version.location} has an older layout; backfill it again")
     rules = Rules.from_dict(noted)
     if wanted not in (None, rules):
@@ -109,6 +61,12 @@ def rejected_lines(store: Store) -> DataFrame:
     return rejects.select("line_id", "feed_id", "sent_at", "line", "reason")
 
 
+def merged_files(store: Store) -> DataFrame:
+    """The feed files that lines were merged from, which the landing folder need not keep."""
+    figures = named(lines="count(*)", first_line_id="min(line_id)", last_line_id="max(line_id)")
+    return store.read(LINES).where("file IS NOT NULL").groupBy("file").agg(*figures)
+
+
 def status(store: Store) -> dict[str, Any]:
     """How far a store has got, what it has rejected, and how scattered its tables are."""
     version = store.current
@@ -125,115 +83,88 @@ def status(store: Store) -> dict[str, Any]:
     }
 
 
-def _rate(appearances: DataFrame, counters: DataFrame, rules: Rules) -> DataFrame:
-    scored = metrics_with_minutes(appearances, player_match_metrics(counters))
-    return rating_history(scored, take_census(appearances, ["player_id"]), rules)
-
-
 def _appearances(matches: DataFrame, superseded: DataFrame | None, rules: Rules) -> DataFrame:
     """The matches' appearances, and a retraction for each that only a superseded record had."""
     listed = time_on_pitch(matches, rules).withColumn(RETRACTED, F.lit(False))
     if superseded is None:
         return listed
     unlisted = (
-        superseded.selectExpr("match_id", f"explode({sheet_ids()}) AS player_id")
-        .dropna()
-        .subtract(listed.select("match_id", "player_id"))
+        superseded.withColumn("player_id", F.expr(f"explode({sheet_ids()})"))
+        .select(*APPEARANCES.key)
+        .dropna(subset="player_id")
+        .subtract(listed.select(*APPEARANCES.key))
     )
     return listed.unionByName(unlisted.withColumn(RETRACTED, F.lit(True)), allowMissingColumns=True)
 
 
-def _revised_profiles(draft: Draft, players: DataFrame, rules: Rules) -> DataFrame:
-    """Rate some players again over their whole history; return the rows that differ or are gone."""
-    theirs = Matching(players, "player_id")
-    counters = sum_counters(draft.read(COUNTERS, theirs), PLAYER_MATCH)
-    rated = _rate(draft.read(APPEARANCES, theirs), counters, rules)
-    stored = draft.read(PROFILES, theirs)
-    details = F.struct(*(name for name in stored.columns if name not in PLAYER_MATCH))
-    return (
-        rated.select(*PLAYER_MATCH, *named(new=details))
-        .join(stored.select(*PLAYER_MATCH, *named(old=details)), PLAYER_MATCH, "full")
-        .where("new IS DISTINCT FROM old")
-        .selectExpr(*PLAYER_MATCH, "new.*", f"new IS NULL AS {RETRACTED}")
-    )
-
-
-def _revised_chemistry(before: Version, revised: DataFrame, rules: Rules) -> DataFrame:
-    """The pairs whose chemistry the revised profiles change, with their new values."""
-    in_matches = Matching(revised, "match_id")
-    players = listed_players(before.read(_ROSTERS, in_matches)).union(revised.select("player_id"))
-    theirs = Matching(players, "player_id")
-    old = in_matches(before.read(PROFILES, theirs))
-    standing = revised.where(f"NOT {RETRACTED}").drop(RETRACTED)
-    new = standing.unionByName(old.join(revised, PLAYER_MATCH, "left_anti"))
-    corrections = chemistry_corrections(old, new, rules)
-    pairs = apply_corrections(corrections, before.read(CHEMISTRY, theirs))
-    return pairs.withColumn(RETRACTED, F.expr("matches_together + matches_against = 0"))
-
-
 def apply_changes(
-    draft: Draft, matches: DataFrame, counters: DataFrame, rules: Rules, late: bool
+    draft: Draft,
+    matches: DataFrame,
+    counters: DataFrame,
+    rules: Rules,
+    late: bool,
+    chemistry_apart: bool = False,
 ) -> None:
     """Upsert or retract matches, add to the counters, and revise the ratings and chemistry.
 
     Args:
         late: Whether some of the matches may replace a stored record.
+        chemistry_apart: Whether a new store publishes ``PAIR_CHANGES`` in place of ``CHEMISTRY``.
     """
     before = draft.so_far()
     draft.notes["rules"] = asdict(rules)
 
     def list_players() -> tuple[DataFrame, DataFrame]:
         written = draft.write(MATCHES, matches)
-        superseded = before.read(_ROSTERS, Matching(written, "match_id")) if late else None
+        superseded = before.read(ROSTERS, Matching(written, "match_id")) if late else None
         return written, draft.write(APPEARANCES, _appearances(written, superseded, rules))
 
-    def rate_all() -> None:
-        profiles = draft.write(PROFILES, _rate(listed.drop(RETRACTED), counted, rules))
-        draft.write(CHEMISTRY, pair_chemistry(profiles, rules))
-
-    def rate_touched() -> None:
-        # Events rate only listed players, which spares the long history of the unidentified one.
-        earlier = before.read(APPEARANCES, Matching(counted, "player_id"))
-        recounted = earlier.join(counted, PLAYER_MATCH, "left_semi").select("player_id")
-        touched = listed.select("player_id").union(recounted)
-        revised = draft.write(PROFILES, _revised_profiles(draft, touched, rules))
-        draft.write(CHEMISTRY, _revised_chemistry(before, revised, rules))
-
     (records, listed), counted = side_by_side(
         draft.spark, list_players, lambda: draft.write(COUNTERS, counters)
     )
+    is_new = CAREERS.name not in before.folders
+    rate = partial(rate_all, chemistry_apart=chemistry_apart) if is_new else rate_changes
     side_by_side(
         draft.spark,
-        rate_touched if PROFILES.name in before.folders else rate_all,
+        lambda: rate(draft, listed, counted, rules),
         lambda: draft.write(FIXTURES, records.select(fixture_key("date_text"), "match_id")),
     )
 
 
-def _late_lines(draft: Draft, lines: DataFrame) -> DataFrame | None:
-    """The stored lines among whose ids these fall, or ``None`` if, as usual, all ids are higher."""
-    if "last_line_id" not in draft.notes:
-        return None
-    lowest, highest = lines.agg(F.min("line_id"), F.max("line_id")).first()
-    if lowest is None or lowest > draft.notes["last_line_id"]:
-        return None
-    return draft.read(LINES).where(F.col("line_id").between(lowest, highest))
+def _without_repeats(draft: Draft, before: Version, routed: DataFrame, ids: Column) -> DataFrame:
+    """Replace the lines just written, if the store had some of them, by those that it had not."""
+    merged = before.read(LINES).where(ids)
+    if routed.join(merged, "line_id", "left_semi").isEmpty():
+        return routed
+    draft.folders[LINES.name] = before.folders[LINES.name]
+    return draft.write(LINES, routed.join(merged, "line_id", "left_anti"))
 
 
-def merge_lines(draft: Draft, lines: DataFrame, rules: Rules | None = None) -> None:
+def merge_lines(
+    draft: Draft, lines: DataFrame, rules: Rules | None = None, chemistry_apart: bool = False
+) -> None:
     """Add the feed lines whose ``line_id`` is new to the store, in whatever order they come.
 
     A backfilled match keeps its record. Any other has that of its line with the lowest id.
+    The bounds of the ids are observed while the lines are written. As a rule they lie above all
+    stored ids, and no stored line is read.
     """
-    rules = stored_rules(draft, rules)
-    merged = _late_lines(draft, lines)
-    if merged is not None:
-        lines = lines.join(merged, "line_id", "left_anti")
-    text = F.expr("if(kind = 'event', NULL, line)")
-    routed = draft.write(LINES, route_feed(lines).withColumn("line", text))
-    highest = routed.agg(F.max("line_id")).first()[0]
-    if highest is None:
+    before, rules, bounds = draft.so_far(), stored_rules(draft, rules), Observation()
+    if "file" not in lines.columns:
+        lines = lines.selectExpr("*", "string(NULL) AS file")
+    routed = draft.write(
+        LINES,
+        route_feed(lines)
+        .withColumn("line", F.expr("if(kind = 'event', NULL, line)"))
+        .observe(bounds, F.min("line_id"), F.max("line_id")),
+    )
+    lowest, highest = bounds.get.values()
+    if lowest is None:
         return
-    draft.notes["last_line_id"] = max(draft.notes.get("last_line_id", highest), highest)
+    last = before.notes.get("last_line_id", lowest - 1)
+    draft.notes["last_line_id"] = max(last, highest)
+    if lowest <= last:
+        routed = _without_repeats(draft, before, routed, F.col("line_id").between(lowest, highest))
 
     known = draft.read(MATCHES, Matching(routed.where("kind = 'match'"), "match_id")).selectExpr(
         "match_id AS known_id", "if(from_feed, record_no, NULL) AS known_line"
@@ -242,7 +173,7 @@ def merge_lines(draft: Draft, lines: DataFrame, rules: Rules | None = None) -> N
     matches = parse_matches(routed).join(known, prevails, "left_anti")
     matches = matches.withColumn("from_feed", F.lit(True))
     counters = player_match_counters(parse_events(routed), rules)
-    apply_changes(draft, matches, counters, rules, late=merged is not None)
+    apply_changes(draft, matches, counters, rules, lowest <= last, chemistry_apart)
 
 
 def backfill(spark: SparkSession, data: str, location: str, rules: Rules = CLASSIC) -> Store:
@@ -250,6 +181,7 @@ def backfill(spark: SparkSession, data: str, location: str, rules: Rules = CLASS
     history = History(spark, data, rules)
     store = Store(spark, location)
     with store.update(replace=True) as draft:
+        draft.size_like(history.tables.recorded_events, history.tables.records)
         matches = history.matches.withColumn("from_feed", F.lit(False))
         apply_changes(draft, matches, history.counters, rules, late=False)
     return store
@@ -259,6 +191,7 @@ def merge_feed(lines: DataFrame, location: str) -> Store:
     """Merge a table of feed lines into the store. Merging them again changes nothing."""
     store = Store(lines.sparkSession, location)
     with store.update() as draft:
+        draft.size_like(lines)
         merge_lines(draft, lines)
     return store
 

@@ -5,20 +5,14 @@ from pyspark.sql import functions as F
 
 from pitchlab.functions import named
 from pitchlab.functions.events import COUNTERS as COUNTER_NAMES
-from pitchlab.jobs.league import (
-    COUNTERS,
-    LINES,
-    MATCHES,
-    apply_changes,
-    open_existing,
-    stored_rules,
-)
+from pitchlab.jobs.league import apply_changes, open_existing, stored_rules
 from pitchlab.operators.audits import repeated_fixtures
 from pitchlab.operators.matches import match_store
 from pitchlab.operators.metrics import PLAYER_MATCH, player_match_counters
 from pitchlab.plans.groups import first_per_key
 from pitchlab.plans.scratch import materialize
 from pitchlab.plans.skew import lookup
+from pitchlab.sources.league import COUNTERS, LINES, MATCHES
 from pitchlab.sources.store import RETRACTED, Store, Version
 from pitchlab.sources.tables import Tables
 

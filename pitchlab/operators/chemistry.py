@@ -159,6 +159,12 @@ def chemistry_corrections(before: DataFrame, after: DataFrame, rules: Rules) ->
     )
 
 
+def sum_corrections(corrections: DataFrame) -> DataFrame:
+    """Add up the ``chemistry_corrections`` of several revisions."""
+    sums = {name: f"sum({name})" for name in ("more_together", "more_against", "correction")}
+    return corrections.groupBy(*PAIR).agg(*named(**sums))
+
+
 def apply_corrections(corrections: DataFrame, chemistry: DataFrame) -> DataFrame:
     """The new ``pair_chemistry`` rows of the pairs in ``chemistry_corrections``."""
     return corrections.join(chemistry, PAIR, "left").select(

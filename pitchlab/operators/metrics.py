@@ -15,7 +15,8 @@ TALLIES = ("fouls", "own_goals", "goals")
 METRICS = (*SCORES, *TALLIES)
 
 
-def _counts(rules: Rules) -> list[Column]:
+def counter_aggregates(rules: Rules) -> list[Column]:
+    """The sixteen counters, as aggregates over events."""
     return named(**{name: f"count_if({flag})" for name, flag in event_flags(rules.codes).items()})
 
 
@@ -31,7 +32,7 @@ def player_match_counters(events: DataFrame, rules: Rules = CLASSIC) -> DataFram
     Repeated events count again, and any event gives its player and match a row.
     """
     identified = events.where("match_id IS NOT NULL AND player_id IS NOT NULL")
-    return identified.groupBy(*PLAYER_MATCH).agg(*_counts(rules))
+    return identified.groupBy(*PLAYER_MATCH).agg(*counter_aggregates(rules))
 
 
 def sum_counters(counters: DataFrame, keys: list[str]) -> DataFrame:
@@ -42,7 +43,7 @@ def sum_counters(counters: DataFrame, keys: list[str]) -> DataFrame:
 def career_counters(events: DataFrame, rules: Rules = CLASSIC) -> DataFrame:
     """Count each player's actions over all matches."""
     identified = events.where("match_id IS NOT NULL AND player_id IS NOT NULL")
-    return identified.groupBy("player_id").agg(*_counts(rules))
+    return identified.groupBy("player_id").agg(*counter_aggregates(rules))
 
 
 def player_match_metrics(counters: DataFrame) -> DataFrame:
@@ -56,7 +57,7 @@ def team_match_metrics(events: DataFrame, rules: Rules = CLASSIC) -> DataFrame:
     teams = materialize(
         events.where("match_id IS NOT NULL AND team_id IS NOT NULL")
         .groupBy("match_id", "team_id")
-        .agg(*named(event_count="count(*)"), *_counts(rules))
+        .agg(*named(event_count="count(*)"), *counter_aggregates(rules))
         .withColumns(ratios())
         .select("match_id", "team_id", "event_count", "passes", "fouls", "goals", *RATIOS)
     )

@@ -53,16 +53,21 @@ def match_performance(scored: DataFrame, census: Census, rules: Rules = CLASSIC)
     return along_timelines(scored, census, lambda rows, line: _performances(rows, line, rules))
 
 
-def rating_history(scored: DataFrame, census: Census, rules: Rules = CLASSIC) -> DataFrame:
+def rating_history(
+    scored: DataFrame, census: Census, rules: Rules = CLASSIC, start: float | str = START_RATING
+) -> DataFrame:
     """The profiles: ``match_performance`` rows with ``seq``, ``rating`` and ``change``.
 
     Each match moves the rating half way from ``previous_rating`` to the performance.
     A change within floating-point noise is exactly 0, as chemistry depends on its sign.
+
+    Args:
+        start: The rating before a player's first row, or the column that holds it.
     """
 
     def rate(rows: DataFrame, timeline: Timeline) -> DataFrame:
         numbered = timeline.numbered(_performances(rows, timeline, rules), MATCH_ORDER)
-        return timeline.halving_means(numbered, {"previous_rating": "performance"}, START_RATING)
+        return timeline.halving_means(numbered, {"previous_rating": "performance"}, start)
 
     change = "rating - previous_rating"
     return (
@@ -74,6 +79,18 @@ def rating_history(scored: DataFrame, census: Census, rules: Rules = CLASSIC) ->
     )
 
 
+def resumed_history(scored: DataFrame, census: Census, rules: Rules = CLASSIC) -> DataFrame:
+    """``rating_history`` for the ends of careers, with the result that whole careers would give.
+
+    Args:
+        scored: Also has what came before as ``opening``: the player's last ``seq`` and ``rating``,
+            and a ``debut`` that is null if they have had no event yet.
+    """
+    tracked = scored.withColumn("has_events", F.expr("has_events OR opening.debut IS NOT NULL"))
+    rated = rating_history(tracked, census, rules, "opening.rating")
+    return rated.withColumn("seq", F.expr("opening.seq + seq")).drop("opening")
+
+
 def career_form(metrics: DataFrame, matches: DataFrame) -> DataFrame:
     """Each player's running form and totals after every match in which they had an event.
 

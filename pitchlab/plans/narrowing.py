@@ -5,6 +5,7 @@ from functools import cached_property
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pitchlab.plans.scratch import materialize
 from pitchlab.plans.sizes import fits_one_task
@@ -17,6 +18,11 @@ MAX_FILTER_IDS = 1_000
 MAX_RANGES = 32
 
 
+def bucket_of(id_: str, buckets: int) -> str:
+    """SQL for the ``bucket`` of an id, in a table that has so many partitions."""
+    return f"pmod(hash({id_}), {buckets})"
+
+
 def covering_ranges(ids: list[int], most: int) -> list[tuple[int, int]]:
     """At most so many ranges that hold all the sorted ids and leave out the widest gaps."""
     after_gaps = (i for i in range(1, len(ids)) if ids[i] - ids[i - 1] > 1)
@@ -44,6 +50,15 @@ class Matching:
     def _table(self) -> DataFrame:
         return materialize(self._ids)
 
+    def in_buckets(self, rows: DataFrame, buckets: int) -> DataFrame:
+        """Let Spark prune a table's partitions: by a filter for a few ids, else dynamically."""
+        if self.listed and len(self.listed) <= MAX_FILTER_IDS:
+            wanted = (bucket_of(f"{id_}L", buckets) for id_ in self.listed)
+            return rows.where(f"bucket IN ({', '.join(wanted)})")
+        # Spark prunes by a join only if its other side is filtered.
+        wanted = self._table.selectExpr(f"{bucket_of(self._key, buckets)} AS bucket").distinct()
+        return rows.join(F.broadcast(wanted.where("bucket >= 0")), "bucket", "left_semi")
+
     def __call__(self, rows: DataFrame, by: str | None = None) -> DataFrame:
         """The matching rows; ``by`` names their id column if it is not called ``key``."""
         by = by or self._key

@@ -23,6 +23,8 @@ MEMORY = 3
 # Chunks of a hot key that one task handles.
 SPAN = 64
 
+Start = float | str
+
 
 @dataclass(frozen=True)
 class Running:
@@ -91,13 +93,13 @@ class Timeline:
         counted = self.earlier(rows, order, **{name: total("1")}, **running)
         return counted.withColumn(name, F.expr(f"coalesce({name}, 0) + 1"))
 
-    def halving_means(self, rows: DataFrame, values: Mapping[str, str], start: float) -> DataFrame:
+    def halving_means(self, rows: DataFrame, values: Mapping[str, str], start: Start) -> DataFrame:
         """Add the recurrence ``mean = (value + mean) / 2`` as it stood before each row.
 
         Args:
             rows: Rows that ``numbered`` has given a ``seq``.
             values: For each column to add, the column that it averages.
-            start: The mean before a key's first row.
+            start: The mean before a key's first row, or SQL that gives it on that row.
         """
         return _halving_means(rows, self._keys, values, start, self._longest)
 
@@ -127,7 +129,7 @@ class _SplitTimeline(Timeline):
             .drop("_key", "_range", *far)
         )
 
-    def halving_means(self, rows: DataFrame, values: Mapping[str, str], start: float) -> DataFrame:
+    def halving_means(self, rows: DataFrame, values: Mapping[str, str], start: Start) -> DataFrame:
         # Each span also reads the chunks before it that can still affect a double.
         own_span = f"(seq - 1) div {SPAN * CHUNK}"
         last_span = f"(seq - 1 + {MEMORY * CHUNK}) div {SPAN * CHUNK}"
@@ -151,7 +153,7 @@ def _cut_into_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
 
 def _halving_means(
-    rows: DataFrame, group: Sequence[str], values: Mapping[str, str], start: float, longest: float
+    rows: DataFrame, group: Sequence[str], values: Mapping[str, str], start: Start, longest: float
 ) -> DataFrame:
     """Unroll the recurrence into running sums, one chunk of rows at a time.
 
@@ -185,7 +187,7 @@ def _halving_means(
         rows.select(
             "*",
             *named(_chunk=chunk, _scale=f"pow(2, (seq - 1) % {CHUNK})"),
-            *named(**dict.fromkeys(values, f"if(seq = 1, {start}D, 0D)")),
+            *named(**dict.fromkeys(values, f"if(seq = 1, double({start}), 0D)")),
         )
     )
     if longest > CHUNK:

@@ -6,11 +6,11 @@ from pitchlab.functions import named
 from pitchlab.functions.scores import RATIOS
 from pitchlab.history import History
 from pitchlab.jobs import answers, league, monthly, registers, restatement
-from pitchlab.jobs.league import CHEMISTRY, MATCHES, PROFILES
 from pitchlab.operators.chemistry import PAIR, partner_summary
 from pitchlab.operators.ratings import latest_state
 from pitchlab.plans.scratch import scratch_path
 from pitchlab.plans.skew import lookup
+from pitchlab.sources.league import CHEMISTRY, MATCHES, PROFILES
 from pitchlab.sources.store import Store
 from pitchlab.sources.tables import Tables
 

@@ -6,19 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitchlab.functions import named
 from pitchlab.history import History
-from pitchlab.jobs.league import CHEMISTRY, COUNTERS, MATCHES, PROFILES
 from pitchlab.operators.chemistry import LISTING, PAIR, player_pairs
 from pitchlab.operators.metrics import PLAYER_MATCH
 from pitchlab.operators.reports import build_reports, find_matches
-from pitchlab.plans.scratch import materialize
+from pitchlab.plans.scratch import materialize, scratch_path
 from pitchlab.plans.skew import salted_join, take_census
 from pitchlab.queries.stores import rated_players
+from pitchlab.sources.league import CHEMISTRY, COUNTERS, MATCHES, PROFILES
 from pitchlab.sources.store import Store
 from pitchlab.sources.tables import Tables, with_tag_ids
-from pitchlab.streaming import events, form, monitors, reports
+from pitchlab.streaming import chemistry, events, form, monitors, reports
 from pitchlab.streaming.ingest import ingest
 from pitchlab.streaming.recovery import ingest_with_interruption
 from pitchlab.streaming.replay import StreamJob, deliveries, replay_table
+from pitchlab.streaming.sink import Sink
 
 
 def _replay_feed(spark: SparkSession, data: str, job: StreamJob) -> Store:
@@ -78,19 +79,25 @@ def resume_ingest(spark: SparkSession, data: str) -> DataFrame:
 def stream_ratings(spark: SparkSession, data: str) -> DataFrame:
     """The rating history that the ingest keeps.
 
-    Only the final version of each row, after all late lines have revised it.
+    Only the final version of each row, after all late lines have revised it. Each batch resumes
+    the touched careers from their stored state.
     """
     profiles = _replay_feed(spark, data, ingest).read(PROFILES)
     return profiles.select("player_id", "match_id", "seq", "team_id", "played", "rating", "change")
 
 
 def stream_chemistry(spark: SparkSession, data: str) -> DataFrame:
-    """The pair chemistry that the ingest keeps.
+    """The pair chemistry that a second stream sums from the changes that the ingest publishes.
 
-    A revised rating replaces the deltas that it gave before, so each match counts once per
+    A revised rating takes back the deltas that it gave before, so each match counts once per
     pair.
     """
-    return _replay_feed(spark, data, ingest).read(CHEMISTRY)
+    league = _replay_feed(spark, data, partial(ingest, chemistry_apart=True))
+    root = scratch_path(spark, "chemistry")
+    sink = Sink(Store(spark, f"{root}/store"), f"{root}/checkpoint", batch_seconds=None)
+    if PROFILES.name in league.current.folders:
+        chemistry.stream_chemistry(league.location, sink).awaitTermination()
+    return sink.store.read(CHEMISTRY)
 
 
 def stream_counters(spark: SparkSession, data: str) -> DataFrame:

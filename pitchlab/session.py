@@ -21,12 +21,14 @@ DEFAULT_SETTINGS = {
     # A shuffled record or request stands for dozens of rows, so even small shuffles are shared.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
-# No late line is dropped, so streaming state only grows and must not live on the heap.
+# The state of a busy hour must not live on the heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Expired state goes with the next rows, not in a batch that would publish an empty version.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 

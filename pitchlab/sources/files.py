@@ -1,11 +1,5 @@
 """Readers for plain files, for those who do not have the input tables."""
 
-from collections.abc import Iterator
-from itertools import batched
-from urllib.parse import quote
-
-import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,10 +7,7 @@ from pitchlab.functions import named
 from pitchlab.functions.text import to_number
 from pitchlab.operators.registers import PLAYER_HEADERS, TEAM_HEADERS
 from pitchlab.plans.scratch import materialize
-from pitchlab.plans.sizes import shuffle_width
-from pitchlab.sources.folders import Folder
-
-NAMES_PER_BATCH = 10_000
+from pitchlab.sources.manifest import list_files, read_files
 
 
 def _read_csv(spark: SparkSession, path: str, headers: dict[str, str]) -> DataFrame:
@@ -43,56 +34,17 @@ def read_teams_csv(spark: SparkSession, path: str) -> DataFrame:
     return typed.where("team_id IS NOT NULL")
 
 
-def read_request_files(spark: SparkSession, path: str, as_stream: bool = False) -> DataFrame:
-    """One request per JSON file. Its id is the ``xxhash64`` of its ``file``.
-
-    The path may be a pattern. Spark passes over empty files and names that start with _ or a dot.
-    """
-    documents = (spark.readStream if as_stream else spark.read).text(path, wholetext=True)
-    return documents.selectExpr(
-        "xxhash64(_metadata.file_path) AS request_id",
-        "value AS body",
-        "_metadata.file_path AS file",
-    )
-
-
-def arrow_uri(full_path: str) -> str:
-    """A location with its file system named, respelt from Spark's form into PyArrow's."""
-    return quote(full_path.replace("s3a://", "s3://", 1), safe=":/@")
-
+def read_request_files(spark: SparkSession, path: str, known: DataFrame | None = None) -> DataFrame:
+    """A table of one request per ``file``, empty, hidden and oddly named ones included.
 
-def read_request_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One request per file directly in a folder, numbered in order of name, with its ``file``.
+    The ``request_id`` is a hash of the file's path, so it is the same in every run.
 
-    Spark's readers pass over empty and hidden files, so tasks use PyArrow: one lists the names
-    and all share the reading. Bytes that are not UTF-8 are replaced, and a file that has
-    vanished or may not be read has a null ``body``.
+    Args:
+        path: A file, a folder or a pattern, as for ``list_files``.
+        known: The ``request_id`` of files that need not be read again.
     """
-    full_path = Folder(spark, folder).full_path
-    uri = arrow_uri(full_path)
-
-    def list_names(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = FileSystem.from_uri(uri)
-        entries = files.get_file_info(FileSelector(root))
-        names = sorted(entry.base_name for entry in entries if entry.is_file)
-        for batch in batched(enumerate(names, 1), NAMES_PER_BATCH):
-            yield pa.record_batch(list(map(pa.array, zip(*batch))), ["request_id", "name"])
-
-    def read_bodies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = FileSystem.from_uri(uri)
-        for batch in batches:
-            for index, name in enumerate(batch["name"].to_pylist()):
-                try:
-                    with files.open_input_stream(f"{root}/{name}", compression=None) as stream:
-                        body = stream.read().decode(errors="replace")
-                except (FileNotFoundError, PermissionError):
-                    body = None
-                yield batch.slice(index, 1).append_column("body", pa.array([body], pa.string()))
-
-    return materialize(
-        spark.range(1, numPartitions=1)
-        .mapInArrow(list_names, "request_id bigint, name string")
-        .repartition(shuffle_width(spark), "request_id")
-        .mapInArrow(read_bodies, "request_id bigint, name string, body string")
-        .select("request_id", "body", *named(file=F.concat(F.lit(f"{full_path}/"), "name")))
-    )
+    request_id = F.xxhash64("path").alias("request_id")
+    manifest = list_files(spark, path).select(request_id, "path")
+    if known is not None:
+        manifest = manifest.join(known.select("request_id"), "request_id", "left_anti")
+    return materialize(read_files(manifest).select(request_id, *named(body="content"), "file"))

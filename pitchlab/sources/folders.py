@@ -61,10 +61,6 @@ class Folder:
         if not self._files.rename(draft, self._path(name)):
             raise OSError(f"could not create {self._path(name).toString()}")
 
-    def size(self) -> int:
-        """The bytes of all files in and below the folder."""
-        return self._files.getContentSummary(self._root).getLength()
-
     def make_subfolder(self, name: str) -> None:
         """Make an empty subfolder, unless there is one."""
         self._files.mkdirs(self._path(name))
@@ -78,6 +74,14 @@ class OwnFolder(Folder):
         self.location = f"{parent}/{self.name}"
         super().__init__(spark, self.location)
 
+    def rename(self, location: str) -> None:
+        """Give the folder its final location, which must be free."""
+        target = self._hadoop.fs.Path(location)
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(self._root, target):
+            raise FileExistsError(f"could not create {location}")
+        self._root, self.location, self.name = target, location, target.getName()
+
     def remove(self) -> None:
         """Remove the folder now."""
         self._files.delete(self._root, True)

@@ -5,18 +5,17 @@ new version. So readers never see half an update, an interrupted update can simp
 repeated, and nothing published is ever overwritten or deleted. One writer at a time is assumed.
 
 Rows are sorted by the id that they are sought by, and a large folder is partitioned by a
-hash of it. Reading a few ids thus opens a few partitions and decodes a few pages of each,
-however large the table is.
+hash of it. For a few ids, Spark thus opens a few partitions and decodes a few pages of each.
 """
 
 import json
 import logging
 import re
 import time
-import zlib
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import lru_cache, reduce
 from itertools import count
 from typing import Any
 
@@ -26,14 +25,14 @@ from pyspark.sql.types import StructType
 
 from pitchlab.functions.text import KEEP_NULLS
 from pitchlab.plans.groups import first_per_key
-from pitchlab.plans.narrowing import Matching
+from pitchlab.plans.narrowing import Matching, bucket_of
+from pitchlab.plans.sizes import buckets_for, input_bytes
 from pitchlab.sources.folders import Folder, OwnFolder
 
 # This many small folders of a table are folded into one, as many of those again, and so on.
 # So the number of folders, and of rewrites of a row, grows with the logarithm of the updates.
 FOLDED_TOGETHER = 8
-BUCKET_BYTES_SETTING = "spark.pitchlab.bucketBytes"
-DEFAULT_BUCKET_BYTES = 128 << 20
+VERSIONS = "_versions"
 # A page is the least that a read of one id decodes.
 _WRITE_OPTIONS = {"parquet.page.row.count.limit": "1000", **KEEP_NULLS}
 # In rows written to a table with a key, this column marks those that remove their key.
@@ -63,9 +62,8 @@ class Table:
         """Rows laid out for files of even size, in which Parquet's statistics find an id."""
         if not self.sought_by:
             return rows.hint("rebalance")
-        # The hash lets the rows of one hot id span several files.
-        ranges = rows.repartitionByRange(self.sought_by, F.xxhash64(*(self.key or rows.columns)))
-        return ranges.sortWithinPartitions(self.sought_by, *self.key)
+        # The key or a hash lets the rows of one hot id span several files.
+        return rows.repartitionByRange(self.sought_by, *(self.key or [F.xxhash64(*rows.columns)]))
 
 
 @dataclass
@@ -90,7 +88,8 @@ class Version:
         else:
             # The first folder is by far the largest, so it is filtered instead of ranked.
             first, later = self._read(table, folders[:1]), self._read(table, folders[1:])
-            rows = later.unionByName(first.join(later, list(table.key), "left_anti"))
+            same_key = [first[name].eqNullSafe(later[name]) for name in table.key]
+            rows = later.unionByName(first.join(later, same_key, "left_anti"))
         return rows.where(f"{RETRACTED} IS NOT TRUE").drop(RETRACTED)
 
     def changes_since(self, older: "Version", table: Table) -> DataFrame | None:
@@ -101,13 +100,18 @@ class Version:
         return self._read(table, [folder for folder in now if folder not in before])
 
     def _read(self, table: Table, folders: list[str], only: Matching | None = None) -> DataFrame:
-        schema = f"{table.schema}, {RETRACTED} boolean"
-        parts = [part for folder in folders for part in _parts_holding(folder, only)]
-        if not parts:
-            return self.spark.createDataFrame([], schema).limit(0)
-        paths = [f"{self.location}/{table.name}/{part}" for part in parts]
-        reader = self.spark.read.option("recursiveFileLookup", True)
-        rows = reader.load(paths, table.format, f"{schema}, _version bigint")
+        if not folders:
+            return self.spark.createDataFrame([], f"{table.schema}, {RETRACTED} boolean").limit(0)
+        parts, plain, root = [], [], f"{self.location}/{table.name}"
+        for folder in folders:
+            if buckets := re.search(r"-(\d+)buckets-", folder):
+                part = _scan(self.spark, table, f"{root}/{folder}")
+                parts.append(only.in_buckets(part, int(buckets[1])) if only else part)
+            else:
+                plain.append(f"{root}/{folder}")
+        if plain:
+            parts.append(_scan(self.spark, table, *plain))
+        rows = reduce(DataFrame.unionByName, (part.drop("bucket") for part in parts))
         if only:
             rows = only(rows, table.sought_by)
         if table.key and len(folders) > 1:
@@ -115,18 +119,22 @@ class Version:
         return rows.drop("_version")
 
 
-def _parts_holding(folder: str, ids: Matching | None) -> list[str]:
-    """The folder, or those of its partitions in which the ids can be."""
-    buckets = re.search(r"-(\d+)buckets-", folder)
-    if not buckets or not ids or ids.listed is None:
-        return [folder]
-    wanted = {zlib.crc32(str(id_).encode()) % int(buckets[1]) for id_ in ids.listed}
-    return [f"{folder}/bucket={bucket}" for bucket in sorted(wanted)]
+@lru_cache(maxsize=256)
+def _scan(spark: SparkSession, table: Table, *paths: str) -> DataFrame:
+    """Written folders never change, so a stream lists a large one once and not in every batch."""
+    schema = f"{table.schema}, {RETRACTED} boolean, _version bigint, bucket int"
+    return spark.read.load(list(paths), table.format, schema)
 
 
 class Draft(Version):
     """The next version while it is being written. Its reads include its own writes."""
 
+    _expected_bytes = 0
+
+    def size_like(self, *inputs: DataFrame) -> None:
+        """Partition the folders to come for the size of the rows that they are made from."""
+        self._expected_bytes = sum(map(input_bytes, inputs))
+
     def write(self, table: Table, rows: DataFrame) -> DataFrame:
         """Upsert or append rows, once per table and version, and return them as written."""
         written = self._save(table, rows)
@@ -135,8 +143,7 @@ class Draft(Version):
             alike = [folder for folder in later if folder.endswith(f"-{folds}")]
             if len(alike) < FOLDED_TOGETHER:
                 break
-            folded = table.arranged(self._read(table, alike))
-            later[-len(alike) :] = [self._save(table, folded, folds + 1)]
+            later[-len(alike) :] = [self._save(table, self._read(table, alike), True, folds + 1)]
         self.folders[table.name] = [first, *later]
         as_written = self._read(table, [written])
         return as_written if RETRACTED in rows.columns else as_written.drop(RETRACTED)
@@ -148,44 +155,26 @@ class Draft(Version):
     def compact(self, table: Table) -> None:
         """Rewrite a table as one sorted folder without replaced rows."""
         if table.name in self.folders:
-            self.folders[table.name] = [self._save(table, table.arranged(self.read(table)))]
-
-    def _new_folder(self, table: Table, suffix: str) -> OwnFolder:
-        return OwnFolder(self.spark, f"{self.location}/{table.name}", f"{self.number:010d}", suffix)
-
-    def _save(self, table: Table, rows: DataFrame, folds: int = 0) -> str:
-        """Write a folder and return its name. Its size then tells whether to partition it."""
-        folder = self._new_folder(table, f"-{folds}")
+            self.folders[table.name] = [self._save(table, self.read(table), stored=True)]
+
+    def _save(self, table: Table, rows: DataFrame, stored: bool = False, folds: int = 0) -> str:
+        """Write a folder of new rows, or of ``stored`` ones laid out anew, and return its name."""
+        size = input_bytes(rows) if stored else self._expected_bytes
+        buckets = buckets_for(self.spark, size) if table.sought_by and table.bucketed else 1
+        end = f"-{buckets}buckets-{folds}" if buckets > 1 else f"-{folds}"
+        folder = OwnFolder(self.spark, f"{self.location}/{table.name}", f"{self.number:010d}", end)
         columns = StructType.fromDDL(table.schema).names + [RETRACTED] * (RETRACTED in rows.columns)
-        stamped = rows.selectExpr(*columns, f"{self.number}L AS _version")
+        rows, partitions = rows.selectExpr(*columns, f"{self.number}L AS _version"), []
+        if buckets > 1:
+            # Rebalancing lets several tasks share the bucket of a hot id.
+            rows = rows.withColumn("bucket", F.expr(bucket_of(table.sought_by, buckets)))
+            rows, partitions = rows.hint("rebalance", "bucket"), ["bucket"]
+        elif stored:
+            rows = table.arranged(rows)
         if table.sought_by:
-            stamped = stamped.sortWithinPartitions(table.sought_by)
-        stamped.write.save(folder.location, table.format, **_WRITE_OPTIONS)
-        if not (table.sought_by and table.bucketed):
-            return folder.name
-        bucket_bytes = int(self.spark.conf.get(BUCKET_BYTES_SETTING, str(DEFAULT_BUCKET_BYTES)))
-        buckets = folder.size() // bucket_bytes
-        if buckets < 2:
-            return folder.name
-        partitioned = self._new_folder(table, f"-{buckets}buckets-{folds}")
-        saved = self.spark.read.load(folder.location, table.format, stamped.schema)
-        _write_buckets(saved, table, buckets, partitioned)
-        folder.remove()
-        return partitioned.name
-
-
-def _write_buckets(rows: DataFrame, table: Table, buckets: int, folder: OwnFolder) -> None:
-    # Rebalancing lets several tasks share the bucket of a hot id.
-    (
-        rows.withColumn("bucket", F.expr(f"crc32(binary(string({table.sought_by}))) % {buckets}"))
-        .hint("rebalance", "bucket")
-        .sortWithinPartitions("bucket", table.sought_by)
-        .write.save(folder.location, table.format, partitionBy="bucket", **_WRITE_OPTIONS)
-    )
-    # Readers name partitions without listing them, so the empty ones must exist too.
-    filled = {path.rsplit("/", 1)[1] for path in folder.find("bucket=*")}
-    for name in {f"bucket={bucket}" for bucket in range(buckets)} - filled:
-        folder.make_subfolder(name)
+            rows = rows.sortWithinPartitions(*partitions, table.sought_by, *table.key)
+        rows.write.save(folder.location, table.format, partitionBy=partitions, **_WRITE_OPTIONS)
+        return folder.name
 
 
 def _listing_name(number: int) -> str:
@@ -200,17 +189,19 @@ class Store:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location
-        self._versions = Folder(spark, f"{location}/_versions")
+        self._versions = Folder(spark, f"{location}/{VERSIONS}")
         newest = self._versions.find_last("*.json")
-        self.current = self._load(newest) if newest else Version(spark, location)
+        self.current = self.version(int(newest[:10])) if newest else Version(spark, location)
 
-    def _load(self, name: str) -> Version:
-        return Version(self.spark, self.location, **json.loads(self._versions.read_text(name)))
+    def version(self, number: int) -> Version:
+        """A version that has been published."""
+        listing = json.loads(self._versions.read_text(_listing_name(number)))
+        return Version(self.spark, self.location, **listing)
 
     def refresh(self) -> Version:
         """Catch up with a writer elsewhere, without listing all older versions again."""
-        while self._versions.is_file(name := _listing_name(self.current.number + 1)):
-            self.current = self._load(name)
+        while self._versions.is_file(_listing_name(self.current.number + 1)):
+            self.current = self.version(self.current.number + 1)
         return self.current
 
     def read(self, table: Table) -> DataFrame:

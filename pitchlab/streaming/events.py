@@ -7,23 +7,38 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pitchlab.functions import named
-from pitchlab.jobs.league import COUNTERS
 from pitchlab.operators.feed import parse_events, parse_matches, route_feed
 from pitchlab.operators.matches import sheet_ids
-from pitchlab.operators.metrics import PLAYER_MATCH, player_match_counters
+from pitchlab.operators.metrics import PLAYER_MATCH, counter_aggregates, sum_counters
 from pitchlab.plans.narrowing import Matching
 from pitchlab.plans.scratch import materialize
 from pitchlab.plans.skew import lookup
 from pitchlab.rules import CLASSIC, Rules
+from pitchlab.sources.league import COUNTERS
 from pitchlab.sources.store import Draft, Table
+from pitchlab.streaming.expiry import per_period, with_other_periods
 from pitchlab.streaming.sink import Sink
 
 LIVE_COUNTERS = replace(COUNTERS, name="live_counters", key=tuple(PLAYER_MATCH))
+PERIOD_COUNTERS = Table(
+    "period_counters",
+    f"{COUNTERS.schema}, period bigint",
+    key=(*PLAYER_MATCH, "period"),
+    sought_by="match_id",
+)
 UNIQUE_EVENTS = Table(
     "unique_events",
     """event_no bigint, feed_id bigint, sent_at timestamp_ntz, match_id bigint, player_id bigint,
     event_type int, sub_type int, tags array<int>""",
 )
+# A copy was sent at the same moment as its first delivery, so that is where to look for it.
+_EVENTS_BY_MINUTE = replace(
+    UNIQUE_EVENTS,
+    schema=f"{UNIQUE_EVENTS.schema}, sent_minute bigint",
+    sought_by="sent_minute",
+    bucketed=False,
+)
+_DELIVERY = ("event_no", "feed_id", "sent_at", *PLAYER_MATCH, "event_type", "sub_type", "tags")
 WAITING_EVENTS = Table(
     "waiting_events",
     "line_id bigint, match_id bigint, player_id bigint, event_type int",
@@ -44,29 +59,54 @@ EVENTS_WITH_MATCH = Table(
 )
 
 
+def period_counters(events: DataFrame, seconds: int, rules: Rules) -> DataFrame:
+    """A stream of what each period of so many seconds adds to each player's match counters."""
+    identified = events.where("match_id IS NOT NULL AND player_id IS NOT NULL")
+    return per_period(identified, PLAYER_MATCH, seconds, *counter_aggregates(rules))
+
+
+def whole_counters(draft: Draft, changed: DataFrame) -> DataFrame:
+    """Store a batch of ``period_counters``, and return its keys' counters over all time."""
+    return sum_counters(with_other_periods(draft, PERIOD_COUNTERS, changed), PLAYER_MATCH)
+
+
 def stream_counters(lines: DataFrame, sink: Sink, rules: Rules = CLASSIC) -> StreamingQuery:
-    """Keep each player's match counters in streaming state, and upsert those that change."""
-    return sink.write(player_match_counters(parse_events(route_feed(lines)), rules), LIVE_COUNTERS)
+    """Upsert each player's match counters as they change.
+
+    Only matches with recent events are in streaming state. However late an event
+    comes, it is added to what the store holds of its match.
+    """
+
+    def upsert(draft: Draft, changed: DataFrame) -> None:
+        draft.write(LIVE_COUNTERS, whole_counters(draft, changed))
+
+    events = parse_events(route_feed(lines))
+    return sink.start(period_counters(events, sink.state_seconds, rules), upsert)
+
+
+def _append_unseen(draft: Draft, events: DataFrame) -> None:
+    minute = "timestampdiff(MINUTE, TIMESTAMP_NTZ'1970-01-01 00:00:00', sent_at)"
+    events = events.selectExpr(*_DELIVERY, f"coalesce({minute}, 0) AS sent_minute")
+    if UNIQUE_EVENTS.name in draft.folders:
+        events = materialize(events)
+        stored = draft.read(_EVENTS_BY_MINUTE, Matching(events, "sent_minute"))
+        same = [events[name].eqNullSafe(stored[name]) for name in _DELIVERY]
+        events = events.join(stored.where("event_no IS NOT NULL"), same, "left_anti")
+    draft.write(_EVENTS_BY_MINUTE, events)
 
 
 def stream_unique_events(lines: DataFrame, sink: Sink) -> StreamingQuery:
     """Append each event once, however late its copies come. Events without a number all stay.
 
-    This is an aggregation because ``dropDuplicates`` would send every copy of an event
-    to one task. An event is new when the batch that first saw it is the current one.
+    Streaming state stops the copies within a period, and the store those after it. The state is
+    an aggregation because ``dropDuplicates`` would send every copy of an event to one task. An
+    event is new to a period when the batch that first saw it is the current one.
     """
-    delivery = ["event_no", "feed_id", "sent_at", *PLAYER_MATCH, "event_type", "sub_type", "tags"]
-    first_deliveries = (
-        parse_events(route_feed(lines))
-        .select(
-            *delivery,
-            *named(own_line="if(event_no IS NULL, line_id, NULL)", batch=F.current_timestamp()),
-        )
-        .groupBy(*delivery, "own_line")
-        .agg(*named(first_batch="min(batch)", last_batch="max(batch)"))
-        .where("first_batch = last_batch")
-    )
-    return sink.write(first_deliveries, UNIQUE_EVENTS)
+    own_line = F.expr("if(event_no IS NULL, line_id, NULL)")
+    events = parse_events(route_feed(lines)).withColumn("own_line", own_line)
+    batches = named(first_batch="min(batch_time)", last_batch="max(batch_time)")
+    seen = per_period(events, [*_DELIVERY, "own_line"], sink.state_seconds, *batches)
+    return sink.start(seen.where("first_batch = last_batch"), _append_unseen)
 
 
 def _attach_matches(draft: Draft, lines: DataFrame) -> None:

@@ -7,23 +7,18 @@ from pyspark.sql.streaming import StreamingQuery
 from pitchlab import schemas
 from pitchlab.functions import named
 from pitchlab.operators.matches import MATCH_ORDER
-from pitchlab.operators.metrics import (
-    PLAYER_MATCH,
-    SCORES,
-    TALLIES,
-    player_match_counters,
-    player_match_metrics,
-)
+from pitchlab.operators.metrics import PLAYER_MATCH, SCORES, TALLIES, player_match_metrics
 from pitchlab.operators.ratings import NOISE
 from pitchlab.plans.groups import top_per_key
 from pitchlab.plans.narrowing import Matching
 from pitchlab.plans.skew import lookup
 from pitchlab.rules import CLASSIC, Rules
 from pitchlab.sources.store import Draft, Table, Version
+from pitchlab.streaming.events import period_counters, whole_counters
 from pitchlab.streaming.sink import Sink
 
-# Each later match halves a match's weight in the form. After so many, that weight lies far
-# below the last digit of any form above ``NOISE``.
+# Each later match halves a match's weight in the form, and no score is above 2. So all older
+# matches together add at most 2**-127, far below the last digit of any form above ``NOISE``.
 FORM_MEMORY = 128
 
 LIVE_METRICS = Table(
@@ -81,7 +76,7 @@ def stream_career_form(
 ) -> StreamingQuery:
     """Upsert the form of every player with a new event.
 
-    Counters live in streaming state, so a match that spans batches stays one step of
+    Counters are summed over all batches, so a match that spans several stays one step of
     the form, and a late event revises the form from its own match onwards. A batch reads
     at most ``FORM_MEMORY`` earlier matches of a player, however long their career.
 
@@ -90,9 +85,9 @@ def stream_career_form(
     """
     newest_first = [F.desc(name) for name in MATCH_ORDER]
 
-    def revise(draft: Draft, changed_metrics: DataFrame) -> None:
+    def revise(draft: Draft, counted: DataFrame) -> None:
         before = draft.so_far()
-        changed = draft.write(LIVE_METRICS, changed_metrics)
+        changed = draft.write(LIVE_METRICS, player_match_metrics(whole_counters(draft, counted)))
         theirs = Matching(changed, "player_id")
         kickoffs = Matching(changed, "match_id")(matches.select(*MATCH_ORDER))
         unchanged = before.read(RECENT_METRICS, theirs).join(changed, PLAYER_MATCH, "left_anti")
@@ -101,4 +96,4 @@ def stream_career_form(
         forms = _forms(draft.write(RECENT_METRICS, recent))
         draft.write(CURRENT_FORM, forms.join(_totals(before, changed, theirs), "player_id"))
 
-    return sink.start(player_match_metrics(player_match_counters(events, rules)), revise)
+    return sink.start(period_counters(events, sink.state_seconds, rules), revise)

@@ -11,6 +11,7 @@ from pitchlab.plans.skew import lookup, take_census
 from pitchlab.plans.timelines import along_timelines
 from pitchlab.rules import Rules
 from pitchlab.sources.store import Draft, Store
+from pitchlab.sources.streams import file_stream
 from pitchlab.streaming.sink import BATCH_SECONDS, Sink
 
 FEED_FORMATS = ("parquet", "text", "socket")
@@ -19,21 +20,19 @@ FEED_FORMATS = ("parquet", "text", "socket")
 def read_feed(
     spark: SparkSession, feed: str, feed_format: str = "parquet", batch_bytes: int | None = None
 ) -> DataFrame:
-    """The feed as a stream of text lines.
+    """The feed as a stream of text lines, each with its ``file``, however that is dated.
 
     Args:
         feed: A folder that receives files, or ``host:port`` for a socket. Text files in
-            a subfolder ``feed_id=7`` belong to feed 7, and other bare lines to feed 0.
+            a subfolder ``feed_id=7`` belong to feed 7, and other bare lines to feed 0. While a
+            file's name starts with a dot or ``_``, it counts as still being written.
         feed_format: ``parquet`` for lines that come with ids, ``text`` for bare JSON lines,
             or ``socket``. A socket cannot be read again, so a failure may lose lines.
-        batch_bytes: The size of files that one batch takes, oldest first, so that a backlog
-            is worked off in steps. Without it a batch takes all that has arrived.
+        batch_bytes: As for ``file_stream``.
     """
-    reader = spark.readStream
-    if batch_bytes:
-        reader = reader.option("maxBytesPerTrigger", batch_bytes)
+    reader, file = file_stream(spark, batch_bytes), "_metadata.file_path"
     if feed_format == "parquet":
-        return reader.schema(schemas.FEED_LINES).parquet(feed)
+        return reader.schema(schemas.FEED_LINES).parquet(feed).withColumn("file", F.expr(file))
     if feed_format == "text":
         lines = reader.text(feed, recursiveFileLookup=True)
         feed_id = "regexp_extract(_metadata.file_path, '/feed_id=(-?[0-9]+)/')"
@@ -41,8 +40,8 @@ def read_feed(
         origin = "struct(_metadata.file_path, _metadata.file_block_start)"
     elif feed_format == "socket":
         host, port = feed.rsplit(":", 1)
-        lines = reader.load(format="socket", host=host, port=port, includeTimestamp=True)
-        feed_id, received, origin = "0", "timestamp", "0"
+        lines = spark.readStream.load(format="socket", host=host, port=port, includeTimestamp=True)
+        feed_id, received, origin, file = "0", "timestamp", "0", "string(NULL)"
     else:
         raise ValueError(f"the feed format must be one of {FEED_FORMATS}, not {feed_format!r}")
     return lines.selectExpr(
@@ -50,6 +49,7 @@ def read_feed(
         f"convert_timezone('UTC', {received}) AS sent_at",
         f"{origin} AS origin",
         "value AS line",
+        f"{file} AS file",
     )
 
 
@@ -63,22 +63,27 @@ def _with_line_ids(lines: DataFrame, last_id: int) -> DataFrame:
     sizes = lines.groupBy("feed_id").count()
     lines_before = F.sum("count").over(Window.orderBy("feed_id")) - F.col("count")
     placed = lookup(numbered, sizes.withColumn("start", lines_before), ["feed_id"], count_on=census)
-    return materialize(
-        placed.selectExpr(f"{last_id} + start + seq AS line_id", "feed_id", "sent_at", "line")
-    )
+    line_id = f"{last_id} + start + seq AS line_id"
+    return materialize(placed.selectExpr(line_id, "feed_id", "sent_at", "line", "file"))
 
 
-def ingest(lines: DataFrame, sink: Sink, rules: Rules | None = None) -> StreamingQuery:
+def ingest(
+    lines: DataFrame, sink: Sink, rules: Rules | None = None, chemistry_apart: bool = False
+) -> StreamingQuery:
     """Keep the league store up to date from a stream of ``read_feed`` lines.
 
     The feed never says that a match is over, so ratings are provisional: a late line
     revises the ratings and the chemistry from its match onwards.
+
+    Args:
+        chemistry_apart: Let a new store publish signed changes to the pairs, for
+            ``stream_chemistry`` to sum, and keep no chemistry itself.
     """
 
     def merge(draft: Draft, batch: DataFrame) -> None:
         if "line_id" not in batch.columns:
             batch = _with_line_ids(batch, draft.notes.get("last_line_id", 0))
-        merge_lines(draft, batch, rules)
+        merge_lines(draft, batch, rules, chemistry_apart)
 
     return sink.start(lines, merge)
 
@@ -92,7 +97,8 @@ def ingest_feed(
     batch_seconds: float | None = BATCH_SECONDS,
     rules: Rules | None = None,
     batch_bytes: int | None = None,
+    chemistry_apart: bool = False,
 ) -> StreamingQuery:
     """Start ``ingest`` from a feed, a store and a checkpoint location, or resume it."""
     sink = Sink(Store(spark, location), checkpoint, batch_seconds)
-    return ingest(read_feed(spark, feed, feed_format, batch_bytes), sink, rules)
+    return ingest(read_feed(spark, feed, feed_format, batch_bytes), sink, rules, chemistry_apart)

@@ -10,6 +10,7 @@ from pitchlab.operators.feed import parse_events, route_feed
 from pitchlab.plans.narrowing import Matching
 from pitchlab.rules import CLASSIC, UNIDENTIFIED_PLAYER, Rules
 from pitchlab.sources.store import Draft, Table
+from pitchlab.streaming.expiry import per_period
 from pitchlab.streaming.sink import Sink
 
 # A longer silence ends a burst. Must divide an hour.
@@ -30,8 +31,8 @@ BURSTS = Table(
 )
 SLOTS = Table(
     "burst_slots",
-    f"{BURSTS.schema}, slot timestamp_ntz",
-    key=("match_id", "slot"),
+    f"{BURSTS.schema}, slot timestamp_ntz, period bigint",
+    key=("match_id", "slot", "period"),
     sought_by="match_id",
 )
 
@@ -64,18 +65,19 @@ def _merge_slots(slots: DataFrame) -> DataFrame:
     """Join neighbouring slots into bursts. A match has at most six slots per hour."""
     in_order = Window.partitionBy("match_id").orderBy("slot")
     pause = F.col("first_sent") - F.lag("last_sent").over(in_order)
+    merged = named(
+        first_sent="min(first_sent)",
+        last_sent="max(last_sent)",
+        event_count="sum(event_count)",
+        goals="sum(goals)",
+    )
     return (
-        slots.withColumn("after_silence", pause > F.expr(f"INTERVAL {QUIET_MINUTES} MINUTES"))
+        slots.groupBy("match_id", "slot")
+        .agg(*merged)
+        .withColumn("after_silence", pause > F.expr(f"INTERVAL {QUIET_MINUTES} MINUTES"))
         .withColumn("burst", F.count_if("after_silence").over(in_order))
         .groupBy("match_id", "burst")
-        .agg(
-            *named(
-                first_sent="min(first_sent)",
-                last_sent="max(last_sent)",
-                event_count="sum(event_count)",
-                goals="sum(goals)",
-            )
-        )
+        .agg(*merged)
     )
 
 
@@ -87,20 +89,16 @@ def _revise_bursts(draft: Draft, changed_slots: DataFrame) -> None:
 def stream_match_bursts(lines: DataFrame, sink: Sink, rules: Rules = CLASSIC) -> StreamingQuery:
     """Keep each match's bursts of events up to date, those still open included.
 
-    A session window would need a watermark and so drop late events. Instead the state
-    holds fixed slots as long as the silence, whose events always share a burst.
+    A session window would need a watermark on ``sent_at`` and so drop late events. Instead the
+    state holds fixed slots as long as the silence, whose events always share a burst.
     """
-    slots = (
-        parse_events(route_feed(lines))
-        .where("match_id IS NOT NULL")
-        .groupBy("match_id", *named(slot=_slot_start(QUIET_MINUTES)))
-        .agg(
-            *named(
-                first_sent="min(sent_at)",
-                last_sent="max(sent_at)",
-                event_count="count(*)",
-                goals=f"count_if({goal_flags(rules.codes)['goals']})",
-            )
-        )
+    events = parse_events(route_feed(lines)).where("match_id IS NOT NULL")
+    figures = named(
+        first_sent="min(sent_at)",
+        last_sent="max(sent_at)",
+        event_count="count(*)",
+        goals=f"count_if({goal_flags(rules.codes)['goals']})",
     )
+    slotted = events.withColumn("slot", _slot_start(QUIET_MINUTES))
+    slots = per_period(slotted, ["match_id", "slot"], sink.state_seconds, *figures)
     return sink.start(slots, _revise_bursts)

@@ -3,7 +3,7 @@
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
-from pitchlab.jobs.league import PROFILES
+from pitchlab.sources.league import PROFILES
 from pitchlab.sources.store import Draft, Store, Table
 from pitchlab.streaming.ingest import ingest
 from pitchlab.streaming.replay import Replay

@@ -1,5 +1,6 @@
 """Answers to requests as they arrive."""
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,8 @@ from pitchlab.jobs.answers import UNANSWERED, Answerer
 from pitchlab.jobs.league import open_existing
 from pitchlab.operators.reports import match_requests, serve_reports
 from pitchlab.operators.requests import read_requests
-from pitchlab.sources.store import Draft, Table
+from pitchlab.sources.files import read_request_files
+from pitchlab.sources.store import Draft, Table, Version
 from pitchlab.streaming.sink import Sink
 
 _SCORERS = "array<struct<name: string, team: string, number_of_goals: int>>"
@@ -42,18 +44,9 @@ def stream_match_reports(requests: DataFrame, sink: Sink, reports: DataFrame) ->
     return sink.start(requests, answer)
 
 
-def stream_answers(
-    requests: DataFrame, sink: Sink, location: str, players: DataFrame, teams: DataFrame
-) -> StreamingQuery:
-    """Append the outcome of every request, from the league store as it stands at that moment.
-
-    The ingest may be writing to that store. Each batch reads one ``league_version`` of it
-    throughout, the age model included, and so answers as ``answer_requests`` would on that version.
-
-    Args:
-        location: The league store.
-    """
-    league = open_existing(sink.store.spark, location)
+def _answering(location: str, players: DataFrame, teams: DataFrame) -> Callable:
+    """The step that appends the outcomes of a batch of requests to ``ANSWERS``."""
+    league = open_existing(players.sparkSession, location)
     answerer = Answerer(league.current, players, teams)
 
     def answer(draft: Draft, batch: DataFrame) -> None:
@@ -67,4 +60,33 @@ def stream_answers(
             rows = rows.selectExpr("*", "string(NULL) AS file")
         draft.write(ANSWERS, rows.selectExpr("*", f"{answerer.league.number}L AS league_version"))
 
-    return sink.start(requests, answer)
+    return answer
+
+
+def stream_answers(
+    requests: DataFrame, sink: Sink, location: str, players: DataFrame, teams: DataFrame
+) -> StreamingQuery:
+    """Append the outcome of every request, from the league store as it stands at that moment.
+
+    The ingest may be writing to that store. Each batch reads one ``league_version`` of it
+    throughout, the age model included, and so answers as ``answer_requests`` would on that version.
+
+    Args:
+        location: The league store.
+    """
+    return sink.start(requests, _answering(location, players, teams))
+
+
+def stream_file_answers(
+    inbox: str, sink: Sink, location: str, players: DataFrame, teams: DataFrame
+) -> StreamingQuery:
+    """``stream_answers`` for a folder or pattern that receives one file per request.
+
+    Each batch lists the inbox and reads the files that have no answer yet, whatever their names
+    and dates. A file is answered once, as it is when first seen, so move it in when it is whole.
+    """
+
+    def new_requests(answered: Version) -> DataFrame:
+        return read_request_files(answered.spark, inbox, known=answered.read(ANSWERS))
+
+    return sink.poll(new_requests, _answering(location, players, teams))

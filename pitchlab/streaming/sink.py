@@ -9,9 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pitchlab.plans.scratch import scratch_scope
 from pitchlab.session import STATE_SETTINGS, settings_for_now
-from pitchlab.sources.store import Draft, Store, Table
+from pitchlab.sources.store import Draft, Store, Table, Version
 
 BATCH_SECONDS = 5
+STATE_SECONDS = 3600
 
 _starting = Lock()
 
@@ -23,11 +24,13 @@ class Sink:
     Attributes:
         checkpoint: The folder for the stream's progress and state.
         batch_seconds: The pause between batches; ``None`` takes what has arrived and stops.
+        state_seconds: The period of state that expires. It must stay the same for a checkpoint.
     """
 
     store: Store
     checkpoint: str
     batch_seconds: float | None = BATCH_SECONDS
+    state_seconds: int = STATE_SECONDS
 
     def start(self, stream: DataFrame, apply: Callable[[Draft, DataFrame], None]) -> StreamingQuery:
         """Let ``apply`` turn each batch of new or changed rows into one version of the store.
@@ -45,10 +48,34 @@ class Sink:
                 batch.write.format("noop").mode("append").save()
                 return
             with scratch_scope(self.store.spark), self.store.update() as draft:
+                draft.size_like(batch)
                 apply(draft, batch)
                 draft.notes[note] = batch_id
 
-        writer = stream.writeStream.outputMode("update").foreachBatch(write_batch)
+        return self._run(stream, write_batch)
+
+    def poll(
+        self, fetch: Callable[[Version], DataFrame], apply: Callable[[Draft, DataFrame], None]
+    ) -> StreamingQuery:
+        """``start`` for input that none of Spark's sources delivers whole.
+
+        Args:
+            fetch: Gives a table of the input that a version of the store has not dealt with.
+                That makes a repeated batch harmless. Without rows, no version is published.
+        """
+
+        def write_batch(tick: DataFrame, batch_id: int) -> None:
+            with scratch_scope(self.store.spark):
+                fresh = fetch(self.store.current)
+                if not fresh.isEmpty():
+                    with self.store.update() as draft:
+                        apply(draft, fresh)
+
+        clock = self.store.spark.readStream.format("rate-micro-batch")
+        return self._run(clock.load(rowsPerBatch=1, numPartitions=1), write_batch)
+
+    def _run(self, stream: DataFrame, write: Callable[[DataFrame, int], None]) -> StreamingQuery:
+        writer = stream.writeStream.outputMode("update").foreachBatch(write)
         if self.batch_seconds is None:
             writer = writer.trigger(availableNow=True)
         else:
