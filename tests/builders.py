@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from pitchlab.plans.sizes import BUCKET_BYTES_SETTING
 from pitchlab.plans.skew import HOT_ROWS_SETTING
 from pitchlab.schemas import INPUT_TABLES
-from pitchlab.sources.store import BUCKET_BYTES_SETTING
 from pitchlab.streaming.replay import PARTS_SETTING
 
 FEED_START = datetime(2024, 3, 10, 1, 30)

@@ -18,6 +18,17 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def scan_metric(frame: DataFrame, name: str) -> int:
+    """The sum of a metric over the file scans of a collected frame, whose plan is not adaptive."""
+    leaves = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    metrics = (leaves.apply(index).metrics() for index in range(leaves.size()))
+    return sum(scan.apply(name).value() for scan in metrics if scan.contains("numFiles"))
+
+
+def rows_scanned(frame: DataFrame) -> int:
+    return scan_metric(frame, "numOutputRows")
+
+
 def by_key(rows: list[dict], *key: str) -> dict:
     """Rows by their key, which must be unique."""
     keyed = {row[key[0]] if len(key) == 1 else tuple(row[k] for k in key): row for row in rows}

@@ -5,7 +5,6 @@ from itertools import combinations_with_replacement
 import pytest
 
 from pitchlab import CLASSIC, CORRECTED
-from pitchlab.jobs.league import CHEMISTRY, PROFILES
 from pitchlab.operators.age_model import (
     AgeLine,
     age_lines_by_role,
@@ -17,6 +16,7 @@ from pitchlab.operators.metrics import METRICS
 from pitchlab.operators.prediction import chemistry_terms, rate_sides, team_strength
 from pitchlab.operators.requests import read_requests, request_squads, validate_squads
 from pitchlab.plans.scratch import materialize
+from pitchlab.sources.league import CHEMISTRY, PROFILES
 from tests.builders import frame, player, requests, win_request
 from tests.compare import by_key, rows_of
 

@@ -1,15 +1,20 @@
 """Versions, upserts and monthly snapshots."""
 
+import re
 from itertools import chain
 
 import pytest
 
+from pitchlab.history import History
+from pitchlab.jobs import monthly
+from pitchlab.plans import narrowing
 from pitchlab.plans.narrowing import Matching
+from pitchlab.plans.sizes import BUCKET_BYTES_SETTING
 from pitchlab.sources import store as store_module
 from pitchlab.sources.snapshots import load_batches, save_batches
-from pitchlab.sources.store import BUCKET_BYTES_SETTING, RETRACTED, Store, Table
+from pitchlab.sources.store import RETRACTED, Store, Table
 from tests.builders import frame, strained_session
-from tests.compare import assert_same
+from tests.compare import assert_same, plan_of, rows_scanned, scan_metric
 
 SCHEMA = "id bigint, value string"
 LOG = Table("log", SCHEMA)
@@ -138,14 +143,31 @@ def test_seeking_ids_reads_no_more_from_a_store_ten_times_as_large(spark, tmp_pa
     for size in 100_000, 1_000_000:
         store = Store(session, f"{tmp_path}/{size}")
         with store.update() as draft:
+            draft.size_like(session.range(size))
             draft.write(
                 table, session.range(size).selectExpr(f"id * 7919 % {size} id", "hex(id) value")
             )
         found = store.current.read(table, Matching(session.range(5, size, size // 3 + 1), "id"))
         assert len(found.collect()) == 3
-        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head().metrics()
-        assert scan.apply("numFiles").value() <= 3
-        assert scan.apply("numOutputRows").value() <= 9_000
+        assert re.search(r"PartitionFilters: \[bucket#\d+ IN", plan_of(found))
+        assert scan_metric(found, "numFiles") <= 3
+        assert rows_scanned(found) <= 9_000
+
+
+def test_many_ids_prune_partitions_dynamically(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(narrowing, "MAX_LISTED_IDS", 2)
+    session = strained_session(spark)
+    table, store = Table("large", SCHEMA, sought_by="id"), Store(session, str(tmp_path))
+    rows = session.range(60_000).selectExpr("id", "hex(id) AS value")
+    with store.update() as draft:
+        draft.size_like(rows)
+        draft.write(table, rows)
+    assert len(list(tmp_path.glob("large/*/bucket=*"))) == 24
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    found = store.current.read(table, Matching(session.range(3), "id"))
+    assert sorted(row["id"] for row in found.collect()) == [0, 1, 2]
+    assert "dynamicpruningexpression(bucket" in plan_of(found)
+    assert rows_scanned(found) < 9_000
 
 
 def test_ids_can_be_sought_in_an_empty_partition(spark, tmp_path):
@@ -153,6 +175,7 @@ def test_ids_can_be_sought_in_an_empty_partition(spark, tmp_path):
     session.conf.set(BUCKET_BYTES_SETTING, "100")
     table, store = Table("sparse", SCHEMA, sought_by="id"), Store(session, str(tmp_path))
     with store.update() as draft:
+        draft.size_like(session.range(100))
         draft.write(table, frame(session, SCHEMA, [(-7, "a"), (None, "b")]))
     assert store.current.read(table, Matching(session.range(-9, 9), "id")).collect() == [(-7, "a")]
     assert store.read(table).count() == 2 and store.unused_folders() == []
@@ -161,9 +184,21 @@ def test_ids_can_be_sought_in_an_empty_partition(spark, tmp_path):
 def test_saving_a_batch_again_replaces_only_that_batch(spark, tmp_path):
     schema, location = "id bigint, batch string", str(tmp_path)
     assert load_batches(spark, location, schema).isEmpty()
-    save_batches(frame(spark, schema, [(1, "0000-00"), (2, "2023-01"), (3, "2023-01")]), location)
+    first = frame(spark, schema, [(1, "0000-00"), (2, "2023-01"), (3, "2023-01")])
+    save_batches(first, location, ["id"])
     unfinished = frame(spark, schema, [(9, "0000-00")])
     unfinished.write.partitionBy("batch").parquet(f"{location}/save=000002")
-    save_batches(frame(spark, schema, [(4, "2023-01")]), location)
+    save_batches(frame(spark, schema, [(4, "2023-01")]), location, ["id"])
     loaded = load_batches(spark, location, schema)
     assert sorted(map(tuple, loaded.collect())) == [(1, "0000-00"), (4, "2023-01")]
+
+
+def test_reloading_snapshots_shuffles_no_history(strained, data_root, tmp_path):
+    profiles = History(strained, f"{data_root}/sf0.001").profiles
+    monthly.save_profiles(profiles, f"{tmp_path}/it's saved")
+    loaded = monthly.load_profiles(strained, f"{tmp_path}/it's saved")
+    careers = profiles.groupBy("player_id").count()
+    assert_same(loaded.selectExpr("player_id", "bigint(size(match_ids)) AS count"), careers)
+    assert not re.search("Exchange|Sort .*match_ids", plan_of(loaded))
+    assert "ReadSchema: struct<player_id:bigint,saved_batch:string>" in plan_of(loaded)
+    assert strained.catalog.listTables() == []

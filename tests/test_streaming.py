@@ -7,10 +7,10 @@ import pytest
 
 from pitchlab import CORRECTED
 from pitchlab.jobs import answers, league
-from pitchlab.jobs.league import APPEARANCES, CHEMISTRY, LINES, MATCHES, PROFILES
 from pitchlab.operators.age_model import rating_by_age, train_age_line
 from pitchlab.operators.metrics import player_match_counters, player_match_metrics
 from pitchlab.operators.ratings import career_form, current_form
+from pitchlab.sources.league import APPEARANCES, CHEMISTRY, LINES, MATCHES, PROFILES
 from pitchlab.sources.store import Store
 from pitchlab.sources.tables import with_tag_ids
 from pitchlab.streaming import form
