@@ -11,15 +11,27 @@ from pitchlab.operators.matches import listed_players, match_store, time_on_pitc
 from pitchlab.operators.metrics import player_match_counters, player_match_metrics
 from pitchlab.operators.ratings import match_performance, metrics_with_minutes, rating_history
 from pitchlab.plans.scratch import materialize
-from pitchlab.plans.skew import Census, take_census
+from pitchlab.plans.sizes import fits_broadcast
+from pitchlab.plans.skew import Census, lookup, take_census
 from pitchlab.rules import CLASSIC, Rules
 from pitchlab.sources.tables import Tables
 
 
 class History:
-    """Lazy DataFrames for each step of the recorded history under one set of rules."""
-
-    def __init__(self, spark: SparkSession, folder: str, rules: Rules = CLASSIC):
+    """Lazy DataFrames for each step of the recorded history under one set of rules.
+
+    Args:
+        only: A written table of distinct ``player_id``, if nobody else has to be rated.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        rules: Rules = CLASSIC,
+        only: DataFrame | None = None,
+    ):
+        self._only = only
         self.tables = Tables(spark, folder)
         self.rules = rules
 
@@ -41,12 +53,18 @@ class History:
     @cached_property
     def appearances(self) -> DataFrame:
         """One row per match and listed player, with their time on the pitch."""
-        return time_on_pitch(self.rosters, self.rules)
+        listed = time_on_pitch(self.rosters, self.rules)
+        if self._only is None:
+            return listed
+        return lookup(listed, self._only, ["player_id"], "left_semi", count_on=self.census)
 
     @cached_property
     def counters(self) -> DataFrame:
         """One row per match and player with an event."""
-        return player_match_counters(self.tables.events, self.rules)
+        events = self.tables.events
+        if self._only is not None and fits_broadcast(self._only):
+            events = lookup(events, self._only, ["player_id"], "left_semi")
+        return player_match_counters(events, self.rules)
 
     @cached_property
     def metrics(self) -> DataFrame:

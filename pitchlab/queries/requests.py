@@ -198,9 +198,13 @@ def predict_win_corrected(spark: SparkSession, data: str) -> DataFrame:
 
 
 def _profile_answers(spark: SparkSession, data: str, rules: Rules) -> DataFrame:
-    history = History(spark, data, rules)
-    players = history.tables.players
-    return reports.player_profile(_parsed(spark, data), players, history.profiles, rules)
+    players = Tables(spark, data).players
+    asked = materialize(
+        _parsed(spark, data).where("kind = 'profile'").select("request_id", "kind", "name")
+    )
+    named_ids = players.join(asked.select("name").distinct(), "name").select("player_id")
+    history = History(spark, data, rules, only=materialize(named_ids))
+    return reports.player_profile(asked, players, history.profiles, rules)
 
 
 def player_profile(spark: SparkSession, data: str) -> DataFrame:
