@@ -10,7 +10,7 @@ from pitchlab.operators.feed import parse_events, route_feed
 from pitchlab.plans.narrowing import Matching
 from pitchlab.rules import CLASSIC, UNIDENTIFIED_PLAYER, Rules
 from pitchlab.sources.store import Draft, Table
-from pitchlab.streaming.expiry import per_period
+from pitchlab.streaming.expiry import per_period, with_other_periods
 from pitchlab.streaming.sink import Sink
 
 # A longer silence ends a burst. Must divide an hour.
@@ -22,6 +22,13 @@ FEED_HEALTH = Table(
     event_lines bigint, rejects bigint, unidentified bigint""",
     key=("feed_id", "hour_start"),
 )
+PERIOD_HEALTH = Table(
+    "period_health",
+    f"{FEED_HEALTH.schema}, hour bigint, period bigint",
+    key=("hour", "feed_id", "period"),
+    sought_by="hour",
+    bucketed=False,
+)
 # All bursts of a match are replaced together, since a late event can join two of them.
 BURSTS = Table(
     "bursts",
@@ -45,20 +52,23 @@ def _slot_start(minutes: int) -> Column:
 
 def stream_feed_health(lines: DataFrame, sink: Sink) -> StreamingQuery:
     """Count each feed's lines by kind and hour of sending, and upsert the hours that change."""
-    hours = (
-        route_feed(lines)
-        .groupBy("feed_id", *named(hour_start=_slot_start(60)))
-        .agg(
-            *named(
-                line_count="count(*)",
-                match_lines="count_if(kind = 'match')",
-                event_lines="count_if(kind = 'event')",
-                rejects="count_if(kind = 'reject')",
-                unidentified=f"count_if(kind = 'event' AND player_id = {UNIDENTIFIED_PLAYER})",
-            )
-        )
-    )
-    return sink.write(hours, FEED_HEALTH)
+    counts = {
+        "line_count": "count(*)",
+        "match_lines": "count_if(kind = 'match')",
+        "event_lines": "count_if(kind = 'event')",
+        "rejects": "count_if(kind = 'reject')",
+        "unidentified": f"count_if(kind = 'event' AND player_id = {UNIDENTIFIED_PLAYER})",
+    }
+
+    def upsert(draft: Draft, changed: DataFrame) -> None:
+        hour = F.expr("coalesce(24L * unix_date(date(hour_start)) + hour(hour_start), 0)")
+        periods = with_other_periods(draft, PERIOD_HEALTH, changed.withColumn("hour", hour))
+        sums = named(**{name: f"sum({name})" for name in counts})
+        draft.write(FEED_HEALTH, periods.groupBy(*FEED_HEALTH.key).agg(*sums))
+
+    routed = route_feed(lines).withColumn("hour_start", _slot_start(60))
+    hours = per_period(routed, FEED_HEALTH.key, sink.state_seconds, *named(**counts))
+    return sink.start(hours, upsert)
 
 
 def _merge_slots(slots: DataFrame) -> DataFrame:

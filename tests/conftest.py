@@ -4,6 +4,7 @@ import os
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
+from hypothesis import settings
 from pyspark.sql import SparkSession
 
 from pitchlab.plans.scratch import SHARED_FOLDER_SETTING
@@ -18,6 +19,10 @@ JVM_OPTIONS = (
     " -XX:ReservedCodeCacheSize=1g -XX:TieredStopAtLevel=1"
 )
 
+# Spark shares the machine, so the time that one example takes says nothing about it.
+settings.register_profile("beside Spark", deadline=None)
+settings.load_profile("beside Spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
