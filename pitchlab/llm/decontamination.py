@@ -2,7 +2,7 @@
 
 The normalised n-grams of the benchmark are broadcast as a hash set. Every window of words
 in the corpus probes it where it lies, and a hit counts once the words themselves agree.
-Only the hits are shuffled.
+Only the hits are shuffled, and only a document's distinct ones look up their items.
 """
 
 import math
@@ -24,9 +24,11 @@ SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).is
 WORD = f"[^{SEPARATORS}]+"
 # A larger set of n-grams is broadcast in shares of about this size, one per pass over the corpus.
 BROADCAST_BYTES = 128 << 20
-# What an n-gram takes in the hash set beside its text and its item ids.
+# What an n-gram takes in the hash set beside its text.
 ENTRY_BYTES = 128
 
+_NGRAM = ["ngram_hash", "ngram"]
+
 
 def _words() -> Column:
     lowered = F.translate(F.expr(TEXT), string.ascii_uppercase, string.ascii_lowercase)
@@ -37,8 +39,8 @@ def _window() -> Column:
     return F.expr("slice(words, start + 1, width)")
 
 
-def _ngrams(benchmark: DataFrame, window_words: int) -> DataFrame:
-    """One row per distinct window of the benchmark, with the ``item_ids`` that have it."""
+def _item_ngrams(benchmark: DataFrame, window_words: int) -> DataFrame:
+    """A table of the distinct windows of each ``item_id``."""
     described = named(
         ngram=F.array_join(_window(), " "), ngram_hash=F.xxhash64(_window()), word="words[start]"
     )
@@ -47,8 +49,8 @@ def _ngrams(benchmark: DataFrame, window_words: int) -> DataFrame:
         .where("size(words) > 0")
         .withColumn("width", F.least(F.size("words"), F.lit(window_words)))
         .withColumn("start", F.expr("explode(sequence(0, size(words) - width))"))
-        .groupBy(*described, "width")
-        .agg(*named(item_ids="collect_set(item_id)"))
+        .select(*described, "width", "item_id")
+        .distinct()
     )
 
 
@@ -56,18 +58,15 @@ def _occurrences(docs: DataFrame, ngrams: DataFrame) -> DataFrame:
     """Where in which documents a set of n-grams of checked size occurs."""
     # A window is hashed only at a word that opens an n-gram, and only in such n-grams' widths.
     openings = ngrams.select("word", "width").distinct()
-    hash_set = ngrams.groupBy("ngram_hash").agg(
-        *named(items_of="map_from_entries(collect_list(struct(ngram, item_ids)))")
-    )
-    verified = F.try_element_at("items_of", F.array_join(_window(), " "))
-    return (
+    # As a plain equality, the check of the words would become a join key and run for every window.
+    return materialize(
         docs.select(doc_key(), _words())
         .selectExpr("*", "posexplode(words) AS (start, word)")
         .join(F.broadcast(openings), "word")
         .withColumn("ngram_hash", F.xxhash64(_window()))
-        .join(F.broadcast(hash_set), "ngram_hash")
-        .select("doc_key", "start", "width", *named(item_ids=verified))
-        .where("item_ids IS NOT NULL")
+        .join(F.broadcast(ngrams.select(_NGRAM)), "ngram_hash")
+        .where(F.array_contains(F.array("ngram"), F.array_join(_window(), " ")))
+        .select("doc_key", "start", "width", *_NGRAM)
     )
 
 
@@ -91,24 +90,21 @@ def benchmark_hits(
         A table with the ``doc_key`` of each such document, the sorted places of its
         ``hit_words``, from 0, and the sorted ``item_ids`` whose windows occur in it.
     """
-    ngrams = _ngrams(benchmark, window_words)
-    entry_bytes = f"{ENTRY_BYTES} + octet_length(ngram) + 8 * size(item_ids)"
-    total_bytes = ngrams.selectExpr(f"sum({entry_bytes})").first()[0] or 0
+    item_ngrams = _item_ngrams(benchmark, window_words)
+    ngrams = materialize(item_ngrams.drop("item_id").distinct())
+    total_bytes = ngrams.selectExpr(f"sum({ENTRY_BYTES} + octet_length(ngram))").first()[0] or 1
     passes = math.ceil(total_bytes / broadcast_bytes)
-    if passes <= 1:
-        found = _occurrences(docs, ngrams)
-    else:
-        shares = (ngrams.where(f"pmod(ngram_hash, {passes}) = {turn}") for turn in range(passes))
-        found = reduce(DataFrame.union, (materialize(_occurrences(docs, s)) for s in shares))
-    distinct = "sort_array(array_distinct(flatten(collect_list({}))))".format
-    return materialize(
-        found.groupBy("doc_key").agg(
-            *named(
-                hit_words=distinct("sequence(start, start + width - 1)"),
-                item_ids=distinct("item_ids"),
-            )
-        )
+    shares = (ngrams.where(f"pmod(ngram_hash, {passes}) = {turn}") for turn in range(passes))
+    found = reduce(DataFrame.union, (_occurrences(docs, share) for share in shares))
+    covered = "flatten(collect_set(sequence(start, start + width - 1)))"
+    words = found.groupBy("doc_key").agg(*named(hit_words=f"sort_array(array_distinct({covered}))"))
+    distinct_hits = found.select("doc_key", *_NGRAM).distinct()
+    items = (
+        lookup(distinct_hits, item_ngrams, _NGRAM, "inner", count_on=found)
+        .groupBy("doc_key")
+        .agg(*named(item_ids="sort_array(collect_set(item_id))"))
     )
+    return materialize(words.join(items, "doc_key"))
 
 
 def contamination_report(docs: DataFrame, hits: DataFrame) -> DataFrame:
@@ -130,7 +126,11 @@ def drop_contaminated(docs: DataFrame, hits: DataFrame) -> DataFrame:
 
 
 def remove_contaminated_spans(docs: DataFrame, hits: DataFrame) -> DataFrame:
-    """Every row of ``docs``, with each hit word and the separators after it cut from its text."""
+    """Every row of ``docs``, with each hit word and the separators after it cut from its text.
+
+    A null or empty text stays as it is, and a long one is cut whole. Repeated rows are cut alike,
+    other columns pass through whatever their names, and no rows give no rows.
+    """
     text = F.col("row.text")
     opening = F.regexp_extract(text, f"^[{SEPARATORS}]*", 0)
     pieces = F.regexp_extract_all(text, F.lit(f"{WORD}[{SEPARATORS}]*"), 0)

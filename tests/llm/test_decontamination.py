@@ -1,13 +1,16 @@
 """Benchmark passages are found word for word, and only they are removed."""
 
-from collections import Counter
+import hashlib
+import re
+from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 
-from pitchlab.llm import decontamination
+from pitchlab.llm import decontamination, queries
 from pitchlab.llm.decontamination import benchmark_hits, contamination_report
 from tests.builders import frame
-from tests.llm.corpus import LONG_TEXT, ODD_ROWS, counted, documents, prose
+from tests.llm.corpus import LONG_TEXT, ODD_ROWS, counted, documents, given_rows, prose
 
 ITEMS = [(10, "One two three four five"), (9, "two THREE four"), (3, "Éa b2"), (4, "?!"), (5, None)]
 ROWS = [
@@ -64,3 +67,32 @@ def test_odd_rows(spark, odd):
 def test_an_empty_table_on_either_side(spark, odd, nothing):
     assert benchmark_hits(odd, benchmark(spark, [])).isEmpty()
     assert contamination_report(nothing, benchmark_hits(nothing, benchmark(spark, ITEMS))).isEmpty()
+
+
+def test_a_page_that_reprints_a_benchmark_with_a_shared_instruction(spark):
+    items = [(n, f"{prose(0, 13)} q{n}") for n in range(20_000)]
+    docs = documents(spark, [(1, " ".join(text for _, text in items))])
+    report = contamination_report(docs, benchmark_hits(docs, benchmark(spark, items))).first()
+    assert (report["n_hit"], report["item_ids"]) == (280_000, list(range(20_000)))
+
+
+def test_the_query_equals_a_plain_search(spark, data_root):
+    def words(text):
+        return re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower())
+
+    data, items_of, wanted = f"{data_root}/sf0.01", defaultdict(set), Counter()
+    for item in pq.read_table(f"{data}/benchmark.parquet").to_pylist():
+        if of_item := words(item["text"]):
+            for start in range(max(len(of_item) - 9, 1)):
+                items_of[tuple(of_item[start : start + 10])].add(str(item["item_id"]))
+    widths = set(map(len, items_of))
+    for doc_id, text in given_rows(data):
+        of_text, hit, items = words(text), set(), set()
+        for start in range(len(of_text)):
+            for window in {tuple(of_text[start : start + n]) for n in widths} & items_of.keys():
+                hit.update(range(start, start + len(window)))
+                items |= items_of[window]
+        digest = hashlib.sha256(",".join(sorted(items)).encode()).hexdigest()
+        wanted[doc_id, len(of_text), len(hit), len(items), digest, bool(hit)] += 1
+    result = queries.benchmark_contamination(spark, data)
+    assert counted(result, *result.columns) == wanted
