@@ -1,10 +1,12 @@
 """Writing pages to WARC archives and reading archives back, as tables of chunks.
 
 In both directions a payload is a series of rows with a record id and a chunk number.
-Tasks compress, decompress and digest those rows as they pass, so none allocates a whole
-record, and a record of any size can be read. Executors open the files through PyArrow.
+Tasks compress, decompress and digest those rows as they pass, so a record of any size can be
+read. A page that is written arrives as one cell, and its chunks are cut from a view of that;
+no record is ever put together. Executors open the files through PyArrow.
 """
 
+import hashlib
 import io
 import uuid
 import zlib
@@ -19,7 +21,7 @@ from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from pitchlab.functions import named
 from pitchlab.llm.warc_format import RECORD_END, read_archive, record_head
@@ -62,7 +64,7 @@ def _locate(location: str) -> tuple[FileSystem, str]:
 
 
 def _records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
-    """The fields of each page's record, and the ``payload`` that it holds."""
+    """The fields of each page's record, and the ``payload`` that it holds or revisits."""
     # A name-based UUID, so that a retried task gives a record the same id.
     name = F.md5(F.to_json(F.struct("page_id", "url", "sha256")))
     record_id = F.regexp_replace(
@@ -90,20 +92,43 @@ def _records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
         f"if({revisits}, original.page_id, NULL) AS refers_to",
         f"if({revisits}, original.record_id, NULL) AS refers_to_record",
         "payload_bytes",
-        "unhex(sha1(payload)) AS sha1",
-        f"if({revisits}, X'', payload) AS payload",
+        "payload",
     )
 
 
+def _record_chunks(record: dict, payload: memoryview, chunk_bytes: int) -> Iterator[dict]:
+    """The chunks of a record. Its head states the digest, so they are digested in a first pass."""
+    starts, digest = range(0, len(payload) or 1, chunk_bytes), hashlib.sha1()
+    for start in starts:
+        digest.update(payload[start : start + chunk_bytes])
+    if record["record_type"] == "revisit":
+        starts, payload = [0], b""
+    for chunk_no, start in enumerate(starts):
+        yield record | {
+            "sha1": digest.digest(),
+            "chunk_no": chunk_no,
+            "is_last": start == starts[-1],
+            "data": bytes(payload[start : start + chunk_bytes]),
+        }
+
+
 def _chunks(records: DataFrame, chunk_bytes: int) -> DataFrame:
-    """One row per ``chunk_no`` of each record, in order. An empty payload is one empty chunk."""
-    piece = f"substring(payload, i * {chunk_bytes} + 1, {chunk_bytes})"
-    pieces = f"transform(sequence(0, last), i -> {piece})"
-    return (
-        records.selectExpr("*", f"int(greatest(length(payload) - 1, 0) div {chunk_bytes}) AS last")
-        .selectExpr("* EXCEPT (payload)", f"posexplode_outer({pieces}) AS (chunk_no, data)")
-        .selectExpr("* EXCEPT (last)", "chunk_no = last AS is_last")
-    )
+    """One row per ``chunk_no`` of each record, in order. Without a payload, one empty chunk."""
+    fields = [CHUNK.field(name) for name in ("chunk_no", "is_last", "data")]
+    heads = to_arrow_schema(records.drop("payload").schema)
+    schema = pa.schema([*heads, pa.field("sha1", pa.binary()), *fields])
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunks = (
+            chunk
+            for batch in batches
+            for record, cell in zip(batch.select(heads.names).to_pylist(), batch["payload"])
+            for chunk in _record_chunks(record, memoryview(cell.as_buffer()), chunk_bytes)
+        )
+        for some in batched(chunks, CHUNKS_AT_ONCE):
+            yield pa.RecordBatch.from_pylist(list(some), schema)
+
+    return records.mapInArrow(cut, from_arrow_schema(schema))
 
 
 def _fill(file: pa.NativeFile, chunks: Iterator[dict], date: str, file_bytes: int) -> int:

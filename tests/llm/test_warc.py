@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import io
+import time
 import tracemalloc
 import zlib
 from collections import Counter
@@ -10,9 +11,10 @@ from datetime import UTC, datetime
 from types import SimpleNamespace
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from pitchlab.llm import warc
+from pitchlab.llm import queries, warc
 from pitchlab.llm.warc_format import read_archive
 from tests.builders import frame
 from tests.compare import rows_of
@@ -147,3 +149,27 @@ def test_no_pages_and_no_second_write(spark, tmp_path):
     assert warc.read_chunks(warc.write_archives(pages(spark, []), str(tmp_path))).isEmpty()
     with pytest.raises(FileExistsError):
         warc.write_archives(pages(spark, PAGES), str(tmp_path))
+
+
+def test_the_time_to_write_a_page_grows_with_its_size_only(spark, tmp_path):
+    def seconds(megabytes):
+        html = f"repeat(string(id), {megabytes << 20}) AS html"
+        page = spark.range(1).selectExpr("id AS page_id", "'u' AS url", html)
+        start = time.monotonic()
+        warc.write_archives(page, f"{tmp_path}/{megabytes}")
+        return time.monotonic() - start
+
+    assert seconds(32) * 12 > seconds(256)
+
+
+def test_the_query_equals_a_plain_grouping_of_the_pages(spark, data_root):
+    rows = pq.read_table(f"{data_root}/sf0.01/pages.parquet").sort_by("page_id").to_pylist()
+    payloads = {row["page_id"]: (row["html"] or "").encode() for row in rows}
+    last_with = {payload: page_id for page_id, payload in payloads.items()}
+    wanted = Counter(
+        (page_id, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode())
+        + (("response", None) if last_with[payload] == page_id else ("revisit", last_with[payload]))
+        for page_id, payload in payloads.items()
+    )
+    result = queries.warc_round_trip(spark, f"{data_root}/sf0.01").where("intact")
+    assert counted(result, *result.columns[:5]) == wanted
