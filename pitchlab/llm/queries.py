@@ -19,9 +19,11 @@ from pitchlab.functions import evaluated_once, named
 from pitchlab.llm import alignment, bpe, quality, toxicity, warc, whitening
 from pitchlab.llm.decontamination import benchmark_hits, contamination_report
 from pitchlab.llm.exact_dedup import exact_duplicates
+from pitchlab.llm.labelled_findings import labelled_findings
 from pitchlab.llm.labelled_pages import labelled_pages
 from pitchlab.llm.main_text import extract_main_text, fit_block_tree
 from pitchlab.llm.repeats import remove_repeats
+from pitchlab.llm.secret_scan import common_words, fit_secret_forest, scan_secrets
 from pitchlab.llm.simhash import near_duplicates
 from pitchlab.llm.token_counts import length_histogram, token_counts
 from pitchlab.llm.tokenizer import Tokenizer, load_tokenizer
@@ -141,6 +143,17 @@ def warc_round_trip(spark: SparkSession, data: str) -> DataFrame:
     )
 
 
+def leaked_secrets(spark: SparkSession, data: str) -> DataFrame:
+    """Every secret that a forest trained on the library's own labelled findings confirms.
+
+    A document's ``source`` is its path. Odd rows are treated as by ``scan_secrets``.
+    """
+    docs = read_table(spark, data, "documents")
+    dictionary = common_words(docs)
+    forest = fit_secret_forest(labelled_findings(spark, dictionary), dictionary)
+    return scan_secrets(docs, forest, path="source")
+
+
 def toxicity_predictions(spark: SparkSession, data: str) -> DataFrame:
     """Each document's toxicity, by a model trained on the labelled ones that are not held out."""
     docs = read_table(spark, data, "documents")

@@ -8,7 +8,7 @@ A finding is a ``value``, the text just ``before`` and ``after`` it, and the ``p
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import groupby
 
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from pitchlab.functions import evaluated_once, named
 from pitchlab.llm.documents import TEXT, doc_key
+from pitchlab.llm.trees import tree_sql
 from pitchlab.plans.scratch import materialize
 
 THRESHOLD = 0.5
@@ -29,21 +30,29 @@ DEPTH = 8
 CONTEXT_CHARACTERS = 40
 DICTIONARY_WORDS = 4000
 SHORTEST_WORD, LONGEST_WORD = 3, 8
+# Each look at a value's characters copies it, so a long one is looked at in pieces.
+PIECE_CHARACTERS = 64
 
+# What a match may hold before its value: a command-line option, or the rest of an assignment.
+_OPTION, _ASSIGNMENT, _QUOTE = r"--[a-zA-Z][\w-]*+[ \t]++", r">?+[ \t]*+", r"[\"']?+"
+LEAD = f"^(?:{_OPTION}|{_ASSIGNMENT}){_QUOTE}"
 CANDIDATE = (
     r"(?<![\w+/-])(?:"
     r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"
-    # The password in a URL, a signed web token, any long token, and any assigned value.
-    r"|(?<=:)[^\s:@/]{6,}+(?=@)"
+    # The password in a URL, a signed web token, and the only word in an element.
+    r"|(?<=:)[^\s:@/]++(?=@)"
     r"|eyJ[\w-]{8,}+(?:\.[\w-]++){0,2}"
-    r"|(?<=[:=]|[:=][ \t\"']|[:=][ \t][\"'])(?!//)[^\s\"'`,;]{8,}+"
+    r"|(?<=>)[^\s<>\"']++(?=</)"
+    # A value of any length that is assigned or follows an option, and any long token.
+    rf"|(?:(?<=[:=]){_ASSIGNMENT}|{_OPTION}(?!-)){_QUOTE}(?!//|[:=]|-----)[^\s\"'`,;]++"
     r"|[\w+/-]{16,}+={0,2}"
     r")"
 )
 # How credentials of well-known public formats begin.
 KNOWN_FORMAT = r"^(?:A[KS]IA[0-9A-Z]{16}$|gh[pousr]_|xox[abprs]-|[sr]k[-_]|AIza|eyJ|-----BEGIN )"
 PLACEHOLDER = r"(?i)example|your|change.?me|dummy|sample|redacted|xxxx|\*\*\*|^[$<{%]"
-CREDENTIAL_WORDS = r"passw(?:or)?d|pwd|secret|token|credential|bearer|auth|key"
+CODE = r"^[A-Za-z_][\w.]*+[(\[<]|^[a-z_]++\.[A-Za-z_.]++$"
+CREDENTIAL_WORDS = r"pass(?:w(?:or)?d|phrase)?|pwd|secret|token|credential|bearer|auth|key"
 HARMLESS_WORDS = r"sha\d*|md5|commit|checksum|digest|etag|uuid|id|revision|integrity|example"
 SENSITIVE_PATH = r"(?i)\.env|conf|credential|secret|deploy|settings|\.pem$"
 HARMLESS_PATH = r"(?i)test|fixture|example|sample|docs?/|readme|lock|\.sum$"
@@ -65,13 +74,15 @@ def find_candidates(docs: DataFrame, path: str | None = None) -> DataFrame:
         ),
     )
     # A long name is itself a candidate, so the context reaches back over the one before.
-    lead_in = "concat_ws('', get(values, i - 1), gaps[i])"
+    lead_in = "concat_ws('', get(values, i - 1), gaps[i], leads[i])"
+    leads = F.transform("values", lambda value: F.regexp_extract(value, LEAD, 0))
     finding = f"""struct(
-        value, length(gaps[i]),
+        substr(value, length(leads[i]) + 1), length(gaps[i]) + length(leads[i]),
         right({lead_in}, {CONTEXT_CHARACTERS}), left(gaps[i + 1], {CONTEXT_CHARACTERS}))"""
     findings = (
         texts.where("size(values) > 0")
         .withColumn("gaps", evaluated_once(F.split("text", CANDIDATE)))
+        .withColumn("leads", evaluated_once(leads))
         .selectExpr(
             "doc_key", "path", f"posexplode_outer(transform(values, (value, i) -> {finding}))"
         )
@@ -96,20 +107,21 @@ def common_words(docs: DataFrame, how_many: int = DICTIONARY_WORDS) -> list[str]
 
 
 def _coverage(dictionary: Sequence[str]) -> Column:
-    """The share of the bytes of ``lowered`` that lie inside some dictionary word."""
+    """The share of the characters of a value's ``pieces`` that lie inside some dictionary word."""
     plain = (word for word in dictionary if re.fullmatch("[a-z]+", word))
     cases = "".join(
-        f"WHEN string(substring(lowered, i, {n})) IN ({', '.join(map(repr, words))}) THEN {n} "
+        f"WHEN string(substring(piece, i, {n})) IN ({', '.join(map(repr, words))}) THEN {n} "
         for n, words in groupby(sorted(plain, key=len, reverse=True), len)
     )
     longest = f"CASE {cases} ELSE 0 END" if cases else "0"
+    in_piece = f"transform(sequence(1, least(length(piece), {PIECE_CHARACTERS})), i -> {longest})"
     return F.expr(
         f"""aggregate(
-            transform(sequence(1, length(lowered)), i -> {longest}),
+            flatten(transform(pieces, piece -> {in_piece})),
             struct(0 AS ahead, 0 AS covered),
             (s, n) -> struct(
                 greatest(s.ahead, n, 1) - 1, s.covered + int(greatest(s.ahead, n) > 0)),
-            s -> s.covered / greatest(length(lowered), 1))"""
+            s -> s.covered / greatest(length(value), 1))"""
     )
 
 
@@ -130,10 +142,11 @@ def _features(dictionary: Sequence[str]) -> dict[str, Column]:
         "dictionary_coverage": _coverage(dictionary),
         "known_format": value.rlike(KNOWN_FORMAT),
         "placeholder": value.rlike(PLACEHOLDER),
+        "code": value.rlike(CODE),
         "sensitive_path": path.rlike(SENSITIVE_PATH),
         "harmless_path": path.rlike(HARMLESS_PATH),
-        "named_credential": before.rlike(rf"(?i)(?:{CREDENTIAL_WORDS})\W{{1,5}}$|://[^\s/]+:$"),
-        "named_harmless": before.rlike(rf"(?i)(?<![a-z])(?:{HARMLESS_WORDS})\W{{1,5}}$"),
+        "named_credential": before.rlike(rf"(?i)(?:{CREDENTIAL_WORDS})\W+$|://[^\s/]+:$"),
+        "named_harmless": before.rlike(rf"(?i)(?<![a-z])(?:{HARMLESS_WORDS})\W+$"),
         "near_credential": around.rlike(f"(?i){CREDENTIAL_WORDS}"),
         "near_harmless": around.rlike(rf"(?i)\b(?:{HARMLESS_WORDS})\b"),
     }
@@ -145,10 +158,13 @@ def with_features(findings: DataFrame, dictionary: Sequence[str]) -> DataFrame:
         name: F.coalesce(feature.cast("double"), F.lit(0.0))
         for name, feature in _features(dictionary).items()
     }
+    letters = F.lower(F.regexp_replace("value", "[^a-zA-Z]", " "))
+    overlapping = f"(?=(.{{1,{PIECE_CHARACTERS + LONGEST_WORD - 1}}})).{{1,{PIECE_CHARACTERS}}}"
+    pieces = F.regexp_extract_all(letters, F.lit(overlapping)).cast("array<binary>")
     return (
-        findings.withColumn("lowered", F.expr("binary(lower(coalesce(value, '')))"))
+        findings.withColumn("pieces", pieces)
         .withColumn("features", evaluated_once(F.struct(*named(**numbers))))
-        .drop("lowered")
+        .drop("pieces")
     )
 
 
@@ -166,17 +182,6 @@ class SecretForest:
         return described.withColumn("score", evaluated_once(score)).drop("features")
 
 
-def _tree_sql(lines: Iterator[str], names: Sequence[str]) -> str:
-    """Turn the next node of MLlib's listing of a tree, with all below it, into SQL."""
-    line = next(lines).strip()
-    if line.startswith("Predict: "):
-        return str(round(float(line.removeprefix("Predict: "))))
-    feature, threshold = re.fullmatch(r"If \(feature (\d+) <= (\S+)\)", line).groups()
-    lower = _tree_sql(lines, names)
-    next(lines)
-    return f"if(features.{names[int(feature)]} <= {threshold}D, {lower}, {_tree_sql(lines, names)})"
-
-
 def fit_secret_forest(
     reviewed: DataFrame, dictionary: Sequence[str], max_findings: int = MAX_FINDINGS
 ) -> SecretForest:
@@ -199,8 +204,8 @@ def fit_secret_forest(
         numTrees=TREES, maxDepth=DEPTH, featureSubsetStrategy="0.5", seed=1
     )
     model = learner.fit(VectorAssembler(inputCols=names, outputCol="features").transform(sample))
-    listings = (iter(tree.toDebugString.splitlines()[1:]) for tree in model.trees)
-    return SecretForest(dictionary, [_tree_sql(listing, names) for listing in listings])
+    features = [f"features.{name}" for name in names]
+    return SecretForest(dictionary, [tree_sql(tree, features) for tree in model.trees])
 
 
 def scan_secrets(

@@ -1,12 +1,16 @@
 """Candidates, their features and the forest. Every credential here is made up for the test."""
 
+import base64
 import random
 import re
 import string
+import time
 
+import pyarrow.parquet as pq
 import pytest
 
-from pitchlab.llm import secret_scan
+from pitchlab.llm import queries, secret_scan
+from pitchlab.llm.labelled_findings import labelled_findings
 from tests.builders import frame
 from tests.compare import plan_of, rows_of
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, counted, documents, prose
@@ -14,6 +18,25 @@ from tests.llm.corpus import LONG_TEXT, ODD_ROWS, counted, documents, prose
 FINDINGS = "value string, before string, after string, path string, is_secret boolean"
 WORDS = ["load", "user", "account", "factory", "default", "window", "manager"]
 TOKEN = "q8Zr2LmX0vB7tK4pWn5C"
+# Ways to leak a value and to hold a harmless one that the library's labelled findings lack.
+UNSEEN_LEAKS = [
+    "password  =  {}",
+    "'password' => '{}'",
+    "mysql --password {} -v",
+    "<password>{}</password>",
+    "export DB_PASS={}",
+    '"apiKey": "{}",',
+    "secret := `echo`; auth:\t{}",
+]
+UNSEEN_HARMLESS = [
+    "<etag>{}</etag>",
+    "git checkout --revision {}",
+    "video?v={}",
+    "token: Optional[str] = None",
+    "password = os.environ.get('PW')",
+    "password: required",
+    "Note: see {} below",
+]
 
 
 def reviewed(seed, how_many):
@@ -105,3 +128,42 @@ def test_no_rows_and_no_reviews(spark, nothing):
     )
     assert secret_scan.scan_secrets(nothing, lenient).isEmpty()
     assert secret_scan.scan_secrets(documents(spark, [(1, TOKEN)]), lenient).count() == 1
+
+
+def test_kinds_that_training_never_saw_are_told_apart(spark):
+    rng = random.Random(1)
+    forms = [form for form in UNSEEN_LEAKS + UNSEEN_HARMLESS for _ in range(20)]
+    symbols, image = string.ascii_letters + string.digits, base64.b64encode(rng.randbytes(900))
+    texts = [form.format("".join(rng.choices(symbols, k=rng.randint(7, 20)))) for form in forms]
+    texts.append(f'<img src="data:image/png;base64,{image.decode()}">')
+    starter = secret_scan.fit_secret_forest(labelled_findings(spark, WORDS), WORDS)
+    secrets = secret_scan.scan_secrets(documents(spark, list(enumerate(texts))), starter)
+    flagged, leaks = {row["doc_id"] for row in rows_of(secrets)}, range(20 * len(UNSEEN_LEAKS))
+    caught = len(flagged.intersection(leaks))
+    assert caught >= 0.95 * max(len(flagged), len(leaks))
+
+
+def test_a_token_of_megabytes_is_judged_whole_in_seconds(spark):
+    finding = frame(spark, FINDINGS, [("9account" * 600_000, None, None, None, None)])
+    start = time.monotonic()
+    described = secret_scan.with_features(finding, WORDS).select("features.*").first()
+    assert (described["length"], described["dictionary_coverage"]) == (4_800_000, 7 / 8)
+    assert time.monotonic() - start < 120
+
+
+def test_the_query_finds_the_given_secrets_and_little_else(spark, data_root):
+    leak = re.compile(r'AKIA[A-Z0-9]{16}|(?i:(?<=password=)|(?<=token = "))[0-9a-fA-F]{16,}')
+    planted = {
+        (row["doc_id"], match.start())
+        for row in pq.read_table(f"{data_root}/sf0.1/documents.parquet").to_pylist()
+        for match in leak.finditer(row["text"])
+    }
+    found = set(counted(queries.leaked_secrets(spark, f"{data_root}/sf0.1"), "doc_id", "start"))
+    assert len(found & planted) >= 0.98 * max(len(found), len(planted), 1)
+
+
+def test_the_query_takes_odd_rows(spark, tmp_path):
+    docs = documents(spark, [*ODD_ROWS, (None, f"password={TOKEN}")])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    secrets = queries.leaked_secrets(spark, str(tmp_path))
+    assert counted(secrets, "doc_id", "start") == {(None, 9): 1}
