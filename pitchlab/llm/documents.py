@@ -35,10 +35,10 @@ def packed(docs: DataFrame) -> DataFrame:
     return docs.select(doc_key(), F.struct("*").alias("row"))
 
 
-def _sifted(rows: DataFrame, keys: DataFrame) -> DataFrame:
+def sifted(rows: DataFrame, keys: DataFrame, key: str = "doc_key") -> DataFrame:
     """Mark as ``suspect`` the rows with one of the keys, and a few others, without a shuffle."""
-    word = F.expr(f"pmod(xxhash64(doc_key), {FILTER_WORDS})").alias("word")
-    mask = " | ".join(f"shiftleft(1L, shiftright(hash(doc_key), {bits}))" for bits in (0, 6, 12))
+    word = F.expr(f"pmod(xxhash64({key}), {FILTER_WORDS})").alias("word")
+    mask = " | ".join(f"shiftleft(1L, shiftright(hash({key}), {bits}))" for bits in (0, 6, 12))
     bloom_filter = keys.groupBy(word).agg(*named(bits=f"bit_or({mask})"))
     return (
         rows.select("*", word)
@@ -55,9 +55,9 @@ def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
     rows, keys = packed(docs), keys.select("doc_key")
     if fits_broadcast(keys) or keys.count() > FILTER_KEYS:
         return lookup(rows, keys, ["doc_key"], "left_anti").select("row.*")
-    sifted = _sifted(rows, keys)
-    cleared = lookup(sifted.where("suspect"), keys, ["doc_key"], "left_anti", costly=True)
-    return sifted.where("NOT suspect").unionByName(cleared).select("row.*")
+    marked = sifted(rows, keys)
+    cleared = lookup(marked.where("suspect"), keys, ["doc_key"], "left_anti", costly=True)
+    return marked.where("NOT suspect").unionByName(cleared).select("row.*")
 
 
 def kept_once(docs: DataFrame, verdicts: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from pitchlab.llm.exact_dedup import exact_duplicates
 from pitchlab.llm.labelled_findings import labelled_findings
 from pitchlab.llm.labelled_pages import labelled_pages
 from pitchlab.llm.main_text import extract_main_text, fit_block_tree
-from pitchlab.llm.repeats import remove_repeats
+from pitchlab.llm.repeats import remove_repeats, repeated_words
 from pitchlab.llm.secret_scan import common_words, fit_secret_forest, scan_secrets
 from pitchlab.llm.simhash import near_duplicates
 from pitchlab.llm.token_counts import length_histogram, token_counts
@@ -30,6 +30,7 @@ from pitchlab.llm.tokenizer import Tokenizer, load_tokenizer
 from pitchlab.llm.tokenizer_pair import TokenizerPair, load_tokenizer_pair
 from pitchlab.llm.training import is_held_out, training_labels
 from pitchlab.plans.scratch import materialize_bulk, scratch_path
+from pitchlab.plans.skew import lookup
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 ALIGNED_FILES = "byte_bpe_50k.json", "piece_bpe_32k.model"
@@ -97,15 +98,28 @@ def near_duplicate_components(spark: SparkSession, data: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data: str) -> DataFrame:
-    """What is left of each document without any copy of a passage of 400 bytes that repeats."""
-    cut = remove_repeats(read_table(spark, data, "documents"), min_length=400, keep_first=False)
-    return cut.selectExpr(
-        "doc_id",
+    """What is left of each document without any copy of a passage of 400 bytes that repeats.
+
+    A passage of over 50 short words can be under 400 bytes and so stay. ``n_passage_words`` counts
+    the words in all repeated passages of over 50, and ``has_repeats`` marks either kind.
+    """
+    docs = read_table(spark, data, "documents")
+    passages = repeated_words(docs, min_words=51, keep_first=False).selectExpr(
+        "doc_key", "aggregate(spans, 0L, (n, span) -> n + span.end - span.start) AS n_words"
+    )
+    cut = remove_repeats(docs, min_length=400, keep_first=False).selectExpr(
+        "doc_key",
         "n_bytes",
         "n_bytes - length(kept) AS n_removed",
         "bigint(size(spans)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
     )
+    return lookup(cut, passages, ["doc_key"], costly=True).selectExpr(
+        "doc_key.doc_id",
+        *cut.columns[1:],
+        "coalesce(n_words, 0) AS n_passage_words",
+        "n_removed > 0 OR n_words IS NOT NULL AS has_repeats",
+    )
 
 
 def exact_duplicate_groups(spark: SparkSession, data: str) -> DataFrame:

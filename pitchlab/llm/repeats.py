@@ -5,7 +5,7 @@ shortest length that counts, has an anchor that equal windows share, so only suf
 the same anchor have to be sorted together.
 
 1. Texts are cut into runs of windows with one anchor. Only the anchors are shuffled, and a
-   run whose anchor occurs nowhere else is left alone.
+   run whose anchor occurs nowhere else is left alone, as is a text with only such runs.
 2. The other runs fetch their bytes as segments, and equal segments collapse into their
    first occurrence. A passage in a billion documents is sorted once.
 3. An anchor that still has too many windows for one task is cut by longer anchors, until at
@@ -16,33 +16,39 @@ the same anchor have to be sorted together.
 
 from collections.abc import Iterator
 from functools import reduce
-from itertools import groupby
-from operator import itemgetter
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from pitchlab.functions import named
-from pitchlab.llm.documents import TEXT_BYTES, doc_key
-from pitchlab.llm.suffix_arrays import anchored_runs, spared_edges
-from pitchlab.plans.scratch import materialize, materialize_bucketed, materialize_bulk
+from pitchlab.functions import evaluated_once, named
+from pitchlab.llm.documents import TEXT_BYTES, doc_key, sifted
+from pitchlab.llm.suffix_arrays import CODE_BYTES, anchored_runs, spared_edges, word_codes
+from pitchlab.plans.scratch import materialize, materialize_bucketed, materialize_bulk, release
 from pitchlab.plans.sizes import shuffle_width
 from pitchlab.plans.skew import lookup
 
 MIN_LENGTH = 400
-# The bytes of all windows that one suffix array may sort. A task needs up to five times this.
+MIN_WORDS = 51
+# The bytes of all windows that one suffix array may sort. A task needs up to ten times this.
 PART_BYTES = 16 << 20
 # Each cut of a crowded anchor shrinks by this factor the part of a window outside its anchor.
 SHRINK = 8
-ROWS_AT_ONCE = 1024
 
 
-def _bucketed_texts(docs: DataFrame) -> DataFrame:
-    """Each document's ``bytes`` and ``copies``, shuffled once for all the joins that follow."""
-    texts = docs.groupBy(doc_key()).agg(*named(bytes=f"first({TEXT_BYTES})", copies="count(*)"))
-    return materialize_bucketed(texts, "doc_key", shuffle_width(docs.sparkSession))
+def _slices(starts: str, ends: str) -> Column:
+    """Ranges of ``bytes``. Spark's ``substring`` would copy the whole value for each."""
+
+    @F.arrow_udf("array<binary>")
+    def slices(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
+        rows = zip(texts.to_pylist(), starts.to_pylist(), ends.to_pylist(), strict=True)
+        pieces = ([text[a:b] for a, b in zip(*bounds, strict=True)] for text, *bounds in rows)
+        return pa.array(pieces, pa.list_(pa.binary()))
+
+    return slices("bytes", F.expr(starts), F.expr(ends))
 
 
 def _cut(pieces: DataFrame, window: int, anchor_length: int) -> DataFrame:
@@ -51,16 +57,11 @@ def _cut(pieces: DataFrame, window: int, anchor_length: int) -> DataFrame:
         {"skip": pa.int32(), "windows": pa.int32(), "anchor": pa.int64(), "recurs": pa.bool_()}
     )
 
-    def runs_of(text: bytes) -> Iterator[tuple[int, int, int, bool]]:
-        for skip, windows, anchor in anchored_runs(text, window, anchor_length):
-            # All windows of a run hold this core, so two equal ones make it occur again later.
-            core = text[skip + windows - 1 : skip + window]
-            recurs = text.find(core, skip + windows, skip + windows + window - 1) >= 0
-            yield skip, windows, anchor, recurs
-
     @F.arrow_udf("array<struct<skip: int, windows: int, anchor: bigint, recurs: boolean>>")
     def cut(texts: pa.Array) -> pa.Array:
-        return pa.array((list(runs_of(text.as_py())) for text in texts), pa.list_(run))
+        numbers, *fields = anchored_runs((text.as_py() for text in texts), window, anchor_length)
+        runs = pa.StructArray.from_arrays(fields, run.names).cast(run)
+        return pa.ListArray.from_arrays(np.searchsorted(numbers, np.arange(len(texts) + 1)), runs)
 
     return pieces.withColumn("runs", cut("bytes"))
 
@@ -68,10 +69,10 @@ def _cut(pieces: DataFrame, window: int, anchor_length: int) -> DataFrame:
 def _suspects(texts: DataFrame, window: int, anchor_length: int) -> DataFrame:
     """Per ``doc_key``, the ``runs`` that may hold a repeat, as a table."""
     cut = _cut(texts.where(f"length(bytes) >= {window}"), window, anchor_length)
-    runs = materialize_bulk(cut.select("doc_key", "copies", F.inline_outer("runs")))
+    runs = materialize_bulk(cut.select("doc_key", F.inline_outer("runs")))
     shared = materialize_bulk(
         runs.groupBy("anchor")
-        .agg(*named(shared="sum(copies) > 1 OR bool_or(recurs)"))
+        .agg(*named(shared="count(*) > 1 OR bool_or(recurs)"))
         .where("shared")
         .select("anchor")
     )
@@ -84,11 +85,11 @@ def _suspects(texts: DataFrame, window: int, anchor_length: int) -> DataFrame:
 
 def _distinct_segments(pieces: DataFrame, window: int) -> DataFrame:
     """The distinct ``bytes`` of the pieces' runs, with their first place and their ``copies``."""
-    segment = f"substring(bytes, r.skip + 1, r.windows + {window - 1})"
-    segments = f"transform(runs, r -> struct(r.anchor, r.skip, r.windows, {segment}))"
-    one_each = f"inline_outer({segments}) AS (anchor, skip, windows, bytes)"
+    segments = _slices("runs.skip", f"transform(runs, r -> r.skip + r.windows + {window - 1})")
     return materialize_bulk(
-        pieces.selectExpr("doc_key", "start", "copies", one_each)
+        pieces.withColumn("bytes", segments)
+        .selectExpr("doc_key", "start", "copies", "inline_outer(arrays_zip(runs, bytes))")
+        .select("doc_key", "start", "copies", "runs.*", "bytes")
         .groupBy("anchor", "windows", "bytes")
         .agg(*named(first="min(struct(doc_key, start + skip AS start))", copies="sum(copies)"))
         .select("anchor", "first.*", "copies", "windows", "bytes")
@@ -110,25 +111,18 @@ def _parts(pieces: DataFrame, window: int, anchor_length: int, most: int) -> Ite
         pieces = _cut(overflow, window, anchor_length)
 
 
-def _whole_anchors(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[list[dict]]:
-    """Gather segments that are sorted by anchor into lists of about ``most`` windows."""
-    rows = (
-        row
-        for batch in batches
-        for offset in range(0, len(batch), ROWS_AT_ONCE)
-        for row in batch.slice(offset, ROWS_AT_ONCE).to_pylist()
-    )
-    gathered, size = [], 0
-    for _, group in groupby(rows, itemgetter("anchor")):
-        segments = list(group)
-        windows = sum(segment["windows"] for segment in segments)
-        if gathered and size + windows > most:
-            yield gathered
-            gathered, size = [], 0
-        gathered += segments
-        size += windows
-    if gathered:
-        yield gathered
+def _whole_anchors(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
+    """Gather segments that are sorted by anchor into parts of about ``most`` windows."""
+    held = None
+    for batch in batches:
+        held = batch if held is None else pa.concat_batches([held, batch])
+        anchors, windows = held["anchor"].to_numpy(), np.cumsum(held["windows"], dtype=np.int64)
+        firsts = np.flatnonzero(anchors[1:] != anchors[:-1]) + 1
+        cuts = [0, *firsts[np.diff(windows[firsts - 1] // most, prepend=0) > 0]]
+        yield from (held[start:end] for start, end in pairwise(cuts))
+        held = held[cuts[-1] :]
+    if held:
+        yield held
 
 
 def _spared(segments: DataFrame, window: int, keep_first: bool, most: int) -> DataFrame:
@@ -137,14 +131,10 @@ def _spared(segments: DataFrame, window: int, keep_first: bool, most: int) -> Da
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _whole_anchors(batches, most):
-            texts, copies = ([segment[name] for segment in part] for name in ("bytes", "copies"))
-            verdicts = zip(part, spared_edges(texts, copies, window, keep_first), strict=True)
-            rows = [
-                {"doc_key": segment["doc_key"], "edge": segment["start"] + edge}
-                for segment, edges in verdicts
-                for edge in edges.tolist()
-            ]
-            yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+            texts, copies = part["bytes"].to_pylist(), part["copies"].to_numpy()
+            segment, places = spared_edges(texts, copies, window, keep_first)
+            edges = part["start"].to_numpy()[segment] + places
+            yield pa.record_batch([part["doc_key"].take(segment), edges], arrow_schema)
 
     arrow_schema = to_arrow_schema(edge_rows.schema)
     in_order = segments.repartition("anchor").sortWithinPartitions("anchor", "doc_key", "start")
@@ -169,6 +159,31 @@ def _spans(suspects: DataFrame, spared: DataFrame, window: int) -> DataFrame:
     )
 
 
+def _with_spans(
+    texts: DataFrame, window: int, keep_first: bool, part_bytes: int
+) -> tuple[DataFrame, DataFrame]:
+    """Split rows of ``doc_key`` and ``bytes``: suspects with their ``spans``, and the others."""
+    anchor_length, most = -(-window // 2), max(part_bytes // window, 1)
+    suspects = _suspects(texts, window, anchor_length)
+    marked = sifted(texts, suspects)
+    # These texts are shuffled once for both the joins that follow.
+    gathered = materialize_bucketed(
+        marked.where("suspect")
+        .groupBy("doc_key")
+        .agg(*named(bytes="first(bytes)", copies="count(*)")),
+        "doc_key",
+        shuffle_width(texts.sparkSession),
+    )
+    pieces = gathered.join(suspects, "doc_key").withColumn("start", F.lit(0))
+    segments = reduce(DataFrame.unionByName, _parts(pieces, window, anchor_length, most))
+    spans = materialize_bulk(_spans(suspects, _spared(segments, window, keep_first, most), window))
+    judged = gathered.join(spans, "doc_key", "left").selectExpr(
+        "doc_key", "bytes", "coalesce(spans, array()) AS spans", "explode(sequence(1, copies))"
+    )
+    untouched = marked.where("NOT suspect").selectExpr("doc_key", "bytes", "array() AS spans")
+    return judged.select(untouched.columns), untouched
+
+
 def remove_repeats(
     docs: DataFrame,
     min_length: int = MIN_LENGTH,
@@ -186,29 +201,54 @@ def remove_repeats(
         keep_first: Spare the first occurrence of each string and remove only the later ones.
 
     Returns:
-        Per row: ``doc_id``; ``n_bytes``; the removed ``spans``, from ``start`` up to ``end``;
-        the ``kept`` bytes; and those as ``text``, with U+FFFD for a character that was cut.
+        Per row: ``doc_id`` and ``doc_key``; ``n_bytes``; the removed ``spans``, from ``start`` up
+        to ``end``; the ``kept`` bytes; and those as ``text``, with U+FFFD for a cut character.
     """
     if min_length < 1:
         raise ValueError("min_length must be positive")
-    anchor_length, most = -(-min_length // 4), max(part_bytes // min_length, 1)
-    texts = _bucketed_texts(docs)
-    suspects = _suspects(texts, min_length, anchor_length)
-    pieces = texts.join(suspects, "doc_key").withColumn("start", F.lit(0))
-    segments = reduce(DataFrame.unionByName, _parts(pieces, min_length, anchor_length, most))
-    spared = _spared(segments, min_length, keep_first, most)
-    spans = materialize_bulk(_spans(suspects, spared, min_length))
-    gaps = "array_prepend(spans.end, 0), array_append(spans.start, length(bytes))"
-    remains = f"zip_with({gaps}, (a, b) -> string(substring(bytes, a + 1, b - a)))"
+    texts = docs.select(doc_key(), *named(bytes=TEXT_BYTES))
+    judged, untouched = _with_spans(texts, min_length, keep_first, part_bytes)
+    gaps = _slices("array_prepend(spans.end, 0)", "array_append(spans.start, length(bytes))")
+    remains = F.array_join(gaps.cast("array<string>"), "").cast("binary")
     return (
-        texts.join(spans, "doc_key", "left")
-        .withColumn("copy", F.expr("explode(sequence(1, copies))"))
-        .withColumn("spans", F.expr("coalesce(spans, array())"))
+        judged.withColumn("kept", evaluated_once(remains))
+        .unionByName(untouched.withColumn("kept", F.col("bytes")))
         .selectExpr(
             "doc_key.doc_id",
+            "doc_key",
             "bigint(length(bytes)) AS n_bytes",
             "spans",
-            f"binary(array_join({remains}, '')) AS kept",
+            "kept",
             "make_valid_utf8(string(kept)) AS text",
         )
     )
+
+
+def repeated_words(
+    docs: DataFrame,
+    min_words: int = MIN_WORDS,
+    keep_first: bool = True,
+    part_bytes: int = PART_BYTES,
+) -> DataFrame:
+    """Find what ``remove_repeats`` would if it counted in words, however short those are.
+
+    Words lie between ASCII white space and are compared by a 24-bit code, so a repeat is taken for
+    a word longer about once in four million cases. Odd rows are treated as there.
+
+    Returns:
+        A table of the ``doc_key`` of each document with a repeat, and its ``spans`` of words.
+    """
+    if min_words < 1:
+        raise ValueError("min_words must be positive")
+
+    @F.arrow_udf("binary")
+    def coded(texts: pa.Array) -> pa.Array:
+        return pa.array((word_codes(text.as_py()) for text in texts), pa.binary())
+
+    codes = materialize(docs.select(doc_key(), *named(bytes=coded(F.expr(TEXT_BYTES)))))
+    judged, _ = _with_spans(codes, min_words * CODE_BYTES, keep_first, part_bytes)
+    in_words = f"struct(s.start div {CODE_BYTES} AS start, s.end div {CODE_BYTES} AS end)"
+    spans = named(spans=f"transform(spans, s -> {in_words})")
+    found = materialize(judged.where("size(spans) > 0").select("doc_key", *spans).distinct())
+    release(codes)
+    return found

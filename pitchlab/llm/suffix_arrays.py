@@ -1,54 +1,91 @@
-"""The array work of suffix-array deduplication, on one text or one bounded group of segments.
+"""The array work of suffix-array deduplication, on some texts or one bounded group of segments.
 
 A window is a string of the shortest length that counts as a repeat, named by where it starts.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+import zlib
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-# Windows of a long text that are hashed at once.
-WINDOWS_AT_ONCE = 1 << 18
+# About so many windows are hashed at once, which the processor's cache holds.
+WINDOWS_AT_ONCE = 1 << 15
+CODE_BYTES = 3
 # The golden ratio times 2**64, a customary multiplier for mixing bits.
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
+_UNMIXER = pow(int(_MIXER), -1, 1 << 64)
 
 
-def _slide(values: np.ndarray, width: int, combine: Callable) -> np.ndarray:
-    """Combine every ``width`` consecutive values, doubling the reach with each pass."""
+def _sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of every ``width`` consecutive values, doubling the reach with each pass."""
     reach = 1
     while reach < width:
         step = min(reach, width - reach)
-        values = combine(values[:-step], values[step:])
+        values = np.minimum(values[:-step], values[step:])
         reach += step
     return values
 
 
-def _mix(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    mixed = left * _MIXER
-    mixed ^= mixed >> np.uint64(29)
-    mixed += right
-    mixed *= _MIXER
-    return mixed
-
-
-def anchored_runs(text: bytes, window: int, anchor_length: int) -> Iterator[tuple[int, int, int]]:
-    """Cut the windows of a text into runs that share an anchor: (start, windows, anchor).
+def _rolling_hashes(data: np.ndarray, width: int) -> np.ndarray:
+    """A polynomial hash, modulo 2**64, of every ``width`` consecutive bytes."""
+    powers = np.full(len(data), _MIXER).cumprod()
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(data * powers, out=sums[1:])
+    # Raising all sums to the last power, and undoing that, makes them independent of their place.
+    raised = (sums[width:] - sums[:-width]) * powers[width - 1 :][::-1]
+    return (raised * np.uint64(pow(_UNMIXER, len(data), 1 << 64))).view(np.int64)
+
+
+def word_codes(text: bytes) -> bytes:
+    """A text with each word replaced by ``CODE_BYTES`` bytes of its hash."""
+    hashes = np.fromiter(map(zlib.crc32, text.split()), "<u4")
+    return hashes.view(np.uint8).reshape(-1, 4)[:, :CODE_BYTES].tobytes()
+
+
+def _runs_of_pieces(pieces: list[tuple], window: int, anchor_length: int) -> np.ndarray:
+    """``anchored_runs`` for pieces, each the number of a text, an offset and the bytes there."""
+    numbers, offsets, texts = zip(*pieces, strict=True)
+    ends = np.cumsum(list(map(len, texts)))
+    firsts, longest = np.append(0, ends[:-1]), window - anchor_length + 1
+    hashes = _rolling_hashes(np.frombuffer(b"".join(texts), np.uint8), anchor_length)
+    anchors = _sliding_minima(hashes, longest)
+    stays = anchors[1:] == anchors[:-1]
+    edges = np.union1d(np.flatnonzero(~stays) + 1, [firsts, ends - window + 1])
+    too_long = np.flatnonzero(np.diff(edges) > longest)
+    inner = (np.arange(edges[n] + longest, edges[n + 1], longest) for n in too_long)
+    edges = np.sort(np.concatenate([edges, *inner]))
+    # Between two equal windows of a run, its anchor passes out of the window and yet stays.
+    passes = np.flatnonzero(stays & (hashes[: len(stays)] == anchors[:-1]))
+    starts, recurs = edges[:-1], np.diff(np.searchsorted(passes, edges)) > 0
+    piece = np.searchsorted(ends, starts, "right")
+    skips = starts + (offsets - firsts)[piece]
+    runs = np.stack([np.take(numbers, piece), skips, np.diff(edges), anchors[starts], recurs])
+    return runs[:, starts + window <= ends[piece]]
+
+
+def anchored_runs(texts: Iterable[bytes], window: int, anchor_length: int) -> np.ndarray:
+    """Cut the windows of texts into runs that share an anchor.
 
     The anchor of a window is the least hash among its substrings of ``anchor_length``
     bytes. It depends on nothing outside the window, so equal windows have equal anchors.
     Even in periodic text, a run has no more windows than one substring can be part of.
+
+    Returns:
+        Five rows: the number of each run's text, its start, its windows, its anchor, and
+        whether it may repeat a window of its own.
     """
-    longest = window - anchor_length + 1
-    data = np.frombuffer(text, np.uint8)
-    for offset in range(0, len(data) - window + 1, WINDOWS_AT_ONCE):
-        piece = data[offset : offset + WINDOWS_AT_ONCE + window - 1].astype(np.uint64)
-        hashes = _slide(piece, anchor_length, _mix).view(np.int64)
-        anchors = _slide(hashes, longest, np.minimum)
-        changes = (np.flatnonzero(anchors[1:] != anchors[:-1]) + 1).tolist()
-        for first, end in zip([0, *changes], [*changes, len(anchors)], strict=True):
-            for start in range(first, end, longest):
-                yield offset + start, min(longest, end - start), int(anchors[first])
+    found, pieces, size = [np.zeros((5, 0), np.int64)], [], 0
+    for number, text in enumerate(texts):
+        for offset in range(0, len(text) - window + 1, WINDOWS_AT_ONCE):
+            pieces.append((number, offset, text[offset : offset + WINDOWS_AT_ONCE + window - 1]))
+            size += len(pieces[-1][2])
+            if size >= WINDOWS_AT_ONCE:
+                found.append(_runs_of_pieces(pieces, window, anchor_length))
+                pieces, size = [], 0
+    if pieces:
+        found.append(_runs_of_pieces(pieces, window, anchor_length))
+    return np.hstack(found)
 
 
 def suffix_array(text: bytes, starts: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -99,8 +136,8 @@ def longest_previous_factors(
 
 def spared_edges(
     segments: Sequence[bytes], copies: Sequence[int], window: int, keep_first: bool
-) -> list[np.ndarray]:
-    """For each segment, where its runs of windows that stay begin and end, alternately.
+) -> tuple[np.ndarray, np.ndarray]:
+    """The segment and the place in it at which each run of windows that stay begins or ends.
 
     Args:
         segments: Segments that may share a window come in corpus order.
@@ -110,12 +147,18 @@ def spared_edges(
     windows = np.array([len(segment) - window + 1 for segment in segments])
     segment_of = np.repeat(np.arange(len(segments)), windows)
     starts = np.arange(len(segment_of)) + segment_of * (window - 1)
-    lengths, sources = longest_previous_factors(*suffix_array(b"".join(segments), starts, window))
-    spared = lengths < window
+    text, spared = b"".join(segments), np.ones(len(starts), bool)
+    # A window whose hash no other has cannot match, and need not be sorted.
+    _, groups = np.unique_inverse(_rolling_hashes(np.frombuffer(text, np.uint8), window)[starts])
+    rivals = np.flatnonzero(np.bincount(groups)[groups] > 1)
+    if len(rivals):
+        lengths, sources = longest_previous_factors(*suffix_array(text, starts[rivals], window))
+        spared[rivals] = lengths < window
+        spared[rivals[sources[lengths == window]]] &= keep_first
     if not keep_first:
-        spared[sources[~spared]] = False
         spared &= np.equal(copies, 1)[segment_of]
     padded = np.zeros(len(spared) + len(segments) + 1, bool)
     padded[np.arange(len(spared)) + segment_of + 1] = spared
-    edges = np.split(padded[1:] != padded[:-1], np.cumsum(windows + 1)[:-1])
-    return [np.flatnonzero(flags) for flags in edges]
+    edges, ends = np.flatnonzero(padded[1:] != padded[:-1]), np.cumsum(windows + 1)
+    segment = np.searchsorted(ends, edges, "right")
+    return segment, edges - (ends - windows - 1)[segment]

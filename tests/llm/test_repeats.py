@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from collections import Counter
 from itertools import compress
 
@@ -13,7 +14,8 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from pitchlab.llm import queries, suffix_arrays
-from pitchlab.llm.repeats import remove_repeats
+from pitchlab.llm.repeats import remove_repeats, repeated_words
+from pitchlab.plans.scratch import materialize
 from tests.compare import rows_of
 from tests.llm.corpus import ODD_ROWS, counted, documents, given_rows, id_order, prose
 
@@ -40,6 +42,16 @@ def by_hand(rows, window, keep_first):
         )
 
 
+def passage_words(rows, length):
+    """Each row's id, and how many of its words lie in a repeated run of so many."""
+    texts = [(doc_id, (text or "").encode().split()) for doc_id, text in rows]
+    runs = [[hash(tuple(w[i : i + length])) for i in range(len(w) - length + 1)] for _, w in texts]
+    seen = Counter(run for of_text in runs for run in of_text)
+    for (doc_id, _), of_text in zip(texts, runs, strict=True):
+        starts = (start for start, run in enumerate(of_text) if seen[run] > 1)
+        yield doc_id, len({start + i for start in starts for i in range(length)})
+
+
 def found(docs, *arguments, **options):
     return Counter(
         (row["doc_id"], tuple((s["start"], s["end"]) for s in row["spans"]), row["kept"])
@@ -60,8 +72,12 @@ def test_longest_previous_factors(text):
 
 @given(FEW_BYTES, st.integers(1, 5))
 def test_runs_cover_all_windows_and_equal_windows_share_an_anchor(text, anchor_length):
-    runs = suffix_arrays.anchored_runs(text, 5, anchor_length)
-    anchors = [(start + i, anchor) for start, windows, anchor in runs for i in range(windows)]
+    both = suffix_arrays.anchored_runs([text, b"abc", text], 5, anchor_length).T.tolist()
+    runs, again = ([run for number, *run in both if number == n] for n in (0, 2))
+    assert runs == again and len(both) == 2 * len(runs)
+    for start, windows, _, recurs in runs:
+        assert recurs or len({text[start + i :][:5] for i in range(windows)}) == windows
+    anchors = [(start + i, anchor) for start, windows, anchor, _ in runs for i in range(windows)]
     assert [start for start, _ in anchors] == list(range(len(text) - 4))
     pairs = {(text[start : start + 5], anchor) for start, anchor in anchors}
     assert len(pairs) == len(dict(pairs))
@@ -112,7 +128,27 @@ def test_repeated_rows_share_the_result_of_the_first(spark):
 
 
 def test_no_rows(nothing):
-    assert remove_repeats(nothing).isEmpty()
+    assert remove_repeats(nothing).isEmpty() and repeated_words(nothing).isEmpty()
+
+
+def test_passages_are_counted_in_words_however_short_and_however_spaced(spark):
+    short = [f"{n:x}" for n in range(51)]
+    rows = [(20, f"x {' '.join(short)} y"), (21, "\n ".join(short)), (22, " ".join(short[1:]))]
+    spans = repeated_words(documents(spark, ODD_ROWS + rows), keep_first=False)
+    found_spans = spans.selectExpr("doc_key.doc_id", "inline(spans)")
+    wanted = [(4, 0, 120), (None, 0, 120), (20, 1, 52), (21, 0, 51)]
+    assert counted(found_spans, *found_spans.columns) == Counter(wanted)
+
+
+def test_the_time_for_two_long_copies_grows_with_their_length_only(spark):
+    def seconds(megabytes):
+        text = random.Random(1).randbytes(megabytes << 19).hex()
+        start = time.monotonic()
+        cut = remove_repeats(documents(spark, [(1, text), (2, text)]))
+        assert counted(cut.selectExpr("length(kept) n"), "n") == {(len(text),): 1, (0,): 1}
+        return time.monotonic() - start
+
+    assert seconds(2) * 6 > seconds(8)
 
 
 def test_the_query_on_the_given_documents(spark, data_root):
@@ -123,5 +159,8 @@ def test_the_query_on_the_given_documents(spark, data_root):
         wanted[
             doc_id, len(kept) + removed, removed, len(spans), hashlib.sha256(kept).hexdigest()
         ] += 1
-    result = queries.repeated_passages(spark, data)
-    assert counted(result, *result.columns) == wanted
+    result = materialize(queries.repeated_passages(spark, data))
+    assert counted(result, *result.columns[:5]) == wanted
+    in_passages = Counter(passage_words(given_rows(data), 51))
+    assert counted(result, "doc_id", "n_passage_words") == in_passages
+    assert result.where("has_repeats <> (n_removed + n_passage_words > 0)").isEmpty()
