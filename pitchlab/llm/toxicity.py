@@ -2,14 +2,15 @@
 
 A text is the bag of the character n-grams of its words (Joulin et al., "Bag of tricks for
 efficient text classification", 2016), so a misspelling that was never seen shares most of
-its vectors with the word that was. A few insults in a long text barely move an average,
-and a vector for every n-gram would drown them in noise. So only n-grams that are
-significantly commoner in toxic texts get one; the others count as the zero vector.
+its vectors with the word that was. Every n-gram has a vector. A few insults in a long text
+would barely move a plain average, so the average is weighted: the more clearly an n-gram
+leans to toxic or to clean texts, the more it counts.
 """
 
 import string
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -18,26 +19,31 @@ from pyspark.sql import functions as F
 
 from pitchlab.functions import named
 from pitchlab.llm.documents import TEXT_BYTES
-from pitchlab.llm.training import descend, labelled_sample
+from pitchlab.llm.training import descend, labelled_sample, within_budget
 
 THRESHOLD = 0.5
 # The bounds of the training sample.
 MAX_DOCUMENTS = 20_000
 MAX_BYTES = 64 << 20
+# The part of it on which the vectors are trained. Spark's driver needs about ten times as much.
+DESCENT_BYTES = 8 << 20
 
 SHORTEST_NGRAM, LONGEST_NGRAM = 3, 6
 BUCKET_BITS = 22
 CHARACTERS_AT_ONCE = 1 << 18
-# At most this many n-grams get a vector, if their G statistic has p < 0.001 and the log of
-# how much commoner they are in toxic texts is at least 1.
-MAX_SUBWORDS = 2048
-MIN_EVIDENCE = 10.8
-MIN_LEANING = 1.0
-DIMENSIONS = 16
-STEPS = 400
+# An n-gram's salience is the cube of its log odds ratio, less so many standard errors, plus the
+# salience that every n-gram has.
+DOUBT = 2
+LEAST_SALIENCE = 0.01
+# Every average also holds a zero vector, as heavy as so many of the most salient n-grams. Without
+# it, three letters of an insult inside an address would outweigh a whole harmless text.
+PADDING = 2
+DIMENSIONS = 4
+STEPS = 60
 RATE = 0.3
 # The inverse variance of the Gaussian prior on every weight.
-PENALTY = 3e-3
+PENALTY = 0.1
+TEXTS_AT_ONCE = 512
 
 _MIXER = np.uint32(0x9E3779B1)
 # Symbols that stand in for letters stay inside words. Other ASCII marks separate them.
@@ -60,17 +66,6 @@ def subword_buckets(text: bytes) -> Iterator[np.ndarray]:
             yield hashes[:CHARACTERS_AT_ONCE][unbroken[:CHARACTERS_AT_ONCE]] >> (32 - BUCKET_BITS)
 
 
-def _bags(texts: pa.Array, buckets: np.ndarray) -> Iterator[np.ndarray]:
-    """For each text, the share of its n-grams that falls into each of these buckets."""
-    rows = np.full(1 << BUCKET_BITS, len(buckets), np.min_scalar_type(len(buckets)))
-    rows[buckets] = np.arange(len(buckets))
-    for text in texts:
-        counts = np.zeros(len(buckets) + 1, np.int64)
-        for found in subword_buckets(text.as_py()):
-            counts += np.bincount(rows.take(found), minlength=len(counts))
-        yield counts[:-1] / max(counts.sum(), 1)
-
-
 def _softmax(logits: np.ndarray) -> np.ndarray:
     odds = np.exp(logits - logits.max(axis=1, keepdims=True))
     return odds / odds.sum(axis=1, keepdims=True)
@@ -78,22 +73,38 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The ``embeddings`` of the n-gram ``buckets``, and a softmax layer for clean and toxic."""
+    """The ``embeddings`` and ``salience`` of n-gram ``buckets``, and a layer for clean and toxic.
+
+    A bucket that training never saw has the zero vector and the least salience.
+    """
 
     buckets: np.ndarray
+    salience: np.ndarray
     embeddings: np.ndarray
     weights: np.ndarray
     bias: np.ndarray
 
+    def probabilities(self, texts: Iterable[bytes]) -> np.ndarray:
+        """The probability that each text is toxic, from all of its n-grams."""
+        # The layer is linear, so it can be applied to the vectors before they are averaged.
+        votes = np.zeros(1 << BUCKET_BITS, np.float32)
+        votes[self.buckets] = self.salience * (self.embeddings @ np.diff(self.weights)[:, 0])
+        salience = np.full(1 << BUCKET_BITS, LEAST_SALIENCE, np.float32)
+        salience[self.buckets] = self.salience
+        margins, padding = [], PADDING * self.salience.max(initial=1)
+        for text in texts:
+            sums = np.zeros(2)
+            for found in subword_buckets(text):
+                sums += votes.take(found).sum(), salience.take(found).sum()
+            margins.append(sums[0] / (sums[1] + padding))
+        return _softmax(np.outer(margins, (0, 1)) + self.bias)[:, 1]
+
     def score(self) -> Column:
-        """The probability that ``text`` is toxic, from all of its n-grams."""
+        """The ``probabilities`` of the column ``text``."""
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
-            # The layer is linear, so it can be applied to the vectors before they are averaged.
-            votes = self.embeddings @ self.weights
-            logits = np.reshape([bag @ votes for bag in _bags(texts, self.buckets)], (-1, 2))
-            return pa.array(_softmax(logits + self.bias)[:, 1])
+            return pa.array(self.probabilities(text.as_py() for text in texts))
 
         return toxicity(F.expr(TEXT_BYTES))
 
@@ -109,75 +120,85 @@ def _count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     yield pa.record_batch({"bucket": seen, "clean": counts[0, seen], "toxic": counts[1, seen]})
 
 
-def _telling_buckets(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets that lean most clearly towards toxic texts, and the log of how far they lean."""
-    clean, toxic = sample.selectExpr("count_if(label = 0)", "count_if(label = 1)").first()
+def _leaning(clean: np.ndarray, toxic: np.ndarray, all_clean: int, all_toxic: int) -> np.ndarray:
+    """Each n-gram's salience, negative if it leans to clean, from how many texts hold it."""
+    imbalance = (all_clean + 1) / (all_toxic + 1)
+    clean, toxic = clean + imbalance / 2, toxic + 1 / 2
+    log_odds = np.log(imbalance * toxic / clean)
+    sure = np.maximum(np.abs(log_odds) - DOUBT * np.sqrt(1 / clean + 1 / toxic), 0)
+    return np.copysign(sure**3 + LEAST_SALIENCE, log_odds).astype(np.float32)
 
-    def likelihood(hits: str, texts: int) -> str:
-        terms = (
-            f"coalesce({n} * ln(try_divide({n}, {texts})), 0)"
-            for n in (hits, f"({texts} - {hits})")
-        )
-        return f"({' + '.join(terms)})"
-
-    apart = f"{likelihood('clean', clean)} + {likelihood('toxic', toxic)}"
-    chosen = (
-        sample.mapInArrow(_count_buckets, "bucket bigint, clean int, toxic int")
-        .groupBy("bucket")
-        .agg(*named(clean="sum(clean)", toxic="sum(toxic)"))
-        .selectExpr(
-            "bucket",
-            f"2 * ({apart} - {likelihood('(clean + toxic)', clean + toxic)}) AS evidence",
-            f"ln(toxic / {toxic + 1} / ((clean + 1) / {clean + 1})) AS leaning",
-        )
-        .where(f"evidence >= {MIN_EVIDENCE} AND leaning >= {MIN_LEANING}")
-        .orderBy(F.desc("evidence"), "bucket")
-        .limit(MAX_SUBWORDS)
-        .toArrow()
-    )
-    return chosen["bucket"].to_numpy(), chosen["leaning"].to_numpy()
 
-
-def _sample_bags(sample: DataFrame, buckets: np.ndarray) -> pa.Table:
-    """The ``label`` and the sparse ``bag`` of every sampled text."""
-    entry = pa.struct({"subword": pa.int32(), "share": pa.float32()})
-
-    @F.arrow_udf("array<struct<subword: int, share: float>>")
-    def bag_of(texts: pa.Array) -> pa.Array:
-        bags = (list(zip(np.flatnonzero(bag), bag[bag > 0])) for bag in _bags(texts, buckets))
-        return pa.array(bags, pa.list_(entry))
-
-    return sample.select("draw", "label", *named(bag=bag_of("bytes"))).toArrow().sort_by("draw")
+def _seen_buckets(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """All buckets of a sample in order, at most the ``2**BUCKET_BITS``, with their leaning."""
+    counts = (
+        sample.select("label", *named(bytes=TEXT_BYTES))
+        .mapInArrow(_count_buckets, "bucket bigint, clean int, toxic int")
+        .groupBy(*named(bucket="int(bucket)"))
+        .agg(*named(clean="int(sum(clean))", toxic="int(sum(toxic))"))
+    )
+    buckets, clean, toxic = (part.to_numpy() for part in counts.toArrow().sort_by("bucket"))
+    texts = sample.selectExpr("count_if(label = 0)", "count_if(label = 1)").first()
+    return buckets, _leaning(clean, toxic, *texts)
 
 
-def _train(bags: pa.Table, buckets: np.ndarray, leaning: np.ndarray) -> ToxicityModel:
-    """Fit the embeddings and the softmax layer together, by descent on the cross-entropy."""
-    lists = bags["bag"].combine_chunks()
-    texts = np.repeat(np.arange(len(bags)), lists.value_lengths())
-    subwords, shares = (field.to_numpy() for field in lists.flatten().flatten())
-    truth = np.eye(2)[bags["label"].to_numpy()]
-    random = np.random.default_rng(0)
-    # A vector is learnt in a unit of its own: the more its n-gram leans, the freer it is to grow.
-    units = leaning[:, None] ** 2
-    vectors = random.normal(0, 0.01, (len(buckets), DIMENSIONS))
-    weights = random.normal(0, 0.3, (DIMENSIONS, 2))
-    bias = np.log(truth.sum(axis=0) + (2, 1))
+class TrainingLoss:
+    """The cross-entropy of some labelled texts, plus the prior, as a function of the parameters.
 
-    def through_bags(values: np.ndarray, source: np.ndarray, target: np.ndarray, rows: int):
-        return np.stack([np.bincount(target, shares * v[source], rows) for v in values.T], axis=1)
+    An embedding is a ``shared`` vector plus the n-gram's own, in a unit that grows with its
+    leaning. So a part of an insult counts even where the rest would have sufficed in training.
+    """
 
-    def gradients() -> tuple[np.ndarray, ...]:
-        logits = through_bags(units * vectors @ weights, subwords, texts, len(bags)) + bias
-        errors = _softmax(logits) - truth
-        blame = units * through_bags(errors, texts, subwords, len(buckets))
+    def __init__(
+        self, texts: list[bytes], labels: np.ndarray, buckets: np.ndarray, leaning: np.ndarray
+    ):
+        self.truth, salience = np.eye(2)[labels], np.abs(leaning)
+        self.units = np.copysign(np.sqrt(salience / salience.max(initial=1)), leaning)[:, None]
+        self._blocks, padding = [], PADDING * salience.max(initial=1)
+        row_of = np.zeros(1 << BUCKET_BITS, np.int32)
+        row_of[buckets] = np.arange(len(buckets))
+        for block in batched(texts, TEXTS_AT_ONCE):
+            bags = [np.unique_counts(row_of[np.hstack([*subword_buckets(t)])]) for t in block]
+            weighted = (salience[rows] * counts for rows, counts in bags)
+            shares = np.hstack([bag / (bag.sum() + padding) for bag in weighted], dtype=np.float32)
+            sizes = np.array([len(rows) for rows, _ in bags])
+            self._blocks.append((np.hstack([rows for rows, _ in bags]), shares, sizes))
+
+    def gradients(
+        self, shared: np.ndarray, vectors: np.ndarray, weights: np.ndarray, bias: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
+        """The slope of the loss by each parameter. Only the margin of two logits matters."""
+        toward_toxic, sides = np.diff(weights)[:, 0], np.array([-1, 1])
+        votes = self.units[:, 0] * (vectors @ toward_toxic + shared @ toward_toxic)
+        blame, errors = np.zeros(len(vectors)), []
+        for rows, shares, sizes in self._blocks:
+            running = np.append(0, np.cumsum(votes.take(rows) * shares, dtype=np.float64))
+            margins = np.diff(running[np.cumsum(sizes)], prepend=0)
+            truth = self.truth[len(errors) : len(errors) + len(sizes)]
+            error = (_softmax(np.outer(margins, (0, 1)) + bias) - truth)[:, 1]
+            blame += np.bincount(rows, np.repeat(error, sizes) * shares, len(blame))
+            errors.extend(error)
+        blame = (blame * self.units[:, 0]).astype(vectors.dtype)
         return (
-            blame @ weights.T + PENALTY * vectors,
-            vectors.T @ blame + PENALTY * weights,
-            errors.sum(axis=0),
+            blame.sum() * toward_toxic + PENALTY * shared,
+            np.outer(blame, toward_toxic) + PENALTY * vectors,
+            np.outer(blame @ vectors + blame.sum() * shared, sides) + PENALTY * weights,
+            sum(errors) * sides,
         )
 
-    descend((vectors, weights, bias), gradients, STEPS, RATE)
-    return ToxicityModel(buckets, units * vectors, weights, bias)
+
+def _train(
+    texts: list[bytes], labels: np.ndarray, buckets: np.ndarray, leaning: np.ndarray
+) -> ToxicityModel:
+    """Fit the embeddings and the softmax layer together."""
+    loss = TrainingLoss(texts, labels, buckets, leaning)
+    shared = np.zeros(DIMENSIONS, np.float32)
+    vectors = np.zeros((len(buckets), DIMENSIONS), np.float32)
+    weights = np.random.default_rng(0).normal(0, 0.3, (DIMENSIONS, 2)).astype(np.float32)
+    bias = np.log(loss.truth.sum(axis=0) + (2, 1))
+    parameters = shared, vectors, weights, bias
+    descend(parameters, lambda: loss.gradients(*parameters), STEPS, RATE)
+    return ToxicityModel(buckets, np.abs(leaning), loss.units * (shared + vectors), weights, bias)
 
 
 def fit_toxicity(
@@ -185,19 +206,22 @@ def fit_toxicity(
     labels: DataFrame,
     max_documents: int = MAX_DOCUMENTS,
     max_bytes: int = MAX_BYTES,
+    descent_bytes: int = DESCENT_BYTES,
 ) -> ToxicityModel:
     """Train on at most ``max_documents`` whole labelled texts of ``max_bytes`` in all.
 
+    They give each n-gram its salience, and the first ``descent_bytes`` of them its vector.
     Rows with a null id or label are left out, and a repeated text counts once. Without a
     toxic example, or without any, the model finds every text clean.
 
     Args:
         labels: ``doc_id`` and ``label``, which is 1 for toxic and 0 for clean.
     """
-    sample = labelled_sample(docs, labels, max_documents, F.octet_length("text"), max_bytes)
-    sample = sample.select("draw", "label", *named(bytes=TEXT_BYTES))
-    buckets, leaning = _telling_buckets(sample)
-    return _train(_sample_bags(sample, buckets), buckets, leaning)
+    size = F.octet_length("text")
+    sample = labelled_sample(docs, labels, max_documents, size, max_bytes)
+    part = within_budget(sample, max_documents, size, descent_bytes)
+    rows = part.select("draw", "label", *named(bytes=TEXT_BYTES)).toArrow().sort_by("draw")
+    return _train(rows["bytes"].to_pylist(), rows["label"].to_numpy(), *_seen_buckets(sample))
 
 
 def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -50,19 +50,24 @@ def labelled_sample(
         .join(F.broadcast(drawn), "doc_id")
         .groupBy("text")
         .agg(*named(label="max(label)"))
-        .select("*", *named(draw="xxhash64(text)", size=size))
-        .where(F.col("size") <= max_size)
+        .select("*", *named(draw="xxhash64(text)"))
+        .where(size <= max_size)
     )
+    tasks = min(shuffle_width(docs.sparkSession), docs.sparkSession.sparkContext.defaultParallelism)
+    return within_budget(texts, max_documents, size, max_size).repartition(tasks)
+
+
+def within_budget(texts: DataFrame, most: int, size: Column, budget: int) -> DataFrame:
+    """Of at most so many texts, the first in order of ``draw`` whose sizes fit a budget."""
+    texts = texts.where(size <= budget)
     affordable = (
-        texts.select("draw", "size")
+        texts.select("draw", *named(size=size))
         .orderBy("draw")
-        .limit(max_documents)
+        .limit(most)
         .withColumn("spent", F.sum("size").over(Window.orderBy("draw")))
-        .where(F.col("spent") <= max_size)
+        .where(F.col("spent") <= budget)
     )
-    last_draw = affordable.agg(F.max("draw")).first()[0]
-    tasks = min(shuffle_width(docs.sparkSession), docs.sparkSession.sparkContext.defaultParallelism)
-    return texts.where(F.col("draw") <= F.lit(last_draw)).drop("size").repartition(tasks)
+    return texts.where(F.col("draw") <= F.lit(affordable.agg(F.max("draw")).first()[0]))
 
 
 def descend(

@@ -110,6 +110,44 @@ def test_unseen_misspellings_are_toxic_too(spark, toxicity_model):
     }
 
 
+def plain_probability(model, text):
+    row_of = {bucket: row for row, bucket in enumerate(model.buckets)}
+    rows = [row_of.get(bucket) for bucket in np.concatenate([*toxicity.subword_buckets(text)])]
+    vectors = [np.zeros(toxicity.DIMENSIONS) if r is None else model.embeddings[r] for r in rows]
+    salience = [toxicity.LEAST_SALIENCE if row is None else model.salience[row] for row in rows]
+    average = np.dot(salience, vectors) / (sum(salience) + toxicity.PADDING * model.salience.max())
+    odds = np.exp(average @ model.weights + model.bias)
+    return odds[1] / odds.sum()
+
+
+def test_toxicity_is_the_softmax_of_the_average_of_a_vector_per_subword(toxicity_model):
+    texts = [text.encode() for text in (prose(1), f"{prose(2)} blockhed", "nincom 文字")]
+    wanted = [plain_probability(toxicity_model, text) for text in texts]
+    assert toxicity_model.probabilities(texts) == pytest.approx(wanted, rel=1e-4)
+    assert len(toxicity_model.buckets) > 100_000 and toxicity_model.embeddings.any(axis=1).all()
+
+
+def test_toxicity_gradients_are_the_slopes_of_the_loss():
+    texts, labels, rng = [b"you fool", b"a fine tool", b"fool"], [1, 0, 1], np.random.default_rng(0)
+    buckets = np.unique(np.hstack([*toxicity.subword_buckets(b" ".join(texts))]))
+    leaning, width = rng.uniform(-2, 2, len(buckets)), toxicity.DIMENSIONS
+    loss = toxicity.TrainingLoss(texts, np.array(labels), buckets, leaning)
+    shapes = width, (len(buckets), width), (width, 2), 2
+    parameters = [rng.normal(size=shape) for shape in shapes]
+
+    def plain_loss(shared, vectors, weights, bias):
+        embeddings = loss.units * (shared + vectors)
+        model = toxicity.ToxicityModel(buckets, np.abs(leaning), embeddings, weights, bias)
+        right = [abs(1 - label - plain_probability(model, t)) for t, label in zip(texts, labels)]
+        prior = toxicity.PENALTY * sum(np.sum(p**2) for p in (shared, vectors, weights)) / 2
+        return prior - np.log(right).sum()
+
+    for moved, slope in enumerate(loss.gradients(*parameters)):
+        step = [1e-6 * rng.normal(size=p.shape) * (n == moved) for n, p in enumerate(parameters)]
+        up, down = (plain_loss(*map(move, parameters, step)) for move in (np.add, np.subtract))
+        assert (up - down) / 2 == pytest.approx(np.sum(slope * step[moved]), rel=1e-4)
+
+
 def test_a_long_text_has_the_same_subwords_in_pieces(monkeypatch):
     def subwords(text):
         return sorted(np.concatenate(list(toxicity.subword_buckets(text.encode()))))
@@ -150,7 +188,7 @@ def test_the_sample_keeps_both_bounds_and_spares_held_out_rows(
 
 @pytest.mark.parametrize(
     ("query", "label", "least_share"),
-    [(queries.quality_predictions, "quality", 0.97), (queries.toxicity_predictions, "toxic", 0.85)],
+    [(queries.quality_predictions, "quality", 0.97), (queries.toxicity_predictions, "toxic", 0.9)],
 )
 def test_held_out_documents_of_both_classes_are_recognised(
     spark, data_root, query, label, least_share
