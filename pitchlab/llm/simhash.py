@@ -9,8 +9,10 @@ On all 64 bits, a code with enough anchors to keep their groups small needs thou
 copies per fingerprint. But fingerprints within d bits have a half that is within d // 2,
 so each half is covered separately, by the Hamming code with one free bit: 2**27 anchors and
 radius 1. At three bits that makes 33 copies, and one in two million unrelated pairs meets.
+Where many fingerprints share a half but little else, their anchor is subdivided by the other half.
 """
 
+import math
 from collections.abc import Iterator
 from functools import reduce
 from itertools import combinations, islice
@@ -97,8 +99,39 @@ def _at_anchors(points: DataFrame, flips: list[list[int]]) -> DataFrame:
     )
 
 
-def _neighbours(points: DataFrame, max_distance: int, tile_size: int) -> DataFrame:
-    """Rows of a ``fingerprint`` and smaller ones that are ``near`` it, which hold every link."""
+def _subdivided(copies: DataFrame, crowds: DataFrame, max_distance: int, how: str) -> DataFrame:
+    """Send the copies at some anchors on to finer ones, by the half that did not lead them there.
+
+    That half is dealt into ``max_distance + 3`` blocks, so near fingerprints agree in three.
+    Each choice of three makes a finer anchor.
+    """
+    count = max_distance + 3
+    blocks = [sum(1 << place for place in range(first, HALF_BITS, count)) for first in range(count)]
+    other = f"shiftrightunsigned(fingerprint, if(crowd < {2**HALF_BITS}L, {HALF_BITS}, 0))"
+    masks = ", ".join(f"{sum(three)}L" for three in combinations(blocks, 3))
+    finer = f"transform(array({masks}), mask -> xxhash64(crowd, mask, {other} & mask))"
+    return (
+        lookup(copies, crowds.selectExpr("anchor", "anchor AS crowd"), ["anchor"], how)
+        .withColumn("anchor", F.expr(f"explode(if(crowd IS NULL, array(anchor), {finer}))"))
+        .select(*copies.columns, "crowd")
+    )
+
+
+def _loose_crowds(visits: DataFrame, crowded: DataFrame, max_distance: int) -> DataFrame:
+    """The anchors at which finer ones save comparisons. Among many near copies they would not."""
+    return materialize(
+        _subdivided(visits, crowded.where("rows > 0"), max_distance, "inner")
+        .groupBy("crowd", "anchor")
+        .agg(*named(residents="double(count_if(home))", visitors="count(*)"))
+        .groupBy("crowd")
+        .agg(*named(gain="sum(residents) * sum(visitors) / sum(residents * visitors)"))
+        .where(f"gain > {math.comb(max_distance + 3, 3) ** 2}")
+        .selectExpr("crowd AS anchor")
+    )
+
+
+def meetings(points: DataFrame, max_distance: int, tile_size: int) -> DataFrame:
+    """Rows of a ``fingerprint`` and ``residents`` to compare it with, which hold every link."""
     flips = flips_to_anchors(COVERING_RADIUS + max_distance // 2)
     homes, visits = _at_anchors(points, [masks[:1] for masks in flips]), _at_anchors(points, flips)
     # Each anchor is a grid, with a row per tile of residents and a column per tile of visitors.
@@ -106,6 +139,10 @@ def _neighbours(points: DataFrame, max_distance: int, tile_size: int) -> DataFra
         rows=f"ceil(count_if(home) / {tile_size})", columns=f"ceil(count(*) / {tile_size})"
     )
     crowded = materialize_bulk(visits.groupBy("anchor").agg(*grid).where("columns > 1"))
+    loose = crowded if crowded.isEmpty() else _loose_crowds(visits, crowded, max_distance)
+    if not loose.isEmpty():
+        homes, visits = (_subdivided(side, loose, max_distance, "left") for side in (homes, visits))
+        crowded = materialize_bulk(visits.groupBy("anchor").agg(*grid).where("columns > 1"))
 
     def in_cells(copies: DataFrame, own: str, other: str) -> DataFrame:
         return (
@@ -122,10 +159,14 @@ def _neighbours(points: DataFrame, max_distance: int, tile_size: int) -> DataFra
         .groupBy("anchor", "cell")
         .agg(*named(residents="collect_list(fingerprint)"))
     )
-    visitors = in_cells(visits, "column", "row")
+    return in_cells(visits, "column", "row").join(residents.hint("merge"), ["anchor", "cell"])
+
+
+def _neighbours(points: DataFrame, max_distance: int, tile_size: int) -> DataFrame:
+    """Rows of a ``fingerprint`` and smaller ones that are ``near`` it, which hold every link."""
     is_near = f"r -> r < fingerprint AND bit_count(r ^ fingerprint) <= {max_distance}"
     return (
-        visitors.join(residents.hint("merge"), ["anchor", "cell"])
+        meetings(points, max_distance, tile_size)
         .select("fingerprint", *named(near=evaluated_once(F.expr(f"filter(residents, {is_near})"))))
         .where("size(near) > 0")
     )

@@ -84,3 +84,26 @@ def test_the_query_on_the_given_documents(spark, data_root):
     data = f"{data_root}/sf0.01"
     found = queries.near_duplicate_components(spark, data)
     assert counted(found, *found.columns) == by_hand(given_rows(data))
+
+
+def sharing_a_half(how_many, shift):
+    rng = random.Random(how_many)
+    return [rng.getrandbits(31) << shift for _ in range(how_many)]
+
+
+def test_a_subdivided_anchor_loses_no_link(spark):
+    rng, values = random.Random(1), sharing_a_half(300, 0) + sharing_a_half(300, 32)
+    values += [value ^ sum(1 << n for n in rng.sample(range(63), 3)) for value in values]
+    prints = frame(spark, "doc_key bigint, fingerprint bigint", list(enumerate(values)))
+    least = components_by_hand(list(enumerate(values)), 3)
+    linked = counted(simhash.link_fingerprints(prints, 3, tile_size=64), "doc_key", "first")
+    assert linked == Counter((key, least[value]) for key, value in enumerate(values))
+
+
+def test_twice_the_crowd_at_an_anchor_takes_under_three_times_the_comparisons(spark):
+    def comparisons(how_many):
+        points = frame(spark, "fingerprint bigint", list(zip(sharing_a_half(how_many, 0))))
+        met = simhash.meetings(points, 3, simhash.TILE_SIZE)
+        return met.selectExpr("sum(size(residents))").first()[0]
+
+    assert comparisons(40_000) < 3 * comparisons(20_000) < 20_000**2 / 100
