@@ -5,6 +5,7 @@ digest group, and among the winners of a digest's salts. So a text with billions
 leaves each partition once and reaches its last task as one row per salt. Only the largest
 groups get several salts; any other is complete after one shuffle and leaves its text there.
 Rows merge only where their full content is equal, so a digest collision never joins two texts.
+A text whose digest no other row has needs no comparison, and as a rule is never shuffled.
 """
 
 from collections.abc import Callable
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchlab.functions import evaluated_once, named
-from pitchlab.llm.documents import TEXT, doc_key, kept_once
+from pitchlab.llm.documents import TEXT, doc_key, kept_once, sifted
 from pitchlab.plans.scratch import materialize, materialize_bulk
 from pitchlab.plans.skew import lookup
 
@@ -37,15 +38,14 @@ def _contenders(docs: DataFrame, ignored: str, digest: Callable[[Column], Column
     return rows.withColumn("digest", digest(F.col("content")))
 
 
-def _combine(contenders: DataFrame, members: DataFrame, salts: int) -> DataFrame:
+def _repeated(members: DataFrame) -> DataFrame:
+    """The ``count`` of each digest that several rows have."""
+    return members.groupBy("digest").count().where("count > 1")
+
+
+def _combine(contenders: DataFrame, repeated: DataFrame, salts: int) -> DataFrame:
     """Per salted digest group and distinct content: the best ``claim`` and the ``copies``."""
-    largest = (
-        members.groupBy("digest")
-        .count()
-        .where("count > 1")
-        .orderBy(F.desc("count"), "digest")
-        .limit(SALTED_GROUPS)
-    )
+    largest = repeated.orderBy(F.desc("count"), "digest").limit(SALTED_GROUPS)
     # A partition has one salt, so the partial aggregate before the shuffle is the local stage.
     salt = F.when(F.isnotnull("count"), F.spark_partition_id() % salts)
     return (
@@ -85,16 +85,19 @@ def exact_duplicates(
     rivalry = named(
         content="if(salt IS NULL, NULL, content)", alone="if(salt IS NULL, claim, NULL)"
     )
-    combined = _winners(_combine(contenders, members, salts), *rivalry)
-    groups = materialize_bulk(combined.drop("content", "alone"))
-    collisions = materialize(groups.groupBy("digest").count().where("count > 1").drop("count"))
+    repeated = materialize(_repeated(members))
+    suspects = sifted(contenders, repeated, "digest").where("suspect")
+    combined = _winners(_combine(suspects, repeated, salts), *rivalry).drop("content", "alone")
+    singles = sifted(members, repeated, "digest").where("NOT suspect")
+    groups = materialize_bulk(combined.union(singles.selectExpr("digest", "claim.doc_key", "1")))
+    collisions = materialize(_repeated(groups).drop("count"))
     # A digest that proved to have one content stands for it, so verdicts return without texts.
     if collisions.isEmpty():
         verdicts = lookup(members, groups, ["digest"])
     else:
         sound = materialize(lookup(groups, collisions, ["digest"], "left_anti"))
         colliding = materialize(lookup(contenders, collisions, ["digest"], "left_semi"))
-        rivals = _winners(_combine(colliding, colliding, salts), "content")
+        rivals = _winners(_combine(colliding, _repeated(colliding), salts), "content")
         by_content = lookup(colliding, rivals, ["digest", "content"]).drop("content")
         verdicts = lookup(members, sound, ["digest"], "inner").unionByName(by_content)
     return verdicts.selectExpr(

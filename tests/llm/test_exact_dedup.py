@@ -6,8 +6,9 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from pitchlab.llm import exact_dedup, queries
 from pitchlab.llm.exact_dedup import drop_exact_duplicates, exact_duplicates, sha256
-from tests.llm.corpus import ODD_ROWS, counted, documents, id_order
+from tests.llm.corpus import ODD_ROWS, counted, documents, given_rows, id_order
 
 VERDICT = "doc_id", "keep_id", "group_size", "kept"
 
@@ -62,3 +63,10 @@ def test_a_crowded_bloom_filter_drops_no_other_row(strained, monkeypatch):
     monkeypatch.setattr("pitchlab.llm.documents.FILTER_WORDS", 4)
     kept = drop_exact_duplicates(documents(strained, [(n, str(n % 200)) for n in range(300)]))
     assert sorted(counted(kept, "doc_id").elements()) == [(n,) for n in range(200)]
+
+
+def test_the_query_with_most_groups_unsalted(spark, data_root, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "SALTED_GROUPS", 2)
+    data = f"{data_root}/sf0.01"
+    verdicts = counted(queries.exact_duplicate_groups(spark, data), *VERDICT)
+    assert verdicts == by_hand(given_rows(data))
