@@ -71,7 +71,7 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 # Python refuses to read very long decimal numbers; any beyond these digits is no character.
 _LONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")
 # Scripts without spaces: Thai, kana and Han. Two of their characters count as a word.
-_UNSPACED = re.compile(r"[฀-๿぀-ヿ㐀-鿿]")
+_UNSPACED = re.compile(r"[\u0E00-\u0E7F\u3040-\u30FF\u3400-\u9FFF]")
 # A story needs so many words beside its headline, which a byline does not have.
 STORY_WORDS = 12
 

@@ -1,6 +1,6 @@
 """Whitening embeddings: centre them, turn them to their principal axes and even out the variances.
 
-The covariance is summed where the vectors lie, and only that matrix reaches the driver, which
+The covariance is summed where the vectors lie, and only that matrix reaches Spark's driver, which
 finds its eigenvectors by mixed-precision refinement. Applying the result needs no shuffle.
 
 An embedding table has a ``vec_id`` and an ``embedding``, an array of numbers.
@@ -18,7 +18,7 @@ from pitchlab.functions import named
 from pitchlab.llm.eigen import EPSILON, eigenpairs
 from pitchlab.plans.scratch import materialize_bulk, release
 
-# This bounds the covariance, which every task and the driver hold, to 128 MB.
+# This bounds the covariance, which every task and Spark's driver hold, to 128 MB.
 MAX_DIMENSIONS = 4096
 
 

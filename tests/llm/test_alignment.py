@@ -21,7 +21,7 @@ from tests.compare import assert_same, plan_of, rows_of
 from tests.llm.corpus import ODD_ROWS, documents, given_rows, prose
 
 FOLDER = Path(os.environ["TOKENIZER_DIR"])
-AWKWARD = [*" \n\t\xa0　\x85\x00'sé▁文🙂a1.", "  ", " the", "<s>", "<0x41>", "<|endoftext|>"]
+AWKWARD = [*" \n\t\xa0\u3000\x85\x00'sé▁文🙂a1.", "  ", " the", "<s>", "<0x41>", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")

@@ -39,7 +39,7 @@ DESIGNS = {
         <div class="content"><p>{REMARK}</p></div></div><div role=contentinfo>{REMARK}</div>""",
     "nameless": f"""<div class=a><ul>{MENU}</ul></div><div class=b>We use cookies on this site to
         improve it. <a href=x>Accept</a></div><div class=c><div class=d><h1>The headline</h1>{STORY}
-        </div><div class=e><h3>More</h3><ul>{MENU}</ul></div></div><div class=f><div><a href=u>Jo</a>
+        </div><div class=e><h3>Top</h3><ul>{MENU}</ul></div></div><div class=f><div><a href=u>Jo</a>
         <p>{REMARK}</p></div></div><div class=g>© 2020 The site. All rights reserved.</div>""",
     "table": f"""<table><tr><td><ul>{MENU}</ul><td><h1>The headline</h1>{STORY}
         <tr><td class=footer>© 2020 The site. All rights reserved.</table>""",

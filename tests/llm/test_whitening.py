@@ -130,6 +130,6 @@ def test_tied_variances_are_whitened_without_a_shuffle(spark):
     assert model.identity_error < 1e-14 and "Exchange" not in plan_of(white)
 
 
-def test_a_covariance_too_large_for_the_driver_is_refused(spark):
+def test_a_covariance_too_large_to_collect_is_refused(spark):
     with pytest.raises(ValueError, match="dimensions"):
         fit_whitening(frame(spark, SCHEMA, [(1, [0.0] * (MAX_DIMENSIONS + 1))]))
