@@ -5,7 +5,7 @@ folder with ``labels`` and ``benchmark``. The filtering stages return rows uncha
 all their columns, whatever those are called. A null text counts as empty, texts of any
 length are read whole, rows with a null id are judged like others, and no rows give no rows.
 
-    python corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
+    python corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER [--work FOLDER]
 """
 
 import argparse
@@ -19,8 +19,15 @@ from pitchlab.llm.exact_dedup import drop_exact_duplicates
 from pitchlab.llm.queries import corpus_tokenizer, read_table, toxicity_model
 from pitchlab.llm.simhash import drop_near_duplicates
 from pitchlab.llm.toxicity import drop_toxic
-from pitchlab.plans.scratch import materialize_bulk
-from pitchlab.session import get_session
+from pitchlab.plans.scratch import (
+    BULK_COMPRESSION,
+    FREE_SHUFFLES_SETTING,
+    scratch_path,
+    scratch_scope,
+)
+from pitchlab.session import get_session, settings_for_now
+from pitchlab.sources.exports import Export
+from pitchlab.sources.folders import Folder
 
 log = logging.getLogger(__name__)
 
@@ -42,7 +49,10 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that SimHashes within three bits connect keep one row: that with the lowest id."""
+    """Of texts that SimHashes within three bits connect keep one row: that with the lowest id.
+
+    That leaves one of all empty texts, and one of any repeated row.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
@@ -56,7 +66,10 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row's ``doc_id``, its token ``ids``, ``n_tokens`` and their decoded ``text``."""
+    """Give each row's ``doc_id``, its token ``ids``, ``n_tokens`` and their decoded ``text``.
+
+    An empty text has no ids, and a repeated row is encoded again.
+    """
     tokenizer = corpus_tokenizer()
     encoded = bpe.encode(docs, tokenizer, text=bpe.decoder(tokenizer))
     return encoded.selectExpr("doc_id", "ids", "bigint(size(ids)) n_tokens", "string(text) text")
@@ -71,11 +84,28 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, writing each result to the shared folder as Parquet."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize_bulk(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, work: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, writing each result as Parquet for the next to read.
+
+    A result that this run wrote is removed once the next is complete, so it holds at most two.
+
+    Args:
+        work: A folder for those results that outlives the application. A stopped run goes on
+            from its last complete stage there. By default it lies in the shared scratch folder.
+    """
+    data = Folder(spark, sf_dir).full_path
+    results = Export(spark, work or scratch_path(spark, "stages"), {"data": data})
+    done = max((n for n, (name, _) in enumerate(STAGES) if results.has(name)), default=0)
+    docs, previous = read_table(spark, sf_dir, "documents"), None
+    for name, stage in STAGES[done:]:
+        written = None
+        if not results.has(name):
+            with scratch_scope(spark), settings_for_now(spark, {FREE_SHUFFLES_SETTING: "true"}):
+                writer = stage(spark, docs, sf_dir).write.option("compression", BULK_COMPRESSION)
+                written = results.write(name, writer.format("parquet"))
+        if previous:
+            previous.remove()
+        docs, previous = spark.read.parquet(f"{results.location}/{name}"), written
         log.info("%s left %d documents", name, docs.count())
     return docs
 
@@ -85,10 +115,11 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data", help="the folder with documents, labels and benchmark")
     parser.add_argument("output", help="a new folder for the encoded documents")
+    parser.add_argument("--work", help="a folder in which a stopped run can be resumed")
     arguments = parser.parse_args()
     logging.basicConfig()
     log.setLevel(logging.INFO)
-    run(get_session(), arguments.data).write.parquet(arguments.output)
+    run(get_session(), arguments.data, arguments.work).write.parquet(arguments.output)
 
 
 if __name__ == "__main__":
