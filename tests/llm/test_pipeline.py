@@ -59,6 +59,25 @@ def test_no_rows_pass_through_every_stage(spark, nothing, data):
     assert nothing.isEmpty()
 
 
+def test_a_stopped_run_resumes_and_holds_at_most_two_results(spark, data, tmp_path, monkeypatch):
+    calls = []
+
+    def stage(number):
+        def drop_one(spark, docs, sf_dir):
+            calls.append((number, sorted(result.name for result in tmp_path.glob("[0-9]"))))
+            if len(calls) == 4:
+                raise InterruptedError
+            return docs.where(f"doc_id <> {500 + number}")
+
+        return str(number), drop_one
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(stage, range(5))))
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, data, str(tmp_path))
+    assert corpus_pipeline.run(spark, data, str(tmp_path)).count() == 195
+    assert calls == [(0, []), (1, ["0"]), (2, ["1"]), (3, ["2"]), (3, ["2"]), (4, ["2", "3"])]
+
+
 def test_the_pipeline_on_the_given_documents(spark, data_root):
     data = f"{data_root}/sf0.01"
     given, kept = given_rows(data), counted(corpus_pipeline.run(spark, data), "doc_id", "text")
