@@ -103,12 +103,14 @@ def apply_changes(
     counters: DataFrame,
     rules: Rules,
     late: bool,
+    among: Matching | None = None,
     chemistry_apart: bool = False,
 ) -> None:
     """Upsert or retract matches, add to the counters, and revise the ratings and chemistry.
 
     Args:
         late: Whether some of the matches may replace a stored record.
+        among: At least the matches of the counters, if they have been looked up already.
         chemistry_apart: Whether a new store publishes ``PAIR_CHANGES`` in place of ``CHEMISTRY``.
     """
     before = draft.so_far()
@@ -122,8 +124,10 @@ def apply_changes(
     (records, listed), counted = side_by_side(
         draft.spark, list_players, lambda: draft.write(COUNTERS, counters)
     )
-    is_new = CAREERS.name not in before.folders
-    rate = partial(rate_all, chemistry_apart=chemistry_apart) if is_new else rate_changes
+    if CAREERS.name in before.folders:
+        rate = partial(rate_changes, among=among or Matching(counted, "match_id"))
+    else:
+        rate = partial(rate_all, chemistry_apart=chemistry_apart)
     side_by_side(
         draft.spark,
         lambda: rate(draft, listed, counted, rules),
@@ -166,14 +170,15 @@ def merge_lines(
     if lowest <= last:
         routed = _without_repeats(draft, before, routed, F.col("line_id").between(lowest, highest))
 
-    known = draft.read(MATCHES, Matching(routed.where("kind = 'match'"), "match_id")).selectExpr(
+    in_batch = Matching(routed, "match_id")
+    known = draft.read(MATCHES, in_batch).selectExpr(
         "match_id AS known_id", "if(from_feed, record_no, NULL) AS known_line"
     )
     prevails = F.expr("match_id = known_id AND (known_line IS NULL OR known_line < record_no)")
     matches = parse_matches(routed).join(known, prevails, "left_anti")
     matches = matches.withColumn("from_feed", F.lit(True))
     counters = player_match_counters(parse_events(routed), rules)
-    apply_changes(draft, matches, counters, rules, lowest <= last, chemistry_apart)
+    apply_changes(draft, matches, counters, rules, lowest <= last, in_batch, chemistry_apart)
 
 
 def backfill(spark: SparkSession, data: str, location: str, rules: Rules = CLASSIC) -> Store:

@@ -55,9 +55,8 @@ class _Tails:
         return placed.where(f"{_PLACE} >= start")
 
 
-def _changed_places(draft: Draft, listed: DataFrame, counted: DataFrame) -> DataFrame:
+def _changed_places(sheets: DataFrame, listed: DataFrame, counted: DataFrame) -> DataFrame:
     """The appearances that are new, gone or recounted. Events of unlisted players rate nobody."""
-    sheets = draft.read(ROSTERS, Matching(counted, "match_id"))
     listings = sheets.selectExpr(*MATCH_ORDER, f"explode({sheet_ids()}) AS player_id")
     recounted = listings.join(counted, PLAYER_MATCH, "left_semi")
     return recounted.unionByName(listed.select(recounted.columns))
@@ -130,18 +129,21 @@ def pairs_among(version: Version, players: Matching) -> DataFrame:
     return players(theirs, "player_b") if CHEMISTRY.name in version.folders else theirs
 
 
+def _all_profiles(before: Version, matches: Matching, tails: _Tails) -> tuple[DataFrame, Matching]:
+    """Everyone's stored profiles in some matches of the tails, and who is or was listed in them."""
+    listed = listed_players(before.read(ROSTERS, matches)).union(tails.starts.select("player_id"))
+    players = Matching(listed, "player_id")
+    return matches(before.read(PROFILES, players).where(tails.is_recent())), players
+
+
 def _revise_pairs(
-    draft: Draft, before: Version, revised: DataFrame, tails: _Tails, rules: Rules
+    draft: Draft, revised: DataFrame, old: DataFrame, players: Matching, rules: Rules
 ) -> None:
     """Take back what the matches of the revised profiles gave their pairs, and give it anew."""
-    in_matches = Matching(revised, "match_id")
-    listed = listed_players(before.read(ROSTERS, in_matches)).union(revised.select("player_id"))
-    players = Matching(listed, "player_id")
-    old = in_matches(before.read(PROFILES, players).where(tails.is_recent()))
     standing = revised.where(f"NOT {RETRACTED}").drop(RETRACTED)
     new = standing.unionByName(old.join(revised, PLAYER_MATCH, "left_anti"))
     corrections = chemistry_corrections(old, new, rules)
-    if PAIR_CHANGES.name in before.folders:
+    if PAIR_CHANGES.name in draft.folders:
         _publish(draft, corrections)
     else:
         add_to_pairs(draft, corrections, players)
@@ -163,28 +165,38 @@ def rate_all(
     side_by_side(draft.spark, pair_up, lambda: draft.write(CAREERS, _careers(rated, scored, rules)))
 
 
-def rate_changes(draft: Draft, listed: DataFrame, counted: DataFrame, rules: Rules) -> None:
-    """Revise ratings and pairs for the appearances and counters that a draft has just written."""
-    before, tails = draft.so_far(), _Tails(_changed_places(draft, listed, counted))
+def rate_changes(
+    draft: Draft, listed: DataFrame, counted: DataFrame, rules: Rules, among: Matching
+) -> None:
+    """Revise ratings and pairs for the appearances and counters that a draft has just written.
+
+    Args:
+        among: At least the matches of those counters.
+    """
+    before = draft.so_far()
+    tails = _Tails(_changed_places(before.read(ROSTERS, among), listed, counted))
     if tails.players.listed == []:
         return
     stored = tails.read(before, PROFILES).drop("start")
-
-    def recount() -> DataFrame:
-        matches = Matching(tails.read(before, APPEARANCES), "match_id")
-        return player_match_metrics(sum_counters(before.read(COUNTERS, matches), PLAYER_MATCH))
-
-    openings, metrics = side_by_side(
-        draft.spark, lambda: materialize(_openings(before, tails, stored)), recount
+    in_tails = tails.read(before, APPEARANCES).select("match_id").union(listed.select("match_id"))
+    matches = Matching(in_tails, "match_id")
+    openings, counters = side_by_side(
+        draft.spark,
+        lambda: materialize(_openings(before, tails, stored)),
+        lambda: sum_counters(before.read(COUNTERS, matches), PLAYER_MATCH),
     )
     appearances = tails.read(before, APPEARANCES, openings)
-    scored = metrics_with_minutes(appearances, metrics)
+    scored = metrics_with_minutes(appearances, player_match_metrics(counters))
     rated = resumed_history(scored, take_census(appearances, ["player_id"]), rules)
-    revised = draft.write(PROFILES, _differences(stored, rated))
+    revised, (old, players) = side_by_side(
+        draft.spark,
+        lambda: draft.write(PROFILES, _differences(stored, rated)),
+        lambda: _all_profiles(before, matches, tails),
+    )
 
     def note_careers() -> None:
         draft.write(CAREERS, _careers(tails.read(draft, PROFILES), scored, rules, openings))
 
     side_by_side(
-        draft.spark, lambda: _revise_pairs(draft, before, revised, tails, rules), note_careers
+        draft.spark, lambda: _revise_pairs(draft, revised, old, players, rules), note_careers
     )

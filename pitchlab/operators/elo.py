@@ -13,7 +13,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchlab.functions import named
 from pitchlab.operators.matches import MATCH_ORDER, decided_matches, home_and_away
 from pitchlab.plans.scratch import materialize, release
 from pitchlab.plans.skew import take_census

@@ -38,7 +38,12 @@ class Matching:
 
     def __init__(self, wanted: DataFrame, key: str):
         self._key = key
-        self._ids = wanted.select(key).dropna().distinct()
+        self._wanted = wanted
+
+    @cached_property
+    def _ids(self) -> DataFrame:
+        ids = self._wanted.select(self._key).dropna()
+        return (ids.coalesce(1) if fits_one_task(ids) else ids).distinct()
 
     @cached_property
     def listed(self) -> list[int] | None:
@@ -64,8 +69,10 @@ class Matching:
         by = by or self._key
         if self.listed == []:
             return rows.limit(0)
-        # Ranges take longer to plan and compile than a tiny input takes to read.
-        if self.listed and not fits_one_task(rows):
+        # Ranges and shuffles take longer to plan and start than a tiny input takes to read.
+        if fits_one_task(rows):
+            rows = rows.coalesce(1)
+        elif self.listed:
             ranges = covering_ranges(self.listed, MAX_RANGES)
             rows = rows.where(" OR ".join(f"{by} >= {a}L AND {by} <= {b}L" for a, b in ranges))
         if self.listed and len(self.listed) <= MAX_FILTER_IDS:

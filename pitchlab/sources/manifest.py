@@ -1,7 +1,7 @@
 """Listing and reading many small files, whatever they are called and whatever they hold.
 
 Spark's own readers pass over empty files and names that start with a dot or ``_``, and hold
-the whole listing on the driver. Here tasks build a manifest, and tasks read what it lists.
+the whole listing in one process. Here tasks build a manifest, and tasks read what it lists.
 Local files go through the operating system, which allows names in any encoding, and all others
 through PyArrow.
 """
