@@ -57,7 +57,8 @@ def _runs_of_pieces(pieces: list[tuple], window: int, anchor_length: int) -> np.
     edges = np.sort(np.concatenate([edges, *inner]))
     # Between two equal windows of a run, its anchor passes out of the window and yet stays.
     passes = np.flatnonzero(stays & (hashes[: len(stays)] == anchors[:-1]))
-    starts, recurs = edges[:-1], np.diff(np.searchsorted(passes, edges)) > 0
+    starts = edges[:-1]
+    recurs = np.searchsorted(passes, starts) < np.searchsorted(passes, edges[1:] - 1)
     piece = np.searchsorted(ends, starts, "right")
     skips = starts + (offsets - firsts)[piece]
     runs = np.stack([np.take(numbers, piece), skips, np.diff(edges), anchors[starts], recurs])
