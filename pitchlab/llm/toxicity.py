@@ -31,18 +31,18 @@ DESCENT_BYTES = 8 << 20
 SHORTEST_NGRAM, LONGEST_NGRAM = 3, 6
 BUCKET_BITS = 22
 CHARACTERS_AT_ONCE = 1 << 18
-# An n-gram's salience is the cube of its log odds ratio, less so many standard errors, plus the
+# An n-gram's salience is the size of its log odds ratio, less so many standard errors, plus the
 # salience that every n-gram has.
 DOUBT = 2
-LEAST_SALIENCE = 0.01
+LEAST_SALIENCE = 0.003
 # Every average also holds a zero vector, as heavy as so many of the most salient n-grams. Without
 # it, three letters of an insult inside an address would outweigh a whole harmless text.
-PADDING = 2
+PADDING = 6
 DIMENSIONS = 4
 STEPS = 60
 RATE = 0.3
 # The inverse variance of the Gaussian prior on every weight.
-PENALTY = 0.1
+PENALTY = 0.03
 TEXTS_AT_ONCE = 512
 
 _MIXER = np.uint32(0x9E3779B1)
@@ -126,7 +126,7 @@ def _leaning(clean: np.ndarray, toxic: np.ndarray, all_clean: int, all_toxic: in
     clean, toxic = clean + imbalance / 2, toxic + 1 / 2
     log_odds = np.log(imbalance * toxic / clean)
     sure = np.maximum(np.abs(log_odds) - DOUBT * np.sqrt(1 / clean + 1 / toxic), 0)
-    return np.copysign(sure**3 + LEAST_SALIENCE, log_odds).astype(np.float32)
+    return np.copysign(sure + LEAST_SALIENCE, log_odds).astype(np.float32)
 
 
 def _seen_buckets(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
