@@ -97,7 +97,10 @@ def length_histogram(counts: DataFrame) -> DataFrame:
 
 
 def truncated_totals(histogram: DataFrame, limits: Sequence[int]) -> DataFrame:
-    """For each ``context_limit``: ``kept_tokens``, ``lost_tokens`` and ``truncated_docs``."""
+    """For each ``context_limit``: ``kept_tokens``, ``lost_tokens`` and ``truncated_docs``.
+
+    An empty histogram gives no rows.
+    """
     return (
         histogram.withColumn("context_limit", F.explode(F.lit(list(limits)).cast("array<bigint>")))
         .where("context_limit >= limits_from")
@@ -112,7 +115,10 @@ def truncated_totals(histogram: DataFrame, limits: Sequence[int]) -> DataFrame:
 
 
 def length_quantiles(histogram: DataFrame, shares: Sequence[float]) -> DataFrame:
-    """For each ``share``, the least ``n_tokens`` that this share of documents does not exceed."""
+    """For each ``share``, the least ``n_tokens`` that this share of documents does not exceed.
+
+    An empty histogram gives no rows.
+    """
     exact_shares = F.lit([str(share) for share in shares]).cast("array<decimal(13, 12)>")
     return (
         histogram.withColumn("share", F.explode(exact_shares))

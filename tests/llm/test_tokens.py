@@ -110,7 +110,10 @@ def test_quantiles_are_exact_at_ties(histogram):
 
 def test_no_rows(nothing, tokenizer):
     assert bpe.encode(nothing, tokenizer).isEmpty()
-    assert token_counts.length_histogram(token_counts.token_counts(nothing, tokenizer)).isEmpty()
+    histogram = token_counts.length_histogram(token_counts.token_counts(nothing, tokenizer))
+    assert histogram.isEmpty()
+    assert token_counts.truncated_totals(histogram, [8]).isEmpty()
+    assert token_counts.length_quantiles(histogram, [0.5]).isEmpty()
 
 
 def test_the_queries_on_the_given_documents(spark, data_root, encode):
