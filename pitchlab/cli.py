@@ -8,7 +8,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitchlab.jobs import answers, feeds, league, monthly, outcomes, registers, restatement
+from pitchlab.jobs import answers, feeds, landing, league, monthly, outcomes, registers, restatement
 from pitchlab.jobs.valuation import value_actions
 from pitchlab.operators.matches import match_store
 from pitchlab.queries.catalog import QUERIES, summary
@@ -111,7 +111,13 @@ def _status(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _merged_files(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write, as JSON, the feed files that the league store has taken its lines from."""
-    league.merged_files(league.open_existing(spark, args.store)).write.json(args.output)
+    landing.merged_files(league.open_existing(spark, args.store)).write.json(args.output)
+
+
+def _audit_landing(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write, as JSON, which files of the landing folder are safe to retire and which are unread."""
+    store = league.open_existing(spark, args.store)
+    landing.audit_landing(store, args.feed).write.json(args.output)
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -223,6 +229,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command("status", _status, "store")
     command("merged-files", _merged_files, "store", "output")
+    command("audit-landing", _audit_landing, "feed", "store", "output")
     command("compact", _compact, "store")
     command("snapshot", _snapshot, "store", "output")
 

@@ -7,7 +7,6 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from pitchlab.functions import named
 from pitchlab.history import History
 from pitchlab.jobs.revisions import rate_all, rate_changes
 from pitchlab.operators.feed import REJECT_REASONS, parse_events, parse_matches, route_feed
@@ -21,6 +20,7 @@ from pitchlab.sources.league import (
     CAREERS,
     COUNTERS,
     FIXTURES,
+    LINE_SOURCE,
     LINES,
     MATCHES,
     ROSTERS,
@@ -61,12 +61,6 @@ def rejected_lines(store: Store) -> DataFrame:
     return rejects.select("line_id", "feed_id", "sent_at", "line", "reason")
 
 
-def merged_files(store: Store) -> DataFrame:
-    """The feed files that lines were merged from, which the landing folder need not keep."""
-    figures = named(lines="count(*)", first_line_id="min(line_id)", last_line_id="max(line_id)")
-    return store.read(LINES).where("file IS NOT NULL").groupBy("file").agg(*figures)
-
-
 def status(store: Store) -> dict[str, Any]:
     """How far a store has got, what it has rejected, and how scattered its tables are."""
     version = store.current
@@ -154,8 +148,8 @@ def merge_lines(
     stored ids, and no stored line is read.
     """
     before, rules, bounds = draft.so_far(), stored_rules(draft, rules), Observation()
-    if "file" not in lines.columns:
-        lines = lines.selectExpr("*", "string(NULL) AS file")
+    unstated = (name for name in LINE_SOURCE if name not in lines.columns)
+    lines = lines.withColumns({name: F.lit(None).cast(LINE_SOURCE[name]) for name in unstated})
     routed = draft.write(
         LINES,
         route_feed(lines)

@@ -14,10 +14,14 @@ _APPEARANCE = """
 # moved to another time is retracted at the old one.
 _CAREER_ORDER = ("player_id", "match_date", "kickoff", "match_id")
 
+# The file that a line came from, as it was when it was read.
+LINE_SOURCE = {"file": "string", "file_bytes": "bigint", "file_modified": "timestamp"}
+_SOURCE = ", ".join(map(" ".join, LINE_SOURCE.items()))
+
 # Every feed line merged so far. Event lines are kept as typed fields, all others as text.
 LINES = Table(
     "lines",
-    f"{schemas.FEED_LINES}, file string, kind string, reason string, {schemas.EVENT_FIELDS}",
+    f"{schemas.FEED_LINES}, {_SOURCE}, kind string, reason string, {schemas.EVENT_FIELDS}",
     sought_by="line_id",
     bucketed=False,
 )

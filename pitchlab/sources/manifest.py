@@ -8,6 +8,7 @@ through PyArrow.
 
 import os
 import re
+import stat
 import sys
 import zlib
 from collections.abc import Iterator
@@ -32,11 +33,21 @@ BATCH_ROWS = 10_000
 BATCH_BYTES = 8 << 20
 LOCAL_SCHEME = b"file:"
 
-_ENTRY = pa.schema({"path": pa.binary(), "is_folder": pa.bool_()})
+_ENTRY = pa.schema(
+    {"path": pa.binary(), "is_folder": pa.bool_(), "bytes": pa.int64(), "modified_ns": pa.int64()}
+)
 _CONTENT = pa.schema({"path": pa.binary(), "file": pa.string(), "content": pa.string()})
 _WILDCARD = re.compile(r"[*?\[{]")
 
 
+def _local_details(path: bytes) -> tuple[bool, int | None, int | None]:
+    try:
+        found = os.stat(path)
+    except OSError:
+        return False, None, None
+    return stat.S_ISDIR(found.st_mode), found.st_size, found.st_mtime_ns
+
+
 class _Files:
     """A task's way to paths that name their file system."""
 
@@ -50,18 +61,18 @@ class _Files:
         system, root = self._systems[host]
         return system, root.rstrip("/") + rest
 
-    def entries(self, folder: bytes, share: int) -> Iterator[tuple[bytes, bool]]:
-        """One share of the names in a folder, each with whether it is a folder itself."""
+    def entries(self, folder: bytes, share: int) -> Iterator[tuple]:
+        """One share of a folder's names, each with whether it is a folder, its size and date."""
         if folder.startswith(LOCAL_SCHEME):
             with os.scandir(folder.removeprefix(LOCAL_SCHEME) + b"/") as found:
                 for entry in found:
                     if zlib.crc32(entry.name) % SHARES == share:
-                        yield entry.name, os.path.isdir(entry.path)
+                        yield entry.name, *_local_details(entry.path)
             return
         system, path = self._remote(folder)
         for entry in system.get_file_info(FileSelector(path)):
             if zlib.crc32(name := entry.base_name.encode()) % SHARES == share:
-                yield name, not entry.is_file
+                yield name, not entry.is_file, entry.size, entry.mtime_ns
 
     def text(self, path: bytes) -> str | None:
         """A file's content, or ``None`` if it is gone, forbidden or no regular file."""
@@ -107,10 +118,10 @@ def _inside(entries: DataFrame, pattern: str) -> DataFrame:
     def list_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files = _Files()
         found = (
-            (task["path"] + b"/" + name, is_folder)
+            (task["path"] + b"/" + name, *details)
             for batch in batches
             for task in batch.to_pylist()
-            for name, is_folder in files.entries(task["path"], task["share"])
+            for name, *details in files.entries(task["path"], task["share"])
             if wanted.fullmatch(name.decode(errors="surrogateescape"))
         )
         return _batches(found, _ENTRY)
@@ -124,6 +135,11 @@ def _inside(entries: DataFrame, pattern: str) -> DataFrame:
     )
 
 
+def _folder_entry(spark: SparkSession, full_path: str) -> DataFrame:
+    entry = {"path": full_path.encode(), "is_folder": True}
+    return spark.createDataFrame(pa.Table.from_pylist([entry], _ENTRY))
+
+
 def list_files(spark: SparkSession, location: str) -> DataFrame:
     """The manifest of a location: the full ``path``, as bytes, of each of its files.
 
@@ -137,13 +153,28 @@ def list_files(spark: SparkSession, location: str) -> DataFrame:
         names.insert(0, name)
     if names and not (_WILDCARD.search(names[0]) or Folder(spark, root).is_file(names[0])):
         raise FileNotFoundError(f"there is nothing at {location}")
-    start = pa.Table.from_pylist([{"path": root.encode(), "is_folder": True}], _ENTRY)
-    entries = spark.createDataFrame(start)
+    entries = _folder_entry(spark, root)
     for name in names:
         entries = _inside(entries, name)
     return entries.union(_inside(entries, "*")).where("NOT is_folder").select("path")
 
 
+def walk_files(spark: SparkSession, location: str) -> DataFrame:
+    """The manifest of all files at any depth under a folder, with ``bytes`` and ``modified``.
+
+    Each level of folders is listed by one job. Dates are cut to milliseconds, as Spark's are.
+    """
+    folder = Folder(spark, location)
+    if not folder.exists():
+        raise FileNotFoundError(f"there is no folder at {location}")
+    entries = level = _inside(_folder_entry(spark, folder.full_path.rstrip("/")), "*")
+    while not level.where("is_folder").isEmpty():
+        level = _inside(level, "*")
+        entries = entries.union(level)
+    modified = "timestamp_millis(modified_ns div 1000000) AS modified"
+    return entries.where("NOT is_folder").selectExpr("path", "bytes", modified)
+
+
 def read_files(manifest: DataFrame) -> DataFrame:
     """Each ``path`` of a manifest, also as the text ``file``, with its whole ``content``.
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pitchlab import schemas
+from pitchlab.functions import named
 from pitchlab.jobs.league import merge_lines
 from pitchlab.plans.scratch import materialize
 from pitchlab.plans.skew import lookup, take_census
@@ -16,6 +17,13 @@ from pitchlab.streaming.sink import BATCH_SECONDS, Sink
 
 FEED_FORMATS = ("parquet", "text", "socket")
 
+_FOLDER_FEED = "try_cast(regexp_extract(_metadata.file_path, '/feed_id=(-?[0-9]+)/') AS bigint)"
+_FILE_SOURCE = {
+    "file": "_metadata.file_path",
+    "file_bytes": "_metadata.file_size",
+    "file_modified": "_metadata.file_modification_time",
+}
+
 
 def read_feed(
     spark: SparkSession, feed: str, feed_format: str = "parquet", batch_bytes: int | None = None
@@ -23,38 +31,37 @@ def read_feed(
     """The feed as a stream of text lines, each with its ``file``, however that is dated.
 
     Args:
-        feed: A folder that receives files, or ``host:port`` for a socket. Text files in
-            a subfolder ``feed_id=7`` belong to feed 7, and other bare lines to feed 0. While a
-            file's name starts with a dot or ``_``, it counts as still being written.
+        feed: A folder that receives files at any depth, or ``host:port`` for a socket. Under a
+            subfolder ``feed_id=7``, lines that name no feed belong to feed 7; other bare lines
+            belong to feed 0. While the name of a file or subfolder starts with a dot or ``_``,
+            it counts as still being written.
         feed_format: ``parquet`` for lines that come with ids, ``text`` for bare JSON lines,
             or ``socket``. A socket cannot be read again, so a failure may lose lines.
         batch_bytes: As for ``file_stream``.
     """
-    reader, file = file_stream(spark, batch_bytes), "_metadata.file_path"
+    reader = file_stream(spark, batch_bytes).option("recursiveFileLookup", True)
     if feed_format == "parquet":
-        return reader.schema(schemas.FEED_LINES).parquet(feed).withColumn("file", F.expr(file))
+        lines = reader.schema(schemas.FEED_LINES).parquet(feed)
+        lines = lines.withColumn("feed_id", F.expr(f"coalesce(feed_id, {_FOLDER_FEED})"))
+        return lines.select("*", *named(**_FILE_SOURCE))
     if feed_format == "text":
-        lines = reader.text(feed, recursiveFileLookup=True)
-        feed_id = "regexp_extract(_metadata.file_path, '/feed_id=(-?[0-9]+)/')"
-        received = "_metadata.file_modification_time"
+        lines, source = reader.text(feed), _FILE_SOURCE
+        feed_id, received = f"coalesce({_FOLDER_FEED}, 0)", source["file_modified"]
         origin = "struct(_metadata.file_path, _metadata.file_block_start)"
     elif feed_format == "socket":
         host, port = feed.rsplit(":", 1)
         lines = spark.readStream.load(format="socket", host=host, port=port, includeTimestamp=True)
-        feed_id, received, origin, file = "0", "timestamp", "0", "string(NULL)"
+        feed_id, received, origin, source = "0L", "timestamp", "0", {}
     else:
         raise ValueError(f"the feed format must be one of {FEED_FORMATS}, not {feed_format!r}")
-    return lines.selectExpr(
-        f"coalesce(try_cast({feed_id} AS bigint), 0) AS feed_id",
-        f"convert_timezone('UTC', {received}) AS sent_at",
-        f"{origin} AS origin",
-        "value AS line",
-        f"{file} AS file",
-    )
+    sent_at = f"convert_timezone('UTC', {received})"
+    columns = named(feed_id=feed_id, sent_at=sent_at, origin=origin, line="value", **source)
+    return lines.select(*columns)
 
 
 def _with_line_ids(lines: DataFrame, last_id: int) -> DataFrame:
     """Number bare lines feed by feed, in order of arrival, continuing after ``last_id``."""
+    kept = lines.drop("origin").columns
     lines = materialize(lines.withColumn("row", F.monotonically_increasing_id()))
     census = take_census(lines, ["feed_id"])
     numbered = along_timelines(
@@ -64,7 +71,7 @@ def _with_line_ids(lines: DataFrame, last_id: int) -> DataFrame:
     lines_before = F.sum("count").over(Window.orderBy("feed_id")) - F.col("count")
     placed = lookup(numbered, sizes.withColumn("start", lines_before), ["feed_id"], count_on=census)
     line_id = f"{last_id} + start + seq AS line_id"
-    return materialize(placed.selectExpr(line_id, "feed_id", "sent_at", "line", "file"))
+    return materialize(placed.selectExpr(line_id, *kept))
 
 
 def ingest(

@@ -12,7 +12,7 @@ from pitchlab.jobs import answers, league
 from pitchlab.sources import manifest
 from pitchlab.sources.exports import Export
 from pitchlab.sources.files import read_request_files
-from pitchlab.sources.league import COUNTERS
+from pitchlab.sources.league import COUNTERS, LINES
 from pitchlab.sources.store import Store
 from pitchlab.sources.tables import Tables
 from pitchlab.streaming.ingest import ingest_feed
@@ -98,6 +98,55 @@ def test_a_feed_file_dated_far_back_is_merged_exactly_once(spark, tmp_path, feed
     assert names(merged.where("lines = 2")) == names(merged) == ["1", "2", "3"]
 
 
+def test_parquet_deliveries_are_found_at_any_depth(spark, tmp_path):
+    places = [f"{tmp_path}/{name}" for name in ("feed", "store", "checkpoint")]
+
+    def deliver(line_id, subfolder, *without):
+        lines = frame(spark, "feed_lines", feed(["ping"], line_id)).drop(*without)
+        (folder := tmp_path / "feed" / subfolder).mkdir(parents=True)
+        pq.write_table(lines.toArrow(), folder / "lines")
+
+    def merged():
+        ingest_feed(spark, *places, batch_seconds=None).awaitTermination()
+        return sorted(Store(spark, places[1]).read(LINES).select("line_id", "feed_id").collect())
+
+    deliver(1, "")
+    deliver(2, "2024/03/09")
+    deliver(3, "feed_id=7/monday", "feed_id")
+    deliver(4, "_unfinished")
+    assert merged() == [(1, 1), (2, 1), (3, 7)]
+    (tmp_path / "feed/_unfinished").rename(tmp_path / "feed/finished")
+    assert merged() == [(1, 1), (2, 1), (3, 7), (4, 1)]
+
+
+def test_the_audit_tells_files_that_are_safe_to_retire_from_unread_ones(spark, tmp_path):
+    folder = tmp_path / "the feed"
+    places = {"feed": folder, "store": tmp_path / "store"}
+    fill(folder / "monday", {"a+b 100% é".encode(): b"ping\nping", b"_SUCCESS": b""})
+    fill(folder, dict.fromkeys([b"grown", b"rewritten", b"gone"], b"ping") | {b"slow": b""})
+    ingest_feed(spark, *map(str, places.values()), f"{tmp_path}/c", "text", None).awaitTermination()
+
+    (folder / "gone").rename(tmp_path / "archived")
+    fill(folder, {b"grown": b"ping\nping", b"rewritten": b"pong", b"slow": b"ping", b"new": b"x"})
+    fill(folder, {b".draft": b"ping", b"blank": b"", b"caf\xe9": b"ping"})
+    fill(folder / "_staging", {b"waiting": b"ping"})
+    options = places | {"output": tmp_path / "audit"}
+    main(["audit-landing", *(f"--{name}={path}" for name, path in options.items())])
+
+    audit = spark.read.json(f"{tmp_path}/audit")
+    wanted = {
+        "merged": ["a+b 100% é"],
+        "changed": ["grown", "rewritten"],
+        "retired": ["gone"],
+        "hidden": [".draft", "waiting"],
+        "empty": ["blank"],
+        "unmerged": ["slow", "new", "caf�"],
+    }
+    assert statuses(audit) == {(name, status): 1 for status in wanted for name in wanted[status]}
+    grown = audit.where("file LIKE '%grown'").select("bytes", "merged_bytes", "merged_lines")
+    assert grown.collect() == [(9, 4, 1)]
+
+
 def test_a_streamed_table_takes_files_of_any_date(spark, tmp_path):
     (table := tmp_path / "feed_lines.parquet").mkdir()
     sink = Sink(Store(spark, f"{tmp_path}/store"), f"{tmp_path}/checkpoint", batch_seconds=None)
