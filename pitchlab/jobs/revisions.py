@@ -5,16 +5,16 @@ first changed match, so a new match reads no earlier one, and a late event only
 The revised ratings become signed changes to their pairs, which are added to the stored values.
 """
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchlab.functions import named
 from pitchlab.operators.chemistry import apply_corrections, chemistry_corrections, pair_chemistry
-from pitchlab.operators.matches import MATCH_ORDER, listed_players, sheet_ids
+from pitchlab.operators.matches import MATCH_ORDER, sheet_ids
 from pitchlab.operators.metrics import PLAYER_MATCH, player_match_metrics, sum_counters
 from pitchlab.operators.ratings import metrics_with_minutes, rating_history, resumed_history
 from pitchlab.plans.actions import side_by_side
-from pitchlab.plans.narrowing import Matching
+from pitchlab.plans.narrowing import Matching, MatchingSince
 from pitchlab.plans.scratch import materialize
 from pitchlab.plans.skew import lookup, take_census
 from pitchlab.rules import START_RATING, Rules
@@ -37,28 +37,24 @@ class _Tails:
     """The ends of some careers, each from its player's ``start``: the first place that changed."""
 
     def __init__(self, changed: DataFrame):
-        earliest = Observation()
         starts = changed.groupBy("player_id").agg(*named(start=f"min({_PLACE})"))
-        day = named(day="string(date(min(start).kickoff))")
-        self.starts = materialize(starts.observe(earliest, *day))
-        self.players = Matching(self.starts, "player_id")
-        self._since = earliest.get["day"]
-
-    def is_recent(self) -> Column:
-        """Whether a match is not dated before the earliest start. Scans skip pages by this."""
-        return F.expr(f"match_date >= DATE'{self._since}'" if self._since else "true")
+        self.starts = materialize(starts)
+        self.players = MatchingSince(self.starts, "player_id", "date(start.kickoff)")
 
     def read(self, version: Version, table: Table, starts: DataFrame | None = None) -> DataFrame:
         """A table's rows in these tails, with the columns of ``starts``."""
-        recent = version.read(table, self.players).where(self.is_recent())
+        recent = version.read(table, self.players).where(self.players.is_recent("match_date"))
         placed = lookup(recent, self.starts if starts is None else starts, ["player_id"], "inner")
         return placed.where(f"{_PLACE} >= start")
 
 
+def _listings(sheets: DataFrame) -> DataFrame:
+    return sheets.selectExpr(*MATCH_ORDER, f"explode({sheet_ids()}) AS player_id")
+
+
 def _changed_places(sheets: DataFrame, listed: DataFrame, counted: DataFrame) -> DataFrame:
     """The appearances that are new, gone or recounted. Events of unlisted players rate nobody."""
-    listings = sheets.selectExpr(*MATCH_ORDER, f"explode({sheet_ids()}) AS player_id")
-    recounted = listings.join(counted, PLAYER_MATCH, "left_semi")
+    recounted = _listings(sheets).join(counted, PLAYER_MATCH, "left_semi")
     return recounted.unionByName(listed.select(recounted.columns))
 
 
@@ -131,9 +127,10 @@ def pairs_among(version: Version, players: Matching) -> DataFrame:
 
 def _all_profiles(before: Version, matches: Matching, tails: _Tails) -> tuple[DataFrame, Matching]:
     """Everyone's stored profiles in some matches of the tails, and who is or was listed in them."""
-    listed = listed_players(before.read(ROSTERS, matches)).union(tails.starts.select("player_id"))
-    players = Matching(listed, "player_id")
-    return matches(before.read(PROFILES, players).where(tails.is_recent())), players
+    changed = tails.starts.select("player_id", "start.*")
+    listed = _listings(before.read(ROSTERS, matches)).unionByName(changed)
+    players = MatchingSince(listed, "player_id", "date(kickoff)")
+    return matches(before.read(PROFILES, players).where(players.is_recent("match_date"))), players
 
 
 def _revise_pairs(

@@ -1,10 +1,11 @@
 """Narrowing a large table to some ids, so that a scan skips most of it."""
 
 import heapq
+from collections import defaultdict
 from functools import cached_property
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchlab.plans.scratch import materialize
@@ -16,6 +17,9 @@ MAX_LISTED_IDS = 100_000
 MAX_FILTER_IDS = 1_000
 # Parquet skips pages by ranges, and takes a list of ids for one range from least to greatest.
 MAX_RANGES = 32
+# Ids whose first days lie so close to the newest share one filter on the date.
+COHORT_DAYS = 32
+_UNDATED = -(2**31)
 
 
 def bucket_of(id_: str, buckets: int) -> str:
@@ -30,6 +34,11 @@ def covering_ranges(ids: list[int], most: int) -> list[tuple[int, int]]:
     return [(ids[start], ids[end - 1]) for start, end in pairwise([0, *cuts, len(ids)])]
 
 
+def _within_ranges(column: str, ids: list[int]) -> str:
+    ranges = covering_ranges(ids, MAX_RANGES)
+    return " OR ".join(f"{column} >= {a}L AND {column} <= {b}L" for a, b in ranges)
+
+
 class Matching:
     """A step that keeps the rows whose integer ``key`` occurs in ``wanted``, however many do.
 
@@ -73,8 +82,55 @@ class Matching:
         if fits_one_task(rows):
             rows = rows.coalesce(1)
         elif self.listed:
-            ranges = covering_ranges(self.listed, MAX_RANGES)
-            rows = rows.where(" OR ".join(f"{by} >= {a}L AND {by} <= {b}L" for a, b in ranges))
+            rows = rows.where(_within_ranges(by, self.listed))
         if self.listed and len(self.listed) <= MAX_FILTER_IDS:
             return rows.where(f"{by} IN ({', '.join(map(str, self.listed))})")
         return lookup(rows, self._table.toDF(by), [by], "left_semi").select(rows.columns)
+
+
+class MatchingSince(Matching):
+    """``Matching`` for histories, of which each id needs only the part from its earliest ``day``.
+
+    Args:
+        day: SQL for a date in ``wanted``. Null stands for the whole history.
+    """
+
+    def __init__(self, wanted: DataFrame, key: str, day: str):
+        super().__init__(wanted, key)
+        days = wanted.selectExpr(key, f"coalesce(unix_date({day}), {_UNDATED}) AS day").dropna()
+        self._days = days.coalesce(1) if fits_one_task(days) else days
+
+    @cached_property
+    def _first_days(self) -> dict[int, int] | None:
+        found = dict(self._days.groupBy(self._key).min("day").take(MAX_LISTED_IDS + 1))
+        return found if len(found) <= MAX_LISTED_IDS else None
+
+    @cached_property
+    def listed(self) -> list[int] | None:
+        """The ids in order, unless they are too many to fetch."""
+        return None if self._first_days is None else sorted(self._first_days)
+
+    @cached_property
+    def _cohorts(self) -> list[tuple[int, str]]:
+        """The first day of each cohort of ids, and SQL for its ids. The newest has all others."""
+        if self._first_days is None:
+            return [(self._days.groupBy().min("day").first()[0], "true")]
+        newest, cohorts = max(self._first_days.values(), default=0), defaultdict(list)
+        for id_ in self.listed:
+            cohorts[((newest - self._first_days[id_]) // COHORT_DAYS).bit_length()].append(id_)
+        return [
+            (min(map(self._first_days.get, ids)), _within_ranges(self._key, ids) if age else "true")
+            for age, ids in cohorts.items()
+        ]
+
+    def is_recent(self, date: str) -> Column:
+        """A filter that keeps at least the needed rows, and by which Parquet skips pages.
+
+        Ids form cohorts by how far back they reach, each up to twice as far as the one before.
+        So one id that reaches far back does not have the histories of the others read too.
+        """
+        terms = (
+            ids if day == _UNDATED else f"{date} >= date_from_unix_date({day}) AND ({ids})"
+            for day, ids in self._cohorts
+        )
+        return F.expr(" OR ".join(terms) or "false")

@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 
 from pitchlab.plans.actions import side_by_side
 from pitchlab.plans.groups import first_per_key, rows_below
-from pitchlab.plans.narrowing import MAX_FILTER_IDS, MAX_LISTED_IDS, Matching, covering_ranges
+from pitchlab.plans.narrowing import (
+    MAX_FILTER_IDS,
+    MAX_LISTED_IDS,
+    Matching,
+    MatchingSince,
+    covering_ranges,
+)
 from pitchlab.plans.scratch import (
     SHARED_FOLDER_SETTING,
     materialize,
@@ -144,6 +150,18 @@ def test_ranges_leave_out_the_widest_gaps():
     assert covering_ranges([1, 2, 3], 3) == [(1, 3)]
 
 
+@pytest.mark.parametrize("ids", [0, 100, MAX_LISTED_IDS + 1])
+def test_each_history_is_kept_from_its_own_first_day(spark, ids):
+    first_day = "date_from_unix_date(CASE id WHEN 3 THEN NULL WHEN 5 THEN 10 ELSE 990 + id % 7 END)"
+    wanted = MatchingSince(spark.range(ids), "id", first_day)
+    day = "date_from_unix_date(nullif(id % 1000, 0)) AS day"
+    histories = spark.range(100_000).selectExpr("id div 1000 AS id", day)
+    needed = histories.where(f"id < {ids} AND (id = 3 OR day >= {first_day})")
+    kept = histories.where(wanted.is_recent("day"))
+    assert needed.subtract(kept).isEmpty()
+    assert ids > MAX_LISTED_IDS or kept.count() <= 1.2 * needed.count()
+
+
 def test_a_census_that_is_too_low_is_an_error(spark):
     means = along_timelines(
         spark.range(CHUNK + 1).selectExpr("1 AS key", "id", "1D AS value"),

@@ -67,6 +67,43 @@ def test_a_career_resumes_from_its_first_changed_match(session, tmp_path, monkey
         assert_same(store.read(table), backfilled.read(table))
 
 
+def test_a_very_late_event_does_not_make_other_careers_be_read(session, tmp_path, monkeypatch):
+    history, pair = range(1, 10_001), team(3, [5, 6])
+    records = [*map(daily, history), record(20_000, pair, date_utc="1989-01-01 15:00:00")]
+    events = [event(n, who) for n in history for who in range(1, 5)] + [event(20_000, 5)]
+    data = write_tables(tmp_path / "data", match_records=records, match_events=events)
+    location = league.backfill(session, data, f"{tmp_path}/store").location
+    scanned, revise_pairs = [], revisions._revise_pairs
+
+    def measure(rows):
+        rows.collect()
+        scanned.append(rows_scanned(rows))
+
+    def fold(scored, *more):
+        measure(scored)
+        return resumed_history(scored, *more)
+
+    def pair_up(draft, revised, old, *more):
+        measure(old)
+        revise_pairs(draft, revised, old, *more)
+
+    monkeypatch.setattr(revisions, "resumed_history", fold)
+    monkeypatch.setattr(revisions, "_revise_pairs", pair_up)
+    new_records = [daily(10_001), record(20_001, team(4, [7, 8]), date_utc="TBD")]
+    new_events = [event(10_001, 1), event(20_000, 5, DUEL, [701]), event(20_001, 7)]
+    lines = frame(session, "feed_lines", feed(new_records + new_events))
+    store = league.merge_feed(lines, location)
+
+    # A few pages of the 40,000 appearances or profiles of the four long careers.
+    assert len(scanned) == 2 and 0 < min(scanned) and max(scanned) < 5_000
+    whole = write_tables(
+        tmp_path / "whole", match_records=records + new_records, match_events=events + new_events
+    )
+    backfilled = league.backfill(session, whole, f"{tmp_path}/backfilled")
+    for table in PROFILES, CAREERS, CHEMISTRY:
+        assert_same(store.read(table), backfilled.read(table))
+
+
 def disorderly_feed(seed):
     """Lines in no order: moved and undated matches, and events of benched and unlisted players."""
     rng = random.Random(seed)
