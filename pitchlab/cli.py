@@ -138,23 +138,22 @@ def _registers(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame
 
 def _answer(spark: SparkSession, args: argparse.Namespace) -> None:
     """Answer requests from the league store."""
-    registers = _registers(spark, args)
+    setting = *_registers(spark, args), args.store, args.output, args.chemistry
     if args.request_files:
-        answers.answer_request_files(args.request_files, *registers, args.store, args.output)
+        answers.answer_request_files(args.request_files, *setting)
     else:
-        requests = Tables(spark, args.data).requests
-        answers.answer_requests(requests, *registers, args.store, args.output)
+        answers.answer_requests(Tables(spark, args.data).requests, *setting)
 
 
 def _respond(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep answering requests from the league store as they arrive, into a store of answers."""
     registers = _registers(spark, args)
     sink = Sink(Store(spark, args.output), args.checkpoint, _batch_seconds(args))
+    setting = sink, args.store, *registers, args.chemistry
     if args.request_files:
-        query = reports.stream_file_answers(args.request_files, sink, args.store, *registers)
+        query = reports.stream_file_answers(args.request_files, *setting)
     else:
-        requests = Tables(spark, args.data).stream("requests")
-        query = reports.stream_answers(requests, sink, args.store, *registers)
+        query = reports.stream_answers(Tables(spark, args.data).stream("requests"), *setting)
     query.awaitTermination()
 
 
@@ -235,6 +234,7 @@ def _parser() -> argparse.ArgumentParser:
 
     for asking in command("answer", _answer, "store", "output"), respond:
         asking.add_argument("--data", help=_LOCATIONS["data"])
+        asking.add_argument("--chemistry", help="the store that sum-chemistry keeps, if any")
         asking.add_argument("--request-files", help="JSON files, in place of the requests table")
         asking.add_argument("--players-csv", help="a CSV file, in place of the players table")
         asking.add_argument("--teams-csv", help="a CSV file, in place of the teams table")

@@ -58,22 +58,52 @@ def _unanswered(parsed: DataFrame, refused: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, refused, unsupported)
 
 
+def _require_chemistry(version: Version) -> None:
+    if PAIR_CHANGES.name in version.folders:
+        raise ValueError(f"{version.location} keeps no chemistry; name the store that does")
+
+
+class AnswerStores:
+    """The league store, and the store of its chemistry if a second stream keeps that apart.
+
+    Such chemistry lags behind the ratings. It is always paired with the league version that it
+    has summed up to, so an answer is the one that a single store would have given then.
+
+    Attributes:
+        pairs: The store with the chemistry, whose versions say what can be answered from.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, chemistry: str | None = None):
+        self._league = open_existing(spark, location)
+        self.pairs = open_existing(spark, chemistry) if chemistry else self._league
+        _require_chemistry(self.pairs.current)
+        followed = self.pairs.current.notes.get("league")
+        if chemistry and followed != Folder(spark, location).full_path:
+            raise ValueError(f"{chemistry} does not hold the chemistry of {location}")
+
+    def league_for(self, pairs: Version) -> Version:
+        """The version of the league store that goes with a version of ``pairs``."""
+        is_apart = self.pairs is not self._league
+        return self._league.version(pairs.notes["league_version"]) if is_apart else pairs
+
+
 @dataclass
 class Answerer:
     """Answers requests from a version of the league store, reading only the players asked about.
 
     Attributes:
         league: May be set to a later version between calls.
+        pairs: The version that holds that league version's chemistry, if it is kept apart.
     """
 
     league: Version
     players: DataFrame
     teams: DataFrame
+    pairs: Version | None = None
     _fitted: tuple[Version, AgeSums] | None = field(default=None, init=False)
 
     def __post_init__(self) -> None:
-        if PAIR_CHANGES.name in self.league.folders:
-            raise ValueError(f"{self.league.location} keeps no chemistry to answer from")
+        _require_chemistry(self.pairs or self.league)
 
     def answer(self, requests: DataFrame) -> dict[str, DataFrame]:
         """The nested answers of each kind, and as ``UNANSWERED`` the status of all other requests.
@@ -122,7 +152,7 @@ class Answerer:
             self.players,
             self.league.read(PROFILES, theirs),
             stored_rules(self.league),
-            pairs_among(self.league, theirs),
+            pairs_among(self.pairs or self.league, theirs),
             NO_MODEL if theirs.listed == [] else self.age_line(),
         )
         chances = named(
@@ -147,7 +177,12 @@ class Answerer:
 
 
 def answer_requests(
-    requests: DataFrame, players: DataFrame, teams: DataFrame, location: str, output: str
+    requests: DataFrame,
+    players: DataFrame,
+    teams: DataFrame,
+    location: str,
+    output: str,
+    chemistry: str | None = None,
 ) -> None:
     """Write the folders ``win``, ``profile``, ``match`` and ``unanswered`` under ``output``.
 
@@ -157,16 +192,19 @@ def answer_requests(
     Args:
         requests: Rows of ``request_id`` and JSON ``body``.
         location: The league store.
+        chemistry: The store of ``stream_chemistry``, if the league store keeps no pairs itself.
     """
     spark = requests.sparkSession
-    store = open_existing(spark, location)
+    stores = AnswerStores(spark, location, chemistry)
     tables = {"requests": requests, "players": players, "teams": teams}
     digests = side_by_side(spark, *(partial(fingerprint, rows) for rows in tables.values()))
-    inputs = dict(zip(tables, digests, strict=True), store=Folder(spark, location).full_path)
-    export = Export(spark, output, inputs, league_version=store.current.number)
+    pinned = Folder(spark, stores.pairs.location).full_path
+    inputs = dict(zip(tables, digests, strict=True), store=pinned)
+    export = Export(spark, output, inputs, store_version=stores.pairs.current.number)
     if export.has(UNANSWERED):
         return
-    answerer = Answerer(store.version(export.choices["league_version"]), players, teams)
+    pairs = stores.pairs.version(export.choices["store_version"])
+    answerer = Answerer(stores.league_for(pairs), players, teams, pairs)
     parsed = _parsed(requests)
 
     def write_kind(kind: str) -> DataFrame:
@@ -181,11 +219,16 @@ def answer_requests(
 
 
 def answer_request_files(
-    folder: str, players: DataFrame, teams: DataFrame, location: str, output: str
+    folder: str,
+    players: DataFrame,
+    teams: DataFrame,
+    location: str,
+    output: str,
+    chemistry: str | None = None,
 ) -> None:
     """``answer_requests`` for the files of a folder or pattern; each outcome has its ``file``."""
     requests = read_request_files(players.sparkSession, folder)
-    answer_requests(requests, players, teams, location, output)
+    answer_requests(requests, players, teams, location, output, chemistry)
 
 
 def answer_profiles(

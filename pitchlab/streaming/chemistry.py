@@ -12,6 +12,7 @@ from pitchlab.jobs.league import open_existing
 from pitchlab.jobs.revisions import add_to_pairs
 from pitchlab.operators.chemistry import sum_corrections
 from pitchlab.plans.narrowing import Matching
+from pitchlab.sources.folders import Folder
 from pitchlab.sources.league import PAIR_CHANGES
 from pitchlab.sources.store import VERSIONS, Draft, Version
 from pitchlab.sources.streams import file_stream
@@ -28,13 +29,17 @@ def stream_chemistry(location: str, sink: Sink) -> StreamingQuery:
     """Keep the chemistry of every pair in the sink's store, as new league versions appear.
 
     Each batch sums the signed changes of the versions since the last, reads the pairs that they
-    touch and upserts them. The note ``league_version`` says how far the chemistry has got.
+    touch and upserts them. The note ``league_version`` says how far the chemistry has got, and
+    ``league`` which store it follows; it refuses to follow another.
 
     Args:
         location: A league store that an ingest with ``chemistry_apart`` has started.
     """
     league = open_existing(sink.store.spark, location)
     _published_changes(league.current)
+    source = Folder(league.spark, location).full_path
+    if sink.store.current.notes.get("league", source) != source:
+        raise ValueError(f"{sink.store.location} holds the chemistry of another league store")
 
     def add_up(draft: Draft, versions: DataFrame) -> None:
         done = draft.notes.get("league_version", 0)
@@ -45,7 +50,7 @@ def stream_chemistry(location: str, sink: Sink) -> StreamingQuery:
             draft.size_like(changes)
         ends = changes.selectExpr("explode(array(player_a, player_b)) AS player_id")
         add_to_pairs(draft, sum_corrections(changes), Matching(ends, "player_id"))
-        draft.notes["league_version"] = newest
+        draft.notes.update(league=source, league_version=newest)
 
     listings = file_stream(league.spark).json(f"{location}/{VERSIONS}/*.json", "number bigint")
     return sink.start(listings, add_up)

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pitchlab.functions.text import KEEP_NULLS
-from pitchlab.jobs.answers import UNANSWERED, Answerer
-from pitchlab.jobs.league import open_existing
+from pitchlab.jobs.answers import UNANSWERED, Answerer, AnswerStores
 from pitchlab.operators.reports import match_requests, serve_reports
 from pitchlab.operators.requests import read_requests
 from pitchlab.sources.files import read_request_files
@@ -44,13 +43,14 @@ def stream_match_reports(requests: DataFrame, sink: Sink, reports: DataFrame) ->
     return sink.start(requests, answer)
 
 
-def _answering(location: str, players: DataFrame, teams: DataFrame) -> Callable:
+def _answering(stores: AnswerStores, players: DataFrame, teams: DataFrame) -> Callable:
     """The step that appends the outcomes of a batch of requests to ``ANSWERS``."""
-    league = open_existing(players.sparkSession, location)
-    answerer = Answerer(league.current, players, teams)
+    pairs = stores.pairs.current
+    answerer = Answerer(stores.league_for(pairs), players, teams, pairs)
 
     def answer(draft: Draft, batch: DataFrame) -> None:
-        answerer.league = league.refresh()
+        answerer.pairs = stores.pairs.refresh()
+        answerer.league = stores.league_for(answerer.pairs)
         outcomes = answerer.answer(batch)
         unanswered = outcomes.pop(UNANSWERED).withColumn("answer", F.lit(None).cast("string"))
         as_text = F.to_json("answer", KEEP_NULLS)
@@ -64,7 +64,12 @@ def _answering(location: str, players: DataFrame, teams: DataFrame) -> Callable:
 
 
 def stream_answers(
-    requests: DataFrame, sink: Sink, location: str, players: DataFrame, teams: DataFrame
+    requests: DataFrame,
+    sink: Sink,
+    location: str,
+    players: DataFrame,
+    teams: DataFrame,
+    chemistry: str | None = None,
 ) -> StreamingQuery:
     """Append the outcome of every request, from the league store as it stands at that moment.
 
@@ -73,12 +78,20 @@ def stream_answers(
 
     Args:
         location: The league store.
+        chemistry: The store of ``stream_chemistry``, if the league store keeps no pairs itself.
+            Answers then come from the newest league version that it has caught up with.
     """
-    return sink.start(requests, _answering(location, players, teams))
+    stores = AnswerStores(players.sparkSession, location, chemistry)
+    return sink.start(requests, _answering(stores, players, teams))
 
 
 def stream_file_answers(
-    inbox: str, sink: Sink, location: str, players: DataFrame, teams: DataFrame
+    inbox: str,
+    sink: Sink,
+    location: str,
+    players: DataFrame,
+    teams: DataFrame,
+    chemistry: str | None = None,
 ) -> StreamingQuery:
     """``stream_answers`` for a folder or pattern that receives one file per request.
 
@@ -89,4 +102,5 @@ def stream_file_answers(
     def new_requests(answered: Version) -> DataFrame:
         return read_request_files(answered.spark, inbox, known=answered.read(ANSWERS))
 
-    return sink.poll(new_requests, _answering(location, players, teams))
+    stores = AnswerStores(players.sparkSession, location, chemistry)
+    return sink.poll(new_requests, _answering(stores, players, teams))
