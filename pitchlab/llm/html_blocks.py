@@ -5,6 +5,7 @@ from collections import Counter
 from dataclasses import dataclass
 from functools import cached_property
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 
@@ -34,6 +35,7 @@ INLINE = frozenset(
     """a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q rp rt
     ruby s samp small span strike strong sub sup time tt u var wbr""".split()
 )
+INLINE_EMPTY = frozenset(("img", "wbr"))
 EMPTY = frozenset("area base br col embed hr input link meta param source track".split())
 HEADINGS = {f"h{level}": level for level in range(1, 7)}
 STRUCTURE = frozenset(
@@ -52,6 +54,14 @@ FURNITURE_NAMES = frozenset(
     widget""".split()
 )
 ARTICLE_NAMES = frozenset("article content entry main post story".split())
+# Within a line, only these names set text apart. Others also style links, hits and program code.
+INLINE_FURNITURE = frozenset("ad ads advert advertisement copyright promo sponsored".split())
+# In the id of a section, these are likelier to be its title than to name a part of the site.
+TOPIC_NAMES = frozenset("consent copyright discussion notice search social".split())
+# Words that sites run together with a name, and first words of a class that only states a quality.
+NAME_PREFIXES = "bottom left main page right site sub top user".split()
+NAME_SUFFIXES = "area bar block body box form links list section slot text unit wrap".split()
+QUALIFIERS = "category has is no tag topic with without".split()
 
 _MARKUP = re.compile(
     "|".join(
@@ -67,6 +77,11 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_COMPOUND = re.compile(
+    f"(?:{'|'.join(NAME_PREFIXES)})?({'|'.join(sorted(FURNITURE_NAMES | ARTICLE_NAMES))})"
+    f"(?:{'|'.join(NAME_SUFFIXES)})?"
+)
+_QUALITY = re.compile(rf"(?<![\w-])(?:{'|'.join(QUALIFIERS)})[-_A-Z]\S*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to read very long decimal numbers; any beyond these digits is no character.
 _LONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")
@@ -74,6 +89,16 @@ _LONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")
 _UNSPACED = re.compile(r"[\u0E00-\u0E7F\u3040-\u30FF\u3400-\u9FFF]")
 # A story needs so many words beside its headline, which a byline does not have.
 STORY_WORDS = 12
+# Sites repeat their start tags, so a task remembers what so many of the short ones say.
+REMEMBERED_TAGS, REMEMBERED_LENGTH = 4096, 200
+
+
+class _Signs(NamedTuple):
+    """What a start tag says of its element: the parts of a site that it names, and so on."""
+
+    furniture: frozenset[str]
+    article: bool
+    hidden: bool
 
 
 @dataclass(eq=False)
@@ -85,10 +110,15 @@ class _Element:
     furniture: bool = False
     article: bool = False
     unseen: bool = False
+    # A header inside an article is furniture only if it does not hold the headline.
+    inner_header: bool = False
     depth: int = 0
     container: "_Element | None" = None
+    # The nearest furniture that the element is or lies in, or else the page.
+    zone: "_Element | None" = None
     has_headline: bool = False
-    words: float = 0
+    has_article_heading: bool = False
+    zone_words: float = 0
     own_prose: float = 0
     prose: float = 0
     story_depth: int = -1
@@ -110,91 +140,197 @@ class _Block:
         return self.words * (1 - self.link_density)
 
 
-def _opened(tag: str, attributes: str, parent: _Element) -> _Element:
+def _names(value: str) -> set[str]:
+    """The known names in an attribute, also where they are run together with another word."""
+    words = map(str.lower, _NAME_WORD.findall(_QUALITY.sub("", value)))
+    return {found[1] for found in map(_COMPOUND.fullmatch, words) if found}
+
+
+def _read_signs(tag: str, attributes: str) -> _Signs:
     values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
-    naming = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
-    names = set() if tag in ("html", "body") else set(map(str.lower, _NAME_WORD.findall(naming)))
-    signs = (names & FURNITURE_NAMES) | ({tag} & FURNITURE_TAGS)
-    article = bool((names | {tag}) & ARTICLE_NAMES)
-    # The header of an article holds its headline.
-    furniture = bool(signs - {"header"} if article or parent.tag == "article" else signs)
-    hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
-    unseen, contains = parent.unseen or hidden or tag in UNSEEN, furniture or tag not in STRUCTURE
-    element = _Element(tag, parent, furniture, parent.article or article, unseen)
-    element.depth = parent.depth + contains
-    element.container = element if contains else parent.container
-    return element
+    # A tag with a hyphen is one that the site has named itself.
+    names = _names(tag) if "-" in tag else set()
+    if tag not in ("html", "body"):
+        names |= _names(" ".join(values.get(name, "") for name in ("class", "role", "itemprop")))
+        # The id of a heading is made from its words, and that of a section often is.
+        if tag not in HEADINGS:
+            names |= _names(values.get("id", "")) - (TOPIC_NAMES if tag == "section" else set())
+    return _Signs(
+        furniture=FURNITURE_NAMES & names | FURNITURE_TAGS & {tag},
+        article=bool(ARTICLE_NAMES & {tag, *names}),
+        hidden="hidden" in values or bool(_INVISIBLE.search(values.get("style", ""))),
+    )
+
+
+# A plain dictionary, because this module travels to executors by value and ``lru_cache`` cannot.
+_remembered: dict[tuple[str, str], _Signs] = {}
+
+
+def _signs(tag: str, attributes: str) -> _Signs:
+    if signs := _remembered.get((tag, attributes)):
+        return signs
+    signs = _read_signs(tag, attributes)
+    if len(_remembered) >= REMEMBERED_TAGS:
+        _remembered.clear()
+    if len(tag) + len(attributes) <= REMEMBERED_LENGTH:
+        _remembered[tag, attributes] = signs
+    return signs
 
 
 def _plain(markup: str) -> str:
     return unescape(_LONG_NUMBER.sub(r"&#\1", markup)) if "&" in markup else markup
 
 
-def _parse(html: str) -> tuple[list[_Block], list[_Element]]:
-    """The visible blocks and all elements, in order. An end tag also ends those left open in it."""
-    root = _Element("", None)
-    root.container = root
-    blocks, elements, current, open_tags = [], [root], root, Counter()
-    pieces, linked, in_link, position = [], [], False, 0
-
-    def end_block() -> None:
-        if words := "".join(pieces).split():
-            text, link_length = " ".join(words), len("".join("".join(linked).split()))
-            blocks.append(_Block(current, text, link_length / (len(text) - len(words) + 1)))
-        pieces.clear()
-        linked.clear()
-
-    def take_text(end: int) -> None:
-        if end > position and not current.unseen:
-            pieces.append(_plain(html[position:end]))
-            linked.extend(pieces[-1:] * in_link)
+class _Reader:
+    """Gathers a page's visible ``blocks`` and all its ``elements``, in order, tag by tag."""
 
-    for markup in _MARKUP.finditer(html):
-        take_text(markup.start())
-        position, tag = markup.end(), (markup["tag"] or "").lower()
+    def __init__(self):
+        root = _Element("", None)
+        root.container = root.zone = root
+        self.blocks: list[_Block] = []
+        self.elements = [root]
+        self._current, self._open = root, Counter()
+        self._pieces, self._linked, self._in_link = [], [], False
+        # An inline element that is hidden or furniture, and how deep its tag is open.
+        self._aside: _Element | None = None
+        self._aside_depth = 0
+
+    def text(self, markup: str) -> None:
+        """Take the text between two tags."""
+        if not (self._aside or self._current).unseen:
+            self._pieces.append(_plain(markup))
+            self._linked.extend(self._pieces[-1:] * self._in_link)
+
+    def tag(self, tag: str, attributes: str, is_end: bool) -> None:
+        """Take a start or an end tag. An end tag also ends the elements left open in its own."""
+        if tag in EMPTY:
+            self._pieces.append(" ")
+        elif tag in INLINE:
+            self._inline(tag, attributes, is_end)
+        else:
+            self.end_block()
+            self._aside = None
+            if is_end:
+                self._end(tag)
+            elif not (tag in UNSEEN and attributes.endswith("/")):
+                self._start(tag, _signs(tag, attributes))
+
+    def end_block(self) -> None:
+        """Make a block of the text since the last one, unless that is blank."""
+        if words := "".join(self._pieces).split():
+            text, link_length = " ".join(words), len("".join("".join(self._linked).split()))
+            density = link_length / (len(text) - len(words) + 1)
+            element = self._aside if self._aside and not self._aside.unseen else self._current
+            self.blocks.append(_Block(element, text, density))
+        self._pieces.clear()
+        self._linked.clear()
+
+    def _inline(self, tag: str, attributes: str, is_end: bool) -> None:
         if tag == "a":
-            in_link = not markup["end"] and "href" in markup["attributes"].lower()
-        elif tag in EMPTY:
-            pieces.append(" ")
-        elif tag and tag not in INLINE:
-            end_block()
-            tag = current.tag if markup["end"] and {tag, current.tag} <= HEADINGS.keys() else tag
-            if markup["end"]:
-                ends = open_tags[tag] > 0
-                while ends:
-                    open_tags[current.tag] -= 1
-                    ends, current = current.tag != tag, current.parent
-                in_link = False
-            elif not (tag in UNSEEN and markup["attributes"].endswith("/")):
-                if current.tag == "p" or current.tag == tag in ("dd", "dt", "li", "td", "th"):
-                    open_tags[current.tag] -= 1
-                    current = current.parent
-                current = _opened(tag, markup["attributes"], current)
-                elements.append(current)
-                open_tags[tag] += 1
-    take_text(len(html))
-    end_block()
-    return blocks, elements
+            self._in_link = not is_end and "href" in attributes.lower()
+        if self._aside:
+            self._aside_depth += (tag == self._aside.tag) * (-1 if is_end else 1)
+            if not self._aside_depth:
+                self._set_aside(None)
+        elif attributes and not is_end and tag not in INLINE_EMPTY:
+            signs = _signs(tag, attributes)
+            if signs.hidden or signs.furniture & INLINE_FURNITURE:
+                self._set_aside(self._added(tag, signs))
+
+    def _set_aside(self, element: _Element | None) -> None:
+        """Enter or leave an inline element. Furniture is a block apart; hidden text splits none."""
+        if not (element or self._aside).unseen:
+            self.end_block()
+        self._aside, self._aside_depth = element, 1
+
+    def _added(self, tag: str, signs: _Signs) -> _Element:
+        parent, parts = self._current, signs.furniture
+        # The header of an article holds its headline, and an article in another is a comment.
+        if signs.article or parent.tag == "article":
+            parts -= {"header"}
+        furniture = bool(parts) or (tag == "article" and self._open[tag] > 0)
+        unseen = parent.unseen or signs.hidden or tag in UNSEEN
+        element = _Element(tag, parent, furniture, parent.article or signs.article, unseen)
+        if parts == {"header"}:
+            element.inner_header = self._open["article"] + self._open["main"] > 0
+        contains = furniture or tag not in STRUCTURE
+        element.depth = parent.depth + contains
+        element.container = element if contains else parent.container
+        element.zone = element if furniture else parent.zone
+        self.elements.append(element)
+        return element
+
+    def _start(self, tag: str, signs: _Signs) -> None:
+        if self._current.tag == "p" or self._current.tag == tag in ("dd", "dt", "li", "td", "th"):
+            self._leave()
+        self._current = self._added(tag, signs)
+        self._open[tag] += 1
+
+    def _end(self, tag: str) -> None:
+        if tag in HEADINGS and self._current.tag in HEADINGS:
+            tag = self._current.tag
+        ends = self._open[tag] > 0
+        while ends:
+            ends = self._current.tag != tag
+            self._leave()
+        self._in_link = False
+
+    def _leave(self) -> None:
+        self._open[self._current.tag] -= 1
+        self._current = self._current.parent
+
+
+def _parse(html: str) -> tuple[list[_Block], list[_Element]]:
+    reader, position = _Reader(), 0
+    for markup in _MARKUP.finditer(html):
+        if markup.start() > position:
+            reader.text(html[position : markup.start()])
+        position = markup.end()
+        if markup["tag"]:
+            reader.tag(markup["tag"].lower(), markup["attributes"], bool(markup["end"]))
+    reader.text(html[position:])
+    reader.end_block()
+    return reader.blocks, reader.elements
 
 
 def _mark_furniture(blocks: list[_Block], elements: list[_Element]) -> None:
-    """Pass the mark of furniture inwards, except from wrappers of the headline and most text."""
+    """Pass the mark of furniture inwards, except from wrappers of the story and its own header.
+
+    A whole page may lie in a form, or in a layout named after its sidebar. So the zone with a
+    headline and the most words of its own is no furniture, nor is anything around it.
+    """
+    page = elements[0]
     for block in blocks:
-        block.element.has_headline |= block.element.tag == "h1"
-        block.element.words += block.plain_words * (block.element.tag != "h1")
+        element, zone = block.element, block.element.zone
+        zone.has_headline |= element.tag == "h1"
+        zone.has_article_heading |= element.article and element.tag in HEADINGS
+        zone.zone_words += block.plain_words * (element.tag not in HEADINGS)
     for element in elements[:0:-1]:
-        element.parent.has_headline |= element.has_headline or element.tag == "main"
-        element.parent.words += element.words
-    most_words = max(elements[0].words / 2, STORY_WORDS)
+        element.parent.zone.has_headline |= element.has_headline or element.tag == "main"
+    is_bare = page.zone_words < STORY_WORDS
+
+    def may_wrap(zone: _Element) -> bool:
+        is_titled = zone.has_headline or (is_bare and zone.has_article_heading)
+        return is_titled and zone.zone_words > STORY_WORDS
+
+    wrapper = max([page, *filter(may_wrap, elements)], key=lambda zone: zone.zone_words)
+    while wrapper:
+        wrapper.furniture, wrapper = False, wrapper.parent
     for element in elements[1:]:
-        wraps_page = element.has_headline and element.words > most_words
-        element.furniture = element.parent.furniture or (element.furniture and not wraps_page)
+        heads_story = element.inner_header and element.has_headline
+        element.furniture = element.parent.furniture or (element.furniture and not heads_story)
+
+
+def _headline_rank(heading: _Block) -> tuple:
+    """The least is the headline. Outside an article, a linked heading is a logo or a teaser."""
+    is_outside = not heading.element.article
+    return is_outside, is_outside and heading.link_density == 1, heading.element.tag
 
 
 def _mark_story(blocks: list[_Block], elements: list[_Element]) -> bool:
     """Add up the prose, and find the story around the first of the highest headings, if any."""
     content = [block for block in blocks if not block.element.furniture]
-    headings = [block.element for block in content if block.element.tag in HEADINGS]
+    headings = [block for block in content if block.element.tag in HEADINGS]
     for block in content:
         if block.element.tag not in HEADINGS:
             block.element.container.own_prose += block.plain_words
@@ -203,7 +339,7 @@ def _mark_story(blocks: list[_Block], elements: list[_Element]) -> bool:
         element.parent.prose += element.prose
     if not headings:
         return False
-    story = min(headings, key=lambda heading: (not heading.article, heading.tag)).container
+    story = min(headings, key=_headline_rank).element.container
     while story.parent and story.prose < STORY_WORDS and story.tag != "article":
         story = story.parent
     for element in elements:

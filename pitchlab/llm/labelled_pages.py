@@ -10,7 +10,9 @@ from random import Random
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-PAGES = 600
+PAGES = 1200
+# Stands for the tag of paragraphs that lie directly in their container.
+LOOSE = ""
 # The tag and the class name by which sites mark each part.
 PARTS = {
     "header": ("header", "masthead"),
@@ -30,7 +32,7 @@ class _Page:
     def __init__(self, seed: int):
         self._random = Random(seed)
         self._marking = ("tags", "names", "none")[seed % 3]
-        self._paragraph = "div" if self._maybe(0.12) else "p"
+        self._paragraph = self._random.choices(("p", "div", LOOSE), (8, 1, 1))[0]
         self._serial = count()
         self.main: list[str] = []
 
@@ -67,7 +69,8 @@ class _Page:
     def _kept(self, tag: str, fewest: int, most: int, link_chance: float = 0.2) -> str:
         words, linked = self._words(fewest, most), self._words(1, 6) * self._maybe(link_chance)
         self.main.append(f"{words} {linked}".strip())
-        return f'<{tag}>{words} <a href="/">{linked}</a></{tag}>'
+        text = f'{words} <a href="/">{linked}</a>'
+        return f"{text}<div></div>" if tag == LOOSE else f"<{tag}>{text}</{tag}>"
 
     def _passage(self) -> str:
         kind = self._random.random()
@@ -87,7 +90,9 @@ class _Page:
         return self._kept(self._paragraph, *((1, 12) if kind < 0.45 else (10, 130)))
 
     def _article(self) -> str:
-        headline = self._kept("h1", 1, 14, 0.05) if self._maybe(0.9) else ""
+        tag = "h2" if self._maybe(0.2) else "h1"
+        wording = (0, 0, 1) if self._maybe(0.15) else (1, 14, 0.05)
+        headline = self._kept(tag, *wording) if self._maybe(0.9) else ""
         if self._maybe(0.4):
             headline = f"<div>{headline}</div>"
         sections = [
@@ -99,28 +104,32 @@ class _Page:
         return self._part("article", headline, *map(wrap, sections), inner_comments)
 
     def _comments(self) -> str:
-        comments = (
-            f"<div><div>{self._link(1, 2) if self._maybe(0.6) else self._words(1, 4)}</div>"
-            f"{self._remark(3, 60)}</div>"
-            for _ in self._some(1, 5)
-        )
-        return self._part("comments", f"<h3>{self._words(1, 3)}</h3>" * self._maybe(0.6), *comments)
+        is_list = self._maybe(0.3)
+        entry = "<li><p>{}</p>{}</li>" if is_list else "<div><div>{}</div>{}</div>"
+        author = self._link if self._maybe(0.6) else self._words
+        thread = "".join(entry.format(author(1, 3), self._remark(3, 60)) for _ in self._some(1, 8))
+        heading = f"<h3>{self._words(1, 3)}</h3>" * self._maybe(0.6)
+        return self._part("comments", heading, f"<ul>{thread}</ul>" if is_list else thread)
 
     def _sidebar(self) -> str:
         heading = f"<h3>{self._words(1, 3)}</h3>" * self._maybe(0.6)
         blurb = self._remark(5, 40) * self._maybe(0.5)
-        return self._part("sidebar", heading, blurb, self._links(9))
+        teaser = self._part("article", f"<h3>{self._link(2, 8)}</h3>", self._remark(5, 40))
+        return self._part("sidebar", heading, blurb, teaser * self._maybe(0.3), self._links(9))
 
     def html(self) -> str:
         """The markup of the page."""
+        logo = f"<h1>{self._link()}</h1>" if self._maybe(0.2) else self._link()
         before = (
-            (0.6, self._part("header", self._link(), self._remark(2, 9) * self._maybe(0.4))),
+            (0.6, self._part("header", logo, self._remark(2, 9) * self._maybe(0.4))),
             (0.9, self._part("menu", self._links(3))),
             (0.3, self._part("notice", self._remark(8, 40))),
             (0.4, self._part("advert", self._remark(1, 20))),
             (0.2, self._sidebar()),
         )
         article = self._article() if self._maybe(0.97) else ""
+        if self._marking != "none" and self._maybe(0.3):
+            article = f"<main>{article}{self._comments() * self._maybe(0.6)}</main>"
         after = (
             (0.2, self._part("advert", self._remark(1, 20))),
             (0.4, self._comments()),

@@ -20,32 +20,10 @@ from pitchlab.llm.trees import tree_sql
 from tests.builders import frame
 from tests.compare import plan_of, rows_of
 from tests.llm.corpus import counted, prose
+from tests.llm.page_designs import DESIGNS, MENU, TOLD
 
 SCHEMA = "page_id bigint, url string, html string"
-ONE, TWO, THREE, REMARK = prose(1, 70), prose(2, 40), prose(3, 55), prose(4, 45)
-MENU = "".join(f'<li><a href="/{name}">{name}</a>' for name in ("Home", "World", "Sport", "About"))
-STORY = f"<p>{ONE}</p><p>Yes.</p><h2>Part two</h2><p>{TWO} <a href=x>a link</a></p><p>{THREE}</p>"
-TOLD = f"The headline {ONE} Yes. Part two {TWO} a link {THREE}"
-# Made-up pages that tell the same story amid different furniture.
-DESIGNS = {
-    "tags": f"""<header><h1>The site</h1><p>All the news</p></header><nav><ul>{MENU}</ul></nav>
-        <main><article><header><h1>The headline</h1></header>{STORY}<footer>Filed as news</footer>
-        <section id=comments><article><p>{REMARK}</p></article></section></article>
-        <aside><p>{REMARK}</p></aside></main><footer><p>{REMARK}</p></footer>""",
-    "names": f"""<body class="has-sidebar"><div class=cookieBanner>{REMARK}</div><ul>{MENU}</ul>
-        <div class="content-sidebar-wrap"><div class="post"><div class="post-header">
-        <h1>The headline</h1></div><div class="entry-content">{STORY}<div class="ad">{REMARK}</div>
-        </div></div><div id="sidebar"><p>{REMARK}</p></div></div><div class="comment">
-        <div class="content"><p>{REMARK}</p></div></div><div role=contentinfo>{REMARK}</div>""",
-    "nameless": f"""<div class=a><ul>{MENU}</ul></div><div class=b>We use cookies on this site to
-        improve it. <a href=x>Accept</a></div><div class=c><div class=d><h1>The headline</h1>{STORY}
-        </div><div class=e><h3>Top</h3><ul>{MENU}</ul></div></div><div class=f><div><a href=u>Jo</a>
-        <p>{REMARK}</p></div></div><div class=g>© 2020 The site. All rights reserved.</div>""",
-    "table": f"""<table><tr><td><ul>{MENU}</ul><td><h1>The headline</h1>{STORY}
-        <tr><td class=footer>© 2020 The site. All rights reserved.</table>""",
-    "one form": f"""<form><nav>{MENU}</nav><div><h1>The headline</h1>{STORY}</div>
-        <div hidden>{REMARK}</div><div class=newsletter>{REMARK}<button>Go</button></div></form>""",
-}
+TAGS = "<p>,</p>,<h1>,</h2>,<li>,<a href>,<b hidden>,<b id=ad>,</b>,<article>,<header>,<svg>"
 
 
 @pytest.fixture(scope="module")
@@ -67,6 +45,8 @@ def texts(markup):
         ('<p title="a > b" x=\'>\'>1 < 2 <3</p>', ["1 < 2 <3"]),
         ("<!DOCTYPE html><?xml?><![if x]><title>t</title></div></p>a", ["a"]),
         ("a<select><option>b</select><svg/><p style='display: none'>c</p>d", ["a", "d"]),
+        ("a<b hidden>x<b>y</b>z</b>b<img hidden>c<i hidden>never closed<p>d", ["abc", "d"]),
+        ("a<span class=ad>b</span>c <span class=comment># d</span>", ["a", "b", "c # d"]),
         ("a<script>never closed", ["a"]),
         ("a<!-- never closed", ["a"]),
         ("a<p class=never", ["a"]),
@@ -86,7 +66,7 @@ def test_blocks_are_described_by_words_links_and_place():
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.sampled_from([*"<>/\"'=& x", *"<p> </p> <h1> </h2> <li>".split(), "<a href>"])))
+@given(st.lists(st.sampled_from([*"<>/\"'=& x", *TAGS.split(",")])))
 def test_any_markup_gives_trimmed_blocks(pieces):
     assert all(text and text == " ".join(text.split()) for text in texts("".join(pieces)))
 
