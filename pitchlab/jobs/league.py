@@ -9,15 +9,19 @@ from pyspark.sql import functions as F
 
 from pitchlab.history import History
 from pitchlab.jobs.revisions import rate_all, rate_changes
+from pitchlab.operators.chemistry import partner_summary
 from pitchlab.operators.feed import REJECT_REASONS, parse_events, parse_matches, route_feed
 from pitchlab.operators.matches import sheet_ids, time_on_pitch
 from pitchlab.operators.metrics import player_match_counters
 from pitchlab.plans.actions import side_by_side
 from pitchlab.plans.narrowing import Matching
+from pitchlab.plans.scratch import materialize
 from pitchlab.rules import CLASSIC, Rules
+from pitchlab.session import JOIN_IN_PLACE, settings_for_now
 from pitchlab.sources.league import (
     APPEARANCES,
     CAREERS,
+    CHEMISTRY,
     COUNTERS,
     FIXTURES,
     LINE_SOURCE,
@@ -61,6 +65,12 @@ def rejected_lines(store: Store) -> DataFrame:
     return rejects.select("line_id", "feed_id", "sent_at", "line", "reason")
 
 
+def stored_partners(store: Store) -> DataFrame:
+    """A table of the ``partner_summary`` of the stored pairs, made where these lie."""
+    with settings_for_now(store.spark, JOIN_IN_PLACE):
+        return materialize(partner_summary(store.read(CHEMISTRY)))
+
+
 def status(store: Store) -> dict[str, Any]:
     """How far a store has got, what it has rejected, and how scattered its tables are."""
     version = store.current

@@ -11,12 +11,16 @@ from pitchlab.operators.matches import match_store
 from pitchlab.operators.metrics import PLAYER_MATCH, player_match_counters
 from pitchlab.plans.groups import first_per_key
 from pitchlab.plans.scratch import materialize
-from pitchlab.plans.skew import lookup
+from pitchlab.plans.sizes import buckets_for, input_bytes, shuffle_width
+from pitchlab.plans.skew import lookup, take_census
+from pitchlab.rules import Rules
 from pitchlab.sources.league import COUNTERS, LINES, MATCHES
 from pitchlab.sources.store import RETRACTED, Store, Version
 from pitchlab.sources.tables import Tables
 
 _COUNTED_FIELDS = ("event_no", *PLAYER_MATCH, "event_type", "sub_type", "tags")
+# Events take many times their stored size in a task, so they are shared out as if so much larger.
+_EXPANSION = 8
 
 
 def _changed_matches(stored: Version, records: DataFrame, withdrawn: DataFrame) -> DataFrame:
@@ -32,8 +36,10 @@ def _changed_matches(stored: Version, records: DataFrame, withdrawn: DataFrame)
     return amended.unionByName(gone, allowMissingColumns=True)
 
 
-def _corrected_events(stored: Version, recorded: DataFrame, withdrawn: DataFrame) -> DataFrame:
-    """Each recorded or merged event once, under its original match.
+def _corrected_counters(
+    stored: Version, recorded: DataFrame, withdrawn: DataFrame, rules: Rules
+) -> DataFrame:
+    """Counters whose sums count each recorded or merged event once, under its original match.
 
     A feed event without a number cannot be told to be a copy, so its line keeps it apart.
     """
@@ -42,7 +48,16 @@ def _corrected_events(stored: Version, recorded: DataFrame, withdrawn: DataFrame
         merged.selectExpr(*_COUNTED_FIELDS, "if(event_no IS NULL, line_id, NULL) AS line_id"),
         allowMissingColumns=True,
     )
-    moved = lookup(events.distinct(), withdrawn, ["match_id"], count_on=events)
+    census = take_census(events, ["match_id"])
+    # One shuffle by match serves both to drop the copies and to count. A hot match takes two.
+    ordinary = events.where(~census.is_hot()) if census.hot_hashes else events
+    needed = buckets_for(stored.spark, input_bytes(events) * _EXPANSION)
+    tasks = max(shuffle_width(stored.spark), needed)
+    counters = player_match_counters(ordinary.repartition(tasks, "match_id").distinct(), rules)
+    if census.hot_hashes:
+        hot = player_match_counters(events.where(census.is_hot()).distinct(), rules)
+        counters = counters.unionByName(hot)
+    moved = lookup(counters, withdrawn, ["match_id"], count_on=census)
     return moved.withColumn("match_id", F.coalesce("original_id", "match_id"))
 
 
@@ -78,7 +93,7 @@ def restate(spark: SparkSession, data: str, location: str) -> Store:
     duplicates = repeated_fixtures(match_store(tables.scores)).where("is_duplicate")
     withdrawn = materialize(duplicates.select("match_id", "original_id"))
     matches = _changed_matches(stored, tables.records, withdrawn)
-    counters = player_match_counters(_corrected_events(stored, tables.events, withdrawn), rules)
+    counters = _corrected_counters(stored, tables.events, withdrawn, rules)
     with store.update() as draft:
         apply_changes(draft, matches, _counter_corrections(stored, counters), rules, late=True)
     return store

@@ -16,8 +16,10 @@ from pitchlab.operators.ratings import metrics_with_minutes, rating_history, res
 from pitchlab.plans.actions import side_by_side
 from pitchlab.plans.narrowing import Matching, MatchingSince
 from pitchlab.plans.scratch import materialize
+from pitchlab.plans.sizes import shared_out
 from pitchlab.plans.skew import lookup, take_census
 from pitchlab.rules import START_RATING, Rules
+from pitchlab.session import JOIN_IN_PLACE, settings_for_now
 from pitchlab.sources.league import (
     APPEARANCES,
     CAREERS,
@@ -96,9 +98,11 @@ def _differences(stored: DataFrame, rated: DataFrame) -> DataFrame:
     """The profiles that differ from the stored ones, and a retraction for each that is gone."""
     key = F.struct(*PROFILES.key)
     details = F.struct(*(name for name in stored.columns if name not in PROFILES.key))
+    # Naming the player as well lets rows that are shared out by player meet where they are.
+    same = ["player_id", "key"]
     return (
-        rated.select(*named(key=key, new=details))
-        .join(stored.select(*named(key=key, old=details)), "key", "full")
+        rated.select("player_id", *named(key=key, new=details))
+        .join(stored.select("player_id", *named(key=key, old=details)), same, "full")
         .where("new IS DISTINCT FROM old")
         .selectExpr("key.*", "new.*", f"new IS NULL AS {RETRACTED}")
     )
@@ -108,21 +112,30 @@ def _publish(draft: Draft, corrections: DataFrame) -> None:
     draft.write(PAIR_CHANGES, corrections.selectExpr("*", f"{draft.number}L AS version"))
 
 
-def add_to_pairs(draft: Draft, corrections: DataFrame, players: Matching) -> None:
+def add_to_pairs(
+    draft: Draft, corrections: DataFrame, players: Matching, shares: int | None = None
+) -> None:
     """Add ``chemistry_corrections`` to the stored pairs; a pair without a match left goes.
 
     Args:
         players: At least those of the corrected pairs. Their other pairs are not read.
+        shares: Those of the stored pairs, if the corrections are in them too.
     """
-    pairs = apply_corrections(corrections, pairs_among(draft, players))
+    pairs = apply_corrections(corrections, pairs_among(draft, players, in_place=bool(shares)))
     is_gone = F.expr("matches_together + matches_against = 0")
-    draft.write(CHEMISTRY, pairs.withColumn(RETRACTED, is_gone))
+    draft.write(CHEMISTRY, pairs.withColumn(RETRACTED, is_gone), shares)
+
 
+def pairs_among(version: Version, players: Matching, in_place: bool = False) -> DataFrame:
+    """The stored chemistry of the pairs that have both their ends among some players.
 
-def pairs_among(version: Version, players: Matching) -> DataFrame:
-    """The stored chemistry of the pairs that have both their ends among some players."""
+    Args:
+        in_place: Keep pairs with another second player too, since dropping them takes a shuffle.
+    """
     theirs = version.read(CHEMISTRY, players)
-    return players(theirs, "player_b") if CHEMISTRY.name in version.folders else theirs
+    if in_place or CHEMISTRY.name not in version.folders:
+        return theirs
+    return players(theirs, "player_b")
 
 
 def _all_profiles(before: Version, matches: Matching, tails: _Tails) -> tuple[DataFrame, Matching]:
@@ -134,30 +147,40 @@ def _all_profiles(before: Version, matches: Matching, tails: _Tails) -> tuple[Da
 
 
 def _revise_pairs(
-    draft: Draft, revised: DataFrame, old: DataFrame, players: Matching, rules: Rules
+    draft: Draft, revised: DataFrame, old: DataFrame, players: Matching, rules: Rules, hot: bool
 ) -> None:
     """Take back what the matches of the revised profiles gave their pairs, and give it anew."""
     standing = revised.where(f"NOT {RETRACTED}").drop(RETRACTED)
     new = standing.unionByName(old.join(revised, PLAYER_MATCH, "left_anti"))
-    corrections = chemistry_corrections(old, new, rules)
+    shares = None if hot else draft.shares_of(CHEMISTRY, players)
+    with settings_for_now(draft.spark, JOIN_IN_PLACE if shares else {}):
+        corrections = chemistry_corrections(old, new, rules, shares)
     if PAIR_CHANGES.name in draft.folders:
         _publish(draft, corrections)
     else:
-        add_to_pairs(draft, corrections, players)
+        add_to_pairs(draft, corrections, players, shares)
+
+
+def _scored(appearances: DataFrame, counters: DataFrame, shares: int | None) -> DataFrame:
+    """``metrics_with_minutes``. In shares, one shuffle serves the join, the fold and the write."""
+    sides = appearances, player_match_metrics(counters)
+    return metrics_with_minutes(*(shared_out(rows, shares, "player_id") for rows in sides))
 
 
 def rate_all(
     draft: Draft, listed: DataFrame, counted: DataFrame, rules: Rules, chemistry_apart: bool
 ) -> None:
     """Write the first ratings and pairs of a store, from all its appearances and counters."""
-    scored = metrics_with_minutes(listed.drop(RETRACTED), player_match_metrics(counted))
-    rated = draft.write(PROFILES, rating_history(scored, take_census(listed, ["player_id"]), rules))
+    census = take_census(listed, ["player_id"])
+    shares = None if census.hot_hashes else draft.shares
+    scored = _scored(listed.drop(RETRACTED), counted, shares)
+    rated = draft.write(PROFILES, rating_history(scored, census, rules), shares)
 
     def pair_up() -> None:
         if chemistry_apart:
             _publish(draft, chemistry_corrections(rated.limit(0), rated, rules))
         else:
-            draft.write(CHEMISTRY, pair_chemistry(rated, rules))
+            draft.write(CHEMISTRY, pair_chemistry(rated, rules, shares=shares), shares)
 
     side_by_side(draft.spark, pair_up, lambda: draft.write(CAREERS, _careers(rated, scored, rules)))
 
@@ -183,17 +206,21 @@ def rate_changes(
         lambda: sum_counters(before.read(COUNTERS, matches), PLAYER_MATCH),
     )
     appearances = tails.read(before, APPEARANCES, openings)
-    scored = metrics_with_minutes(appearances, player_match_metrics(counters))
-    rated = resumed_history(scored, take_census(appearances, ["player_id"]), rules)
+    census = take_census(appearances, ["player_id"])
+    hot = bool(census.hot_hashes)
+    shares = None if hot else before.shares_of(PROFILES, tails.players)
+    scored = _scored(appearances, counters, shares)
+    rated = resumed_history(scored, census, rules)
     revised, (old, players) = side_by_side(
         draft.spark,
-        lambda: draft.write(PROFILES, _differences(stored, rated)),
+        lambda: draft.write(PROFILES, _differences(stored, rated), shares),
         lambda: _all_profiles(before, matches, tails),
     )
 
     def note_careers() -> None:
-        draft.write(CAREERS, _careers(tails.read(draft, PROFILES), scored, rules, openings))
+        careers = _careers(tails.read(draft, PROFILES), scored, rules, openings)
+        draft.write(CAREERS, shared_out(careers, shares, "player_id"), shares)
 
     side_by_side(
-        draft.spark, lambda: _revise_pairs(draft, revised, old, players, rules), note_careers
+        draft.spark, lambda: _revise_pairs(draft, revised, old, players, rules, hot), note_careers
     )

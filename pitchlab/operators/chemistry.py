@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from pitchlab.functions import named
 from pitchlab.functions.scores import changes_agree, chemistry_delta
 from pitchlab.plans.groups import member_pairs
+from pitchlab.plans.scratch import materialize
 from pitchlab.plans.sizes import shuffle_width
-from pitchlab.plans.skew import lookup
+from pitchlab.plans.skew import lookup, take_census
 from pitchlab.rules import CLASSIC, START_CHEMISTRY, Rules
 
 PAIR = ["player_a", "player_b"]
@@ -20,7 +21,9 @@ LISTING = ("competition_id", "match_id", "sheet_size", "team_id", "player_id")
 TILE_PLAYERS = 64
 
 
-def player_pairs(profiles: DataFrame, carry: Sequence[str], distinct: bool) -> DataFrame:
+def player_pairs(
+    profiles: DataFrame, carry: Sequence[str], distinct: bool, shares: int | None = None
+) -> DataFrame:
     """Pair the players rated in each match, as structs ``a`` and ``b``.
 
     Pairs never leave a match, so their number grows in step with the number of matches.
@@ -29,27 +32,30 @@ def player_pairs(profiles: DataFrame, carry: Sequence[str], distinct: bool) -> D
     Args:
         carry: Columns that the two structs hold besides the player and the team.
         distinct: Leave out the pair of a player with themself.
+        shares: Use so many tasks, and add the ``lot``: some matches of a league in one task.
     """
     tiles = f"int(ceil(sheet_size / {TILE_PLAYERS}))"
     group = ["competition_id", "match_id", "low_tile", "high_tile"]
     member = F.struct("player_id", "team_id", "tile", *carry)
-    groups = (
-        profiles.selectExpr(
-            "*",
-            f"pmod(hash(player_id), {tiles}) AS tile",
-            f"explode(sequence(0, {tiles} - 1)) AS other",
-        )
-        .select("*", *named(low_tile="least(tile, other)", high_tile="greatest(tile, other)"))
-        # Ranges keep a league's matches together, so its pairs are summed before the next
-        # shuffle. The width is fixed because these few rows stand for many pairs.
-        .repartitionByRange(shuffle_width(profiles.sparkSession), *group)
-        .groupBy(*group)
-        .agg(*named(members=F.sort_array(F.collect_list(member))))
-    )
+    tiled = profiles.selectExpr(
+        "*",
+        f"pmod(hash(player_id), {tiles}) AS tile",
+        f"explode(sequence(0, {tiles} - 1)) AS other",
+    ).select("*", *named(low_tile="least(tile, other)", high_tile="greatest(tile, other)"))
+    # Lots and ranges keep a league's matches together, so its pairs are summed before the next
+    # shuffle. The width is fixed because these few rows stand for many pairs.
+    if shares:
+        part = F.pmod(F.hash("match_id"), take_census(profiles, ["competition_id"]).parts(shares))
+        tiled = tiled.withColumn("lot", F.xxhash64("competition_id", "low_tile", "high_tile", part))
+        dealt, lot = tiled.repartition(shares, "lot"), ["lot"]
+    else:
+        dealt, lot = tiled.repartitionByRange(shuffle_width(profiles.sparkSession), *group), []
+    groups = dealt.groupBy(*lot, *group).agg(*named(members=F.sort_array(F.collect_list(member))))
     return (
         member_pairs(groups, distinct)
         .where("low_tile = high_tile OR a.tile <> b.tile")
         .selectExpr(
+            *lot,
             "match_id",
             "a.player_id AS player_a",
             "b.player_id AS player_b",
@@ -60,11 +66,20 @@ def player_pairs(profiles: DataFrame, carry: Sequence[str], distinct: bool) -> D
     )
 
 
+def _pair_sums(pairs: DataFrame, shares: int | None, **sums: str) -> DataFrame:
+    """Sums over each pair's ``player_pairs`` in one shuffle: by ``player_a``, given shares."""
+    if shares:
+        pairs = pairs.groupBy("lot", *PAIR).agg(*named(**sums)).repartition(shares, "player_a")
+        sums = {name: f"sum({name})" for name in sums}
+    return pairs.groupBy(*PAIR).agg(*named(**sums))
+
+
 def chemistry_deltas(
     profiles: DataFrame,
     rules: Rules = CLASSIC,
     among: DataFrame | None = None,
     carry: Sequence[str] = (),
+    shares: int | None = None,
 ) -> DataFrame:
     """Add to ``player_pairs`` whether the two ratings ``agree`` and the chemistry ``delta``.
 
@@ -73,14 +88,15 @@ def chemistry_deltas(
             are of interest. Each player's circles are folded into a 64-bit mask, which
             drops most other pairs before any shuffle. A pair is kept whole or not at all.
         carry: Further columns for the structs ``a`` and ``b``.
+        shares: As for ``player_pairs``.
     """
     if among is None:
-        pairs = player_pairs(profiles, ["change", *carry], rules.distinct_pairs)
+        pairs = player_pairs(profiles, ["change", *carry], rules.distinct_pairs, shares)
     else:
         mask = "bit_or(shiftleft(1L, pmod(hash(circle), 64)))"
         masks = among.groupBy("player_id").agg(*named(circles=mask))
         wanted = lookup(profiles.select(*LISTING, "change", *carry), masks, ["player_id"], "inner")
-        pairs = player_pairs(wanted, ["change", "circles", *carry], rules.distinct_pairs)
+        pairs = player_pairs(wanted, ["change", "circles", *carry], rules.distinct_pairs, shares)
         pairs = pairs.where("(a.circles & b.circles) <> 0")
     return pairs.withColumns(
         {
@@ -91,24 +107,24 @@ def chemistry_deltas(
 
 
 def pair_chemistry(
-    profiles: DataFrame, rules: Rules = CLASSIC, among: DataFrame | None = None
+    profiles: DataFrame,
+    rules: Rules = CLASSIC,
+    among: DataFrame | None = None,
+    shares: int | None = None,
 ) -> DataFrame:
     """The chemistry of every pair that has shared a match, with ``player_a <= player_b``.
 
     Args:
         among: Limits the work to the pairs of interest, as in ``chemistry_deltas``.
+        shares: Leave the result in so many partitions by ``player_a``, if no player is hot.
     """
-    return (
-        chemistry_deltas(profiles, rules, among)
-        .groupBy(*PAIR)
-        .agg(
-            *named(
-                matches_together="count_if(same_team)",
-                matches_against="count_if(NOT same_team)",
-                chemistry=f"{START_CHEMISTRY}D + sum(delta)",
-            )
-        )
-    )
+    return _pair_sums(
+        chemistry_deltas(profiles, rules, among, shares=shares),
+        shares,
+        matches_together="count_if(same_team)",
+        matches_against="count_if(NOT same_team)",
+        chemistry="sum(delta)",
+    ).withColumn("chemistry", START_CHEMISTRY + F.col("chemistry"))
 
 
 def team_circles(rows: DataFrame) -> DataFrame:
@@ -122,7 +138,9 @@ def team_mate_chemistry(profiles: DataFrame, rules: Rules = CLASSIC) -> DataFram
     return pairs.where("player_a <> player_b AND matches_together > 0")
 
 
-def chemistry_corrections(before: DataFrame, after: DataFrame, rules: Rules) -> DataFrame:
+def chemistry_corrections(
+    before: DataFrame, after: DataFrame, rules: Rules, shares: int | None = None
+) -> DataFrame:
     """What a revision of some matches adds to each pair's match counts and chemistry.
 
     A revised or withdrawn rating takes back the deltas it gave, so a match counts once per pair.
@@ -130,6 +148,7 @@ def chemistry_corrections(before: DataFrame, after: DataFrame, rules: Rules) ->
     Args:
         before: All profiles that those matches had.
         after: All profiles that they have now.
+        shares: As for ``pair_chemistry``.
     """
     changes = (
         before.selectExpr(*LISTING, "change AS old")
@@ -137,9 +156,12 @@ def chemistry_corrections(before: DataFrame, after: DataFrame, rules: Rules) ->
         .groupBy(*LISTING)
         .agg(*named(old="max(old)", new="max(new)"))
     )
+    if shares:
+        # Lots are sized by a count of these rows, which must not compute them twice.
+        changes = materialize(changes)
     more = "int(new_delta IS NOT NULL) - int(old_delta IS NOT NULL)"
-    return (
-        player_pairs(changes, ["old", "new"], rules.distinct_pairs)
+    revised = (
+        player_pairs(changes, ["old", "new"], rules.distinct_pairs, shares)
         .where("a.old IS DISTINCT FROM a.new OR b.old IS DISTINCT FROM b.new")
         .withColumns(
             {
@@ -148,14 +170,13 @@ def chemistry_corrections(before: DataFrame, after: DataFrame, rules: Rules) ->
             }
         )
         .where("coalesce(old_delta, new_delta) IS NOT NULL")
-        .groupBy(*PAIR)
-        .agg(
-            *named(
-                more_together=f"sum(if(same_team, {more}, 0))",
-                more_against=f"sum(if(same_team, 0, {more}))",
-                correction="sum(coalesce(new_delta, 0D) - coalesce(old_delta, 0D))",
-            )
-        )
+    )
+    return _pair_sums(
+        revised,
+        shares,
+        more_together=f"sum(if(same_team, {more}, 0))",
+        more_against=f"sum(if(same_team, 0, {more}))",
+        correction="sum(coalesce(new_delta, 0D) - coalesce(old_delta, 0D))",
     )
 
 

@@ -64,6 +64,10 @@ class Matching:
     def _table(self) -> DataFrame:
         return materialize(self._ids)
 
+    def are_many(self, buckets: int = 1) -> bool:
+        """Whether the ids are so many for each of some buckets that a scan can skip little."""
+        return self.listed is None or len(self.listed) > MAX_FILTER_IDS * buckets
+
     def in_buckets(self, rows: DataFrame, buckets: int) -> DataFrame:
         """Let Spark prune a table's partitions: by a filter for a few ids, else dynamically."""
         if self.listed and len(self.listed) <= MAX_FILTER_IDS:

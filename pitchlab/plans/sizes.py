@@ -16,6 +16,11 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def shared_out(rows: DataFrame, shares: int | None, by: str) -> DataFrame:
+    """Rows in so many partitions by a hash of one column, or as they are without a number."""
+    return rows.repartition(shares, by) if shares else rows
+
+
 def buckets_for(spark: SparkSession, size: int) -> int:
     """Into how many buckets to cut a stored table of so many bytes; one if that is not known."""
     each = int(spark.conf.get(BUCKET_BYTES_SETTING, str(DEFAULT_BUCKET_BYTES)))

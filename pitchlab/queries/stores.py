@@ -6,18 +6,18 @@ from pitchlab.functions import named
 from pitchlab.functions.scores import RATIOS
 from pitchlab.history import History
 from pitchlab.jobs import answers, league, monthly, registers, restatement
-from pitchlab.operators.chemistry import PAIR, partner_summary
+from pitchlab.operators.chemistry import PAIR
 from pitchlab.operators.ratings import latest_state
 from pitchlab.plans.scratch import scratch_path
 from pitchlab.plans.skew import lookup
-from pitchlab.sources.league import CHEMISTRY, MATCHES, PROFILES
+from pitchlab.sources.league import MATCHES, PROFILES
 from pitchlab.sources.store import Store
 from pitchlab.sources.tables import Tables
 
 
 def rated_players(store: Store) -> DataFrame:
     """Each rated player in a league store, with their latest state and their mean chemistry."""
-    partners = partner_summary(store.read(CHEMISTRY))
+    partners = league.stored_partners(store)
     state = latest_state(store.read(PROFILES))
     return state.join(partners, "player_id", "left").fillna({"partners": 0})
 
@@ -30,7 +30,7 @@ def backfill_stores(spark: SparkSession, data: str) -> DataFrame:
     store = league.backfill(spark, data, scratch_path(spark, "league"))
     profiles = store.read(PROFILES)
     labelled = lookup(profiles, store.read(MATCHES).select("match_id", "label"), ["match_id"])
-    partners = partner_summary(store.read(CHEMISTRY))
+    partners = league.stored_partners(store)
     return lookup(labelled, partners, ["player_id"], count_on=profiles).select(
         "player_id",
         "match_id",
@@ -80,7 +80,7 @@ def restate_stores(spark: SparkSession, data: str) -> DataFrame:
     compared = before.join(after, key, "full").select(
         *key, *named(action=action), "minutes_before", "rating_before", "minutes", "rating"
     )
-    partners = partner_summary(store.read(CHEMISTRY))
+    partners = league.stored_partners(store)
     return lookup(compared, partners, ["player_id"], count_on=before).fillna({"partners": 0})
 
 

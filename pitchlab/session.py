@@ -30,6 +30,9 @@ STATE_SETTINGS = {
     # Expired state goes with the next rows, not in a batch that would publish an empty version.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
+# Lets a join on several columns use inputs that are both shared out by one of them. It would
+# undo the salting of hot keys, so it is only for steps that have none.
+JOIN_IN_PLACE = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 
 
 def get_session(

@@ -6,6 +6,9 @@ repeated, and nothing published is ever overwritten or deleted. One writer at a
 
 Rows are sorted by the id that they are sought by, and a large folder is partitioned by a
 hash of it. For a few ids, Spark thus opens a few partitions and decodes a few pages of each.
+
+Rows that a job has shared out by that id are written where they are, as a table that Spark knows
+to be clustered by it. Large revisions and reads of it then leave the stored rows unshuffled.
 """
 
 import json
@@ -26,12 +29,18 @@ from pyspark.sql.types import StructType
 from pitchlab.functions.text import KEEP_NULLS
 from pitchlab.plans.groups import first_per_key
 from pitchlab.plans.narrowing import Matching, bucket_of
+from pitchlab.plans.scratch import BULK_COMPRESSION, passing_table
 from pitchlab.plans.sizes import buckets_for, input_bytes
+from pitchlab.session import JOIN_IN_PLACE, settings_for_now
 from pitchlab.sources.folders import Folder, OwnFolder
 
 # This many small folders of a table are folded into one, as many of those again, and so on.
 # So the number of folders, and of rewrites of a row, grows with the logarithm of the updates.
 FOLDED_TOGETHER = 8
+# A bucket's input makes many times its size in rows, so this many tasks share them.
+SHARES_PER_BUCKET = 8
+# A table that has grown to more than so many times its first folder has outgrown its shares.
+MAX_GROWTH = 4
 VERSIONS = "_versions"
 # A page is the least that a read of one id decodes.
 _WRITE_OPTIONS = {"parquet.page.row.count.limit": "1000", **KEEP_NULLS}
@@ -58,6 +67,12 @@ class Table:
     bucketed: bool = True
     format: str = "parquet"
 
+    @property
+    def write_options(self) -> dict[str, str]:
+        """How its files are written. Parquet is compressed hard, as no folder is ever removed."""
+        compression = {"compression": BULK_COMPRESSION} if self.format == "parquet" else {}
+        return _WRITE_OPTIONS | compression
+
     def arranged(self, rows: DataFrame) -> DataFrame:
         """Rows laid out for files of even size, in which Parquet's statistics find an id."""
         if not self.sought_by:
@@ -83,15 +98,32 @@ class Version:
             only: The wanted values of ``sought_by``. No other row is weeded for replacements.
         """
         folders = self.folders.get(table.name, [])
-        if only or not table.key or len(folders) < 2:
+        shares = self.shares_of(table, only)
+        if not shares and (only or not table.key or len(folders) < 2):
             rows = self._read(table, folders, only)
         else:
-            # The first folder is by far the largest, so it is filtered instead of ranked.
-            first, later = self._read(table, folders[:1]), self._read(table, folders[1:])
-            same_key = [first[name].eqNullSafe(later[name]) for name in table.key]
-            rows = later.unionByName(first.join(later, same_key, "left_anti"))
+            rows = first = self._read(table, folders[:1], only, shares)
+            if len(folders) > 1:
+                # The first folder is by far the largest, so it is filtered instead of ranked.
+                later = self._read(table, folders[1:], only)
+                same_key = {name: first[name].eqNullSafe(later[name]) for name in table.key}
+                if shares:
+                    # Only a plain equality lets the join use the shares.
+                    same_key[table.sought_by] = first[table.sought_by] == later[table.sought_by]
+                rows = later.unionByName(first.join(later, list(same_key.values()), "left_anti"))
         return rows.where(f"{RETRACTED} IS NOT TRUE").drop(RETRACTED)
 
+    def shares_of(self, table: Table, only: Matching | None = None) -> int | None:
+        """In how many shares by ``sought_by`` a ``read`` takes the first folder, if it does."""
+        folders = self.folders.get(table.name, [])
+        found = folders and table.sought_by in table.key and re.search(r"-(\d+)shares-", folders[0])
+        shares = int(found[1]) if found else None
+        if not shares or only and not only.are_many(shares // SHARES_PER_BUCKET):
+            return None
+        paths = (f"{self.location}/{table.name}/{folder}" for folder in folders)
+        sizes = [input_bytes(_scan(self.spark, table, path)) for path in paths]
+        return shares if sum(sizes) <= MAX_GROWTH * sizes[0] else None
+
     def changes_since(self, older: "Version", table: Table) -> DataFrame | None:
         """At least the rows written or retracted after an older version; ``None`` if all were."""
         before, now = (version.folders.get(table.name, []) for version in (older, self))
@@ -99,12 +131,20 @@ class Version:
             return None
         return self._read(table, [folder for folder in now if folder not in before])
 
-    def _read(self, table: Table, folders: list[str], only: Matching | None = None) -> DataFrame:
+    def _read(
+        self,
+        table: Table,
+        folders: list[str],
+        only: Matching | None = None,
+        shares: int | None = None,
+    ) -> DataFrame:
         if not folders:
             return self.spark.createDataFrame([], f"{table.schema}, {RETRACTED} boolean").limit(0)
         parts, plain, root = [], [], f"{self.location}/{table.name}"
         for folder in folders:
-            if buckets := re.search(r"-(\d+)buckets-", folder):
+            if shares:
+                parts.append(_scan_shares(self.spark, table, f"{root}/{folder}", shares))
+            elif buckets := re.search(r"-(\d+)buckets-", folder):
                 part = _scan(self.spark, table, f"{root}/{folder}")
                 parts.append(only.in_buckets(part, int(buckets[1])) if only else part)
             else:
@@ -126,6 +166,29 @@ def _scan(spark: SparkSession, table: Table, *paths: str) -> DataFrame:
     return spark.read.load(list(paths), table.format, schema)
 
 
+@lru_cache(maxsize=256)
+def _scan_shares(spark: SparkSession, table: Table, path: str, shares: int) -> DataFrame:
+    """A folder that was written in shares, each of which one task reads."""
+    location = re.sub(r"['\\]", r"\\\g<0>", Folder(spark, path).full_path)
+    with passing_table(spark) as name:
+        spark.sql(
+            f"""CREATE TABLE {name} ({table.schema}, {RETRACTED} boolean, _version bigint)
+            USING {table.format} OPTIONS (recursiveFileLookup 'true')
+            CLUSTERED BY ({table.sought_by}) INTO {shares} BUCKETS LOCATION '{location}'"""
+        )
+        return spark.table(name)
+
+
+def _save_shares(table: Table, rows: DataFrame, folder: Folder, shares: int) -> None:
+    spark, by = rows.sparkSession, table.sought_by
+    placed = rows.withColumn("bucket", F.expr(bucket_of(by, shares // SHARES_PER_BUCKET)))
+    writer = placed.write.bucketBy(shares, by).sortBy(*dict.fromkeys([by, *table.key]))
+    with passing_table(spark) as name, settings_for_now(spark, JOIN_IN_PLACE):
+        writer.saveAsTable(
+            name, table.format, partitionBy="bucket", path=folder.full_path, **table.write_options
+        )
+
+
 class Draft(Version):
     """The next version while it is being written. Its reads include its own writes."""
 
@@ -135,9 +198,20 @@ class Draft(Version):
         """Partition the folders to come for the size of the rows that they are made from."""
         self._expected_bytes = sum(map(input_bytes, inputs))
 
-    def write(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Upsert or append rows, once per table and version, and return them as written."""
-        written = self._save(table, rows)
+    @property
+    def shares(self) -> int | None:
+        """The shares that suit the folders to come, if those are large enough to have buckets."""
+        buckets = buckets_for(self.spark, self._expected_bytes)
+        return buckets * SHARES_PER_BUCKET if buckets > 1 else None
+
+    def write(self, table: Table, rows: DataFrame, shares: int | None = None) -> DataFrame:
+        """Upsert or append rows, once per table and version, and return them as written.
+
+        Args:
+            shares: A number from ``shares`` or ``shares_of``, if the rows are made from so many
+                partitions by ``sought_by``, and it is never null. They are then not shuffled again.
+        """
+        written = self._save(table, rows, shares=shares)
         first, *later = [*self.folders.get(table.name, []), written]
         for folds in count():
             alike = [folder for folder in later if folder.endswith(f"-{folds}")]
@@ -157,14 +231,26 @@ class Draft(Version):
         if table.name in self.folders:
             self.folders[table.name] = [self._save(table, self.read(table), stored=True)]
 
-    def _save(self, table: Table, rows: DataFrame, stored: bool = False, folds: int = 0) -> str:
+    def _save(
+        self,
+        table: Table,
+        rows: DataFrame,
+        stored: bool = False,
+        folds: int = 0,
+        shares: int | None = None,
+    ) -> str:
         """Write a folder of new rows, or of ``stored`` ones laid out anew, and return its name."""
         size = input_bytes(rows) if stored else self._expected_bytes
         buckets = buckets_for(self.spark, size) if table.sought_by and table.bucketed else 1
         end = f"-{buckets}buckets-{folds}" if buckets > 1 else f"-{folds}"
+        if shares:
+            end = f"-{shares}shares-{shares // SHARES_PER_BUCKET}buckets-{folds}"
         folder = OwnFolder(self.spark, f"{self.location}/{table.name}", f"{self.number:010d}", end)
         columns = StructType.fromDDL(table.schema).names + [RETRACTED] * (RETRACTED in rows.columns)
         rows, partitions = rows.selectExpr(*columns, f"{self.number}L AS _version"), []
+        if shares:
+            _save_shares(table, rows, folder, shares)
+            return folder.name
         if buckets > 1:
             # Rebalancing lets several tasks share the bucket of a hot id.
             rows = rows.withColumn("bucket", F.expr(bucket_of(table.sought_by, buckets)))
@@ -173,7 +259,8 @@ class Draft(Version):
             rows = table.arranged(rows)
         if table.sought_by:
             rows = rows.sortWithinPartitions(*partitions, table.sought_by, *table.key)
-        rows.write.save(folder.location, table.format, partitionBy=partitions, **_WRITE_OPTIONS)
+        writer = rows.write.options(**table.write_options)
+        writer.save(folder.location, table.format, partitionBy=partitions)
         return folder.name
 
 

@@ -14,10 +14,10 @@ class PlannedStop(Exception):
 
 
 class _StoppingDraft(Draft):
-    def write(self, table: Table, rows: DataFrame) -> DataFrame:
+    def write(self, table: Table, rows: DataFrame, shares: int | None = None) -> DataFrame:
         if table == PROFILES:
             raise PlannedStop("stopped with the matches written and the profiles still to come")
-        return super().write(table, rows)
+        return super().write(table, rows, shares)
 
 
 class _StoppingStore(Store):
