@@ -162,9 +162,9 @@ def _revise_pairs(
 
 
 def _scored(appearances: DataFrame, counters: DataFrame, shares: int | None) -> DataFrame:
-    """``metrics_with_minutes``. In shares, one shuffle serves the join, the fold and the write."""
-    sides = appearances, player_match_metrics(counters)
-    return metrics_with_minutes(*(shared_out(rows, shares, "player_id") for rows in sides))
+    """Add the metrics to appearances, which stay in their shares for the fold and the write."""
+    metrics = shared_out(player_match_metrics(counters), shares, "player_id")
+    return metrics_with_minutes(appearances, metrics)
 
 
 def rate_all(
@@ -173,7 +173,7 @@ def rate_all(
     """Write the first ratings and pairs of a store, from all its appearances and counters."""
     census = take_census(listed, ["player_id"])
     shares = None if census.hot_hashes else draft.shares
-    scored = _scored(listed.drop(RETRACTED), counted, shares)
+    scored = _scored(shared_out(listed.drop(RETRACTED), shares, "player_id"), counted, shares)
     rated = draft.write(PROFILES, rating_history(scored, census, rules), shares)
 
     def pair_up() -> None:
@@ -198,17 +198,24 @@ def rate_changes(
     if tails.players.listed == []:
         return
     stored = tails.read(before, PROFILES).drop("start")
-    in_tails = tails.read(before, APPEARANCES).select("match_id").union(listed.select("match_id"))
-    matches = Matching(in_tails, "match_id")
+    # Several steps read the appearances, so those of many players are weeded only once.
+    are_many, in_tails = tails.players.are_many(), tails.read(before, APPEARANCES)
+    if are_many:
+        in_tails = materialize(in_tails.drop("start"))
+    matches = Matching(in_tails.select("match_id").union(listed.select("match_id")), "match_id")
     openings, counters = side_by_side(
         draft.spark,
         lambda: materialize(_openings(before, tails, stored)),
         lambda: sum_counters(before.read(COUNTERS, matches), PLAYER_MATCH),
     )
-    appearances = tails.read(before, APPEARANCES, openings)
-    census = take_census(appearances, ["player_id"])
+    census = take_census(in_tails, ["player_id"])
     hot = bool(census.hot_hashes)
     shares = None if hot else before.shares_of(PROFILES, tails.players)
+    if are_many:
+        in_tails = shared_out(in_tails, shares, "player_id")
+        appearances = lookup(in_tails, openings, ["player_id"], "inner", count_on=census)
+    else:
+        appearances = tails.read(before, APPEARANCES, openings)
     scored = _scored(appearances, counters, shares)
     rated = resumed_history(scored, census, rules)
     revised, (old, players) = side_by_side(
