@@ -20,13 +20,15 @@ from pitchlab.operators.standings import POINTS_FOR_DRAW, POINTS_FOR_WIN
 from pitchlab.plans.groups import member_pairs
 from pitchlab.plans.scratch import materialize
 from pitchlab.plans.sizes import shuffle_width
-from pitchlab.plans.skew import lookup
+from pitchlab.plans.skew import Census, lookup
 from pitchlab.rules import START_CHEMISTRY
 
 MIN_MATCHES = 5
 MIN_PLAYERS = 3
 # The most different line-ups that one task searches.
 TASK_LINEUPS = 20_000
+# About so many units of a team have their chemistry averaged together.
+BLOCK_UNITS = 20_000
 
 _FIGURES = ("matches", "points", "goal_difference")
 _SUMS = {name: f"sum({name})" for name in _FIGURES}
@@ -132,12 +134,52 @@ def starting_units(
         parts.append(_closed_prefixes(searches))
 
 
-def with_mean_chemistry(units: DataFrame, chemistry: DataFrame) -> DataFrame:
-    """Add the mean chemistry of each unit's pairs. Both inputs should be written tables."""
-    pairs = member_pairs(units.withColumn("members", F.col("player_ids")), distinct=True)
-    pairs = pairs.withColumnsRenamed({"a": "player_a", "b": "player_b"})
-    return (
-        lookup(pairs, chemistry.select(*PAIR, "chemistry"), PAIR)
-        .groupBy(*units.columns)
-        .agg(*named(mean_chemistry=f"avg(coalesce(chemistry, {START_CHEMISTRY}D))"))
+def with_mean_chemistry(
+    units: DataFrame, chemistry: DataFrame, block_units: int = BLOCK_UNITS
+) -> DataFrame:
+    """Add the mean chemistry of each unit's pairs. Both inputs should be written tables.
+
+    A team's units share most of their pairs, so each block of them looks a pair up only once.
+    """
+
+    def average(block: pa.Table, pairs: pa.Table) -> pa.Table:
+        pairs = pairs.sort_by([(end, "ascending") for end in PAIR])
+        players, ends = np.unique_inverse(np.stack([pairs[end].to_numpy() for end in PAIR]))
+        codes, values = ends[0] * len(players) + ends[1], pairs["chemistry"].to_numpy()
+        lists = block["player_ids"].combine_chunks()
+        members = np.searchsorted(players, lists.flatten().to_numpy())
+        sizes, means = lists.value_lengths().to_numpy(), np.zeros(len(block))
+        starts = np.cumsum(sizes) - sizes
+        for size in map(int, np.unique(sizes)):
+            alike = np.flatnonzero(sizes == size)
+            ids = members[starts[alike, None] + np.arange(size)]
+            for first in range(size - 1):
+                wanted = ids[:, first, None] * len(players) + ids[:, first + 1 :]
+                means[alike] += values[np.searchsorted(codes, wanted)].sum(axis=1)
+            means[alike] /= size * (size - 1) // 2
+        return block.drop_columns("block").append_column("mean_chemistry", pa.array(means))
+
+    keyed = units.where("size(player_ids) > 1").withColumn("team", F.xxhash64("team_id"))
+    counts = keyed.groupBy("team").agg(*named(parts=f"ceil(count(*) / {block_units})"))
+    blocks = materialize(
+        lookup(keyed, materialize(counts), ["team"]).select(
+            *units.columns, *named(block="xxhash64(team, pmod(hash(player_ids), parts))")
+        )
+    )
+    # The width is fixed because these few rows stand for many pairs.
+    dealt = blocks.repartition(shuffle_width(units.sparkSession), "block")
+    pairs = member_pairs(dealt.selectExpr("block", "player_ids AS members"), distinct=True)
+    needed = pairs.distinct().withColumnsRenamed({"a": "player_a", "b": "player_b"})
+    # With one row per block, no pair is hot.
+    found = lookup(needed, chemistry.select(*PAIR, "chemistry"), PAIR, count_on=Census(tuple(PAIR)))
+    found = found.withColumn("chemistry", F.expr(f"coalesce(chemistry, {START_CHEMISTRY}D)"))
+    together = blocks.groupBy("block").cogroup(
+        found.withColumnRenamed("block", "asker").groupBy("asker")
     )
+    schema = units.selectExpr("*", "double(NULL) AS mean_chemistry").schema
+    return together.applyInArrow(average, schema)
+
+
+def unit_circles(units: DataFrame) -> DataFrame:
+    """The ``among`` argument of ``pair_chemistry`` that covers the pairs inside these units."""
+    return units.selectExpr("explode(player_ids) AS player_id", "team_id AS circle")

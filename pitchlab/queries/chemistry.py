@@ -111,9 +111,8 @@ def starting_units(spark: SparkSession, data: str) -> DataFrame:
     other. Chemistry follows the corrected rules.
     """
     history = History(spark, data, CORRECTED)
-    found, pairs = side_by_side(
-        spark,
-        lambda: materialize(units.starting_units(history.rosters)),
-        lambda: materialize(chemistry.pair_chemistry(history.saved_profiles(), CORRECTED)),
+    found, profiles = side_by_side(
+        spark, lambda: materialize(units.starting_units(history.rosters)), history.saved_profiles
     )
-    return units.with_mean_chemistry(found, pairs)
+    pairs = chemistry.pair_chemistry(profiles, CORRECTED, units.unit_circles(found))
+    return units.with_mean_chemistry(found, materialize(pairs))
