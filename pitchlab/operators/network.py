@@ -1,7 +1,7 @@
 """The network of regular team-mates: its groups, its central players and its circles.
 
-Every step of these iterations is a join and a grouping over the ties. Lineage is cut
-by tables in the shared folder, so a lost executor costs at most a few steps.
+Every step of these iterations is a join and a grouping over the ties or blocks of them. Lineage
+is cut by tables in the shared folder, so a lost executor costs at most a few steps.
 """
 
 from collections.abc import Callable, Iterator
@@ -11,10 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchlab.functions import named
+from pitchlab.functions.blocks import CHOICES, choose_labels
 from pitchlab.operators.chemistry import partners
+from pitchlab.plans.blocks import PlayerMatrix
 from pitchlab.plans.components import connected_components
-from pitchlab.plans.groups import with_group_totals
+from pitchlab.plans.groups import in_runs, with_group_totals
 from pitchlab.plans.scratch import materialize, release
+from pitchlab.plans.sizes import shuffle_width
 from pitchlab.plans.skew import Census, lookup, salted_join, take_census
 from pitchlab.rules import ESTABLISHED_MATCHES, START_CHEMISTRY
 
@@ -26,8 +29,12 @@ STEPS_PER_TABLE = 6
 MAX_STEPS = 300
 # Steps in which circles form quickly, before they settle by steps that are sure to end.
 QUICK_STEPS = 2 * STEPS_PER_TABLE
+# In those steps a task holds fewer than twice this many ties.
+BLOCK_TIES = 250_000
 
 _IS_LOOP = "player_id = partner_id"
+# Whole millionths, so that the order of summing never decides between labels.
+_PULL = "rint(weight * 1e6)"
 
 
 def regular_ties(team_mates: DataFrame) -> DataFrame:
@@ -150,6 +157,14 @@ def chemistry_influence(players: DataFrame, ties: DataFrame, tolerance: float =
     )
 
 
+def _wished(choices: DataFrame, step: int) -> DataFrame:
+    wish = f"""CASE
+        WHEN greatest(best_pull, 0) <= own_pull THEN NULL
+        WHEN best_pull > 0 THEN best_label
+        ELSE xxhash64(partner_id, {step}) END"""
+    return choices.selectExpr("partner_id AS player_id", "label", f"{wish} AS wish")
+
+
 def _wishes(edges: DataFrame, census: Census, labels: DataFrame, step: int) -> DataFrame:
     """For the partners of some edges: their ``label``, and the ``wish`` of those who would move.
 
@@ -159,24 +174,58 @@ def _wishes(edges: DataFrame, census: Census, labels: DataFrame, step: int) -> D
     if not census.hot_hashes:
         # Without a hub whose offers must be summed first, one shuffle serves both groupings.
         offers = offers.repartition("partner_id")
-    # Whole millionths, so that the order of summing never decides between labels.
-    pulls = named(pull="sum(rint(weight * 1e6))", own=f"bool_or({_IS_LOOP})")
+    pulls = named(pull=f"sum({_PULL})", own=f"bool_or({_IS_LOOP})")
     choice = named(
         label="max(label) FILTER (WHERE own)",
         own_pull="max(pull) FILTER (WHERE own)",
         best="max(struct(pull, label))",
     )
-    wish = f"""CASE
-        WHEN greatest(best.pull, 0) <= own_pull THEN NULL
-        WHEN best.pull > 0 THEN best.label
-        ELSE xxhash64(partner_id, {step}) END"""
-    return (
-        offers.groupBy("partner_id", "label")
-        .agg(*pulls)
-        .groupBy("partner_id")
-        .agg(*choice)
-        .selectExpr("partner_id AS player_id", "label", f"{wish} AS wish")
+    choices = offers.groupBy("partner_id", "label").agg(*pulls).groupBy("partner_id").agg(*choice)
+    best = named(best_pull="best.pull", best_label="best.label")
+    return _wished(choices.select("*", *best), step)
+
+
+def _tie_blocks(edges: DataFrame, census: Census) -> PlayerMatrix | None:
+    """The edges in blocks that hold all those of a partner, unless a hub has too many for one.
+
+    Players with the same lowest neighbour lie together, as they tend to share their others too.
+    """
+    lane = f"pmod(hash(min(partner_id)), {shuffle_width(edges.sparkSession)})"
+    figures = named(ties="count(*)", anchor="min(partner_id)", lane=lane)
+    players = materialize(edges.groupBy("player_id").agg(*figures))
+    if not players.where(f"ties > {BLOCK_TIES}").isEmpty():
+        return None
+    runs = in_runs(players, "lane", ["anchor", "player_id"], "ties", BLOCK_TIES)
+    places = materialize(runs.selectExpr("player_id", "xxhash64(lane, part) AS block"))
+    inbound = lookup(edges, places, ["player_id"], "inner", count_on=census).selectExpr(
+        "block", "player_id AS partner_id", "partner_id AS player_id", f"{_PULL} AS pull"
     )
+    blocks = PlayerMatrix(inbound, "partner_id", "pull")
+    release(players, places)
+    return blocks
+
+
+def _quick_labels(edges: DataFrame, census: Census) -> DataFrame:
+    """A table of the labels and last wishes after the steps in which many players move at once."""
+
+    def moved(wishes: DataFrame, step: int) -> DataFrame:
+        label = f"if(xxhash64(player_id, {step}) % 4 = 0, label, coalesce(wish, label))"
+        return wishes.withColumn("label", F.expr(label))
+
+    def move_by_joins(labels: DataFrame, step: int) -> DataFrame:
+        return moved(_wishes(edges, census, labels, step), step)
+
+    labels = edges.where(_IS_LOOP).selectExpr("player_id", "xxhash64(player_id, 0) AS label")
+    blocks = _tie_blocks(edges, census)
+    if blocks is None:
+        *_, labels = _written_states(labels, move_by_joins, QUICK_STEPS)
+        return labels
+    for step in range(1, QUICK_STEPS + 1):
+        choices = blocks.apply(labels.select("player_id", "label"), choose_labels, CHOICES)
+        before, labels = labels, materialize(moved(_wished(choices, step), step))
+        release(before)
+    blocks.release()
+    return labels
 
 
 def _unopposed(restless: DataFrame, edges: DataFrame, step: int) -> DataFrame:
@@ -195,17 +244,12 @@ def _settled_labels(ties: DataFrame) -> DataFrame:
     """
     edges, census = _with_loops(ties)
 
-    def move_many(labels: DataFrame, step: int) -> DataFrame:
-        moved = f"if(xxhash64(player_id, {step}) % 4 = 0, label, coalesce(wish, label))"
-        return _wishes(edges, census, labels, step).withColumn("label", F.expr(moved))
-
     def edges_of(players: DataFrame) -> DataFrame:
         return lookup(
             edges, players.select("player_id"), ["player_id"], "left_semi", count_on=census
         )
 
-    alone = edges.where(_IS_LOOP).selectExpr("player_id", "xxhash64(player_id, 0) AS label")
-    *_, labels = _written_states(alone, move_many, QUICK_STEPS)
+    labels = _quick_labels(edges, census)
     stirred = edges_of(labels.where("wish IS NOT NULL"))
     for step in count(QUICK_STEPS + 1):
         near = materialize(stirred.selectExpr("partner_id AS player_id").distinct())

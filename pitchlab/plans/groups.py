@@ -50,6 +50,18 @@ def rows_below(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     ).fillna({"below": 0})
 
 
+def in_runs(rows: DataFrame, key: str, order: Sequence[str], size: str, limit: int) -> DataFrame:
+    """Number as ``part`` the runs of each key's ordered rows whose sizes add up to a limit.
+
+    A run holds less than twice the limit, if a row that is larger counts as just the limit.
+    """
+    before = total(f"least({size}, {limit})")
+    counted = along_timelines(
+        rows, take_census(rows, [key]), lambda some, line: line.earlier(some, order, part=before)
+    )
+    return counted.withColumn("part", F.expr(f"coalesce(part, 0) div {limit}"))
+
+
 def member_pairs(groups: DataFrame, distinct: bool) -> DataFrame:
     """Replace each short, sorted array ``members`` by its pairs ``a`` and ``b``, with a <= b.
 
