@@ -12,6 +12,8 @@ from pitchlab.sources.snapshots import load_batches, save_batches
 
 # The batch of matches without a kickoff; it sorts before every month.
 UNDATED = "0000-00"
+# The pairs of some profiles take about so many times their stored size to sort.
+PAIR_EXPANSION = 64
 
 _LAST_MATCH = ("match_id", "team_id", "minutes", "contribution", "rating")
 _PROFILE = """
@@ -72,13 +74,18 @@ def load_profiles(spark: SparkSession, location: str) -> DataFrame:
 def save_chemistry(profiles: DataFrame, location: str, rules: Rules = CLASSIC) -> None:
     """Save, for each month, the pairs that met in it, with their chemistry at its end."""
     so_far = Window.partitionBy(*PAIR).orderBy("batch")
-    months = (
-        chemistry_deltas(profiles.withColumn("batch", _batch()), rules, carry=["batch"])
-        .groupBy(*PAIR, "a.batch")
-        .agg(*named(gained="sum(delta)"))
-        .withColumn("chemistry", START_CHEMISTRY + F.sum("gained").over(so_far))
-    )
-    save_batches(months.drop("gained"), location, PAIR)
+
+    def month_ends(deltas: DataFrame) -> DataFrame:
+        return (
+            deltas.groupBy(*PAIR, "batch")
+            .agg(*named(gained="sum(delta)"))
+            .withColumn("chemistry", START_CHEMISTRY + F.sum("gained").over(so_far))
+            .drop("gained")
+        )
+
+    deltas = chemistry_deltas(profiles.withColumn("batch", _batch()), rules, carry=["batch"])
+    dated = deltas.select(*PAIR, "a.batch", "delta")
+    save_batches(dated, location, PAIR, month_ends, PAIR_EXPANSION)
 
 
 def load_chemistry(spark: SparkSession, location: str) -> DataFrame:

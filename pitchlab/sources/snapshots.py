@@ -6,7 +6,7 @@ without a shuffle when they are loaded.
 
 import json
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,21 +24,35 @@ def _complete_saves(spark: SparkSession, location: str) -> list[Folder]:
     return [Folder(spark, marker.removesuffix(_COMPLETE)) for marker in markers]
 
 
-def save_batches(rows: DataFrame, location: str, key: Sequence[str]) -> None:
+def save_batches(
+    rows: DataFrame,
+    location: str,
+    key: Sequence[str],
+    per_key: Callable[[DataFrame], DataFrame] | None = None,
+    expansion: int = 1,
+) -> None:
     """Write one folder per value of ``batch``, superseding earlier saves of those batches only.
 
     The first save fixes the number of buckets, by the size of what its rows are made from.
+
+    Args:
+        per_key: A last step that groups or orders each key's rows. It runs inside the buckets,
+            so it needs no shuffle of its own.
+        expansion: How many times larger the rows are than what they are made from.
     """
     spark = rows.sparkSession
     if saves := _complete_saves(spark, location):
         buckets = json.loads(saves[0].read_text(_COMPLETE))["buckets"]
     else:
-        buckets = max(buckets_for(spark, input_bytes(rows)), spark.sparkContext.defaultParallelism)
+        needed = buckets_for(spark, input_bytes(rows) * expansion)
+        buckets = max(needed, spark.sparkContext.defaultParallelism)
     last = Folder(spark, location).find_last("save=*")
     path = f"{location}/save={int(last.removeprefix('save=')) + 1 if last else 1:06d}"
-    one_file_each = rows.withColumn("saved_batch", F.col("batch")).repartition(
-        "batch", F.pmod(F.hash(*key), buckets)
-    )
+    if per_key:
+        dealt = per_key(rows.repartition(buckets, *key))
+    else:
+        dealt = rows.repartition("batch", F.pmod(F.hash(*key), buckets))
+    one_file_each = dealt.withColumn("saved_batch", F.col("batch"))
     with passing_table(spark) as name:
         writer = one_file_each.write.partitionBy("batch").bucketBy(buckets, *key)
         writer.saveAsTable(name, "parquet", path=Folder(spark, path).full_path)
