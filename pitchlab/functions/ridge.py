@@ -6,6 +6,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 
+from pitchlab.functions.blocks import unpack
+
 # Ships this module with the tasks, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -14,17 +16,28 @@ SHRINKAGE = 1e-20
 MAX_ITERATIONS = 2_000
 
 
+def block_pulls(players: pa.Table, shares: pa.Table) -> pa.Table:
+    """Each player's ``pull``: the margins that the ``direction`` gives, weighted by their share.
+
+    Args:
+        shares: The packed shares of some whole matches, which have just these players.
+    """
+    _, player_ids, match, player, share = unpack(shares)
+    direction = players.sort_by("player_id")["direction"].to_numpy()
+    margins = np.bincount(match, share * direction[player])
+    return pa.table({"player_id": player_ids, "pull": np.bincount(player, share * margins[match])})
+
+
 def solve_block(players: pa.Table, shares: pa.Table, penalty: float) -> pa.Table:
     """Add the ``step`` that would clear the players' ``residual`` if all others stood still.
 
     Args:
-        shares: Their rows of ``match_id``, ``player_id`` and ``share``.
+        shares: Their packed shares, with a row for each match.
     """
     players = players.sort_by("player_id")
-    shares = shares.sort_by([("match_id", "ascending"), ("player_id", "ascending")])
-    player = np.searchsorted(players["player_id"].to_numpy(), shares["player_id"].to_numpy())
-    _, match = np.unique(shares["match_id"].to_numpy(), return_inverse=True)
-    share, diagonal = shares["share"].to_numpy(), players["squares"].to_numpy() + penalty
+    _, player_ids, match, column, share = unpack(shares)
+    player = np.searchsorted(players["player_id"].to_numpy(), player_ids)[column]
+    match, diagonal = match.astype(np.intp), players["squares"].to_numpy() + penalty
     # A player whose shares were left out is solved from their diagonal entry alone.
     own = diagonal - np.bincount(player, share**2, len(players))
 

@@ -3,6 +3,7 @@
 MLlib holds every coefficient in one vector, which cannot take one per player. Here they stay
 in a table and are found by conjugate gradients. Players mostly meet those of their own
 competition, so each pass is guided by solving every competition on its own, in bounded blocks.
+The appearances are packed into their blocks once, so a pass joins and sorts only the players.
 """
 
 import math
@@ -11,11 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchlab.functions import named
-from pitchlab.functions.ridge import solve_block
+from pitchlab.functions.ridge import block_pulls, solve_block
 from pitchlab.operators.matches import goal_margins, time_on_pitch
+from pitchlab.plans.blocks import PlayerMatrix, packed
+from pitchlab.plans.groups import in_runs
 from pitchlab.plans.scratch import materialize, release
-from pitchlab.plans.skew import Census, lookup, take_census
-from pitchlab.plans.timelines import along_timelines, total
+from pitchlab.plans.skew import lookup
 from pitchlab.rules import CORRECTED, FULL_TIME
 
 PENALTY = 10.0
@@ -26,21 +28,20 @@ MAX_PASSES = 500
 BLOCK_ROWS = 500_000
 
 
-def _in_blocks(players: DataFrame, block_rows: int) -> DataFrame:
-    """Cut each competition into runs of players, club by club, with so many appearances each."""
-    size = total(f"least(matches, {block_rows})")
-    counted = along_timelines(
-        players,
-        take_census(players, ["competition_id"]),
-        lambda rows, timeline: timeline.earlier(rows, ["team_id", "player_id"], part=size),
-    )
-    return counted.withColumn("part", F.expr(f"coalesce(part, 0) div {block_rows}")).drop("team_id")
+def _in_blocks(rows: DataFrame, order: list[str], size: str, block_rows: int) -> DataFrame:
+    """Cut each competition's rows into runs with so many appearances, each named as ``block``."""
+    runs = in_runs(rows, "competition_id", order, size, block_rows)
+    return runs.withColumn("block", F.xxhash64("competition_id", "part")).drop("part")
 
 
-def _pulls(shares: DataFrame, margins: DataFrame, by_match: Census) -> DataFrame:
-    """Each player's ``pull``: the sum of their matches' margins, weighted by their share."""
-    weighted = lookup(shares, margins, ["match_id"], "inner", count_on=by_match)
-    return weighted.groupBy("player_id").agg(*named(pull="sum(share * margin)"))
+def _match_blocks(shares: DataFrame, block_rows: int) -> PlayerMatrix:
+    """The shares in blocks of whole matches."""
+    figures = named(competition_id="min(competition_id)", players="count(*)")
+    matches = materialize(shares.groupBy("match_id").agg(*figures))
+    placed = _in_blocks(matches, ["match_id"], "players", block_rows).select("match_id", "block")
+    blocks = PlayerMatrix(lookup(shares, placed, ["match_id"], "inner"), "match_id", "share")
+    release(matches)
+    return blocks
 
 
 def _sums(rows: DataFrame, *terms: str) -> tuple[float, ...]:
@@ -54,34 +55,32 @@ def _solve(
 
     The home edge is the mean error, so it is taken out by centring every margin.
     """
-    block = ["competition_id", "part"]
-    by_player, by_match = (take_census(shares, [key]) for key in ("player_id", "match_id"))
+    in_clubs = _in_blocks(players, ["team_id", "player_id"], "matches", block_rows)
     state = moved = materialize(
-        _in_blocks(players, block_rows).selectExpr("*", "0D AS impact", "0D AS direction")
+        in_clubs.drop("competition_id", "team_id").select("*", *named(impact="0D", direction="0D"))
     )
     # The appearances of a player who would overflow a block stay out of it.
-    placed = state.where(f"matches <= {block_rows}").select("player_id", *block)
-    blocks = materialize(lookup(shares, placed, ["player_id"], "inner", count_on=by_player))
+    placed = state.where(f"matches <= {block_rows}").select("player_id", "block")
+    blocks = packed(lookup(shares, placed, ["player_id"], "inner"), "match_id", "share")
+    matches = _match_blocks(shares, block_rows)
     schema = state.selectExpr("*", "double(NULL) AS step").schema
     before = math.inf
     for _ in range(MAX_PASSES):
-        together = state.groupBy(*block).cogroup(blocks.groupBy(*block))
+        together = state.groupBy("block").cogroup(blocks.groupBy("block"))
         guided = materialize(together.applyInArrow(lambda a, b: solve_block(a, b, penalty), schema))
         release(moved)
         squares, left = _sums(guided, "residual * residual", "residual * step")
         # No eigenvalue of the equations is below the penalty, which bounds the error.
         if math.sqrt(squares) <= TOLERANCE * penalty:
             release(blocks)
+            matches.release()
             return guided
         aimed = guided.withColumn("direction", F.col("step") + F.col("direction") * (left / before))
         directions = aimed.select("player_id", "direction")
-        margins = materialize(
-            lookup(shares, directions, ["player_id"], "inner", count_on=by_player)
-            .groupBy("match_id")
-            .agg(*named(margin="sum(share * direction)"))
-        )
-        moved = materialize(aimed.join(_pulls(shares, margins, by_match), "player_id"))
-        release(guided, margins)
+        parts = matches.apply(directions, block_pulls, "player_id bigint, pull double")
+        pulls = parts.groupBy("player_id").agg(*named(pull="sum(pull)"))
+        moved = materialize(aimed.join(pulls, "player_id"))
+        release(guided)
         effect = f"pull + {penalty}D * direction"
         curvature, lean = _sums(moved, f"direction * ({effect})", "direction * balance")
         length = left / (curvature - lean**2 / match_count)
@@ -131,7 +130,7 @@ def player_impact(
             residual=F.sum(F.col("share") * (F.col("margin") - mean_margin)),
         )
     )
-    shares = played.select("match_id", "player_id", "share")
+    shares = played.select("competition_id", "match_id", "player_id", "share")
     solved = _solve(materialize(players), shares, match_count, penalty, block_rows)
     release(matches, results, played)
     (explained,) = _sums(solved, "impact * balance")
