@@ -12,7 +12,8 @@ from pitchlab.operators.matches import sheet_ids
 from pitchlab.operators.metrics import PLAYER_MATCH, counter_aggregates, sum_counters
 from pitchlab.plans.narrowing import Matching
 from pitchlab.plans.scratch import materialize
-from pitchlab.plans.skew import lookup
+from pitchlab.plans.sizes import shared_out
+from pitchlab.plans.skew import lookup, take_census
 from pitchlab.rules import CLASSIC, Rules
 from pitchlab.sources.league import COUNTERS
 from pitchlab.sources.store import Draft, Table
@@ -124,13 +125,19 @@ def _attach_matches(draft: Draft, lines: DataFrame) -> None:
     theirs = Matching(arrived, "match_id")
     waiting = draft.read(WAITING_EVENTS, theirs)
     held = waiting.union(draft.read(EVENTS_WITH_MATCH, theirs).select(waiting.columns)).distinct()
-    released = lookup(held, arrived, ["match_id"], "inner")
-    events = parse_events(routed).where("match_id IS NOT NULL")
-    known = draft.read(KNOWN_MATCHES, in_batch)
-    ready = lookup(events, known, ["match_id"], "inner").select(*released.columns)
+    events = parse_events(routed).where("match_id IS NOT NULL").select(held.columns)
+    due, known = held.union(events), draft.read(KNOWN_MATCHES, in_batch)
+    # A large batch is joined and written in shares, whose number grows with it.
+    census = take_census(due, ["match_id"])
+    shares = None if census.hot_hashes else draft.shares
+
+    def with_record(rows: DataFrame, how: str) -> DataFrame:
+        dealt = shared_out(rows, shares, "match_id")
+        return lookup(dealt, known, ["match_id"], how, count_on=census)
+
     flags = named(waited="record_no > line_id", in_squad="array_contains(squad, player_id) IS TRUE")
-    draft.write(EVENTS_WITH_MATCH, released.unionByName(ready).select("*", *flags))
-    draft.write(WAITING_EVENTS, lookup(events, known, ["match_id"], "left_anti"))
+    draft.write(EVENTS_WITH_MATCH, with_record(due, "inner").select("*", *flags), shares)
+    draft.write(WAITING_EVENTS, with_record(events, "left_anti"), shares)
 
 
 def stream_events_with_match(lines: DataFrame, sink: Sink) -> StreamingQuery:
