@@ -10,7 +10,7 @@ from pitchlab.operators.chemistry import LISTING, PAIR, player_pairs
 from pitchlab.operators.metrics import PLAYER_MATCH
 from pitchlab.operators.reports import build_reports, find_matches
 from pitchlab.plans.scratch import materialize, scratch_path
-from pitchlab.plans.skew import salted_join, take_census
+from pitchlab.plans.skew import Census, salted_join, take_census
 from pitchlab.queries.stores import rated_players
 from pitchlab.sources.league import CHEMISTRY, COUNTERS, MATCHES, PROFILES
 from pitchlab.sources.store import Store
@@ -53,7 +53,10 @@ def _stored_matches(store: Store) -> DataFrame:
         return rows.groupBy("match_id").agg(*named(**figures))
 
     counters = store.read(COUNTERS).join(profiles, PLAYER_MATCH, "left_semi")
-    chemistry = salted_join(pairs, store.read(CHEMISTRY), take_census(pairs, PAIR))
+    # Only hot players can form a hot pair, and they are counted without forming any.
+    has_hot_players = take_census(profiles, ["player_id"]).hot_hashes
+    census = take_census(pairs, PAIR) if has_hot_players else Census(tuple(PAIR))
+    chemistry = salted_join(pairs, store.read(CHEMISTRY), census)
     ratings = per_match(profiles, rated_players="count(*)", mean_rating="avg(rating)")
     return (
         per_match(store.read(MATCHES), copies="count(*)", label="max(label)")
