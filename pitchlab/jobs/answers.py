@@ -24,10 +24,12 @@ from pitchlab.operators.requests import (
 from pitchlab.plans.actions import side_by_side
 from pitchlab.plans.narrowing import Matching
 from pitchlab.plans.scratch import materialize
+from pitchlab.plans.skew import take_census
+from pitchlab.session import JOIN_IN_PLACE, settings_for_now
 from pitchlab.sources.exports import Export, fingerprint
 from pitchlab.sources.files import read_request_files
 from pitchlab.sources.folders import Folder
-from pitchlab.sources.league import FIXTURES, MATCHES, PAIR_CHANGES, PROFILES
+from pitchlab.sources.league import CHEMISTRY, FIXTURES, MATCHES, PAIR_CHANGES, PROFILES
 from pitchlab.sources.store import Version
 
 ANSWERED_KINDS = ("win", "profile", "match")
@@ -147,19 +149,26 @@ class Answerer:
     def _wins(self, requests: DataFrame) -> DataFrame:
         sides = materialize(validate_squads(request_squads(requests, self.players)))
         theirs = Matching(valid_members(sides), "player_id")
+        pairs = self.pairs or self.league
+        # Unless a player is hot, the requested pairs go to the stored ones, which stay in place.
+        in_place = bool(
+            pairs.shares_of(CHEMISTRY, theirs)
+            and not take_census(valid_members(sides), ["player_id"]).hot_hashes
+        )
         wins = predict_win(
             sides,
             self.players,
             self.league.read(PROFILES, theirs),
             stored_rules(self.league),
-            pairs_among(self.pairs or self.league, theirs),
+            pairs_among(pairs, theirs, in_place),
             NO_MODEL if theirs.listed == [] else self.age_line(),
         )
         chances = named(
             team1="struct(team1 AS name, chance1 AS `winning chance`)",
             team2="struct(team2 AS name, chance2 AS `winning chance`)",
         )
-        return _nested(wins, "win", *chances)
+        with settings_for_now(wins.sparkSession, JOIN_IN_PLACE if in_place else {}):
+            return _nested(wins, "win", *chances)
 
     def _profiles(self, requests: DataFrame) -> DataFrame:
         asked = resolve_players(requests.where("kind = 'profile'").select("name"), self.players)
