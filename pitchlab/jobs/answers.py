@@ -45,10 +45,8 @@ def _nested(results: DataFrame, kind: str, *fields: Column | str) -> DataFrame:
 
 def _parsed(requests: DataFrame) -> DataFrame:
     """A table of ``read_requests``, with each request's ``file`` if they have one."""
-    parsed = read_requests(requests)
-    if "file" in requests.columns:
-        parsed = parsed.join(requests.select("request_id", "file"), "request_id")
-    return materialize(parsed)
+    carried = ["file"] if "file" in requests.columns else []
+    return materialize(read_requests(requests, *carried))
 
 
 def _unanswered(parsed: DataFrame, refused: Iterable[DataFrame]) -> DataFrame:

@@ -30,18 +30,21 @@ def _tidied(body: str) -> Column:
     return text
 
 
-def read_requests(requests: DataFrame) -> DataFrame:
+def read_requests(requests: DataFrame, *carry: str) -> DataFrame:
     """Parse request bodies and decide their ``kind``.
 
     The kinds are ``win``, ``profile``, ``match``, ``unsupported`` and ``malformed``.
     ``squad1`` and ``squad2`` list each team's keys other than ``name`` with their values.
+
+    Args:
+        carry: Further columns to keep.
     """
     # Only a flawed body, or one without a usable type, is read again for its keys.
     is_plain = F.expr(f"json.{FLAW} IS NULL AND json.req_type IS NOT NULL")
     keys = F.when(is_plain, F.array(F.lit("req_type"))).otherwise(json_keys("text"))
     parsed = (
         spread_for_parsing(requests, F.col("request_id"))
-        .select("request_id", *named(text=_tidied("body")))
+        .select("request_id", *carry, *named(text=_tidied("body")))
         .withColumn("json", evaluated_once(read_json("text", schemas.REQUEST_BODY)))
         .withColumn("keys", evaluated_once(keys))
         .withColumn("json", F.expr("if(keys IS NULL, NULL, json)"))
@@ -55,6 +58,7 @@ def read_requests(requests: DataFrame) -> DataFrame:
 
     return parsed.select(
         "request_id",
+        *carry,
         *named(
             kind=f"""CASE
                 WHEN keys IS NULL THEN 'malformed'
